@@ -1,0 +1,122 @@
+"""General building blocks for SQL expressions. They behave alike with ANSI mode on and off."""
+
+import math
+from collections.abc import Iterable, Mapping
+from numbers import Integral
+
+
+def literal(value: str | float | bool | None) -> str:
+    """A Python scalar as a SQL literal. Floats become doubles, never decimals."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    if isinstance(value, bool):
+        return str(value).lower()
+    if isinstance(value, Integral):
+        return str(int(value))
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
+
+
+def quoted(name: str) -> str:
+    """A column name, safe to use in an expression whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_finite(value: str) -> str:
+    """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
+    return f"(abs(double({value})) < double('inf'))"
+
+
+def is_missing(value: str) -> str:
+    """True for null, NaN and infinities; never null."""
+    return f"({is_finite(value)} IS NOT TRUE)"
+
+
+def finite(value: str) -> str:
+    """The value as a double, or null if it is missing."""
+    return f"IF({is_finite(value)}, double({value}), NULL)"
+
+
+def within(value: str, low: float, high: float) -> str:
+    """Whether the value lies in the inclusive range."""
+    return f"({value} >= {literal(low)} AND {value} <= {literal(high)})"
+
+
+def one_of(value: str, choices: Iterable[str | float]) -> str:
+    """Whether the value equals one of some Python scalars."""
+    return f"({value} IN ({', '.join(map(literal, choices)) or 'NULL'}))"
+
+
+def null_outside(value: str, low: float, high: float) -> str:
+    """The value if it lies in the inclusive range, else null."""
+    return f"IF({within(value, low, high)}, {value}, NULL)"
+
+
+def clip(value: str, low: float, high: float) -> str:
+    """The nearest value in the inclusive range. Null stays null."""
+    return f"IF({value} IS NULL, NULL, least(greatest({value}, {literal(low)}), {literal(high)}))"
+
+
+def ratio(numerator: str, denominator: str, undefined: float | None = None) -> str:
+    """A quotient that is ``undefined`` where the denominator is zero."""
+    quotient = f"try_divide(double({numerator}), double({denominator}))"
+    return quotient if undefined is None else f"coalesce({quotient}, {literal(float(undefined))})"
+
+
+def percent(part: str, whole: str, undefined: float | None = None) -> str:
+    """``part`` as a percentage of ``whole``."""
+    return ratio(f"100D * ({part})", whole, undefined)
+
+
+def sigmoid(log_odds: str) -> str:
+    """The probability with the given log odds."""
+    return f"(1 / (1 + exp(-({log_odds}))))"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """True if every condition holds, or there is none."""
+    return "(" + (" AND ".join(conditions) or "true") + ")"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True if at least one condition holds."""
+    return "(" + (" OR ".join(conditions) or "false") + ")"
+
+
+def how_many(conditions: Iterable[str]) -> str:
+    """The number of conditions that hold in a row."""
+    return "(" + (" + ".join(f"IF({condition}, 1, 0)" for condition in conditions) or "0") + ")"
+
+
+def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first ``(condition, result)`` pair whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases)
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
+
+
+def recode(value: str, mapping: Mapping, otherwise: str | float | None = None) -> str:
+    """Translate a value by a small mapping of Python scalars. Matching is exact."""
+    cases = ((f"{value} = {literal(key)}", literal(result)) for key, result in mapping.items())
+    return first_match(cases, literal(otherwise))
+
+
+def encode(label: str, labels: Iterable[str]) -> str:
+    """A label's position from 0 among ``labels``, or null for any other text."""
+    return recode(label, {text: code for code, text in enumerate(labels)})
+
+
+def decode(code: str, labels: Iterable[str]) -> str:
+    """The label at position ``code``, or null for any other number."""
+    return recode(code, dict(enumerate(labels)))
+
+
+def record(fields: Mapping[str, str]) -> str:
+    """A struct of named expressions."""
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def rows_of(records: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into one row per record of named expressions."""
+    return "inline(array(" + ", ".join(record(fields) for fields in records) + "))"

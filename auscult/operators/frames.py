@@ -1,0 +1,122 @@
+"""Small conveniences for shaping DataFrames, and the checks that keep small things small."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
+from itertools import product
+
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
+
+from auscult.errors import SizeLimitError
+from auscult.functions.sql import finite, literal, quoted, rows_of
+
+# The most rows that a summary may have to be collected or broadcast.
+MAX_SUMMARY_ROWS = 200_000
+
+
+def select(frame: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
+    """Keep some columns and add named SQL expressions after them."""
+    return frame.selectExpr(*kept, *[f"{sql} AS {quoted(name)}" for name, sql in expressions.items()])
+
+
+def assign(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns by SQL expressions, all of which see the columns as they were before."""
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
+    """Named SQL aggregates per combination of the key columns."""
+    columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()]
+    return frame.groupBy(*[F.expr(quoted(key)) for key in keys]).agg(*columns)
+
+
+def aggregate_per(frame: DataFrame, key: str, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Aggregate a whole frame in one pass into one row per entry, with the entry's name in ``key``."""
+    return frame.selectExpr(rows_of({key: literal(name), **fields} for name, fields in aggregates.items()))
+
+
+def complete(frame: DataFrame, levels: Mapping[str, Sequence], zero: Iterable[str] = ()) -> DataFrame:
+    """Give a summary one row for every combination of key levels, with 0 in the ``zero`` columns of new rows."""
+    combinations = (dict(zip(levels, map(literal, values))) for values in product(*levels.values()))
+    wanted = frame.sparkSession.sql(f"SELECT {rows_of(combinations)}")
+    return wanted.join(frame, list(levels), "left").fillna(0, list(zero))
+
+
+def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, keep: Sequence[str] = ()):
+    """One row per input row and named expression, with the name in one column and the value in another."""
+    pairs = ", ".join(f"{literal(label)}, {sql}" for label, sql in values.items())
+    return frame.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS ({name}, {value})")
+
+
+def finite_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The finite cells of numeric columns, as rows of ``feature`` and ``value``."""
+    wide = select(frame, *keep, **{column: finite(quoted(column)) for column in columns})
+    return wide.unpivot(list(keep), None, "feature", "value").where("value IS NOT NULL")
+
+
+def by_factor(frame: DataFrame, factors: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """Each row once per ``factor`` under which it has a ``group_name``, so one scan serves all groupings."""
+    return stack(frame, factors, "factor", "group_name", keep).where("group_name IS NOT NULL")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matching columns by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a scan with few splits out to all cores before costly row work. A large scan is left alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= cores else frame
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A small table of parameters. Passing it as Arrow data spares every reader a Python task."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_summary(frame: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
+    """All rows of a frame that is small by construction; an error, never a cut result, if it is not."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise SizeLimitError(f"Expected at most {limit} rows of {', '.join(frame.columns)}")
+    return rows
+
+
+def summary_by(frame: DataFrame, key: str) -> dict[str, dict]:
+    """A small frame as nested dictionaries: one entry per value of its key column."""
+    records = [row.asDict(recursive=True) for row in collect_summary(frame)]
+    return {record.pop(key): record for record in records}
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """Compute a small frame once, checking its size, so that it can be reused and broadcast freely."""
+    return local_frame(frame.sparkSession, collect_summary(frame), frame.schema)
+
+
+@contextmanager
+def cached[Data](data: Data) -> Iterator[Data]:
+    """Keep a DataFrame or RDD on the executors while it is read repeatedly. Its lineage stays intact."""
+    data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield data
+    finally:
+        data.unpersist()
+
+
+def concurrently[Result](
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], parallelism: int = 8
+) -> list[Result]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
