@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from auscult import plans, streaming
 
 
 def jobs() -> dict[str, Callable]:
-    """Every public function that takes a session and then a folder of tables or a feed, by name."""
+    """Every public function that takes a session and then a folder of tables, a model registry or a feed, by name."""
     found = {}
     for package in (plans, streaming):
         for module_info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -18,12 +19,30 @@ def jobs() -> dict[str, Callable]:
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 leading = tuple(inspect.signature(function).parameters)[:2]
                 is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and leading in (("spark", "data_dir"), ("spark", "feed")):
+                if is_own and leading in (("spark", "data_dir"), ("spark", "model_dir"), ("spark", "feed")):
                     found[name] = function
     return found
 
 
 def equivalent_sql(job: Callable) -> str | None:
-    """The DuckDB SQL stored beside a job, over views named like the tables; None if SQL cannot state it."""
+    """The DuckDB SQL stored beside a job, over views named like the tables; None if SQL cannot state it.
+
+    The shared views in ``plans/views`` that it builds on are included, so the statement stands alone.
+    """
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    if not path.exists():
+        return None
+    statement = path.read_text(encoding="utf-8")
+    views = ",\n".join(f"{name} AS NOT MATERIALIZED (\n{body})" for name, body in _views_behind(statement).items())
+    return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
+
+
+def _views_behind(statement: str) -> dict[str, str]:
+    """The shared views that a statement reads, each after those that it reads in turn."""
+    views = {}
+    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
+        path = Path(plans.__file__).with_name("views") / f"{name}.sql"
+        if path.exists():
+            body = path.read_text(encoding="utf-8")
+            views |= _views_behind(body) | {name: body}
+    return views

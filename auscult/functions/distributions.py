@@ -1,18 +1,16 @@
-"""The normal quantile function as SQL, and the tail probabilities behind significance tests.
+"""The normal quantile function and the tail probabilities behind significance tests, which Spark lacks.
 
-Spark has no distribution functions. The quantile is applied to every row and is therefore written as
-an expression. Tail probabilities are needed once per test, on rows that are already aggregated.
+The quantile works on whole batches. Tail probabilities are needed once per test, on aggregated rows.
 """
 
 import math
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import literal
-
 SMALLEST_P_VALUE = 1e-12
 
 # Coefficients of the rational approximations in Wichura, "Algorithm AS 241" (1988), highest power first.
@@ -58,23 +56,13 @@ _TAIL_DENOMINATOR = (
 )
 
 
-def normal_quantile(level: str) -> str:
-    """The standard normal quantile, to double precision for levels from 1e-10 to 1 - 1e-10."""
-    offset = f"({level} - 0.5D)"
-    central = _rational(_CENTRE_NUMERATOR, _CENTRE_DENOMINATOR, f"(0.180625D - {offset} * {offset})")
-    tail = _rational(_TAIL_NUMERATOR, _TAIL_DENOMINATOR, f"(sqrt(-ln(least({level}, 1D - {level}))) - 1.6D)")
-    return f"IF(abs({offset}) <= 0.425D, {offset} * {central}, signum({offset}) * {tail})"
-
-
-def _rational(numerator: tuple[float, ...], denominator: tuple[float, ...], x: str) -> str:
-    return f"({_polynomial(numerator, x)} / {_polynomial(denominator, x)})"
-
-
-def _polynomial(coefficients: tuple[float, ...], x: str) -> str:
-    text = literal(coefficients[0])
-    for coefficient in coefficients[1:]:
-        text = f"({text} * {x} + {literal(coefficient)})"
-    return text
+def normal_quantile(levels: np.ndarray) -> np.ndarray:
+    """The standard normal quantiles, to double precision for levels from 1e-10 to 1 - 1e-10."""
+    offset = levels - 0.5
+    near, far = 0.180625 - offset**2, np.sqrt(-np.log(np.minimum(levels, 1 - levels))) - 1.6
+    central = offset * np.polyval(_CENTRE_NUMERATOR, near) / np.polyval(_CENTRE_DENOMINATOR, near)
+    tail = np.sign(offset) * np.polyval(_TAIL_NUMERATOR, far) / np.polyval(_TAIL_DENOMINATOR, far)
+    return np.where(near >= 0, central, tail)
 
 
 def p_value(tail: Callable[..., float], *arguments: str) -> Column:

@@ -19,6 +19,11 @@ def literal(value: str | float | bool | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def array_of(values: Iterable[str | float]) -> str:
+    """Python scalars as a SQL array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def quoted(name: str) -> str:
     """A column name, safe to use in an expression whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,0 +1,110 @@
+"""Extremely randomised trees (Geurts et al., 2006), which Spark ML does not offer.
+
+Each node draws a few random cuts and keeps the best. One pass over the binned rows counts the classes
+on both sides of every drawn cut, for one level of all trees of all forests, so training takes as many
+passes as the trees are deep.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+
+from auscult.clinical import SEED
+from auscult.models.binning import BinnedRows, Block
+from auscult.operators.blocks import reduce_blocks
+
+# The feature and the border that each node of one level tests.
+Level = tuple[np.ndarray, np.ndarray]
+
+
+class ExtraTrees(NamedTuple):
+    """Per tree: the tests of each level, and each leaf's class-balanced share of disease."""
+
+    feature_names: tuple[str, ...]
+    trees: list[tuple[list[Level], np.ndarray]]
+
+    def probabilities(self, columns: np.ndarray) -> np.ndarray:
+        """Each row's mean share over the trees, given one matrix row per feature."""
+        return np.mean([shares.take(_descend(columns, levels)) for levels, shares in self.trees], axis=0)
+
+
+def fit_extra_trees(
+    binned: BinnedRows, training_sets: Sequence[Sequence], n_trees: int, max_depth: int = 8, seed: int = SEED
+) -> list[ExtraTrees]:
+    """One forest per training set, given as parts of the split, with both classes weighted equally."""
+    chance = np.random.default_rng(seed)
+    forests = [[_GrowingTree(binned, parts) for _ in range(n_trees)] for parts in training_sets]
+    trees = [tree for forest in forests for tree in forest]
+    for _ in range(max_depth):
+        drawn = [tree.draw_cuts(chance) for tree in trees]
+        questions = [(tree.trains_on, tree.levels, cuts) for tree, cuts in zip(trees, drawn)]
+        for tree, cuts, counts in zip(trees, drawn, reduce_blocks(binned.blocks, partial(_count, questions), np.add)):
+            tree.keep_best(cuts, counts)
+    return [ExtraTrees(tuple(binned.borders), [tree.finished() for tree in forest]) for forest in forests]
+
+
+def _goes_right(columns: np.ndarray, level: Level, nodes: np.ndarray) -> np.ndarray:
+    features, borders = level
+    return columns.ravel().take((features * len(nodes)).take(nodes) + np.arange(len(nodes))) > borders.take(nodes)
+
+
+def _descend(columns: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+    nodes = np.zeros(columns.shape[1], np.intp)
+    for level in levels:
+        nodes += nodes + _goes_right(columns, level, nodes)
+    return nodes
+
+
+def _count(questions: Sequence[tuple[np.ndarray, list[Level], Level]], fields: tuple) -> np.ndarray:
+    """Rows by tree, drawn cut, node, side and class."""
+    block, counts = Block(*fields), []
+    for trains_on, levels, cuts in questions:
+        rows = np.flatnonzero(trains_on.take(block.parts))
+        bins = block.bins.take(rows, axis=1)
+        nodes = _descend(bins, levels)
+        cells, size = 4 * nodes + block.labels.take(rows), 4 << len(levels)
+        counts.append([np.bincount(cells + 2 * _goes_right(bins, cut, nodes), minlength=size) for cut in zip(*cuts)])
+    return np.reshape(counts, (*np.shape(counts)[:2], -1, 2, 2))
+
+
+class _GrowingTree:
+    """One tree's tests so far, and for each node at its frontier the range of bins and the share of disease."""
+
+    def __init__(self, binned: BinnedRows, parts: Sequence):
+        sizes = binned.split.class_sizes(*parts)
+        self.borders, self.trains_on = list(binned.borders.values()), binned.mask(parts)
+        self.class_weights = 1 / np.maximum([sizes[0], sizes[1]], 1)
+        self.lowest, self.highest = np.zeros((1, len(self.borders)), int), np.array([binned.widths]) - 1
+        self.levels, self.shares = [], np.array([0.5])
+
+    def draw_cuts(self, chance: np.random.Generator) -> Level:
+        """For every node, a random cut in each of a square-root share of the features that still vary."""
+        order = np.argsort(chance.random(self.lowest.shape) + (self.lowest >= self.highest), axis=1)
+        features = order[:, : round(math.sqrt(len(self.borders)))]
+        low, high = (np.take_along_axis(limits, features, axis=1) for limits in (self.lowest, self.highest))
+        return features.T, chance.integers(low, np.maximum(high, low + 1)).T
+
+    def keep_best(self, cuts: Level, counts: np.ndarray) -> None:
+        """Split every node by its cut with the least weighted Gini impurity."""
+        weighted = counts * self.class_weights
+        totals = np.maximum(weighted.sum(axis=-1), np.finfo(float).tiny)
+        nodes = np.arange(len(self.shares))
+        best = (weighted.prod(axis=-1) / totals).sum(axis=-1).argmin(axis=0), nodes
+        features, bins = cuts[0][best], cuts[1][best]
+
+        self.levels = [*self.levels, (features, bins)]
+        own_shares = weighted[best][..., 1] / totals[best]
+        self.shares = np.where(counts[best].any(axis=-1), own_shares, self.shares[:, None]).ravel()
+        self.lowest, self.highest = np.repeat(self.lowest, 2, axis=0), np.repeat(self.highest, 2, axis=0)
+        self.highest[2 * nodes, features], self.lowest[2 * nodes + 1, features] = bins, bins + 1
+
+    def finished(self) -> tuple[list[Level], np.ndarray]:
+        """The tests with bin numbers turned back into feature values, and the leaves' shares."""
+
+        def border(feature: int, bin_no: int) -> float:
+            return self.borders[feature][bin_no] if bin_no < len(self.borders[feature]) else math.inf
+
+        return [(features, np.array(list(map(border, features, bins)))) for features, bins in self.levels], self.shares

@@ -68,7 +68,7 @@ class ModelPackage(NamedTuple):
 
     def probabilities(self, columns: np.ndarray) -> np.ndarray:
         """Each patient's calibrated probability of disease."""
-        return self.calibrator.apply(expit(self.ensemble.margins(self.completed(columns))))
+        return self.calibrator.apply(self.ensemble.probabilities(self.completed(columns)))
 
     def info(self) -> dict:
         """What reports say about the model."""
@@ -83,4 +83,5 @@ class ModelPackage(NamedTuple):
 
 def new_package(ensemble: TreeEnsemble, calibrator: Calibrator = Calibrator(), model_id: int = 1) -> ModelPackage:
     """A package for freshly trained trees, with the standard defaults and as yet no threshold or bands."""
-    return ModelPackage(model_id, ensemble, tuple(REQUEST_DEFAULTS[name] for name in ensemble.feature_names), calibrator)
+    defaults = tuple(REQUEST_DEFAULTS[name] for name in ensemble.feature_names)
+    return ModelPackage(model_id, ensemble, defaults, calibrator)

@@ -1,0 +1,55 @@
+"""Random forests from Spark ML."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from auscult.clinical import SEED
+from auscult.functions.sql import quoted
+
+
+@dataclass(frozen=True)
+class RandomForestModel:
+    """A fitted forest and the columns that make up its feature vector."""
+
+    features: tuple[str, ...]
+    forest: RandomForestClassificationModel
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add the ``probability`` of class 1."""
+        scored = self.forest.transform(_with_vector(frame, self.features))
+        return scored.withColumn("probability", F.get(vector_to_array("votes"), 1)).drop("features", "votes")
+
+
+def fit_random_forest(
+    frame: DataFrame, features: Sequence[str], weight: str, n_trees: int, max_depth: int = 6, seed: int = SEED
+) -> RandomForestModel:
+    """Trees on bootstrap samples, each split chosen among a square-root share of the features.
+
+    Column metadata states the number of classes and features, which spares the learner two scans.
+    """
+    rows = _with_vector(frame, features).select(
+        F.expr("features").alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
+        F.expr("double(target)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+        F.expr(f"double({weight}) AS weight"),
+    )
+    learner = RandomForestClassifier(
+        weightCol="weight",
+        probabilityCol="votes",
+        rawPredictionCol="",
+        predictionCol="",
+        featureSubsetStrategy="sqrt",
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        seed=seed,
+    )
+    return RandomForestModel(tuple(features), learner.fit(rows))
+
+
+def _with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"double({quoted(feature)})" for feature in features)
+    return frame.withColumn("features", array_to_vector(F.expr(f"array({values})")))

@@ -6,13 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from auscult.operators.blocks import expit
+
 
 def leaf_numbers(columns: np.ndarray, features: Sequence[int], borders: Sequence[float]) -> np.ndarray:
     """Each row's leaf: one bit per level, the root's first, set if the feature exceeds the border."""
-    leaves = np.zeros(columns.shape[1], np.uint16)
+    leaves = np.zeros(columns.shape[1], np.min_scalar_type(2 ** len(features) - 1))
     for feature, border in zip(features, borders):
         leaves += leaves
-        leaves += columns[feature] > border
+        leaves += (columns[feature] > border).view(np.uint8)
     return leaves
 
 
@@ -80,6 +82,10 @@ class TreeEnsemble(NamedTuple):
             margins += tree.predict(columns)
         return margins
 
+    def probabilities(self, columns: np.ndarray) -> np.ndarray:
+        """The uncalibrated probability of each row."""
+        return expit(self.margins(columns))
+
     def expected_margin(self) -> float:
         """The margin of a patient about whom nothing is known."""
         return self.bias + sum(tree.expected_value() for tree in self.trees)

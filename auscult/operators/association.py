@@ -86,7 +86,6 @@ def class_separation(values: Distribution) -> DataFrame:
 
     ``cohens_d`` averages the two class variances plainly; ``pooled_d`` weights them by class size.
     """
-    tallies = {"n": "n", "pos": "pos", "neg": "neg", "pos_mass": "pos * value", "neg_mass": "neg * value"}
     moments = {}
     for side in ("pos", "neg"):
         mean = ratio(f"{side}_mass_total", f"{side}_total")
@@ -94,7 +93,7 @@ def class_separation(values: Distribution) -> DataFrame:
         moments[f"{side}_mean"] = f"max({mean})"
         moments[f"{side}_scatter"] = f"IF(count_if({side} > 0) > 1, sum({side} * pow(value - {mean}, 2)), 0)"
     summary = aggregate(
-        values.cumulative(**tallies),
+        values.cumulative("n", "pos", "neg", pos_mass="pos * value", neg_mass="neg * value"),
         values.keys,
         n_rows="sum(n)",
         auc=AUC,

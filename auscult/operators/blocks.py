@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 20_000
 
 # How many partial results one task combines.
 FAN_IN = 16

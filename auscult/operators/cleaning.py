@@ -18,15 +18,16 @@ from auscult.functions.sql import (
     null_outside,
     quoted,
     recode,
-    rows_of,
     within,
 )
-from auscult.operators.frames import aggregate, aggregate_per, assign, complete, select, summary_by
+from auscult.operators.frames import aggregate, aggregate_per, assign, select, summary_by
 
 Ranges = Mapping[str, tuple[float, float]]
 
 LATE_AFTER_HOURS = 24
 
+_VALID_MEASURES = {name: null_outside(f"repaired_{name}", *limits) for name, limits in CLINICAL_RANGES.items()}
+
 
 def coerce_numeric(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text or numeric columns into doubles; whatever is not a finite number becomes null."""
@@ -47,54 +48,51 @@ def distinct_records(frame: DataFrame, columns: Sequence[str] = EXAM_COLUMNS, ke
 
 
 def clean_exams(exams: DataFrame) -> DataFrame:
-    """Repair the measures of raw exams, null the implausible ones and turn codes into labels."""
-    measures = {name: null_outside(f"repaired_{name}", *limits) for name, limits in CLINICAL_RANGES.items()}
+    """Drop duplicate exams, repair their measures, null the implausible ones and turn codes into labels.
+
+    The struct ``raw`` keeps each record as it was received, and its number of copies.
+    """
     labels = {
         name: recode(source, dict(zip(codes, STANDARD_LABELS[name])))
         for name, (source, codes) in EXAM_CODES.items()
     }
-    return select(_with_repairs(exams), "id", **measures, **labels)
-
-
-def repair_trail(exams: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per exam and measure that tells what cleaning does to the reading."""
-    trail = rows_of(
-        {
-            "measure": literal(name),
-            "reading": finite(REPAIRS[name].reading),
-            "rescaled": REPAIRS[name].is_rescaled(),
-            "swapped": "swapped" if name in ("systolic_bp", "diastolic_bp") else "false",
-            "too_low": f"repaired_{name} < {literal(CLINICAL_RANGES[name][0])}",
-            "too_high": f"repaired_{name} > {literal(CLINICAL_RANGES[name][1])}",
-            "valid": null_outside(f"repaired_{name}", *CLINICAL_RANGES[name]),
-        }
-        for name in measures
-    )
-    return _with_repairs(exams).selectExpr(*keep, trail)
+    raw = f"struct({', '.join(EXAM_COLUMNS)}, n_copies)"
+    return select(_with_repairs(distinct_records(exams)), "id", **_VALID_MEASURES, **labels, raw=raw)
+
+
+def valid_measures(exams: DataFrame) -> DataFrame:
+    """The measures of every raw exam as cleaning leaves them."""
+    return select(_with_repairs(exams), **_VALID_MEASURES)
 
 
 def repair_counts(exams: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """How many readings each cleaning rule touches: one row per measure, even without exams."""
-    counts = {
-        "n_missing": "count_if(reading IS NULL)",
-        "n_nonpositive": "count_if(reading <= 0)",
-        "n_extreme": "count_if(reading >= 1000)",
-        "n_decimal": "count_if(reading >= 300 AND reading < 1000)",
-        "n_single_digit": "count_if(reading >= 1 AND reading < 10)",
-        "n_rescaled": "count_if(rescaled)",
-        "n_swapped": "count_if(swapped)",
-        "n_too_low": "count_if(too_low)",
-        "n_too_high": "count_if(too_high)",
-        "n_valid": "count(valid)",
-    }
-    found = aggregate(repair_trail(exams, measures), ["measure"], **counts, mean_valid="avg(valid)")
-    return complete(found, {"measure": measures}, zero=counts)
+    """One row per measure: how many raw readings each cleaning rule touches, and the mean of those kept."""
+    counts = {}
+    for name in measures:
+        reading, (low, high) = f"reading_{name}", CLINICAL_RANGES[name]
+        touched = {
+            "n_missing": f"{reading} IS NULL",
+            "n_nonpositive": f"{reading} <= 0",
+            "n_extreme": f"{reading} >= 1000",
+            "n_decimal": f"{reading} >= 300 AND {reading} < 1000",
+            "n_single_digit": f"{reading} >= 1 AND {reading} < 10",
+            "n_rescaled": REPAIRS[name].is_rescaled(),
+            "n_swapped": "swapped" if name in ("systolic_bp", "diastolic_bp") else "false",
+            "n_too_low": f"repaired_{name} < {literal(low)}",
+            "n_too_high": f"repaired_{name} > {literal(high)}",
+            "n_valid": within(f"repaired_{name}", low, high),
+        }
+        counts[name] = {rule: f"count_if({applies})" for rule, applies in touched.items()}
+        counts[name]["mean_valid"] = f"avg({_VALID_MEASURES[name]})"
+    readings = {f"reading_{name}": finite(REPAIRS[name].reading) for name in measures}
+    return aggregate_per(assign(_with_repairs(exams), **readings), "measure", counts)
 
 
-def cleaning_report(distinct: DataFrame) -> dict:
-    """What cleaning does to the result of :func:`distinct_records`: rows dropped, and values touched per rule."""
-    rows = aggregate(distinct, kept="count(*)", dropped_as_duplicates="coalesce(sum(n_copies - 1), 0)")
-    return {"rows": rows.first().asDict(), "repairs": summary_by(repair_counts(distinct), "measure")}
+def cleaning_report(cleaned: DataFrame) -> dict:
+    """What :func:`clean_exams` did to arrive at its result: rows dropped, and values touched per rule."""
+    raw = cleaned.selectExpr("raw.*")
+    rows = aggregate(raw, kept="count(*)", dropped_as_duplicates="coalesce(sum(n_copies - 1), 0)")
+    return {"rows": rows.first().asDict(), "repairs": summary_by(repair_counts(raw), "measure")}
 
 
 def null_outside_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataFrame:
@@ -129,14 +127,19 @@ def validate_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataF
     return select(aggregate_per(frame, "measure", checks), "*", passed="n_missing + n_below + n_above = 0")
 
 
-def require_valid(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES, without_gaps: Sequence[str] = ()) -> dict:
+def require_valid(frame: DataFrame, without_gaps: Sequence[str] = (), ranges: Ranges = CLINICAL_RANGES) -> dict:
     """Fail if a measure is out of range or a column that must be full has gaps; else return the counts."""
     checks = {}
     for column in dict.fromkeys([*(name for name in ranges if name in frame.columns), *without_gaps]):
         outside = f"NOT {within(quoted(column), *ranges[column])}" if column in ranges else "false"
-        checks[column] = {"n_missing": f"count_if({is_missing_cell(frame, column)})", "n_outside": f"count_if({outside})"}
+        missing = is_missing_cell(frame, column)
+        checks[column] = {"n_missing": f"count_if({missing})", "n_outside": f"count_if({outside})"}
     found = summary_by(aggregate_per(frame, "column_name", checks), "column_name")
-    failed = {c: counts for c, counts in found.items() if counts["n_outside"] or (c in without_gaps and counts["n_missing"])}
+    failed = {
+        column: counts
+        for column, counts in found.items()
+        if counts["n_outside"] or (column in without_gaps and counts["n_missing"])
+    }
     if failed:
         raise InvalidInputError(f"Validation failed: {failed}")
     return found

@@ -45,7 +45,7 @@ def performance(scores: Distribution, threshold: float, undefined: float | None
 def operating_points(scores: Distribution) -> DataFrame:
     """The confusion counts with every distinct score as the threshold."""
     return select(
-        scores.cumulative(pos="pos", neg="neg"),
+        scores.cumulative("pos", "neg"),
         *scores.keys,
         "pos",
         threshold="value",

@@ -1,4 +1,4 @@
-"""Exact ranks, quantiles and areas under curves without sorting anything in a single task.
+"""Exact ranks, quantiles and areas under curves without sorting a large group in a single task.
 
 All of them need the number of rows below each value. A window ordered over a whole group would move
 that group into one task, so the count is built in three steps:
@@ -8,19 +8,19 @@ that group into one task, so the count is built in three steps:
 3. A running sum inside each range is added to the total of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from auscult.functions.sql import ratio
-from auscult.operators.frames import aggregate, assign, select
+from auscult.operators.frames import aggregate, assign, numbered_values, select, settled, with_feature_names
 from auscult.sources.storage import checkpointed
 
 QUARTILES = {"q1": Fraction(1, 4), "median_value": Fraction(1, 2), "q3": Fraction(3, 4)}
 
-# Aggregates over the rows of `Distribution.cumulative()`.
+# Aggregates for `Distribution.summarise`.
 MEAN = "max(mass_total / n_total)"
 SQUARED_DEVIATIONS = "IF(count(*) > 1, sum(n * pow(value - mass_total / n_total, 2)), 0D)"
 SAMPLE_STD = f"sqrt({ratio(SQUARED_DEVIATIONS, 'sum(n) - 1')})"
@@ -28,76 +28,97 @@ CONCORDANT_PAIRS = "sum(pos * (neg_below + neg / 2))"
 AUC = ratio(CONCORDANT_PAIRS, "double(sum(pos)) * sum(neg)")
 
 
+def class_counts(label: str | None) -> dict[str, str]:
+    """The aggregate ``n`` and, given a 0/1 label, ``pos`` and ``neg``."""
+    classes = {"pos": f"count_if({label} = 1)", "neg": f"count_if({label} = 0)"} if label else {}
+    return {"n": "count(*)", **classes}
+
+
+def count_values(
+    frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), label: str | None = None
+) -> DataFrame:
+    """:func:`class_counts` of every finite ``value`` of each numeric column (``feature``), in one scan."""
+    cells = numbered_values(frame, columns, [*keys, label] if label else keys)
+    return with_feature_names(aggregate(cells, [*keys, "feature", "value"], **class_counts(label)), columns)
+
+
 @dataclass(frozen=True)
 class Distribution:
     """How often each value occurs in each group.
 
-    ``counts`` has the key columns, ``value``, ``range_no`` and the row count ``n``; with a label also
-    ``pos`` and ``neg``. It is checkpointed, so the source is read once however often it is used, and
-    ``range_no`` cannot change when an executor is lost.
+    ``counts`` has the key columns, ``value``, ``range_no`` and tallies such as :func:`class_counts`. It
+    is checkpointed, so the source is read once however often it is used, and ``range_no`` cannot change
+    when an executor is lost. Keys must not be null.
     """
 
     counts: DataFrame
     keys: tuple[str, ...]
+    n_ranges: int
 
     @classmethod
     def of(
         cls, frame: DataFrame, value: str = "value", keys: Sequence[str] = (), label: str | None = None
     ) -> "Distribution":
-        """Count the non-null values of any orderable type. Keys must not be null."""
-        rows = select(frame, *keys, value=value, label=label or "NULL").where("value IS NOT NULL")
-        classes = {"pos": "count_if(label = 1)", "neg": "count_if(label = 0)"} if label else {}
-        counts = aggregate(rows, [*keys, "value"], n="count(*)", **classes)
-        ranged = select(counts.repartitionByRange(*keys, "value"), "*", range_no="spark_partition_id()")
-        return cls(checkpointed(ranged), tuple(keys))
-
-    def cumulative(self, **tallies: str) -> DataFrame:
-        """The counts, and for every tally its sum over smaller values and over the whole group.
-
-        These sums are named ``<tally>_below`` and ``<tally>_total``. The tallies are named
-        expressions; by default the counts and ``mass``, the sum of the values.
+        """Count the non-null values of one expression, which may have any orderable type."""
+        rows = assign(frame, value=value).where("value IS NOT NULL")
+        return cls.from_counts(aggregate(rows, [*keys, "value"], **class_counts(label)), keys)
+
+    @classmethod
+    def of_columns(
+        cls, frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), label: str | None = None
+    ) -> "Distribution":
+        """Count the finite values of several numeric columns; ``feature`` becomes the last key."""
+        return cls.from_counts(count_values(frame, columns, keys, label), [*keys, "feature"])
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> "Distribution":
+        """Order a table that has one row per group and ``value``; its other columns are tallies."""
+        ordered = counts.repartitionByRange(*keys, "value").sortWithinPartitions("value")
+        stored = checkpointed(select(ordered, "*", range_no="spark_partition_id()"))
+        return cls(stored, tuple(keys), stored.rdd.getNumPartitions())
+
+    def cumulative(self, *names: str, **tallies: str) -> DataFrame:
+        """The counts, and for some tallies their sums over smaller values and over the whole group.
+
+        These sums are named ``<tally>_below`` and ``<tally>_total``. A tally is a column of the counts
+        or a named expression over them.
         """
-        if not tallies:
-            tallies = {name: name for name in ("n", "pos", "neg") if name in self.counts.columns}
-            tallies["mass"] = "n * value"
-        group = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        tallies = dict(zip(names, names)) | tallies
         piece = [*self.keys, "range_no"]
+        within = _running_sums(tallies, f"PARTITION BY {', '.join(piece)} ORDER BY value")
+        if self.n_ranges <= 1:
+            return select(self.counts, "*", **within)
 
+        group = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
         totals = aggregate(self.counts, piece, **{name: f"sum({sql})" for name, sql in tallies.items()})
-        offsets = select(
-            totals,
-            *piece,
-            **{f"{name}_offset": _sum_before(name, f"{group} ORDER BY range_no") for name in tallies},
-            **{f"{name}_total": f"sum({name}) OVER ({group})" for name in tallies},
-        )
-        in_range = f"PARTITION BY {', '.join(piece)} ORDER BY value"
-        return select(
-            self.counts.join(offsets, piece),
-            *self.counts.columns,
-            *[f"{name}_total" for name in tallies],
-            **{f"{name}_below": f"{name}_offset + {_sum_before(sql, in_range)}" for name, sql in tallies.items()},
-        )
+        offsets = select(totals, *piece, **_running_sums(dict(zip(tallies, tallies)), f"{group} ORDER BY range_no"))
+        below = {f"{name}_below": f"{name}_below + {within[f'{name}_below']}" for name in tallies}
+        return assign(self.counts.join(offsets.hint("shuffle_hash"), piece), **below)
 
     def summarise(self, **aggregates: str) -> DataFrame:
-        """One row per group, from aggregates over :meth:`cumulative` such as :func:`quantile` and ``AUC``."""
-        return aggregate(self.cumulative(), self.keys, **aggregates)
+        """One row per group, from aggregates such as :func:`quantile` and ``AUC``.
+
+        They may use the cumulative sums of any tally, and of ``mass``, the sum of the values.
+        """
+        text = " ".join(aggregates.values())
+        tallies = {name: name for name in self.counts.columns} | {"mass": "n * value"}
+        needed = {name: sql for name, sql in tallies.items() if f"{name}_below" in text or f"{name}_total" in text}
+        return aggregate(self.cumulative(**needed) if needed else self.counts, self.keys, **aggregates)
 
     def quantile_grid(self, steps: int) -> DataFrame:
         """The ``quantile`` at level ``step / steps`` for every group and ``step`` from 0 to ``steps``."""
         first = f"IF(n_below = 0, 0, (n_below - 1) * {steps} DIV (n_total - 1) + 1)"
         last = f"IF(n_below + n = n_total, {steps}, ((n_below + n) * {steps} - 1) DIV (n_total - 1))"
         served = f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
-        neighbours = select(self.cumulative(), *self.keys, "value", "n_total", step=served)
+        neighbours = select(self.cumulative("n"), *self.keys, "value", "n_total", step=served)
         fraction = f"(step * (max(n_total) - 1) % {steps} / {steps})"
         return aggregate(
             neighbours, [*self.keys, "step"], quantile=f"min(value) + (max(value) - min(value)) * {fraction}"
         )
 
     def counts_with(self, per_group: DataFrame) -> DataFrame:
-        """The counts with the columns of a one-row-per-group table, joined range by range to avoid skew."""
-        piece = [*self.keys, "range_no"]
-        per_range = self.counts.selectExpr(*piece).distinct().join(per_group, list(self.keys))
-        return self.counts.join(per_range, piece)
+        """The counts with the columns of a table that has one row for each of a few groups."""
+        return self.counts.join(settled(per_group).hint("broadcast"), list(self.keys))
 
     def where(self, condition: str) -> "Distribution":
         """The distribution of some groups or values only."""
@@ -118,7 +139,7 @@ def quantile(level: Fraction, tally: str = "n") -> str:
     position, scale = f"{level.numerator} * ({tally}_total - 1)", level.denominator
     low = value_at(f"{position} DIV {scale}", tally)
     high = value_at(f"({position} + {scale - 1}) DIV {scale}", tally)
-    return f"({low} + ({high} - {low}) * max({position} % {scale} / {scale}))"
+    return f"({low} + ({high} - {low}) * ({level.numerator} * (sum({tally}) - 1) % {scale} / {scale}))"
 
 
 def quartiles() -> dict[str, str]:
@@ -131,5 +152,9 @@ def median(tally: str = "n") -> str:
     return quantile(Fraction(1, 2), tally)
 
 
-def _sum_before(tally: str, window: str) -> str:
-    return f"coalesce(sum({tally}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+def _running_sums(tallies: Mapping[str, str], window: str) -> dict[str, str]:
+    sums = {}
+    for name, tally in tallies.items():
+        up_to = f"sum({tally}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        sums |= {f"{name}_below": f"coalesce({up_to} 1 PRECEDING), 0)", f"{name}_total": f"{up_to} UNBOUNDED FOLLOWING)"}
+    return sums

@@ -21,7 +21,7 @@ HOT_SHARE = 1e-3
 def fit_label_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its distinct values (``label``), their ``code`` from 0 in code point order and their ``share``."""
     cells = stack(frame, {column: quoted(column) for column in columns}, "column_name", "value")
-    ranked = Distribution.of(cells, keys=["column_name"]).cumulative(labels="1", n="n")
+    ranked = Distribution.of(cells, keys=["column_name"]).cumulative("n", labels="1")
     return select(ranked, "column_name", label="value", code="int(labels_below)", share="n / n_total")
 
 

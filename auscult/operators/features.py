@@ -17,9 +17,9 @@ from auscult.clinical import (
 from auscult.functions import risk_scores
 from auscult.functions.sql import decode, encode, how_many, recode
 from auscult.operators.cleaning import null_outside_ranges
-from auscult.operators.frames import aggregate, assign, concurrently, select
+from auscult.operators.frames import assign, select
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_medians
-from auscult.operators.scaling import Scaler, fit_robust_scaler, fit_scaler_by_skew
+from auscult.operators.scaling import Scaler, fit_scaler
 
 # The four scores before scaling, over a decoded record with its bmi.
 RAW_SCORES = {
@@ -39,12 +39,6 @@ def with_gaps_as_null(records: DataFrame) -> DataFrame:
     return assign(null_outside_ranges(records), **codes)
 
 
-def count_gaps(records: DataFrame) -> dict[str, int]:
-    """The number of cells in each column that imputation has to fill."""
-    counts = {column: f"count_if({column} IS NULL)" for column in (*MEASURES, *LABEL_COLUMNS)}
-    return aggregate(with_gaps_as_null(records), **counts).first().asDict()
-
-
 def fit_record_imputer(records: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> ChainedImputer:
     """Chained regressions over the measures and ``labels``, bounded by clinical ranges and codes.
 
@@ -83,14 +77,8 @@ def with_bmi(records: DataFrame, fill: bool = False) -> DataFrame:
 
 def fit_score_scaler(filled: DataFrame) -> Scaler:
     """Scales for the four scores: by skewness for the metabolic score and robust for the others."""
-    raw = select(with_bmi(filled), **RAW_SCORES)
-    metabolic = "metabolic_syndrome_score"
-    fits = [
-        lambda: fit_robust_scaler(raw, [score for score in SCORES if score != metabolic]),
-        lambda: fit_scaler_by_skew(raw, [metabolic]),
-    ]
-    robust, by_skew = concurrently(filled.sparkSession, fits)
-    return Scaler({**robust.scales, **by_skew.scales}, pin_ends=False)
+    rules = dict.fromkeys(SCORES, "robust") | {"metabolic_syndrome_score": "by_skew"}
+    return fit_scaler(select(with_bmi(filled), **RAW_SCORES), rules, pin_ends=False)
 
 
 def model_inputs(filled: DataFrame, scaler: Scaler, key: str = "id") -> DataFrame:

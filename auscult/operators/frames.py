@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from auscult.errors import SizeLimitError
-from auscult.functions.sql import finite, literal, quoted, rows_of
+from auscult.functions.sql import array_of, is_finite, literal, quoted, rows_of
 
 # The most rows that a summary may have to be collected or broadcast.
 MAX_SUMMARY_ROWS = 200_000
@@ -49,16 +49,26 @@ def complete(frame: DataFrame, levels: Mapping[str, Sequence], zero: Iterable[st
     return wanted.join(frame, list(levels), "left").fillna(0, list(zero))
 
 
-def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, keep: Sequence[str] = ()):
+def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and named expression, with the name in one column and the value in another."""
     pairs = ", ".join(f"{literal(label)}, {sql}" for label, sql in values.items())
     return frame.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS ({name}, {value})")
 
 
+def numbered_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The finite cells of numeric columns as rows of ``feature``, the column's position, and ``value``."""
+    values = ", ".join(f"double({quoted(column)})" for column in columns)
+    return frame.selectExpr(*keep, f"posexplode(array({values})) AS (feature, value)").where(is_finite("value"))
+
+
 def finite_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The finite cells of numeric columns, as rows of ``feature`` and ``value``."""
-    wide = select(frame, *keep, **{column: finite(quoted(column)) for column in columns})
-    return wide.unpivot(list(keep), None, "feature", "value").where("value IS NOT NULL")
+    """Like :func:`numbered_values`, with the column's name as ``feature``."""
+    return with_feature_names(numbered_values(frame, columns, keep), columns)
+
+
+def with_feature_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace feature positions by names. Positions hash faster, so this is best done after aggregating."""
+    return assign(frame, feature=f"{array_of(columns)}[feature]")
 
 
 def by_factor(frame: DataFrame, factors: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -71,10 +81,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan with few splits out to all cores before costly row work. A large scan is left alone."""
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Before costly row work, deal out a scan that would leave most cores idle. Others are left alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= cores else frame
+    return frame.repartition(cores, key) if 4 * frame.rdd.getNumPartitions() <= cores else frame
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

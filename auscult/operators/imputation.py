@@ -1,19 +1,21 @@
 """Filling gaps: by medians and most frequent labels, or by chained regressions."""
 
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import any_of, finite, literal, quoted
-from auscult.operators.blocks import column_blocks, reduce_blocks, solve_normal_equations, to_matrix
+from auscult.functions.sql import finite, is_missing, literal, quoted
+from auscult.operators.blocks import column_blocks, reduce_blocks, solve_normal_equations
 from auscult.operators.distribution import Distribution, median
-from auscult.operators.frames import aggregate, assign, cached, collect_summary, finite_values, select, stack
+from auscult.operators.frames import aggregate, assign, cached, collect_summary, stack
 
 UNBOUNDED = (-sys.float_info.max, sys.float_info.max)
 
@@ -23,8 +25,7 @@ SETTLED = 1e-11
 
 def fit_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of the finite values of each column that has any."""
-    values = Distribution.of(finite_values(frame, columns), keys=["feature"])
-    medians = dict(collect_summary(values.summarise(median=median())))
+    medians = dict(collect_summary(Distribution.of_columns(frame, columns).summarise(median=median())))
     return {column: medians[column] for column in columns if column in medians}
 
 
@@ -53,37 +54,42 @@ class Regression(NamedTuple):
 
 @dataclass(frozen=True)
 class ChainedImputer:
-    """Gaps start at the column's median and are then refilled by a sequence of linear regressions."""
+    """Gaps start at the column's median and are then refilled by a sequence of linear regressions.
+
+    ``gaps`` tells how many cells of each column were missing in the table that it was fitted on.
+    """
 
     columns: tuple[str, ...]
     medians: tuple[float, ...]
     bounds: tuple[tuple[float, float], ...]
     steps: tuple[Regression, ...] = ()
+    gaps: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, stored: Mapping) -> "ChainedImputer":
         """An imputer that a job stored in one of its JSON reports."""
         steps = tuple(Regression(column, tuple(weights)) for column, weights in stored["steps"])
-        return cls(tuple(stored["columns"]), tuple(stored["medians"]), tuple(map(tuple, stored["bounds"])), steps)
+        return cls(stored["columns"], stored["medians"], stored["bounds"], steps, stored["gaps"])
 
     def transform(self, frame: DataFrame, outputs: Sequence[str] | None = None) -> DataFrame:
-        """Fill the gaps of all fitted columns, or of the ``outputs`` only. Complete rows never leave the JVM."""
-        columns, medians, bounds, steps = self.columns, self.medians, self.bounds, self.steps
-        starts = {column: start for column, start in zip(columns, medians) if outputs is None or column in outputs}
+        """Fill the gaps of all fitted columns, or of the ``outputs`` only. Only rows with gaps go to Python."""
+        medians, bounds, steps = self.medians, self.bounds, self.steps
+        places = {column: place for place, column in enumerate(self.columns) if outputs is None or column in outputs}
         if not steps:
-            return fill_gaps(frame, starts)
+            return fill_gaps(frame, {column: medians[place] for column, place in places.items()})
 
-        def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                chain = _Chain(to_matrix([batch[column] for column in columns]), medians, bounds)
-                for step in steps:
-                    chain.refill(*step)
-                filled = {column: values for column, values in zip(columns, chain.filled()) if column in starts}
-                yield pa.record_batch({name: filled.get(name, batch[name]) for name in batch.schema.names})
+        def estimate(rows: pa.Array) -> pa.Array:
+            chain = _Chain(rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(medians)).T, medians, bounds)
+            for step in steps:
+                chain.refill(*step)
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+            return pa.ListArray.from_arrays(np.r_[0, ends], chain.filled().T.ravel())
 
-        frame = assign(frame, **{column: finite(quoted(column)) for column in starts})
-        has_gap = any_of(f"{quoted(column)} IS NULL" for column in starts)
-        return frame.where(f"NOT {has_gap}").unionByName(frame.where(has_gap).mapInArrow(fill, frame.schema))
+        values = [f"double({quoted(column)})" for column in self.columns]
+        with_gaps = f"IF({is_missing(' + '.join(values))}, array({', '.join(values)}), NULL)"
+        estimated = frame.withColumn("_estimates", F.arrow_udf(estimate, "array<double>")(F.expr(with_gaps)))
+        filled = {column: f"coalesce(get(_estimates, {place}), {values[place]})" for column, place in places.items()}
+        return assign(estimated, **filled).drop("_estimates")
 
 
 def fit_chained_imputer(
@@ -110,13 +116,15 @@ def fit_chained_imputer(
         return start
 
     centres = np.array(start.medians)
-    values = select(frame, **{column: finite(quoted(column)) for column in medians})
+    values = frame.selectExpr(*map(quoted, medians))
     with cached(column_blocks(values).map(lambda block: _summarise_block(block, centres))) as blocks:
         table = reduce_blocks(blocks, lambda block: block[0], _TableSums.plus)
         if not np.isfinite(table.gram).all():
             raise np.linalg.LinAlgError("the sums of squares overflow")
         steps = _settle(blocks.values(), start, table, max_sweeps, tolerance * table.magnitude)
-    return ChainedImputer(start.columns, start.medians, limits, tuple(steps))
+    n_rows = int(table.gram[-1, -1])
+    gaps = dict.fromkeys(columns, n_rows) | dict(zip(medians, table.gaps.tolist()))
+    return replace(start, steps=tuple(steps), gaps=gaps)
 
 
 class _Chain:
@@ -170,13 +178,13 @@ def _design(block: np.ndarray, medians: np.ndarray) -> np.ndarray:
 
 def _summarise_block(block: np.ndarray, medians: np.ndarray) -> tuple[_TableSums, np.ndarray]:
     """The block's sums and its rows with gaps, which are all that later passes need."""
-    design, gaps = _design(block, medians), np.isnan(block)
+    design, gaps = _design(block, medians), ~np.isfinite(block)
     sums = _TableSums(design.T @ design, gaps.sum(axis=1), float(np.abs(block[~gaps]).max(initial=0)))
     return sums, block[:, gaps.any(axis=0)]
 
 
-def _replay(chain: _Chain, steps: Sequence[Regression]) -> _StepSums:
-    width = chain.design.shape[1]
+def _replay(steps: Sequence[Regression], medians: Sequence[float], bounds: Sequence, block: np.ndarray) -> _StepSums:
+    chain, width = _Chain(block, medians, bounds), len(medians) + 1
     refilled, change = np.zeros((2, len(steps), width, width))
     moved = np.zeros(len(steps))
     for index, (column, weights) in enumerate(steps):
@@ -192,27 +200,28 @@ def _replay(chain: _Chain, steps: Sequence[Regression]) -> _StepSums:
 def _settle(
     gap_rows: RDD, start: ChainedImputer, table: _TableSums, max_sweeps: int, small_move: float
 ) -> list[Regression]:
-    """Refit the whole chain until replaying it no longer changes its regressions."""
+    """Refit the chain until replaying it no longer changes it. Sweeps well past its end are not replayed."""
     order = [int(column) for column in np.argsort(table.gaps, kind="stable") if table.gaps[column]]
+    if not order:
+        return []
     medians, bounds, spread = start.medians, start.bounds, np.sqrt(np.diag(table.gram))
-    steps = [_regress(table.gram, column, spread) for column in order] * max_sweeps
-    length = len(steps)
+    tried = [_regress(table.gram, column, spread) for column in order] * max_sweeps
+    longest = len(tried)
 
-    for _ in range(len(steps) + bool(steps)):
-        sums = reduce_blocks(
-            gap_rows, lambda block, tried=steps: _replay(_Chain(block, medians, bounds), tried), _StepSums.plus
-        )
+    for _ in range(longest + max_sweeps):
+        sums = reduce_blocks(gap_rows, partial(_replay, tried, medians, bounds), _StepSums.plus)
         observed = table.gram + np.cumsum(sums.change, axis=0) - sums.change - sums.refilled
-        previous, steps = steps, [_regress(gram, step.column, spread) for gram, step in zip(observed, steps)]
+        refitted = [_regress(gram, step.column, spread) for gram, step in zip(observed, tried)]
 
-        calm = np.flatnonzero(sums.moved.reshape(max_sweeps, -1).max(axis=1) < small_move)
-        length = (int(calm[0]) + 1 if len(calm) else max_sweeps) * len(order)
-        if all(
+        calm = np.flatnonzero(sums.moved.reshape(-1, len(order)).max(axis=1) < small_move)
+        length = (int(calm[0]) + 1) * len(order) if len(calm) else longest
+        if length <= len(tried) and all(
             np.abs(np.subtract(new.weights, old.weights)) @ spread <= SETTLED * spread[new.column]
-            for new, old in zip(steps[:length], previous)
+            for new, old in zip(refitted[:length], tried)
         ):
             break
-    return steps[:length]
+        tried = (refitted + refitted[-len(order) :] * max_sweeps)[: min(length + len(order), longest)]
+    return refitted[:length]
 
 
 def _regress(gram: np.ndarray, column: int, spread: np.ndarray) -> Regression:

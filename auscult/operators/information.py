@@ -21,7 +21,7 @@ _SCAN_SCHEMA = "feature string, range_no int, label int, value double, noise dou
 
 def binned_information(values: Distribution, max_bins: int = 20) -> DataFrame:
     """The plug-in estimate over equal-frequency bins; a feature with few values gets a bin for each."""
-    ranked = values.cumulative(n="n", pos="pos", neg="neg", levels="1")
+    ranked = values.cumulative("n", "pos", "neg", levels="1")
     bin_no = f"IF(levels_total <= {max_bins}, levels_below, {max_bins} * n_below DIV n_total)"
     bins = aggregate(
         assign(ranked, bin_no=bin_no),

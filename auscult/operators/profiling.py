@@ -4,16 +4,16 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import finite, literal, percent, quoted, recode
+from auscult.functions.sql import finite, literal, percent, quoted, recode, rows_of
 from auscult.operators.cleaning import is_missing_cell
-from auscult.operators.distribution import MEAN, SAMPLE_STD, Distribution, quartiles
+from auscult.operators.distribution import MEAN, QUARTILES, SAMPLE_STD, Distribution, count_values, median, quartiles
 from auscult.operators.frames import (
     aggregate,
     aggregate_per,
     assign,
     complete,
-    finite_values,
     local_frame,
     select,
     settled,
@@ -23,6 +23,10 @@ from auscult.operators.frames import (
 from auscult.operators.scaling import FENCE_SLACK
 from auscult.sources.storage import checkpointed
 
+# Sketch sizes for a rank error well below 0.1% and a distinct count within about 1%.
+QUANTILE_SKETCH_SIZE = 8192
+DISTINCT_SKETCH_BITS = 14
+
 # Density curves pool values into cells of 1/40 bandwidth, and ignore cells over 9 bandwidths away.
 CELLS_PER_BANDWIDTH = 40
 KERNEL_REACH = 9
@@ -30,10 +34,10 @@ KERNEL_REACH = 9
 
 def shape_report(frame: DataFrame) -> dict:
     """Row and column counts, types and missing values of any table, from one pass."""
-    counts = {
-        name: {"data_type": literal(kind), "n_rows": "count(*)", "n_missing": f"count_if({is_missing_cell(frame, name)})"}
-        for name, kind in frame.dtypes
-    }
+    counts = {}
+    for name, kind in frame.dtypes:
+        missing = is_missing_cell(frame, name)
+        counts[name] = {"data_type": literal(kind), "n_rows": "count(*)", "n_missing": f"count_if({missing})"}
     return shape_of_columns(aggregate_per(frame, "column_name", counts))
 
 
@@ -50,19 +54,18 @@ def shape_of_columns(columns: DataFrame) -> dict:
 
 def column_quality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type, missing values and exact number of distinct values of numeric columns, ranked by gaps."""
-    wide = select(frame, **{column: finite(quoted(column)) for column in columns})
-    counts = aggregate(wide.unpivot([], None, "column_name", "value"), ["column_name", "value"], n="count(*)")
-    totals = {"n_rows": "sum(n)", "n_missing": "sum(IF(value IS NULL, n, 0))", "n_distinct": "count(value)"}
-    found = complete(aggregate(counts, ["column_name"], **totals), {"column_name": columns}, zero=totals)
+    totals = {"n_finite": "sum(n)", "n_distinct": "count(*)"}
+    found = complete(aggregate(count_values(frame, columns), ["feature"], **totals), {"feature": columns}, zero=totals)
+    n_rows = f"{frame.count()}L"
     return select(
         found,
-        "column_name",
-        data_type=recode("column_name", dict(frame.dtypes)),
-        n_rows="n_rows",
-        n_missing="n_missing",
-        missing_pct=percent("n_missing", "n_rows"),
+        column_name="feature",
+        data_type=recode("feature", dict(frame.dtypes)),
+        n_rows=n_rows,
+        n_missing=f"{n_rows} - n_finite",
+        missing_pct=percent(f"{n_rows} - n_finite", n_rows),
         n_distinct="n_distinct",
-        missing_rank="row_number() OVER (ORDER BY n_missing DESC, column_name)",
+        missing_rank="row_number() OVER (ORDER BY n_finite, feature)",
     )
 
 
@@ -78,28 +81,71 @@ def describe(values: Distribution) -> DataFrame:
     )
 
 
-def sketch_columns(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Exact counts and extremes with sketched quartiles and distinct counts. Only sketches are shuffled."""
-    sketched = aggregate(
-        finite_values(frame, columns),
-        ["feature"],
-        n_values="count(*)",
-        min_value="min(value)",
-        max_value="max(value)",
-        quartiles=f"approx_percentile(value, array(0.25, 0.5, 0.75), {math.ceil(1 / rank_error)})",
-        n_distinct="hll_sketch_estimate(hll_sketch_agg(xxhash64(value), 14))",
+def summarise_groups(frame: DataFrame, value: str, factors: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
+    """Count, mean, exact median, sample deviation and extremes of one value in overlapping groups.
+
+    Each factor is an expression and the group names it can give. The groups are tallies of one shared
+    distribution, so the values are ordered once however many factors there are.
+    """
+    groups = [(factor, name) for factor, (_, names) in factors.items() for name in names]
+    tallies = {f"group{index}": group for index, group in enumerate(groups)}
+    members = select(frame, value=value, **{factor: sql for factor, (sql, _) in factors.items()})
+    counted = {tally: f"count_if({quoted(factor)} = {literal(name)})" for tally, (factor, name) in tallies.items()}
+    values = Distribution.from_counts(aggregate(members, ["value"], **counted))
+    sums = values.cumulative(*tallies, **{f"{tally}_mass": f"{tally} * value" for tally in tallies})
+    per_group = rows_of(
+        {
+            "factor": literal(factor),
+            "group_name": literal(name),
+            **{f"n{suffix}": f"{tally}{suffix}" for suffix in ("", "_below", "_total")},
+            "mass_total": f"{tally}_mass_total",
+        }
+        for tally, (factor, name) in tallies.items()
     )
-    return select(
-        complete(sketched, {"feature": columns}, zero=["n_values", "n_distinct"]),
-        "feature AS column_name",
-        "n_values",
-        "min_value",
-        "max_value",
-        q1="quartiles[0]",
-        median_value="quartiles[1]",
-        q3="quartiles[2]",
-        n_distinct="n_distinct",
+    return aggregate(
+        sums.selectExpr("value", per_group).where("n > 0"),
+        ["factor", "group_name"],
+        n_rows="sum(n)",
+        mean=MEAN,
+        median=median(),
+        std=SAMPLE_STD,
+        min="min(value)",
+        max="max(value)",
+    )
+
+
+def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact counts and extremes with sketched quartiles and distinct counts.
+
+    Only sketches are shuffled, and they are merged in two levels so that no task receives all of them.
+    """
+    n_shards = math.isqrt(frame.rdd.getNumPartitions()) + 1
+    values = {f"value_{index}": finite(quoted(column)) for index, column in enumerate(columns)}
+    sketches = rows_of(
+        {
+            "column_name": literal(column),
+            "n": f"count({value})",
+            "low": f"min({value})",
+            "high": f"max({value})",
+            "ranks": f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})",
+            "distinct_values": f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})",
+        }
+        for column, value in zip(columns, values)
+    )
+    shards = select(frame, **values, shard=f"spark_partition_id() % {n_shards}").groupBy("shard").agg(F.expr(sketches))
+    merged = aggregate(
+        shards.where("n > 0"),
+        ["column_name"],
+        n_values="sum(n)",
+        min_value="min(low)",
+        max_value="max(high)",
+        **{
+            name: f"kll_sketch_get_quantile_double(kll_merge_agg_double(ranks, {QUANTILE_SKETCH_SIZE}), {level})"
+            for name, level in QUARTILES.items()
+        },
+        n_distinct="hll_sketch_estimate(hll_union_agg(distinct_values))",
     )
+    return complete(merged, {"column_name": columns}, zero=["n_values", "n_distinct"])
 
 
 def value_counts(frame: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -164,12 +210,15 @@ def histograms(values: DataFrame, keys: Sequence[str], n_bins: str) -> DataFrame
     )
 
 
-def value_profiles(values: DataFrame, keys: Sequence[str], max_listed: int = 15, n_bins: int = 10) -> DataFrame:
-    """Outcome counts of ``value`` per group: by value where there are few, else by equal-width bin.
+def value_profiles(
+    frame: DataFrame, columns: Sequence[str], group: str, max_listed: int = 15, n_bins: int = 10
+) -> DataFrame:
+    """Outcome counts of each column per group: by value where there are few, else by equal-width bin.
 
-    ``values`` has a 0/1 ``label``. There must be few groups.
+    The frame has a 0/1 ``label``. There must be few groups.
     """
-    counts = checkpointed(aggregate(values, [*keys, "value"], neg="count_if(label = 0)", pos="count_if(label = 1)"))
+    keys = [group, "feature"]
+    counts = checkpointed(count_values(frame, columns, [group], "label"))
     kind = f"IF(count(*) <= {max_listed}, 'value', 'bin')"
     extents = settled(aggregate(counts, keys, kind=kind, low="min(value)", high="max(value)"))
     binned = assign(

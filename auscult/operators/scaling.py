@@ -1,15 +1,17 @@
 """Capping and scaling. Fitting reads the table once for all columns; applying is a projection."""
 
-import json
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from auscult.functions.distributions import normal_quantile
-from auscult.functions.sql import clip, finite, first_match, is_finite, literal, quoted, ratio
+from auscult.functions.sql import clip, finite, first_match, is_finite, literal, one_of, quoted, ratio
 from auscult.operators.distribution import (
     MEAN,
     QUARTILES,
@@ -19,7 +21,16 @@ from auscult.operators.distribution import (
     quartiles,
     value_at,
 )
-from auscult.operators.frames import aggregate, assign, collect_summary, complete, finite_values, select, settled
+from auscult.operators.frames import (
+    aggregate,
+    assign,
+    collect_summary,
+    complete,
+    finite_values,
+    select,
+    settled,
+    summary_by,
+)
 
 LANDMARKS = 1000
 
@@ -58,23 +69,21 @@ class Scaler:
     quantile-scaled column's extremes the outermost levels even where they are tied.
     """
 
-    scales: Mapping[str, ColumnScale | None] = field(default_factory=dict)
+    scales: Mapping[str, ColumnScale | None]
     fill: bool = False
     pin_ends: bool = True
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Scale the fitted columns of any frame in place."""
-        linear, landmarks = {}, {}
-        for column, scale in self.scales.items():
-            if scale is None:
-                linear[column] = "double(NULL)"
-                continue
-            scaled = f"({finite(quoted(column))} - {literal(scale.centre)}) / {literal(scale.divisor)}"
-            linear[column] = f"coalesce({scaled}, 0D)" if self.fill else scaled
-            if scale.landmarks:
-                landmarks[column] = scale.landmarks
-        frame = assign(frame, **linear)
-        return _to_normal_scores(frame, landmarks, self.pin_ends) if landmarks else frame
+        return frame.withColumns({column: self._scaled(column, scale) for column, scale in self.scales.items()})
+
+    def _scaled(self, column: str, scale: ColumnScale | None) -> Column:
+        if scale is None:
+            return F.expr("double(NULL)")
+        if scale.landmarks:
+            return _normal_scores(finite(quoted(column)), scale.landmarks, self.pin_ends)
+        scaled = f"({finite(quoted(column))} - {literal(scale.centre)}) / {literal(scale.divisor)}"
+        return F.expr(f"coalesce({scaled}, 0D)" if self.fill else scaled)
 
     def to_dict(self) -> dict:
         """The scaler in a form that can be stored as JSON."""
@@ -87,61 +96,38 @@ class Scaler:
         return cls(scales, stored["fill"], stored["pin_ends"])
 
 
-def column_distributions(frame: DataFrame, columns: Sequence[str]) -> Distribution:
-    """The distribution of the finite values of each column, keyed by ``feature``."""
-    return Distribution.of(finite_values(frame, columns), keys=["feature"])
-
-
-def fit_standard_scaler(frame: DataFrame, columns: Sequence[str]) -> Scaler:
-    """Centre on the mean and divide by the population standard deviation."""
-    moments = aggregate(finite_values(frame, columns), ["feature"], mean="avg(value)", std="stddev_pop(value)")
-    scales = {row.feature: ColumnScale("standard", row.mean, row.std or 1.0) for row in collect_summary(moments)}
-    return Scaler(dict.fromkeys(columns) | scales)
-
-
-def fit_robust_scaler(frame: DataFrame, columns: Sequence[str], fill: bool = False) -> Scaler:
-    """Centre on the median and divide by the interquartile range.
+def fit_scaler(frame: DataFrame, rules: Mapping[str, str], fill: bool = False, pin_ends: bool = True) -> Scaler:
+    """Fit each column by its rule.
 
-    With ``fill``, missing values count as copies of the median when the quartiles are taken.
+    'standard' centres on the mean and divides by the population standard deviation. 'robust' centres on
+    the median and divides by the interquartile range; with ``fill``, missing values count as copies of
+    the median. 'quantile' maps the column to a standard normal shape. 'by_skew' takes the first of
+    these for a nearly symmetric column, the second for a skewed one and the third for a very skewed one.
     """
-    statistics = _quartiles_after_filling(frame.count()) if fill else quartiles()
-    summary = column_distributions(frame, columns).summarise(**statistics)
-    return Scaler(dict.fromkeys(columns) | robust_scales(summary), fill=fill)
-
-
-def robust_scales(summary: DataFrame) -> dict[str, ColumnScale]:
-    """Robust scales from a table of quartiles by feature."""
-    rows = collect_summary(summary)
-    return {row.feature: ColumnScale("robust", row.median_value, (row.q3 - row.q1) or 1.0) for row in rows}
-
-
-def fit_quantile_scaler(frame: DataFrame, columns: Sequence[str]) -> Scaler:
-    """Map each column to a standard normal shape through its empirical quantiles."""
-    landmarks = _landmarks(column_distributions(frame, columns))
-    scales = {column: ColumnScale("quantile", landmarks=marks) for column, marks in landmarks.items()}
-    return Scaler(dict.fromkeys(columns) | scales)
-
-
-def fit_scaler_by_skew(frame: DataFrame, columns: Sequence[str], pin_ends: bool = True) -> Scaler:
-    """Scale nearly symmetric columns by moments, skewed ones by quartiles and very skewed ones by rank."""
-    values = column_distributions(frame, columns)
-    summary = values.summarise(
-        mean=MEAN, std=f"sqrt({SQUARED_DEVIATIONS} / sum(n))", skewness=SKEWNESS, **quartiles()
-    )
-    scales, very_skewed = dict.fromkeys(columns), {}
-    for row in collect_summary(summary):
-        if row.skewness is None or not abs(row.skewness) >= MILD_SKEW:
-            scales[row.feature] = ColumnScale("standard", row.mean, row.std or 1.0, skewness=row.skewness)
-        elif abs(row.skewness) <= STRONG_SKEW:
-            spread = (row.q3 - row.q1) or 1.0
-            scales[row.feature] = ColumnScale("robust", row.median_value, spread, skewness=row.skewness)
-        else:
-            very_skewed[row.feature] = row.skewness
-    if very_skewed:
-        chosen = values.where(f"feature IN ({', '.join(map(literal, very_skewed))})")
-        for column, marks in _landmarks(chosen).items():
-            scales[column] = ColumnScale("quantile", landmarks=marks, skewness=very_skewed[column])
-    return Scaler(scales, pin_ends=pin_ends)
+    if set(rules.values()) == {"standard"}:
+        moments = aggregate(finite_values(frame, list(rules)), ["feature"], mean="avg(value)", std="stddev_pop(value)")
+        scales = {column: _scale("standard", figures) for column, figures in summary_by(moments, "feature").items()}
+    else:
+        spread = _quartiles_after_filling(frame.count()) if fill else quartiles()
+        scales = fit_scales(Distribution.of_columns(frame, list(rules)), rules, spread)
+    return Scaler(dict.fromkeys(rules) | scales, fill, pin_ends)
+
+
+def fit_scales(values: Distribution, rules: Mapping[str, str], spread: Mapping[str, str]) -> dict[str, ColumnScale]:
+    """The scales of :func:`fit_scaler`, from the columns' distributions and aggregates for their quartiles."""
+    figures = dict.fromkeys(rules, {})
+    if set(rules.values()) != {"quantile"}:
+        moments = {"mean": MEAN, "std": f"sqrt({SQUARED_DEVIATIONS} / sum(n))", "skewness": SKEWNESS}
+        wanted = spread if set(rules.values()) == {"robust"} else {**spread, **moments}
+        figures = summary_by(values.summarise(**wanted), "feature")
+    scales = {column: _scale(rule, figures[column]) for column, rule in rules.items() if column in figures}
+
+    by_rank = {column: scales.pop(column) for column in list(scales) if scales[column].rule == "quantile"}
+    if by_rank:
+        grid = values.where(one_of("feature", by_rank)).quantile_grid(LANDMARKS - 1)
+        for column, rows in groupby(sorted(collect_summary(grid)), key=lambda row: row.feature):
+            scales[column] = replace(by_rank[column], landmarks=[row.quantile for row in rows])
+    return scales
 
 
 def fit_caps(values: Distribution, reach: float = 1.5) -> DataFrame:
@@ -159,10 +145,10 @@ def cap_limits(caps: DataFrame) -> dict[str, tuple[float, float]]:
 
 def apply_caps(frame: DataFrame, limits: Mapping[str, tuple[float, float]]) -> DataFrame:
     """Move outliers to their caps. Missing values and other columns stay as they are."""
-    capped = {
-        column: f"IF({is_finite(quoted(column))}, {clip(quoted(column), *caps)}, {quoted(column)})"
-        for column, caps in limits.items()
-    }
+    capped = {}
+    for column, (low, high) in limits.items():
+        value = quoted(column)
+        capped[column] = f"IF({is_finite(value)}, least(greatest({value}, {literal(low)}), {literal(high)}), {value})"
     return assign(frame, **capped)
 
 
@@ -201,61 +187,33 @@ def _quartiles_after_filling(n_rows: int) -> dict[str, str]:
     return {"q1": filled_quantile(QUARTILES["q1"]), "median_value": median(), "q3": filled_quantile(QUARTILES["q3"])}
 
 
-def _landmarks(values: Distribution) -> dict[str, list[float]]:
-    landmarks = defaultdict(list)
-    for feature, _, landmark in sorted(collect_summary(values.quantile_grid(LANDMARKS - 1))):
-        landmarks[feature].append(landmark)
-    return landmarks
-
-
-def _to_normal_scores(frame: DataFrame, landmarks: Mapping[str, Sequence[float]], pin_ends: bool) -> DataFrame:
-    """Replace columns by the normal quantile of their level among their landmarks.
-
-    The last landmark up to each value is found by binary search, unrolled into one projection per
-    halving, which keeps the whole transformation in generated code.
-    """
-    tables = {column: _LevelTable.of(marks, pin_ends) for column, marks in landmarks.items()}
-    slots = {column: f"_landmark_{index}" for index, column in enumerate(tables)}
-    frame = assign(frame, **dict.fromkeys(slots.values(), "0"))
-    for halving in reversed(range(max(len(table.marks) for table in tables.values()).bit_length())):
-        steps = {slots[c]: table.search_step(quoted(c), slots[c], 2**halving) for c, table in tables.items()}
-        frame = assign(frame, **steps)
-    frame = assign(frame, **{column: table.level(quoted(column), slots[column]) for column, table in tables.items()})
-    return assign(frame, **{column: normal_quantile(quoted(column)) for column in tables}).drop(*slots.values())
-
-
-@dataclass(frozen=True)
-class _LevelTable:
-    """Distinct landmarks with the lowest and highest level that each holds."""
-
-    marks: list[float]
-    lowest: list[float]
-    highest: list[float]
-    pin_ends: bool
-
-    @classmethod
-    def of(cls, landmarks: Sequence[float], pin_ends: bool) -> "_LevelTable":
-        levels = defaultdict(list)
-        for step, landmark in enumerate(landmarks):
-            levels[landmark].append(step / (len(landmarks) - 1))
-        return cls(list(levels), [held[0] for held in levels.values()], [held[-1] for held in levels.values()], pin_ends)
-
-    def search_step(self, value: str, slot: str, stride: int) -> str:
-        return f"IF({_entry(self.marks, f'{slot} + {stride}')} <= {value}, {slot} + {stride}, {slot})"
-
-    def level(self, value: str, slot: str) -> str:
-        mark, next_mark = _entry(self.marks, slot), _entry(self.marks, f"{slot} + 1")
-        start, end = _entry(self.highest, slot), _entry(self.lowest, f"{slot} + 1")
-        at_end = "=" if self.pin_ends else ""
-        cases = [
-            (f"{value} <{at_end} {literal(self.marks[0])}", "0D"),
-            (f"{value} >{at_end} {literal(self.marks[-1])}", "1D"),
-            (f"{value} = {mark}", f"({_entry(self.lowest, slot)} + {start}) / 2"),
-        ]
-        between = f"{start} + ({end} - {start}) * ({value} - {mark}) / ({next_mark} - {mark})"
-        return clip(first_match(cases, between), LEVEL_MARGIN, 1 - LEVEL_MARGIN)
-
-
-def _entry(numbers: list[float], index: str) -> str:
-    """An entry of a constant array, null past its end. As JSON, the array is one literal instead of many."""
-    return f"get(from_json('{json.dumps(numbers)}', 'array<double>'), {index})"
+def _scale(rule: str, figures: Mapping[str, float | None]) -> ColumnScale:
+    skewness = figures.get("skewness")
+    if rule == "by_skew":
+        strength = abs(skewness or 0)
+        rule = "quantile" if strength > STRONG_SKEW else "robust" if strength >= MILD_SKEW else "standard"
+    if rule == "standard":
+        return ColumnScale(rule, figures["mean"], figures["std"] or 1.0, skewness=skewness)
+    if rule == "robust":
+        return ColumnScale(rule, figures["median_value"], (figures["q3"] - figures["q1"]) or 1.0, skewness=skewness)
+    if rule == "quantile":
+        return ColumnScale(rule, skewness=skewness)
+    raise ValueError(f"Unknown scaling rule '{rule}'")
+
+
+def _normal_scores(value: str, landmarks: Sequence[float], pin_ends: bool) -> Column:
+    """The normal quantile of each value's level among the landmarks; the middle level where several equal it."""
+    marks, last = np.array(landmarks), len(landmarks) - 1
+
+    def scores(column: pa.Array) -> pa.Array:
+        values = column.fill_null(marks[0]).to_numpy()
+        inside = np.clip(values, marks[0], marks[-1])
+        above, below = np.searchsorted(marks, inside, "left"), np.searchsorted(marks, inside, "right") - 1
+        width = marks[above] - marks[below]
+        way = np.divide(inside - marks[below], width, out=np.full(len(values), 0.5), where=width > 0)
+        beyond = [values <= marks[0], values >= marks[-1]] if pin_ends else [values < marks[0], values > marks[-1]]
+        levels = np.select(beyond, [0, 1], (below + way * (above - below)) / last)
+        normal = normal_quantile(np.clip(levels, LEVEL_MARGIN, 1 - LEVEL_MARGIN))
+        return pa.array(normal, mask=column.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(scores, "double")(F.expr(value))

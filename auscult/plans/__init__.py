@@ -2,5 +2,5 @@
 
 Jobs that also store tables, reports or fitted parameters take an ``output_dir``; without one they write
 to a new folder under ``spark.checkpoint.dir``. A ``.sql`` file beside a job states its result in plain
-DuckDB SQL, as documentation that the tests hold the job to.
+DuckDB SQL, as documentation that the tests hold the job to; ``views`` has the parts they share.
 """

@@ -27,7 +27,8 @@ def fit_isotonic_calibrator(spark: SparkSession, data_dir: str, output_dir: str
     """
     fitting, testing = _holdout_counts(calibration.score_counts(read_candidate_scores(spark, data_dir), ["holdout"]))
     path = f"{output_folder(spark, output_dir, 'calibration')}/isotonic_curves.parquet"
-    calibrated = calibration.apply_isotonic(testing, write_parquet(calibration.fit_isotonic(fitting), path), "calibrated")
+    curves = write_parquet(calibration.fit_isotonic(fitting), path)
+    calibrated = calibration.apply_isotonic(testing, curves, "calibrated")
     return calibrated.selectExpr("model_name", "score AS base_score", "n AS n_rows", "calibrated")
 
 
@@ -51,7 +52,7 @@ def select_calibration(spark: SparkSession, data_dir: str, output_dir: str | Non
     if winner := comparison.where("selected").first():
         kept = fitted.calibrator(winner.model_name, winner.calibration_method)
         path = f"{output_folder(spark, output_dir, 'calibration')}/calibrator.json"
-        write_report(spark, path, {"model_name": winner.model_name, "brier": winner.brier, "calibrator": kept._asdict()})
+        write_report(spark, path, {"model_name": winner.model_name, "brier": winner.brier, **kept._asdict()})
     return comparison
 
 

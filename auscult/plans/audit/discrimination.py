@@ -53,7 +53,11 @@ def decision_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_replicates(
-    spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD, n_replicates: int = 1000, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DECISION_THRESHOLD,
+    n_replicates: int = 1000,
+    seed: int = SEED,
 ) -> DataFrame:
     """Recompute the headline metrics on resamples drawn within each outcome, to show their spread."""
     scores = curves.score_distribution(read_outcomes(spark, data_dir))
@@ -61,7 +65,11 @@ def bootstrap_replicates(
 
 
 def bootstrap_intervals(
-    spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD, n_replicates: int = 1000, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DECISION_THRESHOLD,
+    n_replicates: int = 1000,
+    seed: int = SEED,
 ) -> DataFrame:
     """Give each headline metric with its bias-corrected accelerated 95% interval."""
     scores = curves.score_distribution(read_outcomes(spark, data_dir))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.clinical import DECISION_THRESHOLD
 from auscult.functions import groups
 from auscult.functions.classification import error_type
-from auscult.functions.sql import literal
+from auscult.functions.sql import array_of
 from auscult.operators import fairness
 from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, by_factor, complete, finite_values
+from auscult.operators.frames import aggregate, assign, by_factor, complete
 from auscult.operators.profiling import box_statistics
 from auscult.sources.tables import read_outcomes, read_patient_outcomes, read_table
 
@@ -60,9 +60,9 @@ def error_feature_profile(spark: SparkSession, data_dir: str, threshold: float =
     """Give box plot figures of age and blood pressure for correct calls, false alarms and misses."""
     columns, keys = ("age_years", "systolic_bp", "diastolic_bp"), ["error_type", "feature"]
     patients = assign(read_patient_outcomes(spark, data_dir), error_type=error_type(threshold))
-    boxes = box_statistics(Distribution.of(finite_values(patients, columns, ["error_type"]), keys=keys))
+    boxes = box_statistics(Distribution.of_columns(patients, columns, ["error_type"]))
 
     calls = assign(read_outcomes(spark, data_dir), error_type=error_type(threshold))
     sizes = aggregate(calls, ["error_type"], n_rows="count(*)")
-    wanted = assign(sizes, feature=f"explode(array({', '.join(map(literal, columns))}))")
+    wanted = assign(sizes, feature=f"explode({array_of(columns)})")
     return wanted.join(boxes, keys, "left").fillna(0, ["n_values", "n_outliers"])

@@ -18,7 +18,11 @@ SECTIONS = {
         risk_groups.score_histograms,
     ),
     "calibration": (calibration.calibration_curves_by_group, calibration.probability_loss_by_group),
-    "clinical_utility": (discrimination.choose_threshold, discrimination.decision_curve, discrimination.threshold_sweep),
+    "clinical_utility": (
+        discrimination.choose_threshold,
+        discrimination.decision_curve,
+        discrimination.threshold_sweep,
+    ),
 }
 
 
@@ -29,4 +33,4 @@ def responsible_ai_report(spark: SparkSession, data_dir: str, output_dir: str |
     """
     with cached(read_patient_outcomes(spark, data_dir)) as joined:
         joined.count()
-        return write_sections(spark, data_dir, output_folder(spark, output_dir, "audit"), SECTIONS)
+        return write_sections(spark, SECTIONS, data_dir, output_folder(spark, output_dir, "audit"))

@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.clinical import DECISION_THRESHOLD, FEATURES, STANDARD_LABELS
 from auscult.functions.bins import Grid
 from auscult.functions.classification import confusion_counts
-from auscult.functions.groups import RISK_LEVELS
-from auscult.functions.sql import decode
+from auscult.functions.groups import OVERALL, RISK_LEVELS, standard_label
+from auscult.functions.sql import decode, literal
 from auscult.operators import fairness, profiling
 from auscult.operators.curves import score_distribution
-from auscult.operators.distribution import MEAN, SAMPLE_STD, Distribution, median
-from auscult.operators.frames import aggregate, assign, by_factor, complete, finite_values, select, settled, summary_by
+from auscult.operators.frames import aggregate, assign, complete, select, settled, summary_by
 from auscult.operators.strata import StrataSettings, fit_strata
-from auscult.plans.audit.calibration import BASIC_FACTORS
 from auscult.sources.sinks import write_csv, write_parquet, write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_outcomes, read_patient_outcomes
@@ -50,22 +48,19 @@ def write_level_metrics(metrics: DataFrame, folder: str) -> DataFrame:
 def risk_level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every feature is distributed among the healthy and the diseased of each risk level."""
     outcomes = assign(read_patient_outcomes(spark, data_dir), risk_level=RISK_LEVELS.label("score"))
-    values = finite_values(outcomes, FEATURES, ["risk_level", "label"])
-    return profiling.value_profiles(values, ["risk_level", "feature"])
+    return profiling.value_profiles(outcomes, FEATURES, "risk_level")
 
 
 def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the risk score overall and by outcome, risk level and sex."""
-    factors = BASIC_FACTORS | {"outcome": decode("label", STANDARD_LABELS["target"])}
-    members = by_factor(read_patient_outcomes(spark, data_dir), factors, ["score"])
-    return Distribution.of(members, "score", ["factor", "group_name"]).summarise(
-        n_rows="sum(n)",
-        mean_score=MEAN,
-        median_score=median(),
-        std_score=SAMPLE_STD,
-        min_score="min(value)",
-        max_score="max(value)",
-    )
+    factors = {
+        "all": (literal(OVERALL), [OVERALL]),
+        "outcome": (decode("label", STANDARD_LABELS["target"]), STANDARD_LABELS["target"]),
+        "risk_level": (RISK_LEVELS.label("score"), RISK_LEVELS.labels),
+        "sex": (standard_label("sex"), STANDARD_LABELS["sex"]),
+    }
+    summary = profiling.summarise_groups(read_patient_outcomes(spark, data_dir), "score", factors)
+    return summary.withColumnsRenamed({name: f"{name}_score" for name in ("mean", "median", "std", "min", "max")})
 
 
 def score_histograms(

@@ -97,4 +97,4 @@ def feature_screening_report(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _by_outcome(labelled: DataFrame, columns: tuple[str, ...]) -> Distribution:
-    return Distribution.of(finite_values(labelled, columns, ["target"]), keys=["feature"], label="target")
+    return Distribution.of_columns(labelled, columns, label="target")

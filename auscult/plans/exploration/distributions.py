@@ -51,8 +51,8 @@ def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of a box plot for each main measure, for all patients and per outcome."""
     patients = assign(read_features(spark, data_dir), group_name=groups.with_overall(groups.standard_label("target")))
-    values = finite_values(patients, MAIN_MEASURES, ["group_name"])
-    return profiling.box_statistics(Distribution.of(values, keys=["feature", "group_name"]))
+    boxes = profiling.box_statistics(Distribution.of_columns(patients, MAIN_MEASURES, ["group_name"]))
+    return boxes.selectExpr("feature", "* EXCEPT (feature)")
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quintile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the disease rate in each fifth of each engineered score; a useful score makes it climb."""
-    values = Distribution.of(_values_by_outcome(spark, data_dir, SCORES), keys=["feature"], label="target")
+    values = Distribution.of_columns(read_labelled_features(spark, data_dir), SCORES, label="target")
     binned = assign(profiling.quantile_bins(values, 5, merge_equal_edges=True), bin_no="bin_no + 1")
     bins = ["feature", "bin_no", "lower_edge", "upper_edge"]
     return aggregate(binned, bins, n_rows="sum(n)", disease_rate="sum(pos) / sum(n)")

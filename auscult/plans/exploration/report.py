@@ -26,4 +26,4 @@ SECTIONS = {
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all exploratory tables, one folder per section, and return the table of contents."""
-    return write_sections(spark, data_dir, output_folder(spark, output_dir, "exploration"), SECTIONS)
+    return write_sections(spark, SECTIONS, data_dir, output_folder(spark, output_dir, "exploration"))

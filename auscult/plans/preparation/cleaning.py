@@ -16,16 +16,16 @@ from auscult.sources.tables import read_cohort, read_exams
 def clean_exam_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop duplicate exams, repair mistyped measures, null the implausible ones and decode the codes.
 
-    Writes ``distinct_exams.parquet``, and ``cleaning.json`` with the rows and values that each rule touched.
+    Writes ``cleaned.parquet``, which also keeps the raw readings, and ``cleaning.json`` with the rows
+    and values that each rule touched.
     """
     folder = output_folder(spark, output_dir, "cleaning")
-    distinct = write_parquet(cleaning.distinct_records(read_exams(spark, data_dir)), f"{folder}/distinct_exams.parquet")
-    records = cleaning.clean_exams(distinct)
+    cleaned = write_parquet(cleaning.clean_exams(read_exams(spark, data_dir)), f"{folder}/cleaned.parquet")
     report, validation = concurrently(
-        spark, [lambda: cleaning.cleaning_report(distinct), lambda: cleaning.require_valid(records)]
+        spark, [lambda: cleaning.cleaning_report(cleaned), lambda: cleaning.require_valid(cleaned)]
     )
     write_report(spark, f"{folder}/cleaning.json", {**report, "validation": validation})
-    return records
+    return cleaned.drop("raw")
 
 
 def clip_to_clinical_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,8 +54,8 @@ def impute_chained(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``imputed.parquet``, and ``imputation.json`` with the gaps, the fitted chain and the final checks.
     """
     cohort, folder = read_cohort(spark, data_dir), output_folder(spark, output_dir, "imputation")
-    imputer, gaps = concurrently(spark, [lambda: features.fit_record_imputer(cohort), lambda: features.count_gaps(cohort)])
+    imputer = features.fit_record_imputer(cohort)
     filled = write_parquet(features.impute_records(cohort, imputer), f"{folder}/imputed.parquet")
     validation = cleaning.require_valid(filled, without_gaps=imputer.columns)
-    write_report(spark, f"{folder}/imputation.json", {"gaps": gaps, "validation": validation, "imputer": asdict(imputer)})
+    write_report(spark, f"{folder}/imputation.json", {"validation": validation, **asdict(imputer)})
     return filled

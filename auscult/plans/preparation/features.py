@@ -7,7 +7,7 @@ from auscult.functions import groups, risk_scores
 from auscult.functions.sql import all_of, is_finite, literal, one_of
 from auscult.operators import features
 from auscult.operators.frames import assign, select
-from auscult.operators.scaling import fit_robust_scaler, fit_scaler_by_skew
+from auscult.operators.scaling import fit_scaler
 from auscult.sources.tables import read_cohort, read_features
 
 
@@ -22,8 +22,9 @@ def pressure_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each blood pressure's risk by that of the patient's age, and scale the two products robustly."""
     measured = all_of(map(is_finite, ("age_years", "systolic_bp", "diastolic_bp")))
     products = {name: features.RAW_SCORES[name] for name in ("systolic_age_risk", "diastolic_age_risk")}
-    raw = select(read_cohort(spark, data_dir).where(measured), "patient_id", age_risk=risk_scores.age_risk(), **products)
-    return fit_robust_scaler(raw, list(products)).transform(raw)
+    patients = read_cohort(spark, data_dir).where(measured)
+    raw = select(patients, "patient_id", age_risk=risk_scores.age_risk(), **products)
+    return fit_scaler(raw, dict.fromkeys(products, "robust")).transform(raw)
 
 
 def metabolic_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def metabolic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     tested = all_of(one_of(level, STANDARD_LABELS[level]) for level in ("cholesterol_level", "glucose_level"))
     raw = select(_fully_measured(spark, data_dir).where(tested), "patient_id", raw_score=features.RAW_SCORES[name])
     unscaled = assign(raw, **{name: "raw_score"})
-    scaler = fit_scaler_by_skew(unscaled, [name], pin_ends=False)
+    scaler = fit_scaler(unscaled, {name: "by_skew"}, pin_ends=False)
     rule = scaler.scales[name].rule if scaler.scales[name] else "standard"
     return scaler.transform(unscaled).selectExpr("patient_id", "raw_score", f"{literal(rule)} AS scaling", name)
 
@@ -41,7 +42,7 @@ def paradox_score(spark: SparkSession, data_dir: str, with_habits: bool = True)
     """Add up clinical and lifestyle points, which exposes patients with many mild risks, and scale the logarithm."""
     points = select(_fully_measured(spark, data_dir), "patient_id", raw_score=risk_scores.additive_risk(with_habits))
     unscaled = assign(points, low_risk_paradox_score="log1p(raw_score)")
-    return fit_robust_scaler(unscaled, ["low_risk_paradox_score"]).transform(unscaled)
+    return fit_scaler(unscaled, {"low_risk_paradox_score": "robust"}).transform(unscaled)
 
 
 def assign_clinical_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from auscult.clinical import EXAM_COLUMNS
 from auscult.operators import cleaning, profiling
 from auscult.operators.distribution import SAMPLE_STD, Distribution, median
 from auscult.operators.frames import aggregate, complete, settled, stack
-from auscult.operators.scaling import column_distributions
 from auscult.sources.sinks import write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_exams, read_table
@@ -22,7 +21,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the uncleaned columns, which shows their impossible values."""
-    summary = profiling.describe(column_distributions(read_exams(spark, data_dir), EXAM_COLUMNS))
+    summary = profiling.describe(Distribution.of_columns(read_exams(spark, data_dir), EXAM_COLUMNS))
     return complete(summary, {"feature": EXAM_COLUMNS}, zero=["n_values"]).withColumnRenamed("feature", "column_name")
 
 
@@ -51,8 +50,8 @@ def pressure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def body_measure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw heights, weights and ages that are repaired or rejected, and summarise those kept."""
     exams, measures = read_exams(spark, data_dir), ("height", "weight", "age_years")
-    kept = Distribution.of(cleaning.repair_trail(exams, measures), "valid", ["measure"])
-    summary = kept.summarise(median_valid=median(), std_valid=SAMPLE_STD)
+    kept = Distribution.of_columns(cleaning.valid_measures(exams), measures)
+    summary = kept.summarise(median_valid=median(), std_valid=SAMPLE_STD).withColumnRenamed("feature", "measure")
     counts = cleaning.repair_counts(exams, measures).drop("n_extreme", "n_decimal", "n_single_digit", "n_swapped")
     return counts.join(summary, "measure", "left")
 

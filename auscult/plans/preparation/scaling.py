@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auscult.clinical import FEATURES, LABEL_COLUMNS, MEASURES, SCORES
 from auscult.operators import scaling
+from auscult.operators.distribution import Distribution
 from auscult.operators.encoding import LabelEncoder, fit_label_table
 from auscult.sources.sinks import read_report, write_parquet, write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_features
 
 
-def cap_outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 1.5) -> DataFrame:
+def cap_outliers_iqr(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 1.5
+) -> DataFrame:
     """Cap each feature ``reach`` interquartile ranges beyond its quartiles, and return what that changes.
 
     Writes the capped table to ``capped.parquet``.
     """
     patients = read_features(spark, data_dir)
-    values = scaling.column_distributions(patients, FEATURES)
+    values = Distribution.of_columns(patients, FEATURES)
     caps = scaling.fit_caps(values, reach)
     capped = scaling.apply_caps(patients, scaling.cap_limits(caps))
     write_parquet(capped, f"{output_folder(spark, output_dir, 'capping')}/capped.parquet")
@@ -25,26 +28,22 @@ def cap_outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def scale_robust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Express measures in interquartile ranges from their median, gaps as 0. Writes ``scaler.json``."""
-    measures = read_cohort(spark, data_dir).selectExpr("patient_id", *MEASURES)
-    return _store_and_apply(scaling.fit_robust_scaler(measures, MEASURES, fill=True), measures, output_dir)
+    return _scale(read_cohort(spark, data_dir), MEASURES, "robust", output_dir, fill=True)
 
 
 def scale_standard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Express measures in population standard deviations from their mean. Writes ``scaler.json``."""
-    measures = read_cohort(spark, data_dir).selectExpr("patient_id", *MEASURES)
-    return _store_and_apply(scaling.fit_standard_scaler(measures, MEASURES), measures, output_dir)
+    return _scale(read_cohort(spark, data_dir), MEASURES, "standard", output_dir)
 
 
 def scale_quantile_normal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the four skewed scores a standard normal shape while keeping their order. Writes ``scaler.json``."""
-    scores = read_features(spark, data_dir).selectExpr("patient_id", *SCORES)
-    return _store_and_apply(scaling.fit_quantile_scaler(scores, SCORES), scores, output_dir)
+    return _scale(read_features(spark, data_dir), SCORES, "quantile", output_dir)
 
 
 def scale_by_skew(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale each measure by the rule that suits its skewness. ``scaler.json`` tells both for each column."""
-    measures = read_cohort(spark, data_dir).selectExpr("patient_id", *MEASURES)
-    return _store_and_apply(scaling.fit_scaler_by_skew(measures, MEASURES), measures, output_dir)
+    return _scale(read_cohort(spark, data_dir), MEASURES, "by_skew", output_dir)
 
 
 def load_scaler(spark: SparkSession, folder: str) -> scaling.Scaler:
@@ -59,7 +58,9 @@ def label_encode_categories(spark: SparkSession, data_dir: str, output_dir: str
     return LabelEncoder.of(write_parquet(fit_label_table(labels, LABEL_COLUMNS), path)).encode(labels, LABEL_COLUMNS)
 
 
-def _store_and_apply(scaler: scaling.Scaler, frame: DataFrame, output_dir: str | None) -> DataFrame:
-    spark = frame.sparkSession
+def _scale(
+    patients: DataFrame, columns: tuple[str, ...], rule: str, output_dir: str | None, fill: bool = False
+) -> DataFrame:
+    spark, scaler = patients.sparkSession, scaling.fit_scaler(patients, dict.fromkeys(columns, rule), fill)
     write_report(spark, f"{output_folder(spark, output_dir, 'scaling')}/scaler.json", scaler.to_dict())
-    return scaler.transform(frame)
+    return scaler.transform(patients.selectExpr("patient_id", *columns))

@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType
 
-from auscult.clinical import LABEL_COLUMNS, MEASURES, SCORES
+from auscult.clinical import LABEL_COLUMNS, SCORES
+from auscult.functions.sql import one_of
 from auscult.operators import cleaning, features, scaling
-from auscult.operators.distribution import quartiles
-from auscult.operators.frames import assign, concurrently, summary_by
+from auscult.operators.distribution import Distribution, quartiles
+from auscult.operators.frames import concurrently, summary_by
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_modes
 from auscult.operators.profiling import shape_report
 from auscult.sources.sinks import write_parquet, write_report
@@ -32,25 +33,18 @@ def build_processed_table(spark: SparkSession, data_dir: str, output_dir: str |
 def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The work of :func:`build_processed_table`, on any frame of raw exams. The table is written last."""
     spark = exams.sparkSession
-    distinct = write_parquet(cleaning.distinct_records(exams), f"{folder}/distinct_exams.parquet")
-    records = cleaning.clean_exams(distinct)
-    imputer, report, gaps = concurrently(
-        spark,
-        [
-            lambda: features.fit_record_imputer(records, imputed_labels),
-            lambda: cleaning.cleaning_report(distinct),
-            lambda: features.count_gaps(records),
-        ],
+    cleaned = write_parquet(cleaning.clean_exams(exams), f"{folder}/cleaned.parquet")
+    records = cleaned.drop("raw")
+    imputer, report = concurrently(
+        spark, [lambda: features.fit_record_imputer(records, imputed_labels), lambda: cleaning.cleaning_report(cleaned)]
     )
     filled = write_parquet(features.impute_records(records, imputer), f"{folder}/imputed.parquet")
-    scaler = features.fit_score_scaler(filled)
-    processed = features.model_inputs(filled, scaler)
-
-    all_observed = len(imputer.columns) == len(MEASURES) + len(imputed_labels)
-    validation = cleaning.require_valid(processed, without_gaps=processed.columns if all_observed else ())
-    fitted = {"imputer": asdict(imputer), "scaler": scaler.to_dict()}
-    write_report(spark, f"{folder}/processing.json", {**report, "imputed": gaps, "validation": validation, **fitted})
-    return write_parquet(processed, f"{folder}/processed.parquet")
+    scaler, validation = concurrently(
+        spark, [lambda: features.fit_score_scaler(filled), lambda: cleaning.require_valid(filled, imputer.columns)]
+    )
+    report |= {"validation": validation, "imputer": asdict(imputer), "scaler": scaler.to_dict()}
+    write_report(spark, f"{folder}/processing.json", report)
+    return write_parquet(features.model_inputs(filled, scaler), f"{folder}/processed.parquet")
 
 
 def prepare_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,17 +85,19 @@ def prepare_table(
     filled = fill_gaps(imputer.transform(table, outputs=columns), modes)
     filled = write_parquet(cleaning.coerce_numeric(filled, columns), f"{folder}/filled.parquet")
 
-    values = scaling.column_distributions(filled, columns)
+    values = Distribution.of_columns(filled, columns)
     caps = scaling.fit_caps(values)
     limits = scaling.cap_limits(caps)
+    rules = {column: "robust" for column in columns if column not in unscaled}
+    capped_values = scaling.capped_distribution(values.where(one_of("feature", rules)), limits)
     scales, effect = concurrently(
         spark,
         [
-            lambda: scaling.robust_scales(scaling.capped_distribution(values, limits).summarise(**quartiles())),
+            lambda: scaling.fit_scales(capped_values, rules, quartiles()),
             lambda: summary_by(scaling.capping_effect(values, caps, columns), "feature"),
         ],
     )
-    scaler = scaling.Scaler({column: scale for column, scale in scales.items() if column not in unscaled})
+    scaler = scaling.Scaler(scales)
     prepared = write_parquet(scaler.transform(scaling.apply_caps(filled, limits)), f"{folder}/prepared.parquet")
 
     parameters = {"imputer": asdict(imputer), "modes": modes, "caps": limits, "scaler": scaler.to_dict()}

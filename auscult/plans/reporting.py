@@ -11,7 +11,7 @@ from auscult.sources.sinks import write_parquet
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-def write_sections(spark: SparkSession, data_dir: str, folder: str, sections: Mapping[str, Sequence[Job]]) -> DataFrame:
+def write_sections(spark: SparkSession, sections: Mapping[str, Sequence[Job]], data_dir: str, folder: str) -> DataFrame:
     """Run jobs side by side, store each result as ``<section>/<job>.parquet`` and return the table of contents."""
 
     def store(section: str, job: Job) -> tuple[str, str, int, str]:

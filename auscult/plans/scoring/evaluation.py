@@ -42,7 +42,7 @@ def evaluate_saved_model(
 def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show each saved model's quality, and for how many patients it decides otherwise than the newest."""
     packages = load_packages(spark, model_dir or data_dir)
-    return scoring.compare_packages(spread(read_labelled_features(spark, data_dir)), packages)
+    return scoring.compare_packages(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
 
 
 def boosting_loss_curve(
@@ -50,7 +50,7 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """Trace each saved model's loss tree by tree, and mark where early stopping would have cut it."""
     packages = load_packages(spark, model_dir or data_dir)
-    losses = scoring.staged_losses(spread(read_labelled_features(spark, data_dir)), packages)
+    losses = scoring.staged_losses(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
     position = "row_number() OVER (PARTITION BY model_id ORDER BY tree_no, tree_id)"
     trees = select(read_table(spark, model_dir or data_dir, "model_trees"), "model_id", "tree_no", n_trees=position)
     return scoring.with_early_stop(trees.join(losses, ["model_id", "n_trees"], "left"), patience).drop("n_trees")

@@ -7,7 +7,7 @@ from auscult.errors import InvalidInputError
 from auscult.functions.sql import recode
 from auscult.operators.attribution import importance_ranking, tree_contributions
 from auscult.operators.cleaning import coerce_numeric
-from auscult.operators.frames import assign, settled, spread, summary_by
+from auscult.operators.frames import assign, settled, summary_by
 from auscult.operators.scoring import score_rows
 from auscult.operators.splitting import uniform_sample
 from auscult.sources.packages import load_newest_package
@@ -19,7 +19,7 @@ from auscult.sources.tables import read_features
 def explain_patients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every patient's margin under the newest model into a base value and one contribution per feature."""
     package = load_newest_package(spark, model_dir or data_dir)
-    explained = tree_contributions(spread(read_features(spark, data_dir)), package, ["patient_id"])
+    explained = tree_contributions(read_features(spark, data_dir), package, ["patient_id"])
     return explained.selectExpr("patient_id", "base_value", "margin", *[f"phi_{feature}" for feature in FEATURES])
 
 

@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.clinical import FEATURES, RISK_FACTORS
+from auscult.clinical import RISK_FACTORS
 from auscult.errors import MissingInputError
 from auscult.functions.sql import one_of
-from auscult.models.boosting import BoostingSettings, BoostingTask, binned_rows, fit_borders
+from auscult.models.binning import binned_rows
+from auscult.models.boosting import BoostingSettings, BoostingTask, train_boosted
 from auscult.models.package import Calibrator, new_package
 from auscult.operators import calibration
 from auscult.operators.frames import aggregate, collect_summary, select
@@ -36,7 +37,7 @@ def raw_exams_to_model(
     """
     folder = output_folder(spark, output_dir, "exams-to-model")
     stages = {
-        "processed.parquet": lambda: prepare_stage(spark, data_dir, folder),
+        "processed.parquet": lambda: prepare_stage(read_exams(spark, data_dir), folder),
         "splits.parquet": lambda: split_stage(spark, folder, settings.seed),
         "candidate/model_packages.parquet": lambda: training_stage(spark, folder, settings),
         "predictions.parquet": lambda: evaluation_stage(spark, folder, settings.seed),
@@ -51,9 +52,9 @@ def raw_exams_to_model(
     return _stored(spark, folder, "predictions.parquet")
 
 
-def prepare_stage(spark: SparkSession, data_dir: str, folder: str) -> None:
+def prepare_stage(exams: DataFrame, folder: str) -> None:
     """Write ``processed.parquet``. The outcome takes no part in imputation, so it cannot leak into features."""
-    process_exams(read_exams(spark, data_dir).where("cardio IN (0, 1)"), folder, imputed_labels=RISK_FACTORS)
+    process_exams(exams.where("cardio IN (0, 1)"), folder, imputed_labels=RISK_FACTORS)
 
 
 def split_stage(spark: SparkSession, folder: str, seed: int) -> None:
@@ -67,8 +68,8 @@ def training_stage(spark: SparkSession, folder: str, settings: BoostingSettings)
     rows = _stored(spark, folder, "splits.parquet")
     layout = development_layout(dict(collect_summary(aggregate(rows, ["target"], n="count(*)"))))
     split = Split(rows.where("part != 'test'"), layout)
-    with binned_rows(split, fit_borders(split.only(*TRAINING), FEATURES), key="id") as binned:
-        (result,) = binned.train([BoostingTask(settings, TRAINING, CALIBRATION)])
+    with binned_rows(split, TRAINING, key="id") as binned:
+        (result,) = train_boosted(binned, [BoostingTask(settings, TRAINING, CALIBRATION)])
 
     scored = raw_scores(split.only(*CALIBRATION), {"boosted": result.ensemble}, ["target AS pos", "1 AS n"])
     fitted = calibration.fit_beta(scored).selectExpr("a", "b", "m").first()

@@ -40,7 +40,7 @@ def start_delivery_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -
 def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored files through :func:`start_delivery_ingestion` and summarise what each one brought."""
     folder = output_folder(spark, output_dir, "file-stream")
-    start_delivery_ingestion(spark, replay(spark, data_dir, "exam_files", folder), folder).awaitTermination()
+    start_delivery_ingestion(spark, replay(spark, "exam_files", data_dir, folder), folder).awaitTermination()
     raw = read_appended(spark, f"{folder}/raw_exams")
     return aggregate(raw, ["file_id"], n_rows="count(*)", n_with_pressure="count(ap_hi)", mean_ap_hi="avg(ap_hi)")
 
@@ -59,7 +59,7 @@ def read_distinct_exams(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_dedup_exams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored exams through :func:`start_exam_deduplication` and return the distinct records."""
     folder = output_folder(spark, output_dir, "exam-stream")
-    start_exam_deduplication(spark, replay(spark, data_dir, "exams", folder), folder).awaitTermination()
+    start_exam_deduplication(spark, replay(spark, "exams", data_dir, folder), folder).awaitTermination()
     return read_distinct_exams(spark, folder)
 
 

@@ -34,7 +34,7 @@ class Feed:
         return writer.start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, output_dir: str, n_batches: int = 3) -> Feed:
+def replay(spark: SparkSession, name: str, data_dir: str, output_dir: str, n_batches: int = 3) -> Feed:
     """A feed that delivers a stored table in several batches, as for a backfill.
 
     A table of enough files is streamed where it lies; one of too few is first dealt out into more.

@@ -40,7 +40,7 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored exams through :func:`start_quality_monitor` and return the daily counts."""
     folder = output_folder(spark, output_dir, "quality-stream")
-    start_quality_monitor(spark, replay(spark, data_dir, "exams", folder), folder).awaitTermination()
+    start_quality_monitor(spark, replay(spark, "exams", data_dir, folder), folder).awaitTermination()
     return read_daily_quality(spark, folder)
 
 
@@ -76,7 +76,7 @@ def read_weekly_fairness(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_fairness_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored predictions through :func:`start_fairness_monitor` and return the weekly figures."""
     folder = output_folder(spark, output_dir, "fairness-stream")
-    start_fairness_monitor(spark, replay(spark, data_dir, "predictions", folder), data_dir, folder).awaitTermination()
+    start_fairness_monitor(spark, replay(spark, "predictions", data_dir, folder), data_dir, folder).awaitTermination()
     return read_weekly_fairness(spark, folder)
 
 

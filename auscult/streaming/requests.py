@@ -12,6 +12,7 @@ from auscult.streaming.feeds import Feed, replay
 from auscult.streaming.tables import MergedTable, append_batch, read_appended
 
 ANSWER_COLUMNS = ("request_id", "model_id", "probability", "prediction", "risk_group")
+REFUSAL_COLUMNS = ("request_id", "model_id", "status AS reason", "payload")
 
 
 def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> StreamingQuery:
@@ -25,7 +26,7 @@ def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, outpu
     def store(requests: DataFrame, batch_id: int) -> None:
         with cached(answer_requests(parse_payloads(requests), packages)) as answers:
             append_batch(answers.where("status = 'ok'").selectExpr(*ANSWER_COLUMNS), f"{output_dir}/answers", batch_id)
-            refused = answers.where("status != 'ok'").selectExpr("request_id", "model_id", "status AS reason", "payload")
+            refused = answers.where("status != 'ok'").selectExpr(*REFUSAL_COLUMNS)
             append_batch(refused, f"{output_dir}/set_aside", batch_id)
 
     arriving = feed.read(spark, REQUEST_SCHEMA).selectExpr("request_id", "model_id", "payload")
@@ -37,7 +38,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Replay the stored requests through :func:`start_request_scoring` and return all answers."""
     folder = output_folder(spark, output_dir, "request-stream")
-    feed = replay(spark, data_dir, "score_requests", folder)
+    feed = replay(spark, "score_requests", data_dir, folder)
     start_request_scoring(spark, feed, model_dir or data_dir, folder).awaitTermination()
     return read_appended(spark, f"{folder}/answers")
 
@@ -61,7 +62,7 @@ def stream_latest_risk_upsert(
 ) -> DataFrame:
     """Replay the stored requests through :func:`start_latest_risk` and return every patient's current risk."""
     folder = output_folder(spark, output_dir, "risk-stream")
-    feed = replay(spark, data_dir, "score_requests", folder)
+    feed = replay(spark, "score_requests", data_dir, folder)
     start_latest_risk(spark, feed, model_dir or data_dir, folder).awaitTermination()
     return read_latest_risk(spark, folder)
 
