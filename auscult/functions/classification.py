@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from auscult.functions.sql import clip, first_match, literal, ratio, recode
+from auscult.functions.sql import clip, number, ratio
 
 # Probabilities are kept this far from 0 and 1 before a logarithm is taken.
 PROBABILITY_MARGIN = 2.0**-52
@@ -25,7 +25,7 @@ RATES = {
 
 def confusion_counts(threshold: float, score: str = "score", label: str = "label") -> dict[str, str]:
     """Aggregates tp, fp, tn and fn, calling scores at or above the threshold positive."""
-    flagged = f"{score} >= {literal(float(threshold))}"
+    flagged = f"{score} >= {number(threshold)}"
     return {
         "tp": f"count_if({flagged} AND {label} = 1)",
         "fp": f"count_if({flagged} AND {label} = 0)",
@@ -50,12 +50,10 @@ def log_loss(score: str = "score", label: str = "label") -> str:
     return f"(-ln({clip(given, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)}))"
 
 
-def error_type(threshold: float, score: str = "score", label: str = "label") -> str:
-    """Which of ``ERROR_TYPES`` a call at the threshold is."""
-    correct, false_alarm, miss = map(literal, ERROR_TYPES)
-    flagged = f"{score} >= {literal(float(threshold))}"
-    cases = [(f"{label} = 0 AND {flagged}", false_alarm), (f"{label} = 1 AND NOT {flagged}", miss)]
-    return first_match(cases, correct)
+def error_conditions(threshold: float, score: str = "score", label: str = "label") -> dict[str, str]:
+    """For each of the ``ERROR_TYPES``, whether the call at the threshold is of that type."""
+    call = f"int({score} >= {number(threshold)})"
+    return dict(zip(ERROR_TYPES, (f"{call} = {label}", f"{call} > {label}", f"{call} < {label}")))
 
 
 def net_benefit(true_share: str, false_share: str, threshold: str) -> str:
@@ -63,7 +61,7 @@ def net_benefit(true_share: str, false_share: str, threshold: str) -> str:
     return f"IF({threshold} < 1, {true_share} - ({false_share}) * {threshold} / (1 - {threshold}), 0D)"
 
 
-def balancing_weight(class_sizes: Mapping[int, int], label: str = "target") -> str:
-    """A row weight that gives both classes the same total and leaves the overall total unchanged."""
+def balancing_weights(class_sizes: Mapping[int, int]) -> dict[int, float]:
+    """Row weights by class that give both classes the same total and leave the overall total unchanged."""
     total = sum(class_sizes.values())
-    return recode(label, {value: total / (2 * size) for value, size in class_sizes.items() if size})
+    return {label: total / (2 * size) for label, size in class_sizes.items() if size}

@@ -19,6 +19,11 @@ def literal(value: str | float | bool | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def number(value: float | None) -> str:
+    """A number as a double literal, which keeps that type if it is null."""
+    return "double(NULL)" if value is None else literal(float(value))
+
+
 def array_of(values: Iterable[str | float]) -> str:
     """Python scalars as a SQL array."""
     return f"array({', '.join(map(literal, values))})"
@@ -117,9 +122,10 @@ def decode(code: str, labels: Iterable[str]) -> str:
     return recode(code, dict(enumerate(labels)))
 
 
-def record(fields: Mapping[str, str]) -> str:
-    """A struct of named expressions."""
-    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+def record(fields: Mapping[str, str | Mapping]) -> str:
+    """A struct of named expressions. A mapping in place of an expression gives a nested struct."""
+    values = {name: value if isinstance(value, str) else record(value) for name, value in fields.items()}
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in values.items()) + ")"
 
 
 def rows_of(records: Iterable[Mapping[str, str]]) -> str:

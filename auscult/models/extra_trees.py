@@ -14,7 +14,6 @@ import numpy as np
 
 from auscult.clinical import SEED
 from auscult.models.binning import BinnedRows, Block
-from auscult.operators.blocks import reduce_blocks
 
 # The feature and the border that each node of one level tests.
 Level = tuple[np.ndarray, np.ndarray]
@@ -41,7 +40,8 @@ def fit_extra_trees(
     for _ in range(max_depth):
         drawn = [tree.draw_cuts(chance) for tree in trees]
         questions = [(tree.trains_on, tree.levels, cuts) for tree, cuts in zip(trees, drawn)]
-        for tree, cuts, counts in zip(trees, drawn, reduce_blocks(binned.blocks, partial(_count, questions), np.add)):
+        (by_tree,) = binned.blocks.sums(partial(_count, questions))
+        for tree, cuts, counts in zip(trees, drawn, by_tree):
             tree.keep_best(cuts, counts)
     return [ExtraTrees(tuple(binned.borders), [tree.finished() for tree in forest]) for forest in forests]
 
@@ -58,7 +58,7 @@ def _descend(columns: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
     return nodes
 
 
-def _count(questions: Sequence[tuple[np.ndarray, list[Level], Level]], fields: tuple) -> np.ndarray:
+def _count(questions: Sequence[tuple[np.ndarray, list[Level], Level]], *fields: np.ndarray) -> list[np.ndarray]:
     """Rows by tree, drawn cut, node, side and class."""
     block, counts = Block(*fields), []
     for trains_on, levels, cuts in questions:
@@ -67,7 +67,7 @@ def _count(questions: Sequence[tuple[np.ndarray, list[Level], Level]], fields: t
         nodes = _descend(bins, levels)
         cells, size = 4 * nodes + block.labels.take(rows), 4 << len(levels)
         counts.append([np.bincount(cells + 2 * _goes_right(bins, cut, nodes), minlength=size) for cut in zip(*cuts)])
-    return np.reshape(counts, (*np.shape(counts)[:2], -1, 2, 2))
+    return [np.reshape(counts, (*np.shape(counts)[:2], -1, 2, 2))]
 
 
 class _GrowingTree:

@@ -5,9 +5,9 @@ from typing import NamedTuple
 import numpy as np
 
 from auscult.clinical import REQUEST_DEFAULTS
+from auscult.functions.arrays import expit
 from auscult.functions.classification import PROBABILITY_MARGIN
 from auscult.models.trees import TreeEnsemble
-from auscult.operators.blocks import expit
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -81,7 +81,7 @@ class ModelPackage(NamedTuple):
         }
 
 
-def new_package(ensemble: TreeEnsemble, calibrator: Calibrator = Calibrator(), model_id: int = 1) -> ModelPackage:
-    """A package for freshly trained trees, with the standard defaults and as yet no threshold or bands."""
+def new_package(ensemble: TreeEnsemble, calibrator: Calibrator = Calibrator()) -> ModelPackage:
+    """A package for freshly trained trees, with the standard defaults and as yet no id, threshold or bands."""
     defaults = tuple(REQUEST_DEFAULTS[name] for name in ensemble.feature_names)
-    return ModelPackage(model_id, ensemble, defaults, calibrator)
+    return ModelPackage(0, ensemble, defaults, calibrator)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.clinical import SEED
-from auscult.functions.sql import quoted
+from auscult.functions.classification import balancing_weights
+from auscult.functions.sql import quoted, recode
+from auscult.operators.frames import concurrently
+from auscult.operators.splitting import Split
 
 
 @dataclass(frozen=True)
@@ -25,29 +29,40 @@ class RandomForestModel:
         return scored.withColumn("probability", F.get(vector_to_array("votes"), 1)).drop("features", "votes")
 
 
-def fit_random_forest(
-    frame: DataFrame, features: Sequence[str], weight: str, n_trees: int, max_depth: int = 6, seed: int = SEED
-) -> RandomForestModel:
-    """Trees on bootstrap samples, each split chosen among a square-root share of the features.
+def fit_random_forests(
+    split: Split,
+    training_sets: Sequence[Sequence],
+    features: Sequence[str],
+    n_trees: int,
+    max_depth: int = 6,
+    seed: int = SEED,
+) -> list[RandomForestModel]:
+    """One forest per training set, given as parts of the split, with both classes weighted equally.
 
+    Trees grow on bootstrap samples, and each split is chosen among a square-root share of the features.
     Column metadata states the number of classes and features, which spares the learner two scans.
     """
-    rows = _with_vector(frame, features).select(
-        F.expr("features").alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
-        F.expr("double(target)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        F.expr(f"double({weight}) AS weight"),
-    )
-    learner = RandomForestClassifier(
-        weightCol="weight",
-        probabilityCol="votes",
-        rawPredictionCol="",
-        predictionCol="",
-        featureSubsetStrategy="sqrt",
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        seed=seed,
-    )
-    return RandomForestModel(tuple(features), learner.fit(rows))
+
+    def fit(parts: Sequence) -> RandomForestModel:
+        rows = _with_vector(split.only(*parts), features).select(
+            F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
+            F.expr("double(target)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            F.expr(recode("target", balancing_weights(split.class_sizes(*parts)))).alias("weight"),
+        )
+        learner = RandomForestClassifier(
+            weightCol="weight",
+            probabilityCol="votes",
+            rawPredictionCol="",
+            predictionCol="",
+            featureSubsetStrategy="sqrt",
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            seed=seed,
+        )
+        # A copy leaves out the training summary, which holds the session and cannot always be sent to tasks.
+        return RandomForestModel(tuple(features), learner.fit(rows).copy())
+
+    return concurrently(split.rows.sparkSession, [partial(fit, parts) for parts in training_sets])
 
 
 def _with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:

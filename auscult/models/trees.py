@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from auscult.operators.blocks import expit
+from auscult.functions.arrays import expit
 
 
 def leaf_numbers(columns: np.ndarray, features: Sequence[int], borders: Sequence[float]) -> np.ndarray:

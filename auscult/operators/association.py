@@ -1,17 +1,29 @@
 """How features relate to each other and to the outcome: fits, correlations, tests and effect sizes."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from auscult.functions.arrays import to_matrix
 from auscult.functions.bins import Bins
 from auscult.functions.distributions import chi_square_upper, correlation_two_sided, normal_two_sided, p_value
 from auscult.functions.sql import all_of, finite, is_finite, literal, quoted, ratio, rows_of
-from auscult.operators.blocks import column_blocks, reduce_blocks
-from auscult.operators.distribution import AUC, CONCORDANT_PAIRS, Distribution, median
-from auscult.operators.frames import aggregate, assign, by_factor, complete, local_frame, select
+from auscult.operators.distribution import Distribution
+from auscult.operators.frames import (
+    aggregate,
+    aggregate_per,
+    assign,
+    by_factor,
+    collect_summary,
+    complete,
+    local_frame,
+    partition_count,
+    select,
+)
 
 # Conventional names for the size of Cliff's delta and of Cramér's V, and marks of significance.
 DOMINANCE_EFFECTS = Bins.cut_at((0.147, 0.33, 0.474), ("negligible", "small", "medium", "large"))
@@ -21,8 +33,8 @@ SIGNIFICANCE_STARS = Bins.cut_at((0.001, 0.01, 0.05), ("***", "**", "*", ""))
 # A feature is a combination of the others if no more than this share of its sum of squares is left.
 COLLINEAR = 1e-12
 
-# Aggregate over a cumulative distribution: the sum of squared deviations of the mid-ranks.
-_RANK_SCATTER = "sum(n * pow(n_below + (n - n_total) / 2, 2))"
+# How many triangular factors one task merges.
+FACTORS_PER_TASK = 256
 
 
 def pair_moments(
@@ -60,15 +72,17 @@ def pair_moments(
     return assign(both_ways, pearson_r="IF(x_feature = y_feature, signum(pearson_r), pearson_r)").drop("mirrored")
 
 
-def rank_sum_tests(values: Distribution, min_class_size: int = 5) -> DataFrame:
-    """The Mann-Whitney test and Cliff's delta of the healthy against the diseased, from ranks alone."""
-    ranked = values.summarise(
+def rank_sum_tests(frame: DataFrame, columns: Sequence[str], label: str, min_class_size: int = 5) -> DataFrame:
+    """The Mann-Whitney test and Cliff's delta of the healthy against the diseased, for each ``feature``."""
+    ranked = aggregate(
+        Distribution.of_columns(frame, columns, label).cumulative("pos", "neg"),
+        ["feature"],
         n_healthy="sum(neg)",
         n_disease="sum(pos)",
-        median_healthy=median("neg"),
-        median_disease=median("pos"),
+        median_healthy=_class_median("neg"),
+        median_disease=_class_median("pos"),
         u_statistic="sum(neg * (pos_below + pos / 2))",
-        rank_scatter=_RANK_SCATTER,
+        rank_scatter=_rank_scatter("sum(n)", f"sum({_cube('n')})"),
     ).where(f"least(n_healthy, n_disease) >= {min_class_size}")
     pairs, size = "(double(n_healthy) * n_disease)", "(n_healthy + n_disease)"
     z = ratio(f"abs(u_statistic - {pairs} / 2) - 0.5D", f"sqrt({pairs} / {size} / ({size} - 1) * rank_scatter)", 0)
@@ -76,41 +90,36 @@ def rank_sum_tests(values: Distribution, min_class_size: int = 5) -> DataFrame:
     return assign(
         assign(tested, cliffs_delta=f"(2 * u_statistic - {pairs}) / {pairs}"),
         effect=DOMINANCE_EFFECTS.label("abs(cliffs_delta)"),
-        effect_rank=f"row_number() OVER (ORDER BY abs(cliffs_delta) DESC, {', '.join(values.keys)})",
+        effect_rank="row_number() OVER (ORDER BY abs(cliffs_delta) DESC, feature)",
         stars=SIGNIFICANCE_STARS.label("p_value"),
     )
 
 
-def class_separation(values: Distribution) -> DataFrame:
-    """How far apart the two classes lie in each group, by means and by ranks.
+def class_separation(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """How far apart the two classes lie in each ``feature``, by means and by ranks.
 
     ``cohens_d`` averages the two class variances plainly; ``pooled_d`` weights them by class size.
     """
-    moments = {}
-    for side in ("pos", "neg"):
-        mean = ratio(f"{side}_mass_total", f"{side}_total")
-        moments[f"n_{side}"] = f"double(sum({side}))"
-        moments[f"{side}_mean"] = f"max({mean})"
-        moments[f"{side}_scatter"] = f"IF(count_if({side} > 0) > 1, sum({side} * pow(value - {mean}, 2)), 0)"
-    summary = aggregate(
-        values.cumulative("n", "pos", "neg", pos_mass="pos * value", neg_mass="neg * value"),
-        values.keys,
-        n_rows="sum(n)",
-        auc=AUC,
-        concordant=CONCORDANT_PAIRS,
-        rank_scatter=_RANK_SCATTER,
-        **moments,
-    )
-    gap, balance = "IF(rank_scatter > 0, pos_mean - neg_mean, 0)", "(n_pos * n_neg / n_rows)"
-    variances = f"{ratio('pos_scatter', 'n_pos - 1')} + {ratio('neg_scatter', 'n_neg - 1')}"
+    moments = {column: {} for column in columns}
+    for column in columns:
+        for side, code in (("pos", 1), ("neg", 0)):
+            value = f"IF({label} = {code}, {finite(quoted(column))}, NULL)"
+            scatter = f"IF(min({value}) < max({value}), var_pop({value}) * count({value}), 0)"
+            moments[column] |= {f"{side}_mean": f"avg({value})", f"{side}_scatter": scatter}
+    ranks = Distribution.of_columns(frame, columns, label).concordance(n_rows="n", tie_cubes=_cube("n"))
+    summary = ranks.join(aggregate_per(frame, "feature", moments), "feature")
+
+    rank_scatter, pairs = _rank_scatter("n_rows", "tie_cubes"), "(double(pos) * neg)"
+    gap, balance = f"IF({rank_scatter} > 0, pos_mean - neg_mean, 0)", f"({pairs} / n_rows)"
+    variances = f"{ratio('pos_scatter', 'pos - 1')} + {ratio('neg_scatter', 'neg - 1')}"
     return select(
         summary,
-        *values.keys,
+        "feature",
         "n_rows",
         cohens_d=ratio(gap, f"sqrt(({variances}) / 2)"),
         pooled_d=ratio(gap, f"sqrt({ratio('pos_scatter + neg_scatter', 'n_rows - 2')})"),
         auc="auc",
-        spearman_r=ratio("concordant - n_pos * n_neg / 2", f"sqrt(rank_scatter * {balance})"),
+        spearman_r=ratio(f"concordant - {pairs} / 2", f"sqrt({rank_scatter} * {balance})"),
         point_biserial_r=ratio(
             f"{gap} * sqrt({balance})", f"sqrt(pos_scatter + neg_scatter + {balance} * pow({gap}, 2))"
         ),
@@ -152,15 +161,11 @@ def chi_square_tests(frame: DataFrame, categories: Mapping[str, str], label: str
 def variance_inflation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's uncentred variance inflation factor, over the rows where all columns are finite.
 
-    Tasks reduce their rows to a triangular factor and merge factors pairwise (tall-skinny QR). Unlike
-    sums of squares, the factor keeps enough precision to tell near from exact collinearity.
+    The regressions are solved on the triangular factor of the table. Unlike sums of squares, it keeps
+    enough precision to tell near from exact collinearity.
     """
     names = [quoted(column) for column in columns]
-    n_rows, factor = reduce_blocks(
-        column_blocks(frame.where(all_of(map(is_finite, names))).selectExpr(*names)),
-        lambda block: (block.shape[1], np.linalg.qr(block.T, mode="r")),
-        lambda left, right: (left[0] + right[0], np.linalg.qr(np.vstack([left[1], right[1]]), mode="r")),
-    ) or (0, np.zeros((1, len(columns))))
+    n_rows, factor = _triangular_factor(frame.where(all_of(map(is_finite, names))), names)
     norms = np.linalg.norm(factor, axis=0)
     unit = factor / np.where(norms > 0, norms, 1)
 
@@ -171,3 +176,45 @@ def variance_inflation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     rows = [(column, n_rows, inflation(index)) for index, column in enumerate(columns)]
     return local_frame(frame.sparkSession, rows, "feature string, n_rows bigint, vif double")
+
+
+def _triangular_factor(frame: DataFrame, values: Sequence[str]) -> tuple[int, np.ndarray]:
+    """The number of rows and the R of their QR decomposition (tall-skinny QR).
+
+    A factor stands in for the rows behind it, so the factors of many tasks are merged by decomposing again.
+    """
+
+    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, factor = 0, np.empty((0, len(values)))
+        for batch in batches:
+            matrix = to_matrix(batch.columns)
+            size, factor = size + matrix[0].sum(), np.linalg.qr(np.vstack([factor, matrix[1:].T]), mode="r")
+        yield pa.record_batch([size * (np.arange(len(factor)) == 0).astype(float), *factor.T], list(inputs))
+
+    inputs = {"size": "1D", **{f"value_{index}": f"double({value})" for index, value in enumerate(values)}}
+    rows = select(frame, **inputs)
+    factors, n_tasks = rows.mapInArrow(decompose, rows.schema), partition_count(rows)
+    while n_tasks > FACTORS_PER_TASK:
+        n_tasks = math.ceil(n_tasks / FACTORS_PER_TASK)
+        gathered = assign(factors, task="spark_partition_id()").repartitionById(n_tasks, "task").drop("task")
+        factors = gathered.mapInArrow(decompose, rows.schema)
+    stacked = np.array(collect_summary(factors) or [[0.0] * len(inputs)])
+    return int(stacked[:, 0].sum()), np.linalg.qr(stacked[:, 1:], mode="r")
+
+
+def _class_median(tally: str) -> str:
+    """Aggregate over a cumulative distribution: the median of the rows that one tally counts."""
+    low, high = (
+        f"max(IF({tally} > 0 AND {tally}_below <= {rank}, value, NULL))"
+        for rank in (f"({tally}_total - 1) DIV 2", f"{tally}_total DIV 2")
+    )
+    return f"({low} + ({high} - {low}) / 2)"
+
+
+def _cube(count: str) -> str:
+    return f"(double({count}) * {count} * {count})"
+
+
+def _rank_scatter(size: str, tie_cubes: str) -> str:
+    """The sum of squared deviations of mid-ranks, from the number of rows and the summed cubes of the ties' sizes."""
+    return f"(({_cube(size)} - {tie_cubes}) / 12)"

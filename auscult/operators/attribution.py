@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from auscult.functions.sql import literal, quoted
+from auscult.functions.arrays import to_matrix
+from auscult.functions.sql import is_finite, literal, quoted, rows_of
 from auscult.models.logistic import LogisticModel
 from auscult.models.package import ModelPackage
-from auscult.operators.blocks import to_matrix
 from auscult.operators.frames import aggregate, aggregate_per, assign, select
+from auscult.operators.histograms import rank_bins
 
 
 def tree_contributions(frame: DataFrame, package: ModelPackage, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,3 +63,28 @@ def importance_ranking(contributions: DataFrame, features: Sequence[str]) -> Dat
     }
     ranking = "row_number() OVER (ORDER BY importance DESC, feature)"
     return assign(aggregate_per(contributions, "feature", impacts), importance_rank=ranking)
+
+
+def contributions_by_value(frame: DataFrame, package: ModelPackage, max_bins: int) -> DataFrame:
+    """How each feature's contribution changes with its value, over equal-frequency bins numbered from 1.
+
+    A row in which a feature is missing is left out for that feature.
+    """
+    features = package.feature_names
+    cells = rows_of(
+        {"feature": str(index), "value": f"double({quoted(feature)})", "phi": quoted(f"phi_{feature}")}
+        for index, feature in enumerate(features)
+    )
+    values = tree_contributions(frame, package, features).selectExpr(cells).where(is_finite("value"))
+    totals = {"n_rows": "count(*)", "total": "sum(phi)", "magnitude": "sum(abs(phi))", "n_raised": "count_if(phi > 0)"}
+    return select(
+        rank_bins(frame, values, features, max_bins, **totals),
+        "feature",
+        "row_number() OVER (PARTITION BY feature ORDER BY min_value) AS bin_no",
+        "min_value",
+        "max_value",
+        "n_rows",
+        mean_contribution="total / n_rows",
+        importance="magnitude / n_rows",
+        raised_share="n_raised / n_rows",
+    )

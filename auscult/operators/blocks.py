@@ -1,88 +1,151 @@
-"""Numeric columns as blocks of numpy arrays, for fits that pass over the same rows many times.
+"""Sums over all rows that need matrix arithmetic, for fits that pass over the same rows many times.
 
-An iterative fit sends new parameters with every pass. As a DataFrame query each pass would be planned
-and compiled anew; over a cached RDD of blocks it is one short job whose tasks return only sums.
+Converting rows for Python costs more than most of these sums. The rows are therefore converted once and
+cached as a DataFrame with one row per block of some thousand table rows. Each pass is then a single
+``mapInArrow`` whose tasks return nothing but their sums.
 """
 
+import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from auscult.functions.arrays import to_matrix
+from auscult.operators.frames import assign, cached, partition_count
 
 BLOCK_ROWS = 20_000
 
-# How many partial results one task combines.
-FAN_IN = 16
+# The sums of up to this many tasks are fetched as they are. Those of more tasks are first added up by
+# Spark, in as many steps as it takes with ``FAN_IN`` of them per group.
+MAX_FETCHED_TASKS = 8
+FAN_IN = 32
 
+Arrays = Sequence[np.ndarray]
 
-def to_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Arrow columns as a new matrix of doubles with one matrix row per column. Nulls become NaN."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
+_BLOCK_SCHEMA = "arrays array<binary>"
+_SUM_SCHEMA = "key int, total binary"
 
 
-def column_blocks(frame: DataFrame) -> RDD:
-    """The frame's columns, all numeric, as matrices of about ``BLOCK_ROWS`` table rows each."""
-    width = len(frame.columns)
-    packed = frame.mapInArrow(_pack, "block binary")
-    return packed.rdd.map(lambda row: np.frombuffer(row[0]).reshape(width, -1))
+@dataclass(frozen=True)
+class Blocks:
+    """A table in blocks of numpy arrays. Functions over a block take its arrays as their arguments."""
 
+    frame: DataFrame
 
-def reduce_blocks[Summary](
-    blocks: RDD, summarise: Callable[..., Summary], combine: Callable[[Summary, Summary], Summary]
-) -> Summary | None:
-    """Summarise every block and combine the summaries in a tree; None if there are no blocks."""
+    @classmethod
+    def of(cls, frame: DataFrame, prepare: Callable[[np.ndarray], Arrays] = lambda matrix: [matrix]) -> "Blocks":
+        """Pack numeric columns. ``prepare`` makes a block from a matrix with one row per column, nulls as NaN."""
 
-    def merge(left, right):
-        if left is None or right is None:
-            return right if left is None else left
-        return combine(left, right)
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_block_row(prepare(matrix)) for matrix in _matrices(batches))
 
-    depth = max(math.ceil(math.log(max(blocks.getNumPartitions(), 1), FAN_IN)), 1)
-    return blocks.treeAggregate(None, lambda total, block: merge(total, summarise(block)), merge, depth)
+        return cls(frame.mapInArrow(pack, _BLOCK_SCHEMA))
 
+    @cached_property
+    def n_tasks(self) -> int:
+        """The number of tasks in a pass."""
+        return partition_count(self.frame)
 
-def add_by_key(left: dict, right: dict) -> dict:
-    """Combine two dictionaries of sums."""
-    return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
+    @contextmanager
+    def cached(self) -> Iterator["Blocks"]:
+        """Keep the blocks on the executors for the duration of a fit. Lost ones are rebuilt from the table."""
+        with cached(self.frame):
+            yield self
 
+    def map(self, transform: Callable[..., Arrays]) -> "Blocks":
+        """A new block for each block."""
 
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """Turn 64-bit counters into random-looking bits, with the finaliser of SplitMix64."""
-    mixed = keys ^ (keys >> np.uint64(30))
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_block_row(transform(*arrays)) for arrays in _blocks(batches))
 
+        return Blocks(self.frame.mapInArrow(apply, _BLOCK_SCHEMA))
 
-def expit(log_odds: np.ndarray) -> np.ndarray:
-    """The probabilities with the given log odds."""
-    return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
+    def copies(self, tags: Arrays, tasks_per_copy: int) -> "Blocks":
+        """One copy of the table per tag, each in tasks of its own. The tag becomes the last array of its blocks."""
+        tagged = self.frame.select(
+            "arrays", F.posexplode(F.array(*[F.lit(_to_bytes(tag)) for tag in tags])).alias("copy", "tag")
+        )
+        if len(tags) > 1:
+            task = f"copy * {tasks_per_copy} + spark_partition_id() % {tasks_per_copy}"
+            tagged = assign(tagged, task=task).repartitionById(len(tags) * tasks_per_copy, "task")
+        return Blocks(tagged.selectExpr("array_append(arrays, tag) AS arrays"))
 
+    def sums(self, summarise: Callable[..., Arrays]) -> list[np.ndarray]:
+        """Add up the arrays that ``summarise`` gives for each block, position by position. No rows give none."""
+        totals = self.sums_by_key(lambda *arrays: dict(enumerate(summarise(*arrays))))
+        return [totals[position] for position in range(len(totals))]
 
-def logistic_loss(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each row's log loss, computed from log odds so that it never overflows."""
-    return np.log1p(np.exp(-np.abs(log_odds))) + np.maximum(log_odds, 0) - labels * log_odds
+    def sums_by_key(self, summarise: Callable[..., Mapping[int, np.ndarray]]) -> dict[int, np.ndarray]:
+        """Add up the arrays that ``summarise`` gives for each block, key by key."""
 
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _sum_rows(_add_up(item for arrays in _blocks(batches) for item in summarise(*arrays).items()))
 
-def solve_normal_equations(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Solve ``gram @ x = moments`` whatever the columns' units; redundant columns share their weight."""
-    diagonal = np.diag(gram)
-    scale = np.sqrt(np.where(diagonal > 0, diagonal, np.inf))
-    return np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale, rcond=1e-13)[0] / scale
+        sums, n_tasks = self.frame.mapInArrow(sum_task, _SUM_SCHEMA), self.n_tasks
+        if n_tasks > MAX_FETCHED_TASKS:
+            sums = assign(sums, task="spark_partition_id()")
+            while n_tasks > 1:
+                neighbours = assign(sums, task=f"int(task DIV {FAN_IN})").groupBy("key", "task")
+                sums = neighbours.applyInArrow(_sum_group, f"{_SUM_SCHEMA}, task int")
+                n_tasks = math.ceil(n_tasks / FAN_IN)
+        return _add_up(_read_sums(sums.toArrow()))
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     pending, size = [], 0
     for batch in batches:
         pending.append(to_matrix(batch.columns))
         size += batch.num_rows
         if size >= BLOCK_ROWS:
-            yield pa.record_batch({"block": [np.hstack(pending).tobytes()]})
+            yield np.hstack(pending)
             pending, size = [], 0
     if size:
-        yield pa.record_batch({"block": [np.hstack(pending).tobytes()]})
+        yield np.hstack(pending)
+
+
+def _block_row(arrays: Arrays) -> pa.RecordBatch:
+    return pa.record_batch({"arrays": [list(map(_to_bytes, arrays))]})
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+    return (list(map(_from_bytes, block.as_py())) for batch in batches for block in batch["arrays"])
+
+
+def _add_up(items: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for key, array in items:
+        if key in totals:
+            totals[key] += array
+        else:
+            totals[key] = np.array(array)
+    return totals
+
+
+def _sum_rows(totals: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    keys, arrays = pa.array(totals.keys(), pa.int32()), pa.array(map(_to_bytes, totals.values()), pa.binary())
+    return pa.record_batch({"key": keys, "total": arrays})
+
+
+def _read_sums(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    return ((key.as_py(), _from_bytes(total.as_py())) for key, total in zip(table["key"], table["total"]))
+
+
+def _sum_group(group: pa.Table) -> pa.Table:
+    return pa.table(_sum_rows(_add_up(_read_sums(group)))).append_column("task", group["task"][:1])
+
+
+def _to_bytes(array: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(data))

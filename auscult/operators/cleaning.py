@@ -20,7 +20,7 @@ from auscult.functions.sql import (
     recode,
     within,
 )
-from auscult.operators.frames import aggregate, aggregate_per, assign, select, summary_by
+from auscult.operators.frames import Figures, aggregate, aggregate_per, assign, select
 
 Ranges = Mapping[str, tuple[float, float]]
 
@@ -47,17 +47,22 @@ def distinct_records(frame: DataFrame, columns: Sequence[str] = EXAM_COLUMNS, ke
     return aggregate(nan_as_null(frame, columns), columns, **{key: f"min({key})"}, n_copies="count(*)")
 
 
-def clean_exams(exams: DataFrame) -> DataFrame:
+def clean_exams(exams: DataFrame, figures: Figures | None = None) -> DataFrame:
     """Drop duplicate exams, repair their measures, null the implausible ones and turn codes into labels.
 
-    The struct ``raw`` keeps each record as it was received, and its number of copies.
+    Pass :func:`cleaning_figures` to learn what that changed, once the result has been written.
     """
     labels = {
-        name: recode(source, dict(zip(codes, STANDARD_LABELS[name])))
-        for name, (source, codes) in EXAM_CODES.items()
+        name: recode(source, dict(zip(codes, STANDARD_LABELS[name]))) for name, (source, codes) in EXAM_CODES.items()
     }
-    raw = f"struct({', '.join(EXAM_COLUMNS)}, n_copies)"
-    return select(_with_repairs(distinct_records(exams)), "id", **_VALID_MEASURES, **labels, raw=raw)
+    repaired = _with_repairs(distinct_records(exams))
+    return select(figures.watch(repaired) if figures else repaired, "id", **_VALID_MEASURES, **labels)
+
+
+def cleaning_figures() -> Figures:
+    """The rows that :func:`clean_exams` keeps and drops, and the values that each of its rules touches."""
+    rows = {"kept": "count(*)", "dropped_as_duplicates": "coalesce(sum(n_copies - 1), 0)"}
+    return Figures({"rows": rows, "repairs": {name: _rule_counts(name) for name in MEASURES}})
 
 
 def valid_measures(exams: DataFrame) -> DataFrame:
@@ -66,33 +71,19 @@ def valid_measures(exams: DataFrame) -> DataFrame:
 
 
 def repair_counts(exams: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per measure: how many raw readings each cleaning rule touches, and the mean of those kept."""
+    """One row per measure: its raw readings by magnitude and by the rule that touches them, and those kept."""
     counts = {}
     for name in measures:
-        reading, (low, high) = f"reading_{name}", CLINICAL_RANGES[name]
-        touched = {
-            "n_missing": f"{reading} IS NULL",
-            "n_nonpositive": f"{reading} <= 0",
-            "n_extreme": f"{reading} >= 1000",
-            "n_decimal": f"{reading} >= 300 AND {reading} < 1000",
-            "n_single_digit": f"{reading} >= 1 AND {reading} < 10",
-            "n_rescaled": REPAIRS[name].is_rescaled(),
-            "n_swapped": "swapped" if name in ("systolic_bp", "diastolic_bp") else "false",
-            "n_too_low": f"repaired_{name} < {literal(low)}",
-            "n_too_high": f"repaired_{name} > {literal(high)}",
-            "n_valid": within(f"repaired_{name}", low, high),
+        reading, valid = finite(REPAIRS[name].reading), _VALID_MEASURES[name]
+        counts[name] = {
+            "n_extreme": f"count_if({reading} >= 1000)",
+            "n_decimal": f"count_if({reading} >= 300 AND {reading} < 1000)",
+            "n_single_digit": f"count_if({reading} >= 1 AND {reading} < 10)",
+            **_rule_counts(name),
+            "mean_valid": f"avg({valid})",
+            "std_valid": f"stddev({valid})",
         }
-        counts[name] = {rule: f"count_if({applies})" for rule, applies in touched.items()}
-        counts[name]["mean_valid"] = f"avg({_VALID_MEASURES[name]})"
-    readings = {f"reading_{name}": finite(REPAIRS[name].reading) for name in measures}
-    return aggregate_per(assign(_with_repairs(exams), **readings), "measure", counts)
-
-
-def cleaning_report(cleaned: DataFrame) -> dict:
-    """What :func:`clean_exams` did to arrive at its result: rows dropped, and values touched per rule."""
-    raw = cleaned.selectExpr("raw.*")
-    rows = aggregate(raw, kept="count(*)", dropped_as_duplicates="coalesce(sum(n_copies - 1), 0)")
-    return {"rows": rows.first().asDict(), "repairs": summary_by(repair_counts(raw), "measure")}
+    return aggregate_per(_with_repairs(exams), "measure", counts)
 
 
 def null_outside_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataFrame:
@@ -127,22 +118,29 @@ def validate_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataF
     return select(aggregate_per(frame, "measure", checks), "*", passed="n_missing + n_below + n_above = 0")
 
 
-def require_valid(frame: DataFrame, without_gaps: Sequence[str] = (), ranges: Ranges = CLINICAL_RANGES) -> dict:
-    """Fail if a measure is out of range or a column that must be full has gaps; else return the counts."""
-    checks = {}
-    for column in dict.fromkeys([*(name for name in ranges if name in frame.columns), *without_gaps]):
-        outside = f"NOT {within(quoted(column), *ranges[column])}" if column in ranges else "false"
-        missing = is_missing_cell(frame, column)
-        checks[column] = {"n_missing": f"count_if({missing})", "n_outside": f"count_if({outside})"}
-    found = summary_by(aggregate_per(frame, "column_name", checks), "column_name")
-    failed = {
-        column: counts
-        for column, counts in found.items()
-        if counts["n_outside"] or (column in without_gaps and counts["n_missing"])
-    }
-    if failed:
-        raise InvalidInputError(f"Validation failed: {failed}")
-    return found
+class Validation(Figures):
+    """Checks, while a frame is written, that its measures are in range and that some columns have no gaps."""
+
+    def __init__(self, frame: DataFrame, without_gaps: Sequence[str] = (), ranges: Ranges = CLINICAL_RANGES):
+        checks = {}
+        for column in dict.fromkeys([*(name for name in ranges if name in frame.columns), *without_gaps]):
+            outside = f"NOT {within(quoted(column), *ranges[column])}" if column in ranges else "false"
+            missing = is_missing_cell(frame, column)
+            checks[column] = {"n_missing": f"count_if({missing})", "n_outside": f"count_if({outside})"}
+        super().__init__(checks)
+        self.rows, self._without_gaps = self.watch(frame), without_gaps
+
+    def require_passed(self) -> dict:
+        """Once ``rows`` have been written: fail if a check does, else return the counts per column."""
+        found = self.result()
+        failed = {
+            column: counts
+            for column, counts in found.items()
+            if counts["n_outside"] or (column in self._without_gaps and counts["n_missing"])
+        }
+        if failed:
+            raise InvalidInputError(f"Validation failed: {failed}")
+        return found
 
 
 def is_missing_cell(frame: DataFrame, column: str) -> str:
@@ -166,6 +164,21 @@ def is_late() -> str:
     return f"(unix_micros(received_at) - unix_micros(examined_at) > {LATE_AFTER_HOURS * 3600 * 10**6})"
 
 
+def _rule_counts(name: str) -> dict[str, str]:
+    """Aggregates over :func:`_with_repairs` for the readings of one measure that each cleaning rule touches."""
+    reading, (low, high) = finite(REPAIRS[name].reading), CLINICAL_RANGES[name]
+    touched = {
+        "n_missing": f"{reading} IS NULL",
+        "n_nonpositive": f"{reading} <= 0",
+        "n_rescaled": REPAIRS[name].is_rescaled(),
+        "n_swapped": "swapped" if name in ("systolic_bp", "diastolic_bp") else "false",
+        "n_too_low": f"repaired_{name} < {literal(low)}",
+        "n_too_high": f"repaired_{name} > {literal(high)}",
+        "n_valid": within(f"repaired_{name}", low, high),
+    }
+    return {rule: f"count_if({applies})" for rule, applies in touched.items()}
+
+
 def _with_repairs(exams: DataFrame) -> DataFrame:
     """Add ``repaired_<measure>`` columns, with pressures that were entered the wrong way round swapped."""
     repaired = select(exams, "*", **{f"repaired_{name}": rule.repaired() for name, rule in REPAIRS.items()})

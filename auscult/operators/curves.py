@@ -9,39 +9,54 @@ from pyspark.sql import functions as F
 from auscult.clinical import MIN_SENSITIVITY
 from auscult.functions.bins import Grid
 from auscult.functions.classification import net_benefit, rates
-from auscult.functions.sql import literal, ratio
-from auscult.operators.distribution import AUC, CONCORDANT_PAIRS, Distribution
+from auscult.functions.sql import literal, number, ratio
+from auscult.operators.distribution import Distribution
 from auscult.operators.frames import aggregate, assign, select
 from auscult.sources.storage import checkpointed
 
 PERCENT_GRID = Grid(size=101, divisor=100)
 
-# Aggregates over the cumulative distribution of a score.
-BRIER = "sum(pos * pow(1 - value, 2) + neg * pow(value, 2)) / sum(n)"
-AVERAGE_PRECISION = ratio(
-    "sum(pos * ((pos_total - pos_below) / (n_total - n_below)))", "IF(sum(neg) > 0, sum(pos), 0)"
-)
-
 
 def score_distribution(scored: DataFrame, keys: Sequence[str] = ()) -> Distribution:
     """The class counts at every distinct score."""
     return Distribution.of(scored, "score", keys, "label")
 
 
-def confusion_at(threshold: float) -> dict[str, str]:
-    """Aggregates tp, fp, tn and fn over the distribution of a score."""
-    flagged = f"value >= {literal(float(threshold))}"
-    cells = {"tp": ("pos", "0"), "fp": ("neg", "0"), "tn": ("0", "neg"), "fn": ("0", "pos")}
-    return {name: f"coalesce(sum(IF({flagged}, {above}, {below})), 0)" for name, (above, below) in cells.items()}
-
-
 def performance(scores: Distribution, threshold: float, undefined: float | None = None) -> DataFrame:
     """Confusion counts, AUC, Brier score and diagnostic rates per group."""
-    summary = scores.summarise(n_rows="coalesce(sum(n), 0)", **confusion_at(threshold), auc=AUC, brier=BRIER)
+    flagged = f"value >= {number(threshold)}"
+    totals = scores.concordance(
+        tp=f"IF({flagged}, pos, 0)",
+        fp=f"IF({flagged}, neg, 0)",
+        squared_error="pos * (1 - value) * (1 - value) + neg * value * value",
+    )
+    summary = select(
+        totals,
+        *scores.keys,
+        n_rows="pos + neg",
+        tp="tp",
+        fp="fp",
+        tn="neg - fp",
+        fn="pos - tp",
+        auc="auc",
+        brier=ratio("squared_error", "pos + neg"),
+    )
     names = ("accuracy", "f1", "sensitivity", "specificity", "ppv", "npv", "fnr", "fpr")
     return assign(summary, **rates(*names, undefined=undefined))
 
 
+def ranking_quality(scores: Distribution) -> DataFrame:
+    """The AUC and the average precision per group; null unless both classes occur."""
+    precision = "(pos_total - pos_below) / (pos_total - pos_below + neg_total - neg_below)"
+    return aggregate(
+        scores.cumulative("pos", "neg"),
+        scores.keys,
+        n_rows="sum(n)",
+        auc=ratio("sum(pos * (neg_below + neg / 2))", "double(sum(pos)) * sum(neg)"),
+        average_precision=ratio(f"sum(pos * ({precision}))", "IF(sum(neg) > 0, sum(pos), 0)"),
+    )
+
+
 def operating_points(scores: Distribution) -> DataFrame:
     """The confusion counts with every distinct score as the threshold."""
     return select(
@@ -148,7 +163,7 @@ def bounded_auc(scored: DataFrame, keys: Sequence[str], max_width: float = 0.002
         cells = assign(cells, ordered="double(NULL)")
     else:
         ranked = score_distribution(placed.join(crowded, cell_keys, "left_semi"), cell_keys)
-        cells = cells.join(ranked.summarise(ordered=CONCORDANT_PAIRS), cell_keys, "left")
+        cells = cells.join(select(ranked.concordance(), *cell_keys, ordered="concordant"), cell_keys, "left")
 
     pairs = "double(sum(pos)) * sum(neg)"
     concordant = "sum(double(pos) * neg_below + coalesce(ordered, double(pos) * neg / 2))"

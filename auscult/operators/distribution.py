@@ -1,7 +1,7 @@
-"""Exact ranks, quantiles and areas under curves without sorting a large group in a single task.
+"""Exact ranks and areas under curves without sorting a large group in a single task.
 
-All of them need the number of rows below each value. A window ordered over a whole group would move
-that group into one task, so the count is built in three steps:
+They need the number of rows below each value. A window ordered over a whole group would move that group
+into one task, so the count is built in three steps:
 
 1. Rows collapse to one per distinct value before the shuffle, which defuses heavy ties.
 2. The distinct values are range-partitioned. Ranges cut through large groups and hold many small ones.
@@ -10,23 +10,13 @@ that group into one task, so the count is built in three steps:
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from auscult.functions.sql import ratio
-from auscult.operators.frames import aggregate, assign, numbered_values, select, settled, with_feature_names
+from auscult.functions.sql import quoted, ratio
+from auscult.operators.frames import aggregate, assign, numbered_values, partition_count, select, with_feature_names
 from auscult.sources.storage import checkpointed
 
-QUARTILES = {"q1": Fraction(1, 4), "median_value": Fraction(1, 2), "q3": Fraction(3, 4)}
-
-# Aggregates for `Distribution.summarise`.
-MEAN = "max(mass_total / n_total)"
-SQUARED_DEVIATIONS = "IF(count(*) > 1, sum(n * pow(value - mass_total / n_total, 2)), 0D)"
-SAMPLE_STD = f"sqrt({ratio(SQUARED_DEVIATIONS, 'sum(n) - 1')})"
-CONCORDANT_PAIRS = "sum(pos * (neg_below + neg / 2))"
-AUC = ratio(CONCORDANT_PAIRS, "double(sum(pos)) * sum(neg)")
-
 
 def class_counts(label: str | None) -> dict[str, str]:
     """The aggregate ``n`` and, given a 0/1 label, ``pos`` and ``neg``."""
@@ -34,48 +24,67 @@ def class_counts(label: str | None) -> dict[str, str]:
     return {"n": "count(*)", **classes}
 
 
-def count_values(
-    frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), label: str | None = None
-) -> DataFrame:
+def count_values(frame: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
     """:func:`class_counts` of every finite ``value`` of each numeric column (``feature``), in one scan."""
-    cells = numbered_values(frame, columns, [*keys, label] if label else keys)
-    return with_feature_names(aggregate(cells, [*keys, "feature", "value"], **class_counts(label)), columns)
+    cells = numbered_values(frame, map(quoted, columns), [label] if label else [])
+    return with_feature_names(aggregate(cells, ["feature", "value"], **class_counts(label)), columns)
 
 
 @dataclass(frozen=True)
 class Distribution:
     """How often each value occurs in each group.
 
-    ``counts`` has the key columns, ``value``, ``range_no`` and tallies such as :func:`class_counts`. It
-    is checkpointed, so the source is read once however often it is used, and ``range_no`` cannot change
-    when an executor is lost. Keys must not be null.
+    ``counts`` has the key columns, which must not be null, ``value``, its ``range_no`` and the tallies
+    of :func:`class_counts`. ``n_ranges`` is known once the distribution is :meth:`stored`.
     """
 
     counts: DataFrame
     keys: tuple[str, ...]
-    n_ranges: int
+    n_ranges: int | None = None
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, value: str = "value", keys: Sequence[str] = (), label: str | None = None
-    ) -> "Distribution":
-        """Count the non-null values of one expression, which may have any orderable type."""
-        rows = assign(frame, value=value).where("value IS NOT NULL")
-        return cls.from_counts(aggregate(rows, [*keys, "value"], **class_counts(label)), keys)
+    def of(cls, frame: DataFrame, value: str, keys: Sequence[str] = (), label: str | None = None) -> "Distribution":
+        """Count the values of one expression, which may have any orderable type but must not be null."""
+        return cls._in_ranges(aggregate(assign(frame, value=value), [*keys, "value"], **class_counts(label)), keys)
 
     @classmethod
-    def of_columns(
-        cls, frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), label: str | None = None
-    ) -> "Distribution":
-        """Count the finite values of several numeric columns; ``feature`` becomes the last key."""
-        return cls.from_counts(count_values(frame, columns, keys, label), [*keys, "feature"])
+    def of_columns(cls, frame: DataFrame, columns: Sequence[str], label: str | None = None) -> "Distribution":
+        """Count the finite values of several numeric columns, with the column's name as the key ``feature``."""
+        return cls._in_ranges(count_values(frame, columns, label), ["feature"])
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> "Distribution":
-        """Order a table that has one row per group and ``value``; its other columns are tallies."""
-        ordered = counts.repartitionByRange(*keys, "value").sortWithinPartitions("value")
-        stored = checkpointed(select(ordered, "*", range_no="spark_partition_id()"))
-        return cls(stored, tuple(keys), stored.rdd.getNumPartitions())
+    def _in_ranges(cls, counts: DataFrame, keys: Sequence[str]) -> "Distribution":
+        """Sorting by the value alone is a cheap radix sort, and leaves little to do for the windows that follow."""
+        ranges = counts.repartitionByRange(*keys, "value").sortWithinPartitions("value")
+        return cls(assign(ranges, range_no="spark_partition_id()"), tuple(keys))
+
+    def stored(self) -> "Distribution":
+        """The same distribution, checkpointed for more than one use.
+
+        Spark picks ranges from a sample, so only stored ranges are certain to be the same for all readers.
+        """
+        if self.n_ranges is not None:
+            return self
+        counts = checkpointed(self.counts)
+        return replace(self, counts=counts, n_ranges=partition_count(counts))
+
+    def concordance(self, **sums: str) -> DataFrame:
+        """Per group: the class sizes ``pos`` and ``neg``, the ``auc``, and the totals of expressions over the counts.
+
+        The AUC is the share of ``concordant`` pairs: those in which the positive row has the greater
+        value, ties counting half. Each range counts its own pairs, and its totals give the others.
+        """
+        piece, totals = [*self.keys, "range_no"], {"pos": "pos", "neg": "neg", **sums}
+        values = assign(self.counts, neg_up_to=f"sum(neg) {_running(piece, 'value')}")
+        pieces = aggregate(values, piece, **_summed(totals), concordant="sum(pos * (neg_up_to - neg / 2))")
+        pieces = assign(pieces, neg_before=f"sum(neg) {_running(self.keys, 'range_no')} - neg")
+        groups = aggregate(
+            pieces,
+            self.keys,
+            **{name: f"coalesce(sum({name}), 0)" for name in totals},
+            concordant="sum(concordant + double(pos) * neg_before)",
+        )
+        return assign(groups, auc=ratio("concordant", "double(pos) * neg"))
 
     def cumulative(self, *names: str, **tallies: str) -> DataFrame:
         """The counts, and for some tallies their sums over smaller values and over the whole group.
@@ -83,78 +92,34 @@ class Distribution:
         These sums are named ``<tally>_below`` and ``<tally>_total``. A tally is a column of the counts
         or a named expression over them.
         """
+        stored, piece = self.stored(), [*self.keys, "range_no"]
         tallies = dict(zip(names, names)) | tallies
-        piece = [*self.keys, "range_no"]
-        within = _running_sums(tallies, f"PARTITION BY {', '.join(piece)} ORDER BY value")
-        if self.n_ranges <= 1:
-            return select(self.counts, "*", **within)
-
-        group = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
-        totals = aggregate(self.counts, piece, **{name: f"sum({sql})" for name, sql in tallies.items()})
-        offsets = select(totals, *piece, **_running_sums(dict(zip(tallies, tallies)), f"{group} ORDER BY range_no"))
-        below = {f"{name}_below": f"{name}_below + {within[f'{name}_below']}" for name in tallies}
-        return assign(self.counts.join(offsets.hint("shuffle_hash"), piece), **below)
+        within = _below_and_total(tallies, piece, "value")
+        if stored.n_ranges <= 1:
+            return assign(stored.counts, **within)
 
-    def summarise(self, **aggregates: str) -> DataFrame:
-        """One row per group, from aggregates such as :func:`quantile` and ``AUC``.
-
-        They may use the cumulative sums of any tally, and of ``mass``, the sum of the values.
-        """
-        text = " ".join(aggregates.values())
-        tallies = {name: name for name in self.counts.columns} | {"mass": "n * value"}
-        needed = {name: sql for name, sql in tallies.items() if f"{name}_below" in text or f"{name}_total" in text}
-        return aggregate(self.cumulative(**needed) if needed else self.counts, self.keys, **aggregates)
-
-    def quantile_grid(self, steps: int) -> DataFrame:
-        """The ``quantile`` at level ``step / steps`` for every group and ``step`` from 0 to ``steps``."""
-        first = f"IF(n_below = 0, 0, (n_below - 1) * {steps} DIV (n_total - 1) + 1)"
-        last = f"IF(n_below + n = n_total, {steps}, ((n_below + n) * {steps} - 1) DIV (n_total - 1))"
-        served = f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
-        neighbours = select(self.cumulative("n"), *self.keys, "value", "n_total", step=served)
-        fraction = f"(step * (max(n_total) - 1) % {steps} / {steps})"
-        return aggregate(
-            neighbours, [*self.keys, "step"], quantile=f"min(value) + (max(value) - min(value)) * {fraction}"
-        )
-
-    def counts_with(self, per_group: DataFrame) -> DataFrame:
-        """The counts with the columns of a table that has one row for each of a few groups."""
-        return self.counts.join(settled(per_group).hint("broadcast"), list(self.keys))
+        pieces = aggregate(stored.counts, piece, **_summed(tallies))
+        offsets = select(pieces, *piece, **_below_and_total(dict(zip(tallies, tallies)), self.keys, "range_no"))
+        below = {f"{name}_below": f"{name}_below + {within[f'{name}_below']}" for name in tallies}
+        return assign(stored.counts.join(offsets.hint("shuffle_hash"), piece), **below)
 
     def where(self, condition: str) -> "Distribution":
-        """The distribution of some groups or values only."""
+        """The distribution of some groups only."""
         return replace(self, counts=self.counts.where(condition))
 
-    def transformed(self, value: str) -> "Distribution":
-        """The distribution after a change of ``value`` that never reverses order. Good for quantiles."""
-        return replace(self, counts=assign(self.counts, value=value))
-
-
-def value_at(rank: str, tally: str = "n") -> str:
-    """Aggregate: the value at a position, counted from 0, among the rows that the tally counts."""
-    return f"max(IF({tally} > 0 AND {tally}_below <= {rank}, value, NULL))"
-
-
-def quantile(level: Fraction, tally: str = "n") -> str:
-    """Aggregate: the linearly interpolated quantile. Its position is found in whole numbers."""
-    position, scale = f"{level.numerator} * ({tally}_total - 1)", level.denominator
-    low = value_at(f"{position} DIV {scale}", tally)
-    high = value_at(f"({position} + {scale - 1}) DIV {scale}", tally)
-    return f"({low} + ({high} - {low}) * ({level.numerator} * (sum({tally}) - 1) % {scale} / {scale}))"
-
 
-def quartiles() -> dict[str, str]:
-    """The aggregates ``q1``, ``median_value`` and ``q3``."""
-    return {name: quantile(level) for name, level in QUARTILES.items()}
+def _summed(tallies: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"sum({tally})" for name, tally in tallies.items()}
 
 
-def median(tally: str = "n") -> str:
-    """Aggregate: the middle value, or the mean of the middle two."""
-    return quantile(Fraction(1, 2), tally)
+def _running(keys: Sequence[str], order: str, until: str = "CURRENT ROW") -> str:
+    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    return f"OVER ({partition}ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"
 
 
-def _running_sums(tallies: Mapping[str, str], window: str) -> dict[str, str]:
+def _below_and_total(tallies: Mapping[str, str], keys: Sequence[str], order: str) -> dict[str, str]:
     sums = {}
     for name, tally in tallies.items():
-        up_to = f"sum({tally}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        sums |= {f"{name}_below": f"coalesce({up_to} 1 PRECEDING), 0)", f"{name}_total": f"{up_to} UNBOUNDED FOLLOWING)"}
+        sums[f"{name}_below"] = f"(sum({tally}) {_running(keys, order)} - ({tally}))"
+        sums[f"{name}_total"] = f"sum({tally}) {_running(keys, order, 'UNBOUNDED FOLLOWING')}"
     return sums

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from auscult.functions.sql import clip, decode, encode, finite, literal, quoted
 from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, collect_summary, select, stack
+from auscult.operators.frames import aggregate, assign, collect_summary, named, select, stack
 
 # Label lists up to this size become expressions; longer ones are joined as a table.
 MAX_INLINE_LABELS = 64
@@ -20,8 +20,8 @@ HOT_SHARE = 1e-3
 
 def fit_label_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its distinct values (``label``), their ``code`` from 0 in code point order and their ``share``."""
-    cells = stack(frame, {column: quoted(column) for column in columns}, "column_name", "value")
-    ranked = Distribution.of(cells, keys=["column_name"]).cumulative("n", labels="1")
+    cells = stack(frame, named(columns), "column_name", "value").where("value IS NOT NULL")
+    ranked = Distribution.of(cells, "value", ["column_name"]).cumulative("n", labels="1")
     return select(ranked, "column_name", label="value", code="int(labels_below)", share="n / n_total")
 
 

@@ -75,13 +75,12 @@ def with_bmi(records: DataFrame, fill: bool = False) -> DataFrame:
     return fill_gaps(records, fit_medians(records, ["bmi"])) if fill else records
 
 
-def fit_score_scaler(filled: DataFrame) -> Scaler:
-    """Scales for the four scores: by skewness for the metabolic score and robust for the others."""
-    rules = dict.fromkeys(SCORES, "robust") | {"metabolic_syndrome_score": "by_skew"}
-    return fit_scaler(select(with_bmi(filled), **RAW_SCORES), rules, pin_ends=False)
+def unscaled_inputs(filled: DataFrame, key: str = "id") -> DataFrame:
+    """The key, the 14 features and the target of decoded records without gaps, the four scores still raw."""
+    return with_model_codes(assign(with_bmi(filled), **RAW_SCORES)).selectExpr(key, *FEATURES, "target")
 
 
-def model_inputs(filled: DataFrame, scaler: Scaler, key: str = "id") -> DataFrame:
-    """The key, the 14 features and the target of decoded records without gaps."""
-    scored = scaler.transform(assign(with_bmi(filled), **RAW_SCORES))
-    return with_model_codes(scored).selectExpr(key, *FEATURES, "target")
+def fit_score_scaler(unscaled: DataFrame) -> Scaler:
+    """Scales for the four scores: by skewness for the metabolic score and robust for the others."""
+    rules = dict.fromkeys(SCORES, "robust") | {"metabolic_syndrome_score": "by_skew"}
+    return fit_scaler(unscaled, rules, pin_ends=False)

@@ -8,14 +8,14 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from auscult.errors import SizeLimitError
-from auscult.functions.sql import array_of, is_finite, literal, quoted, rows_of
+from auscult.functions.sql import array_of, is_finite, literal, quoted, record, rows_of
 
 # The most rows that a summary may have to be collected or broadcast.
 MAX_SUMMARY_ROWS = 200_000
@@ -55,15 +55,20 @@ def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, ke
     return frame.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS ({name}, {value})")
 
 
-def numbered_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The finite cells of numeric columns as rows of ``feature``, the column's position, and ``value``."""
-    values = ", ".join(f"double({quoted(column)})" for column in columns)
+def named(columns: Iterable[str]) -> dict[str, str]:
+    """Plain columns as named expressions."""
+    return {column: quoted(column) for column in columns}
+
+
+def numbered_values(frame: DataFrame, expressions: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The finite results of numeric expressions as rows of ``feature``, the expression's position, and ``value``."""
+    values = ", ".join(f"double({expression})" for expression in expressions)
     return frame.selectExpr(*keep, f"posexplode(array({values})) AS (feature, value)").where(is_finite("value"))
 
 
 def finite_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`numbered_values`, with the column's name as ``feature``."""
-    return with_feature_names(numbered_values(frame, columns, keep), columns)
+    """Like :func:`numbered_values` for plain columns, with the column's name as ``feature``."""
+    return with_feature_names(numbered_values(frame, map(quoted, columns), keep), columns)
 
 
 def with_feature_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,10 +86,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def partition_count(frame: DataFrame) -> int:
+    """The number of tasks that read a scan, or a cached or checkpointed frame."""
+    return frame.rdd.getNumPartitions()
+
+
+def core_count(frame: DataFrame) -> int:
+    """The number of tasks that the frame's session runs at a time."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Before costly row work, deal out a scan that would leave most cores idle. Others are left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 4 * frame.rdd.getNumPartitions() <= cores else frame
+    cores = core_count(frame)
+    return frame.repartition(cores, key) if 2 * partition_count(frame) < cores else frame
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -113,14 +128,32 @@ def settled(frame: DataFrame) -> DataFrame:
     return local_frame(frame.sparkSession, collect_summary(frame), frame.schema)
 
 
+class Figures:
+    """Aggregates for a report, nested in any way, that are gathered while a frame is written.
+
+    That spares the report a scan of its own, and it can describe columns that the written table drops.
+    """
+
+    def __init__(self, aggregates: Mapping[str, str | Mapping]):
+        self._aggregates, self._observation = aggregates, Observation()
+
+    def watch(self, frame: DataFrame) -> DataFrame:
+        """The same rows. The first action on them, or on a projection of them, gathers the figures."""
+        return frame.observe(self._observation, F.expr(f"{record(self._aggregates)} AS figures"))
+
+    def result(self) -> dict:
+        """The figures, nested like the aggregates."""
+        return self._observation.get["figures"].asDict(recursive=True)
+
+
 @contextmanager
-def cached[Data](data: Data) -> Iterator[Data]:
-    """Keep a DataFrame or RDD on the executors while it is read repeatedly. Its lineage stays intact."""
-    data.persist(StorageLevel.MEMORY_AND_DISK)
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while it is read repeatedly. Its lineage stays intact."""
+    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield data
+        yield frame
     finally:
-        data.unpersist()
+        frame.unpersist()
 
 
 def concurrently[Result](

@@ -8,14 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auscult.functions.arrays import solve_normal_equations
 from auscult.functions.sql import finite, is_missing, literal, quoted
-from auscult.operators.blocks import column_blocks, reduce_blocks, solve_normal_equations
-from auscult.operators.distribution import Distribution, median
-from auscult.operators.frames import aggregate, assign, cached, collect_summary, stack
+from auscult.operators.blocks import Blocks
+from auscult.operators.frames import aggregate, assign, collect_summary, named, stack
+from auscult.operators.quantiles import MEDIAN, exact_quantiles, order_statistics, ranks_around
 
 UNBOUNDED = (-sys.float_info.max, sys.float_info.max)
 
@@ -25,15 +25,14 @@ SETTLED = 1e-11
 
 def fit_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of the finite values of each column that has any."""
-    medians = dict(collect_summary(Distribution.of_columns(frame, columns).summarise(median=median())))
-    return {column: medians[column] for column in columns if column in medians}
+    return {column: median for column, (median,) in exact_quantiles(frame, named(columns), [MEDIAN]).items()}
 
 
 def fit_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each text column that has any; the smallest one on ties."""
     if not columns:
         return {}
-    cells = stack(frame, {column: quoted(column) for column in columns}, "feature", "value")
+    cells = stack(frame, named(columns), "feature", "value")
     counts = aggregate(cells.where("value IS NOT NULL"), ["feature", "value"], n="count(*)")
     return dict(collect_summary(aggregate(counts, ["feature"], mode="min(struct(-n, value)).value")))
 
@@ -109,22 +108,24 @@ def fit_chained_imputer(
     steps at once. Errors shrink by about the share of gaps per pass, and step k is exact after k passes
     at the latest, so a handful of passes over the rows with gaps gives the step-by-step result.
     """
-    medians = fit_medians(frame, columns)
-    limits = tuple((bounds or {}).get(column, UNBOUNDED) for column in medians)
-    start = ChainedImputer(tuple(medians), tuple(medians.values()), limits)
-    if not medians or max_sweeps == 0:
+    observed = order_statistics(frame, named(columns), lambda _, size: ranks_around([MEDIAN], size))
+    medians = tuple(values.quantile(MEDIAN) for values in observed.values())
+    limits = tuple((bounds or {}).get(column, UNBOUNDED) for column in observed)
+    start = ChainedImputer(tuple(observed), medians, limits)
+    if not observed or max_sweeps == 0:
         return start
 
-    centres = np.array(start.medians)
-    values = frame.selectExpr(*map(quoted, medians))
-    with cached(column_blocks(values).map(lambda block: _summarise_block(block, centres))) as blocks:
-        table = reduce_blocks(blocks, lambda block: block[0], _TableSums.plus)
-        if not np.isfinite(table.gram).all():
+    magnitude = max(abs(extreme) for values in observed.values() for extreme in values.extremes)
+    table = frame.selectExpr(*map(quoted, observed))
+    with Blocks.of(table, partial(_gram_and_gap_rows, np.array(medians))).cached() as blocks:
+        (gram,) = blocks.sums(lambda block_gram, _: [block_gram])
+        if not np.isfinite(gram).all():
             raise np.linalg.LinAlgError("the sums of squares overflow")
-        steps = _settle(blocks.values(), start, table, max_sweeps, tolerance * table.magnitude)
-    n_rows = int(table.gram[-1, -1])
-    gaps = dict.fromkeys(columns, n_rows) | dict(zip(medians, table.gaps.tolist()))
-    return replace(start, steps=tuple(steps), gaps=gaps)
+        n_rows = int(gram[-1, -1])
+        gaps = {column: n_rows - values.size for column, values in observed.items()}
+        order = [start.columns.index(column) for column in sorted(gaps, key=gaps.get) if gaps[column]]
+        steps = _settle(blocks, start, gram, order, max_sweeps, tolerance * magnitude) if order else []
+    return replace(start, steps=tuple(steps), gaps=dict.fromkeys(columns, n_rows) | gaps)
 
 
 class _Chain:
@@ -147,73 +148,62 @@ class _Chain:
         return np.where(np.isfinite(self.block), self.block, estimates)
 
 
-class _TableSums(NamedTuple):
-    """Cross products of the median-filled table, gaps per column and the largest observed magnitude."""
-
-    gram: np.ndarray
-    gaps: np.ndarray
-    magnitude: float
-
-    def plus(self, other: "_TableSums") -> "_TableSums":
-        return _TableSums(self.gram + other.gram, self.gaps + other.gaps, max(self.magnitude, other.magnitude))
-
-
 class _StepSums(NamedTuple):
-    """For each step: cross products of the rows it refills, their change by it, and its largest move."""
+    """For each step: cross products of the rows it refills, their change by it, and how many cells it moved far."""
 
     refilled: np.ndarray
     change: np.ndarray
-    moved: np.ndarray
-
-    def plus(self, other: "_StepSums") -> "_StepSums":
-        moved = np.maximum(self.moved, other.moved)
-        return _StepSums(self.refilled + other.refilled, self.change + other.change, moved)
+    n_moved: np.ndarray
 
 
 def _design(block: np.ndarray, medians: np.ndarray) -> np.ndarray:
+    """One row per table row: deviations from the medians, 0 for gaps, and a last column of ones."""
     design = np.ones((block.shape[1], len(medians) + 1))
-    design[:, :-1] = np.nan_to_num(block.T - medians, posinf=0, neginf=0)
+    design[:, :-1] = np.where(np.isfinite(block), block - medians[:, None], 0).T
     return design
 
 
-def _summarise_block(block: np.ndarray, medians: np.ndarray) -> tuple[_TableSums, np.ndarray]:
-    """The block's sums and its rows with gaps, which are all that later passes need."""
-    design, gaps = _design(block, medians), ~np.isfinite(block)
-    sums = _TableSums(design.T @ design, gaps.sum(axis=1), float(np.abs(block[~gaps]).max(initial=0)))
-    return sums, block[:, gaps.any(axis=0)]
+def _gram_and_gap_rows(medians: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cross products of the median-filled block, and its rows with gaps, which are all that later passes need."""
+    design = _design(block, medians)
+    return design.T @ design, block[:, ~np.isfinite(block).all(axis=0)]
 
 
-def _replay(steps: Sequence[Regression], medians: Sequence[float], bounds: Sequence, block: np.ndarray) -> _StepSums:
-    chain, width = _Chain(block, medians, bounds), len(medians) + 1
+def _replay(
+    steps: Sequence[Regression],
+    medians: Sequence[float],
+    bounds: Sequence[tuple[float, float]],
+    small_move: float,
+    _gram: np.ndarray,
+    gap_rows: np.ndarray,
+) -> _StepSums:
+    chain, width = _Chain(gap_rows, medians, bounds), len(medians) + 1
     refilled, change = np.zeros((2, len(steps), width, width))
-    moved = np.zeros(len(steps))
+    n_moved = np.zeros(len(steps))
     for index, (column, weights) in enumerate(steps):
         before, shift = chain.refill(column, weights)
         refilled[index] = before.T @ before
         change[index, column] = shift @ before
         change[index] += change[index].T.copy()
         change[index, column, column] += shift @ shift
-        moved[index] = np.abs(shift).max(initial=0)
-    return _StepSums(refilled, change, moved)
+        n_moved[index] = np.count_nonzero(np.abs(shift) >= small_move)
+    return _StepSums(refilled, change, n_moved)
 
 
 def _settle(
-    gap_rows: RDD, start: ChainedImputer, table: _TableSums, max_sweeps: int, small_move: float
+    blocks: Blocks, start: ChainedImputer, gram: np.ndarray, order: list[int], max_sweeps: int, small_move: float
 ) -> list[Regression]:
     """Refit the chain until replaying it no longer changes it. Sweeps well past its end are not replayed."""
-    order = [int(column) for column in np.argsort(table.gaps, kind="stable") if table.gaps[column]]
-    if not order:
-        return []
-    medians, bounds, spread = start.medians, start.bounds, np.sqrt(np.diag(table.gram))
-    tried = [_regress(table.gram, column, spread) for column in order] * max_sweeps
+    spread = np.sqrt(np.diag(gram))
+    tried = [_regress(gram, column, spread) for column in order] * max_sweeps
     longest = len(tried)
 
     for _ in range(longest + max_sweeps):
-        sums = reduce_blocks(gap_rows, partial(_replay, tried, medians, bounds), _StepSums.plus)
-        observed = table.gram + np.cumsum(sums.change, axis=0) - sums.change - sums.refilled
-        refitted = [_regress(gram, step.column, spread) for gram, step in zip(observed, tried)]
+        sums = _StepSums(*blocks.sums(partial(_replay, tried, start.medians, start.bounds, small_move)))
+        observed = gram + np.cumsum(sums.change, axis=0) - sums.change - sums.refilled
+        refitted = [_regress(products, step.column, spread) for products, step in zip(observed, tried)]
 
-        calm = np.flatnonzero(sums.moved.reshape(-1, len(order)).max(axis=1) < small_move)
+        calm = np.flatnonzero(sums.n_moved.reshape(-1, len(order)).sum(axis=1) == 0)
         length = (int(calm[0]) + 1) * len(order) if len(calm) else longest
         if length <= len(tried) and all(
             np.abs(np.subtract(new.weights, old.weights)) @ spread <= SETTLED * spread[new.column]

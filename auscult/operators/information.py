@@ -1,7 +1,7 @@
 """Mutual information between a feature and the outcome, in nats: from bins, or from nearest neighbours."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from auscult.clinical import SEED
-from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, select
+from auscult.functions.sql import quoted
+from auscult.operators.distribution import class_counts
+from auscult.operators.frames import aggregate, assign, core_count, numbered_values, select
+from auscult.operators.histograms import rank_bins
 from auscult.sources.storage import checkpointed
 
 # The neighbour search holds about this many points in one task, or fewer if cores would stay idle.
@@ -19,19 +21,17 @@ POINTS_PER_RANGE = 2_000_000
 _SCAN_SCHEMA = "feature string, range_no int, label int, value double, noise double, closer bigint, n bigint"
 
 
-def binned_information(values: Distribution, max_bins: int = 20) -> DataFrame:
-    """The plug-in estimate over equal-frequency bins; a feature with few values gets a bin for each."""
-    ranked = values.cumulative("n", "pos", "neg", levels="1")
-    bin_no = f"IF(levels_total <= {max_bins}, levels_below, {max_bins} * n_below DIV n_total)"
-    bins = aggregate(
-        assign(ranked, bin_no=bin_no),
-        [*values.keys, "bin_no", "n_total", "pos_total", "neg_total"],
-        **{tally: f"sum({tally})" for tally in ("n", "pos", "neg")},
+def binned_information(frame: DataFrame, columns: Sequence[str], label: str, max_bins: int = 20) -> DataFrame:
+    """The plug-in estimate for each ``feature`` over equal-frequency bins; few values get a bin each."""
+    values = numbered_values(frame, map(quoted, columns), [label])
+    bins = assign(
+        rank_bins(frame, values, columns, max_bins, **class_counts(label)),
+        **{f"{tally}_total": f"sum({tally}) OVER (PARTITION BY feature)" for tally in ("n", "pos", "neg")},
     )
     cells = " + ".join(
         f"IF({side} > 0, {side} / n_total * ln(({side} / n) / ({side}_total / n_total)), 0)" for side in ("pos", "neg")
     )
-    return aggregate(bins, values.keys, n_rows="sum(n)", n_bins="int(count(*))", mutual_info=f"sum({cells})")
+    return aggregate(bins, ["feature"], n_rows="sum(n)", n_bins="int(count(*))", mutual_info=f"sum({cells})")
 
 
 def neighbour_information(values: DataFrame, key: str, k: int = 3, seed: int = SEED) -> DataFrame:
@@ -59,8 +59,7 @@ def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_P
     its inner points alone. Only the ``k`` outermost of each class can reach into other ranges; these
     few are settled by a join with the ranges they reach.
     """
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    n_ranges = max(math.ceil(points.count() / points_per_range), cores)
+    n_ranges = max(math.ceil(points.count() / points_per_range), core_count(points))
     order = ("feature", "value", "noise")
     ranged = points.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
     ordered = checkpointed(assign(ranged, range_no="spark_partition_id()"))

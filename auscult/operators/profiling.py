@@ -1,4 +1,4 @@
-"""Describing columns: summaries, counts, histograms, box statistics and density curves."""
+"""Describing columns: their quality, summary statistics and category counts."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,48 +6,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import finite, literal, percent, quoted, recode, rows_of
+from auscult.functions.sql import finite, literal, number, percent, quoted, recode, rows_of
 from auscult.operators.cleaning import is_missing_cell
-from auscult.operators.distribution import MEAN, QUARTILES, SAMPLE_STD, Distribution, count_values, median, quartiles
-from auscult.operators.frames import (
-    aggregate,
-    aggregate_per,
-    assign,
-    complete,
-    local_frame,
-    select,
-    settled,
-    stack,
-    summary_by,
-)
-from auscult.operators.scaling import FENCE_SLACK
-from auscult.sources.storage import checkpointed
+from auscult.operators.distribution import count_values
+from auscult.operators.frames import aggregate, complete, local_frame, named, partition_count, select, stack
+from auscult.operators.quantiles import QUARTILES, exact_quantiles
 
 # Sketch sizes for a rank error well below 0.1% and a distinct count within about 1%.
 QUANTILE_SKETCH_SIZE = 8192
 DISTINCT_SKETCH_BITS = 14
 
-# Density curves pool values into cells of 1/40 bandwidth, and ignore cells over 9 bandwidths away.
-CELLS_PER_BANDWIDTH = 40
-KERNEL_REACH = 9
 
-
-def shape_report(frame: DataFrame) -> dict:
-    """Row and column counts, types and missing values of any table, from one pass."""
-    counts = {}
-    for name, kind in frame.dtypes:
-        missing = is_missing_cell(frame, name)
-        counts[name] = {"data_type": literal(kind), "n_rows": "count(*)", "n_missing": f"count_if({missing})"}
-    return shape_of_columns(aggregate_per(frame, "column_name", counts))
+def gap_counts(frame: DataFrame) -> dict[str, dict[str, str]]:
+    """Per column of any table, its type and aggregates for its numbers of rows and of missing values."""
+    return {
+        name: {
+            "data_type": literal(kind),
+            "n_rows": "count(*)",
+            "n_missing": f"count_if({is_missing_cell(frame, name)})",
+        }
+        for name, kind in frame.dtypes
+    }
 
 
-def shape_of_columns(columns: DataFrame) -> dict:
-    """The report of :func:`shape_report`, from a table such as that of :func:`column_quality`."""
-    by_name = summary_by(columns, "column_name")
-    missing = {name: column["n_missing"] for name, column in by_name.items()}
+def shape_report(columns: Mapping[str, Mapping]) -> dict:
+    """Shape, types and missing values of a table, from the figures of :func:`gap_counts` or :func:`column_quality`."""
+    missing = {name: column["n_missing"] for name, column in columns.items()}
     return {
-        "shape": {"rows": max(column["n_rows"] for column in by_name.values()), "columns": len(by_name)},
-        "types": {name: column["data_type"] for name, column in by_name.items()},
+        "shape": {"rows": max(column["n_rows"] for column in columns.values()), "columns": len(columns)},
+        "types": {name: column["data_type"] for name, column in columns.items()},
         "missing_values": {"total": sum(missing.values()), "by_column": missing},
     }
 
@@ -69,49 +56,31 @@ def column_quality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def describe(values: Distribution) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each group."""
-    return values.summarise(
-        n_values="sum(n)",
-        mean_value=MEAN,
-        std_value=SAMPLE_STD,
-        min_value="min(value)",
-        **quartiles(),
-        max_value="max(value)",
-    )
-
-
-def summarise_groups(frame: DataFrame, value: str, factors: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
-    """Count, mean, exact median, sample deviation and extremes of one value in overlapping groups.
+def describe(
+    frame: DataFrame,
+    columns: Mapping[tuple[str, ...], str],
+    keys: Sequence[str],
+    quantiles: Sequence[str] = tuple(QUARTILES),
+) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of the finite values of expressions.
 
-    Each factor is an expression and the group names it can give. The groups are tallies of one shared
-    distribution, so the values are ordered once however many factors there are.
+    There is one row per expression. Its name is a tuple, which fills the ``keys`` columns.
     """
-    groups = [(factor, name) for factor, (_, names) in factors.items() for name in names]
-    tallies = {f"group{index}": group for index, group in enumerate(groups)}
-    members = select(frame, value=value, **{factor: sql for factor, (sql, _) in factors.items()})
-    counted = {tally: f"count_if({quoted(factor)} = {literal(name)})" for tally, (factor, name) in tallies.items()}
-    values = Distribution.from_counts(aggregate(members, ["value"], **counted))
-    sums = values.cumulative(*tallies, **{f"{tally}_mass": f"{tally} * value" for tally in tallies})
-    per_group = rows_of(
+    found = exact_quantiles(frame, columns, [QUARTILES[name] for name in quantiles])
+    values = {name: f"value_{index}" for index, name in enumerate(columns)}
+    summaries = rows_of(
         {
-            "factor": literal(factor),
-            "group_name": literal(name),
-            **{f"n{suffix}": f"{tally}{suffix}" for suffix in ("", "_below", "_total")},
-            "mass_total": f"{tally}_mass_total",
+            **dict(zip(keys, map(literal, name))),
+            "n_values": f"count({value})",
+            "mean_value": f"avg({value})",
+            "std_value": f"stddev({value}) * signum(max({value}) - min({value}))",
+            "min_value": f"min({value})",
+            **dict(zip(quantiles, map(number, found.get(name, [None] * len(quantiles))))),
+            "max_value": f"max({value})",
         }
-        for tally, (factor, name) in tallies.items()
-    )
-    return aggregate(
-        sums.selectExpr("value", per_group).where("n > 0"),
-        ["factor", "group_name"],
-        n_rows="sum(n)",
-        mean=MEAN,
-        median=median(),
-        std=SAMPLE_STD,
-        min="min(value)",
-        max="max(value)",
+        for name, value in values.items()
     )
+    return select(frame, **{values[name]: finite(sql) for name, sql in columns.items()}).selectExpr(summaries)
 
 
 def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,7 +88,7 @@ def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only sketches are shuffled, and they are merged in two levels so that no task receives all of them.
     """
-    n_shards = math.isqrt(frame.rdd.getNumPartitions()) + 1
+    n_shards = math.isqrt(partition_count(frame)) + 1
     values = {f"value_{index}": finite(quoted(column)) for index, column in enumerate(columns)}
     sketches = rows_of(
         {
@@ -151,7 +120,7 @@ def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(frame: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataFrame:
     """Counts and percentages of all values of text columns, null and unused expected labels included."""
     keys = ["column_name", "category"]
-    found = aggregate(stack(frame, {column: quoted(column) for column in expected}, *keys), keys, n="count(*)")
+    found = aggregate(stack(frame, named(expected), *keys), keys, n="count(*)")
     listed = local_frame(
         frame.sparkSession,
         [(column, label, 0, order) for column, labels in expected.items() for order, label in enumerate(labels, 1)],
@@ -177,117 +146,3 @@ def outcome_counts(frame: DataFrame, keys: Sequence[str], label: str = "target")
         pct_no_disease=percent(healthy, "count(*)"),
         pct_disease=percent(diseased, "count(*)"),
     )
-
-
-def quantile_bins(values: Distribution, n_bins: int, merge_equal_edges: bool) -> DataFrame:
-    """The value counts with ``bin_no`` from 0 and the edges of right-closed equal-frequency bins."""
-    edges = "sort_array(collect_list(quantile))"
-    per_group = aggregate(
-        values.quantile_grid(n_bins), values.keys, edges=f"array_distinct({edges})" if merge_equal_edges else edges
-    )
-    binned = assign(values.counts_with(per_group), bin_no="greatest(size(filter(edges, e -> e < value)) - 1, 0)")
-    return assign(binned, lower_edge="edges[bin_no]", upper_edge="coalesce(get(edges, bin_no + 1), edges[0])")
-
-
-def histograms(values: DataFrame, keys: Sequence[str], n_bins: str) -> DataFrame:
-    """Equal-width histograms of ``value`` between each group's extremes, empty bins included.
-
-    ``n_bins`` is an expression over the keys. There must be few groups.
-    """
-    pad = "IF(min(value) = max(value), 0.5D, 0D)"
-    extents = aggregate(values, keys, n_values="count(*)", low=f"min(value) - {pad}", high=f"max(value) + {pad}")
-    extents = settled(assign(extents, n_bins=n_bins))
-    binned = assign(values.join(extents.hint("broadcast"), list(keys)), bin_no=_equal_width_bin("n_bins"))
-    counts = aggregate(binned, [*keys, "bin_no"], n="count(*)")
-    all_bins = select(extents, "*", bin_no="explode(sequence(0, n_bins - 1))")
-    return select(
-        all_bins.join(counts, [*keys, "bin_no"], "left"),
-        *keys,
-        "bin_no",
-        lower_edge="low + bin_no * (high - low) / n_bins",
-        n_rows="coalesce(n, 0)",
-        density="coalesce(n, 0) / n_values / ((high - low) / n_bins)",
-    )
-
-
-def value_profiles(
-    frame: DataFrame, columns: Sequence[str], group: str, max_listed: int = 15, n_bins: int = 10
-) -> DataFrame:
-    """Outcome counts of each column per group: by value where there are few, else by equal-width bin.
-
-    The frame has a 0/1 ``label``. There must be few groups.
-    """
-    keys = [group, "feature"]
-    counts = checkpointed(count_values(frame, columns, [group], "label"))
-    kind = f"IF(count(*) <= {max_listed}, 'value', 'bin')"
-    extents = settled(aggregate(counts, keys, kind=kind, low="min(value)", high="max(value)"))
-    binned = assign(
-        counts.join(extents.hint("broadcast"), list(keys)),
-        bin_no=f"IF(kind = 'bin', {_equal_width_bin(str(n_bins))}, NULL)",
-    )
-    buckets = aggregate(
-        assign(binned, bucket_start=f"coalesce(low + bin_no * (high - low) / {n_bins}, value)"),
-        [*keys, "kind", "bin_no", "bucket_start"],
-        n_healthy="sum(neg)",
-        n_disease="sum(pos)",
-    )
-    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY bucket_start) - 1"
-    return buckets.selectExpr(
-        *keys, f"coalesce(bin_no, {position}) AS bucket_no", "kind", "bucket_start", "n_healthy", "n_disease"
-    )
-
-
-def box_statistics(values: Distribution, reach: float = 1.5) -> DataFrame:
-    """Quartiles of each group, its outliers beyond the fences and its whiskers, the extremes within them."""
-    margin = f"{literal(float(reach))} * (q3 - q1)"
-    outlier = f"(q1 - {margin} - value > {FENCE_SLACK} OR value - (q3 + {margin}) > {FENCE_SLACK})"
-    return aggregate(
-        values.counts_with(values.summarise(**quartiles())),
-        values.keys,
-        n_values="sum(n)",
-        **{name: f"max({name})" for name in quartiles()},
-        whisker_low=f"min(IF({outlier}, NULL, value))",
-        whisker_high=f"max(IF({outlier}, NULL, value))",
-        n_outliers=f"sum(IF({outlier}, n, 0))",
-    )
-
-
-def density_curves(values: DataFrame, keys: Sequence[str], smoothing: str = "1", n_points: int = 200) -> DataFrame:
-    """Gaussian kernel density of ``value`` per group, on a grid that reaches 3 bandwidths past its ends.
-
-    The bandwidth follows Scott's rule, times the expression ``smoothing``. Values are pooled at their
-    mean in narrow cells, so the kernel is evaluated per cell and not per row. There must be few groups.
-    """
-    extents = aggregate(values, keys, n_values="count(*)", low="min(value)", high="max(value)", std="stddev(value)")
-    sized = assign(extents.where("low < high"), bandwidth=f"std * pow(n_values, -0.2D) * {smoothing}")
-    step = f"(high - low + 6 * bandwidth) / {n_points - 1}"
-    curves = settled(select(sized, *keys, "n_values", "bandwidth", start="low - 3 * bandwidth", step=step))
-
-    placed = assign(values.join(curves.hint("broadcast"), list(keys)), position="(value - start) / bandwidth")
-    cells = aggregate(
-        assign(placed, cell=f"floor(position * {CELLS_PER_BANDWIDTH})"),
-        [*keys, "cell"],
-        n="count(*)",
-        position="avg(position)",
-        stride="max(step / bandwidth)",
-    )
-    first = f"greatest(int(floor((position - {KERNEL_REACH}) / stride)), 0)"
-    last = f"least(int(ceil((position + {KERNEL_REACH}) / stride)), {n_points - 1})"
-    heights = aggregate(
-        select(cells, "*", point_no=f"explode(sequence({first}, {last}))"),
-        [*keys, "point_no"],
-        height="sum(n * exp(-pow(point_no * stride - position, 2) / 2))",
-    )
-    points = select(curves, "*", point_no=f"explode(sequence(0, {n_points - 1}))")
-    return select(
-        points.join(heights, [*keys, "point_no"], "left"),
-        *keys,
-        "point_no",
-        "bandwidth",
-        grid_value="start + point_no * step",
-        density="coalesce(height, 0) / (n_values * bandwidth * sqrt(2 * pi()))",
-    )
-
-
-def _equal_width_bin(n_bins: str) -> str:
-    return f"int(least(floor((value - low) * {n_bins} / (high - low)), {n_bins} - 1))"

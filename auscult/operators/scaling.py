@@ -1,9 +1,8 @@
-"""Capping and scaling. Fitting reads the table once for all columns; applying is a projection."""
+"""Scaling. All columns are fitted in the same scans; applying a fitted scaler is a projection."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from fractions import Fraction
-from itertools import groupby
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,44 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.distributions import normal_quantile
-from auscult.functions.sql import clip, finite, first_match, is_finite, literal, one_of, quoted, ratio
-from auscult.operators.distribution import (
-    MEAN,
-    QUARTILES,
-    SQUARED_DEVIATIONS,
-    Distribution,
-    median,
-    quartiles,
-    value_at,
-)
-from auscult.operators.frames import (
-    aggregate,
-    assign,
-    collect_summary,
-    complete,
-    finite_values,
-    select,
-    settled,
-    summary_by,
-)
-
-LANDMARKS = 1000
+from auscult.functions.sql import finite, literal, quoted, ratio
+from auscult.operators.frames import aggregate_per, collect_summary, named, select
+from auscult.operators.quantiles import MEDIAN, QUARTILES, OrderStatistics, even_levels, order_statistics, ranks_around
+
+RULES = ("standard", "robust", "quantile", "by_skew")
+
+LANDMARK_LEVELS = even_levels(999)
 
 # Quantile levels stay this far from 0 and 1, where the normal quantile is infinite.
 LEVEL_MARGIN = 1e-7
 
-# A value is an outlier only if it lies further than this beyond its fence, so rounding cannot make one.
-FENCE_SLACK = 1e-9
-
 # Absolute skewness below which a column is scaled by its moments, and up to which by its quartiles.
 MILD_SKEW, STRONG_SKEW = 0.5, 1.0
 
-# Aggregate over a cumulative distribution: the bias-corrected sample skewness.
-SKEWNESS = ratio(
-    "sum(n) * sqrt(sum(n) - 1) * sum(n * pow(value - mass_total / n_total, 3))",
-    f"(sum(n) - 2) * pow({SQUARED_DEVIATIONS}, 1.5D)",
-)
-
 
 @dataclass(frozen=True)
 class ColumnScale:
@@ -60,6 +35,12 @@ class ColumnScale:
     landmarks: Sequence[float] = ()
     skewness: float | None = None
 
+    @classmethod
+    def robust(cls, values: OrderStatistics, skewness: float | None = None) -> "ColumnScale":
+        """Centred on the median and divided by the interquartile range, or by 1 if that is zero."""
+        q1, median, q3 = values.quartiles()
+        return cls("robust", median, (q3 - q1) or 1.0, skewness=skewness)
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -104,101 +85,79 @@ def fit_scaler(frame: DataFrame, rules: Mapping[str, str], fill: bool = False, p
     the median. 'quantile' maps the column to a standard normal shape. 'by_skew' takes the first of
     these for a nearly symmetric column, the second for a skewed one and the third for a very skewed one.
     """
-    if set(rules.values()) == {"standard"}:
-        moments = aggregate(finite_values(frame, list(rules)), ["feature"], mean="avg(value)", std="stddev_pop(value)")
-        scales = {column: _scale("standard", figures) for column, figures in summary_by(moments, "feature").items()}
-    else:
-        spread = _quartiles_after_filling(frame.count()) if fill else quartiles()
-        scales = fit_scales(Distribution.of_columns(frame, list(rules)), rules, spread)
-    return Scaler(dict.fromkeys(rules) | scales, fill, pin_ends)
-
-
-def fit_scales(values: Distribution, rules: Mapping[str, str], spread: Mapping[str, str]) -> dict[str, ColumnScale]:
-    """The scales of :func:`fit_scaler`, from the columns' distributions and aggregates for their quartiles."""
-    figures = dict.fromkeys(rules, {})
-    if set(rules.values()) != {"quantile"}:
-        moments = {"mean": MEAN, "std": f"sqrt({SQUARED_DEVIATIONS} / sum(n))", "skewness": SKEWNESS}
-        wanted = spread if set(rules.values()) == {"robust"} else {**spread, **moments}
-        figures = summary_by(values.summarise(**wanted), "feature")
-    scales = {column: _scale(rule, figures[column]) for column, rule in rules.items() if column in figures}
-
-    by_rank = {column: scales.pop(column) for column in list(scales) if scales[column].rule == "quantile"}
-    if by_rank:
-        grid = values.where(one_of("feature", by_rank)).quantile_grid(LANDMARKS - 1)
-        for column, rows in groupby(sorted(collect_summary(grid)), key=lambda row: row.feature):
-            scales[column] = replace(by_rank[column], landmarks=[row.quantile for row in rows])
-    return scales
-
-
-def fit_caps(values: Distribution, reach: float = 1.5) -> DataFrame:
-    """Quartiles and caps ``reach`` interquartile ranges beyond them. Equal quartiles give no caps."""
-    margin = f"{literal(float(reach))} * nullif(q3 - q1, 0)"
-    summary = values.summarise(**quartiles())
-    return settled(select(summary, "feature", "q1", "q3", lower_cap=f"q1 - {margin}", upper_cap=f"q3 + {margin}"))
-
-
-def cap_limits(caps: DataFrame) -> dict[str, tuple[float, float]]:
-    """The lower and upper cap of every feature that has them."""
-    capped = collect_summary(caps.where("lower_cap IS NOT NULL"))
-    return {row.feature: (row.lower_cap, row.upper_cap) for row in capped}
-
-
-def apply_caps(frame: DataFrame, limits: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Move outliers to their caps. Missing values and other columns stay as they are."""
-    capped = {}
-    for column, (low, high) in limits.items():
-        value = quoted(column)
-        capped[column] = f"IF({is_finite(value)}, least(greatest({value}, {literal(low)}), {literal(high)}), {value})"
-    return assign(frame, **capped)
-
-
-def capped_distribution(values: Distribution, limits: Mapping[str, tuple[float, float]]) -> Distribution:
-    """The distributions that capping will leave, found without another look at the table."""
-    cases = ((f"feature = {literal(column)}", clip("value", *caps)) for column, caps in limits.items())
-    return values.transformed(first_match(cases, "value"))
-
-
-def capping_effect(values: Distribution, caps: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per feature: its caps, how many values they move, and the mean before and after."""
-    too_low, too_high = f"lower_cap - value > {FENCE_SLACK}", f"value - upper_cap > {FENCE_SLACK}"
-    capped = first_match([(too_low, "lower_cap"), (too_high, "upper_cap")], "value")
-    effect = aggregate(
-        values.counts.join(caps.hint("broadcast"), "feature"),
-        caps.columns,
-        n_raised=f"sum(IF({too_low}, n, 0))",
-        n_lowered=f"sum(IF({too_high}, n, 0))",
-        mean_before="sum(n * value) / sum(n)",
-        mean_after=f"sum(n * {capped}) / sum(n)",
-    )
-    return complete(effect, {"feature": columns}, zero=["n_raised", "n_lowered"])
-
-
-def _quartiles_after_filling(n_rows: int) -> dict[str, str]:
-    """Quartiles of columns whose gaps hold the median: the copies sit in the middle of the sorted values."""
-
-    def filled_at(rank: int) -> str:
-        without_gaps = value_at(f"{rank} - ({n_rows} - n_total)")
-        return f"greatest({without_gaps}, least({value_at(str(rank))}, {median()}))"
-
-    def filled_quantile(level: Fraction) -> str:
-        rank, fraction = divmod(level * (n_rows - 1), 1)
-        return f"{filled_at(rank)} + ({filled_at(rank + 1)} - {filled_at(rank)}) * {literal(float(fraction))}"
-
-    return {"q1": filled_quantile(QUARTILES["q1"]), "median_value": median(), "q3": filled_quantile(QUARTILES["q3"])}
-
-
-def _scale(rule: str, figures: Mapping[str, float | None]) -> ColumnScale:
-    skewness = figures.get("skewness")
-    if rule == "by_skew":
-        strength = abs(skewness or 0)
-        rule = "quantile" if strength > STRONG_SKEW else "robust" if strength >= MILD_SKEW else "standard"
-    if rule == "standard":
-        return ColumnScale(rule, figures["mean"], figures["std"] or 1.0, skewness=skewness)
-    if rule == "robust":
-        return ColumnScale(rule, figures["median_value"], (figures["q3"] - figures["q1"]) or 1.0, skewness=skewness)
-    if rule == "quantile":
-        return ColumnScale(rule, skewness=skewness)
-    raise ValueError(f"Unknown scaling rule '{rule}'")
+    if unknown := set(rules.values()) - set(RULES):
+        raise ValueError(f"Unknown scaling rules {sorted(unknown)}: expected {', '.join(RULES)}")
+    moments = _moments(frame, [column for column, rule in rules.items() if rule in ("standard", "by_skew")])
+    skewness = {column: moments[column].skewness for column, rule in rules.items() if rule == "by_skew"}
+    rules = {**rules, **{column: _rule_for(value) for column, value in skewness.items()}}
+    n_rows = frame.count() if fill else None
+
+    def ranks(column: str, size: int) -> set[int]:
+        if rules[column] == "quantile":
+            return ranks_around(LANDMARK_LEVELS, size)
+        return _ranks_before_filling(size, n_rows or size)
+
+    ranked = order_statistics(frame, named(column for column, rule in rules.items() if rule != "standard"), ranks)
+    scales = dict.fromkeys(rules)
+    for column, rule in rules.items():
+        if rule == "standard" and moments[column].mean is not None:
+            mean, std, _ = moments[column]
+            scales[column] = ColumnScale(rule, mean, std or 1.0, skewness=skewness.get(column))
+        elif rule == "robust" and column in ranked:
+            values = _after_filling(ranked[column], n_rows) if fill else ranked[column]
+            scales[column] = ColumnScale.robust(values, skewness.get(column))
+        elif column in ranked:
+            landmarks = [ranked[column].quantile(level) for level in LANDMARK_LEVELS]
+            scales[column] = ColumnScale(rule, landmarks=landmarks, skewness=skewness.get(column))
+    return Scaler(scales, fill, pin_ends)
+
+
+class _Moments(NamedTuple):
+    """Mean, population standard deviation and bias-corrected sample skewness; None where undefined."""
+
+    mean: float | None
+    std: float | None
+    skewness: float | None
+
+
+def _moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, _Moments]:
+    """A constant column is recognised by its extremes, since rounding can leave it a tiny variance."""
+    if not columns:
+        return {}
+    figures = {}
+    for column, value in named(columns).items():
+        varies, n = f"min({value}) < max({value})", f"double(count({value}))"
+        figures[column] = {
+            "mean": f"IF({varies}, avg({value}), min({value}))",
+            "std": f"IF({varies}, stddev_pop({value}), NULL)",
+            "skewness": f"IF({varies}, skewness({value}) * {ratio(f'sqrt({n} * ({n} - 1))', f'{n} - 2')}, NULL)",
+        }
+    values = select(frame, **{column: finite(quoted(column)) for column in columns})
+    return {column: _Moments(*rest) for column, *rest in collect_summary(aggregate_per(values, "feature", figures))}
+
+
+def _rule_for(skewness: float | None) -> str:
+    strength = abs(skewness or 0)
+    if strength > STRONG_SKEW:
+        return "quantile"
+    return "robust" if strength >= MILD_SKEW else "standard"
+
+
+def _ranks_before_filling(size: int, n_rows: int) -> set[int]:
+    """The ranks among ``size`` values that decide the quartiles once medians fill them up to ``n_rows``."""
+    filled = ranks_around(QUARTILES.values(), n_rows)
+    unshifted = {min(rank, size - 1) for rank in filled}
+    return ranks_around([MEDIAN], size) | unshifted | {max(rank - (n_rows - size), 0) for rank in filled}
+
+
+def _after_filling(values: OrderStatistics, n_rows: int) -> OrderStatistics:
+    """Copies of the median go in the middle: smaller values keep their rank, and greater ones move up."""
+    median, n_gaps = values.quantile(MEDIAN), n_rows - values.size
+
+    def value_at(rank: int) -> float:
+        return max(min(values.at[min(rank, values.size - 1)], median), values.at[max(rank - n_gaps, 0)])
+
+    return OrderStatistics(n_rows, {rank: value_at(rank) for rank in ranks_around(QUARTILES.values(), n_rows)})
 
 
 def _normal_scores(value: str, landmarks: Sequence[float], pin_ends: bool) -> Column:

@@ -6,9 +6,7 @@ from auscult.functions import groups
 from auscult.functions.classification import log_loss, squared_error
 from auscult.functions.sql import literal
 from auscult.operators import calibration
-from auscult.operators.curves import score_distribution
 from auscult.operators.frames import aggregate, by_factor, settled
-from auscult.operators.profiling import quantile_bins
 from auscult.sources.sinks import write_parquet, write_report
 from auscult.sources.storage import checkpointed, output_folder
 from auscult.sources.tables import read_candidate_scores, read_patient_outcomes
@@ -58,14 +56,8 @@ def select_calibration(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def calibration_curve_quantile(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Set each candidate's mean test score against the observed disease rate, in bins of equal size."""
-    scores = score_distribution(read_candidate_scores(spark, data_dir).where("holdout = 'test'"), ["model_name"])
-    return aggregate(
-        quantile_bins(scores, n_bins, merge_equal_edges=False),
-        ["model_name", "bin_no"],
-        n_rows="sum(n)",
-        mean_score="sum(n * value) / sum(n)",
-        disease_rate="sum(pos) / sum(n)",
-    )
+    scores = read_candidate_scores(spark, data_dir).where("holdout = 'test'")
+    return calibration.quantile_reliability_curve(scores, ["model_name"], n_bins)
 
 
 def calibration_curves_by_group(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:

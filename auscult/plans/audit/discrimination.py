@@ -6,7 +6,6 @@ from auscult.clinical import DECISION_THRESHOLD, MIN_SENSITIVITY, SEED
 from auscult.functions.bins import Grid
 from auscult.functions.classification import rates
 from auscult.operators import bootstrap, curves
-from auscult.operators.distribution import AUC
 from auscult.operators.frames import assign
 from auscult.sources.tables import read_candidate_scores, read_outcomes
 
@@ -17,8 +16,8 @@ SWEEP_GRID = Grid(size=100, divisor=220, start=11, step=2)
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidate models on each holdout by exact AUC, with their average precision."""
     scores = curves.score_distribution(read_candidate_scores(spark, data_dir), ["model_name", "holdout"])
-    figures = scores.summarise(n_rows="sum(n)", auc=AUC, average_precision=curves.AVERAGE_PRECISION)
-    return assign(figures, auc_rank="row_number() OVER (PARTITION BY holdout ORDER BY auc DESC NULLS LAST, model_name)")
+    ranking = "row_number() OVER (PARTITION BY holdout ORDER BY auc DESC NULLS LAST, model_name)"
+    return assign(curves.ranking_quality(scores), auc_rank=ranking)
 
 
 def approx_candidate_auc(spark: SparkSession, data_dir: str, max_width: float = 0.002) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auscult.clinical import DECISION_THRESHOLD
 from auscult.functions import groups
-from auscult.functions.classification import error_type
-from auscult.functions.sql import array_of
+from auscult.functions.classification import error_conditions
 from auscult.operators import fairness
-from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, by_factor, complete
-from auscult.operators.profiling import box_statistics
+from auscult.operators.frames import assign, by_factor, cached, complete, settled
+from auscult.operators.outliers import box_statistics
 from auscult.sources.tables import read_outcomes, read_patient_outcomes, read_table
 
 PROTECTED_FACTORS = {
@@ -58,11 +56,7 @@ def error_rates_by_risk_level(spark: SparkSession, data_dir: str, threshold: flo
 
 def error_feature_profile(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Give box plot figures of age and blood pressure for correct calls, false alarms and misses."""
-    columns, keys = ("age_years", "systolic_bp", "diastolic_bp"), ["error_type", "feature"]
-    patients = assign(read_patient_outcomes(spark, data_dir), error_type=error_type(threshold))
-    boxes = box_statistics(Distribution.of_columns(patients, columns, ["error_type"]))
-
-    calls = assign(read_outcomes(spark, data_dir), error_type=error_type(threshold))
-    sizes = aggregate(calls, ["error_type"], n_rows="count(*)")
-    wanted = assign(sizes, feature=f"explode({array_of(columns)})")
-    return wanted.join(boxes, keys, "left").fillna(0, ["n_values", "n_outliers"])
+    columns = ("age_years", "systolic_bp", "diastolic_bp")
+    with cached(read_patient_outcomes(spark, data_dir).selectExpr("score", "label", *columns)) as patients:
+        boxes = settled(box_statistics(patients, columns, error_conditions(threshold)))
+    return boxes.where("n_rows > 0").selectExpr("group_name AS error_type", "* EXCEPT (group_name)")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.clinical import DECISION_THRESHOLD, FEATURES, STANDARD_LABELS
 from auscult.functions.bins import Grid
 from auscult.functions.classification import confusion_counts
-from auscult.functions.groups import OVERALL, RISK_LEVELS, standard_label
-from auscult.functions.sql import decode, literal
-from auscult.operators import fairness, profiling
+from auscult.functions.groups import OVERALL, RISK_LEVELS
+from auscult.functions.sql import literal
+from auscult.operators import fairness, histograms, profiling
 from auscult.operators.curves import score_distribution
-from auscult.operators.frames import aggregate, assign, complete, select, settled, summary_by
+from auscult.operators.frames import aggregate, assign, cached, complete, select, settled, summary_by
 from auscult.operators.strata import StrataSettings, fit_strata
 from auscult.sources.sinks import write_csv, write_parquet, write_report
 from auscult.sources.storage import output_folder
@@ -48,19 +48,22 @@ def write_level_metrics(metrics: DataFrame, folder: str) -> DataFrame:
 def risk_level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every feature is distributed among the healthy and the diseased of each risk level."""
     outcomes = assign(read_patient_outcomes(spark, data_dir), risk_level=RISK_LEVELS.label("score"))
-    return profiling.value_profiles(outcomes, FEATURES, "risk_level")
+    return histograms.value_profiles(outcomes, FEATURES, "risk_level")
 
 
 def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the risk score overall and by outcome, risk level and sex."""
-    factors = {
-        "all": (literal(OVERALL), [OVERALL]),
-        "outcome": (decode("label", STANDARD_LABELS["target"]), STANDARD_LABELS["target"]),
-        "risk_level": (RISK_LEVELS.label("score"), RISK_LEVELS.labels),
-        "sex": (standard_label("sex"), STANDARD_LABELS["sex"]),
+    members = {
+        ("all", OVERALL): "true",
+        **{("outcome", name): f"label = {code}" for code, name in enumerate(STANDARD_LABELS["target"])},
+        **{("risk_level", name): f"{RISK_LEVELS.label('score')} = {literal(name)}" for name in RISK_LEVELS.labels},
+        **{("sex", name): f"sex = {code}" for code, name in enumerate(STANDARD_LABELS["sex"])},
     }
-    summary = profiling.summarise_groups(read_patient_outcomes(spark, data_dir), "score", factors)
-    return summary.withColumnsRenamed({name: f"{name}_score" for name in ("mean", "median", "std", "min", "max")})
+    scores = {group: f"IF({condition}, score, NULL)" for group, condition in members.items()}
+    with cached(read_patient_outcomes(spark, data_dir).selectExpr("score", "label", "sex")) as outcomes:
+        summary = settled(profiling.describe(outcomes, scores, ["factor", "group_name"], ["median_value"]))
+    figures = {f"{name}_score": f"{name}_value" for name in ("mean", "median", "std", "min", "max")}
+    return select(summary.where("n_values > 0"), "factor", "group_name", n_rows="n_values", **figures)
 
 
 def score_histograms(

@@ -6,7 +6,6 @@ from auscult.clinical import FEATURES, MAIN_MEASURES, RISK_FACTORS, SCORES, STAN
 from auscult.functions import groups
 from auscult.functions.sql import encode
 from auscult.operators import association, information
-from auscult.operators.distribution import Distribution
 from auscult.operators.frames import assign, complete, concurrently, finite_values, select, settled
 from auscult.operators.imputation import fill_gaps, fit_medians
 from auscult.sources.sinks import write_csv
@@ -35,7 +34,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_sum_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test by ranks whether each main measure differs between the healthy and the diseased, and by how much."""
-    return association.rank_sum_tests(_by_outcome(read_labelled_features(spark, data_dir), MAIN_MEASURES))
+    return association.rank_sum_tests(read_labelled_features(spark, data_dir), MAIN_MEASURES, "target")
 
 
 def chi_square_associations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def chi_square_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each engineered score alone tells the outcomes apart."""
-    separation = association.class_separation(_by_outcome(read_labelled_features(spark, data_dir), SCORES))
+    separation = association.class_separation(read_labelled_features(spark, data_dir), SCORES, "target")
     return complete(separation.drop("pooled_d", "point_biserial_r"), {"feature": SCORES}, zero=["n_rows"])
 
 
@@ -58,7 +57,7 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each model input says about the outcome, linear or not, from up to 20 quantile bins."""
-    estimates = information.binned_information(_by_outcome(read_labelled_features(spark, data_dir), FEATURES))
+    estimates = information.binned_information(read_labelled_features(spark, data_dir), FEATURES, "target")
     return complete(estimates, {"feature": FEATURES}, zero=["n_rows", "n_bins"])
 
 
@@ -76,13 +75,17 @@ def feature_screening_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     patients = read_labelled_features(spark, data_dir)
     filled = fill_gaps(patients, fit_medians(patients, SCORES))
-    values, inflation = concurrently(
-        spark, [lambda: _by_outcome(filled, SCORES), lambda: association.variance_inflation(filled, SCORES)]
+    separation, inflation, informativeness = concurrently(
+        spark,
+        [
+            lambda: settled(association.class_separation(filled, SCORES, "target")),
+            lambda: association.variance_inflation(filled, SCORES).drop("n_rows"),
+            lambda: settled(information.binned_information(filled, SCORES, "target").drop("n_rows")),
+        ],
     )
-    separation = association.with_correlation_test(association.class_separation(values), "point_biserial_r")
-    figures = inflation.drop("n_rows").join(separation, "feature", "left")
+    figures = inflation.join(separation, "feature", "left").join(informativeness, "feature", "left")
     report = select(
-        figures.join(information.binned_information(values), "feature", "left"),
+        association.with_correlation_test(figures, "point_biserial_r"),
         "feature",
         "greatest(auc, 1 - auc) AS auc",
         "pooled_d AS cohens_d",
@@ -94,7 +97,3 @@ def feature_screening_report(spark: SparkSession, data_dir: str, output_dir: str
     ranked = settled(assign(report, auc_rank="row_number() OVER (ORDER BY auc DESC NULLS LAST, feature)"))
     write_csv(ranked, f"{output_folder(spark, output_dir, 'screening')}/feature_screening.csv")
     return ranked.drop("mutual_info")
-
-
-def _by_outcome(labelled: DataFrame, columns: tuple[str, ...]) -> Distribution:
-    return Distribution.of_columns(labelled, columns, label="target")

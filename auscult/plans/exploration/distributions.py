@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.clinical import MAIN_MEASURES, RISK_FACTORS, SCORES, STANDARD_LABELS
 from auscult.functions import groups
 from auscult.functions.sql import encode, is_finite, recode
-from auscult.operators import profiling
-from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, by_factor, finite_values
+from auscult.operators import histograms, outliers, profiling
+from auscult.operators.frames import aggregate, assign, by_factor, finite_values, select
 from auscult.sources.tables import read_cohort, read_features, read_labelled_features
 
 # The pressure-by-age products are stepped, and would be blurred by the usual bandwidth.
@@ -41,7 +40,7 @@ def clinical_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a histogram of each main measure per outcome: 20 bins for age and 30 for the others."""
-    return profiling.histograms(
+    return histograms.histograms(
         _values_by_outcome(spark, data_dir, MAIN_MEASURES),
         ["feature", "target"],
         n_bins=recode("feature", {"age_years": 20}, otherwise=30),
@@ -50,23 +49,21 @@ def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of a box plot for each main measure, for all patients and per outcome."""
-    patients = assign(read_features(spark, data_dir), group_name=groups.with_overall(groups.standard_label("target")))
-    boxes = profiling.box_statistics(Distribution.of_columns(patients, MAIN_MEASURES, ["group_name"]))
-    return boxes.selectExpr("feature", "* EXCEPT (feature)")
+    outcomes = {label: f"target = {code}" for code, label in enumerate(STANDARD_LABELS["target"])}
+    boxes = outliers.box_statistics(read_features(spark, data_dir), MAIN_MEASURES, {groups.OVERALL: "true"} | outcomes)
+    return boxes.drop("n_rows")
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth density curve of each engineered score per outcome, at 200 points."""
     smoothing = recode("feature", BANDWIDTH_FACTORS, otherwise=1.0)
-    return profiling.density_curves(_values_by_outcome(spark, data_dir, SCORES), ["feature", "target"], smoothing)
+    return histograms.density_curves(_values_by_outcome(spark, data_dir, SCORES), ["feature", "target"], smoothing)
 
 
 def score_quintile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the disease rate in each fifth of each engineered score; a useful score makes it climb."""
-    values = Distribution.of_columns(read_labelled_features(spark, data_dir), SCORES, label="target")
-    binned = assign(profiling.quantile_bins(values, 5, merge_equal_edges=True), bin_no="bin_no + 1")
-    bins = ["feature", "bin_no", "lower_edge", "upper_edge"]
-    return aggregate(binned, bins, n_rows="sum(n)", disease_rate="sum(pos) / sum(n)")
+    bins = histograms.quantile_bins(read_labelled_features(spark, data_dir), SCORES, 5, "target")
+    return select(bins, "feature", "bin_no", "lower_edge", "upper_edge", n_rows="n", disease_rate="pos / n")
 
 
 def score_means_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,20 @@ from auscult.sources.tables import read_cohort, read_exams
 def clean_exam_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop duplicate exams, repair mistyped measures, null the implausible ones and decode the codes.
 
-    Writes ``cleaned.parquet``, which also keeps the raw readings, and ``cleaning.json`` with the rows
-    and values that each rule touched.
+    Writes ``cleaned.parquet``, and ``cleaning.json`` with the rows and values that each rule touched.
     """
     folder = output_folder(spark, output_dir, "cleaning")
-    cleaned = write_parquet(cleaning.clean_exams(read_exams(spark, data_dir)), f"{folder}/cleaned.parquet")
-    report, validation = concurrently(
-        spark, [lambda: cleaning.cleaning_report(cleaned), lambda: cleaning.require_valid(cleaned)]
-    )
-    write_report(spark, f"{folder}/cleaning.json", {**report, "validation": validation})
-    return cleaned.drop("raw")
+    cleaned, report = store_cleaned(read_exams(spark, data_dir), folder)
+    write_report(spark, f"{folder}/cleaning.json", report)
+    return cleaned
+
+
+def store_cleaned(exams: DataFrame, folder: str) -> tuple[DataFrame, dict]:
+    """Clean exams into ``cleaned.parquet`` and validate them. Returns the table and a report of what changed."""
+    figures = cleaning.cleaning_figures()
+    validation = cleaning.Validation(cleaning.clean_exams(exams, figures))
+    cleaned = write_parquet(validation.rows, f"{folder}/cleaned.parquet")
+    return cleaned, figures.result() | {"validation": validation.require_passed()}
 
 
 def clip_to_clinical_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +59,7 @@ def impute_chained(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     cohort, folder = read_cohort(spark, data_dir), output_folder(spark, output_dir, "imputation")
     imputer = features.fit_record_imputer(cohort)
-    filled = write_parquet(features.impute_records(cohort, imputer), f"{folder}/imputed.parquet")
-    validation = cleaning.require_valid(filled, without_gaps=imputer.columns)
-    write_report(spark, f"{folder}/imputation.json", {"validation": validation, **asdict(imputer)})
+    validation = cleaning.Validation(features.impute_records(cohort, imputer), without_gaps=imputer.columns)
+    filled = write_parquet(validation.rows, f"{folder}/imputed.parquet")
+    write_report(spark, f"{folder}/imputation.json", {"validation": validation.require_passed(), **asdict(imputer)})
     return filled

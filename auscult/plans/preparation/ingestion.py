@@ -10,7 +10,7 @@ from auscult.sources.exam_files import Ingested, audit_lines, delivered_lines, i
 from auscult.sources.requests import parse_payloads, read_distinct_requests, with_defaults
 from auscult.sources.sinks import write_parquet
 from auscult.sources.storage import checkpointed, output_folder
-from auscult.sources.tables import read_table
+from auscult.sources.tables import drop_id, read_file, read_table
 
 
 def audit_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,12 @@ def ingest_exam_folder(
     return _store(ingested, output_folder(spark, output_dir, "ingest"))
 
 
+def convert_raw_file(spark: SparkSession, data_dir: str, file_name: str, output_dir: str | None = None) -> DataFrame:
+    """Store one CSV or Parquet file of any layout as ``raw.parquet``, without its id column."""
+    table = drop_id(read_file(spark, f"{data_dir}/{file_name}"))
+    return write_parquet(table, f"{output_folder(spark, output_dir, 'ingest')}/raw.parquet")
+
+
 def normalize_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each scoring request into a complete row of numbers, with defaults for what it does not say.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.clinical import EXAM_COLUMNS
+from auscult.functions.sql import recode
 from auscult.operators import cleaning, profiling
-from auscult.operators.distribution import SAMPLE_STD, Distribution, median
-from auscult.operators.frames import aggregate, complete, settled, stack
+from auscult.operators.frames import aggregate, settled, stack, summary_by
+from auscult.operators.imputation import fit_medians
 from auscult.sources.sinks import write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_exams, read_table
@@ -15,14 +16,13 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """List each raw column's type, missing values and distinct values. Writes ``data_quality.json``."""
     quality = settled(profiling.column_quality(read_exams(spark, data_dir), EXAM_COLUMNS))
     folder = output_folder(spark, output_dir, "quality")
-    write_report(spark, f"{folder}/data_quality.json", profiling.shape_of_columns(quality))
+    write_report(spark, f"{folder}/data_quality.json", profiling.shape_report(summary_by(quality, "column_name")))
     return quality
 
 
 def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the uncleaned columns, which shows their impossible values."""
-    summary = profiling.describe(Distribution.of_columns(read_exams(spark, data_dir), EXAM_COLUMNS))
-    return complete(summary, {"feature": EXAM_COLUMNS}, zero=["n_values"]).withColumnRenamed("feature", "column_name")
+    return profiling.describe(read_exams(spark, data_dir), {(name,): name for name in EXAM_COLUMNS}, ["column_name"])
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,19 @@ def pressure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def body_measure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw heights, weights and ages that are repaired or rejected, and summarise those kept."""
     exams, measures = read_exams(spark, data_dir), ("height", "weight", "age_years")
-    kept = Distribution.of_columns(cleaning.valid_measures(exams), measures)
-    summary = kept.summarise(median_valid=median(), std_valid=SAMPLE_STD).withColumnRenamed("feature", "measure")
-    counts = cleaning.repair_counts(exams, measures).drop("n_extreme", "n_decimal", "n_single_digit", "n_swapped")
-    return counts.join(summary, "measure", "left")
+    medians = fit_medians(cleaning.valid_measures(exams), measures)
+    return cleaning.repair_counts(exams, measures).selectExpr(
+        "measure",
+        "n_missing",
+        "n_nonpositive",
+        "n_rescaled",
+        "n_too_low",
+        "n_too_high",
+        "n_valid",
+        "mean_valid",
+        f"double({recode('measure', medians)}) AS median_valid",
+        "std_valid",
+    )
 
 
 def range_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.clinical import FEATURES, LABEL_COLUMNS, MEASURES, SCORES
-from auscult.operators import scaling
-from auscult.operators.distribution import Distribution
+from auscult.operators import outliers, scaling
 from auscult.operators.encoding import LabelEncoder, fit_label_table
 from auscult.sources.sinks import read_report, write_parquet, write_report
 from auscult.sources.storage import output_folder
@@ -12,18 +11,16 @@ from auscult.sources.tables import read_cohort, read_features
 
 
 def cap_outliers_iqr(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 1.5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = outliers.DEFAULT_REACH
 ) -> DataFrame:
     """Cap each feature ``reach`` interquartile ranges beyond its quartiles, and return what that changes.
 
     Writes the capped table to ``capped.parquet``.
     """
     patients = read_features(spark, data_dir)
-    values = Distribution.of_columns(patients, FEATURES)
-    caps = scaling.fit_caps(values, reach)
-    capped = scaling.apply_caps(patients, scaling.cap_limits(caps))
-    write_parquet(capped, f"{output_folder(spark, output_dir, 'capping')}/capped.parquet")
-    return scaling.capping_effect(values, caps, FEATURES)
+    caps = outliers.fit_caps(patients, FEATURES, reach)
+    write_parquet(outliers.apply_caps(patients, caps), f"{output_folder(spark, output_dir, 'capping')}/capped.parquet")
+    return outliers.capping_effect(patients, caps)
 
 
 def scale_robust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

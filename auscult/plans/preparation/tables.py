@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType
 
 from auscult.clinical import LABEL_COLUMNS, SCORES
-from auscult.functions.sql import one_of
-from auscult.operators import cleaning, features, scaling
-from auscult.operators.distribution import Distribution, quartiles
-from auscult.operators.frames import concurrently, summary_by
+from auscult.operators import cleaning, features, outliers
+from auscult.operators.frames import Figures, named
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_modes
-from auscult.operators.profiling import shape_report
+from auscult.operators.profiling import gap_counts, shape_report
+from auscult.operators.quantiles import QUARTILES, order_statistics, ranks_around
+from auscult.operators.scaling import ColumnScale, Scaler
+from auscult.plans.preparation.cleaning import store_cleaned
 from auscult.sources.sinks import write_parquet, write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_exams, read_features, read_zone, require_rows
@@ -32,19 +33,15 @@ def build_processed_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The work of :func:`build_processed_table`, on any frame of raw exams. The table is written last."""
-    spark = exams.sparkSession
-    cleaned = write_parquet(cleaning.clean_exams(exams), f"{folder}/cleaned.parquet")
-    records = cleaned.drop("raw")
-    imputer, report = concurrently(
-        spark, [lambda: features.fit_record_imputer(records, imputed_labels), lambda: cleaning.cleaning_report(cleaned)]
-    )
-    filled = write_parquet(features.impute_records(records, imputer), f"{folder}/imputed.parquet")
-    scaler, validation = concurrently(
-        spark, [lambda: features.fit_score_scaler(filled), lambda: cleaning.require_valid(filled, imputer.columns)]
-    )
-    report |= {"validation": validation, "imputer": asdict(imputer), "scaler": scaler.to_dict()}
-    write_report(spark, f"{folder}/processing.json", report)
-    return write_parquet(features.model_inputs(filled, scaler), f"{folder}/processed.parquet")
+    records, report = store_cleaned(exams, folder)
+    imputer = features.fit_record_imputer(records, imputed_labels)
+    validation = cleaning.Validation(features.impute_records(records, imputer), without_gaps=imputer.columns)
+    unscaled = write_parquet(features.unscaled_inputs(validation.rows), f"{folder}/unscaled.parquet")
+    report |= {"validation": validation.require_passed(), "imputer": asdict(imputer)}
+
+    scaler = features.fit_score_scaler(unscaled)
+    write_report(exams.sparkSession, f"{folder}/processing.json", report | {"scaler": scaler.to_dict()})
+    return write_parquet(scaler.transform(unscaled), f"{folder}/processed.parquet")
 
 
 def prepare_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,29 +82,36 @@ def prepare_table(
     filled = fill_gaps(imputer.transform(table, outputs=columns), modes)
     filled = write_parquet(cleaning.coerce_numeric(filled, columns), f"{folder}/filled.parquet")
 
-    values = Distribution.of_columns(filled, columns)
-    caps = scaling.fit_caps(values)
-    limits = scaling.cap_limits(caps)
-    rules = {column: "robust" for column in columns if column not in unscaled}
-    capped_values = scaling.capped_distribution(values.where(one_of("feature", rules)), limits)
-    scales, effect = concurrently(
-        spark,
-        [
-            lambda: scaling.fit_scales(capped_values, rules, quartiles()),
-            lambda: summary_by(scaling.capping_effect(values, caps, columns), "feature"),
-        ],
-    )
-    scaler = scaling.Scaler(scales)
-    prepared = write_parquet(scaler.transform(scaling.apply_caps(filled, limits)), f"{folder}/prepared.parquet")
+    caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled)
+    moved = Figures(outliers.capping_counts(caps))
+    scaled = scaler.transform(outliers.apply_caps(moved.watch(filled), caps))
+    gaps = Figures(gap_counts(scaled))
+    prepared = write_parquet(gaps.watch(scaled), f"{folder}/prepared.parquet")
 
+    limits = {column: (fences.lower, fences.upper) for column, fences in caps.items() if fences.lower is not None}
     parameters = {"imputer": asdict(imputer), "modes": modes, "caps": limits, "scaler": scaler.to_dict()}
     write_report(spark, f"{folder}/parameters.json", parameters)
-    capped = {column: effect[column]["n_raised"] + effect[column]["n_lowered"] for column in columns}
-    outliers = {"capped_values": {"total": sum(capped.values()), "by_column": capped}}
-    write_report(spark, f"{folder}/quality.json", shape_report(prepared) | outliers)
+    capped = {column: sum(counts.values()) for column, counts in moved.result().items()}
+    quality = shape_report(gaps.result()) | {"capped_values": {"total": sum(capped.values()), "by_column": capped}}
+    write_report(spark, f"{folder}/quality.json", quality)
     return prepared
 
 
+def _fit_caps_and_scaler(
+    filled: DataFrame, columns: Sequence[str], unscaled: Sequence[str]
+) -> tuple[dict[str, outliers.Fences], Scaler]:
+    """Capping keeps the order of a column, so the same ranks give its quartiles before and after."""
+    caps, scales = {}, {}
+    ranked = order_statistics(filled, named(columns), lambda _, size: ranks_around(QUARTILES.values(), size))
+    for column, values in ranked.items():
+        limits = caps[column] = outliers.Fences.around(values.quartiles()).as_caps()
+        if limits.lower is not None:
+            values = values.clipped(limits.lower, limits.upper)
+        if column not in unscaled:
+            scales[column] = ColumnScale.robust(values)
+    return caps, Scaler(scales)
+
+
 def _fit_imputer(table: DataFrame, columns: Sequence[str]) -> ChainedImputer:
     try:
         return fit_chained_imputer(table, columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.clinical import DISPLAY_NAMES, FEATURES, SEED, STANDARD_LABELS
 from auscult.errors import InvalidInputError
 from auscult.functions.sql import recode
-from auscult.operators.attribution import importance_ranking, tree_contributions
+from auscult.operators.attribution import contributions_by_value, importance_ranking, tree_contributions
 from auscult.operators.cleaning import coerce_numeric
 from auscult.operators.frames import assign, settled, summary_by
 from auscult.operators.scoring import score_rows
@@ -33,12 +33,23 @@ def explain_feature_importance(
     ranking = settled(importance_ranking(explain_patients(spark, data_dir, model_dir), FEATURES))
     readable = assign(ranking, display_name=recode("feature", DISPLAY_NAMES))
     folder = output_folder(spark, output_dir, "importance")
-    write_csv(readable, f"{folder}/feature_importance.csv")
+    write_csv(readable.coalesce(1), f"{folder}/feature_importance.csv")
     top_ten = summary_by(readable.where("importance_rank <= 10"), "feature")
     write_report(spark, f"{folder}/top_features.json", {"top_features": top_ten})
     return ranking
 
 
+def explain_by_feature_value(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, max_bins: int = 10
+) -> DataFrame:
+    """Show whether low or high values of each feature raise the risk under the newest model, and by how much.
+
+    It tells what a beeswarm plot of the contributions would, but for all patients instead of a sample.
+    """
+    package = load_newest_package(spark, model_dir or data_dir)
+    return contributions_by_value(read_features(spark, data_dir), package, max_bins)
+
+
 def explain_patient(spark: SparkSession, data_dir: str, patient_id: int, model_dir: str | None = None) -> dict:
     """Explain one patient's score in readable terms, the weightiest features first."""
     package = load_newest_package(spark, model_dir or data_dir)

@@ -67,7 +67,7 @@ def training_stage(spark: SparkSession, folder: str, settings: BoostingSettings)
     """Write the registry ``candidate``: trees, their beta calibration and the threshold."""
     rows = _stored(spark, folder, "splits.parquet")
     layout = development_layout(dict(collect_summary(aggregate(rows, ["target"], n="count(*)"))))
-    split = Split(rows.where("part != 'test'"), layout)
+    split = Split(rows, layout).restricted(*TRAINING, *CALIBRATION)
     with binned_rows(split, TRAINING, key="id") as binned:
         (result,) = train_boosted(binned, [BoostingTask(settings, TRAINING, CALIBRATION)])
 
@@ -82,7 +82,7 @@ def evaluation_stage(spark: SparkSession, folder: str, seed: int, n_replicates:
     rows = _stored(spark, folder, "splits.parquet")
     candidate = load_newest_package(spark, f"{folder}/candidate")
     package, evidence = with_risk_bands(candidate, rows.where("part = 'test'"), n_replicates, seed)
-    save_package(spark, package, f"{folder}/model")
+    package = save_package(spark, package, f"{folder}/model")
     write_report(spark, f"{folder}/metrics.json", {"model_info": package.info(), **evidence})
     predictions = select(
         score_rows(rows.where(f"NOT {one_of('part', TRAINING)}"), package),

@@ -10,7 +10,7 @@ from auscult.functions.sql import one_of
 from auscult.models.package import DEFAULT_BANDS, DEFAULT_THRESHOLD, Calibrator, ModelPackage, RiskBand
 from auscult.models.trees import SymmetricTree, TreeEnsemble
 from auscult.operators.frames import collect_summary, local_frame
-from auscult.sources.sinks import write_parquet
+from auscult.sources.storage import exists
 from auscult.sources.tables import read_table
 
 # Loaded models travel to every executor, so their size is checked against these bounds.
@@ -40,17 +40,30 @@ def load_newest_package(spark: SparkSession, model_dir: str) -> ModelPackage:
     return _with_trees(spark, model_dir, _package_rows(spark, model_dir)[-1:])[0]
 
 
-def save_package(spark: SparkSession, package: ModelPackage, model_dir: str) -> None:
-    """Write a registry that holds this one package. The package table is written last."""
-    names = package.feature_names
+def save_package(spark: SparkSession, package: ModelPackage, model_dir: str) -> ModelPackage:
+    """Add a package to a registry, which need not exist yet, and return it with the id that it got.
+
+    The trees are written first, so a save that breaks off leaves no package without its trees.
+    """
+    last_model, last_tree = _highest_ids(spark, model_dir)
+    package, names = package._replace(model_id=last_model + 1), package.feature_names
     trees = [
-        (number, package.model_id, number, [names[f] for f in features], borders, values, weights)
+        (last_tree + number, package.model_id, number, [names[f] for f in features], borders, values, weights)
         for number, (features, borders, values, weights) in enumerate(package.ensemble.trees, 1)
     ]
     header = (package.model_id, datetime.now(UTC), names, package.defaults, package.ensemble.bias)
     row = (*header, *package.calibrator, package.threshold, package.bands)
-    write_parquet(local_frame(spark, trees, TREE_SCHEMA), f"{model_dir}/model_trees.parquet")
-    write_parquet(local_frame(spark, [row], PACKAGE_SCHEMA), f"{model_dir}/model_packages.parquet")
+    for name, rows, schema in (("model_trees", trees, TREE_SCHEMA), ("model_packages", [row], PACKAGE_SCHEMA)):
+        local_frame(spark, rows, schema).coalesce(1).write.parquet(f"{model_dir}/{name}.parquet", mode="append")
+    return package
+
+
+def _highest_ids(spark: SparkSession, model_dir: str) -> tuple[int, int]:
+    path = f"{model_dir}/model_trees.parquet"
+    if not exists(spark, path):
+        return 0, 0
+    trees = spark.read.schema(TREE_SCHEMA).parquet(path)
+    return tuple(trees.selectExpr("coalesce(max(model_id), 0)", "coalesce(max(tree_id), 0)").first())
 
 
 def _package_rows(spark: SparkSession, model_dir: str) -> list[Row]:

@@ -4,25 +4,25 @@ import json
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from auscult.sources.storage import read_text, write_text
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table and return it as stored, so that later steps read it instead of recomputing it."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    _writer(frame).parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 CSV files, each with a header."""
-    frame.write.csv(path, mode="overwrite", header=True, encoding="UTF-8", escape='"')
+    _writer(frame).csv(path, mode="overwrite", header=True, encoding="UTF-8", escape='"')
 
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write a folder of JSON Lines files. Nulls are spelled out."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _writer(frame).json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def write_report(spark: SparkSession, path: str, report: Mapping) -> None:
@@ -34,3 +34,8 @@ def write_report(spark: SparkSession, path: str, report: Mapping) -> None:
 def read_report(spark: SparkSession, path: str) -> dict:
     """Read a report written by :func:`write_report`."""
     return json.loads(read_text(spark, path))
+
+
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    """A summary that is already at hand goes into one file instead of one per core."""
+    return (frame.coalesce(1) if frame.isLocal() else frame).write

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from auscult.sources.sinks import write_parquet
 from auscult.sources.storage import is_complete
 from auscult.sources.tables import read_table
 
@@ -37,13 +36,13 @@ class Feed:
 def replay(spark: SparkSession, name: str, data_dir: str, output_dir: str, n_batches: int = 3) -> Feed:
     """A feed that delivers a stored table in several batches, as for a backfill.
 
-    A table of enough files is streamed where it lies; one of too few is first dealt out into more.
+    A table of enough files is streamed where it lies; one of too few is first copied into smaller ones.
     """
-    table = read_table(spark, data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files >= n_batches:
-        return Feed(f"{data_dir}/{name}.parquet", math.ceil(n_files / n_batches))
-    feed = Feed(f"{output_dir}/landing", max(table.rdd.getNumPartitions(), 1))
-    if not is_complete(spark, feed.folder):
-        write_parquet(table.repartition(n_batches * feed.files_per_batch), feed.folder)
-    return feed
+    table, folder = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    if len(table.inputFiles()) < n_batches:
+        folder = f"{output_dir}/landing"
+        if not is_complete(spark, folder):
+            rows_per_file = math.ceil(table.count() / n_batches)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return Feed(folder, max(round(n_files / n_batches), 1))

@@ -1,7 +1,9 @@
 """Slow, obvious versions of the computations that the library distributes."""
 
 import csv
+import functools
 import re
+from itertools import permutations
 from statistics import NormalDist
 
 import numpy as np
@@ -71,6 +73,27 @@ def isotonic_curve(scores, labels) -> tuple[np.ndarray, np.ndarray]:
     return tallies.index.to_numpy(), np.concatenate([[total / count] * int(width) for total, count, width in pools])
 
 
+def tree_worth(tree, record, known, level: int = 0, node: int = 0) -> float:
+    """A tree's expected leaf value below a node, following the record at tests on known features."""
+    if level == len(tree.features):
+        return tree.leaf_values[node]
+    feature, children = tree.features[level], [2 * node, 2 * node + 1]
+    if feature in known:
+        return tree_worth(tree, record, known, level + 1, children[int(record[feature] > tree.borders[level])])
+    weights = tree.leaf_weights.reshape(2 ** (level + 1), -1).sum(axis=1)[children]
+    return np.average([tree_worth(tree, record, known, level + 1, child) for child in children], weights=weights)
+
+
+def shapley_values(tree, record) -> np.ndarray:
+    """Each feature's gain in worth, averaged over all orders in which the features can become known."""
+    worth = functools.cache(lambda known: tree_worth(tree, record, known))
+    orders, values = list(permutations(set(tree.features))), np.zeros(len(record))
+    for order in orders:
+        for place, feature in enumerate(order):
+            values[feature] += worth(frozenset(order[: place + 1])) - worth(frozenset(order[:place]))
+    return values / len(orders)
+
+
 def exam_file_rows(file_name: str, body: str | None) -> tuple[list[tuple], int]:
     """The typed rows of one delivered file by Python's CSV reader, and the number of rejected lines."""
     lines = [line for line in re.split(r"\r?\n", (body or "").removeprefix("\N{BYTE ORDER MARK}")) if line]

@@ -1,4 +1,7 @@
-"""Comparing results regardless of row order."""
+"""Reading what jobs return and write, and comparing results regardless of row order."""
+
+import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,6 +15,16 @@ def to_pandas(frame: DataFrame, *index: str) -> pd.DataFrame:
     return table.set_index(list(index)).sort_index() if index else table
 
 
+def read_json(path: Path) -> dict:
+    """A report that a job wrote."""
+    return json.loads(path.read_text(encoding="utf-8"))
+
+
+def read_csv(folder: Path) -> pd.DataFrame:
+    """All rows of a folder of CSV files, each of which must have its own header."""
+    return pd.concat([pd.read_csv(path, encoding="utf-8") for path in folder.glob("*.csv")], ignore_index=True)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns and rows; floating-point columns may differ by rounding, but null is never NaN."""
     assert actual.column_names == expected.column_names

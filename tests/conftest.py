@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from auscult.clinical import FEATURES
 from auscult.session import build_session
 
 FIXED_TABLES = ("clinics", "model_packages", "model_trees", "exam_files", "score_requests")
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32kb",
             "spark.sql.session.timeZone": "Asia/Tokyo",
@@ -92,3 +94,9 @@ def table(data_dir):
         return frame.set_index(frame.columns[0]).sort_index().replace([np.inf, -np.inf], np.nan)
 
     return read
+
+
+@pytest.fixture(scope="session")
+def usable(table):
+    """The patients of ``data_dir`` that a model can be trained on."""
+    return table("patient_features").query("target in (0, 1)").dropna(subset=list(FEATURES)).astype(float)

@@ -55,7 +55,8 @@ def test_replicates_scatter_around_the_estimate_by_its_standard_error(replicates
 
 
 def test_replicates_do_not_depend_on_the_ranges(spark, data_dir, replicates, many_ranges):
-    pd.testing.assert_frame_equal(to_pandas(bootstrap_replicates(spark, data_dir), "replicate_no"), replicates, rtol=1e-12)
+    again = to_pandas(bootstrap_replicates(spark, data_dir), "replicate_no")
+    pd.testing.assert_frame_equal(again, replicates, rtol=1e-12)
 
 
 def test_heavily_tied_rows_get_poisson_counts(spark):

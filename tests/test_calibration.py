@@ -85,7 +85,8 @@ def test_beta_fit_ends_on_separable_and_on_constant_scores(spark):
 
 
 def test_a_failing_calibrator_leaves_the_other_standing(spark, monkeypatch):
-    counts = local_frame(spark, [("m", 0.2, 2, 4), ("m", 0.8, 3, 4)], "model_name string, score double, pos long, n long")
+    rows = [("m", 0.2, 2, 4), ("m", 0.8, 3, 4)]
+    counts = local_frame(spark, rows, "model_name string, score double, pos long, n long")
     monkeypatch.setattr(calibration, "fit_beta", lambda *_: 1 / 0)
     calibrated = to_pandas(calibration.FittedCalibrators.fit(counts).apply(counts), "calibration_method", "pos").score
     assert (list(calibrated["beta"]), list(calibrated["isotonic"])) == ([0.2, 0.8], [0.5, 0.75])

@@ -1,12 +1,12 @@
-"""Ranks, quantiles and AUC across range boundaries, heavy ties and crowded scores."""
+"""Ranks and AUC across range boundaries, heavy ties and crowded scores."""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from auscult.operators.curves import best_threshold, bounded_auc, score_distribution
-from auscult.operators.distribution import AUC, Distribution, quartiles
+from auscult.operators.curves import best_threshold, bounded_auc, ranking_quality, score_distribution
+from auscult.operators.distribution import Distribution
 from auscult.operators.frames import local_frame
 from auscult.operators.strata import StrataSettings, fit_strata
 from tests import brute_force
@@ -31,26 +31,32 @@ def as_frame(spark, scores):
     return spark.createDataFrame(pa.Table.from_pandas(scores, preserve_index=False))
 
 
-def test_quantiles_and_auc_are_exact_across_ranges(spark, many_ranges, scores):
-    distribution = score_distribution(as_frame(spark, scores), ["name"])
-    summary = to_pandas(distribution.summarise(**quartiles(), auc=AUC), "name")
-    grid = to_pandas(distribution.quantile_grid(37), "name", "step")
+@pytest.mark.parametrize("summarise", [Distribution.concordance, ranking_quality])
+def test_auc_is_exact_across_ranges(spark, many_ranges, scores, summarise):
+    summary = to_pandas(summarise(score_distribution(as_frame(spark, scores), ["name"])), "name")
     for name, rows in scores.groupby("name"):
-        np.testing.assert_allclose(summary.loc[name][:3], rows.score.quantile([0.25, 0.5, 0.75]), rtol=1e-14)
-        np.testing.assert_allclose(grid["quantile"][name], rows.score.quantile(np.arange(38) / 37), rtol=1e-12)
         if rows.label.nunique() == 2:
             assert summary.auc[name] == pytest.approx(brute_force.auc(rows.score, rows.label), abs=1e-12)
     assert np.isnan(summary.auc["single"])
 
 
+def test_ranks_are_exact_across_ranges(spark, many_ranges, scores):
+    ranked = to_pandas(score_distribution(as_frame(spark, scores), ["name"]).cumulative("n"), "name", "value")
+    counts = scores.groupby(["name", "score"]).size()
+    np.testing.assert_array_equal(ranked.n_below, counts.groupby("name").cumsum() - counts)
+    np.testing.assert_array_equal(ranked.n_total, counts.groupby("name").transform("sum"))
+
+
 def test_no_range_holds_a_whole_large_group(spark, many_ranges, scores):
     counts = to_pandas(score_distribution(as_frame(spark, scores), ["name"]).counts)
     assert counts.groupby("range_no").size().max() < len(counts) / 4
 
 
 def test_empty_input_has_no_groups(spark):
-    empty = local_frame(spark, [], "name string, value double")
-    assert Distribution.of(empty, keys=["name"]).summarise(**quartiles()).isEmpty()
+    empty = local_frame(spark, [], "name string, value double, label int")
+    distribution = Distribution.of(empty, "value", ["name"], "label")
+    assert distribution.concordance().isEmpty()
+    assert distribution.cumulative("n").isEmpty()
 
 
 def test_auc_limits_stay_narrow_when_scores_crowd(spark, scores):

@@ -5,7 +5,6 @@ import json
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pytest
 
 from auscult.catalog import equivalent_sql
 from auscult.clinical import CLINICAL_RANGES, FEATURES, LABEL_COLUMNS, MEASURES, SCORES, STANDARD_LABELS
@@ -23,7 +22,8 @@ def filled_records(records: pd.DataFrame) -> pd.DataFrame:
     labels = {column: dict(enumerate(sorted(texts))) for column, texts in STANDARD_LABELS.items()}
     for column, texts in labels.items():
         numbers[column] = records[column].map({text: float(code) for code, text in texts.items()})
-    filled = brute_force.chained_fill(numbers, CLINICAL_RANGES | {c: (0, len(texts) - 1) for c, texts in labels.items()})
+    code_ranges = {column: (0, len(texts) - 1) for column, texts in labels.items()}
+    filled = brute_force.chained_fill(numbers, CLINICAL_RANGES | code_ranges)
     decoded = {column: filled[column].round().map(texts) for column, texts in labels.items()}
     return filled.assign(**decoded, n_imputed=numbers.isna().sum(axis=1))
 

@@ -56,7 +56,8 @@ def test_chi_square_test(spark, data_dir, table):
 
 
 def test_chi_square_needs_two_labels_on_both_sides(spark):
-    rows = local_frame(spark, [("x", "x", None, 1), ("x", "y", None, 1), ("x", None, None, 0)], "a string, b string, c string, y int")
+    labels = [("x", "x", None, 1), ("x", "y", None, 1), ("x", None, None, 0)]
+    rows = local_frame(spark, labels, "a string, b string, c string, y int")
     tests = association.chi_square_tests(rows, {column: column for column in "abc"}, "y")
     assert sorted(map(tuple, tests.collect())) == [(name, n, *[None] * 5) for name, n in zip("abc", (3, 2, 0))]
 
