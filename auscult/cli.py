@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import sys
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +21,8 @@ from auscult.sources.sinks import write_parquet
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("auscult").setLevel(logging.WARNING if options["quiet"] else logging.INFO)
     job = jobs()[options["job"]]
     try:
         _deliver(job(build_session(options["master"]), **_arguments(job, options)), options["result"])
@@ -40,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--master", help="Spark master; by default that of spark-submit, else local[*]")
         command.add_argument("--result", help="write the returned table here as Parquet instead of showing its top")
+        command.add_argument("--quiet", action="store_true", help="log warnings and errors only")
     return parser
 
 

@@ -35,6 +35,7 @@ CLINICAL_RANGES = {
     "diastolic_bp": (40.0, 150.0),
 }
 MEASURES = tuple(CLINICAL_RANGES)
+PRESSURES = ("systolic_bp", "diastolic_bp")
 
 # The labels of each categorical column. A label's position is its model code.
 STANDARD_LABELS = {

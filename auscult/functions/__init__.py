@@ -1,6 +1 @@
-"""Row-level and aggregate expressions.
-
-Most functions here take and return Spark SQL expression text, for use in ``selectExpr``, ``where`` and
-``pyspark.sql.functions.expr``. Text reaches the JVM in one call however large the expression is, and
-compiles to the same generated code as the ``Column`` API.
-"""
+"""Column expressions for single rows and for aggregates, and the array arithmetic that tasks share."""

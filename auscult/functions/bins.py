@@ -1,10 +1,15 @@
 """Named intervals and evenly spaced grids."""
 
 import math
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from auscult.functions.sql import first_match, is_finite, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from auscult.functions.columns import ColumnOrName, column, first_match, is_finite, positive_part
 
 
 @dataclass(frozen=True)
@@ -24,13 +29,11 @@ class Bins:
         """Bins that cover all numbers."""
         return cls((-math.inf, *cuts, math.inf), labels, right_closed)
 
-    def label(self, value: str) -> str:
+    def label(self, value: ColumnOrName) -> Column:
         """The name of the value's interval; null for a missing value or one outside all intervals."""
-        before = "<=" if self.right_closed else "<"
-        cases = [(f"NOT {is_finite(value)}", "NULL")]
-        for edge, label in zip(self.edges, (None, *self.labels)):
-            cases.append((f"{value} {before} {literal(float(edge))}", literal(label)))
-        return first_match(cases)
+        value, before = column(value), operator.le if self.right_closed else operator.lt
+        cases = [(before(value, float(edge)), label) for edge, label in zip(self.edges, (None, *self.labels))]
+        return F.when(is_finite(value), first_match(cases))
 
 
 @dataclass(frozen=True)
@@ -46,24 +49,24 @@ class Grid:
     start: int = 0
     step: int = 1
 
-    def point(self, index: str) -> str:
+    def point(self, index: ColumnOrName) -> Column:
         """The point with the given index."""
-        return f"(({self.start} + {self.step} * ({index})) / {self.divisor}D)"
+        return (self.start + self.step * column(index)) / self.divisor
 
     def nearest(self, value: float) -> int:
         """The index of the point nearest to a number as it is written; the lower one on a tie."""
         position = (Fraction(str(value)) * self.divisor - self.start) / self.step
         return min(max(math.ceil(position - Fraction(1, 2)), 0), self.size - 1)
 
-    def last_up_to(self, value: str) -> str:
+    def last_up_to(self, value: ColumnOrName) -> Column:
         """The index of the last point that is at most the value; -1 if there is none."""
-        return self._last(value, "<=")
+        return self._last(column(value), operator.le)
 
-    def last_below(self, value: str) -> str:
+    def last_below(self, value: ColumnOrName) -> Column:
         """The index of the last point strictly below the value; -1 if there is none."""
-        return self._last(value, "<")
+        return self._last(column(value), operator.lt)
 
-    def _last(self, value: str, comparison: str) -> str:
-        nearest = f"rint(({value} * {self.divisor} - {self.start}) / {self.step})"
-        index = f"{nearest} - IF({self.point(nearest)} {comparison} {value}, 0, 1)"
-        return f"int(least(greatest({index}, -1), {self.size - 1}))"
+    def _last(self, value: Column, passed: Callable[[Column, Column], Column]) -> Column:
+        nearest = F.rint((value * self.divisor - self.start) / self.step)
+        n_passed = nearest + passed(self.point(nearest), value).cast("int")
+        return F.least(positive_part(n_passed), F.lit(self.size)).cast("int") - 1

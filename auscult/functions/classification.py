@@ -2,14 +2,18 @@
 
 from collections.abc import Mapping
 
-from auscult.functions.sql import clip, number, ratio
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from auscult.functions.columns import ColumnOrName, clip, column, percent, ratio
 
 # Probabilities are kept this far from 0 and 1 before a logarithm is taken.
 PROBABILITY_MARGIN = 2.0**-52
 
+CONFUSION_CELLS = ("tp", "fp", "tn", "fn")
 ERROR_TYPES = ("Correct", "False Positive", "False Negative")
 
-# Numerator and denominator of each rate, over the columns tp, fp, tn and fn.
+# Numerator and denominator of each rate, over the confusion cells.
 RATES = {
     "prevalence": ("tp + fn", "tp + fp + tn + fn"),
     "accuracy": ("tp + tn", "tp + fp + tn + fn"),
@@ -23,42 +27,64 @@ RATES = {
 }
 
 
-def confusion_counts(threshold: float, score: str = "score", label: str = "label") -> dict[str, str]:
-    """Aggregates tp, fp, tn and fn, calling scores at or above the threshold positive."""
-    flagged = f"{score} >= {number(threshold)}"
+def class_counts(label: ColumnOrName) -> dict[str, Column]:
+    """Aggregates for the number of rows ``n``, and those with label 1 (``pos``) and 0 (``neg``)."""
+    label = column(label)
+    return {"n": F.count("*"), "pos": F.count_if(label == 1), "neg": F.count_if(label == 0)}
+
+
+def confusion_counts(threshold: float, score: str = "score", label: str = "label") -> dict[str, Column]:
+    """Aggregates for the ``CONFUSION_CELLS``, calling scores at or above the threshold positive."""
+    flagged, diseased = F.col(score) >= threshold, F.col(label) == 1
     return {
-        "tp": f"count_if({flagged} AND {label} = 1)",
-        "fp": f"count_if({flagged} AND {label} = 0)",
-        "tn": f"count_if(NOT {flagged} AND {label} = 0)",
-        "fn": f"count_if(NOT {flagged} AND {label} = 1)",
+        "tp": F.count_if(flagged & diseased),
+        "fp": F.count_if(flagged & ~diseased),
+        "tn": F.count_if(~flagged & ~diseased),
+        "fn": F.count_if(~flagged & diseased),
     }
 
 
-def rates(*names: str, undefined: float | None = None) -> dict[str, str]:
-    """The named rates as fractions, over the columns tp, fp, tn and fn."""
-    return {name: ratio(*RATES[name], undefined) for name in names}
+def rate(name: str, undefined: float | None = None) -> Column:
+    """One of the ``RATES`` as a fraction."""
+    return ratio(*map(F.expr, RATES[name]), undefined)
+
+
+def rates(*names: str, undefined: float | None = None) -> dict[str, Column]:
+    """Several of the ``RATES`` as fractions, by name."""
+    return {name: rate(name, undefined) for name in names}
 
 
-def squared_error(score: str = "score", label: str = "label") -> str:
+def percentages(*names: str, undefined: float | None = None) -> dict[str, Column]:
+    """Several of the ``RATES`` in percent, each named ``<rate>_pct``."""
+    return {f"{name}_pct": percent(*map(F.expr, RATES[name]), undefined) for name in names}
+
+
+def squared_error(score: str = "score", label: str = "label") -> Column:
     """A row's share of the Brier score."""
-    return f"(({score} - {label}) * ({score} - {label}))"
+    error = F.col(score) - F.col(label)
+    return error * error
+
+
+def summed_squared_error(score: Column, n_diseased: Column, n_healthy: Column) -> Column:
+    """The sum of :func:`squared_error` over some rows that share one score."""
+    return n_diseased * (1 - score) ** 2 + n_healthy * score**2
 
 
-def log_loss(score: str = "score", label: str = "label") -> str:
+def log_loss(score: str = "score", label: str = "label") -> Column:
     """Minus the logarithm of the probability given to the true outcome; always finite."""
-    given = f"IF({label} = 1, {score}, 1 - {score})"
-    return f"(-ln({clip(given, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)}))"
+    given = F.when(F.col(label) == 1, F.col(score)).otherwise(1 - F.col(score))
+    return -F.ln(clip(given, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
 
 
-def error_conditions(threshold: float, score: str = "score", label: str = "label") -> dict[str, str]:
+def error_conditions(threshold: float, score: str = "score", label: str = "label") -> dict[str, Column]:
     """For each of the ``ERROR_TYPES``, whether the call at the threshold is of that type."""
-    call = f"int({score} >= {number(threshold)})"
-    return dict(zip(ERROR_TYPES, (f"{call} = {label}", f"{call} > {label}", f"{call} < {label}")))
+    call, outcome = (F.col(score) >= threshold).cast("int"), F.col(label)
+    return dict(zip(ERROR_TYPES, (call == outcome, call > outcome, call < outcome)))
 
 
-def net_benefit(true_share: str, false_share: str, threshold: str) -> str:
+def net_benefit(true_share: Column, false_share: Column, threshold: Column) -> Column:
     """True positives less false positives, the latter weighted by the odds of the threshold."""
-    return f"IF({threshold} < 1, {true_share} - ({false_share}) * {threshold} / (1 - {threshold}), 0D)"
+    return F.when(threshold < 1, true_share - ratio(false_share * threshold, 1 - threshold)).otherwise(0.0)
 
 
 def balancing_weights(class_sizes: Mapping[int, int]) -> dict[int, float]:

@@ -65,15 +65,14 @@ def normal_quantile(levels: np.ndarray) -> np.ndarray:
     return np.where(near >= 0, central, tail)
 
 
-def p_value(tail: Callable[..., float], *arguments: str) -> Column:
+def p_value(tail: Callable[..., float], *arguments: Column | str) -> Column:
     """A tail probability per row: null if an argument is null, and 0 below ``SMALLEST_P_VALUE``."""
 
     def evaluate(rows: pa.Array) -> pa.Array:
         tails = [None if None in row else tail(*row) for row in rows.to_pylist()]
         return pa.array([0.0 if p is not None and p < SMALLEST_P_VALUE else p for p in tails], pa.float64())
 
-    doubles = ", ".join(f"double({argument})" for argument in arguments)
-    return F.arrow_udf(evaluate, "double")(F.expr(f"array({doubles})"))
+    return F.arrow_udf(evaluate, "double")(F.array(*arguments).cast("array<double>"))
 
 
 def normal_two_sided(z: float) -> float:

@@ -1,8 +1,11 @@
 """Patient groups. Exploration, fairness and calibration reports each cut age in their own way."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from auscult.clinical import STANDARD_LABELS
 from auscult.functions.bins import Bins
-from auscult.functions.sql import decode, finite, first_match, is_finite, literal, one_of
+from auscult.functions.columns import decode, finite, is_finite
 
 OVERALL = "All"
 
@@ -28,36 +31,40 @@ CHOLESTEROL_CATEGORIES = ("Normal (<200)", "Borderline (200-239)", "High (≥240
 GLUCOSE_CATEGORIES = ("Normal (<100)", "Prediabetes (100-125)", "Diabetes (≥126)")
 
 
-def standard_label(column: str) -> str:
+def standard_label(name: str) -> Column:
     """The label behind the model code in one of the categorical columns."""
-    return decode(column, STANDARD_LABELS[column])
+    return decode(name, STANDARD_LABELS[name])
+
+
+def label_conditions(name: str) -> dict[str, Column]:
+    """For each standard label of a categorical column, whether a row has its model code."""
+    return {label: F.col(name) == code for code, label in enumerate(STANDARD_LABELS[name])}
 
 
-def pressure_category(systolic: str, diastolic: str, labels: tuple[str, ...] = PRESSURE_CATEGORIES) -> str:
+def if_standard(name: str) -> Column:
+    """The text of a label column if it is one of its standard labels, else null."""
+    text = F.col(name)
+    return F.when(text.isin(*STANDARD_LABELS[name]), text)
+
+
+def pressure_category(systolic: str, diastolic: str, labels: tuple[str, ...] = PRESSURE_CATEGORIES) -> Column:
     """The first of four categories that a reading meets. A missing pressure meets no condition."""
     high, low = finite(systolic), finite(diastolic)
-    conditions = (
-        f"{high} < 120 AND {low} < 80",
-        f"{high} < 130 AND {low} < 80",
-        f"({high} >= 130 AND {high} < 140) OR ({low} >= 80 AND {low} < 90)",
+    normal, elevated, first_stage, second_stage = labels
+    return (
+        F.when((high < 120) & (low < 80), normal)
+        .when((high < 130) & (low < 80), elevated)
+        .when(((high >= 130) & (high < 140)) | ((low >= 80) & (low < 90)), first_stage)
+        .otherwise(second_stage)
     )
-    return first_match(zip(conditions, map(literal, labels)), literal(labels[-1]))
 
 
-def measured_pressure_category(
-    systolic: str, diastolic: str, labels: tuple[str, ...] = PRESSURE_CATEGORIES
-) -> str:
+def measured_pressure_category(systolic: str, diastolic: str, labels: tuple[str, ...] = PRESSURE_CATEGORIES) -> Column:
     """Like :func:`pressure_category`, but null unless both pressures were measured."""
-    measured = f"{is_finite(systolic)} AND {is_finite(diastolic)}"
-    return f"IF({measured}, {pressure_category(systolic, diastolic, labels)}, NULL)"
-
-
-def if_standard(column: str) -> str:
-    """The text of a label column if it is one of its standard labels, else null."""
-    return f"IF({one_of(column, STANDARD_LABELS[column])}, {column}, NULL)"
+    return F.when(is_finite(systolic) & is_finite(diastolic), pressure_category(systolic, diastolic, labels))
 
 
-def with_overall(group: str) -> str:
+def with_overall(group: Column) -> Column:
     """A generator that puts each row into the ``OVERALL`` group and, if it has one, into its own."""
-    overall = literal(OVERALL)
-    return f"explode(IF({group} IS NULL, array({overall}), array({overall}, {group})))"
+    overall = F.lit(OVERALL)
+    return F.explode(F.when(group.isNull(), F.array(overall)).otherwise(F.array(overall, group)))

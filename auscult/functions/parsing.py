@@ -2,46 +2,48 @@
 
 from collections.abc import Sequence
 
-from auscult.functions.sql import literal, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-_STRICT_JSON += "'columnNameOfCorruptRecord', 'damage')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def decimal_number(text: str) -> str:
+def decimal_number(text: Column) -> Column:
     """The value of a decimal number with optional spaces around it, else null.
 
     A plain cast would also accept ``NaN``, ``0x1p3`` and ``12f``. A huge exponent gives infinity.
     """
-    return f"IF({text} RLIKE {literal(_DECIMAL_NUMBER)}, try_cast({text} AS double), NULL)"
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def split_fields(line: str, separator: str) -> str:
+def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line, still in their quotes. Separators between double quotes don't count."""
     field = f'((?:[^"{separator}]++|"[^"]*+"|")*+){separator}'
-    respecting_quotes = f"regexp_extract_all({line} || {literal(separator)}, {literal(field)}, 1)"
-    return f"""IF(contains({line}, '"'), {respecting_quotes}, split({line}, {literal(separator)}))"""
+    respecting_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, separator))
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """A field without its enclosing double quotes, doubled inner quotes made single."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+    quote = F.lit('"')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), quote)
+    return F.when(F.startswith(field, quote) & F.endswith(field, quote), inner).otherwise(field)
 
 
-def json_envelope(text: str, keys: Sequence[str]) -> str:
+def json_envelope(text: Column, keys: Sequence[str]) -> Column:
     """Parse JSON text into a struct whose ``body`` holds the raw text of the wanted top-level keys.
 
     Spark stops reading after the first JSON value. The text is therefore wrapped in an object that
     ends with the text's own hash, which is only reached if nothing trails the value.
     """
-    wrapped = f"""concat('{{"body":', {text}, ',"seal":', string(hash({text})), '}}')"""
-    body = ", ".join(f"{quoted(key)}: string" for key in keys)
-    schema = f"body struct<{body}>, seal int, damage string"
-    return f"from_json({wrapped}, {literal(schema)}, {_STRICT_JSON})"
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), F.hash(text).cast("string"), F.lit("}"))
+    body = StructType([StructField(key, StringType()) for key in keys])
+    schema = StructType().add("body", body).add("seal", "integer").add("damage", "string")
+    return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
-def is_json_object(envelope: str, text: str) -> str:
+def is_json_object(envelope: Column, text: Column) -> Column:
     """Whether the text behind a :func:`json_envelope` was exactly one valid JSON object."""
-    return f"({envelope}.body IS NOT NULL AND {envelope}.damage IS NULL AND {envelope}.seal <=> hash({text}))"
+    return envelope["body"].isNotNull() & envelope["damage"].isNull() & envelope["seal"].eqNullSafe(F.hash(text))

@@ -1,10 +1,16 @@
 """Repairs for readings that were typed with a digit too many or too few, or in another unit."""
 
+import math
 import sys
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from auscult.clinical import DAYS_PER_YEAR
-from auscult.functions.sql import any_of, first_match, literal, within
+from auscult.functions.columns import first_match
+
+ANY_POSITIVE = (math.ulp(0.0), sys.float_info.max)
 
 
 @dataclass(frozen=True)
@@ -13,34 +19,33 @@ class Rescale:
 
     low: float
     high: float
-    times: int = 1
-    over: int = 1
+    times: float = 1.0
+    over: float = 1.0
 
 
 @dataclass(frozen=True)
 class UnitRepair:
-    """How one raw reading becomes a measure: rescaled, kept as it is, or given up as null."""
+    """How a raw column, counted ``per_unit``, becomes a measure: rescaled, kept as it is, or given up as null."""
 
-    reading: str
+    source: str
     rescales: tuple[Rescale, ...] = ()
-    kept: tuple[float, float] = (sys.float_info.min, sys.float_info.max)
+    kept: tuple[float, float] = ANY_POSITIVE
+    per_unit: float = 1.0
 
-    def is_rescaled(self) -> str:
-        """Whether one of the rescaling rules applies to the reading."""
-        return any_of(within(self.reading, rule.low, rule.high) for rule in self.rescales)
+    def reading(self) -> Column:
+        """The raw reading in the unit of the measure."""
+        return F.col(self.source) / self.per_unit
 
-    def repaired(self) -> str:
-        """The reading in its proper unit, not yet checked against the clinical range."""
-        cases = [
-            (within(self.reading, rule.low, rule.high), f"{self.reading} * {rule.times}D / {rule.over}D")
-            for rule in self.rescales
-        ]
-        return first_match([*cases, (within(self.reading, *self.kept), f"double({self.reading})")])
+    def rescaled(self) -> Column:
+        """The reading with its decimal point moved; null if no rescaling rule applies."""
+        reading = self.reading()
+        cases = ((reading.between(rule.low, rule.high), reading * rule.times / rule.over) for rule in self.rescales)
+        return first_match(cases)
 
 
 # The readings that can be trusted after moving the decimal point, for each measure.
 REPAIRS = {
-    "age_years": UnitRepair(f"(age / {literal(DAYS_PER_YEAR)})"),
+    "age_years": UnitRepair("age", per_unit=DAYS_PER_YEAR),
     "height": UnitRepair("height", (Rescale(1, 2.5, times=100), Rescale(1000, 2500, over=10))),
     "weight": UnitRepair("weight", (Rescale(400, 3000, over=10),)),
     "systolic_bp": UnitRepair("ap_hi", (Rescale(7, 9, times=10), Rescale(700, 2500, over=10)), kept=(10, 299)),

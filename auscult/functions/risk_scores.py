@@ -1,7 +1,10 @@
 """The engineered risk scores, before scaling, over the columns of a decoded patient record."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from auscult.clinical import CHOLESTEROL_MG_DL, GLUCOSE_MG_DL
-from auscult.functions.sql import finite, first_match, literal, recode
+from auscult.functions.columns import finite, first_match, positive_part, ratio, recode, sum_of
 
 Steps = tuple[tuple[float, ...], tuple[float, ...]]
 
@@ -30,55 +33,67 @@ HABIT_POINTS = {
 }
 
 
-def body_mass_index(weight: str = "weight", height: str = "height") -> str:
+def body_mass_index() -> Column:
     """Kilograms per square metre from kg and cm; null unless both are finite and height is positive."""
-    metres = f"({finite(height)} / 100)"
-    return f"IF({height} > 0, try_divide({finite(weight)}, {metres} * {metres}), NULL)"
+    metres = finite("height") / 100
+    return F.when(F.col("height") > 0, ratio(finite("weight"), metres * metres))
+
+
+def laboratory_values() -> dict[str, Column]:
+    """The typical cholesterol and glucose concentration of a patient's levels."""
+    return {
+        "cholesterol_mg_dl": recode("cholesterol_level", CHOLESTEROL_MG_DL),
+        "glucose_mg_dl": recode("glucose_level", GLUCOSE_MG_DL),
+    }
 
 
-def step_risk(value: str, steps: Steps) -> str:
+def step_risk(value: Column, steps: Steps) -> Column:
     """The factor of the first step whose upper bound lies above the value."""
     bounds, factors = steps
-    cases = ((f"{value} < {bound}", literal(factor)) for bound, factor in zip(bounds, factors))
-    return first_match(cases, literal(factors[-1]))
+    return first_match(((value < bound, factor) for bound, factor in zip(bounds, factors)), factors[-1])
 
 
-def age_risk(age: str = "age_years") -> str:
+def age_risk() -> Column:
     """Risk by decade, growing exponentially from 50 and quadratically on top of that from 60."""
-    exponential = f"IF({age} >= 50, exp(0.035D * ({age} - 50)) - 1, 0)"
-    quadratic = f"IF({age} >= 60, ({age} - 60) * ({age} - 60) / 100, 0)"
-    return f"({step_risk(age, AGE_STEPS)} + {exponential} + {quadratic})"
+    age = F.col("age_years")
+    exponential = F.when(age >= 50, F.exp(0.035 * (age - 50)) - 1).otherwise(0)
+    quadratic = F.when(age >= 60, (age - 60) ** 2 / 100).otherwise(0)
+    return step_risk(age, AGE_STEPS) + exponential + quadratic
 
 
-def pressure_by_age(pressure: str, steps: Steps) -> str:
-    """The risk of a blood pressure, multiplied by that of the patient's age."""
-    return f"({step_risk(pressure, steps)} * {age_risk()})"
+def pressure_age_risks() -> dict[str, Column]:
+    """The risk of each blood pressure, multiplied by that of the patient's age."""
+    by_age = age_risk()
+    return {
+        "systolic_age_risk": step_risk(F.col("systolic_bp"), SYSTOLIC_STEPS) * by_age,
+        "diastolic_age_risk": step_risk(F.col("diastolic_bp"), DIASTOLIC_STEPS) * by_age,
+    }
 
 
-def metabolic_burden() -> str:
+def metabolic_burden() -> Column:
     """A smooth sum of how far weight, pressures, blood values and age exceed their healthy levels."""
+    blood = laboratory_values()
     excesses = (
-        "0.04D * (bmi - 25)",
-        "0.019D * (systolic_bp - 120)",
-        "0.038D * abs(diastolic_bp - 75)",
-        f"0.005D * ({recode('cholesterol_level', CHOLESTEROL_MG_DL)} - 180)",
-        f"0.007D * ({recode('glucose_level', GLUCOSE_MG_DL)} - 100)",
-        "0.02D * (age_years - 50)",
+        0.04 * (F.col("bmi") - 25),
+        0.019 * (F.col("systolic_bp") - 120),
+        0.038 * F.abs(F.col("diastolic_bp") - 75),
+        0.005 * (blood["cholesterol_mg_dl"] - 180),
+        0.007 * (blood["glucose_mg_dl"] - 100),
+        0.02 * (F.col("age_years") - 50),
     )
-    return "(" + " + ".join(_softplus(f"greatest({excess}, 0)") for excess in excesses) + ")"
+    return sum_of(_softplus(positive_part(excess)) for excess in excesses)
 
 
-def additive_risk(with_habits: bool = True) -> str:
+def additive_risk(with_habits: bool = True) -> Column:
     """Points for measures above their healthy limits, for blood values and, optionally, for habits."""
-    terms = [
-        f"{literal(points)} * greatest({column} - {limit}, 0) / {unit}"
-        for column, (limit, unit, points) in EXCESS_POINTS.items()
+    for_measures = [
+        points * positive_part(F.col(name) - limit) / unit for name, (limit, unit, points) in EXCESS_POINTS.items()
     ]
     label_points = LABEL_POINTS | HABIT_POINTS if with_habits else LABEL_POINTS
-    terms += [recode(column, points, otherwise) for column, (points, otherwise) in label_points.items()]
-    return "(" + " + ".join(terms) + ")"
+    for_labels = [recode(name, points, otherwise) for name, (points, otherwise) in label_points.items()]
+    return sum_of(for_measures + for_labels)
 
 
-def _softplus(value: str) -> str:
+def _softplus(value: Column) -> Column:
     """ln(1 + e^x), which equals x in double precision long before e^x overflows."""
-    return f"IF({value} > 700, {value}, ln(1 + exp({value})))"
+    return F.when(value > 700, value).otherwise(F.ln(1 + F.exp(value)))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import SEED
 from auscult.functions.classification import balancing_weights
-from auscult.functions.sql import quoted, recode
-from auscult.operators.frames import concurrently
+from auscult.functions.columns import column, recode
+from auscult.operators.execution import concurrently
 from auscult.operators.splitting import Split
 
 
@@ -46,8 +46,8 @@ def fit_random_forests(
     def fit(parts: Sequence) -> RandomForestModel:
         rows = _with_vector(split.only(*parts), features).select(
             F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
-            F.expr("double(target)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            F.expr(recode("target", balancing_weights(split.class_sizes(*parts)))).alias("weight"),
+            F.col("target").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            recode("target", balancing_weights(split.class_sizes(*parts))).alias("weight"),
         )
         learner = RandomForestClassifier(
             weightCol="weight",
@@ -66,5 +66,4 @@ def fit_random_forests(
 
 
 def _with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({quoted(feature)})" for feature in features)
-    return frame.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return frame.withColumn("features", array_to_vector(F.array(*map(column, features)).cast("array<double>")))

@@ -1,97 +1,53 @@
-"""How features relate to each other and to the outcome: fits, correlations, tests and effect sizes."""
+"""How features relate to the outcome: significance tests and effect sizes."""
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.arrays import to_matrix
 from auscult.functions.bins import Bins
+from auscult.functions.classification import class_counts
+from auscult.functions.columns import aliased, finite, positive_part, ratio, varies, whole_quotient
 from auscult.functions.distributions import chi_square_upper, correlation_two_sided, normal_two_sided, p_value
-from auscult.functions.sql import all_of, finite, is_finite, literal, quoted, ratio, rows_of
 from auscult.operators.distribution import Distribution
-from auscult.operators.frames import (
-    aggregate,
-    aggregate_per,
-    assign,
-    by_factor,
-    collect_summary,
-    complete,
-    local_frame,
-    partition_count,
-    select,
-)
+from auscult.operators.reshaping import aggregate_per, by_factor, complete
 
 # Conventional names for the size of Cliff's delta and of Cramér's V, and marks of significance.
 DOMINANCE_EFFECTS = Bins.cut_at((0.147, 0.33, 0.474), ("negligible", "small", "medium", "large"))
 ASSOCIATION_EFFECTS = Bins.cut_at((0.1, 0.3, 0.5), ("Negligible", "Small", "Medium", "Large"))
 SIGNIFICANCE_STARS = Bins.cut_at((0.001, 0.01, 0.05), ("***", "**", "*", ""))
 
-# A feature is a combination of the others if no more than this share of its sum of squares is left.
-COLLINEAR = 1e-12
-
-# How many triangular factors one task merges.
-FACTORS_PER_TASK = 256
-
-
-def pair_moments(
-    frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), with_diagonal: bool = False
-) -> DataFrame:
-    """Per group and ordered pair of columns: the line of y on x and Pearson's r where both are finite.
-
-    Each unordered pair is aggregated once and then reported in both directions.
-    """
-    pairs = [*combinations(columns, 2), *(zip(columns, columns) if with_diagonal else ())]
-    values = select(frame, *keys, **{column: finite(quoted(column)) for column in columns})
-    points = values.selectExpr(
-        *keys, rows_of({"a_name": literal(a), "b_name": literal(b), "a": quoted(a), "b": quoted(b)} for a, b in pairs)
-    )
-    moments = aggregate(
-        points.where("a IS NOT NULL AND b IS NOT NULL"),
-        [*keys, "a_name", "b_name"],
-        n_rows="count(*)",
-        covariance="covar_pop(a, b)",
-        **{f"{side}_mean": f"avg({side})" for side in "ab"},
-        **{f"{side}_variance": f"IF(min({side}) < max({side}), var_pop({side}), NULL)" for side in "ab"},
-    )
-    directions = rows_of(
-        {
-            "x_feature": f"{x}_name",
-            "y_feature": f"{y}_name",
-            "slope": ratio("covariance", f"{x}_variance"),
-            "intercept": f"{y}_mean - {x}_mean * {ratio('covariance', f'{x}_variance')}",
-            "pearson_r": ratio("covariance", "sqrt(a_variance * b_variance)"),
-            "mirrored": literal(x == "b"),
-        }
-        for x, y in ("ab", "ba")
-    )
-    both_ways = moments.selectExpr(*keys, "n_rows", directions).where("NOT mirrored OR x_feature != y_feature")
-    return assign(both_ways, pearson_r="IF(x_feature = y_feature, signum(pearson_r), pearson_r)").drop("mirrored")
-
 
 def rank_sum_tests(frame: DataFrame, columns: Sequence[str], label: str, min_class_size: int = 5) -> DataFrame:
     """The Mann-Whitney test and Cliff's delta of the healthy against the diseased, for each ``feature``."""
-    ranked = aggregate(
-        Distribution.of_columns(frame, columns, label).cumulative("pos", "neg"),
-        ["feature"],
-        n_healthy="sum(neg)",
-        n_disease="sum(pos)",
-        median_healthy=_class_median("neg"),
-        median_disease=_class_median("pos"),
-        u_statistic="sum(neg * (pos_below + pos / 2))",
-        rank_scatter=_rank_scatter("sum(n)", f"sum({_cube('n')})"),
-    ).where(f"least(n_healthy, n_disease) >= {min_class_size}")
-    pairs, size = "(double(n_healthy) * n_disease)", "(n_healthy + n_disease)"
-    z = ratio(f"abs(u_statistic - {pairs} / 2) - 0.5D", f"sqrt({pairs} / {size} / ({size} - 1) * rank_scatter)", 0)
-    tested = ranked.withColumn("p_value", p_value(normal_two_sided, z)).drop("rank_scatter")
-    return assign(
-        assign(tested, cliffs_delta=f"(2 * u_statistic - {pairs}) / {pairs}"),
-        effect=DOMINANCE_EFFECTS.label("abs(cliffs_delta)"),
-        effect_rank="row_number() OVER (ORDER BY abs(cliffs_delta) DESC, feature)",
-        stars=SIGNIFICANCE_STARS.label("p_value"),
+    ranked = (
+        Distribution.of_columns(frame, columns, label)
+        .cumulative("pos", "neg")
+        .groupBy("feature")
+        .agg(
+            F.sum("neg").alias("n_healthy"),
+            F.sum("pos").alias("n_disease"),
+            _class_median("neg").alias("median_healthy"),
+            _class_median("pos").alias("median_disease"),
+            F.sum(F.col("neg") * (F.col("pos_below") + F.col("pos") / 2)).alias("u_statistic"),
+            _rank_scatter(F.sum("n"), F.sum(_cube(F.col("n")))).alias("rank_scatter"),
+        )
+        .where(F.least("n_healthy", "n_disease") >= min_class_size)
+    )
+    healthy, diseased, u = F.col("n_healthy").cast("double"), F.col("n_disease"), F.col("u_statistic")
+    pairs, size = healthy * diseased, healthy + diseased
+    z = ratio(F.abs(u - pairs / 2) - 0.5, F.sqrt(pairs / size / (size - 1) * F.col("rank_scatter")), undefined=0)
+    strength = F.abs("cliffs_delta")
+    return (
+        ranked.withColumns({"p_value": p_value(normal_two_sided, z), "cliffs_delta": (2 * u - pairs) / pairs})
+        .withColumns(
+            {
+                "effect": DOMINANCE_EFFECTS.label(strength),
+                "effect_rank": F.row_number().over(Window.orderBy(strength.desc(), "feature")),
+                "stars": SIGNIFICANCE_STARS.label("p_value"),
+            }
+        )
+        .drop("rank_scatter")
     )
 
 
@@ -100,121 +56,89 @@ def class_separation(frame: DataFrame, columns: Sequence[str], label: str) -> Da
 
     ``cohens_d`` averages the two class variances plainly; ``pooled_d`` weights them by class size.
     """
-    moments = {column: {} for column in columns}
-    for column in columns:
-        for side, code in (("pos", 1), ("neg", 0)):
-            value = f"IF({label} = {code}, {finite(quoted(column))}, NULL)"
-            scatter = f"IF(min({value}) < max({value}), var_pop({value}) * count({value}), 0)"
-            moments[column] |= {f"{side}_mean": f"avg({value})", f"{side}_scatter": scatter}
-    ranks = Distribution.of_columns(frame, columns, label).concordance(n_rows="n", tie_cubes=_cube("n"))
-    summary = ranks.join(aggregate_per(frame, "feature", moments), "feature")
-
-    rank_scatter, pairs = _rank_scatter("n_rows", "tie_cubes"), "(double(pos) * neg)"
-    gap, balance = f"IF({rank_scatter} > 0, pos_mean - neg_mean, 0)", f"({pairs} / n_rows)"
-    variances = f"{ratio('pos_scatter', 'pos - 1')} + {ratio('neg_scatter', 'neg - 1')}"
-    return select(
-        summary,
+    ranks = Distribution.of_columns(frame, columns, label).concordance(n_rows=F.col("n"), tie_cubes=_cube(F.col("n")))
+    moments = aggregate_per(frame, "feature", {name: _class_moments(finite(name), F.col(label)) for name in columns})
+
+    size, pos, neg = F.col("n_rows"), F.col("pos").cast("double"), F.col("neg")
+    balance, rank_scatter = pos * neg / size, _rank_scatter(size, F.col("tie_cubes"))
+    gap = F.when(rank_scatter > 0, F.col("pos_mean") - F.col("neg_mean")).otherwise(0.0)
+    scatter_within = F.col("pos_scatter") + F.col("neg_scatter")
+    mean_variance = (ratio("pos_scatter", pos - 1) + ratio("neg_scatter", neg - 1)) / 2
+    return ranks.join(moments, "feature").select(
         "feature",
         "n_rows",
-        cohens_d=ratio(gap, f"sqrt(({variances}) / 2)"),
-        pooled_d=ratio(gap, f"sqrt({ratio('pos_scatter + neg_scatter', 'n_rows - 2')})"),
-        auc="auc",
-        spearman_r=ratio(f"concordant - {pairs} / 2", f"sqrt({rank_scatter} * {balance})"),
-        point_biserial_r=ratio(
-            f"{gap} * sqrt({balance})", f"sqrt(pos_scatter + neg_scatter + {balance} * pow({gap}, 2))"
-        ),
+        ratio(gap, F.sqrt(mean_variance)).alias("cohens_d"),
+        ratio(gap, F.sqrt(ratio(scatter_within, size - 2))).alias("pooled_d"),
+        "auc",
+        ratio(F.col("concordant") - pos * neg / 2, F.sqrt(rank_scatter * balance)).alias("spearman_r"),
+        ratio(gap * F.sqrt(balance), F.sqrt(scatter_within + balance * gap**2)).alias("point_biserial_r"),
     )
 
 
 def with_correlation_test(frame: DataFrame, correlation: str, size: str = "n_rows") -> DataFrame:
     """Add the ``p_value`` of the two-sided t test of a correlation."""
-    dof = f"IF({size} > 2, {size} - 2, NULL)"
+    dof = F.when(F.col(size) > 2, F.col(size) - 2)
     return frame.withColumn("p_value", p_value(correlation_two_sided, correlation, dof))
 
 
-def chi_square_tests(frame: DataFrame, categories: Mapping[str, str], label: str) -> DataFrame:
+def chi_square_tests(frame: DataFrame, categories: Mapping[str, Column], label: Column) -> DataFrame:
     """Pearson's test and Cramér's V of each named categorical expression against a 0/1 outcome.
 
     A two-by-two table gets Yates's correction in the test, but not in the effect size.
     """
-    labelled = by_factor(assign(frame, label=label).where("label IN (0, 1)"), categories, ["label"])
-    rows = aggregate(labelled, ["factor", "group_name"], n="count(*)", pos="sum(label)")
-    overall_rate = "sum(pos) OVER (PARTITION BY factor) / sum(n) OVER (PARTITION BY factor)"
-    deviation, variance = "abs(pos - n * rate)", "n * rate * (1 - rate)"
-    sums = aggregate(
-        select(rows, "factor AS feature", "n", "pos", rate=overall_rate),
-        ["feature"],
-        n_rows="sum(n)",
-        dof="IF(count(*) > 1 AND max(rate * (1 - rate)) > 0, int(count(*)) - 1, NULL)",
-        plain=f"IF(count(*) > 1, sum({ratio(f'pow({deviation}, 2)', variance)}), NULL)",
-        corrected=f"sum({ratio(f'pow(greatest({deviation} - 0.5D, 0), 2)', variance)})",
+    factor = Window.partitionBy("factor")
+    crosstabs = (
+        by_factor(frame.withColumn("label", label).where("label IN (0, 1)"), categories, ["label"])
+        .groupBy("factor", "group_name")
+        .agg(*aliased(class_counts("label")))
+        .withColumn("rate", F.sum("pos").over(factor) / F.sum("n").over(factor))
+    )
+    expected = F.col("n") * F.col("rate")
+    deviation, variance = F.abs(F.col("pos") - expected), expected * (1 - F.col("rate"))
+    testable = (F.count("*") > 1) & (F.max(variance) > 0)
+    sums = crosstabs.groupBy(F.col("factor").alias("feature")).agg(
+        F.sum("n").alias("n_rows"),
+        F.when(testable, F.count("*") - 1).cast("int").alias("dof"),
+        F.when(testable, F.sum(ratio(deviation**2, variance))).alias("plain"),
+        F.sum(ratio(positive_part(deviation - 0.5) ** 2, variance)).alias("corrected"),
+    )
+    chi2 = F.when(F.col("dof") == 1, F.col("corrected")).otherwise(F.col("plain"))
+    cramers_v = F.sqrt(ratio("plain", "n_rows"))
+    return complete(sums, {"feature": list(categories)}, zero=["n_rows"]).select(
+        "feature",
+        "n_rows",
+        "dof",
+        chi2.alias("chi2"),
+        p_value(chi_square_upper, chi2, "dof").alias("p_value"),
+        cramers_v.alias("cramers_v"),
+        ASSOCIATION_EFFECTS.label(cramers_v).alias("effect"),
     )
-    tested = assign(
-        complete(sums, {"feature": list(categories)}, zero=["n_rows"]),
-        chi2="IF(dof = 1, corrected, plain)",
-        cramers_v=f"sqrt({ratio('plain', 'n_rows')})",
-    ).withColumn("p_value", p_value(chi_square_upper, "chi2", "dof"))
-    effect = ASSOCIATION_EFFECTS.label("cramers_v")
-    return select(tested, "feature", "n_rows", "dof", "chi2", "p_value", "cramers_v", effect=effect)
-
-
-def variance_inflation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's uncentred variance inflation factor, over the rows where all columns are finite.
-
-    The regressions are solved on the triangular factor of the table. Unlike sums of squares, it keeps
-    enough precision to tell near from exact collinearity.
-    """
-    names = [quoted(column) for column in columns]
-    n_rows, factor = _triangular_factor(frame.where(all_of(map(is_finite, names))), names)
-    norms = np.linalg.norm(factor, axis=0)
-    unit = factor / np.where(norms > 0, norms, 1)
-
-    def inflation(index: int) -> float | None:
-        others, own = np.delete(unit, index, axis=1), unit[:, index]
-        unexplained = float(np.sum((own - others @ np.linalg.lstsq(others, own, rcond=1e-12)[0]) ** 2))
-        return max(1 / unexplained, 1.0) if unexplained > COLLINEAR else None
-
-    rows = [(column, n_rows, inflation(index)) for index, column in enumerate(columns)]
-    return local_frame(frame.sparkSession, rows, "feature string, n_rows bigint, vif double")
 
 
-def _triangular_factor(frame: DataFrame, values: Sequence[str]) -> tuple[int, np.ndarray]:
-    """The number of rows and the R of their QR decomposition (tall-skinny QR).
+def _class_moments(value: Column, label: Column) -> dict[str, Column]:
+    """Aggregates for each class's mean and its scatter, the sum of squared deviations."""
+    moments = {}
+    for side, code in (("pos", 1), ("neg", 0)):
+        own = F.when(label == code, value)
+        moments[f"{side}_mean"] = F.avg(own)
+        moments[f"{side}_scatter"] = F.when(varies(own), F.var_pop(own) * F.count(own)).otherwise(0.0)
+    return moments
 
-    A factor stands in for the rows behind it, so the factors of many tasks are merged by decomposing again.
-    """
 
-    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, factor = 0, np.empty((0, len(values)))
-        for batch in batches:
-            matrix = to_matrix(batch.columns)
-            size, factor = size + matrix[0].sum(), np.linalg.qr(np.vstack([factor, matrix[1:].T]), mode="r")
-        yield pa.record_batch([size * (np.arange(len(factor)) == 0).astype(float), *factor.T], list(inputs))
-
-    inputs = {"size": "1D", **{f"value_{index}": f"double({value})" for index, value in enumerate(values)}}
-    rows = select(frame, **inputs)
-    factors, n_tasks = rows.mapInArrow(decompose, rows.schema), partition_count(rows)
-    while n_tasks > FACTORS_PER_TASK:
-        n_tasks = math.ceil(n_tasks / FACTORS_PER_TASK)
-        gathered = assign(factors, task="spark_partition_id()").repartitionById(n_tasks, "task").drop("task")
-        factors = gathered.mapInArrow(decompose, rows.schema)
-    stacked = np.array(collect_summary(factors) or [[0.0] * len(inputs)])
-    return int(stacked[:, 0].sum()), np.linalg.qr(stacked[:, 1:], mode="r")
-
-
-def _class_median(tally: str) -> str:
+def _class_median(tally: str) -> Column:
     """Aggregate over a cumulative distribution: the median of the rows that one tally counts."""
+    occurs, below, total = F.col(tally) > 0, F.col(f"{tally}_below"), F.col(f"{tally}_total")
     low, high = (
-        f"max(IF({tally} > 0 AND {tally}_below <= {rank}, value, NULL))"
-        for rank in (f"({tally}_total - 1) DIV 2", f"{tally}_total DIV 2")
+        F.max(F.when(occurs & (below <= whole_quotient(doubled_rank, 2)), F.col("value")))
+        for doubled_rank in (total - 1, total)
     )
-    return f"({low} + ({high} - {low}) / 2)"
+    return low + (high - low) / 2
 
 
-def _cube(count: str) -> str:
-    return f"(double({count}) * {count} * {count})"
+def _cube(count: Column) -> Column:
+    return count.cast("double") * count * count
 
 
-def _rank_scatter(size: str, tie_cubes: str) -> str:
+def _rank_scatter(size: Column, tie_cubes: Column) -> Column:
     """The sum of squared deviations of mid-ranks, from the number of rows and the summed cubes of the ties' sizes."""
-    return f"(({_cube(size)} - {tie_cubes}) / 12)"
+    return (_cube(size) - tie_cubes) / 12

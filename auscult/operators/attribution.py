@@ -4,14 +4,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from auscult.functions.arrays import to_matrix
-from auscult.functions.sql import is_finite, literal, quoted, rows_of
+from auscult.functions.columns import aliased, column, is_finite, number, positive_part, ratio, rows_of, sum_of
 from auscult.models.logistic import LogisticModel
 from auscult.models.package import ModelPackage
-from auscult.operators.frames import aggregate, aggregate_per, assign, select
 from auscult.operators.histograms import rank_bins
+from auscult.operators.reshaping import aggregate_per
 
 
 def tree_contributions(frame: DataFrame, package: ModelPackage, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,35 +35,34 @@ def tree_contributions(frame: DataFrame, package: ModelPackage, keep: Sequence[s
                     contributions[feature] += by_leaf.take(leaves)
             yield pa.record_batch([*batch.columns[: len(keep)], margins, *contributions], [*keep, *outputs])
 
-    inputs = select(frame, *keep, **{f"input_{index}": quoted(feature) for index, feature in enumerate(features)})
-    explained = inputs.mapInArrow(explain, select(frame, *keep, **dict.fromkeys(outputs, "double(NULL)")).schema)
-    base_value = f"{literal(package.ensemble.expected_margin())} AS base_value"
-    return explained.selectExpr(*keep, base_value, *map(quoted, outputs))
+    inputs = frame.select(*keep, *[column(name).alias(f"input_{index}") for index, name in enumerate(features)])
+    schema = frame.select(*keep, *aliased(dict.fromkeys(outputs, number(None)))).schema
+    base_value = F.lit(package.ensemble.expected_margin()).alias("base_value")
+    return inputs.mapInArrow(explain, schema).select(*keep, base_value, *outputs)
 
 
 def linear_contributions(frame: DataFrame, model: LogisticModel, keep: Sequence[str] = ()) -> DataFrame:
     """The same columns for a linear model: coefficient times deviation from the mean over these rows."""
-    means = aggregate(frame, **{name: f"coalesce(avg({quoted(name)}), 0)" for name in model.coefficients}).first()
-    base = model.intercept + sum(weight * means[feature] for feature, weight in model.coefficients.items())
-    terms = {
-        f"phi_{feature}": f"{literal(weight)} * ({quoted(feature)} - {literal(means[feature])})"
-        for feature, weight in model.coefficients.items()
-    }
-    return select(frame, *keep, base_value=literal(base), margin=" + ".join([literal(base), *terms.values()]), **terms)
+    weights = model.coefficients
+    means = dict(zip(weights, frame.agg(*[F.zeroifnull(F.avg(column(name))) for name in weights]).first()))
+    base_value = F.lit(model.intercept + sum(weights[name] * means[name] for name in weights))
+    terms = {f"phi_{name}": weights[name] * (column(name) - means[name]) for name in weights}
+    margin = base_value + sum_of(terms.values())
+    return frame.select(*keep, base_value.alias("base_value"), margin.alias("margin"), *aliased(terms))
 
 
 def importance_ranking(contributions: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean absolute contribution, split into what raises and what lowers the risk."""
     impacts = {
         feature: {
-            "importance": f"avg(abs({quoted('phi_' + feature)}))",
-            "positive_impact": f"avg(greatest({quoted('phi_' + feature)}, 0))",
-            "negative_impact": f"avg(least({quoted('phi_' + feature)}, 0))",
+            "importance": F.avg(F.abs(f"phi_{feature}")),
+            "positive_impact": F.avg(positive_part(f"phi_{feature}")),
+            "negative_impact": F.avg(F.least(f"phi_{feature}", F.lit(0))),
         }
         for feature in features
     }
-    ranking = "row_number() OVER (ORDER BY importance DESC, feature)"
-    return assign(aggregate_per(contributions, "feature", impacts), importance_rank=ranking)
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return aggregate_per(contributions, "feature", impacts).withColumn("importance_rank", rank)
 
 
 def contributions_by_value(frame: DataFrame, package: ModelPackage, max_bins: int) -> DataFrame:
@@ -70,21 +70,20 @@ def contributions_by_value(frame: DataFrame, package: ModelPackage, max_bins: in
 
     A row in which a feature is missing is left out for that feature.
     """
-    features = package.feature_names
+    features, phi = package.feature_names, F.col("phi")
     cells = rows_of(
-        {"feature": str(index), "value": f"double({quoted(feature)})", "phi": quoted(f"phi_{feature}")}
-        for index, feature in enumerate(features)
+        {"feature": index, "value": column(name).cast("double"), "phi": column(f"phi_{name}")}
+        for index, name in enumerate(features)
     )
-    values = tree_contributions(frame, package, features).selectExpr(cells).where(is_finite("value"))
-    totals = {"n_rows": "count(*)", "total": "sum(phi)", "magnitude": "sum(abs(phi))", "n_raised": "count_if(phi > 0)"}
-    return select(
-        rank_bins(frame, values, features, max_bins, **totals),
+    values = tree_contributions(frame, package, features).select(cells).where(is_finite("value"))
+    totals = {"n_rows": F.count("*"), "total": F.sum(phi), "size": F.sum(F.abs(phi)), "n_raised": F.count_if(phi > 0)}
+    return rank_bins(frame, values, features, max_bins, totals).select(
         "feature",
-        "row_number() OVER (PARTITION BY feature ORDER BY min_value) AS bin_no",
+        F.row_number().over(Window.partitionBy("feature").orderBy("min_value")).alias("bin_no"),
         "min_value",
         "max_value",
         "n_rows",
-        mean_contribution="total / n_rows",
-        importance="magnitude / n_rows",
-        raised_share="n_raised / n_rows",
+        ratio("total", "n_rows").alias("mean_contribution"),
+        ratio("size", "n_rows").alias("importance"),
+        ratio("n_raised", "n_rows").alias("raised_share"),
     )

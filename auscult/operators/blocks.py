@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.arrays import to_matrix
-from auscult.operators.frames import assign, cached, partition_count
+from auscult.operators.execution import cached, partition_count
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 50_000
 
 # The sums of up to this many tasks are fetched as they are. Those of more tasks are first added up by
 # Spark, in as many steps as it takes with ``FAN_IN`` of them per group.
@@ -73,9 +73,9 @@ class Blocks:
             "arrays", F.posexplode(F.array(*[F.lit(_to_bytes(tag)) for tag in tags])).alias("copy", "tag")
         )
         if len(tags) > 1:
-            task = f"copy * {tasks_per_copy} + spark_partition_id() % {tasks_per_copy}"
-            tagged = assign(tagged, task=task).repartitionById(len(tags) * tasks_per_copy, "task")
-        return Blocks(tagged.selectExpr("array_append(arrays, tag) AS arrays"))
+            task = F.col("copy") * tasks_per_copy + F.spark_partition_id() % tasks_per_copy
+            tagged = tagged.withColumn("task", task).repartitionById(len(tags) * tasks_per_copy, "task")
+        return Blocks(tagged.select(F.array_append("arrays", F.col("tag")).alias("arrays")))
 
     def sums(self, summarise: Callable[..., Arrays]) -> list[np.ndarray]:
         """Add up the arrays that ``summarise`` gives for each block, position by position. No rows give none."""
@@ -90,9 +90,9 @@ class Blocks:
 
         sums, n_tasks = self.frame.mapInArrow(sum_task, _SUM_SCHEMA), self.n_tasks
         if n_tasks > MAX_FETCHED_TASKS:
-            sums = assign(sums, task="spark_partition_id()")
+            sums = sums.withColumn("task", F.spark_partition_id())
             while n_tasks > 1:
-                neighbours = assign(sums, task=f"int(task DIV {FAN_IN})").groupBy("key", "task")
+                neighbours = sums.withColumn("task", (F.col("task") / FAN_IN).cast("int")).groupBy("key", "task")
                 sums = neighbours.applyInArrow(_sum_group, f"{_SUM_SCHEMA}, task int")
                 n_tasks = math.ceil(n_tasks / FAN_IN)
         return _add_up(_read_sums(sums.toArrow()))

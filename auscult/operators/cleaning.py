@@ -1,191 +1,110 @@
-"""From raw exams to decoded records: duplicates, unit repairs, clinical ranges and their audit counts."""
+"""From raw exams to decoded records: duplicates, unit repairs, and the counts that show what they changed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from auscult.clinical import CLINICAL_RANGES, EXAM_CODES, EXAM_COLUMNS, MEASURES, STANDARD_LABELS
-from auscult.errors import InvalidInputError
+from auscult.clinical import CLINICAL_RANGES, EXAM_CODES, EXAM_COLUMNS, MEASURES, PRESSURES, STANDARD_LABELS
+from auscult.functions.columns import aliased, column, finite, null_outside, recode
 from auscult.functions.parsing import decimal_number
 from auscult.functions.repairs import REPAIRS
-from auscult.functions.sql import (
-    any_of,
-    clip,
-    finite,
-    how_many,
-    is_missing,
-    literal,
-    null_outside,
-    quoted,
-    recode,
-    within,
-)
-from auscult.operators.frames import Figures, aggregate, aggregate_per, assign, select
-
-Ranges = Mapping[str, tuple[float, float]]
-
-LATE_AFTER_HOURS = 24
-
-_VALID_MEASURES = {name: null_outside(f"repaired_{name}", *limits) for name, limits in CLINICAL_RANGES.items()}
+from auscult.operators.reshaping import aggregate_per
+from auscult.operators.summaries import Figures
 
 
 def coerce_numeric(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text or numeric columns into doubles; whatever is not a finite number becomes null."""
     texts = [name for name, kind in frame.dtypes if name in columns and kind == "string"]
-    numbers = assign(frame, **{column: decimal_number(quoted(column)) for column in texts})
-    return assign(numbers, **{column: finite(quoted(column)) for column in columns})
+    numbers = frame.withColumns({name: decimal_number(column(name)) for name in texts})
+    return numbers.withColumns({name: finite(name) for name in columns})
 
 
 def nan_as_null(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the two spellings of "not measured" compare as equal."""
     floating = [name for name, kind in frame.dtypes if name in columns and kind in ("float", "double")]
-    return assign(frame, **{column: f"nanvl({quoted(column)}, NULL)" for column in floating})
+    return frame.withColumns({name: F.nanvl(column(name), F.lit(None)) for name in floating})
 
 
 def distinct_records(frame: DataFrame, columns: Sequence[str] = EXAM_COLUMNS, key: str = "id") -> DataFrame:
-    """One row per combination of ``columns``, with its smallest key and its ``n_copies``."""
-    return aggregate(nan_as_null(frame, columns), columns, **{key: f"min({key})"}, n_copies="count(*)")
+    """One row per combination of ``columns``, with its smallest key and its ``n_copies``.
+
+    Copies collapse within each task before the shuffle, so even a record repeated endlessly makes no hot key.
+    """
+    return nan_as_null(frame, columns).groupBy(*columns).agg(F.min(key).alias(key), F.count("*").alias("n_copies"))
 
 
 def clean_exams(exams: DataFrame, figures: Figures | None = None) -> DataFrame:
     """Drop duplicate exams, repair their measures, null the implausible ones and turn codes into labels.
 
-    Pass :func:`cleaning_figures` to learn what that changed, once the result has been written.
+    Once the result is written, ``figures`` has the rows kept and dropped and the values touched per rule.
     """
-    labels = {
-        name: recode(source, dict(zip(codes, STANDARD_LABELS[name]))) for name, (source, codes) in EXAM_CODES.items()
-    }
-    repaired = _with_repairs(distinct_records(exams))
-    return select(figures.watch(repaired) if figures else repaired, "id", **_VALID_MEASURES, **labels)
-
-
-def cleaning_figures() -> Figures:
-    """The rows that :func:`clean_exams` keeps and drops, and the values that each of its rules touches."""
-    rows = {"kept": "count(*)", "dropped_as_duplicates": "coalesce(sum(n_copies - 1), 0)"}
-    return Figures({"rows": rows, "repairs": {name: _rule_counts(name) for name in MEASURES}})
+    repaired = _with_repairs(distinct_records(exams), MEASURES)
+    if figures:
+        rows = {"kept": F.count("*"), "dropped_as_duplicates": F.zeroifnull(F.sum(F.col("n_copies") - 1))}
+        repaired = figures.watch(repaired, {"rows": rows, "repairs": {name: _rule_counts(name) for name in MEASURES}})
+    labels = {name: recode(raw, dict(zip(codes, STANDARD_LABELS[name]))) for name, (raw, codes) in EXAM_CODES.items()}
+    return repaired.select("id", *[F.col(f"{name}_valid").alias(name) for name in MEASURES], *aliased(labels))
 
 
-def valid_measures(exams: DataFrame) -> DataFrame:
+def valid_measures(exams: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The measures of every raw exam as cleaning leaves them."""
-    return select(_with_repairs(exams), **_VALID_MEASURES)
+    return _with_repairs(exams, measures).select(*[F.col(f"{name}_valid").alias(name) for name in measures])
 
 
 def repair_counts(exams: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per measure: its raw readings by magnitude and by the rule that touches them, and those kept."""
     counts = {}
     for name in measures:
-        reading, valid = finite(REPAIRS[name].reading), _VALID_MEASURES[name]
+        reading = F.col(f"{name}_read")
         counts[name] = {
-            "n_extreme": f"count_if({reading} >= 1000)",
-            "n_decimal": f"count_if({reading} >= 300 AND {reading} < 1000)",
-            "n_single_digit": f"count_if({reading} >= 1 AND {reading} < 10)",
+            "n_extreme": F.count_if(reading >= 1000),
+            "n_decimal": F.count_if((reading >= 300) & (reading < 1000)),
+            "n_single_digit": F.count_if((reading >= 1) & (reading < 10)),
             **_rule_counts(name),
-            "mean_valid": f"avg({valid})",
-            "std_valid": f"stddev({valid})",
+            "mean_valid": F.avg(f"{name}_valid"),
+            "std_valid": F.stddev(f"{name}_valid"),
         }
-    return aggregate_per(_with_repairs(exams), "measure", counts)
-
-
-def null_outside_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataFrame:
-    """Replace missing and implausible values by null."""
-    return assign(frame, **{name: null_outside(quoted(name), *limits) for name, limits in ranges.items()})
-
-
-def clip_to_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataFrame:
-    """Move finite values to the nearer limit, counting them in ``n_clipped``. Missing values become null."""
-    values = {name: finite(quoted(name)) for name in ranges}
-    return assign(
-        frame,
-        **{name: clip(values[name], *limits) for name, limits in ranges.items()},
-        n_clipped=how_many(f"NOT {within(values[name], *limits)}" for name, limits in ranges.items()),
-    )
-
-
-def validate_ranges(frame: DataFrame, ranges: Ranges = CLINICAL_RANGES) -> DataFrame:
-    """One row per measure: what is missing or out of range, and whether nothing is."""
-    checks = {
-        name: {
-            "min_allowed": literal(float(low)),
-            "max_allowed": literal(float(high)),
-            "n_missing": f"count_if({is_missing(quoted(name))})",
-            "n_below": f"count_if({finite(quoted(name))} < {literal(low)})",
-            "n_above": f"count_if({finite(quoted(name))} > {literal(high)})",
-            "min_value": f"min({finite(quoted(name))})",
-            "max_value": f"max({finite(quoted(name))})",
-        }
-        for name, (low, high) in ranges.items()
-    }
-    return select(aggregate_per(frame, "measure", checks), "*", passed="n_missing + n_below + n_above = 0")
-
-
-class Validation(Figures):
-    """Checks, while a frame is written, that its measures are in range and that some columns have no gaps."""
-
-    def __init__(self, frame: DataFrame, without_gaps: Sequence[str] = (), ranges: Ranges = CLINICAL_RANGES):
-        checks = {}
-        for column in dict.fromkeys([*(name for name in ranges if name in frame.columns), *without_gaps]):
-            outside = f"NOT {within(quoted(column), *ranges[column])}" if column in ranges else "false"
-            missing = is_missing_cell(frame, column)
-            checks[column] = {"n_missing": f"count_if({missing})", "n_outside": f"count_if({outside})"}
-        super().__init__(checks)
-        self.rows, self._without_gaps = self.watch(frame), without_gaps
-
-    def require_passed(self) -> dict:
-        """Once ``rows`` have been written: fail if a check does, else return the counts per column."""
-        found = self.result()
-        failed = {
-            column: counts
-            for column, counts in found.items()
-            if counts["n_outside"] or (column in self._without_gaps and counts["n_missing"])
-        }
-        if failed:
-            raise InvalidInputError(f"Validation failed: {failed}")
-        return found
-
-
-def is_missing_cell(frame: DataFrame, column: str) -> str:
-    """Whether a column of any type holds no usable value."""
-    floating = frame.schema[column].dataType.simpleString() in ("float", "double")
-    return is_missing(quoted(column)) if floating else f"{quoted(column)} IS NULL"
-
-
-def is_incomplete() -> str:
-    """Whether a raw exam lacks any clinical value."""
-    return any_of(map(is_missing, EXAM_COLUMNS))
+    return aggregate_per(_with_repairs(exams, measures), "measure", counts)
 
 
-def is_implausible(measures: Sequence[str] = MEASURES) -> str:
-    """Whether a finite raw reading of one of the measures lies outside its clinical range."""
-    return any_of(f"NOT {within(finite(REPAIRS[name].reading), *CLINICAL_RANGES[name])}" for name in measures)
+def _with_repairs(exams: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add each step of each measure's repair: ``<measure>_read``, ``_rescaled``, ``_repaired`` and ``_valid``.
 
-
-def is_late() -> str:
-    """Whether an exam arrived more than ``LATE_AFTER_HOURS`` after it took place."""
-    return f"(unix_micros(received_at) - unix_micros(examined_at) > {LATE_AFTER_HOURS * 3600 * 10**6})"
-
-
-def _rule_counts(name: str) -> dict[str, str]:
+    Pressures are repaired as a pair, and ``swapped`` if they were entered the wrong way round.
+    """
+    has_pressure = any(name in PRESSURES for name in measures)
+    steps = {}
+    for name in dict.fromkeys([*measures, *(PRESSURES if has_pressure else ())]):
+        reading, rescaled = REPAIRS[name].reading(), REPAIRS[name].rescaled()
+        steps[f"{name}_read"] = finite(reading)
+        steps[f"{name}_rescaled"] = rescaled
+        steps[f"{name}_repaired"] = F.coalesce(rescaled, null_outside(reading, *REPAIRS[name].kept))
+    repaired = exams.withColumns(steps)
+
+    if has_pressure:
+        systolic, diastolic = F.col("systolic_bp_repaired"), F.col("diastolic_bp_repaired")
+        swapped = systolic < diastolic
+        repaired = repaired.withColumns(
+            {
+                "swapped": swapped,
+                "systolic_bp_repaired": F.when(swapped, diastolic).otherwise(systolic),
+                "diastolic_bp_repaired": F.when(swapped, systolic).otherwise(diastolic),
+            }
+        )
+    valid = {f"{name}_valid": null_outside(f"{name}_repaired", *CLINICAL_RANGES[name]) for name in measures}
+    return repaired.withColumns(valid)
+
+
+def _rule_counts(name: str) -> dict[str, Column]:
     """Aggregates over :func:`_with_repairs` for the readings of one measure that each cleaning rule touches."""
-    reading, (low, high) = finite(REPAIRS[name].reading), CLINICAL_RANGES[name]
-    touched = {
-        "n_missing": f"{reading} IS NULL",
-        "n_nonpositive": f"{reading} <= 0",
-        "n_rescaled": REPAIRS[name].is_rescaled(),
-        "n_swapped": "swapped" if name in ("systolic_bp", "diastolic_bp") else "false",
-        "n_too_low": f"repaired_{name} < {literal(low)}",
-        "n_too_high": f"repaired_{name} > {literal(high)}",
-        "n_valid": within(f"repaired_{name}", low, high),
+    reading, repaired, (low, high) = F.col(f"{name}_read"), F.col(f"{name}_repaired"), CLINICAL_RANGES[name]
+    return {
+        "n_missing": F.count_if(F.isnull(reading)),
+        "n_nonpositive": F.count_if(reading <= 0),
+        "n_rescaled": F.count(f"{name}_rescaled"),
+        "n_swapped": F.count_if("swapped" if name in PRESSURES else F.lit(False)),
+        "n_too_low": F.count_if(repaired < low),
+        "n_too_high": F.count_if(repaired > high),
+        "n_valid": F.count(f"{name}_valid"),
     }
-    return {rule: f"count_if({applies})" for rule, applies in touched.items()}
-
-
-def _with_repairs(exams: DataFrame) -> DataFrame:
-    """Add ``repaired_<measure>`` columns, with pressures that were entered the wrong way round swapped."""
-    repaired = select(exams, "*", **{f"repaired_{name}": rule.repaired() for name, rule in REPAIRS.items()})
-    swapped = "repaired_systolic_bp < repaired_diastolic_bp"
-    return assign(
-        repaired,
-        swapped=swapped,
-        repaired_systolic_bp=f"IF({swapped}, repaired_diastolic_bp, repaired_systolic_bp)",
-        repaired_diastolic_bp=f"IF({swapped}, repaired_systolic_bp, repaired_diastolic_bp)",
-    )

@@ -3,15 +3,21 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auscult.clinical import MIN_SENSITIVITY
 from auscult.functions.bins import Grid
-from auscult.functions.classification import net_benefit, rates
-from auscult.functions.sql import literal, number, ratio
+from auscult.functions.classification import (
+    CONFUSION_CELLS,
+    class_counts,
+    net_benefit,
+    rate,
+    rates,
+    summed_squared_error,
+)
+from auscult.functions.columns import aliased, number, positive_part, ratio, varies
 from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, select
 from auscult.sources.storage import checkpointed
 
 PERCENT_GRID = Grid(size=101, divisor=100)
@@ -24,68 +30,68 @@ def score_distribution(scored: DataFrame, keys: Sequence[str] = ()) -> Distribut
 
 def performance(scores: Distribution, threshold: float, undefined: float | None = None) -> DataFrame:
     """Confusion counts, AUC, Brier score and diagnostic rates per group."""
-    flagged = f"value >= {number(threshold)}"
+    score, pos, neg = F.col("value"), F.col("pos"), F.col("neg")
     totals = scores.concordance(
-        tp=f"IF({flagged}, pos, 0)",
-        fp=f"IF({flagged}, neg, 0)",
-        squared_error="pos * (1 - value) * (1 - value) + neg * value * value",
+        tp=F.when(score >= threshold, pos),
+        fp=F.when(score >= threshold, neg),
+        squared_error=summed_squared_error(score, pos, neg),
     )
-    summary = select(
-        totals,
+    return totals.select(
         *scores.keys,
-        n_rows="pos + neg",
-        tp="tp",
-        fp="fp",
-        tn="neg - fp",
-        fn="pos - tp",
-        auc="auc",
-        brier=ratio("squared_error", "pos + neg"),
-    )
-    names = ("accuracy", "f1", "sensitivity", "specificity", "ppv", "npv", "fnr", "fpr")
-    return assign(summary, **rates(*names, undefined=undefined))
-
-
-def ranking_quality(scores: Distribution) -> DataFrame:
-    """The AUC and the average precision per group; null unless both classes occur."""
-    precision = "(pos_total - pos_below) / (pos_total - pos_below + neg_total - neg_below)"
-    return aggregate(
-        scores.cumulative("pos", "neg"),
-        scores.keys,
-        n_rows="sum(n)",
-        auc=ratio("sum(pos * (neg_below + neg / 2))", "double(sum(pos)) * sum(neg)"),
-        average_precision=ratio(f"sum(pos * ({precision}))", "IF(sum(neg) > 0, sum(pos), 0)"),
+        (pos + neg).alias("n_rows"),
+        "tp",
+        "fp",
+        (neg - F.col("fp")).alias("tn"),
+        (pos - F.col("tp")).alias("fn"),
+        "auc",
+        ratio("squared_error", pos + neg).alias("brier"),
+    ).withColumns(
+        rates("accuracy", "f1", "sensitivity", "specificity", "ppv", "npv", "fnr", "fpr", undefined=undefined)
     )
 
 
 def operating_points(scores: Distribution) -> DataFrame:
-    """The confusion counts with every distinct score as the threshold."""
-    return select(
-        scores.cumulative("pos", "neg"),
+    """The confusion counts with every distinct score as the ``threshold``, and the class counts at that score."""
+    return scores.cumulative("pos", "neg").selectExpr(
         *scores.keys,
         "pos",
-        threshold="value",
-        tp="pos_total - pos_below",
-        fp="neg_total - neg_below",
-        tn="neg_below",
-        fn="pos_below",
+        "neg",
+        "value AS threshold",
+        "pos_total - pos_below AS tp",
+        "neg_total - neg_below AS fp",
+        "neg_below AS tn",
+        "pos_below AS fn",
+    )
+
+
+def ranking_quality(scores: Distribution) -> DataFrame:
+    """The AUC and the average precision per group; null unless both classes occur."""
+    pos, neg = F.col("pos"), F.col("neg")
+    return (
+        operating_points(scores)
+        .groupBy(*scores.keys)
+        .agg(
+            F.sum(pos + neg).alias("n_rows"),
+            ratio(F.sum(pos * (F.col("tn") + neg / 2)), F.sum(pos).cast("double") * F.sum(neg)).alias("auc"),
+            F.when(F.sum(neg) > 0, ratio(F.sum(pos * rate("ppv")), F.sum(pos))).alias("average_precision"),
+        )
     )
 
 
 def roc_points(scores: Distribution) -> DataFrame:
     """One point of the ROC curve per distinct score."""
-    axes = {"tpr": ratio("tp", "tp + fn"), **rates("fpr")}
-    return select(operating_points(scores), *scores.keys, "threshold", "tp", "fp", **axes)
+    axes = {"tpr": rate("sensitivity"), "fpr": rate("fpr")}
+    return operating_points(scores).select(*scores.keys, "threshold", "tp", "fp", *aliased(axes))
 
 
 def precision_recall_points(scores: Distribution) -> DataFrame:
     """One point of the precision-recall curve per distinct score, with its share of the average precision."""
-    return select(
-        operating_points(scores),
+    return operating_points(scores).select(
         *scores.keys,
         "threshold",
-        n_flagged="tp + fp",
-        **rates("ppv", "sensitivity"),
-        ap_contribution=f"tp / (tp + fp) * {ratio('pos', 'tp + fn')}",
+        (F.col("tp") + F.col("fp")).alias("n_flagged"),
+        *aliased(rates("ppv", "sensitivity")),
+        (rate("ppv") * ratio("pos", F.col("tp") + F.col("fn"))).alias("ap_contribution"),
     )
 
 
@@ -96,14 +102,17 @@ def best_threshold(scores: Distribution, min_sensitivity: float = MIN_SENSITIVIT
     none unless both classes occur.
     """
     floor = Fraction(str(min_sensitivity))
-    caught, false_alarms = "cast(tp AS decimal(18))", "cast(fp AS decimal(18))"
-    sensitive = f"{caught} * {floor.denominator} >= ({caught} + fn) * {floor.numerator}"
-    candidates = operating_points(scores).where(f"tp + fn > 0 AND fp + tn > 0 AND {sensitive}")
-    scaled_youden = F.expr(f"{caught} * (fp + tn) - {false_alarms} * (tp + fn)")
-    best = candidates.orderBy(scaled_youden.desc(), F.desc("threshold")).limit(1)
+    tp, fp, tn, fn = (F.col(cell).cast("decimal(18)") for cell in CONFUSION_CELLS)
+    diseased, healthy = tp + fn, fp + tn
     figures = rates("sensitivity", "specificity", "fnr", "ppv", "npv", "f1", "accuracy", undefined=0)
-    youden = f"{figures['sensitivity']} + {figures['specificity']} - 1"
-    return select(best, "threshold", "tp", "fp", "tn", "fn", **figures, youden_j=youden)
+    return (
+        operating_points(scores)
+        .where((diseased > 0) & (healthy > 0) & (tp * floor.denominator >= diseased * floor.numerator))
+        .orderBy((tp * healthy - fp * diseased).desc(), F.desc("threshold"))
+        .limit(1)
+        .select("threshold", *CONFUSION_CELLS, *aliased(figures))
+        .withColumn("youden_j", F.col("sensitivity") + F.col("specificity") - 1)
+    )
 
 
 def confusion_on_grid(scored: DataFrame, grid: Grid) -> DataFrame:
@@ -111,18 +120,23 @@ def confusion_on_grid(scored: DataFrame, grid: Grid) -> DataFrame:
 
     Rows are counted once by the last threshold they reach; the rest is a running sum over the grid.
     """
-    reached = select(scored, step_no=grid.last_up_to("score"), pos="bigint(label)", neg="bigint(1 - label)")
-    steps = select(scored.sparkSession.range(0, grid.size, 1, 1), step_no="int(id)", pos="0L", neg="0L")
-    counts = aggregate(reached.unionByName(steps), ["step_no"], pos="sum(pos)", neg="sum(neg)")
-    return select(
-        counts,
-        "step_no",
-        threshold=grid.point("step_no"),
-        tp="sum(pos) OVER (ORDER BY step_no DESC)",
-        fp="sum(neg) OVER (ORDER BY step_no DESC)",
-        tn="sum(neg) OVER (ORDER BY step_no) - neg",
-        fn="sum(pos) OVER (ORDER BY step_no) - pos",
-    ).where("step_no >= 0")
+    reached = scored.select(grid.last_up_to("score").alias("step_no"), "label")
+    all_steps = scored.sparkSession.range(0, grid.size, numPartitions=1).selectExpr("int(id) AS step_no")
+    upwards, downwards = Window.orderBy("step_no"), Window.orderBy(F.desc("step_no"))
+    return (
+        reached.unionByName(all_steps, allowMissingColumns=True)
+        .groupBy("step_no")
+        .agg(*aliased(class_counts("label")))
+        .select(
+            "step_no",
+            grid.point("step_no").alias("threshold"),
+            F.sum("pos").over(downwards).alias("tp"),
+            F.sum("neg").over(downwards).alias("fp"),
+            (F.sum("neg").over(upwards) - F.col("neg")).alias("tn"),
+            (F.sum("pos").over(upwards) - F.col("pos")).alias("fn"),
+        )
+        .where("step_no >= 0")
+    )
 
 
 def net_benefit_curve(scored: DataFrame, grid: Grid = PERCENT_GRID) -> DataFrame:
@@ -130,14 +144,20 @@ def net_benefit_curve(scored: DataFrame, grid: Grid = PERCENT_GRID) -> DataFrame
 
     ``treat_all_weighted`` charges treating everyone for its false positives; ``treat_all_flat`` does not.
     """
-    counts = assign(confusion_on_grid(scored, grid), n_rows="tp + fp + tn + fn", **rates("prevalence"))
-    benefit = net_benefit(ratio("tp", "n_rows"), ratio("fp", "n_rows"), "threshold")
-    return assign(
-        counts.where("n_rows > 0"),
-        net_benefit=benefit,
-        net_benefit_floored=f"greatest({benefit}, 0)",
-        treat_all_flat="IF(threshold <= prevalence, prevalence, 0)",
-        treat_all_weighted=net_benefit("prevalence", "1 - prevalence", "threshold"),
+    threshold, prevalence = F.col("threshold"), F.col("prevalence")
+    benefit = net_benefit(ratio("tp", "n_rows"), ratio("fp", "n_rows"), threshold)
+    return (
+        confusion_on_grid(scored, grid)
+        .withColumns({"n_rows": F.expr("tp + fp + tn + fn"), "prevalence": rate("prevalence")})
+        .where("n_rows > 0")
+        .withColumns(
+            {
+                "net_benefit": benefit,
+                "net_benefit_floored": positive_part(benefit),
+                "treat_all_flat": F.when(threshold <= prevalence, prevalence).otherwise(0.0),
+                "treat_all_weighted": net_benefit(prevalence, 1 - prevalence, threshold),
+            }
+        )
     )
 
 
@@ -147,33 +167,43 @@ def bounded_auc(scored: DataFrame, keys: Sequence[str], max_width: float = 0.002
     The histogram orders all pairs of rows except those that share a cell. Only if scores crowd into a
     few cells, so that such pairs would widen the limits too much, are the rows of those cells ranked.
     """
-    cell_keys, group = [*keys, "cell"], f"PARTITION BY {', '.join(keys)}"
-    placed = select(scored, *keys, "score", "label", cell=f"int(score * {n_cells})")
-    cells = assign(
-        aggregate(placed, cell_keys, pos="sum(label)", neg="sum(1 - label)", tied="min(score) = max(score)"),
-        neg_below=f"sum(neg) OVER ({group} ORDER BY cell) - neg",
-        unordered="IF(tied, 0D, double(pos) * neg)",
-        allowance=f"{literal(0.99 * max_width)} * pos * sum(neg) OVER ({group})",
-    )
-    too_wide = f"sum(unordered - allowance) OVER ({group}) > 0"
-    cells = checkpointed(assign(cells, crowded=f"unordered > allowance AND {too_wide}"))
+    cell_keys = [*keys, "cell"]
+    placed = scored.withColumn("cell", (F.col("score") * n_cells).cast("int"))
+    cells = checkpointed(_score_cells(placed, keys, max_width))
 
-    crowded = cells.where("crowded").selectExpr(*cell_keys)
+    crowded = cells.where("crowded").select(*cell_keys)
     if crowded.isEmpty():
-        cells = assign(cells, ordered="double(NULL)")
+        cells = cells.withColumn("concordant", number(None))
     else:
-        ranked = score_distribution(placed.join(crowded, cell_keys, "left_semi"), cell_keys)
-        cells = cells.join(select(ranked.concordance(), *cell_keys, ordered="concordant"), cell_keys, "left")
-
-    pairs = "double(sum(pos)) * sum(neg)"
-    concordant = "sum(double(pos) * neg_below + coalesce(ordered, double(pos) * neg / 2))"
-    doubt = "sum(IF(crowded, 0, unordered)) / 2"
-    return aggregate(
-        cells,
-        keys,
-        n_disease="sum(pos)",
-        n_healthy="sum(neg)",
-        auc=ratio(concordant, pairs),
-        auc_low=ratio(f"{concordant} - {doubt}", pairs),
-        auc_high=ratio(f"{concordant} + {doubt}", pairs),
+        ranked = score_distribution(placed.join(crowded, cell_keys, "left_semi"), cell_keys).concordance()
+        cells = cells.join(ranked.select(*cell_keys, "concordant"), cell_keys, "left")
+
+    pos, neg = F.col("pos").cast("double"), F.col("neg")
+    pairs = F.sum(pos) * F.sum(neg)
+    concordant = F.sum(pos * F.col("neg_below") + F.coalesce("concordant", pos * neg / 2))
+    doubt = F.sum(F.when(F.col("crowded"), 0).otherwise(F.col("unordered"))) / 2
+    return cells.groupBy(*keys).agg(
+        F.sum("pos").alias("n_disease"),
+        F.sum("neg").alias("n_healthy"),
+        ratio(concordant, pairs).alias("auc"),
+        ratio(concordant - doubt, pairs).alias("auc_low"),
+        ratio(concordant + doubt, pairs).alias("auc_high"),
+    )
+
+
+def _score_cells(placed: DataFrame, keys: Sequence[str], max_width: float) -> DataFrame:
+    """Class counts per cell, its ``unordered`` pairs, and whether it is ``crowded`` with more than its allowance."""
+    group, pos = Window.partitionBy(*keys), F.col("pos").cast("double")
+    excess = F.col("unordered") - F.col("allowance")
+    return (
+        placed.groupBy(*keys, "cell")
+        .agg(*aliased(class_counts("label")), varies("score").alias("mixed"))
+        .withColumns(
+            {
+                "neg_below": F.sum("neg").over(group.orderBy("cell")) - F.col("neg"),
+                "unordered": F.when(F.col("mixed"), pos * F.col("neg")).otherwise(0.0),
+                "allowance": 0.99 * max_width * pos * F.sum("neg").over(group),
+            }
+        )
+        .withColumn("crowded", (excess > 0) & (F.sum(excess).over(group) > 0))
     )

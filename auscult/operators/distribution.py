@@ -8,34 +8,25 @@ into one task, so the count is built in three steps:
 3. A running sum inside each range is added to the total of the ranges before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import quoted, ratio
-from auscult.operators.frames import aggregate, assign, numbered_values, partition_count, select, with_feature_names
+from auscult.functions.classification import class_counts
+from auscult.functions.columns import aliased, ratio
+from auscult.operators.execution import partition_count
+from auscult.operators.reshaping import numbered_values, with_feature_names
 from auscult.sources.storage import checkpointed
 
 
-def class_counts(label: str | None) -> dict[str, str]:
-    """The aggregate ``n`` and, given a 0/1 label, ``pos`` and ``neg``."""
-    classes = {"pos": f"count_if({label} = 1)", "neg": f"count_if({label} = 0)"} if label else {}
-    return {"n": "count(*)", **classes}
-
-
-def count_values(frame: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
-    """:func:`class_counts` of every finite ``value`` of each numeric column (``feature``), in one scan."""
-    cells = numbered_values(frame, map(quoted, columns), [label] if label else [])
-    return with_feature_names(aggregate(cells, ["feature", "value"], **class_counts(label)), columns)
-
-
 @dataclass(frozen=True)
 class Distribution:
     """How often each value occurs in each group.
 
-    ``counts`` has the key columns, which must not be null, ``value``, its ``range_no`` and the tallies
-    of :func:`class_counts`. ``n_ranges`` is known once the distribution is :meth:`stored`.
+    ``counts`` has the key columns, which must not be null, ``value``, its ``range_no`` and the tally ``n``;
+    given a 0/1 label, also the tallies ``pos`` and ``neg``. ``n_ranges`` is known once it is :meth:`stored`.
     """
 
     counts: DataFrame
@@ -44,19 +35,21 @@ class Distribution:
 
     @classmethod
     def of(cls, frame: DataFrame, value: str, keys: Sequence[str] = (), label: str | None = None) -> "Distribution":
-        """Count the values of one expression, which may have any orderable type but must not be null."""
-        return cls._in_ranges(aggregate(assign(frame, value=value), [*keys, "value"], **class_counts(label)), keys)
+        """Count the values of one column, which may have any orderable type but must not be null."""
+        tallies = class_counts(label) if label else {"n": F.count("*")}
+        return cls._in_ranges(frame.groupBy(*keys, F.col(value).alias("value")).agg(*aliased(tallies)), keys)
 
     @classmethod
-    def of_columns(cls, frame: DataFrame, columns: Sequence[str], label: str | None = None) -> "Distribution":
+    def of_columns(cls, frame: DataFrame, columns: Sequence[str], label: str) -> "Distribution":
         """Count the finite values of several numeric columns, with the column's name as the key ``feature``."""
-        return cls._in_ranges(count_values(frame, columns, label), ["feature"])
+        counts = numbered_values(frame, columns, [label]).groupBy("feature", "value").agg(*aliased(class_counts(label)))
+        return cls._in_ranges(with_feature_names(counts, columns), ["feature"])
 
     @classmethod
     def _in_ranges(cls, counts: DataFrame, keys: Sequence[str]) -> "Distribution":
         """Sorting by the value alone is a cheap radix sort, and leaves little to do for the windows that follow."""
         ranges = counts.repartitionByRange(*keys, "value").sortWithinPartitions("value")
-        return cls(assign(ranges, range_no="spark_partition_id()"), tuple(keys))
+        return cls(ranges.withColumn("range_no", F.spark_partition_id()), tuple(keys))
 
     def stored(self) -> "Distribution":
         """The same distribution, checkpointed for more than one use.
@@ -68,58 +61,60 @@ class Distribution:
         counts = checkpointed(self.counts)
         return replace(self, counts=counts, n_ranges=partition_count(counts))
 
-    def concordance(self, **sums: str) -> DataFrame:
-        """Per group: the class sizes ``pos`` and ``neg``, the ``auc``, and the totals of expressions over the counts.
+    def where(self, condition: Column) -> "Distribution":
+        """The distribution of some groups only."""
+        return replace(self, counts=self.counts.where(condition))
+
+    def concordance(self, **further: Column) -> DataFrame:
+        """Per group: the class sizes ``pos`` and ``neg``, the ``auc``, and the totals of ``further`` tallies.
 
         The AUC is the share of ``concordant`` pairs: those in which the positive row has the greater
         value, ties counting half. Each range counts its own pairs, and its totals give the others.
         """
-        piece, totals = [*self.keys, "range_no"], {"pos": "pos", "neg": "neg", **sums}
-        values = assign(self.counts, neg_up_to=f"sum(neg) {_running(piece, 'value')}")
-        pieces = aggregate(values, piece, **_summed(totals), concordant="sum(pos * (neg_up_to - neg / 2))")
-        pieces = assign(pieces, neg_before=f"sum(neg) {_running(self.keys, 'range_no')} - neg")
-        groups = aggregate(
-            pieces,
-            self.keys,
-            **{name: f"coalesce(sum({name}), 0)" for name in totals},
-            concordant="sum(concordant + double(pos) * neg_before)",
+        piece, tallies = [*self.keys, "range_no"], ["pos", "neg", *further]
+        pos, neg, neg_below = F.col("pos").cast("double"), F.col("neg"), F.col("neg_below")
+        pieces = (
+            self.counts.withColumn("neg_below", _sum_below("neg", piece, "value"))
+            .withColumns(further)
+            .groupBy(*piece)
+            .agg(*_sums(tallies), F.sum(pos * (neg_below + neg / 2)).alias("concordant"))
+        )
+        return (
+            pieces.withColumn("neg_below", _sum_below("neg", self.keys, "range_no"))
+            .groupBy(*self.keys)
+            .agg(*_sums(tallies), F.sum(F.col("concordant") + pos * neg_below).alias("concordant"))
+            .fillna(0, tallies)
+            .withColumn("auc", ratio("concordant", pos * neg))
         )
-        return assign(groups, auc=ratio("concordant", "double(pos) * neg"))
 
-    def cumulative(self, *names: str, **tallies: str) -> DataFrame:
+    def cumulative(self, *names: str, **further: Column) -> DataFrame:
         """The counts, and for some tallies their sums over smaller values and over the whole group.
 
-        These sums are named ``<tally>_below`` and ``<tally>_total``. A tally is a column of the counts
-        or a named expression over them.
+        These sums are named ``<tally>_below`` and ``<tally>_total``.
         """
-        stored, piece = self.stored(), [*self.keys, "range_no"]
-        tallies = dict(zip(names, names)) | tallies
-        within = _below_and_total(tallies, piece, "value")
+        stored, piece, tallies = self.stored(), [*self.keys, "range_no"], [*names, *further]
+        counts = stored.counts.withColumns(further)
         if stored.n_ranges <= 1:
-            return assign(stored.counts, **within)
-
-        pieces = aggregate(stored.counts, piece, **_summed(tallies))
-        offsets = select(pieces, *piece, **_below_and_total(dict(zip(tallies, tallies)), self.keys, "range_no"))
-        below = {f"{name}_below": f"{name}_below + {within[f'{name}_below']}" for name in tallies}
-        return assign(stored.counts.join(offsets.hint("shuffle_hash"), piece), **below)
+            return counts.withColumns(_below_and_total(tallies, piece, "value"))
 
-    def where(self, condition: str) -> "Distribution":
-        """The distribution of some groups only."""
-        return replace(self, counts=self.counts.where(condition))
+        pieces = counts.groupBy(*piece).agg(*_sums(tallies))
+        offsets = pieces.withColumns(_below_and_total(tallies, self.keys, "range_no")).drop(*tallies)
+        below = {f"{name}_below": F.col(f"{name}_below") + _sum_below(name, piece, "value") for name in tallies}
+        return counts.join(offsets.hint("shuffle_hash"), piece).withColumns(below)
 
 
-def _summed(tallies: Mapping[str, str]) -> dict[str, str]:
-    return {name: f"sum({tally})" for name, tally in tallies.items()}
+def _sums(tallies: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in tallies]
 
 
-def _running(keys: Sequence[str], order: str, until: str = "CURRENT ROW") -> str:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return f"OVER ({partition}ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"
+def _sum_below(tally: str, keys: Sequence[str], order: str) -> Column:
+    up_to_here = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(tally).over(up_to_here) - F.col(tally)
 
 
-def _below_and_total(tallies: Mapping[str, str], keys: Sequence[str], order: str) -> dict[str, str]:
+def _below_and_total(tallies: Iterable[str], keys: Sequence[str], order: str) -> dict[str, Column]:
+    whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
-    for name, tally in tallies.items():
-        sums[f"{name}_below"] = f"(sum({tally}) {_running(keys, order)} - ({tally}))"
-        sums[f"{name}_total"] = f"sum({tally}) {_running(keys, order, 'UNBOUNDED FOLLOWING')}"
+    for name in tallies:
+        sums |= {f"{name}_below": _sum_below(name, keys, order), f"{name}_total": F.sum(name).over(whole)}
     return sums

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import clip, decode, encode, finite, literal, quoted
+from auscult.functions.columns import by_name, clip, column, decode, encode, finite
 from auscult.operators.distribution import Distribution
-from auscult.operators.frames import aggregate, assign, collect_summary, named, select, stack
+from auscult.operators.reshaping import stack
+from auscult.operators.summaries import collect_summary
 
 # Label lists up to this size become expressions; longer ones are joined as a table.
 MAX_INLINE_LABELS = 64
@@ -20,9 +21,9 @@ HOT_SHARE = 1e-3
 
 def fit_label_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its distinct values (``label``), their ``code`` from 0 in code point order and their ``share``."""
-    cells = stack(frame, named(columns), "column_name", "value").where("value IS NOT NULL")
-    ranked = Distribution.of(cells, "value", ["column_name"]).cumulative("n", labels="1")
-    return select(ranked, "column_name", label="value", code="int(labels_below)", share="n / n_total")
+    cells = stack(frame, by_name(columns), "column_name", "label").dropna(subset="label")
+    ranked = Distribution.of(cells, "label", ["column_name"]).cumulative("n", labels=F.lit(1))
+    return ranked.selectExpr("column_name", "value AS label", "int(labels_below) AS code", "n / n_total AS share")
 
 
 @dataclass(frozen=True)
@@ -34,49 +35,53 @@ class LabelEncoder:
     short_lists: dict[str, list[str]]
 
     @classmethod
-    def of(cls, table: DataFrame, max_inline_labels: int = MAX_INLINE_LABELS) -> "LabelEncoder":
+    def of(cls, table: DataFrame) -> "LabelEncoder":
         """Measure each column's list of labels, and fetch the short ones."""
-        sizes = collect_summary(aggregate(table, ["column_name"], n="count(*)", size="sum(octet_length(label))"))
-        lists = {row.column_name: [] for row in sizes if row.n <= max_inline_labels and row.size <= MAX_INLINE_BYTES}
+        sizes = collect_summary(
+            table.groupBy("column_name").agg(F.count("*").alias("n"), F.sum(F.octet_length("label")).alias("n_bytes"))
+        )
+        lists = {row.column_name: [] for row in sizes if row.n <= MAX_INLINE_LABELS and row.n_bytes <= MAX_INLINE_BYTES}
         short = table.where(F.col("column_name").isin(*lists)).select("code", "column_name", "label")
-        for _, column, label in sorted(collect_summary(short)):
-            lists[column].append(label)
+        for _, name, label in sorted(collect_summary(short)):
+            lists[name].append(label)
         return cls(table, {row.column_name: row.n for row in sizes}, lists)
 
     def encode(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace labels by their codes. Null and labels that were not seen in fitting give null."""
-        lists = self._lists(columns)
-        frame = assign(frame, **{c: f"int({encode(quoted(c), labels)})" for c, labels in lists.items()})
-        for column in [column for column in columns if column not in lists]:
-            frame = self._look_up(frame, column, "label", "code")
+        lists = self._inline_lists(columns)
+        frame = frame.withColumns({name: encode(name, labels).cast("int") for name, labels in lists.items()})
+        for name in [name for name in columns if name not in lists]:
+            frame = self._look_up(frame, name, "label", "code")
         return frame
 
     def decode(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace numbers by labels, after rounding them and clipping them to the column's codes."""
-        codes = {c: clip(f"rint({finite(quoted(c))})", 0, self.sizes.get(c, 1) - 1) for c in columns}
-        frame = assign(frame, **{column: f"int({code})" for column, code in codes.items()})
-        lists = self._lists(columns)
-        frame = assign(frame, **{c: f"string({decode(quoted(c), labels)})" for c, labels in lists.items()})
-        for column in [column for column in columns if column not in lists]:
-            frame = self._look_up(frame, column, "code", "label")
+        lists = self._inline_lists(columns)
+        frame = frame.withColumns(
+            {name: clip(F.rint(finite(name)), 0, self.sizes.get(name, 1) - 1).cast("int") for name in columns}
+        ).withColumns({name: decode(name, labels).cast("string") for name, labels in lists.items()})
+        for name in [name for name in columns if name not in lists]:
+            frame = self._look_up(frame, name, "code", "label")
         return frame
 
-    def _lists(self, columns: Sequence[str]) -> dict[str, list[str]]:
-        inline = [column for column in columns if column in self.short_lists or column not in self.sizes]
-        return {column: self.short_lists.get(column, []) for column in inline}
+    def _inline_lists(self, columns: Sequence[str]) -> dict[str, list[str]]:
+        inline = [name for name in columns if name in self.short_lists or name not in self.sizes]
+        return {name: self.short_lists.get(name, []) for name in inline}
 
-    def _look_up(self, frame: DataFrame, column: str, known: str, wanted: str) -> DataFrame:
+    def _look_up(self, frame: DataFrame, name: str, known: str, wanted: str) -> DataFrame:
         """Translate a column by a long list without sending the rows of a frequent label to one task.
 
         At most ``1 / HOT_SHARE`` labels can be frequent, so those are broadcast. Their rows, and those
         with null, pass through the shuffle join with the other labels under scattered keys.
         """
-        entries = self.table.where(f"column_name = {literal(column)}")
-        hot = select(entries.where(f"share > {HOT_SHARE}"), **{column: known}, _hot=wanted)
-        rare = select(entries.where(f"share <= {HOT_SHARE}"), **{column: known}, _rare=wanted, _salt="0")
-        needs_no_match = f"_hot IS NOT NULL OR {quoted(column)} IS NULL"
-        salted = select(
-            frame.join(hot.hint("broadcast"), column, "left"), "*", _salt=f"IF({needs_no_match}, hash(*), 0)"
+        entries, is_hot = self.table.where(F.col("column_name") == name), F.col("share") > HOT_SHARE
+        hot = entries.where(is_hot).select(known, wanted).toDF(name, "_hot")
+        rare = entries.where(~is_hot).select(known, wanted, F.lit(0)).toDF(name, "_rare", "_salt")
+        needs_no_match = F.col("_hot").isNotNull() | column(name).isNull()
+        return (
+            frame.join(F.broadcast(hot), name, "left")
+            .withColumn("_salt", F.when(needs_no_match, F.hash("*")).otherwise(0))
+            .join(rare, [name, "_salt"], "left")
+            .withColumn(name, F.coalesce("_hot", "_rare"))
+            .select(*map(column, frame.columns))
         )
-        translated = assign(salted.join(rare, [column, "_salt"], "left"), **{column: "coalesce(_hot, _rare)"})
-        return translated.selectExpr(*map(quoted, frame.columns))

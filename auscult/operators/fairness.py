@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from auscult.functions.bins import Bins
-from auscult.functions.classification import ERROR_TYPES, RATES, confusion_counts, rates
+from auscult.functions.classification import CONFUSION_CELLS, ERROR_TYPES, confusion_counts, percentages, rates
+from auscult.functions.columns import aliased, encode, percent, rows_of
 from auscult.functions.groups import RISK_LEVELS
-from auscult.functions.sql import encode, literal, percent, rows_of
 from auscult.operators.curves import performance, score_distribution
-from auscult.operators.frames import aggregate, assign, complete, select
+from auscult.operators.reshaping import complete
 
 # How a risk group's accuracy is rated.
 ACCURACY_RATINGS = Bins.cut_at((0.65, 0.75), ("Review", "Good", "Excellent"))
@@ -23,66 +24,64 @@ MIN_JUDGED_ROWS = 20
 
 def error_rates(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Confusion counts per group, with prevalence, detection, miss and false alarm rates in percent."""
-    counts = aggregate(scored, keys, n_rows="count(*)", **confusion_counts(threshold))
-    shares = ("prevalence", "sensitivity", "fnr", "fpr")
-    return assign(counts, **{f"{name}_pct": percent(*RATES[name], undefined=0) for name in shares})
+    return (
+        scored.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), *aliased(confusion_counts(threshold)))
+        .withColumns(percentages("prevalence", "sensitivity", "fnr", "fpr", undefined=0))
+    )
 
 
 def miss_rate_gaps(by_group: DataFrame, factors: Sequence[str], max_gap: float = MAX_MISS_RATE_GAP) -> DataFrame:
     """Per factor of an :func:`error_rates` table: the spread of miss rates, and whether it is acceptable."""
+    gap, comparable = F.max("fnr_pct") - F.min("fnr_pct"), F.count("*") > 1
     verdict = {
-        "fnr_gap": "max(fnr_pct) - min(fnr_pct)",
-        "worst_group": "min(struct(-fnr_pct, group_name)).group_name",
-        "best_group": "min(struct(fnr_pct, group_name)).group_name",
-        "passed": f"max(fnr_pct) - min(fnr_pct) < {literal(max_gap)}",
+        "fnr_gap": gap,
+        "worst_group": F.min_by("group_name", F.struct(F.negative("fnr_pct"), "group_name")),
+        "best_group": F.min_by("group_name", F.struct("fnr_pct", "group_name")),
+        "passed": gap < max_gap,
     }
-    gaps = aggregate(
-        by_group.where("tp + fn > 0"),
-        ["factor"],
-        n_groups="int(count(*))",
-        **{name: f"IF(count(*) > 1, {sql}, NULL)" for name, sql in verdict.items()},
+    gaps = (
+        by_group.where("tp + fn > 0")
+        .groupBy("factor")
+        .agg(
+            F.count("*").cast("int").alias("n_groups"),
+            *[F.when(comparable, figure).alias(name) for name, figure in verdict.items()],
+        )
     )
     return complete(gaps, {"factor": factors}, zero=["n_groups"])
 
 
 def subgroup_performance(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Size, AUC, Brier score, sensitivity and specificity per group; null for small or one-class groups."""
-    judged = f"n_rows > {MIN_JUDGED_ROWS} AND auc IS NOT NULL"
-    return select(
-        performance(score_distribution(scored, keys), threshold),
+    judged = (F.col("n_rows") > MIN_JUDGED_ROWS) & F.col("auc").isNotNull()
+    return performance(score_distribution(scored, keys), threshold).select(
         *keys,
         "n_rows",
-        n_disease="tp + fn",
-        **{name: f"IF({judged}, {name}, NULL)" for name in ("auc", "brier", "sensitivity", "specificity")},
+        (F.col("tp") + F.col("fn")).alias("n_disease"),
+        *[F.when(judged, F.col(name)).alias(name) for name in ("auc", "brier", "sensitivity", "specificity")],
     )
 
 
 def risk_level_metrics(scored: DataFrame, threshold: float, levels: Sequence[str] = RISK_LEVELS.labels) -> DataFrame:
     """Size, prevalence, diagnostic rates and a rating for every ``risk_level``, empty ones included."""
-    figures = {"n_rows": "count(*)", "mean_score": "avg(score)", **confusion_counts(threshold)}
-    counts = complete(aggregate(scored, ["risk_level"], **figures), {"risk_level": levels}, zero=figures)
-    measured = select(
-        counts,
+    figures = {"n_rows": F.count("*"), "mean_score": F.avg("score"), **confusion_counts(threshold)}
+    counts = complete(scored.groupBy("risk_level").agg(*aliased(figures)), {"risk_level": levels}, zero=figures)
+    measured = counts.select(
         "risk_level",
         "n_rows",
-        f"{percent('n_rows', 'sum(n_rows) OVER ()', undefined=0)} AS pct_rows",
-        f"{percent(*RATES['prevalence'], undefined=0)} AS prevalence_pct",
+        percent("n_rows", F.sum("n_rows").over(Window.partitionBy()), undefined=0).alias("pct_rows"),
+        *aliased(percentages("prevalence", undefined=0)),
         "mean_score",
-        *confusion_counts(threshold),
-        **rates("sensitivity", "specificity", "ppv", "npv", "accuracy", undefined=0),
-    )
-    return assign(
-        measured,
-        rating=ACCURACY_RATINGS.label("accuracy"),
-        accuracy_rank=f"row_number() OVER (ORDER BY accuracy DESC, {encode('risk_level', levels)})",
+        *CONFUSION_CELLS,
+        *aliased(rates("sensitivity", "specificity", "ppv", "npv", "accuracy", undefined=0)),
     )
+    rank = F.row_number().over(Window.orderBy(F.desc("accuracy"), encode("risk_level", levels)))
+    return measured.withColumns({"rating": ACCURACY_RATINGS.label("accuracy"), "accuracy_rank": rank})
 
 
 def error_breakdown(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Three rows per group: the count and percentage of correct calls, false alarms and misses."""
-    counts = aggregate(scored, keys, total="count(*)", **confusion_counts(threshold))
-    kinds = rows_of(
-        {"error_type": literal(kind), "n_rows": count, "pct": percent(count, "total")}
-        for kind, count in zip(ERROR_TYPES, ("tp + tn", "fp", "fn"))
-    )
-    return counts.selectExpr(*keys, kinds)
+    counts = scored.groupBy(*keys).agg(F.count("*").alias("total"), *aliased(confusion_counts(threshold)))
+    sizes = (F.col("tp") + F.col("tn"), F.col("fp"), F.col("fn"))
+    kinds = ({"error_type": kind, "n_rows": n, "pct": percent(n, "total")} for kind, n in zip(ERROR_TYPES, sizes))
+    return counts.select(*keys, rows_of(kinds))

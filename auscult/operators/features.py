@@ -3,81 +3,57 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auscult.clinical import (
-    CHOLESTEROL_MG_DL,
-    CLINICAL_RANGES,
-    FEATURES,
-    GLUCOSE_MG_DL,
-    LABEL_COLUMNS,
-    MEASURES,
-    SCORES,
-    STANDARD_LABELS,
-)
+from auscult.clinical import CLINICAL_RANGES, FEATURES, LABEL_COLUMNS, MEASURES, SCORES, STANDARD_LABELS
 from auscult.functions import risk_scores
-from auscult.functions.sql import decode, encode, how_many, recode
-from auscult.operators.cleaning import null_outside_ranges
-from auscult.operators.frames import assign, select
+from auscult.functions.columns import decode, encode, how_many
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_medians
 from auscult.operators.scaling import Scaler, fit_scaler
-
-# The four scores before scaling, over a decoded record with its bmi.
-RAW_SCORES = {
-    "systolic_age_risk": risk_scores.pressure_by_age("systolic_bp", risk_scores.SYSTOLIC_STEPS),
-    "diastolic_age_risk": risk_scores.pressure_by_age("diastolic_bp", risk_scores.DIASTOLIC_STEPS),
-    "metabolic_syndrome_score": risk_scores.metabolic_burden(),
-    "low_risk_paradox_score": f"log1p({risk_scores.additive_risk()})",
-}
+from auscult.operators.validation import null_outside_ranges
 
 # Regressions see each label as its position in alphabetical order.
-_ALPHABETICAL_LABELS = {column: sorted(labels) for column, labels in STANDARD_LABELS.items()}
+_ALPHABETICAL_LABELS = {name: sorted(labels) for name, labels in STANDARD_LABELS.items()}
 
 
-def with_gaps_as_null(records: DataFrame) -> DataFrame:
-    """Decoded records as numbers only: implausible measures and non-standard labels become null."""
-    codes = {column: encode(column, labels) for column, labels in _ALPHABETICAL_LABELS.items()}
-    return assign(null_outside_ranges(records), **codes)
+def as_numbers(records: DataFrame) -> DataFrame:
+    """Decoded records as numbers only. Implausible measures and non-standard labels become null."""
+    codes = {name: encode(name, labels) for name, labels in _ALPHABETICAL_LABELS.items()}
+    return null_outside_ranges(records).withColumns(codes)
 
 
-def fit_record_imputer(records: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> ChainedImputer:
-    """Chained regressions over the measures and ``labels``, bounded by clinical ranges and codes.
+def impute_records(records: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> tuple[DataFrame, ChainedImputer]:
+    """Fill the measures and ``labels`` of decoded records by chained regressions, within their ranges and codes.
 
-    Leave ``target`` out of the labels when the filled rows will be used to judge a model.
+    Returns the records, with their number of gaps in ``n_imputed``, and the fitted imputer. Leave
+    ``target`` out of the labels when the filled rows will be used to judge a model.
     """
-    code_ranges = {column: (0.0, len(STANDARD_LABELS[column]) - 1.0) for column in labels}
-    return fit_chained_imputer(with_gaps_as_null(records), (*MEASURES, *labels), CLINICAL_RANGES | code_ranges)
-
-
-def impute_records(records: DataFrame, imputer: ChainedImputer) -> DataFrame:
-    """Fill the gaps of decoded records and count them per row in ``n_imputed``."""
-    gaps = how_many(f"{column} IS NULL" for column in (*MEASURES, *LABEL_COLUMNS))
-    filled = imputer.transform(select(with_gaps_as_null(records), "*", n_imputed=gaps))
-    return assign(filled, **{c: decode(f"rint({c})", labels) for c, labels in _ALPHABETICAL_LABELS.items()})
+    numbers, columns = as_numbers(records), (*MEASURES, *labels)
+    code_ranges = {name: (0.0, len(STANDARD_LABELS[name]) - 1.0) for name in labels}
+    imputer = fit_chained_imputer(numbers, columns, CLINICAL_RANGES | code_ranges)
+    filled = imputer.transform(numbers.withColumn("n_imputed", how_many(map(F.isnull, columns))))
+    decoded = {name: decode(F.rint(name), texts) for name, texts in _ALPHABETICAL_LABELS.items()}
+    return filled.withColumns(decoded), imputer
 
 
 def with_model_codes(records: DataFrame) -> DataFrame:
     """Replace standard labels by model codes, and any other text by null."""
-    return assign(records, **{c: f"tinyint({encode(c, labels)})" for c, labels in STANDARD_LABELS.items()})
-
-
-def with_laboratory_units(records: DataFrame) -> DataFrame:
-    """Add the typical cholesterol and glucose concentration of each patient's level."""
-    return assign(
-        records,
-        cholesterol_mg_dl=recode("cholesterol_level", CHOLESTEROL_MG_DL),
-        glucose_mg_dl=recode("glucose_level", GLUCOSE_MG_DL),
-    )
+    return records.withColumns({name: encode(name, labels).cast("tinyint") for name, labels in STANDARD_LABELS.items()})
 
 
 def with_bmi(records: DataFrame, fill: bool = False) -> DataFrame:
     """Add ``bmi``. With ``fill``, patients for whom it cannot be computed get the median."""
-    records = assign(records, bmi=risk_scores.body_mass_index())
+    records = records.withColumn("bmi", risk_scores.body_mass_index())
     return fill_gaps(records, fit_medians(records, ["bmi"])) if fill else records
 
 
 def unscaled_inputs(filled: DataFrame, key: str = "id") -> DataFrame:
     """The key, the 14 features and the target of decoded records without gaps, the four scores still raw."""
-    return with_model_codes(assign(with_bmi(filled), **RAW_SCORES)).selectExpr(key, *FEATURES, "target")
+    scores = risk_scores.pressure_age_risks() | {
+        "metabolic_syndrome_score": risk_scores.metabolic_burden(),
+        "low_risk_paradox_score": F.log1p(risk_scores.additive_risk()),
+    }
+    return with_model_codes(with_bmi(filled).withColumns(scores)).select(key, *FEATURES, "target")
 
 
 def fit_score_scaler(unscaled: DataFrame) -> Scaler:

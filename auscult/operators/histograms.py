@@ -3,47 +3,47 @@
 Bins are fitted per feature and per group of a fixed list, so the table of bins that goes to every task is tiny.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from auscult.functions.sql import how_many, one_of, quoted
-from auscult.operators.distribution import class_counts
-from auscult.operators.frames import (
-    aggregate,
-    assign,
-    local_frame,
-    named,
-    numbered_values,
-    select,
-    settled,
-    with_feature_names,
-)
-from auscult.operators.quantiles import VALUE_MASK, even_levels, exact_quantiles, order_statistics
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from auscult.functions.classification import class_counts
+from auscult.functions.columns import aliased, by_name, how_many, positive_part, ratio, varies
+from auscult.operators.quantiles import even_levels, exact_quantiles, order_statistics, value_mask
+from auscult.operators.reshaping import numbered_values, with_feature_names
+from auscult.operators.summaries import local_frame, materialised
 
 # Density curves pool values into cells of 1/40 bandwidth, and ignore cells over 9 bandwidths away.
 CELLS_PER_BANDWIDTH = 40
 KERNEL_REACH = 9
 
 
-def histograms(values: DataFrame, keys: Sequence[str], n_bins: str) -> DataFrame:
+def histograms(values: DataFrame, keys: list[str], n_bins: Column) -> DataFrame:
     """Equal-width histograms of ``value`` between each group's extremes, empty bins included.
 
-    ``n_bins`` is an expression over the keys. There must be few groups.
+    ``n_bins`` is an expression over the keys.
     """
-    pad = "IF(min(value) = max(value), 0.5D, 0D)"
-    extents = aggregate(values, keys, n_values="count(*)", low=f"min(value) - {pad}", high=f"max(value) + {pad}")
-    extents = settled(assign(extents, n_bins=n_bins))
-    binned = assign(values.join(extents.hint("broadcast"), list(keys)), bin_no=_equal_width_bin("n_bins"))
-    counts = aggregate(binned, [*keys, "bin_no"], n="count(*)")
-    all_bins = select(extents, "*", bin_no="explode(sequence(0, n_bins - 1))")
-    return select(
-        all_bins.join(counts, [*keys, "bin_no"], "left"),
-        *keys,
-        "bin_no",
-        lower_edge="low + bin_no * (high - low) / n_bins",
-        n_rows="coalesce(n, 0)",
-        density="coalesce(n, 0) / n_values / ((high - low) / n_bins)",
+    pad = F.when(varies("value"), 0.0).otherwise(0.5)
+    figures = {"n_values": F.count("*"), "low": F.min("value") - pad, "high": F.max("value") + pad}
+    extents = materialised(values.groupBy(*keys).agg(*aliased(figures)).withColumn("n_bins", n_bins))
+    counts = (
+        values.join(F.broadcast(extents), keys)
+        .groupBy(*keys, _equal_width_bin(F.col("n_bins")).alias("bin_no"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    return (
+        extents.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
+        .join(counts, [*keys, "bin_no"], "left")
+        .fillna(0, "n_rows")
+        .selectExpr(
+            *keys,
+            "bin_no",
+            "low + bin_no * (high - low) / n_bins AS lower_edge",
+            "n_rows",
+            "try_divide(n_rows / n_values, (high - low) / n_bins) AS density",
+        )
     )
 
 
@@ -52,21 +52,25 @@ def quantile_bins(frame: DataFrame, columns: Sequence[str], n_bins: int, label:
 
     Equal edges are merged, so a column with heavy ties has fewer bins.
     """
-    quantiles = exact_quantiles(frame, named(columns), even_levels(n_bins))
-    edges = {column: sorted(set(values)) for column, values in quantiles.items()}
-    bin_no = how_many(f"value > get(edges, {index})" for index in range(1, n_bins))
-    binned = assign(_with_edges(numbered_values(frame, map(quoted, columns), [label]), columns, edges), bin_no=bin_no)
-    described = assign(
-        binned,
-        bin_no="bin_no + 1",
-        lower_edge="edges[bin_no]",
-        upper_edge="coalesce(get(edges, bin_no + 1), edges[0])",
+    quantiles = exact_quantiles(frame, by_name(columns), even_levels(n_bins))
+    edges = {name: sorted(set(values)) for name, values in quantiles.items()}
+    counts = (
+        _with_edges(numbered_values(frame, columns, [label]), columns, edges)
+        .withColumn("bin_no", 1 + _edges_below(range(1, n_bins)))
+        .groupBy(
+            "feature",
+            "bin_no",
+            F.element_at("edges", F.col("bin_no")).alias("lower_edge"),
+            F.coalesce(F.get("edges", "bin_no"), F.get("edges", 0)).alias("upper_edge"),
+        )
+        .agg(*aliased(class_counts(label)))
     )
-    counts = aggregate(described, ["feature", "bin_no", "lower_edge", "upper_edge"], **class_counts(label))
     return with_feature_names(counts, columns)
 
 
-def rank_bins(frame: DataFrame, values: DataFrame, columns: Sequence[str], max_bins: int, **totals: str) -> DataFrame:
+def rank_bins(
+    frame: DataFrame, values: DataFrame, columns: Sequence[str], max_bins: int, totals: Mapping[str, Column]
+) -> DataFrame:
     """Totals per ``feature`` and bin of equal frequency, or per value where there are no more values than bins.
 
     The bins are fitted on ``frame``. ``values`` are its :func:`numbered_values`, with whatever the totals
@@ -76,13 +80,11 @@ def rank_bins(frame: DataFrame, values: DataFrame, columns: Sequence[str], max_b
     def last_ranks(size: int) -> list[int]:
         return [(step * size - 1) // max_bins for step in range(1, max_bins)]
 
-    found = order_statistics(frame, named(columns), lambda _, size: last_ranks(size))
-    edges = {column: [own.at[rank] for rank in last_ranks(own.size)] for column, own in found.items()}
-    maybe_few = [columns.index(column) for column, own in found.items() if own.min_distinct <= max_bins]
-    binned = assign(
-        _with_edges(values, columns, edges),
-        bin_no=how_many(f"value > edges[{index}]" for index in range(max_bins - 1)),
-        maybe_few=one_of("feature", maybe_few),
+    found = order_statistics(frame, by_name(columns), lambda _, size: last_ranks(size))
+    edges = {name: [own.at[rank] for rank in last_ranks(own.size)] for name, own in found.items()}
+    maybe_few = [columns.index(name) for name, own in found.items() if own.min_distinct <= max_bins]
+    binned = _with_edges(values, columns, edges).withColumns(
+        {"bin_no": _edges_below(range(max_bins - 1)), "maybe_few": F.col("feature").isin(maybe_few)}
     )
     return with_feature_names(_by_value_or_bin(binned, ["feature"], max_bins, totals), columns)
 
@@ -90,97 +92,110 @@ def rank_bins(frame: DataFrame, values: DataFrame, columns: Sequence[str], max_b
 def value_profiles(
     frame: DataFrame, columns: Sequence[str], group: str, max_listed: int = 15, n_bins: int = 10
 ) -> DataFrame:
-    """Outcome counts of each column per group: by value where there are few, else by equal-width bin.
-
-    The frame has a 0/1 ``label``. There must be few groups.
-    """
+    """Counts of a 0/1 ``label`` for each column per group: by value where there are few, else by equal-width bin."""
     keys = [group, "feature"]
-    values = numbered_values(frame, map(quoted, columns), [group, "label"])
-    maybe_few = f"bit_count({VALUE_MASK}) <= {max_listed}"
-    extents = settled(aggregate(values, keys, low="min(value)", high="max(value)", maybe_few=maybe_few))
-    binned = assign(
-        values.join(extents.hint("broadcast"), keys), bin_no=f"IF(low < high, {_equal_width_bin(str(n_bins))}, 0)"
-    )
-    buckets = _by_value_or_bin(binned, keys, max_listed, class_counts("label")).join(extents.hint("broadcast"), keys)
-    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY listed) - 1"
-    profiles = select(
-        buckets,
-        *keys,
-        bucket_no=f"IF(listed IS NULL, bin_no, {position})",
-        kind="IF(listed IS NULL, 'bin', 'value')",
-        bucket_start=f"coalesce(listed, low + bin_no * (high - low) / {n_bins})",
-        n_healthy="neg",
-        n_disease="pos",
+    values = numbered_values(frame, columns, [group, "label"])
+    figures = {"low": F.min("value"), "high": F.max("value"), "maybe_few": F.bit_count(value_mask()) <= max_listed}
+    extents = F.broadcast(materialised(values.groupBy(*keys).agg(*aliased(figures))))
+    binned = values.join(extents, keys).withColumn("bin_no", _equal_width_bin(F.lit(n_bins)))
+
+    is_bin, low, high = F.col("listed").isNull(), F.col("low"), F.col("high")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("listed")) - 1
+    profiles = (
+        _by_value_or_bin(binned, keys, max_listed, class_counts("label"))
+        .join(extents, keys)
+        .select(
+            *keys,
+            F.when(is_bin, F.col("bin_no")).otherwise(position).alias("bucket_no"),
+            F.when(is_bin, "bin").otherwise("value").alias("kind"),
+            F.coalesce("listed", low + F.col("bin_no") * (high - low) / n_bins).alias("bucket_start"),
+            F.col("neg").alias("n_healthy"),
+            F.col("pos").alias("n_disease"),
+        )
     )
     return with_feature_names(profiles, columns)
 
 
-def density_curves(values: DataFrame, keys: Sequence[str], smoothing: str = "1", n_points: int = 200) -> DataFrame:
+def density_curves(values: DataFrame, keys: list[str], smoothing: Column, n_points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``value`` per group, on a grid that reaches 3 bandwidths past its ends.
 
-    The bandwidth follows Scott's rule, times the expression ``smoothing``. Values are pooled at their
-    mean in narrow cells, so the kernel is evaluated per cell and not per row. There must be few groups.
+    The bandwidth follows Scott's rule, times ``smoothing``, an expression over the keys. Values are pooled
+    at their mean in narrow cells, so the kernel is evaluated per cell and not per row.
     """
-    extents = aggregate(values, keys, n_values="count(*)", low="min(value)", high="max(value)", std="stddev(value)")
-    sized = assign(extents.where("low < high"), bandwidth=f"std * pow(n_values, -0.2D) * {smoothing}")
-    step = f"(high - low + 6 * bandwidth) / {n_points - 1}"
-    curves = settled(select(sized, *keys, "n_values", "bandwidth", start="low - 3 * bandwidth", step=step))
-
-    placed = assign(values.join(curves.hint("broadcast"), list(keys)), position="(value - start) / bandwidth")
-    cells = aggregate(
-        assign(placed, cell=f"floor(position * {CELLS_PER_BANDWIDTH})"),
-        [*keys, "cell"],
-        n="count(*)",
-        position="avg(position)",
-        stride="max(step / bandwidth)",
+    low, high, bandwidth = F.col("low"), F.col("high"), F.col("bandwidth")
+    figures = {"n_values": F.count("*"), "low": F.min("value"), "high": F.max("value"), "std": F.stddev("value")}
+    curves = materialised(
+        values.groupBy(*keys)
+        .agg(*aliased(figures))
+        .where(low < high)
+        .withColumn("bandwidth", F.col("std") * F.pow("n_values", -0.2) * smoothing)
+        .withColumns({"start": low - 3 * bandwidth, "step": (high - low + 6 * bandwidth) / (n_points - 1)})
     )
-    first = f"greatest(int(floor((position - {KERNEL_REACH}) / stride)), 0)"
-    last = f"least(int(ceil((position + {KERNEL_REACH}) / stride)), {n_points - 1})"
-    heights = aggregate(
-        select(cells, "*", point_no=f"explode(sequence({first}, {last}))"),
-        [*keys, "point_no"],
-        height="sum(n * exp(-pow(point_no * stride - position, 2) / 2))",
+    heights = _kernel_sums(values.join(F.broadcast(curves), keys), keys, n_points)
+    return (
+        curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
+        .join(heights, [*keys, "point_no"], "left")
+        .select(
+            *keys,
+            "point_no",
+            "bandwidth",
+            (F.col("start") + F.col("point_no") * F.col("step")).alias("grid_value"),
+            (F.zeroifnull("height") / (F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
+        )
     )
-    points = select(curves, "*", point_no=f"explode(sequence(0, {n_points - 1}))")
-    return select(
-        points.join(heights, [*keys, "point_no"], "left"),
-        *keys,
-        "point_no",
-        "bandwidth",
-        grid_value="start + point_no * step",
-        density="coalesce(height, 0) / (n_values * bandwidth * sqrt(2 * pi()))",
+
+
+def _kernel_sums(values: DataFrame, keys: Sequence[str], n_points: int) -> DataFrame:
+    """The summed kernels (``height``) at each grid point. Positions are in bandwidths from the grid's start."""
+    position, stride = F.col("position"), F.col("stride")
+    cells = (
+        values.withColumn("position", (F.col("value") - F.col("start")) / F.col("bandwidth"))
+        .groupBy(*keys, F.floor(position * CELLS_PER_BANDWIDTH))
+        .agg(*aliased({"n": F.count("*"), "position": F.avg(position), "stride": F.max(ratio("step", "bandwidth"))}))
+    )
+    first = positive_part(F.floor((position - KERNEL_REACH) / stride)).cast("int")
+    last = F.least(F.ceil((position + KERNEL_REACH) / stride), F.lit(n_points - 1)).cast("int")
+    return (
+        cells.withColumn("point_no", F.explode(F.sequence(first, last)))
+        .groupBy(*keys, "point_no")
+        .agg(F.sum(F.col("n") * F.exp((F.col("point_no") * stride - position) ** 2 / -2)).alias("height"))
     )
 
 
-def _equal_width_bin(n_bins: str) -> str:
-    return f"int(least(floor((value - low) * {n_bins} / (high - low)), {n_bins} - 1))"
+def _equal_width_bin(n_bins: Column) -> Column:
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    return F.least(F.floor(ratio((value - low) * n_bins, high - low)), n_bins - 1).cast("int")
 
 
 def _with_edges(values: DataFrame, columns: Sequence[str], edges: Mapping[str, list[float]]) -> DataFrame:
-    rows = [(columns.index(column), own) for column, own in edges.items()]
+    rows = [(columns.index(name), own) for name, own in edges.items()]
     table = local_frame(values.sparkSession, rows, "feature int, edges array<double>")
-    return values.join(table.hint("broadcast"), "feature")
+    return values.join(F.broadcast(table), "feature")
 
 
-def _by_value_or_bin(binned: DataFrame, keys: Sequence[str], max_listed: int, totals: Mapping[str, str]) -> DataFrame:
+def _edges_below(positions: range) -> Column:
+    """Spelled out edge by edge, because Spark generates no code for a filter over an array."""
+    value = F.col("value")
+    return how_many(value > F.get("edges", position) for position in positions)
+
+
+def _by_value_or_bin(binned: DataFrame, keys: list[str], max_listed: int, totals: Mapping[str, Column]) -> DataFrame:
     """Add up by ``listed`` value in groups with at most ``max_listed`` distinct ones, and by ``bin_no`` in others.
 
-    Only groups marked ``maybe_few`` are counted by value first. The mark comes from ``VALUE_MASK``, which
-    misses no such group and lets no large one through, so the distinct values of a measure are never shuffled.
+    Only groups marked ``maybe_few`` are counted by value first. The mark comes from :func:`value_mask`, which
+    misses no such group and rules out the large ones, so the distinct values of a measure are not shuffled.
     """
     buckets = [*keys, "bin_no", "listed"]
-    finest = aggregate(
-        assign(binned, listed="IF(maybe_few, value, NULL)"),
-        buckets,
-        min_value="min(value)",
-        max_value="max(value)",
-        **totals,
-    )
-    few = f"count(listed) OVER (PARTITION BY {', '.join(keys)}) <= {max_listed}"
-    return aggregate(
-        assign(finest, listed=f"IF({few}, listed, NULL)"),
-        buckets,
-        min_value="min(min_value)",
-        max_value="max(max_value)",
-        **{name: f"sum({name})" for name in totals},
+    is_few = F.count("listed").over(Window.partitionBy(*keys)) <= max_listed
+    return (
+        binned.withColumn("listed", F.when(F.col("maybe_few"), F.col("value")))
+        .groupBy(*buckets)
+        .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"), *aliased(totals))
+        .withColumn("listed", F.when(is_few, F.col("listed")))
+        .groupBy(*buckets)
+        .agg(
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            *[F.sum(name).alias(name) for name in totals],
+        )
     )

@@ -1,5 +1,6 @@
 """Filling gaps: by medians and most frequent labels, or by chained regressions."""
 
+import logging
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -12,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.arrays import solve_normal_equations
-from auscult.functions.sql import finite, is_missing, literal, quoted
+from auscult.functions.columns import by_name, column, finite, is_missing, sum_of
 from auscult.operators.blocks import Blocks
-from auscult.operators.frames import aggregate, assign, collect_summary, named, stack
 from auscult.operators.quantiles import MEDIAN, exact_quantiles, order_statistics, ranks_around
+from auscult.operators.reshaping import stack
+from auscult.operators.summaries import collect_summary
+
+logger = logging.getLogger(__name__)
 
 UNBOUNDED = (-sys.float_info.max, sys.float_info.max)
 
@@ -25,29 +29,29 @@ SETTLED = 1e-11
 
 def fit_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of the finite values of each column that has any."""
-    return {column: median for column, (median,) in exact_quantiles(frame, named(columns), [MEDIAN]).items()}
+    return {name: median for name, (median,) in exact_quantiles(frame, by_name(columns), [MEDIAN]).items()}
 
 
 def fit_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each text column that has any; the smallest one on ties."""
     if not columns:
         return {}
-    cells = stack(frame, named(columns), "feature", "value")
-    counts = aggregate(cells.where("value IS NOT NULL"), ["feature", "value"], n="count(*)")
-    return dict(collect_summary(aggregate(counts, ["feature"], mode="min(struct(-n, value)).value")))
+    counts = stack(frame, by_name(columns), "feature", "value").dropna().groupBy("feature", "value").count()
+    modes = counts.groupBy("feature").agg(F.min_by("value", F.struct(F.negative("count"), "value")))
+    return dict(collect_summary(modes))
 
 
 def fill_gaps(frame: DataFrame, fills: Mapping[str, float | str | None]) -> DataFrame:
     """Replace null text and missing numbers by a constant per column."""
     types = dict(frame.dtypes)
-    present = {c: quoted(c) if types[c] == "string" else finite(quoted(c)) for c in fills}
-    return assign(frame, **{c: f"coalesce({present[c]}, {literal(fill)})" for c, fill in fills.items()})
+    present = {name: column(name) if types[name] == "string" else finite(name) for name in fills}
+    return frame.withColumns({name: F.coalesce(present[name], F.lit(fill)) for name, fill in fills.items()})
 
 
 class Regression(NamedTuple):
-    """One step of the chain. It works on deviations from the medians; the last weight is the intercept."""
+    """One step of the chain: weights on deviations from the medians, the intercept last, that predict one column."""
 
-    column: int
+    target: int
     weights: tuple[float, ...]
 
 
@@ -73,9 +77,9 @@ class ChainedImputer:
     def transform(self, frame: DataFrame, outputs: Sequence[str] | None = None) -> DataFrame:
         """Fill the gaps of all fitted columns, or of the ``outputs`` only. Only rows with gaps go to Python."""
         medians, bounds, steps = self.medians, self.bounds, self.steps
-        places = {column: place for place, column in enumerate(self.columns) if outputs is None or column in outputs}
+        places = {name: place for place, name in enumerate(self.columns) if outputs is None or name in outputs}
         if not steps:
-            return fill_gaps(frame, {column: medians[place] for column, place in places.items()})
+            return fill_gaps(frame, {name: medians[place] for name, place in places.items()})
 
         def estimate(rows: pa.Array) -> pa.Array:
             chain = _Chain(rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(medians)).T, medians, bounds)
@@ -84,11 +88,11 @@ class ChainedImputer:
             ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
             return pa.ListArray.from_arrays(np.r_[0, ends], chain.filled().T.ravel())
 
-        values = [f"double({quoted(column)})" for column in self.columns]
-        with_gaps = f"IF({is_missing(' + '.join(values))}, array({', '.join(values)}), NULL)"
-        estimated = frame.withColumn("_estimates", F.arrow_udf(estimate, "array<double>")(F.expr(with_gaps)))
-        filled = {column: f"coalesce(get(_estimates, {place}), {values[place]})" for column, place in places.items()}
-        return assign(estimated, **filled).drop("_estimates")
+        values = [column(name).cast("double") for name in self.columns]
+        with_gaps = F.when(is_missing(sum_of(values)), F.array(*values))
+        filled = {name: F.coalesce(F.get("_estimates", place), values[place]) for name, place in places.items()}
+        estimated = frame.withColumn("_estimates", F.arrow_udf(estimate, "array<double>")(with_gaps))
+        return estimated.withColumns(filled).drop("_estimates")
 
 
 def fit_chained_imputer(
@@ -108,23 +112,24 @@ def fit_chained_imputer(
     steps at once. Errors shrink by about the share of gaps per pass, and step k is exact after k passes
     at the latest, so a handful of passes over the rows with gaps gives the step-by-step result.
     """
-    observed = order_statistics(frame, named(columns), lambda _, size: ranks_around([MEDIAN], size))
+    observed = order_statistics(frame, by_name(columns), lambda _, size: ranks_around([MEDIAN], size))
     medians = tuple(values.quantile(MEDIAN) for values in observed.values())
-    limits = tuple((bounds or {}).get(column, UNBOUNDED) for column in observed)
+    limits = tuple((bounds or {}).get(name, UNBOUNDED) for name in observed)
     start = ChainedImputer(tuple(observed), medians, limits)
     if not observed or max_sweeps == 0:
         return start
 
     magnitude = max(abs(extreme) for values in observed.values() for extreme in values.extremes)
-    table = frame.selectExpr(*map(quoted, observed))
+    table = frame.select(*map(column, observed))
     with Blocks.of(table, partial(_gram_and_gap_rows, np.array(medians))).cached() as blocks:
         (gram,) = blocks.sums(lambda block_gram, _: [block_gram])
         if not np.isfinite(gram).all():
             raise np.linalg.LinAlgError("the sums of squares overflow")
         n_rows = int(gram[-1, -1])
-        gaps = {column: n_rows - values.size for column, values in observed.items()}
-        order = [start.columns.index(column) for column in sorted(gaps, key=gaps.get) if gaps[column]]
+        gaps = {name: n_rows - values.size for name, values in observed.items()}
+        order = [start.columns.index(name) for name in sorted(gaps, key=gaps.get) if gaps[name]]
         steps = _settle(blocks, start, gram, order, max_sweeps, tolerance * magnitude) if order else []
+    logger.info("Fitted %d chained regressions for %d gaps in %d rows", len(steps), sum(gaps.values()), n_rows)
     return replace(start, steps=tuple(steps), gaps=dict.fromkeys(columns, n_rows) | gaps)
 
 
@@ -133,15 +138,15 @@ class _Chain:
 
     def __init__(self, block: np.ndarray, medians: Sequence[float], bounds: Sequence[tuple[float, float]]):
         self.block, self.medians, self.bounds = block, np.array(medians)[:, None], np.array(bounds)
-        self.gaps = [np.flatnonzero(~np.isfinite(column)) for column in block]
+        self.gaps = [np.flatnonzero(~np.isfinite(values)) for values in block]
         self.design = _design(block, np.array(medians))
 
-    def refill(self, column: int, weights: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    def refill(self, target: int, weights: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
         """Apply one regression; return the rows it refilled as they were before, and how far each moved."""
-        before = self.design[self.gaps[column]]
-        predicted = np.clip(before @ np.array(weights), *(self.bounds[column] - self.medians[column]))
-        self.design[self.gaps[column], column] = predicted
-        return before, predicted - before[:, column]
+        before = self.design[self.gaps[target]]
+        predicted = np.clip(before @ np.array(weights), *(self.bounds[target] - self.medians[target]))
+        self.design[self.gaps[target], target] = predicted
+        return before, predicted - before[:, target]
 
     def filled(self) -> np.ndarray:
         estimates = np.clip(self.design[:, :-1].T + self.medians, self.bounds[:, :1], self.bounds[:, 1:])
@@ -180,12 +185,12 @@ def _replay(
     chain, width = _Chain(gap_rows, medians, bounds), len(medians) + 1
     refilled, change = np.zeros((2, len(steps), width, width))
     n_moved = np.zeros(len(steps))
-    for index, (column, weights) in enumerate(steps):
-        before, shift = chain.refill(column, weights)
+    for index, (target, weights) in enumerate(steps):
+        before, shift = chain.refill(target, weights)
         refilled[index] = before.T @ before
-        change[index, column] = shift @ before
+        change[index, target] = shift @ before
         change[index] += change[index].T.copy()
-        change[index, column, column] += shift @ shift
+        change[index, target, target] += shift @ shift
         n_moved[index] = np.count_nonzero(np.abs(shift) >= small_move)
     return _StepSums(refilled, change, n_moved)
 
@@ -195,18 +200,18 @@ def _settle(
 ) -> list[Regression]:
     """Refit the chain until replaying it no longer changes it. Sweeps well past its end are not replayed."""
     spread = np.sqrt(np.diag(gram))
-    tried = [_regress(gram, column, spread) for column in order] * max_sweeps
+    tried = [_regress(gram, target, spread) for target in order] * max_sweeps
     longest = len(tried)
 
     for _ in range(longest + max_sweeps):
         sums = _StepSums(*blocks.sums(partial(_replay, tried, start.medians, start.bounds, small_move)))
         observed = gram + np.cumsum(sums.change, axis=0) - sums.change - sums.refilled
-        refitted = [_regress(products, step.column, spread) for products, step in zip(observed, tried)]
+        refitted = [_regress(products, step.target, spread) for products, step in zip(observed, tried)]
 
         calm = np.flatnonzero(sums.n_moved.reshape(-1, len(order)).sum(axis=1) == 0)
         length = (int(calm[0]) + 1) * len(order) if len(calm) else longest
         if length <= len(tried) and all(
-            np.abs(np.subtract(new.weights, old.weights)) @ spread <= SETTLED * spread[new.column]
+            np.abs(np.subtract(new.weights, old.weights)) @ spread <= SETTLED * spread[new.target]
             for new, old in zip(refitted[:length], tried)
         ):
             break
@@ -214,13 +219,13 @@ def _settle(
     return refitted[:length]
 
 
-def _regress(gram: np.ndarray, column: int, spread: np.ndarray) -> Regression:
+def _regress(gram: np.ndarray, target: int, spread: np.ndarray) -> Regression:
     """Least squares with an intercept from cross products. Constant predictors get no weight."""
     means = gram[-1, :-1] / gram[-1, -1]
     scatter = gram[:-1, :-1] - gram[-1, -1] * np.outer(means, means)
     used = np.diag(scatter) > 1e-12 * spread[:-1] ** 2
     used &= spread[:-1] > 0
-    used[column] = False
+    used[target] = False
     slopes = np.zeros(len(means))
-    slopes[used] = solve_normal_equations(scatter[np.ix_(used, used)], scatter[used, column])
-    return Regression(column, (*slopes.tolist(), float(means[column] - slopes @ means)))
+    slopes[used] = solve_normal_equations(scatter[np.ix_(used, used)], scatter[used, target])
+    return Regression(target, (*slopes.tolist(), float(means[target] - slopes @ means)))

@@ -6,13 +6,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from auscult.clinical import SEED
-from auscult.functions.sql import quoted
-from auscult.operators.distribution import class_counts
-from auscult.operators.frames import aggregate, assign, core_count, numbered_values, select
+from auscult.functions.classification import class_counts
+from auscult.functions.columns import positive_part, sum_of
+from auscult.operators.execution import core_count
 from auscult.operators.histograms import rank_bins
+from auscult.operators.reshaping import numbered_values
 from auscult.sources.storage import checkpointed
 
 # The neighbour search holds about this many points in one task, or fewer if cores would stay idle.
@@ -23,15 +25,21 @@ _SCAN_SCHEMA = "feature string, range_no int, label int, value double, noise dou
 
 def binned_information(frame: DataFrame, columns: Sequence[str], label: str, max_bins: int = 20) -> DataFrame:
     """The plug-in estimate for each ``feature`` over equal-frequency bins; few values get a bin each."""
-    values = numbered_values(frame, map(quoted, columns), [label])
-    bins = assign(
-        rank_bins(frame, values, columns, max_bins, **class_counts(label)),
-        **{f"{tally}_total": f"sum({tally}) OVER (PARTITION BY feature)" for tally in ("n", "pos", "neg")},
-    )
-    cells = " + ".join(
-        f"IF({side} > 0, {side} / n_total * ln(({side} / n) / ({side}_total / n_total)), 0)" for side in ("pos", "neg")
+    feature, information = Window.partitionBy("feature"), []
+    for side in ("pos", "neg"):
+        share = F.col(side) / F.sum("n").over(feature)
+        lift = F.col(side) / F.col("n") / F.try_divide(F.sum(side).over(feature), F.sum("n").over(feature))
+        information.append(F.when(F.col(side) > 0, share * F.ln(lift)).otherwise(0.0))
+    return (
+        rank_bins(frame, numbered_values(frame, columns, [label]), columns, max_bins, class_counts(label))
+        .withColumn("information", sum_of(information))
+        .groupBy("feature")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count("*").cast("int").alias("n_bins"),
+            F.sum("information").alias("mutual_info"),
+        )
     )
-    return aggregate(bins, ["feature"], n_rows="sum(n)", n_bins="int(count(*))", mutual_info=f"sum({cells})")
 
 
 def neighbour_information(values: DataFrame, key: str, k: int = 3, seed: int = SEED) -> DataFrame:
@@ -39,15 +47,18 @@ def neighbour_information(values: DataFrame, key: str, k: int = 3, seed: int = S
 
     It is null for a feature with no more than ``k`` rows in one of the classes.
     """
-    noise = f"double(shiftright(xxhash64({seed}L, {key}, feature), 16))"
-    reach = neighbour_counts(select(values, "feature", "value", label="int(label)", noise=noise), k)
-    classes = aggregate(reach, ["feature", "label"], size="sum(n)", crowding=f"sum(n * {_digamma('closer')})")
-    estimate = f"{_digamma('sum(size)')} + {_digamma(str(k))} - sum(size * {_digamma('size')} + crowding) / sum(size)"
-    return aggregate(
-        classes,
-        ["feature"],
-        n_rows="sum(size)",
-        mutual_info=f"IF(count(*) = 2 AND min(size) > {k}, greatest({estimate}, 0), NULL)",
+    noise = F.shiftright(F.xxhash64(F.lit(seed), key, "feature"), 16).cast("double")
+    points = values.select("feature", "value", F.col("label").cast("int"), noise.alias("noise"))
+    classes = (
+        neighbour_counts(points, k)
+        .groupBy("feature", "label")
+        .agg(F.sum("n").alias("size"), F.sum(F.col("n") * _digamma(F.col("closer"))).alias("crowding"))
+    )
+    size, n_rows = F.col("size"), F.sum("size")
+    estimate = _digamma(n_rows) + _digamma(F.lit(k)) - F.sum(size * _digamma(size) + F.col("crowding")) / n_rows
+    defined = (F.count("*") == 2) & (F.min(size) > k)
+    return classes.groupBy("feature").agg(
+        n_rows.alias("n_rows"), F.when(defined, positive_part(estimate)).alias("mutual_info")
     )
 
 
@@ -62,7 +73,7 @@ def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_P
     n_ranges = max(math.ceil(points.count() / points_per_range), core_count(points))
     order = ("feature", "value", "noise")
     ranged = points.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
-    ordered = checkpointed(assign(ranged, range_no="spark_partition_id()"))
+    ordered = checkpointed(ranged.withColumn("range_no", F.spark_partition_id()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -118,37 +129,43 @@ def _count_closer(positions: np.ndarray, members: np.ndarray, k: int) -> np.ndar
 
 def _settle_outer_points(outer: DataFrame, points: DataFrame, k: int, n_ranges: int) -> DataFrame:
     """Find each unsettled point's radius among the outer points, then count the points within it."""
+    in_class = Window.partitionBy("feature", "label").orderBy("value", "noise")
+    value, noise = F.col("value"), F.col("noise")
+
+    def distance_to(offset: int) -> Column:
+        sign = math.copysign(1, offset)
+        along_value = F.coalesce(sign * (F.lead(value, offset).over(in_class) - value), F.lit(math.inf))
+        return F.array(along_value, sign * (F.lead(noise, offset).over(in_class) - noise))
+
+    spans = [F.greatest(distance_to(-left), distance_to(k - left)) for left in range(k + 1)]
+    balls = (
+        outer.select(
+            "feature",
+            "label",
+            "n",
+            value.alias("centre"),
+            noise.alias("centre_noise"),
+            F.least(*spans).alias("radius"),
+            F.lag("range_no", k, 0).over(in_class).alias("first_range"),
+            F.lead("range_no", k, n_ranges - 1).over(in_class).alias("last_range"),
+        )
+        .where("n = 1")
+        .withColumn("range_no", F.explode(F.sequence("first_range", "last_range")))
+    )
+    offset, fine_offset, radius = value - F.col("centre"), noise - F.col("centre_noise"), F.col("radius")
+    fine_distance = F.when(offset == 0, F.abs(fine_offset)).otherwise(F.signum(offset) * fine_offset)
+    return (
+        points.drop("label")
+        .join(balls, ["feature", "range_no"])
+        .where((F.abs(offset) < radius[0]) | ((F.abs(offset) == radius[0]) & (fine_distance < radius[1])))
+        .groupBy("feature", "label", "centre", "centre_noise", "n")
+        .agg(F.count("*").alias("closer"))
+        .select("feature", "label", "closer", "n")
+    )
+
 
-    def neighbour(column: str, offset: int) -> str:
-        return f"lead({column}, {offset}) OVER (PARTITION BY feature, label ORDER BY value, noise)"
-
-    def gap(lower: int, upper: int) -> str:
-        along_value = f"coalesce({neighbour('value', upper)} - {neighbour('value', lower)}, double('inf'))"
-        return f"array({along_value}, {neighbour('noise', upper)} - {neighbour('noise', lower)})"
-
-    spans = ", ".join(f"greatest({gap(-left, 0)}, {gap(0, k - left)})" for left in range(k + 1))
-    balls = select(
-        outer,
-        "feature",
-        "label",
-        "n",
-        centre="value",
-        centre_noise="noise",
-        radius=f"least({spans})",
-        first_range=f"coalesce({neighbour('range_no', -k)}, 0)",
-        last_range=f"coalesce({neighbour('range_no', k)}, {n_ranges - 1})",
-    ).where("n = 1")
-    reaching = assign(balls, range_no="explode(sequence(first_range, last_range))")
-    distance = "abs(value - centre)"
-    fine_distance = "IF(value = centre, abs(noise - centre_noise), signum(value - centre) * (noise - centre_noise))"
-    inside = f"{distance} < radius[0] OR ({distance} = radius[0] AND {fine_distance} < radius[1])"
-    matched = points.drop("label").join(reaching, ["feature", "range_no"]).where(inside)
-    counted = aggregate(matched, ["feature", "label", "centre", "centre_noise"], closer="count(*)")
-    return select(counted, "feature", "label", "closer", n="1L")
-
-
-def _digamma(x: str) -> str:
+def _digamma(x: Column) -> Column:
     """The digamma function for arguments from 1: six steps of its recurrence, then its asymptotic series."""
-    far = f"({x} + 6D)"
-    series = f"ln({far}) - 1 / (2 * {far}) - pow({far}, -2) / 12 + pow({far}, -4) / 120 - pow({far}, -6) / 252"
-    return "(" + " - ".join([series, *[f"1 / ({x} + {step}D)" for step in range(6)]]) + ")"
+    far = x + 6.0
+    series = F.ln(far) - 0.5 / far - F.pow(far, -2) / 12 + F.pow(far, -4) / 120 - F.pow(far, -6) / 252
+    return series - sum_of(1 / (x + step) for step in range(6))

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import clip, finite, first_match, is_finite, literal, number, quoted, rows_of
-from auscult.operators.frames import aggregate_per, assign, named, select
+from auscult.functions.columns import by_name, clip, column, finite, first_match, number, rows_of
 from auscult.operators.quantiles import QUARTILES, exact_quantiles
+from auscult.operators.reshaping import aggregate_per
 
 DEFAULT_REACH = 1.5
 
@@ -34,16 +35,14 @@ class Fences(NamedTuple):
         """The fences to cap at: none if the quartiles are equal, since capping would flatten the column."""
         return self if self.q1 != self.q3 else self._replace(lower=None, upper=None)
 
-    def too_low(self, value: str) -> str:
-        """Whether a value is an outlier below the lower fence."""
-        return f"({number(self.lower)} - {value} > {literal(FENCE_SLACK)})"
+    def outlier_tests(self, value: Column) -> tuple[Column, Column]:
+        """Whether a value is an outlier below the lower fence, and whether it is one above the upper."""
+        return number(self.lower) - value > FENCE_SLACK, value - number(self.upper) > FENCE_SLACK
 
-    def too_high(self, value: str) -> str:
-        """Whether a value is an outlier above the upper fence."""
-        return f"({value} - {number(self.upper)} > {literal(FENCE_SLACK)})"
 
-
-def fit_fences[Name](frame: DataFrame, columns: Mapping[Name, str], reach: float = DEFAULT_REACH) -> dict[Name, Fences]:
+def fit_fences[Name](
+    frame: DataFrame, columns: Mapping[Name, Column], reach: float = DEFAULT_REACH
+) -> dict[Name, Fences]:
     """The fences of named expressions, from the exact quartiles of their finite values."""
     quartiles = exact_quantiles(frame, columns, QUARTILES.values())
     return {name: Fences.around(quartiles[name], reach) if name in quartiles else Fences() for name in columns}
@@ -51,72 +50,66 @@ def fit_fences[Name](frame: DataFrame, columns: Mapping[Name, str], reach: float
 
 def fit_caps(frame: DataFrame, columns: Sequence[str], reach: float = DEFAULT_REACH) -> dict[str, Fences]:
     """The limits at which each column is to be capped."""
-    return {column: fences.as_caps() for column, fences in fit_fences(frame, named(columns), reach).items()}
+    return {name: fences.as_caps() for name, fences in fit_fences(frame, by_name(columns), reach).items()}
 
 
 def apply_caps(frame: DataFrame, caps: Mapping[str, Fences]) -> DataFrame:
     """Move outliers to their caps. Missing values and other columns stay as they are."""
-    capped = {}
-    for column, value in named(column for column in caps if caps[column].lower is not None).items():
-        capped[column] = f"IF({is_finite(value)}, {clip(value, caps[column].lower, caps[column].upper)}, {value})"
-    return assign(frame, **capped)
-
-
-def capping_counts(caps: Mapping[str, Fences]) -> dict[str, dict[str, str]]:
-    """Per column, aggregates for the numbers of values that capping raises and lowers."""
-    return {
-        column: {
-            "n_raised": f"count_if({limits.too_low(finite(quoted(column)))})",
-            "n_lowered": f"count_if({limits.too_high(finite(quoted(column)))})",
-        }
-        for column, limits in caps.items()
+    capped = {
+        name: F.coalesce(clip(finite(name), limits.lower, limits.upper), column(name))
+        for name, limits in caps.items()
+        if limits.lower is not None
     }
+    return frame.withColumns(capped)
+
+
+def capping_figures(caps: Mapping[str, Fences]) -> dict[str, dict[str, Column]]:
+    """Per column, aggregates for how many values capping raises and lowers, and for the mean before and after."""
+    figures = {}
+    for name, limits in caps.items():
+        value = finite(name)
+        too_low, too_high = limits.outlier_tests(value)
+        figures[name] = {
+            "n_raised": F.count_if(too_low),
+            "n_lowered": F.count_if(too_high),
+            "mean_before": F.avg(value),
+            "mean_after": F.avg(first_match([(too_low, limits.lower), (too_high, limits.upper)], value)),
+        }
+    return figures
 
 
 def capping_effect(frame: DataFrame, caps: Mapping[str, Fences]) -> DataFrame:
-    """One row per ``feature``: its caps, how many values they move, and the mean before and after."""
-    effects, counts = {}, capping_counts(caps)
-    for column, limits in caps.items():
-        value = finite(quoted(column))
-        moves = [(limits.too_low(value), number(limits.lower)), (limits.too_high(value), number(limits.upper))]
-        effects[column] = {
-            "q1": number(limits.q1),
-            "q3": number(limits.q3),
-            "lower_cap": number(limits.lower),
-            "upper_cap": number(limits.upper),
-            **counts[column],
-            "mean_before": f"avg({value})",
-            "mean_after": f"avg({first_match(moves, value)})",
-        }
+    """One row per ``feature``: its quartiles, its caps and its :func:`capping_figures`."""
+    effects = {}
+    for name, figures in capping_figures(caps).items():
+        q1, _, q3, lower, upper = map(number, caps[name])
+        effects[name] = {"q1": q1, "q3": q3, "lower_cap": lower, "upper_cap": upper, **figures}
     return aggregate_per(frame, "feature", effects)
 
 
-def box_statistics(frame: DataFrame, columns: Sequence[str], groups: Mapping[str, str]) -> DataFrame:
+def box_statistics(frame: DataFrame, columns: Sequence[str], groups: Mapping[str, Column]) -> DataFrame:
     """The figures of a box plot for each ``feature`` in each ``group_name``, given by the condition of its rows.
 
     The whiskers are the extremes within the fences. ``n_rows`` counts a group's rows, ``n_values`` those
     with a finite value.
     """
-    members = {
-        (column, group): f"IF({condition}, {finite(quoted(column))}, NULL)"
-        for column in columns
-        for group, condition in groups.items()
-    }
-    values = {box: f"value_{index}" for index, box in enumerate(members)}
+    values = {name: finite(name) for name in columns}
+    members = {(name, group): F.when(groups[group], values[name]) for name in columns for group in groups}
     boxes = []
-    for (column, group), fences in fit_fences(frame, members).items():
-        value = values[column, group]
-        outlier = f"({fences.too_low(value)} OR {fences.too_high(value)})"
+    for (name, group), fences in fit_fences(frame, members).items():
+        value = members[name, group]
+        too_low, too_high = fences.outlier_tests(value)
+        inlier = F.when(~(too_low | too_high), value)
         boxes.append(
             {
-                "feature": literal(column),
-                "group_name": literal(group),
-                "n_rows": f"count_if({groups[group]})",
-                "n_values": f"count({value})",
-                **{name: number(getattr(fences, name)) for name in QUARTILES},
-                "whisker_low": f"min(IF({outlier}, NULL, {value}))",
-                "whisker_high": f"max(IF({outlier}, NULL, {value}))",
-                "n_outliers": f"count_if({outlier})",
+                "feature": name,
+                "group_name": group,
+                "n_rows": F.count_if(groups[group]),
+                "n_values": F.count(value),
+                **{quartile: number(getattr(fences, quartile)) for quartile in QUARTILES},
+                "whisker_low": F.min(inlier),
+                "whisker_high": F.max(inlier),
+                "n_outliers": F.count(value) - F.count(inlier),
             }
         )
-    return select(frame, "*", **{values[box]: sql for box, sql in members.items()}).selectExpr(rows_of(boxes))
+    return frame.agg(rows_of(boxes))

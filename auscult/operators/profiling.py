@@ -3,62 +3,59 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import finite, literal, number, percent, quoted, recode, rows_of
-from auscult.operators.cleaning import is_missing_cell
-from auscult.operators.distribution import count_values
-from auscult.operators.frames import aggregate, complete, local_frame, named, partition_count, select, stack
+from auscult.functions.columns import aliased, by_name, finite, number, percent, recode, rows_of, varies
+from auscult.operators.execution import partition_count
 from auscult.operators.quantiles import QUARTILES, exact_quantiles
+from auscult.operators.reshaping import complete, numbered_values, stack, with_feature_names
+from auscult.operators.summaries import local_frame
+from auscult.operators.validation import is_missing_cell
 
 # Sketch sizes for a rank error well below 0.1% and a distinct count within about 1%.
 QUANTILE_SKETCH_SIZE = 8192
 DISTINCT_SKETCH_BITS = 14
 
 
-def gap_counts(frame: DataFrame) -> dict[str, dict[str, str]]:
+def gap_counts(frame: DataFrame) -> dict[str, dict]:
     """Per column of any table, its type and aggregates for its numbers of rows and of missing values."""
     return {
-        name: {
-            "data_type": literal(kind),
-            "n_rows": "count(*)",
-            "n_missing": f"count_if({is_missing_cell(frame, name)})",
-        }
+        name: {"data_type": kind, "n_rows": F.count("*"), "n_missing": F.count_if(is_missing_cell(frame, name))}
         for name, kind in frame.dtypes
     }
 
 
 def shape_report(columns: Mapping[str, Mapping]) -> dict:
     """Shape, types and missing values of a table, from the figures of :func:`gap_counts` or :func:`column_quality`."""
-    missing = {name: column["n_missing"] for name, column in columns.items()}
+    missing = {name: figures["n_missing"] for name, figures in columns.items()}
     return {
-        "shape": {"rows": max(column["n_rows"] for column in columns.values()), "columns": len(columns)},
-        "types": {name: column["data_type"] for name, column in columns.items()},
+        "shape": {"rows": max(figures["n_rows"] for figures in columns.values()), "columns": len(columns)},
+        "types": {name: figures["data_type"] for name, figures in columns.items()},
         "missing_values": {"total": sum(missing.values()), "by_column": missing},
     }
 
 
 def column_quality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type, missing values and exact number of distinct values of numeric columns, ranked by gaps."""
-    totals = {"n_finite": "sum(n)", "n_distinct": "count(*)"}
-    found = complete(aggregate(count_values(frame, columns), ["feature"], **totals), {"feature": columns}, zero=totals)
-    n_rows = f"{frame.count()}L"
-    return select(
-        found,
-        column_name="feature",
-        data_type=recode("feature", dict(frame.dtypes)),
-        n_rows=n_rows,
-        n_missing=f"{n_rows} - n_finite",
-        missing_pct=percent(f"{n_rows} - n_finite", n_rows),
-        n_distinct="n_distinct",
-        missing_rank="row_number() OVER (ORDER BY n_finite, feature)",
+    totals = {"n_finite": F.sum("count"), "n_distinct": F.count("*")}
+    found = numbered_values(frame, columns).groupBy("feature", "value").count().groupBy("feature").agg(*aliased(totals))
+    n_rows = F.lit(frame.count()).cast("bigint")
+    n_missing = n_rows - F.col("n_finite")
+    return complete(with_feature_names(found, columns), {"feature": columns}, zero=totals).select(
+        F.col("feature").alias("column_name"),
+        recode("feature", dict(frame.dtypes)).alias("data_type"),
+        n_rows.alias("n_rows"),
+        n_missing.alias("n_missing"),
+        percent(n_missing, n_rows).alias("missing_pct"),
+        "n_distinct",
+        F.row_number().over(Window.orderBy("n_finite", "feature")).alias("missing_rank"),
     )
 
 
 def describe(
     frame: DataFrame,
-    columns: Mapping[tuple[str, ...], str],
+    columns: Mapping[tuple[str, ...], Column],
     keys: Sequence[str],
     quantiles: Sequence[str] = tuple(QUARTILES),
 ) -> DataFrame:
@@ -70,17 +67,17 @@ def describe(
     values = {name: f"value_{index}" for index, name in enumerate(columns)}
     summaries = rows_of(
         {
-            **dict(zip(keys, map(literal, name))),
-            "n_values": f"count({value})",
-            "mean_value": f"avg({value})",
-            "std_value": f"stddev({value}) * signum(max({value}) - min({value}))",
-            "min_value": f"min({value})",
+            **dict(zip(keys, name)),
+            "n_values": F.count(value),
+            "mean_value": F.avg(value),
+            "std_value": F.stddev(value) * varies(value).cast("int"),
+            "min_value": F.min(value),
             **dict(zip(quantiles, map(number, found.get(name, [None] * len(quantiles))))),
-            "max_value": f"max({value})",
+            "max_value": F.max(value),
         }
         for name, value in values.items()
     )
-    return select(frame, **{values[name]: finite(sql) for name, sql in columns.items()}).selectExpr(summaries)
+    return frame.select(*[finite(columns[name]).alias(value) for name, value in values.items()]).agg(summaries)
 
 
 def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,31 +85,32 @@ def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only sketches are shuffled, and they are merged in two levels so that no task receives all of them.
     """
-    n_shards = math.isqrt(partition_count(frame)) + 1
-    values = {f"value_{index}": finite(quoted(column)) for index, column in enumerate(columns)}
     sketches = rows_of(
         {
-            "column_name": literal(column),
-            "n": f"count({value})",
-            "low": f"min({value})",
-            "high": f"max({value})",
-            "ranks": f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})",
-            "distinct_values": f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})",
+            "column_name": name,
+            "n": F.count(value),
+            "low": F.min(value),
+            "high": F.max(value),
+            "ranks": F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
+            "distinct_values": F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS),
         }
-        for column, value in zip(columns, values)
+        for name, value in by_name(columns).items()
     )
-    shards = select(frame, **values, shard=f"spark_partition_id() % {n_shards}").groupBy("shard").agg(F.expr(sketches))
-    merged = aggregate(
-        shards.where("n > 0"),
-        ["column_name"],
-        n_values="sum(n)",
-        min_value="min(low)",
-        max_value="max(high)",
-        **{
-            name: f"kll_sketch_get_quantile_double(kll_merge_agg_double(ranks, {QUANTILE_SKETCH_SIZE}), {level})"
-            for name, level in QUARTILES.items()
-        },
-        n_distinct="hll_sketch_estimate(hll_union_agg(distinct_values))",
+    n_shards = math.isqrt(partition_count(frame)) + 1
+    ranks = F.call_function("kll_merge_agg_double", F.col("ranks"), F.lit(QUANTILE_SKETCH_SIZE))
+    merged = (
+        frame.withColumns({name: finite(name) for name in columns} | {"shard": F.spark_partition_id() % n_shards})
+        .groupBy("shard")
+        .agg(sketches)
+        .where("n > 0")
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            *[F.kll_sketch_get_quantile_double(ranks, number(level)).alias(name) for name, level in QUARTILES.items()],
+            F.hll_sketch_estimate(F.hll_union_agg("distinct_values")).alias("n_distinct"),
+        )
     )
     return complete(merged, {"column_name": columns}, zero=["n_values", "n_distinct"])
 
@@ -120,29 +118,29 @@ def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(frame: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataFrame:
     """Counts and percentages of all values of text columns, null and unused expected labels included."""
     keys = ["column_name", "category"]
-    found = aggregate(stack(frame, named(expected), *keys), keys, n="count(*)")
+    found = stack(frame, by_name(expected), *keys).groupBy(*keys).count()
     listed = local_frame(
         frame.sparkSession,
-        [(column, label, 0, order) for column, labels in expected.items() for order, label in enumerate(labels, 1)],
-        "column_name string, category string, n bigint, label_order int",
+        [(name, label, 0, order) for name, labels in expected.items() for order, label in enumerate(labels, 1)],
+        "column_name string, category string, count bigint, label_order int",
     )
-    return aggregate(
-        found.unionByName(listed, allowMissingColumns=True),
-        keys,
-        n_rows="sum(n)",
-        pct=percent("sum(n)", literal(frame.count())),
-        label_order="max(label_order)",
+    return (
+        found.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            percent(F.sum("count"), F.lit(frame.count())).alias("pct"),
+            F.max("label_order").alias("label_order"),
+        )
     )
 
 
 def outcome_counts(frame: DataFrame, keys: Sequence[str], label: str = "target") -> DataFrame:
     """A crosstab of groups against a 0/1 outcome, in counts and row percentages."""
-    healthy, diseased = f"count_if({label} = 0)", f"count_if({label} = 1)"
-    return aggregate(
-        frame,
-        keys,
-        n_no_disease=healthy,
-        n_disease=diseased,
-        pct_no_disease=percent(healthy, "count(*)"),
-        pct_disease=percent(diseased, "count(*)"),
+    healthy, diseased = F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)
+    return frame.groupBy(*keys).agg(
+        healthy.alias("n_no_disease"),
+        diseased.alias("n_disease"),
+        percent(healthy, F.count("*")).alias("pct_no_disease"),
+        percent(diseased, F.count("*")).alias("pct_disease"),
     )

@@ -17,10 +17,11 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import literal
-from auscult.operators.frames import aggregate, assign, local_frame, numbered_values
+from auscult.operators.reshaping import numbered_values
+from auscult.operators.summaries import local_frame
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median_value": MEDIAN, "q3": Fraction(3, 4)}
@@ -36,11 +37,6 @@ MIN_FINER_CELLS = 256
 # Once the open cells hold no more values than this, their distinct values are counted one by one.
 MAX_LISTED_VALUES = 1_000_000
 
-# Aggregate: a 64-bit mask in which every distinct value sets one bit, so its bits never outnumber the values.
-VALUE_MASK = "bit_or(shiftleft(1L, hash(value) & 63))"
-
-_CELL_FIGURES = {"low": "min(value)", "high": "max(value)", "n": "count(*)"}
-
 
 class Cell(NamedTuple):
     """The ``n`` values of a column from ``low`` to ``high``, all of which round to ``rounded``."""
@@ -81,6 +77,11 @@ class OrderStatistics(NamedTuple):
         return OrderStatistics(self.size, {rank: min(max(value, low), high) for rank, value in self.at.items()})
 
 
+def value_mask() -> Column:
+    """Aggregate: 64 bits of which every distinct ``value`` sets one, so the set bits never outnumber the values."""
+    return F.expr("bit_or(shiftleft(1L, hash(value) & 63))")
+
+
 def even_levels(steps: int) -> list[Fraction]:
     """The quantile levels from 0 to 1 in equal steps."""
     return [Fraction(step, steps) for step in range(steps + 1)]
@@ -92,7 +93,7 @@ def ranks_around(levels: Iterable[Fraction], size: int) -> set[int]:
 
 
 def exact_quantiles[Name](
-    frame: DataFrame, columns: Mapping[Name, str], levels: Iterable[Fraction]
+    frame: DataFrame, columns: Mapping[Name, Column], levels: Iterable[Fraction]
 ) -> dict[Name, list[float]]:
     """The quantiles at the given levels of each column that has finite values."""
     levels = list(levels)
@@ -101,7 +102,7 @@ def exact_quantiles[Name](
 
 
 def order_statistics[Name](
-    frame: DataFrame, columns: Mapping[Name, str], ranks: Callable[[Name, int], Iterable[int]]
+    frame: DataFrame, columns: Mapping[Name, Column], ranks: Callable[[Name, int], Iterable[int]]
 ) -> dict[Name, OrderStatistics]:
     """Find the extremes of each column that has finite values, and the ``ranks`` chosen for its name and size."""
     if not columns:
@@ -125,9 +126,9 @@ def order_statistics[Name](
     return {names[column]: OrderStatistics(sizes[column], found[column], masks[column].bit_count()) for column in cells}
 
 
-def count_cells(frame: DataFrame, expressions: Sequence[str]) -> dict[int, list[Cell]]:
+def count_cells(frame: DataFrame, expressions: Sequence[Column]) -> dict[int, list[Cell]]:
     """The first scan alone: the cells in ascending order, by the position of each expression with finite values."""
-    counts = aggregate(_rounded_values(frame, expressions), ["feature", "rounded"], **_CELL_FIGURES, mask=VALUE_MASK)
+    counts = _rounded_values(frame, expressions).groupBy("feature", "rounded").agg(*_cell_figures(), value_mask())
     cells, sizes = defaultdict(list), defaultdict(int)
     for column, rounded, low, high, n, mask in sorted(counts.collect()):
         cells[column].append(Cell(column, rounded, low, high, sizes[column], n, mask))
@@ -149,14 +150,18 @@ class _Search(NamedTuple):
         return self.cell.high if self.rank == self.cell.first_rank + self.cell.n - 1 else None
 
 
-def _rounded_values(frame: DataFrame, expressions: Sequence[str]) -> DataFrame:
+def _cell_figures() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
+
+
+def _rounded_values(frame: DataFrame, expressions: Sequence[Column]) -> DataFrame:
     """Round each value to ``CELL_BITS`` digits by Veltkamp's splitting, which is far cheaper than a logarithm."""
-    bounded = "least(greatest(value, -1e290), 1e290)"
-    scaled = f"({bounded} * {literal(2.0 ** (53 - CELL_BITS) + 1)})"
-    return assign(numbered_values(frame, expressions), rounded=f"{scaled} - ({scaled} - {bounded})")
+    bounded = F.least(F.greatest("value", F.lit(-1e290)), F.lit(1e290))
+    scaled = bounded * (2.0 ** (53 - CELL_BITS) + 1)
+    return numbered_values(frame, expressions).withColumn("rounded", scaled - (scaled - bounded))
 
 
-def _narrow(frame: DataFrame, expressions: Sequence[str], searches: Sequence[_Search]) -> list[_Search]:
+def _narrow(frame: DataFrame, expressions: Sequence[Column], searches: Sequence[_Search]) -> list[_Search]:
     """One more scan, of the columns still open, that moves each search into a finer cell and fetches that cell."""
     spark = frame.sparkSession
     cells = sorted({search.cell for search in searches})
@@ -171,17 +176,21 @@ def _narrow(frame: DataFrame, expressions: Sequence[str], searches: Sequence[_Se
         spark, [(numbers[cell], rank - cell.first_rank) for rank, cell in searches], "cell_no int, place bigint"
     )
 
-    values = _rounded_values(frame, [expressions[column] for column in columns])
-    inside = values.join(open_cells.hint("broadcast"), ["feature", "rounded"]).where("value >= start AND value <= stop")
+    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
     if sum(cell.n for cell in cells) <= MAX_LISTED_VALUES:
-        piece = "value"
+        piece = value
     else:
-        piece = f"floor((value - start) / (stop - start) * {max(FINER_CELLS // len(cells), MIN_FINER_CELLS)})"
-    pieces = assign(
-        aggregate(assign(inside, piece=piece), ["cell_no", "piece"], **_CELL_FIGURES),
-        n_below="sum(n) OVER (PARTITION BY cell_no ORDER BY piece) - n",
+        piece = F.floor((value - start) / (stop - start) * max(FINER_CELLS // len(cells), MIN_FINER_CELLS))
+    hits = (
+        _rounded_values(frame, [expressions[column] for column in columns])
+        .join(F.broadcast(open_cells), ["feature", "rounded"])
+        .where(value.between(start, stop))
+        .groupBy("cell_no", piece.alias("piece"))
+        .agg(*_cell_figures())
+        .withColumn("n_below", F.sum("n").over(Window.partitionBy("cell_no").orderBy("piece")) - F.col("n"))
+        .join(F.broadcast(wanted), "cell_no")
+        .where("place >= n_below AND place < n_below + n")
     )
-    hits = pieces.join(wanted.hint("broadcast"), "cell_no").where("place >= n_below AND place < n_below + n")
 
     narrowed = []
     for hit in hits.collect():

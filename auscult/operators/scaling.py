@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from auscult.functions.columns import by_name, finite, number, ratio, varies
 from auscult.functions.distributions import normal_quantile
-from auscult.functions.sql import finite, literal, quoted, ratio
-from auscult.operators.frames import aggregate_per, collect_summary, named, select
 from auscult.operators.quantiles import MEDIAN, QUARTILES, OrderStatistics, even_levels, order_statistics, ranks_around
+from auscult.operators.reshaping import finite_values
+from auscult.operators.summaries import collect_summary
 
 RULES = ("standard", "robust", "quantile", "by_skew")
 
@@ -56,15 +56,15 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Scale the fitted columns of any frame in place."""
-        return frame.withColumns({column: self._scaled(column, scale) for column, scale in self.scales.items()})
+        return frame.withColumns({name: self._scaled(finite(name), scale) for name, scale in self.scales.items()})
 
-    def _scaled(self, column: str, scale: ColumnScale | None) -> Column:
+    def _scaled(self, value: Column, scale: ColumnScale | None) -> Column:
         if scale is None:
-            return F.expr("double(NULL)")
+            return number(None)
         if scale.landmarks:
-            return _normal_scores(finite(quoted(column)), scale.landmarks, self.pin_ends)
-        scaled = f"({finite(quoted(column))} - {literal(scale.centre)}) / {literal(scale.divisor)}"
-        return F.expr(f"coalesce({scaled}, 0D)" if self.fill else scaled)
+            return _normal_scores(value, scale.landmarks, self.pin_ends)
+        scaled = (value - scale.centre) / scale.divisor
+        return F.zeroifnull(scaled) if self.fill else scaled
 
     def to_dict(self) -> dict:
         """The scaler in a form that can be stored as JSON."""
@@ -87,53 +87,45 @@ def fit_scaler(frame: DataFrame, rules: Mapping[str, str], fill: bool = False, p
     """
     if unknown := set(rules.values()) - set(RULES):
         raise ValueError(f"Unknown scaling rules {sorted(unknown)}: expected {', '.join(RULES)}")
-    moments = _moments(frame, [column for column, rule in rules.items() if rule in ("standard", "by_skew")])
-    skewness = {column: moments[column].skewness for column, rule in rules.items() if rule == "by_skew"}
-    rules = {**rules, **{column: _rule_for(value) for column, value in skewness.items()}}
+    moments = _moments(frame, [name for name, rule in rules.items() if rule in ("standard", "by_skew")])
+    skewness = {name: figures.skewness for name, figures in moments.items()}
+    rules = {name: _rule_for(skewness.get(name)) if rule == "by_skew" else rule for name, rule in rules.items()}
     n_rows = frame.count() if fill else None
 
-    def ranks(column: str, size: int) -> set[int]:
-        if rules[column] == "quantile":
+    def ranks(name: str, size: int) -> set[int]:
+        if rules[name] == "quantile":
             return ranks_around(LANDMARK_LEVELS, size)
         return _ranks_before_filling(size, n_rows or size)
 
-    ranked = order_statistics(frame, named(column for column, rule in rules.items() if rule != "standard"), ranks)
+    ranked = order_statistics(frame, by_name(name for name, rule in rules.items() if rule != "standard"), ranks)
     scales = dict.fromkeys(rules)
-    for column, rule in rules.items():
-        if rule == "standard" and moments[column].mean is not None:
-            mean, std, _ = moments[column]
-            scales[column] = ColumnScale(rule, mean, std or 1.0, skewness=skewness.get(column))
-        elif rule == "robust" and column in ranked:
-            values = _after_filling(ranked[column], n_rows) if fill else ranked[column]
-            scales[column] = ColumnScale.robust(values, skewness.get(column))
-        elif column in ranked:
-            landmarks = [ranked[column].quantile(level) for level in LANDMARK_LEVELS]
-            scales[column] = ColumnScale(rule, landmarks=landmarks, skewness=skewness.get(column))
+    for name, rule in rules.items():
+        if rule == "standard" and name in moments:
+            scales[name] = ColumnScale(rule, moments[name].mean, moments[name].std or 1.0, skewness=skewness[name])
+        elif rule == "robust" and name in ranked:
+            values = _after_filling(ranked[name], n_rows) if fill else ranked[name]
+            scales[name] = ColumnScale.robust(values, skewness.get(name))
+        elif rule == "quantile" and name in ranked:
+            landmarks = [ranked[name].quantile(level) for level in LANDMARK_LEVELS]
+            scales[name] = ColumnScale(rule, landmarks=landmarks, skewness=skewness.get(name))
     return Scaler(scales, fill, pin_ends)
 
 
-class _Moments(NamedTuple):
-    """Mean, population standard deviation and bias-corrected sample skewness; None where undefined."""
-
-    mean: float | None
-    std: float | None
-    skewness: float | None
-
-
-def _moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, _Moments]:
-    """A constant column is recognised by its extremes, since rounding can leave it a tiny variance."""
+def _moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """``mean``, population ``std`` and bias-corrected sample ``skewness`` of each column that has finite values."""
     if not columns:
         return {}
-    figures = {}
-    for column, value in named(columns).items():
-        varies, n = f"min({value}) < max({value})", f"double(count({value}))"
-        figures[column] = {
-            "mean": f"IF({varies}, avg({value}), min({value}))",
-            "std": f"IF({varies}, stddev_pop({value}), NULL)",
-            "skewness": f"IF({varies}, skewness({value}) * {ratio(f'sqrt({n} * ({n} - 1))', f'{n} - 2')}, NULL)",
-        }
-    values = select(frame, **{column: finite(quoted(column)) for column in columns})
-    return {column: _Moments(*rest) for column, *rest in collect_summary(aggregate_per(values, "feature", figures))}
+    n, is_spread = F.count("*").cast("double"), varies("value")
+    moments = (
+        finite_values(frame, columns)
+        .groupBy("feature")
+        .agg(
+            F.when(is_spread, F.avg("value")).otherwise(F.min("value")).alias("mean"),
+            F.when(is_spread, F.stddev_pop("value")).alias("std"),
+            F.when(is_spread, F.skewness("value") * ratio(F.sqrt(n * (n - 1)), n - 2)).alias("skewness"),
+        )
+    )
+    return {row.feature: row for row in collect_summary(moments)}
 
 
 def _rule_for(skewness: float | None) -> str:
@@ -160,7 +152,7 @@ def _after_filling(values: OrderStatistics, n_rows: int) -> OrderStatistics:
     return OrderStatistics(n_rows, {rank: value_at(rank) for rank in ranks_around(QUARTILES.values(), n_rows)})
 
 
-def _normal_scores(value: str, landmarks: Sequence[float], pin_ends: bool) -> Column:
+def _normal_scores(value: Column, landmarks: Sequence[float], pin_ends: bool) -> Column:
     """The normal quantile of each value's level among the landmarks; the middle level where several equal it."""
     marks, last = np.array(landmarks), len(landmarks) - 1
 
@@ -175,4 +167,4 @@ def _normal_scores(value: str, landmarks: Sequence[float], pin_ends: bool) -> Co
         normal = normal_quantile(np.clip(levels, LEVEL_MARGIN, 1 - LEVEL_MARGIN))
         return pa.array(normal, mask=column.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(scores, "double")(F.expr(value))
+    return F.arrow_udf(scores, "double")(value)

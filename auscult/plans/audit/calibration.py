@@ -1,22 +1,17 @@
 """Whether scores can be read as probabilities, and how to correct them where they cannot."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.functions import groups
 from auscult.functions.classification import log_loss, squared_error
-from auscult.functions.sql import literal
 from auscult.operators import calibration
-from auscult.operators.frames import aggregate, by_factor, settled
+from auscult.operators.reshaping import by_factor
+from auscult.operators.summaries import materialised
 from auscult.sources.sinks import write_parquet, write_report
 from auscult.sources.storage import checkpointed, output_folder
 from auscult.sources.tables import read_candidate_scores, read_patient_outcomes
 
-BASIC_FACTORS = {
-    "all": literal(groups.OVERALL),
-    "sex": groups.standard_label("sex"),
-    "risk_level": groups.RISK_LEVELS.label("score"),
-}
-
 
 def fit_isotonic_calibrator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a monotone curve per candidate and apply it to each distinct test score.
@@ -46,7 +41,7 @@ def select_calibration(spark: SparkSession, data_dir: str, output_dir: str | Non
     counts = checkpointed(calibration.score_counts(read_candidate_scores(spark, data_dir), ["holdout"]))
     fitting, testing = _holdout_counts(counts)
     fitted = calibration.FittedCalibrators.fit(fitting)
-    comparison = settled(calibration.brier_comparison(fitted.apply(testing)))
+    comparison = materialised(calibration.brier_comparison(fitted.apply(testing)))
     if winner := comparison.where("selected").first():
         kept = fitted.calibrator(winner.model_name, winner.calibration_method)
         path = f"{output_folder(spark, output_dir, 'calibration')}/calibrator.json"
@@ -62,21 +57,27 @@ def calibration_curve_quantile(spark: SparkSession, data_dir: str, n_bins: int =
 
 def calibration_curves_by_group(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Set predicted against observed risk in bins of equal width, overall and by sex, risk level and age."""
-    factors = BASIC_FACTORS | {"age_group": groups.LIFE_STAGES.label("age_years")}
+    factors = _basic_factors() | {"age_group": groups.LIFE_STAGES.label("age_years")}
     members = by_factor(read_patient_outcomes(spark, data_dir), factors, ["score", "label"])
     return calibration.reliability_curve(members, ["factor", "group_name"], n_bins)
 
 
 def probability_loss_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Brier score and log loss overall, by sex and by risk level."""
-    return aggregate(
-        by_factor(read_patient_outcomes(spark, data_dir), BASIC_FACTORS, ["score", "label"]),
-        ["factor", "group_name"],
-        n_rows="count(*)",
-        brier=f"avg({squared_error()})",
-        log_loss=f"avg({log_loss()})",
+    return (
+        by_factor(read_patient_outcomes(spark, data_dir), _basic_factors(), ["score", "label"])
+        .groupBy("factor", "group_name")
+        .agg(F.count("*").alias("n_rows"), F.avg(squared_error()).alias("brier"), F.avg(log_loss()).alias("log_loss"))
     )
 
 
+def _basic_factors() -> dict[str, Column]:
+    return {
+        "all": F.lit(groups.OVERALL),
+        "sex": groups.standard_label("sex"),
+        "risk_level": groups.RISK_LEVELS.label("score"),
+    }
+
+
 def _holdout_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts.where("holdout = 'cal'"), counts.where("holdout = 'test'")

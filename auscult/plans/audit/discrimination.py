@@ -1,12 +1,12 @@
 """How well scores separate the outcomes, where to put the threshold, and how certain the figures are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from auscult.clinical import DECISION_THRESHOLD, MIN_SENSITIVITY, SEED
 from auscult.functions.bins import Grid
 from auscult.functions.classification import rates
 from auscult.operators import bootstrap, curves
-from auscult.operators.frames import assign
 from auscult.sources.tables import read_candidate_scores, read_outcomes
 
 # 100 thresholds in even steps from 0.05 to 0.95.
@@ -16,8 +16,8 @@ SWEEP_GRID = Grid(size=100, divisor=220, start=11, step=2)
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidate models on each holdout by exact AUC, with their average precision."""
     scores = curves.score_distribution(read_candidate_scores(spark, data_dir), ["model_name", "holdout"])
-    ranking = "row_number() OVER (PARTITION BY holdout ORDER BY auc DESC NULLS LAST, model_name)"
-    return assign(curves.ranking_quality(scores), auc_rank=ranking)
+    best_first = Window.partitionBy("holdout").orderBy(F.desc_nulls_last("auc"), "model_name")
+    return curves.ranking_quality(scores).withColumn("auc_rank", F.row_number().over(best_first))
 
 
 def approx_candidate_auc(spark: SparkSession, data_dir: str, max_width: float = 0.002) -> DataFrame:
@@ -43,7 +43,7 @@ def choose_threshold(spark: SparkSession, data_dir: str, min_sensitivity: float
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trade between sensitivity, specificity and F1 at 100 thresholds."""
     counts = curves.confusion_on_grid(read_outcomes(spark, data_dir), SWEEP_GRID)
-    return assign(counts, **rates("sensitivity", "specificity", "f1", undefined=0))
+    return counts.withColumns(rates("sensitivity", "specificity", "f1", undefined=0))
 
 
 def decision_curve(spark: SparkSession, data_dir: str) -> DataFrame:

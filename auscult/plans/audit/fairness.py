@@ -2,39 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.clinical import DECISION_THRESHOLD
+from auscult.clinical import DECISION_THRESHOLD, PRESSURES
 from auscult.functions import groups
 from auscult.functions.classification import error_conditions
 from auscult.operators import fairness
-from auscult.operators.frames import assign, by_factor, cached, complete, settled
+from auscult.operators.execution import cached
 from auscult.operators.outliers import box_statistics
+from auscult.operators.reshaping import by_factor, complete
+from auscult.operators.summaries import materialised
 from auscult.sources.tables import read_outcomes, read_patient_outcomes, read_table
 
-PROTECTED_FACTORS = {
-    "sex": groups.standard_label("sex"),
-    "age_group": groups.AGE_GROUPS.label("age_years"),
-    "bp_category": groups.measured_pressure_category("systolic_bp", "diastolic_bp"),
-}
+PROTECTED_FACTORS = ("sex", "age_group", "bp_category")
 
 
 def fairness_by_group(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Compare detection, miss and false alarm rates across sex, age group and blood pressure category."""
-    members = by_factor(read_patient_outcomes(spark, data_dir), PROTECTED_FACTORS, ["score", "label"])
+    factors = {
+        "sex": groups.standard_label("sex"),
+        "age_group": groups.AGE_GROUPS.label("age_years"),
+        "bp_category": groups.measured_pressure_category(*PRESSURES),
+    }
+    members = by_factor(read_patient_outcomes(spark, data_dir), factors, ["score", "label"])
     return fairness.error_rates(members, ["factor", "group_name"], threshold)
 
 
 def fairness_gaps(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Pass or fail each factor by how much more often the disease is missed in its worst group than its best."""
-    return fairness.miss_rate_gaps(fairness_by_group(spark, data_dir, threshold), list(PROTECTED_FACTORS))
+    return fairness.miss_rate_gaps(fairness_by_group(spark, data_dir, threshold), PROTECTED_FACTORS)
 
 
 def subgroup_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Look for weak spots in a grid of AUC and sensitivity by age group and systolic pressure class."""
-    cells = assign(
-        read_patient_outcomes(spark, data_dir),
-        age_group=groups.SUBGROUP_AGES.label("age_years"),
-        bp_class=groups.SYSTOLIC_CLASSES.label("systolic_bp"),
-    ).where("age_group IS NOT NULL AND bp_class IS NOT NULL")
+    axes = {
+        "age_group": groups.SUBGROUP_AGES.label("age_years"),
+        "bp_class": groups.SYSTOLIC_CLASSES.label("systolic_bp"),
+    }
+    cells = read_patient_outcomes(spark, data_dir).withColumns(axes).dropna(subset=list(axes))
     grid = {"age_group": groups.SUBGROUP_AGES.labels, "bp_class": groups.SYSTOLIC_CLASSES.labels}
     figures = fairness.subgroup_performance(cells, list(grid), threshold).drop("brier", "specificity")
     return complete(figures, grid, zero=["n_rows", "n_disease"])
@@ -44,19 +47,20 @@ def clinic_validation(spark: SparkSession, data_dir: str, threshold: float = DEC
     """Check discrimination, calibration and detection at every listed clinic."""
     outcomes = read_outcomes(spark, data_dir).where("clinic_id IS NOT NULL")
     figures = fairness.subgroup_performance(outcomes, ["clinic_id"], threshold)
-    clinics = read_table(spark, data_dir, "clinics").selectExpr("clinic_id", "area")
+    clinics = read_table(spark, data_dir, "clinics").select("clinic_id", "area")
     return clinics.join(figures, "clinic_id", "left").fillna(0, ["n_rows", "n_disease"])
 
 
 def error_rates_by_risk_level(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Break the calls down into correct ones, false alarms and misses, overall and per risk level."""
-    levels = assign(read_outcomes(spark, data_dir), risk_level=groups.with_overall(groups.RISK_LEVELS.label("score")))
-    return fairness.error_breakdown(levels, ["risk_level"], threshold)
+    level = groups.RISK_LEVELS.label("score")
+    outcomes = read_outcomes(spark, data_dir).withColumn("risk_level", groups.with_overall(level))
+    return fairness.error_breakdown(outcomes, ["risk_level"], threshold)
 
 
 def error_feature_profile(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Give box plot figures of age and blood pressure for correct calls, false alarms and misses."""
-    columns = ("age_years", "systolic_bp", "diastolic_bp")
-    with cached(read_patient_outcomes(spark, data_dir).selectExpr("score", "label", *columns)) as patients:
-        boxes = settled(box_statistics(patients, columns, error_conditions(threshold)))
+    columns = ("age_years", *PRESSURES)
+    with cached(read_patient_outcomes(spark, data_dir).select("score", "label", *columns)) as patients:
+        boxes = materialised(box_statistics(patients, columns, error_conditions(threshold)))
     return boxes.where("n_rows > 0").selectExpr("group_name AS error_type", "* EXCEPT (group_name)")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.operators.frames import cached
+from auscult.operators.execution import cached
 from auscult.plans.audit import calibration, discrimination, fairness, risk_groups
 from auscult.plans.reporting import write_sections
 from auscult.sources.storage import output_folder

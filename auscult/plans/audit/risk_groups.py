@@ -1,16 +1,19 @@
 """Low, Moderate and High risk: where to cut, who ends up in each level, and how the model does there."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.clinical import DECISION_THRESHOLD, FEATURES, STANDARD_LABELS
+from auscult.clinical import DECISION_THRESHOLD, FEATURES
 from auscult.functions.bins import Grid
 from auscult.functions.classification import confusion_counts
-from auscult.functions.groups import OVERALL, RISK_LEVELS
-from auscult.functions.sql import literal
+from auscult.functions.columns import aliased
+from auscult.functions.groups import OVERALL, RISK_LEVELS, label_conditions
 from auscult.operators import fairness, histograms, profiling
 from auscult.operators.curves import score_distribution
-from auscult.operators.frames import aggregate, assign, cached, complete, select, settled, summary_by
+from auscult.operators.execution import cached
+from auscult.operators.reshaping import complete
 from auscult.operators.strata import StrataSettings, fit_strata
+from auscult.operators.summaries import materialised, summary_by
 from auscult.sources.sinks import write_csv, write_parquet, write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_outcomes, read_patient_outcomes
@@ -23,7 +26,7 @@ def fit_risk_strata(
 
     Writes the cuts and names to ``risk_strata.parquet``.
     """
-    strata = settled(fit_strata(score_distribution(read_outcomes(spark, data_dir)), settings))
+    strata = materialised(fit_strata(score_distribution(read_outcomes(spark, data_dir)), settings))
     write_parquet(strata, f"{output_folder(spark, output_dir, 'strata')}/risk_strata.parquet")
     return strata.drop("group_rows", "group_prevalence", "group_mean_score")
 
@@ -32,14 +35,14 @@ def risk_group_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Report and rate the model's performance in each risk level. Writes ``risk_groups.csv`` and ``.json``."""
-    outcomes = assign(read_outcomes(spark, data_dir), risk_level=RISK_LEVELS.label("score"))
+    outcomes = read_outcomes(spark, data_dir).withColumn("risk_level", RISK_LEVELS.label("score"))
     metrics = fairness.risk_level_metrics(outcomes, threshold)
     return write_level_metrics(metrics, output_folder(spark, output_dir, "risk-groups"))
 
 
 def write_level_metrics(metrics: DataFrame, folder: str) -> DataFrame:
     """Store a table with one row per risk level as CSV and as JSON nested by level."""
-    metrics = settled(metrics)
+    metrics = materialised(metrics)
     write_csv(metrics, f"{folder}/risk_groups.csv")
     write_report(metrics.sparkSession, f"{folder}/risk_groups.json", {"risk_groups": summary_by(metrics, "risk_level")})
     return metrics
@@ -47,39 +50,38 @@ def write_level_metrics(metrics: DataFrame, folder: str) -> DataFrame:
 
 def risk_level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every feature is distributed among the healthy and the diseased of each risk level."""
-    outcomes = assign(read_patient_outcomes(spark, data_dir), risk_level=RISK_LEVELS.label("score"))
+    outcomes = read_patient_outcomes(spark, data_dir).withColumn("risk_level", RISK_LEVELS.label("score"))
     return histograms.value_profiles(outcomes, FEATURES, "risk_level")
 
 
 def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the risk score overall and by outcome, risk level and sex."""
-    members = {
-        ("all", OVERALL): "true",
-        **{("outcome", name): f"label = {code}" for code, name in enumerate(STANDARD_LABELS["target"])},
-        **{("risk_level", name): f"{RISK_LEVELS.label('score')} = {literal(name)}" for name in RISK_LEVELS.labels},
-        **{("sex", name): f"sex = {code}" for code, name in enumerate(STANDARD_LABELS["sex"])},
+    score, level = F.col("score"), RISK_LEVELS.label("score")
+    factors = {
+        "all": {OVERALL: F.lit(True)},
+        "outcome": label_conditions("target"),
+        "risk_level": {name: level == name for name in RISK_LEVELS.labels},
+        "sex": label_conditions("sex"),
     }
-    scores = {group: f"IF({condition}, score, NULL)" for group, condition in members.items()}
-    with cached(read_patient_outcomes(spark, data_dir).selectExpr("score", "label", "sex")) as outcomes:
-        summary = settled(profiling.describe(outcomes, scores, ["factor", "group_name"], ["median_value"]))
-    figures = {f"{name}_score": f"{name}_value" for name in ("mean", "median", "std", "min", "max")}
-    return select(summary.where("n_values > 0"), "factor", "group_name", n_rows="n_values", **figures)
+    scores = {(factor, name): F.when(groups[name], score) for factor, groups in factors.items() for name in groups}
+    with cached(read_patient_outcomes(spark, data_dir).selectExpr("score", "label AS target", "sex")) as outcomes:
+        summary = materialised(profiling.describe(outcomes, scores, ["factor", "group_name"], ["median_value"]))
+    figures = [F.col(f"{name}_value").alias(f"{name}_score") for name in ("mean", "median", "std", "min", "max")]
+    return summary.where("n_values > 0").select("factor", "group_name", F.col("n_values").alias("n_rows"), *figures)
 
 
 def score_histograms(
     spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD, n_bins: int = 49
 ) -> DataFrame:
     """Count outcomes, false alarms and misses in shared score bins of equal width."""
-    edges = Grid(size=n_bins, divisor=n_bins)
-    binned = assign(read_outcomes(spark, data_dir), bin_no=edges.last_up_to("score"))
-    cells = confusion_counts(threshold)
-    return select(
-        complete(aggregate(binned, ["bin_no"], **cells), {"bin_no": range(n_bins)}, zero=cells),
+    edges, cells = Grid(size=n_bins, divisor=n_bins), confusion_counts(threshold)
+    counts = read_outcomes(spark, data_dir).groupBy(edges.last_up_to("score").alias("bin_no")).agg(*aliased(cells))
+    return complete(counts, {"bin_no": range(n_bins)}, zero=cells).select(
         "bin_no",
-        lower_edge=edges.point("bin_no"),
-        upper_edge=edges.point("bin_no + 1"),
-        n_healthy="tn + fp",
-        n_disease="tp + fn",
-        n_false_positive="fp",
-        n_false_negative="fn",
+        edges.point("bin_no").alias("lower_edge"),
+        edges.point(F.col("bin_no") + 1).alias("upper_edge"),
+        (F.col("tn") + F.col("fp")).alias("n_healthy"),
+        (F.col("tp") + F.col("fn")).alias("n_disease"),
+        F.col("fp").alias("n_false_positive"),
+        F.col("fn").alias("n_false_negative"),
     )

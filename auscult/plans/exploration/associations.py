@@ -1,13 +1,16 @@
 """Which features go together, which go with the outcome, and which add nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from auscult.clinical import FEATURES, MAIN_MEASURES, RISK_FACTORS, SCORES, STANDARD_LABELS
 from auscult.functions import groups
-from auscult.functions.sql import encode
-from auscult.operators import association, information
-from auscult.operators.frames import assign, complete, concurrently, finite_values, select, settled
+from auscult.functions.columns import encode
+from auscult.operators import association, information, redundancy
+from auscult.operators.execution import concurrently
 from auscult.operators.imputation import fill_gaps, fit_medians
+from auscult.operators.reshaping import complete, finite_values
+from auscult.operators.summaries import materialised
 from auscult.sources.sinks import write_csv
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_features, read_labelled_features
@@ -15,8 +18,9 @@ from auscult.sources.tables import read_cohort, read_features, read_labelled_fea
 
 def pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line to every ordered pair of main measures, for all patients and per outcome."""
-    patients = assign(read_features(spark, data_dir), group_name=groups.with_overall(groups.standard_label("target")))
-    fits = association.pair_moments(patients, MAIN_MEASURES, ["group_name"]).drop("pearson_r")
+    outcome = groups.standard_label("target")
+    patients = read_features(spark, data_dir).withColumn("group_name", groups.with_overall(outcome))
+    fits = redundancy.pair_moments(patients, MAIN_MEASURES, ["group_name"]).drop("pearson_r")
     levels = {
         "x_feature": MAIN_MEASURES,
         "y_feature": MAIN_MEASURES,
@@ -27,7 +31,7 @@ def pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlation of every pair of main measures, over the patients who have both."""
-    moments = association.pair_moments(read_features(spark, data_dir), MAIN_MEASURES, with_diagonal=True)
+    moments = redundancy.pair_moments(read_features(spark, data_dir), MAIN_MEASURES, with_diagonal=True)
     matrix = complete(moments, {"x_feature": MAIN_MEASURES, "y_feature": MAIN_MEASURES}, zero=["n_rows"])
     return matrix.selectExpr("x_feature AS feature_a", "y_feature AS feature_b", "n_rows", "pearson_r")
 
@@ -39,7 +43,7 @@ def rank_sum_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi_square_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each categorical risk factor for independence from the outcome, and grade the association."""
-    labels = {column: groups.if_standard(column) for column in RISK_FACTORS}
+    labels = {name: groups.if_standard(name) for name in RISK_FACTORS}
     outcome = encode("target", STANDARD_LABELS["target"])
     return association.chi_square_tests(read_cohort(spark, data_dir), labels, outcome)
 
@@ -52,7 +56,7 @@ def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find model inputs that the others already explain: the higher the factor, the more redundant."""
-    return association.variance_inflation(read_features(spark, data_dir), FEATURES)
+    return redundancy.variance_inflation(read_features(spark, data_dir), FEATURES)
 
 
 def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +82,13 @@ def feature_screening_report(spark: SparkSession, data_dir: str, output_dir: str
     separation, inflation, informativeness = concurrently(
         spark,
         [
-            lambda: settled(association.class_separation(filled, SCORES, "target")),
-            lambda: association.variance_inflation(filled, SCORES).drop("n_rows"),
-            lambda: settled(information.binned_information(filled, SCORES, "target").drop("n_rows")),
+            lambda: materialised(association.class_separation(filled, SCORES, "target")),
+            lambda: redundancy.variance_inflation(filled, SCORES).drop("n_rows"),
+            lambda: materialised(information.binned_information(filled, SCORES, "target").drop("n_rows")),
         ],
     )
     figures = inflation.join(separation, "feature", "left").join(informativeness, "feature", "left")
-    report = select(
-        association.with_correlation_test(figures, "point_biserial_r"),
+    report = association.with_correlation_test(figures, "point_biserial_r").selectExpr(
         "feature",
         "greatest(auc, 1 - auc) AS auc",
         "pooled_d AS cohens_d",
@@ -94,6 +97,7 @@ def feature_screening_report(spark: SparkSession, data_dir: str, output_dir: str
         "vif",
         "mutual_info",
     )
-    ranked = settled(assign(report, auc_rank="row_number() OVER (ORDER BY auc DESC NULLS LAST, feature)"))
+    best_first = Window.orderBy(F.desc_nulls_last("auc"), "feature")
+    ranked = materialised(report.withColumn("auc_rank", F.row_number().over(best_first)))
     write_csv(ranked, f"{output_folder(spark, output_dir, 'screening')}/feature_screening.csv")
     return ranked.drop("mutual_info")

@@ -1,12 +1,13 @@
 """How measures, labels and scores are distributed, overall and by outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.clinical import MAIN_MEASURES, RISK_FACTORS, SCORES, STANDARD_LABELS
+from auscult.clinical import MAIN_MEASURES, PRESSURES, RISK_FACTORS, SCORES, STANDARD_LABELS
 from auscult.functions import groups
-from auscult.functions.sql import encode, is_finite, recode
+from auscult.functions.columns import by_name, encode, is_finite, recode
 from auscult.operators import histograms, outliers, profiling
-from auscult.operators.frames import aggregate, assign, by_factor, finite_values, select
+from auscult.operators.reshaping import by_factor, finite_values
 from auscult.sources.tables import read_cohort, read_features, read_labelled_features
 
 # The pressure-by-age products are stepped, and would be blurred by the usual bandwidth.
@@ -20,9 +21,9 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate each standard label of each risk factor with the outcome."""
-    cohort = assign(read_cohort(spark, data_dir), target=encode("target", STANDARD_LABELS["target"]))
-    labels = {column: groups.if_standard(column) for column in RISK_FACTORS}
-    cells = by_factor(cohort.where("target IS NOT NULL"), labels, ["target"])
+    cohort = read_cohort(spark, data_dir).withColumn("target", encode("target", STANDARD_LABELS["target"]))
+    labels = {name: groups.if_standard(name) for name in RISK_FACTORS}
+    cells = by_factor(cohort.dropna(subset="target"), labels, ["target"])
     crosstabs = profiling.outcome_counts(cells, ["factor", "group_name"])
     return crosstabs.withColumnsRenamed({"factor": "column_name", "group_name": "category"})
 
@@ -32,7 +33,7 @@ def clinical_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = {
         "age_group": groups.AGE_BANDS.label("age_years"),
         "bmi_group": groups.OBESITY_CLASSES.label("bmi"),
-        "bp_group": groups.measured_pressure_category("systolic_bp", "diastolic_bp", groups.HYPERTENSION_STAGES),
+        "bp_group": groups.measured_pressure_category(*PRESSURES, groups.HYPERTENSION_STAGES),
     }
     members = by_factor(read_labelled_features(spark, data_dir), factors, ["target"])
     return profiling.outcome_counts(members, ["factor", "group_name"]).drop("pct_no_disease")
@@ -40,18 +41,15 @@ def clinical_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a histogram of each main measure per outcome: 20 bins for age and 30 for the others."""
-    return histograms.histograms(
-        _values_by_outcome(spark, data_dir, MAIN_MEASURES),
-        ["feature", "target"],
-        n_bins=recode("feature", {"age_years": 20}, otherwise=30),
-    )
+    n_bins = recode("feature", {"age_years": 20}, otherwise=30)
+    return histograms.histograms(_values_by_outcome(spark, data_dir, MAIN_MEASURES), ["feature", "target"], n_bins)
 
 
 def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of a box plot for each main measure, for all patients and per outcome."""
-    outcomes = {label: f"target = {code}" for code, label in enumerate(STANDARD_LABELS["target"])}
-    boxes = outliers.box_statistics(read_features(spark, data_dir), MAIN_MEASURES, {groups.OVERALL: "true"} | outcomes)
-    return boxes.drop("n_rows")
+    members = {groups.OVERALL: F.lit(True)} | groups.label_conditions("target")
+    boxes = outliers.box_statistics(read_features(spark, data_dir), MAIN_MEASURES, members)
+    return boxes.where("n_values > 0").drop("n_rows")
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +61,20 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quintile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the disease rate in each fifth of each engineered score; a useful score makes it climb."""
     bins = histograms.quantile_bins(read_labelled_features(spark, data_dir), SCORES, 5, "target")
-    return select(bins, "feature", "bin_no", "lower_edge", "upper_edge", n_rows="n", disease_rate="pos / n")
+    return bins.selectExpr("feature", "bin_no", "lower_edge", "upper_edge", "n AS n_rows", "pos / n AS disease_rate")
 
 
 def score_means_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean additive score and the disease rate by cholesterol and glucose level; both should rise."""
     score = "low_risk_paradox_score"
-    levels = {column: f"int({column})" for column in ("cholesterol_level", "glucose_level")}
-    members = by_factor(read_labelled_features(spark, data_dir).where(is_finite(score)), levels, [score, "target"])
-    means = aggregate(
-        members, ["factor", "group_name"], n_rows="count(*)", mean_score=f"avg({score})", disease_rate="avg(target)"
+    patients = read_labelled_features(spark, data_dir).where(is_finite(score))
+    return (
+        by_factor(patients, by_name(["cholesterol_level", "glucose_level"]), [score, "target"])
+        .groupBy("factor", F.col("group_name").cast("int").alias("level_code"))
+        .agg(F.count("*").alias("n_rows"), F.avg(score).alias("mean_score"), F.avg("target").alias("disease_rate"))
     )
-    return means.withColumnRenamed("group_name", "level_code")
 
 
 def _values_by_outcome(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    return finite_values(assign(read_labelled_features(spark, data_dir), target="int(target)"), columns, ["target"])
+    patients = read_labelled_features(spark, data_dir).withColumn("target", F.col("target").cast("int"))
+    return finite_values(patients, columns, ["target"])

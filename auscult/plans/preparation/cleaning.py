@@ -5,9 +5,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.clinical import LABEL_COLUMNS, MEASURES
-from auscult.operators import cleaning, features
-from auscult.operators.frames import concurrently, summary_by
+from auscult.operators.cleaning import clean_exams
+from auscult.operators.execution import concurrently
+from auscult.operators.features import impute_records
 from auscult.operators.imputation import fill_gaps, fit_medians, fit_modes
+from auscult.operators.summaries import Figures, summary_by
+from auscult.operators.validation import Validation, clip_to_ranges, validate_ranges
 from auscult.sources.sinks import write_parquet, write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_exams
@@ -26,19 +29,19 @@ def clean_exam_records(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def store_cleaned(exams: DataFrame, folder: str) -> tuple[DataFrame, dict]:
     """Clean exams into ``cleaned.parquet`` and validate them. Returns the table and a report of what changed."""
-    figures = cleaning.cleaning_figures()
-    validation = cleaning.Validation(cleaning.clean_exams(exams, figures))
+    figures = Figures()
+    validation = Validation(clean_exams(exams, figures))
     cleaned = write_parquet(validation.rows, f"{folder}/cleaned.parquet")
     return cleaned, figures.result() | {"validation": validation.require_passed()}
 
 
 def clip_to_clinical_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move every measure into its clinical range. Writes the changes per column to ``clipping.json``."""
-    measures = read_cohort(spark, data_dir).selectExpr("patient_id", *MEASURES)
-    checks = summary_by(cleaning.validate_ranges(measures), "measure")
+    measures = read_cohort(spark, data_dir).select("patient_id", *MEASURES)
+    checks = summary_by(validate_ranges(measures), "measure")
     clipped = {measure: check["n_below"] + check["n_above"] for measure, check in checks.items()}
     write_report(spark, f"{output_folder(spark, output_dir, 'clipping')}/clipping.json", {"clipped": clipped})
-    return cleaning.clip_to_ranges(measures)
+    return clip_to_ranges(measures)
 
 
 def impute_median_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,9 +60,9 @@ def impute_chained(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``imputed.parquet``, and ``imputation.json`` with the gaps, the fitted chain and the final checks.
     """
-    cohort, folder = read_cohort(spark, data_dir), output_folder(spark, output_dir, "imputation")
-    imputer = features.fit_record_imputer(cohort)
-    validation = cleaning.Validation(features.impute_records(cohort, imputer), without_gaps=imputer.columns)
-    filled = write_parquet(validation.rows, f"{folder}/imputed.parquet")
+    filled, imputer = impute_records(read_cohort(spark, data_dir))
+    validation = Validation(filled, without_gaps=imputer.columns)
+    folder = output_folder(spark, output_dir, "imputation")
+    stored = write_parquet(validation.rows, f"{folder}/imputed.parquet")
     write_report(spark, f"{folder}/imputation.json", {"validation": validation.require_passed(), **asdict(imputer)})
-    return filled
+    return stored

@@ -1,60 +1,67 @@
 """The derived features, one family per job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.clinical import LABEL_COLUMNS, MEASURES, STANDARD_LABELS
+from auscult.clinical import LABEL_COLUMNS, MEASURES, PRESSURES, STANDARD_LABELS
 from auscult.functions import groups, risk_scores
-from auscult.functions.sql import all_of, is_finite, literal, one_of
+from auscult.functions.columns import aliased, all_of, is_finite
 from auscult.operators import features
-from auscult.operators.frames import assign, select
 from auscult.operators.scaling import fit_scaler
 from auscult.sources.tables import read_cohort, read_features
 
 
 def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn labels into model codes and laboratory units, and height and weight into body mass index."""
-    records = features.with_laboratory_units(features.with_bmi(read_cohort(spark, data_dir), fill=True))
-    encoded = features.with_model_codes(records)
-    return encoded.selectExpr("patient_id", *LABEL_COLUMNS, "cholesterol_mg_dl", "glucose_mg_dl", "bmi")
+    laboratory = risk_scores.laboratory_values()
+    records = features.with_bmi(read_cohort(spark, data_dir), fill=True).withColumns(laboratory)
+    return features.with_model_codes(records).select("patient_id", *LABEL_COLUMNS, *laboratory, "bmi")
 
 
 def pressure_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each blood pressure's risk by that of the patient's age, and scale the two products robustly."""
-    measured = all_of(map(is_finite, ("age_years", "systolic_bp", "diastolic_bp")))
-    products = {name: features.RAW_SCORES[name] for name in ("systolic_age_risk", "diastolic_age_risk")}
-    patients = read_cohort(spark, data_dir).where(measured)
-    raw = select(patients, "patient_id", age_risk=risk_scores.age_risk(), **products)
+    products = risk_scores.pressure_age_risks()
+    raw = (
+        read_cohort(spark, data_dir)
+        .where(all_of(map(is_finite, ("age_years", *PRESSURES))))
+        .select("patient_id", risk_scores.age_risk().alias("age_risk"), *aliased(products))
+    )
     return fit_scaler(raw, dict.fromkeys(products, "robust")).transform(raw)
 
 
 def metabolic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the signs of metabolic syndrome into one smooth score, scaled by the rule that suits its skewness."""
     name = "metabolic_syndrome_score"
-    tested = all_of(one_of(level, STANDARD_LABELS[level]) for level in ("cholesterol_level", "glucose_level"))
-    raw = select(_fully_measured(spark, data_dir).where(tested), "patient_id", raw_score=features.RAW_SCORES[name])
-    unscaled = assign(raw, **{name: "raw_score"})
+    unscaled = (
+        _fully_measured(spark, data_dir)
+        .where(all_of(F.col(level).isin(*STANDARD_LABELS[level]) for level in ("cholesterol_level", "glucose_level")))
+        .select("patient_id", risk_scores.metabolic_burden().alias("raw_score"))
+        .withColumn(name, F.col("raw_score"))
+    )
     scaler = fit_scaler(unscaled, {name: "by_skew"}, pin_ends=False)
     rule = scaler.scales[name].rule if scaler.scales[name] else "standard"
-    return scaler.transform(unscaled).selectExpr("patient_id", "raw_score", f"{literal(rule)} AS scaling", name)
+    return scaler.transform(unscaled).select("patient_id", "raw_score", F.lit(rule).alias("scaling"), name)
 
 
 def paradox_score(spark: SparkSession, data_dir: str, with_habits: bool = True) -> DataFrame:
     """Add up clinical and lifestyle points, which exposes patients with many mild risks, and scale the logarithm."""
-    points = select(_fully_measured(spark, data_dir), "patient_id", raw_score=risk_scores.additive_risk(with_habits))
-    unscaled = assign(points, low_risk_paradox_score="log1p(raw_score)")
+    unscaled = (
+        _fully_measured(spark, data_dir)
+        .select("patient_id", risk_scores.additive_risk(with_habits).alias("raw_score"))
+        .withColumn("low_risk_paradox_score", F.log1p("raw_score"))
+    )
     return fit_scaler(unscaled, {"low_risk_paradox_score": "robust"}).transform(unscaled)
 
 
 def assign_clinical_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every patient an age band, a weight class and a blood pressure category."""
-    return select(
-        read_features(spark, data_dir),
+    return read_features(spark, data_dir).select(
         "patient_id",
-        age_group=groups.AGE_BANDS.label("age_years"),
-        bmi_group=groups.OBESITY_CLASSES.label("bmi"),
-        bp_group=groups.pressure_category("systolic_bp", "diastolic_bp", groups.HYPERTENSION_STAGES),
+        groups.AGE_BANDS.label("age_years").alias("age_group"),
+        groups.OBESITY_CLASSES.label("bmi").alias("bmi_group"),
+        groups.pressure_category(*PRESSURES, groups.HYPERTENSION_STAGES).alias("bp_group"),
     )
 
 
 def _fully_measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_bmi(read_cohort(spark, data_dir).where(all_of([*map(is_finite, MEASURES), "height > 0"])))
+    return features.with_bmi(read_cohort(spark, data_dir).where(all_of(map(is_finite, MEASURES))).where("height > 0"))

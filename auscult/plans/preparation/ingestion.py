@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import FEATURES
-from auscult.operators.frames import assign, concurrently, spread
+from auscult.operators.execution import concurrently, spread
 from auscult.sources.exam_files import Ingested, audit_lines, delivered_lines, ingest_files, ingest_lines
 from auscult.sources.requests import parse_payloads, read_distinct_requests, with_defaults
 from auscult.sources.sinks import write_parquet
@@ -50,15 +51,15 @@ def normalize_requests(spark: SparkSession, data_dir: str, output_dir: str | Non
     Requests whose payload is not a JSON object go to ``unreadable_requests.parquet``.
     """
     parsed = parse_payloads(read_distinct_requests(spark, data_dir))
-    parsed = checkpointed(assign(parsed, payload="IF(readable, NULL, payload)"))
-    unreadable = parsed.where("NOT readable").selectExpr("request_id", "payload")
+    parsed = checkpointed(parsed.withColumn("payload", F.when(~F.col("readable"), F.col("payload"))))
+    unreadable = parsed.where("NOT readable").select("request_id", "payload")
     write_parquet(unreadable, f"{output_folder(spark, output_dir, 'requests')}/unreadable_requests.parquet")
-    return with_defaults(parsed.where("readable").selectExpr("request_id", *FEATURES))
+    return with_defaults(parsed.where("readable").select("request_id", *FEATURES))
 
 
 def _read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("file_id", "file_name", "body")
-    return delivered_lines(spread(read_table(spark, data_dir, "exam_files", columns).selectExpr(*columns), "file_id"))
+    return delivered_lines(spread(read_table(spark, data_dir, "exam_files", columns).select(*columns), "file_id"))
 
 
 def _store(ingested: Ingested, folder: str) -> DataFrame:

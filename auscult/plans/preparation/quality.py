@@ -1,12 +1,16 @@
 """Reports on the state of raw and decoded records, for deciding whether they can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.clinical import EXAM_COLUMNS
-from auscult.functions.sql import recode
+from auscult.clinical import EXAM_COLUMNS, PRESSURES
+from auscult.functions.columns import recode
+from auscult.functions.groups import OVERALL
 from auscult.operators import cleaning, profiling
-from auscult.operators.frames import aggregate, settled, stack, summary_by
 from auscult.operators.imputation import fit_medians
+from auscult.operators.reshaping import stack
+from auscult.operators.summaries import materialised, summary_by
+from auscult.operators.validation import is_implausible, is_incomplete, is_late, validate_ranges
 from auscult.sources.sinks import write_report
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_exams, read_table
@@ -14,7 +18,7 @@ from auscult.sources.tables import read_cohort, read_exams, read_table
 
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each raw column's type, missing values and distinct values. Writes ``data_quality.json``."""
-    quality = settled(profiling.column_quality(read_exams(spark, data_dir), EXAM_COLUMNS))
+    quality = materialised(profiling.column_quality(read_exams(spark, data_dir), EXAM_COLUMNS))
     folder = output_folder(spark, output_dir, "quality")
     write_report(spark, f"{folder}/data_quality.json", profiling.shape_report(summary_by(quality, "column_name")))
     return quality
@@ -22,7 +26,8 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the uncleaned columns, which shows their impossible values."""
-    return profiling.describe(read_exams(spark, data_dir), {(name,): name for name in EXAM_COLUMNS}, ["column_name"])
+    columns = {(name,): F.col(name) for name in EXAM_COLUMNS}
+    return profiling.describe(read_exams(spark, data_dir), columns, ["column_name"])
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pressure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw blood pressures that are absent, mistyped, rescaled, swapped, rejected and kept."""
-    return cleaning.repair_counts(read_exams(spark, data_dir), ("systolic_bp", "diastolic_bp")).selectExpr(
+    return cleaning.repair_counts(read_exams(spark, data_dir), PRESSURES).selectExpr(
         "measure",
         "n_missing AS n_null",
         "n_nonpositive",
@@ -50,8 +55,8 @@ def pressure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def body_measure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw heights, weights and ages that are repaired or rejected, and summarise those kept."""
     exams, measures = read_exams(spark, data_dir), ("height", "weight", "age_years")
-    medians = fit_medians(cleaning.valid_measures(exams), measures)
-    return cleaning.repair_counts(exams, measures).selectExpr(
+    medians = fit_medians(cleaning.valid_measures(exams, measures), measures)
+    return cleaning.repair_counts(exams, measures).select(
         "measure",
         "n_missing",
         "n_nonpositive",
@@ -60,14 +65,14 @@ def body_measure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_too_high",
         "n_valid",
         "mean_valid",
-        f"double({recode('measure', medians)}) AS median_valid",
+        recode("measure", medians).cast("double").alias("median_valid"),
         "std_valid",
     )
 
 
 def range_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each measure of the cohort against its clinical range; all must pass before modelling."""
-    return cleaning.validate_ranges(read_cohort(spark, data_dir))
+    return validate_ranges(read_cohort(spark, data_dir))
 
 
 def clinic_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,24 +82,29 @@ def clinic_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     and clinic names are joined only to the totals.
     """
     exams = read_exams(spark, data_dir)
-    flags = {
-        "n_exams": "true",
-        "n_incomplete": cleaning.is_incomplete(),
-        "n_implausible": cleaning.is_implausible(),
-        "n_late": cleaning.is_late(),
-    }
-    totals = aggregate(exams, ["clinic_id"], **{name: f"count_if({flag})" for name, flag in flags.items()})
-    originals = aggregate(cleaning.nan_as_null(exams, EXAM_COLUMNS), EXAM_COLUMNS, clinic_id="min_by(clinic_id, id)")
-    counts = totals.unionByName(aggregate(originals, ["clinic_id"], n_original="count(*)"), allowMissingColumns=True)
-
-    named = counts.join(read_table(spark, data_dir, "clinics"), "clinic_id", "left")
-    scopes = {"clinic": "coalesce(clinic_name, 'Unknown')", "area": "coalesce(area, 'Unknown')", "all": "'All'"}
-    return aggregate(
-        stack(named, scopes, "scope", "group_name", [*flags, "n_original"]),
-        ["scope", "group_name"],
-        n_exams="sum(n_exams)",
-        n_incomplete="sum(n_incomplete)",
-        n_implausible="sum(n_implausible)",
-        n_duplicate="sum(n_exams) - coalesce(sum(n_original), 0)",
-        n_late="sum(n_late)",
+    totals = exams.groupBy("clinic_id").agg(
+        F.count("*").alias("n_exams"),
+        F.count_if(is_incomplete(exams)).alias("n_incomplete"),
+        F.count_if(is_implausible()).alias("n_implausible"),
+        F.count_if(is_late()).alias("n_late"),
+    )
+    originals = (
+        cleaning.nan_as_null(exams, EXAM_COLUMNS)
+        .groupBy(*EXAM_COLUMNS)
+        .agg(F.min_by("clinic_id", "id").alias("clinic_id"))
+        .groupBy("clinic_id")
+        .agg(F.count("*").alias("n_original"))
+    )
+    counts = totals.unionByName(originals, allowMissingColumns=True)
+    clinics = read_table(spark, data_dir, "clinics")
+    named = counts.join(clinics, "clinic_id", "left").fillna("Unknown", ["clinic_name", "area"])
+    scopes = {"clinic": F.col("clinic_name"), "area": F.col("area"), "all": F.lit(OVERALL)}
+    return (
+        stack(named, scopes, "scope", "group_name", keep=counts.columns)
+        .groupBy("scope", "group_name")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_exams", "n_incomplete", "n_implausible")],
+            (F.sum("n_exams") - F.zeroifnull(F.sum("n_original"))).alias("n_duplicate"),
+            F.sum("n_late").alias("n_late"),
+        )
     )

@@ -50,7 +50,7 @@ def load_scaler(spark: SparkSession, folder: str) -> scaling.Scaler:
 
 def label_encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace every text by its alphabetical position in its column. Writes the lists to ``labels.parquet``."""
-    labels = read_cohort(spark, data_dir).selectExpr("patient_id", *LABEL_COLUMNS)
+    labels = read_cohort(spark, data_dir).select("patient_id", *LABEL_COLUMNS)
     path = f"{output_folder(spark, output_dir, 'encoding')}/labels.parquet"
     return LabelEncoder.of(write_parquet(fit_label_table(labels, LABEL_COLUMNS), path)).encode(labels, LABEL_COLUMNS)
 
@@ -60,4 +60,4 @@ def _scale(
 ) -> DataFrame:
     spark, scaler = patients.sparkSession, scaling.fit_scaler(patients, dict.fromkeys(columns, rule), fill)
     write_report(spark, f"{output_folder(spark, output_dir, 'scaling')}/scaler.json", scaler.to_dict())
-    return scaler.transform(patients.selectExpr("patient_id", *columns))
+    return scaler.transform(patients.select("patient_id", *columns))

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType
 
 from auscult.clinical import LABEL_COLUMNS, SCORES
+from auscult.functions.columns import by_name
 from auscult.operators import cleaning, features, outliers
-from auscult.operators.frames import Figures, named
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_modes
 from auscult.operators.profiling import gap_counts, shape_report
 from auscult.operators.quantiles import QUARTILES, order_statistics, ranks_around
 from auscult.operators.scaling import ColumnScale, Scaler
+from auscult.operators.summaries import Figures
+from auscult.operators.validation import Validation
 from auscult.plans.preparation.cleaning import store_cleaned
 from auscult.sources.sinks import write_parquet, write_report
 from auscult.sources.storage import output_folder
@@ -34,8 +36,8 @@ def build_processed_table(spark: SparkSession, data_dir: str, output_dir: str |
 def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The work of :func:`build_processed_table`, on any frame of raw exams. The table is written last."""
     records, report = store_cleaned(exams, folder)
-    imputer = features.fit_record_imputer(records, imputed_labels)
-    validation = cleaning.Validation(features.impute_records(records, imputer), without_gaps=imputer.columns)
+    filled, imputer = features.impute_records(records, imputed_labels)
+    validation = Validation(filled, without_gaps=imputer.columns)
     unscaled = write_parquet(features.unscaled_inputs(validation.rows), f"{folder}/unscaled.parquet")
     report |= {"validation": validation.require_passed(), "imputer": asdict(imputer)}
 
@@ -83,15 +85,14 @@ def prepare_table(
     filled = write_parquet(cleaning.coerce_numeric(filled, columns), f"{folder}/filled.parquet")
 
     caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled)
-    moved = Figures(outliers.capping_counts(caps))
-    scaled = scaler.transform(outliers.apply_caps(moved.watch(filled), caps))
-    gaps = Figures(gap_counts(scaled))
-    prepared = write_parquet(gaps.watch(scaled), f"{folder}/prepared.parquet")
+    moved, gaps = Figures(), Figures()
+    scaled = scaler.transform(outliers.apply_caps(moved.watch(filled, outliers.capping_figures(caps)), caps))
+    prepared = write_parquet(gaps.watch(scaled, gap_counts(scaled)), f"{folder}/prepared.parquet")
 
     limits = {column: (fences.lower, fences.upper) for column, fences in caps.items() if fences.lower is not None}
     parameters = {"imputer": asdict(imputer), "modes": modes, "caps": limits, "scaler": scaler.to_dict()}
     write_report(spark, f"{folder}/parameters.json", parameters)
-    capped = {column: sum(counts.values()) for column, counts in moved.result().items()}
+    capped = {column: counts["n_raised"] + counts["n_lowered"] for column, counts in moved.result().items()}
     quality = shape_report(gaps.result()) | {"capped_values": {"total": sum(capped.values()), "by_column": capped}}
     write_report(spark, f"{folder}/quality.json", quality)
     return prepared
@@ -102,7 +103,7 @@ def _fit_caps_and_scaler(
 ) -> tuple[dict[str, outliers.Fences], Scaler]:
     """Capping keeps the order of a column, so the same ranks give its quartiles before and after."""
     caps, scales = {}, {}
-    ranked = order_statistics(filled, named(columns), lambda _, size: ranks_around(QUARTILES.values(), size))
+    ranked = order_statistics(filled, by_name(columns), lambda _, size: ranks_around(QUARTILES.values(), size))
     for column, values in ranked.items():
         limits = caps[column] = outliers.Fences.around(values.quartiles()).as_caps()
         if limits.lower is not None:

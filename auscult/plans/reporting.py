@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.operators.frames import concurrently, local_frame
+from auscult.operators.execution import concurrently
+from auscult.operators.summaries import local_frame
 from auscult.sources.sinks import write_parquet
 
 Job = Callable[[SparkSession, str], DataFrame]

@@ -1,11 +1,13 @@
 """Judging saved models on labelled patients."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from auscult.clinical import SEED
-from auscult.functions.sql import literal
 from auscult.operators import bootstrap, curves, scoring
-from auscult.operators.frames import local_frame, select, settled, spread
+from auscult.operators.execution import spread
+from auscult.operators.model_comparison import compare_packages, staged_losses, with_early_stop
+from auscult.operators.summaries import local_frame, materialised
 from auscult.sources.packages import load_newest_package, load_packages
 from auscult.sources.sinks import write_report
 from auscult.sources.storage import output_folder
@@ -42,7 +44,7 @@ def evaluate_saved_model(
 def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show each saved model's quality, and for how many patients it decides otherwise than the newest."""
     packages = load_packages(spark, model_dir or data_dir)
-    return scoring.compare_packages(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
+    return compare_packages(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
 
 
 def boosting_loss_curve(
@@ -50,10 +52,10 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """Trace each saved model's loss tree by tree, and mark where early stopping would have cut it."""
     packages = load_packages(spark, model_dir or data_dir)
-    losses = scoring.staged_losses(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
-    position = "row_number() OVER (PARTITION BY model_id ORDER BY tree_no, tree_id)"
-    trees = select(read_table(spark, model_dir or data_dir, "model_trees"), "model_id", "tree_no", n_trees=position)
-    return scoring.with_early_stop(trees.join(losses, ["model_id", "n_trees"], "left"), patience).drop("n_trees")
+    losses = staged_losses(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
+    n_trees = F.row_number().over(Window.partitionBy("model_id").orderBy("tree_no", "tree_id")).alias("n_trees")
+    trees = read_table(spark, model_dir or data_dir, "model_trees").select("model_id", "tree_no", n_trees)
+    return with_early_stop(trees.join(losses, ["model_id", "n_trees"], "left"), patience).drop("n_trees")
 
 
 def decision_summary(
@@ -66,21 +68,23 @@ def decision_summary(
     """
     package = load_newest_package(spark, model_dir or data_dir)
     scored = scoring.score_rows(read_labelled_features(spark, data_dir), package).withColumnRenamed("target", "label")
-    step = curves.PERCENT_GRID.nearest(package.threshold)
-    summary = select(
-        curves.net_benefit_curve(scored).where(f"step_no = {step}"),
-        model_id=f"{package.model_id}L",
-        n_rows="n_rows",
-        threshold=literal(package.threshold),
-        prevalence="prevalence",
-        grid_threshold="threshold",
-        net_benefit="net_benefit",
-        improvement="net_benefit - prevalence",
-        is_useful="net_benefit > prevalence",
-        improvement_weighted="net_benefit - treat_all_weighted",
-        is_useful_weighted="net_benefit > treat_all_weighted",
+    benefit, plain, weighted = F.col("net_benefit"), F.col("prevalence"), F.col("treat_all_weighted")
+    summary = materialised(
+        curves.net_benefit_curve(scored)
+        .where(F.col("step_no") == curves.PERCENT_GRID.nearest(package.threshold))
+        .select(
+            F.lit(package.model_id).cast("bigint").alias("model_id"),
+            "n_rows",
+            F.lit(package.threshold).alias("threshold"),
+            "prevalence",
+            F.col("threshold").alias("grid_threshold"),
+            "net_benefit",
+            (benefit - plain).alias("improvement"),
+            (benefit > plain).alias("is_useful"),
+            (benefit - weighted).alias("improvement_weighted"),
+            (benefit > weighted).alias("is_useful_weighted"),
+        )
     )
-    summary = settled(summary)
     verdict = summary.first()
     path = f"{output_folder(spark, output_dir, 'decision')}/decision_summary.json"
     write_report(spark, path, {"model_info": package.info(), "summary": verdict and verdict.asDict()})

@@ -1,15 +1,16 @@
 """Why the model scores patients as it does."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import DISPLAY_NAMES, FEATURES, SEED, STANDARD_LABELS
 from auscult.errors import InvalidInputError
-from auscult.functions.sql import recode
+from auscult.functions.columns import recode
 from auscult.operators.attribution import contributions_by_value, importance_ranking, tree_contributions
 from auscult.operators.cleaning import coerce_numeric
-from auscult.operators.frames import assign, settled, summary_by
 from auscult.operators.scoring import score_rows
 from auscult.operators.splitting import uniform_sample
+from auscult.operators.summaries import materialised, summary_by
 from auscult.sources.packages import load_newest_package
 from auscult.sources.sinks import write_csv, write_report
 from auscult.sources.storage import output_folder
@@ -20,7 +21,7 @@ def explain_patients(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Split every patient's margin under the newest model into a base value and one contribution per feature."""
     package = load_newest_package(spark, model_dir or data_dir)
     explained = tree_contributions(read_features(spark, data_dir), package, ["patient_id"])
-    return explained.selectExpr("patient_id", "base_value", "margin", *[f"phi_{feature}" for feature in FEATURES])
+    return explained.select("patient_id", "base_value", "margin", *[f"phi_{feature}" for feature in FEATURES])
 
 
 def explain_feature_importance(
@@ -30,8 +31,8 @@ def explain_feature_importance(
 
     Writes ``feature_importance.csv`` with readable names, and the first ten to ``top_features.json``.
     """
-    ranking = settled(importance_ranking(explain_patients(spark, data_dir, model_dir), FEATURES))
-    readable = assign(ranking, display_name=recode("feature", DISPLAY_NAMES))
+    ranking = materialised(importance_ranking(explain_patients(spark, data_dir, model_dir), FEATURES))
+    readable = ranking.withColumn("display_name", recode("feature", DISPLAY_NAMES))
     folder = output_folder(spark, output_dir, "importance")
     write_csv(readable.coalesce(1), f"{folder}/feature_importance.csv")
     top_ten = summary_by(readable.where("importance_rank <= 10"), "feature")
@@ -53,7 +54,7 @@ def explain_by_feature_value(
 def explain_patient(spark: SparkSession, data_dir: str, patient_id: int, model_dir: str | None = None) -> dict:
     """Explain one patient's score in readable terms, the weightiest features first."""
     package = load_newest_package(spark, model_dir or data_dir)
-    patient = coerce_numeric(read_features(spark, data_dir).where(f"patient_id = {int(patient_id)}L"), FEATURES)
+    patient = coerce_numeric(read_features(spark, data_dir).where(F.col("patient_id") == patient_id), FEATURES)
     scored = score_rows(patient, package)
     row = tree_contributions(scored, package, scored.columns).first()
     if row is None:
@@ -81,5 +82,5 @@ def explain_patient(spark: SparkSession, data_dir: str, patient_id: int, model_d
 
 def sample_for_explanation(spark: SparkSession, data_dir: str, size: int = 6000, seed: int = SEED) -> DataFrame:
     """Draw a repeatable uniform sample of patients that is small enough to plot."""
-    patients = read_features(spark, data_dir).selectExpr("patient_id", *FEATURES, "target")
+    patients = read_features(spark, data_dir).select("patient_id", *FEATURES, "target")
     return uniform_sample(patients, size, seed=seed)

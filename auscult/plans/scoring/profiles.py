@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.clinical import FEATURES
+from auscult.clinical import FEATURES, PRESSURES
 from auscult.functions import groups
-from auscult.functions.sql import decode, literal, within
+from auscult.functions.columns import decode
+from auscult.operators.execution import concurrently
 from auscult.operators.fairness import risk_level_metrics
-from auscult.operators.frames import concurrently, select
 from auscult.operators.scoring import score_rows
 from auscult.plans.audit.risk_groups import write_level_metrics
 from auscult.sources.packages import load_newest_package
@@ -46,24 +47,23 @@ def export_decoded_profiles(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes ``profiles.parquet``, ``all.csv`` and one CSV folder per risk level, such as ``low.csv``.
     """
-    predictions = read_table(spark, data_dir, "predictions").where(within("risk_score", 0.0, 1.0))
+    predictions = read_table(spark, data_dir, "predictions").where(F.col("risk_score").between(0.0, 1.0))
     labelled = ("sex", "smoking_status", "alcohol_intake", "physical_activity")
-    profiles = select(
-        predictions.join(read_features(spark, data_dir), "patient_id"),
+    profiles = predictions.join(read_features(spark, data_dir), "patient_id").select(
         "patient_id",
         "risk_score",
         "actual_disease",
-        risk_level=groups.RISK_LEVELS.label("risk_score"),
-        **{column: groups.standard_label(column) for column in labelled},
-        cholesterol_category=decode("cholesterol_level", groups.CHOLESTEROL_CATEGORIES),
-        glucose_category=decode("glucose_level", groups.GLUCOSE_CATEGORIES),
-        bp_category=groups.pressure_category("systolic_bp", "diastolic_bp"),
-        age_group=groups.AGE_GROUPS.label("age_years"),
-        bmi_group=groups.BMI_GROUPS.label("bmi"),
+        groups.RISK_LEVELS.label("risk_score").alias("risk_level"),
+        *[groups.standard_label(name).alias(name) for name in labelled],
+        decode("cholesterol_level", groups.CHOLESTEROL_CATEGORIES).alias("cholesterol_category"),
+        decode("glucose_level", groups.GLUCOSE_CATEGORIES).alias("glucose_category"),
+        groups.pressure_category(*PRESSURES).alias("bp_category"),
+        groups.AGE_GROUPS.label("age_years").alias("age_group"),
+        groups.BMI_GROUPS.label("bmi").alias("bmi_group"),
     )
     folder = output_folder(spark, output_dir, "export")
     stored = write_parquet(profiles, f"{folder}/profiles.parquet")
-    levels = {level.lower(): stored.where(f"risk_level = {literal(level)}") for level in groups.RISK_LEVELS.labels}
+    levels = {level.lower(): stored.where(F.col("risk_level") == level) for level in groups.RISK_LEVELS.labels}
     exports = {"all": stored} | levels
     concurrently(spark, [partial(write_csv, rows, f"{folder}/{name}.csv") for name, rows in exports.items()])
     return stored

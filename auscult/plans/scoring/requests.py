@@ -5,8 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.operators.frames import local_frame
 from auscult.operators.scoring import answer_requests, nested_responses
+from auscult.operators.summaries import local_frame
 from auscult.sources.packages import load_packages
 from auscult.sources.requests import parse_payloads, read_distinct_requests
 from auscult.sources.sinks import write_json, write_parquet

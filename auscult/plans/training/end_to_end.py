@@ -3,23 +3,30 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import RISK_FACTORS
 from auscult.errors import MissingInputError
-from auscult.functions.sql import one_of
 from auscult.models.binning import binned_rows
 from auscult.models.boosting import BoostingSettings, BoostingTask, train_boosted
 from auscult.models.package import Calibrator, new_package
 from auscult.operators import calibration
-from auscult.operators.frames import aggregate, collect_summary, select
 from auscult.operators.scoring import raw_scores, score_rows
 from auscult.operators.splitting import Split, split_rows
+from auscult.operators.summaries import collect_summary
 from auscult.plans.preparation.tables import process_exams
-from auscult.plans.training.production import CALIBRATION, TRAINING, development_layout, with_risk_bands, with_threshold
+from auscult.plans.training.production import (
+    CALIBRATION,
+    TRAINING,
+    development_layout,
+    held_out_set,
+    with_risk_bands,
+    with_threshold,
+)
 from auscult.plans.training.splits import require_both_classes
 from auscult.sources.packages import load_newest_package, save_package
 from auscult.sources.sinks import write_parquet, write_report
-from auscult.sources.storage import is_complete, output_folder
+from auscult.sources.storage import checkpointed, is_complete, output_folder
 from auscult.sources.tables import read_exams
 
 logger = logging.getLogger(__name__)
@@ -66,13 +73,14 @@ def split_stage(spark: SparkSession, folder: str, seed: int) -> None:
 def training_stage(spark: SparkSession, folder: str, settings: BoostingSettings) -> None:
     """Write the registry ``candidate``: trees, their beta calibration and the threshold."""
     rows = _stored(spark, folder, "splits.parquet")
-    layout = development_layout(dict(collect_summary(aggregate(rows, ["target"], n="count(*)"))))
+    layout = development_layout(dict(collect_summary(rows.groupBy("target").count())))
     split = Split(rows, layout).restricted(*TRAINING, *CALIBRATION)
     with binned_rows(split, TRAINING, key="id") as binned:
         (result,) = train_boosted(binned, [BoostingTask(settings, TRAINING, CALIBRATION)])
 
-    scored = raw_scores(split.only(*CALIBRATION), {"boosted": result.ensemble}, ["target AS pos", "1 AS n"])
-    fitted = calibration.fit_beta(scored).selectExpr("a", "b", "m").first()
+    scored = raw_scores(split.only(*CALIBRATION), {"boosted": result.ensemble})
+    counts = checkpointed(calibration.score_counts(scored))
+    fitted = calibration.fit_beta(counts).select("a", "b", "m").first()
     package = new_package(result.ensemble, Calibrator("beta", fitted and tuple(fitted)))
     save_package(spark, with_threshold(package, split.only(*CALIBRATION)), f"{folder}/candidate")
 
@@ -84,14 +92,13 @@ def evaluation_stage(spark: SparkSession, folder: str, seed: int, n_replicates:
     package, evidence = with_risk_bands(candidate, rows.where("part = 'test'"), n_replicates, seed)
     package = save_package(spark, package, f"{folder}/model")
     write_report(spark, f"{folder}/metrics.json", {"model_info": package.info(), **evidence})
-    predictions = select(
-        score_rows(rows.where(f"NOT {one_of('part', TRAINING)}"), package),
+    predictions = score_rows(rows.where(~F.col("part").isin(*TRAINING)), package).select(
         "id",
-        target="int(target)",
-        split_name="IF(part = 'test', 'test', 'cal')",
-        probability="score",
-        threshold="threshold",
-        prediction="prediction",
+        F.col("target").cast("int"),
+        held_out_set().alias("split_name"),
+        F.col("score").alias("probability"),
+        "threshold",
+        "prediction",
     )
     write_parquet(predictions, f"{folder}/predictions.parquet")
 

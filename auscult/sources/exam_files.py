@@ -11,19 +11,22 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import EXAM_COLUMNS
 from auscult.errors import MissingInputError
+from auscult.functions.columns import evaluated_once, number
 from auscult.functions.parsing import split_fields, unquote
-from auscult.functions.sql import first_match, literal
 from auscult.operators.cleaning import coerce_numeric
-from auscult.operators.frames import aggregate, assign, local_frame, select, union_all
-from auscult.sources.storage import exists
+from auscult.operators.summaries import local_frame
+from auscult.sources.storage import checkpointed, exists
 
 DELIVERY_SCHEMA = "file_id bigint, clinic_id bigint, file_name string, received_at timestamp, body string"
 
-_FILE_ID = "xxhash64(url_decode(replace(_metadata.file_path, '+', '%2B')))"
+# The layouts of up to this many files are broadcast to their lines. Beyond that they meet in a shuffle
+# join, in which Spark splits the lines of a huge file.
+MAX_BROADCAST_FILES = 200_000
 
 
 class Ingested(NamedTuple):
@@ -38,37 +41,41 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
 
     A file without usable lines keeps one row with a null line, and its ``status`` says why.
     """
-    text = r"replace(IF(startswith(body, '\uFEFF'), substring(body, 2), body), '\r\n', '\n')"
-    split = select(deliveries, "file_id", "file_name", lines=rf"array_remove(split({text}, '\n'), '')")
-    files = _with_layout(assign(split, header_line="get(lines, 0)", has_data="get(lines, 1) IS NOT NULL"))
-    return assign(files, line="explode_outer(IF(status = 'ok', slice(lines, 2, size(lines)), NULL))").drop("lines")
+    body = F.col("body")
+    text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    files = _with_layout(
+        deliveries.select("file_id", "file_name", lines.alias("lines")),
+        header_line=F.get("lines", 0),
+        has_data=F.get("lines", 1).isNotNull(),
+    )
+    data_lines = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
+    return files.withColumn("line", F.explode_outer(data_lines)).drop("lines")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """One row per file: its status and, if it is usable, its layout and its counts of lines."""
-    layout = ("field_separator", "had_id", "n_absent_columns")
-    counts = aggregate(
-        assign(lines, overlong=f"size({_fields('line')}) > n_columns"),
-        ["file_id", "status", *layout],
-        n_rejected="count_if(overlong)",
-        n_rows="count_if(NOT overlong)",
+    layout, usable = ("field_separator", "had_id", "n_absent_columns"), F.col("status") == "ok"
+    return (
+        lines.withColumn("overlong", F.size(_fields(F.col("line"))) > F.col("n_columns"))
+        .groupBy("file_id", "status", *layout)
+        .agg(F.count_if("overlong").alias("n_rejected"), F.count_if(~F.col("overlong")).alias("n_rows"))
+        .withColumns({name: F.when(usable, F.col(name)) for name in (*layout, "n_rejected", "n_rows")})
     )
-    return assign(counts, **{name: f"IF(status = 'ok', {name}, NULL)" for name in (*layout, "n_rejected", "n_rows")})
 
 
 def ingest_lines(lines: DataFrame) -> Ingested:
-    """Type the clinical fields of every line. Short lines are padded with nulls; overlong ones are rejected.
-
-    The fields pass through a generator so that the filters reuse them instead of splitting again.
-    """
-    split = assign(lines, fields=f"explode(array({_fields('line')}))")
-    judged = assign(split, reason="IF(size(fields) > n_columns, 'too_many_fields', status)")
-    cells = {column: f"get(fields, positions[{index}])" for index, column in enumerate(EXAM_COLUMNS)}
-    texts = select(judged.where("reason = 'ok'"), "file_id", **cells)
-    return Ingested(
-        coerce_numeric(assign(texts, **{column: unquote(column) for column in EXAM_COLUMNS}), EXAM_COLUMNS),
-        judged.where("reason != 'ok'").selectExpr("file_id", "file_name", "reason", "line"),
+    """Type the clinical fields of every line. Short lines are padded with nulls; overlong ones are rejected."""
+    reason = F.when(F.size("fields") > F.col("n_columns"), "too_many_fields").otherwise(F.col("status"))
+    judged = lines.withColumn("fields", evaluated_once(_fields(F.col("line")))).withColumn("reason", reason)
+    cells = [F.get("fields", F.get("positions", index)).alias(name) for index, name in enumerate(EXAM_COLUMNS)]
+    texts = (
+        judged.where("reason = 'ok'")
+        .select("file_id", *cells)
+        .withColumns({name: unquote(F.col(name)) for name in EXAM_COLUMNS})
     )
+    set_aside = judged.where("reason != 'ok'").select("file_id", "file_name", "reason", "line")
+    return Ingested(coerce_numeric(texts, EXAM_COLUMNS), set_aside)
 
 
 def ingest_files(spark: SparkSession, paths: Sequence[str]) -> Ingested:
@@ -83,48 +90,66 @@ def ingest_files(spark: SparkSession, paths: Sequence[str]) -> Ingested:
     listing = spark.read.text(_as_patterns(present), recursiveFileLookup=True).inputFiles()
     names = sorted({urllib.parse.unquote(uri).replace(":///", ":/", 1) for uri in listing})
     parquet = [name for name in names if name.lower().endswith(".parquet")]
-    parts = [ingest_lines(_lines_of_files(spark, sorted(set(names) - set(parquet)))), *_ingest_parquet(spark, parquet)]
-    absent = assign(_listed(spark, sorted(set(paths) - set(present))), reason="'absent'", line="string(NULL)")
-    return Ingested(union_all(part.rows for part in parts), union_all([*(part.set_aside for part in parts), absent]))
-
-
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Read each file's ``header_line``: separator, status and where the clinical columns are (-1 if absent)."""
-    separated = assign(files, field_separator="IF(contains(header_line, ';'), ';', ',')")
-    named = assign(separated, header=f"transform({_fields('header_line')}, name -> {unquote('name')})")
-    wanted = f"array({', '.join(map(literal, EXAM_COLUMNS))})"
-    problems = [
-        ("NOT endswith(lower(file_name), '.csv')", "'unsupported'"),
-        ("has_data IS NOT TRUE", "'empty'"),
-        (f"NOT arrays_overlap(header, {wanted})", "'unknown_columns'"),
-    ]
-    return assign(
-        named,
-        status=first_match(problems, "'ok'"),
-        n_columns="size(header)",
-        positions=f"transform({wanted}, name -> int(array_position(header, name)) - 1)",
-        n_absent_columns=f"size(array_except({wanted}, header))",
-        had_id="exists(header, name -> lower(name) = 'id')",
-    ).drop("header", "header_line", "has_data")
-
-
-def _fields(line: str) -> str:
-    return f"IF(field_separator = ';', {split_fields(line, ';')}, {split_fields(line, ',')})"
+
+    rows, set_aside = ingest_lines(_lines_of_files(spark, sorted(set(names) - set(parquet))))
+    for part in _ingest_parquet(spark, parquet):
+        rows, set_aside = rows.unionByName(part.rows), set_aside.unionByName(part.set_aside)
+    absent = _listed(spark, sorted(set(paths) - set(present)))
+    return Ingested(rows, set_aside.unionByName(_set_aside(absent, "absent")))
+
+
+def _with_layout(files: DataFrame, header_line: Column, has_data: Column) -> DataFrame:
+    """Add what a file's header tells: separator, status and where the clinical columns are (-1 if absent)."""
+    wanted = F.lit(list(EXAM_COLUMNS))
+    status = (
+        F.when(~F.lower("file_name").endswith(".csv"), "unsupported")
+        .when(~has_data, "empty")
+        .when(~F.arrays_overlap("header", wanted), "unknown_columns")
+        .otherwise("ok")
+    )
+    return (
+        files.withColumn("field_separator", F.when(header_line.contains(";"), ";").otherwise(","))
+        .withColumn("header", F.transform(_fields(header_line), unquote))
+        .withColumns(
+            {
+                "status": status,
+                "n_columns": F.size("header"),
+                "positions": F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1),
+                "n_absent_columns": F.size(F.array_except(wanted, "header")),
+                "had_id": F.exists("header", lambda name: F.lower(name) == "id"),
+            }
+        )
+        .drop("header")
+    )
+
+
+def _fields(line: Column) -> Column:
+    return F.when(F.col("field_separator") == ";", split_fields(line, ";")).otherwise(split_fields(line, ","))
 
 
 def _lines_of_files(spark: SparkSession, names: list[str]) -> DataFrame:
     """Like :func:`delivered_lines` for files on disk. They are read by line, so a huge one is split over tasks."""
     text = spark.read.text(_as_patterns([name for name in names if name.lower().endswith(".csv")]), lineSep="\n")
-    lines = select(
-        text,
-        file_id=_FILE_ID,
-        position="struct(_metadata.file_block_start, monotonically_increasing_id())",
-        line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+    value = F.col("value")
+    lines = text.select(
+        _file_id(),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
     ).where("line != ''")
-    headers = aggregate(lines, ["file_id"], opening="min(struct(position, line))", has_data="count(*) > 1")
-    files = _with_layout(assign(_listed(spark, names).join(headers, "file_id", "left"), header_line="opening.line"))
-    data = lines.join(files.where("status = 'ok'"), "file_id").where("position != opening.position").drop("position")
-    return data.unionByName(assign(files.where("status != 'ok'"), line="string(NULL)")).drop("opening")
+    openings = lines.groupBy("file_id").agg(
+        F.min("position").alias("start"), F.min_by("line", "position").alias("first_line"), F.count("*").alias("size")
+    )
+    files = _with_layout(
+        _listed(spark, names).join(openings, "file_id", "left"),
+        header_line=F.col("first_line"),
+        has_data=F.zeroifnull("size") > 1,
+    )
+    files = checkpointed(files.drop("first_line", "size"))
+
+    usable, unusable = files.where("status = 'ok'"), files.where("status != 'ok'")
+    layouts = F.broadcast(usable) if len(names) <= MAX_BROADCAST_FILES else usable
+    data = lines.join(layouts, "file_id").where("position != start")
+    return data.unionByName(unusable, allowMissingColumns=True).drop("position", "start")
 
 
 def _ingest_parquet(spark: SparkSession, names: list[str]) -> list[Ingested]:
@@ -138,15 +163,25 @@ def _ingest_parquet(spark: SparkSession, names: list[str]) -> list[Ingested]:
             raise
         middle = len(names) // 2
         return _ingest_parquet(spark, names[:middle]) + _ingest_parquet(spark, names[middle:])
-    cells = {column: column if column in table.columns else "double(NULL)" for column in EXAM_COLUMNS}
-    rows = coerce_numeric(select(table, file_id=_FILE_ID, **cells), EXAM_COLUMNS)
-    empty = _listed(spark, names).join(rows.selectExpr("file_id").distinct(), "file_id", "left_anti")
-    return [Ingested(rows, assign(empty, reason="'empty'", line="string(NULL)"))]
+    cells = [name if name in table.columns else number(None).alias(name) for name in EXAM_COLUMNS]
+    rows = coerce_numeric(table.select(_file_id(), *cells), EXAM_COLUMNS)
+    empty = _listed(spark, names).join(rows.select("file_id").distinct(), "file_id", "left_anti")
+    return [Ingested(rows, _set_aside(empty, "empty"))]
+
+
+def _file_id() -> Column:
+    """The id of the file that a row is read from. Spark gives its path as a URI, in which a plus is no space."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.xxhash64(path).alias("file_id")
 
 
 def _listed(spark: SparkSession, names: list[str]) -> DataFrame:
     listing = local_frame(spark, [(name,) for name in names], "file_name string")
-    return listing.selectExpr("xxhash64(file_name) AS file_id", "file_name")
+    return listing.select(F.xxhash64("file_name").alias("file_id"), "file_name")
+
+
+def _set_aside(files: DataFrame, reason: str) -> DataFrame:
+    return files.withColumns({"reason": F.lit(reason), "line": F.lit(None).cast("string")})
 
 
 def _as_patterns(paths: Sequence[str]) -> list[str]:

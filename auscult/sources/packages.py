@@ -1,18 +1,21 @@
 """The model registry: a folder with the tables ``model_packages`` and ``model_trees``."""
 
+import logging
 from datetime import UTC, datetime
 
 import numpy as np
 from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.errors import MissingInputError
-from auscult.functions.sql import one_of
 from auscult.models.package import DEFAULT_BANDS, DEFAULT_THRESHOLD, Calibrator, ModelPackage, RiskBand
 from auscult.models.trees import SymmetricTree, TreeEnsemble
-from auscult.operators.frames import collect_summary, local_frame
+from auscult.operators.summaries import collect_summary, local_frame
 from auscult.sources.storage import exists
 from auscult.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # Loaded models travel to every executor, so their size is checked against these bounds.
 MAX_PACKAGES = 1000
 MAX_TREES = 50_000
@@ -55,6 +58,7 @@ def save_package(spark: SparkSession, package: ModelPackage, model_dir: str) ->
     row = (*header, *package.calibrator, package.threshold, package.bands)
     for name, rows, schema in (("model_trees", trees, TREE_SCHEMA), ("model_packages", [row], PACKAGE_SCHEMA)):
         local_frame(spark, rows, schema).coalesce(1).write.parquet(f"{model_dir}/{name}.parquet", mode="append")
+    logger.info("Saved model %d with %d trees in %s", package.model_id, len(trees), model_dir)
     return package
 
 
@@ -63,11 +67,11 @@ def _highest_ids(spark: SparkSession, model_dir: str) -> tuple[int, int]:
     if not exists(spark, path):
         return 0, 0
     trees = spark.read.schema(TREE_SCHEMA).parquet(path)
-    return tuple(trees.selectExpr("coalesce(max(model_id), 0)", "coalesce(max(tree_id), 0)").first())
+    return tuple(trees.agg(F.max("model_id"), F.max("tree_id")).fillna(0).first())
 
 
 def _package_rows(spark: SparkSession, model_dir: str) -> list[Row]:
-    packages = read_table(spark, model_dir, "model_packages").selectExpr("*", "unix_micros(created_at) AS age_order")
+    packages = read_table(spark, model_dir, "model_packages").withColumn("age_order", F.unix_micros("created_at"))
     rows = collect_summary(packages, MAX_PACKAGES)
     if not rows:
         raise MissingInputError(f"There is no saved model package in {model_dir}")
@@ -75,7 +79,7 @@ def _package_rows(spark: SparkSession, model_dir: str) -> list[Row]:
 
 
 def _with_trees(spark: SparkSession, model_dir: str, rows: list[Row]) -> list[ModelPackage]:
-    wanted = one_of("model_id", [row.model_id for row in rows])
+    wanted = F.col("model_id").isin([row.model_id for row in rows])
     trees = collect_summary(read_table(spark, model_dir, "model_trees").where(wanted), MAX_TREES)
     trees.sort(key=lambda tree: (tree.tree_no, tree.tree_id))
     return [_package(row, [tree for tree in trees if tree.model_id == row.model_id]) for row in rows]

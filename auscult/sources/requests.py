@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import FEATURES, REQUEST_DEFAULTS
+from auscult.functions.columns import evaluated_once, how_many, is_missing
 from auscult.functions.parsing import decimal_number, is_json_object, json_envelope
-from auscult.functions.sql import how_many, is_missing
-from auscult.operators.frames import assign, select
 from auscult.operators.imputation import fill_gaps
 from auscult.sources.tables import read_table
 
@@ -19,22 +19,20 @@ REQUEST_SCHEMA = (
 def read_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, however often it was delivered."""
     columns = ("request_id", "model_id", "payload")
-    return read_table(spark, data_dir, "score_requests", columns).selectExpr(*columns).distinct()
+    return read_table(spark, data_dir, "score_requests", columns).select(*columns).distinct()
 
 
 def parse_payloads(requests: DataFrame) -> DataFrame:
-    """Add ``readable``, which says whether the payload is a JSON object, and the numbers it gives.
-
-    The envelope passes through a generator so that later filters reuse it instead of parsing again.
-    """
-    return select(
-        assign(requests, envelope=f"explode(array({json_envelope('payload', FEATURES)}))"),
-        *requests.columns,
-        readable=is_json_object("envelope", "payload"),
-        **{feature: decimal_number(f"envelope.body.{feature}") for feature in FEATURES},
+    """Add ``readable``, which says whether the payload is a JSON object, and the numbers it gives."""
+    payload = F.col("payload")
+    return (
+        requests.withColumn("envelope", evaluated_once(json_envelope(payload, FEATURES)))
+        .withColumn("readable", is_json_object(F.col("envelope"), payload))
+        .withColumns({feature: decimal_number(F.col(f"envelope.body.{feature}")) for feature in FEATURES})
+        .drop("envelope")
     )
 
 
 def with_defaults(parsed: DataFrame, defaults: Mapping[str, float] = REQUEST_DEFAULTS) -> DataFrame:
     """Give missing features their default, and count them in ``n_defaulted``."""
-    return fill_gaps(assign(parsed, n_defaulted=how_many(map(is_missing, defaults))), defaults)
+    return fill_gaps(parsed.withColumn("n_defaulted", how_many(map(is_missing, defaults))), defaults)

@@ -1,6 +1,7 @@
 """Writers for tables and reports. Each replaces what an earlier run wrote to the same path."""
 
 import json
+import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
@@ -8,25 +9,28 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from auscult.sources.storage import read_text, write_text
 
+logger = logging.getLogger(__name__)
+
 
 def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table and return it as stored, so that later steps read it instead of recomputing it."""
-    _writer(frame).parquet(path, mode="overwrite", partitionBy=partition_by)
+    _writer(frame, path).parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 CSV files, each with a header."""
-    _writer(frame).csv(path, mode="overwrite", header=True, encoding="UTF-8", escape='"')
+    _writer(frame, path).csv(path, mode="overwrite", header=True, encoding="UTF-8", escape='"')
 
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write a folder of JSON Lines files. Nulls are spelled out."""
-    _writer(frame).json(path, mode="overwrite", ignoreNullFields=False)
+    _writer(frame, path).json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def write_report(spark: SparkSession, path: str, report: Mapping) -> None:
     """Write a small nested report as one JSON document, stamped with its creation time."""
+    logger.info("Writing %s", path)
     document = {"created_at": datetime.now(UTC).isoformat(), **report}
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
 
@@ -36,6 +40,7 @@ def read_report(spark: SparkSession, path: str) -> dict:
     return json.loads(read_text(spark, path))
 
 
-def _writer(frame: DataFrame) -> DataFrameWriter:
+def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
     """A summary that is already at hand goes into one file instead of one per core."""
+    logger.info("Writing %s", path)
     return (frame.coalesce(1) if frame.isLocal() else frame).write

@@ -4,10 +4,11 @@ import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import EXAM_COLUMNS, FEATURES, LABEL_COLUMNS, MEASURES
 from auscult.errors import InvalidInputError, MissingInputError
-from auscult.functions.sql import all_of, is_finite, within
+from auscult.functions.columns import all_of, is_finite
 from auscult.session import keep_generated_code_fast
 from auscult.sources.storage import exists
 
@@ -83,7 +84,7 @@ def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded patient records, before gaps are filled and features built."""
     columns = ("patient_id", *MEASURES, *LABEL_COLUMNS)
-    return read_table(spark, data_dir, "cohort", columns).selectExpr(*columns)
+    return read_table(spark, data_dir, "cohort", columns).select(*columns)
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +121,5 @@ def read_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judgeable(frame: DataFrame, score: str, label: str) -> DataFrame:
     """The rows with a probability and a known outcome, these two renamed ``score`` and ``label``."""
-    usable = frame.where(f"{within(score, 0.0, 1.0)} AND {label} IN (0, 1)")
+    usable = frame.where(F.col(score).between(0.0, 1.0) & F.col(label).isin(0, 1))
     return usable.withColumnsRenamed({score: "score", label: "label"})

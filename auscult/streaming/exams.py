@@ -1,11 +1,14 @@
 """Loading and deduplicating exams as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auscult.clinical import EXAM_COLUMNS
+from auscult.functions.columns import aliased
 from auscult.operators.cleaning import nan_as_null
-from auscult.operators.frames import aggregate, collect_summary, concurrently, select
+from auscult.operators.execution import concurrently
+from auscult.operators.summaries import collect_summary
 from auscult.sources.exam_files import DELIVERY_SCHEMA, Ingested, delivered_lines, ingest_files, ingest_lines
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import EXAM_SCHEMA
@@ -25,7 +28,7 @@ def start_file_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -> St
         if paths := [row.path for row in collect_summary(arrivals, feed.files_per_batch)]:
             _append(ingest_files(arrivals.sparkSession, paths), output_dir, batch_id)
 
-    return feed.start(feed.read(spark, _LISTING_SCHEMA, "binaryFile").selectExpr("path"), store, output_dir)
+    return feed.start(feed.read(spark, _LISTING_SCHEMA, "binaryFile").select("path"), store, output_dir)
 
 
 def start_delivery_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
@@ -41,19 +44,19 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """Replay the stored files through :func:`start_delivery_ingestion` and summarise what each one brought."""
     folder = output_folder(spark, output_dir, "file-stream")
     start_delivery_ingestion(spark, replay(spark, "exam_files", data_dir, folder), folder).awaitTermination()
-    raw = read_appended(spark, f"{folder}/raw_exams")
-    return aggregate(raw, ["file_id"], n_rows="count(*)", n_with_pressure="count(ap_hi)", mean_ap_hi="avg(ap_hi)")
+    figures = {"n_rows": F.count("*"), "n_with_pressure": F.count("ap_hi"), "mean_ap_hi": F.avg("ap_hi")}
+    return read_appended(spark, f"{folder}/raw_exams").groupBy("file_id").agg(*aliased(figures))
 
 
 def start_exam_deduplication(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep one row per distinct exam record, with its smallest id and number of copies so far."""
-    exams = select(nan_as_null(feed.read(spark, EXAM_SCHEMA), EXAM_COLUMNS), "id", *EXAM_COLUMNS, n_copies="1L")
+    exams = nan_as_null(feed.read(spark, EXAM_SCHEMA), EXAM_COLUMNS).selectExpr("id", *EXAM_COLUMNS, "1L AS n_copies")
     return feed.start(exams, _distinct_exams_table(output_dir).merge_batch, output_dir)
 
 
 def read_distinct_exams(spark: SparkSession, output_dir: str) -> DataFrame:
     """The distinct exam records seen so far."""
-    return _distinct_exams_table(output_dir).read(spark).selectExpr("id", "n_copies", *EXAM_COLUMNS)
+    return _distinct_exams_table(output_dir).read(spark).select("id", "n_copies", *EXAM_COLUMNS)
 
 
 def stream_dedup_exams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,4 +75,4 @@ def _append(ingested: Ingested, output_dir: str, batch_id: int) -> None:
 
 
 def _distinct_exams_table(output_dir: str) -> MergedTable:
-    return MergedTable(f"{output_dir}/distinct_exams", EXAM_COLUMNS, {"id": "min(id)", "n_copies": "sum(n_copies)"})
+    return MergedTable(f"{output_dir}/distinct_exams", EXAM_COLUMNS, {"id": F.min, "n_copies": F.sum})

@@ -1,33 +1,35 @@
 """Running totals on the quality of incoming exams and on the fairness of the model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auscult.clinical import DECISION_THRESHOLD
-from auscult.functions.classification import confusion_counts, rates, squared_error
+from auscult.clinical import DECISION_THRESHOLD, PRESSURES
+from auscult.functions.classification import CONFUSION_CELLS, confusion_counts, rates, squared_error
+from auscult.functions.columns import aliased
 from auscult.functions.groups import standard_label
-from auscult.operators.cleaning import is_implausible, is_incomplete, is_late
-from auscult.operators.frames import aggregate, assign, select
+from auscult.operators.validation import is_implausible, is_incomplete, is_late
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import EXAM_SCHEMA, PREDICTION_SCHEMA, judgeable, read_features
 from auscult.streaming.feeds import Feed, replay
 from auscult.streaming.tables import MergedTable
 
-QUALITY_FLAGS = {
-    "n_exams": "true",
-    "n_incomplete": is_incomplete(),
-    "n_bad_pressure": f"{is_implausible(['systolic_bp', 'diastolic_bp'])} OR ap_hi < ap_lo",
-    "n_bad_body": is_implausible(["height", "weight"]),
-    "n_late": is_late(),
-}
+QUALITY_COUNTS = ("n_exams", "n_incomplete", "n_bad_pressure", "n_bad_body", "n_late")
 
 
 def start_quality_monitor(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Count gaps, impossible values and late arrivals by day of examination. Late rows correct past days."""
-    flagged = select(
-        feed.read(spark, EXAM_SCHEMA),
-        exam_date=_utc_date("coalesce(examined_at, received_at)"),
-        **{name: f"IF({flag}, 1L, 0L)" for name, flag in QUALITY_FLAGS.items()},
+    exams = feed.read(spark, EXAM_SCHEMA)
+    flags = {
+        "n_exams": F.lit(True),
+        "n_incomplete": is_incomplete(exams),
+        "n_bad_pressure": is_implausible(PRESSURES) | (F.col("ap_hi") < F.col("ap_lo")),
+        "n_bad_body": is_implausible(["height", "weight"]),
+        "n_late": is_late(),
+    }
+    flagged = exams.select(
+        _utc_date(F.coalesce("examined_at", "received_at")).alias("exam_date"),
+        *[F.zeroifnull(flag.cast("bigint")).alias(name) for name, flag in flags.items()],
     )
     return feed.start(flagged, _daily_table(output_dir).merge_batch, output_dir)
 
@@ -51,26 +53,23 @@ def start_fairness_monitor(
 
     That table is first narrowed to the batch's patients, so a small batch does not shuffle all of it.
     """
+    week_start = F.trunc(_utc_date(F.col("scored_at")), "week").alias("week_start")
+    sex = F.coalesce(standard_label("sex"), F.lit("Unknown")).alias("sex")
+    tallies = aliased(confusion_counts(threshold) | {"squared_error": F.sum(squared_error())})
 
     def store(outcomes: DataFrame, batch_id: int) -> None:
-        patients = read_features(outcomes.sparkSession, data_dir).selectExpr("patient_id", "sex")
-        members = assign(
-            outcomes.join(patients.join(outcomes, "patient_id", "left_semi"), "patient_id", "left"),
-            week_start=f"trunc({_utc_date('scored_at')}, 'week')",
-            sex=f"coalesce({standard_label('sex')}, 'Unknown')",
-        )
-        tallies = aggregate(members, table.keys, **confusion_counts(threshold), squared_error=f"sum({squared_error()})")
-        table.merge_batch(tallies, batch_id)
-
-    table = _weekly_table(output_dir)
+        patients = read_features(outcomes.sparkSession, data_dir).select("patient_id", "sex")
+        members = outcomes.join(patients.join(outcomes, "patient_id", "left_semi"), "patient_id", "left")
+        _weekly_table(output_dir).merge_batch(members.groupBy(week_start, sex).agg(*tallies), batch_id)
+
     arriving = feed.read(spark, PREDICTION_SCHEMA).where("scored_at IS NOT NULL")
     return feed.start(judgeable(arriving, "risk_score", "actual_disease"), store, output_dir)
 
 
 def read_weekly_fairness(spark: SparkSession, output_dir: str) -> DataFrame:
     """Confusion counts, miss rate, false alarm rate and Brier score of every week and sex so far."""
-    tallies = _weekly_table(output_dir).read(spark)
-    return assign(tallies, **rates("fnr", "fpr"), brier="squared_error / (tp + fp + tn + fn)").drop("squared_error")
+    figures = rates("fnr", "fpr") | {"brier": F.expr("squared_error / (tp + fp + tn + fn)")}
+    return _weekly_table(output_dir).read(spark).withColumns(figures).drop("squared_error")
 
 
 def stream_fairness_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,15 +79,15 @@ def stream_fairness_monitor(spark: SparkSession, data_dir: str, output_dir: str
     return read_weekly_fairness(spark, folder)
 
 
-def _utc_date(timestamp: str) -> str:
+def _utc_date(timestamp: Column) -> Column:
     """The date in UTC, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
 
 
 def _daily_table(output_dir: str) -> MergedTable:
-    return MergedTable(f"{output_dir}/daily_quality", ["exam_date"], {name: f"sum({name})" for name in QUALITY_FLAGS})
+    return MergedTable(f"{output_dir}/daily_quality", ["exam_date"], dict.fromkeys(QUALITY_COUNTS, F.sum))
 
 
 def _weekly_table(output_dir: str) -> MergedTable:
-    sums = {name: f"sum({name})" for name in ("tp", "fp", "tn", "fn", "squared_error")}
+    sums = dict.fromkeys([*CONFUSION_CELLS, "squared_error"], F.sum)
     return MergedTable(f"{output_dir}/weekly_fairness", ["week_start", "sex"], sums)

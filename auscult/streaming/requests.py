@@ -1,9 +1,10 @@
 """Scoring requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auscult.operators.frames import cached, select
+from auscult.operators.execution import cached
 from auscult.operators.scoring import answer_requests
 from auscult.sources.packages import load_packages
 from auscult.sources.requests import REQUEST_SCHEMA, parse_payloads
@@ -25,11 +26,11 @@ def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, outpu
 
     def store(requests: DataFrame, batch_id: int) -> None:
         with cached(answer_requests(parse_payloads(requests), packages)) as answers:
-            append_batch(answers.where("status = 'ok'").selectExpr(*ANSWER_COLUMNS), f"{output_dir}/answers", batch_id)
+            append_batch(answers.where("status = 'ok'").select(*ANSWER_COLUMNS), f"{output_dir}/answers", batch_id)
             refused = answers.where("status != 'ok'").selectExpr(*REFUSAL_COLUMNS)
             append_batch(refused, f"{output_dir}/set_aside", batch_id)
 
-    arriving = feed.read(spark, REQUEST_SCHEMA).selectExpr("request_id", "model_id", "payload")
+    arriving = feed.read(spark, REQUEST_SCHEMA).select("request_id", "model_id", "payload")
     return feed.start(arriving.dropDuplicates(["request_id"]), store, output_dir)
 
 
@@ -47,14 +48,13 @@ def start_latest_risk(spark: SparkSession, feed: Feed, model_dir: str, output_di
     """Keep each patient's risk from their latest answerable request. A late, older request changes nothing."""
     requests = parse_payloads(feed.read(spark, REQUEST_SCHEMA).where("patient_id IS NOT NULL")).drop("payload")
     answers = answer_requests(requests, load_packages(spark, model_dir)).where("status = 'ok'")
-    updates = select(answers, "patient_id", latest=f"struct(requested_at, {', '.join(ANSWER_COLUMNS)})")
+    updates = answers.select("patient_id", F.struct("requested_at", *ANSWER_COLUMNS).alias("latest"))
     return feed.start(updates, _latest_risk_table(output_dir).merge_batch, output_dir)
 
 
 def read_latest_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each patient's current risk, and the request it stems from."""
-    table = _latest_risk_table(output_dir).read(spark)
-    return table.selectExpr("patient_id", *[f"latest.{column}" for column in ANSWER_COLUMNS])
+    return _latest_risk_table(output_dir).read(spark).select("patient_id", "latest.*").drop("requested_at")
 
 
 def stream_latest_risk_upsert(
@@ -68,4 +68,4 @@ def stream_latest_risk_upsert(
 
 
 def _latest_risk_table(output_dir: str) -> MergedTable:
-    return MergedTable(f"{output_dir}/latest_risk", ["patient_id"], {"latest": "max(latest)"})
+    return MergedTable(f"{output_dir}/latest_risk", ["patient_id"], {"latest": F.max})

@@ -1,12 +1,11 @@
 """Parquet tables that a stream can write exactly once: every batch has its own folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from auscult.errors import MissingInputError
-from auscult.operators.frames import aggregate
 from auscult.sources.storage import child_names, is_complete, size_in_bytes
 
 # Changes are folded into a new snapshot once they reach this share of its size, or this number.
@@ -36,7 +35,7 @@ class MergedTable:
 
     path: str
     keys: Sequence[str]
-    merge: Mapping[str, str]
+    merge: Mapping[str, Callable[[str], Column]]
 
     def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and update known ones. A batch that is already stored is ignored."""
@@ -47,7 +46,7 @@ class MergedTable:
         if current and not self._needs_snapshot(spark, current):
             self._fold(rows).write.parquet(f"{number}-changes", mode="overwrite")
             return
-        merged = rows.selectExpr(*self.keys, *self.merge)
+        merged = rows.select(*self.keys, *self.merge)
         if current:
             merged = merged.unionByName(spark.read.schema(self._fold(rows).schema).parquet(*current))
         self._fold(merged).write.parquet(f"{number}-snapshot", mode="overwrite")
@@ -61,7 +60,7 @@ class MergedTable:
         return self._fold(stored) if len(current) > 1 else stored
 
     def _fold(self, rows: DataFrame) -> DataFrame:
-        return aggregate(rows, self.keys, **self.merge)
+        return rows.groupBy(*self.keys).agg(*[combine(name).alias(name) for name, combine in self.merge.items()])
 
     def _current_folders(self, spark: SparkSession) -> list[str]:
         """The latest complete snapshot and the complete change sets after it."""

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from auscult.operators import association, blocks
+from auscult.operators import blocks, redundancy
 from auscult.operators.blocks import Blocks
 from tests.comparing import to_pandas
 
@@ -29,7 +29,7 @@ def test_every_copy_holds_all_rows(spark):
 def test_triangular_factors_are_merged_in_steps(spark, monkeypatch):
     def factors(n_tasks):
         frame = spark.range(0, 500, 1, n_tasks).selectExpr("sin(id) AS a", "sin(id) + cos(id) AS b", "id AS c")
-        return to_pandas(association.variance_inflation(frame.where("c > 60"), frame.columns), "feature")
+        return to_pandas(redundancy.variance_inflation(frame.where("c > 60"), frame.columns), "feature")
 
-    monkeypatch.setattr(association, "FACTORS_PER_TASK", 3)
+    monkeypatch.setattr(redundancy, "FACTORS_PER_TASK", 3)
     np.testing.assert_allclose(factors(20), factors(1), rtol=1e-10)

@@ -10,7 +10,7 @@ from auscult.catalog import equivalent_sql
 from auscult.clinical import DECISION_THRESHOLD
 from auscult.operators import bootstrap
 from auscult.operators.curves import score_distribution
-from auscult.operators.frames import local_frame
+from auscult.operators.summaries import local_frame
 from auscult.plans.audit.discrimination import bootstrap_intervals, bootstrap_replicates
 from auscult.plans.scoring.evaluation import evaluate_saved_model
 from auscult.plans.scoring.profiles import build_risk_profiles

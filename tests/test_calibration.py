@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from auscult.operators import calibration
-from auscult.operators.frames import local_frame
+from auscult.operators.summaries import local_frame
 from auscult.plans.audit.calibration import fit_beta_calibrator, fit_isotonic_calibrator, select_calibration
 from tests import brute_force
 from tests.comparing import to_pandas

@@ -7,8 +7,8 @@ import pytest
 
 from auscult.operators.curves import best_threshold, bounded_auc, ranking_quality, score_distribution
 from auscult.operators.distribution import Distribution
-from auscult.operators.frames import local_frame
 from auscult.operators.strata import StrataSettings, fit_strata
+from auscult.operators.summaries import local_frame
 from tests import brute_force
 from tests.comparing import to_pandas
 

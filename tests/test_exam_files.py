@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from auscult.errors import MissingInputError
-from auscult.operators.frames import local_frame
+from auscult.operators.summaries import local_frame
 from auscult.plans.preparation.ingestion import audit_exam_files, ingest_exam_files, ingest_exam_folder
 from auscult.sources.exam_files import audit_lines, delivered_lines, ingest_lines
 from tests.brute_force import exam_file_rows

@@ -8,18 +8,23 @@ import pytest
 
 from auscult.functions import distributions, groups
 from auscult.functions.bins import Grid
+from auscult.functions.columns import column, rows_of
 from auscult.functions.parsing import decimal_number
-from auscult.functions.sql import literal
-from auscult.operators.frames import local_frame
+from auscult.operators.summaries import local_frame
 
 
 def evaluate(spark, expression, values, kind="double"):
-    return [row[0] for row in local_frame(spark, zip(values), f"x {kind}").selectExpr(expression).collect()]
+    return [row[0] for row in local_frame(spark, zip(values), f"x {kind}").select(expression).collect()]
 
 
-def test_literals_survive_the_round_trip(spark):
+def test_constants_survive_the_round_trip(spark):
     values = ["it's \\ ${spark.app.name} ≥", "", 0.1, -1e-300, math.inf, -math.inf, -7, 2**62, True, None]
-    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+    assert list(spark.range(1).select(rows_of([{repr(value): value for value in values}])).first()) == values
+
+
+def test_columns_are_found_by_their_exact_name(spark):
+    names = ["a.b", "with space", "back`tick"]
+    assert spark.range(1).selectExpr("1", "2", "3").toDF(*names).select(*map(column, names)).first() == (1, 2, 3)
 
 
 def test_bins_close_on_the_stated_side(spark):
@@ -37,7 +42,7 @@ def test_pressure_category_takes_the_first_match(spark):
         (-math.inf, 70.0): "Stage 2",
         (140.0, 90.0): "Stage 2",
     }
-    found = local_frame(spark, readings, "s double, d double").selectExpr(groups.pressure_category("s", "d"))
+    found = local_frame(spark, readings, "s double, d double").select(groups.pressure_category("s", "d"))
     assert [row[0] for row in found.collect()] == list(readings.values())
 
 
@@ -56,7 +61,8 @@ def test_nearest_grid_point_is_the_lower_one_on_a_tie():
 def test_only_decimal_numbers_are_numbers(spark):
     numbers = {" 12 ": 12.0, "-.5": -0.5, "+3.": 3.0, "1e2": 100.0, "007": 7.0}
     others = ["", " ", ".", "NaN", "inf", "0x1p3", "12f", "27,5", "1 2", "\t1", "1\n", "1e", None]
-    assert evaluate(spark, decimal_number("x"), [*numbers, *others], "string") == [*numbers.values(), *[None] * 13]
+    found = evaluate(spark, decimal_number(column("x")), [*numbers, *others], "string")
+    assert found == [*numbers.values(), *[None] * len(others)]
 
 
 def test_normal_quantile_matches_the_standard_library():

@@ -8,8 +8,8 @@ import pyarrow as pa
 
 from auscult.catalog import equivalent_sql
 from auscult.clinical import CLINICAL_RANGES, FEATURES, LABEL_COLUMNS, MEASURES, SCORES, STANDARD_LABELS
-from auscult.operators.frames import local_frame
 from auscult.operators.imputation import ChainedImputer, fit_chained_imputer
+from auscult.operators.summaries import local_frame
 from auscult.plans.preparation import features
 from auscult.plans.preparation.cleaning import clean_exam_records, impute_chained
 from auscult.plans.preparation.tables import build_processed_table, prepare_feature_table, prepare_zone_file

@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from auscult.functions.columns import by_name
 from auscult.operators import quantiles
-from auscult.operators.frames import named, select
 from auscult.operators.histograms import value_profiles
 from auscult.operators.information import binned_information
 from auscult.operators.scaling import fit_scaler
@@ -37,7 +38,7 @@ def frame(spark, columns):
 @pytest.mark.parametrize("max_listed", [quantiles.MAX_LISTED_VALUES, 0])
 def test_every_rank_holds_its_sorted_value(frame, columns, monkeypatch, max_listed):
     monkeypatch.setattr(quantiles, "MAX_LISTED_VALUES", max_listed)
-    found = quantiles.order_statistics(frame, named(columns), lambda _, size: range(0, size, 37))
+    found = quantiles.order_statistics(frame, by_name(columns), lambda _, size: range(0, size, 37))
     assert set(columns) - set(found) == {"unseen"}
     for name, statistics in found.items():
         ordered = np.sort(columns[name][np.isfinite(columns[name])])
@@ -46,7 +47,7 @@ def test_every_rank_holds_its_sorted_value(frame, columns, monkeypatch, max_list
 
 
 def test_quantiles_are_interpolated_linearly(frame, columns):
-    for name, found in quantiles.exact_quantiles(frame, named(columns), quantiles.even_levels(37)).items():
+    for name, found in quantiles.exact_quantiles(frame, by_name(columns), quantiles.even_levels(37)).items():
         expected = np.quantile(columns[name][np.isfinite(columns[name])], np.arange(38) / 37)
         np.testing.assert_allclose(found, expected, rtol=1e-12, err_msg=name)
 
@@ -61,8 +62,8 @@ def test_quartiles_after_filling_need_no_filled_table(spark, gap_share):
 
 
 def test_few_values_are_told_from_many_exactly(spark):
-    counts = {f"n{size}": f"1 + (id % {size}) * 1e-12" for size in (1, 15, 16, 20, 21)}
-    frame = select(spark.range(1680), ward="'all'", label="id % 2", **counts)
+    counts = {f"n{size}": 1 + F.col("id") % size * 1e-12 for size in (1, 15, 16, 20, 21)}
+    frame = spark.range(1680).withColumns({"ward": F.lit("all"), "label": F.col("id") % 2, **counts})
     kinds = to_pandas(value_profiles(frame, list(counts), "ward")).groupby("feature").kind.agg(["first", "size"])
     assert kinds.loc[["n1", "n15", "n16"]].to_numpy().tolist() == [["value", 1], ["value", 15], ["bin", 10]]
     n_bins = to_pandas(binned_information(frame, list(counts), "label"), "feature").n_bins

@@ -7,8 +7,8 @@ import pytest
 
 from auscult.clinical import CHOLESTEROL_MG_DL, GLUCOSE_MG_DL, MEASURES, SCORES
 from auscult.operators.encoding import LabelEncoder, fit_label_table
-from auscult.operators.frames import local_frame
 from auscult.operators.scaling import fit_scaler
+from auscult.operators.summaries import local_frame
 from auscult.plans.preparation.features import metabolic_score
 from auscult.plans.preparation.scaling import load_scaler, scale_by_skew, scale_quantile_normal
 from auscult.sources.storage import checkpointed

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from auscult.errors import MissingInputError
-from auscult.operators.frames import local_frame
+from auscult.operators.summaries import local_frame
 from auscult.plans.preparation.ingestion import normalize_requests
 from auscult.plans.scoring.profiles import build_risk_profiles, export_decoded_profiles
 from auscult.plans.scoring.requests import score_record, score_request_batch

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from auscult.errors import AuscultError, InvalidInputError, MissingInputError, SizeLimitError
-from auscult.operators.frames import collect_summary
+from auscult.operators.summaries import collect_summary
 from auscult.plans.preparation.ingestion import convert_raw_file
 from auscult.sources.storage import CHECKPOINT_SETTING, output_folder, shared_folder
 from auscult.sources.tables import read_file, read_zone

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 
 from auscult.clinical import EXAM_COLUMNS, FEATURES, MAIN_MEASURES, RISK_FACTORS, SCORES, STANDARD_LABELS
-from auscult.operators import association
-from auscult.operators.frames import local_frame
+from auscult.functions.columns import by_name
+from auscult.operators import association, redundancy
 from auscult.operators.information import neighbour_counts
+from auscult.operators.summaries import local_frame
 from auscult.plans.exploration import associations
 from auscult.plans.exploration.distributions import density_curves
 from auscult.plans.preparation.quality import approx_column_profile
@@ -58,7 +59,7 @@ def test_chi_square_test(spark, data_dir, table):
 def test_chi_square_needs_two_labels_on_both_sides(spark):
     labels = [("x", "x", None, 1), ("x", "y", None, 1), ("x", None, None, 0)]
     rows = local_frame(spark, labels, "a string, b string, c string, y int")
-    tests = association.chi_square_tests(rows, {column: column for column in "abc"}, "y")
+    tests = association.chi_square_tests(rows, by_name("abc"), rows.y)
     assert sorted(map(tuple, tests.collect())) == [(name, n, *[None] * 5) for name, n in zip("abc", (3, 2, 0))]
 
 
@@ -73,7 +74,7 @@ def test_exactly_collinear_columns_have_no_inflation_factor(spark):
     a, b, c = np.random.default_rng(3).normal(size=(3, 50))
     schema = "a double, b double, mix double, c double, zero double"
     frame = local_frame(spark, zip(a, b * 1e6, a + b, c, 0 * c), schema)
-    factors = to_pandas(association.variance_inflation(frame, frame.columns), "feature").vif
+    factors = to_pandas(redundancy.variance_inflation(frame, frame.columns), "feature").vif
     assert factors.dropna().to_dict() == {"c": pytest.approx(inflation(pd.DataFrame({"a": a, "b": b, "c": c}), "c"))}
 
 

@@ -7,8 +7,9 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from auscult.operators.frames import local_frame
+from auscult.operators.summaries import local_frame
 from auscult.sources.requests import REQUEST_SCHEMA
 from auscult.sources.tables import EXAM_SCHEMA, PREDICTION_SCHEMA
 from auscult.streaming import exams, monitors, requests
@@ -118,7 +119,7 @@ def test_files_are_loaded_once_as_they_land(spark, landing, output):
 
 
 def test_merged_table_ignores_repeated_and_redoes_unfinished_batches(spark, tmp_path):
-    table = MergedTable(str(tmp_path), ["key"], {"n": "sum(n)"})
+    table = MergedTable(str(tmp_path), ["key"], {"n": F.sum})
     for batch_id in (0, 1, 1, 2, 0, 3):
         table.merge_batch(local_frame(spark, [("all", 1), (f"batch {batch_id}", 1)], "key string, n long"), batch_id)
     assert dict(table.read(spark).collect()) == {"all": 4, **{f"batch {number}": 1 for number in range(4)}}
