@@ -9,27 +9,29 @@ from pathlib import Path
 
 from auscult import plans, streaming
 
+_JOBS: dict[str, Callable] = {}
+
+
+def job[Function: Callable](function: Function) -> Function:
+    """List a function, whose first parameter is the session, as a job under its own name."""
+    _JOBS[function.__name__] = function
+    return function
+
 
 def jobs() -> dict[str, Callable]:
-    """Every public function that takes a session and then a folder of tables, a model registry or a feed, by name."""
-    found = {}
+    """All batch and streaming jobs by name."""
     for package in (plans, streaming):
-        for module_info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(module_info.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = tuple(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and leading in (("spark", "data_dir"), ("spark", "model_dir"), ("spark", "feed")):
-                    found[name] = function
-    return found
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(_JOBS)
 
 
-def equivalent_sql(job: Callable) -> str | None:
+def equivalent_sql(function: Callable) -> str | None:
     """The DuckDB SQL stored beside a job, over views named like the tables; None if SQL cannot state it.
 
     The shared views in ``plans/views`` that it builds on are included, so the statement stands alone.
     """
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     if not path.exists():
         return None
     statement = path.read_text(encoding="utf-8")

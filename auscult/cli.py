@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from auscult.catalog import jobs
-from auscult.errors import AuscultError
+from auscult.errors import AuscultError, InvalidInputError
 from auscult.session import build_session
-from auscult.sources.sinks import write_parquet
+from auscult.sources.storage import exists
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -25,7 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("auscult").setLevel(logging.WARNING if options["quiet"] else logging.INFO)
     job = jobs()[options["job"]]
     try:
-        _deliver(job(build_session(options["master"]), **_arguments(job, options)), options["result"])
+        spark = build_session(options["master"])
+        if options["result"] and exists(spark, options["result"]):
+            raise InvalidInputError(f"{options['result']} already exists")
+        _deliver(job(spark, **_arguments(job, options)), options["result"])
     except AuscultError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -42,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         command.add_argument("--master", help="Spark master; by default that of spark-submit, else local[*]")
-        command.add_argument("--result", help="write the returned table here as Parquet instead of showing its top")
+        command.add_argument("--result", help="a new folder for the whole result; by default its top is shown")
         command.add_argument("--quiet", action="store_true", help="log warnings and errors only")
     return parser
 
@@ -95,6 +98,6 @@ def _deliver(result: DataFrame | StreamingQuery | dict, path: str | None) -> Non
     elif not isinstance(result, DataFrame):
         print(json.dumps(result, indent=2, ensure_ascii=False))
     elif path:
-        write_parquet(result, path)
+        result.write.parquet(path, mode="errorifexists")
     else:
         result.show(truncate=40)

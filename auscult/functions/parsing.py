@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DECIMAL_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -15,7 +15,12 @@ def decimal_number(text: Column) -> Column:
 
     A plain cast would also accept ``NaN``, ``0x1p3`` and ``12f``. A huge exponent gives infinity.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_DECIMAL_NUMBER}\z"), text.try_cast("double"))
+
+
+def decimal_field(field: Column) -> Column:
+    """Like :func:`decimal_number` for a field that may stand in double quotes."""
+    return F.when(field.rlike(rf'\A("?){_DECIMAL_NUMBER}\1\z'), F.btrim(field, F.lit('"')).try_cast("double"))
 
 
 def split_fields(line: Column, separator: str) -> Column:

@@ -5,53 +5,56 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from auscult.clinical import DAYS_PER_YEAR
-from auscult.functions.columns import first_match
+from auscult.functions.columns import finite, first_match
 
 ANY_POSITIVE = (math.ulp(0.0), sys.float_info.max)
 
 
 @dataclass(frozen=True)
 class Rescale:
-    """Readings in an inclusive range are taken to be off by a power of ten."""
+    """Readings in an inclusive range are taken to need their decimal point moved to the right by ``places``."""
 
     low: float
     high: float
-    times: float = 1.0
-    over: float = 1.0
+    places: int
+
+    def apply(self, reading: Column) -> Column:
+        """Dividing by ten, unlike multiplying by a tenth, gives the closest double."""
+        return reading * 10**self.places if self.places > 0 else reading / 10**-self.places
 
 
 @dataclass(frozen=True)
 class UnitRepair:
-    """How a raw column, counted ``per_unit``, becomes a measure: rescaled, kept as it is, or given up as null."""
+    """How a raw column becomes a measure: rescaled, kept as it is, or given up as null.
+
+    ``per_unit`` is the number of raw units in one unit of the measure, if the two differ.
+    """
 
     source: str
     rescales: tuple[Rescale, ...] = ()
     kept: tuple[float, float] = ANY_POSITIVE
-    per_unit: float = 1.0
+    per_unit: float | None = None
 
     def reading(self) -> Column:
-        """The raw reading in the unit of the measure."""
-        return F.col(self.source) / self.per_unit
+        """The raw reading in the unit of the measure; null if it is missing."""
+        return finite(self.source) / self.per_unit if self.per_unit else finite(self.source)
 
-    def rescaled(self) -> Column:
-        """The reading with its decimal point moved; null if no rescaling rule applies."""
-        reading = self.reading()
-        cases = ((reading.between(rule.low, rule.high), reading * rule.times / rule.over) for rule in self.rescales)
-        return first_match(cases)
+    def rescaled(self, reading: Column) -> Column:
+        """A reading with its decimal point moved; null if no rescaling rule applies."""
+        return first_match((reading.between(rule.low, rule.high), rule.apply(reading)) for rule in self.rescales)
 
 
 # The readings that can be trusted after moving the decimal point, for each measure.
 REPAIRS = {
     "age_years": UnitRepair("age", per_unit=DAYS_PER_YEAR),
-    "height": UnitRepair("height", (Rescale(1, 2.5, times=100), Rescale(1000, 2500, over=10))),
-    "weight": UnitRepair("weight", (Rescale(400, 3000, over=10),)),
-    "systolic_bp": UnitRepair("ap_hi", (Rescale(7, 9, times=10), Rescale(700, 2500, over=10)), kept=(10, 299)),
+    "height": UnitRepair("height", (Rescale(1, 2.5, places=2), Rescale(1000, 2500, places=-1))),
+    "weight": UnitRepair("weight", (Rescale(400, 3000, places=-1),)),
+    "systolic_bp": UnitRepair("ap_hi", (Rescale(7, 9, places=1), Rescale(700, 2500, places=-1)), kept=(10, 299)),
     "diastolic_bp": UnitRepair(
         "ap_lo",
-        (Rescale(4, 9, times=10), Rescale(400, 900, over=10), Rescale(1000, 1500, over=10)),
+        (Rescale(4, 9, places=1), Rescale(400, 900, places=-1), Rescale(1000, 1500, places=-1)),
         kept=(10, 299),
     ),
 }

@@ -74,13 +74,13 @@ def _with_repairs(exams: DataFrame, measures: Sequence[str]) -> DataFrame:
     Pressures are repaired as a pair, and ``swapped`` if they were entered the wrong way round.
     """
     has_pressure = any(name in PRESSURES for name in measures)
-    steps = {}
+    readings, rescaled, usable = {}, {}, {}
     for name in dict.fromkeys([*measures, *(PRESSURES if has_pressure else ())]):
-        reading, rescaled = REPAIRS[name].reading(), REPAIRS[name].rescaled()
-        steps[f"{name}_read"] = finite(reading)
-        steps[f"{name}_rescaled"] = rescaled
-        steps[f"{name}_repaired"] = F.coalesce(rescaled, null_outside(reading, *REPAIRS[name].kept))
-    repaired = exams.withColumns(steps)
+        rule, reading = REPAIRS[name], F.col(f"{name}_read")
+        readings[f"{name}_read"] = rule.reading()
+        rescaled[f"{name}_rescaled"] = rule.rescaled(reading)
+        usable[f"{name}_repaired"] = F.coalesce(f"{name}_rescaled", null_outside(reading, *rule.kept))
+    repaired = exams.withColumns(readings).withColumns(rescaled).withColumns(usable)
 
     if has_pressure:
         systolic, diastolic = F.col("systolic_bp_repaired"), F.col("diastolic_bp_repaired")

@@ -22,6 +22,9 @@ from auscult.sources.storage import checkpointed
 
 PERCENT_GRID = Grid(size=101, divisor=100)
 
+# 100 thresholds in even steps from 0.05 to 0.95.
+SWEEP_GRID = Grid(size=100, divisor=220, start=11, step=2)
+
 
 def score_distribution(scored: DataFrame, keys: Sequence[str] = ()) -> Distribution:
     """The class counts at every distinct score."""
@@ -139,6 +142,11 @@ def confusion_on_grid(scored: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def threshold_trade_offs(scored: DataFrame, grid: Grid = SWEEP_GRID) -> DataFrame:
+    """The confusion counts, sensitivity, specificity and F1 at each threshold of a grid."""
+    return confusion_on_grid(scored, grid).withColumns(rates("sensitivity", "specificity", "f1", undefined=0))
+
+
 def net_benefit_curve(scored: DataFrame, grid: Grid = PERCENT_GRID) -> DataFrame:
     """The net benefit of acting on the score at each threshold, and of treating everyone.
 

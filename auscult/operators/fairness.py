@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from auscult.clinical import PRESSURES
 from auscult.functions.bins import Bins
 from auscult.functions.classification import CONFUSION_CELLS, ERROR_TYPES, confusion_counts, percentages, rates
 from auscult.functions.columns import aliased, encode, percent, rows_of
-from auscult.functions.groups import RISK_LEVELS
+from auscult.functions.groups import AGE_GROUPS, RISK_LEVELS, measured_pressure_category, standard_label
 from auscult.operators.curves import performance, score_distribution
-from auscult.operators.reshaping import complete
+from auscult.operators.reshaping import by_factor, complete
+
+PROTECTED_FACTORS = ("sex", "age_group", "bp_category")
 
 # How a risk group's accuracy is rated.
 ACCURACY_RATINGS = Bins.cut_at((0.65, 0.75), ("Review", "Good", "Excellent"))
@@ -22,17 +25,24 @@ MAX_MISS_RATE_GAP = 5.0
 MIN_JUDGED_ROWS = 20
 
 
-def error_rates(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    """Confusion counts per group, with prevalence, detection, miss and false alarm rates in percent."""
+def protected_groups(patients: DataFrame) -> DataFrame:
+    """Each scored patient once per protected ``factor`` under which they have a ``group_name``."""
+    names = (standard_label("sex"), AGE_GROUPS.label("age_years"), measured_pressure_category(*PRESSURES))
+    return by_factor(patients, dict(zip(PROTECTED_FACTORS, names)), ["score", "label"])
+
+
+def error_rates_by_group(patients: DataFrame, threshold: float) -> DataFrame:
+    """Confusion counts per protected group, with prevalence, detection, miss and false alarm rates in percent."""
     return (
-        scored.groupBy(*keys)
+        protected_groups(patients)
+        .groupBy("factor", "group_name")
         .agg(F.count("*").alias("n_rows"), *aliased(confusion_counts(threshold)))
         .withColumns(percentages("prevalence", "sensitivity", "fnr", "fpr", undefined=0))
     )
 
 
-def miss_rate_gaps(by_group: DataFrame, factors: Sequence[str], max_gap: float = MAX_MISS_RATE_GAP) -> DataFrame:
-    """Per factor of an :func:`error_rates` table: the spread of miss rates, and whether it is acceptable."""
+def miss_rate_gaps(by_group: DataFrame, max_gap: float = MAX_MISS_RATE_GAP) -> DataFrame:
+    """Per factor of :func:`error_rates_by_group`: the spread of miss rates, and whether it is acceptable."""
     gap, comparable = F.max("fnr_pct") - F.min("fnr_pct"), F.count("*") > 1
     verdict = {
         "fnr_gap": gap,
@@ -48,7 +58,7 @@ def miss_rate_gaps(by_group: DataFrame, factors: Sequence[str], max_gap: float =
             *[F.when(comparable, figure).alias(name) for name, figure in verdict.items()],
         )
     )
-    return complete(gaps, {"factor": factors}, zero=["n_groups"])
+    return complete(gaps, {"factor": PROTECTED_FACTORS}, zero=["n_groups"])
 
 
 def subgroup_performance(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:

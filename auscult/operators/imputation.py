@@ -71,7 +71,7 @@ class ChainedImputer:
     @classmethod
     def from_dict(cls, stored: Mapping) -> "ChainedImputer":
         """An imputer that a job stored in one of its JSON reports."""
-        steps = tuple(Regression(column, tuple(weights)) for column, weights in stored["steps"])
+        steps = tuple(Regression(target, tuple(weights)) for target, weights in stored["steps"])
         return cls(stored["columns"], stored["medians"], stored["bounds"], steps, stored["gaps"])
 
     def transform(self, frame: DataFrame, outputs: Sequence[str] | None = None) -> DataFrame:

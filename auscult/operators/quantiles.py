@@ -3,7 +3,8 @@
 The first scan counts each column's values in cells less than 1% wide, which tells in which cell a wanted
 rank lies. If that cell holds a single value, as it does for codes and rounded readings, the search is
 over. Otherwise the next scan counts only that cell's values, in finer cells. Two scans usually settle
-millions of rows and four a trillion. Only counts are shuffled, however skewed or tied the values are.
+millions of rows, and each further one hundreds of times as many. Only counts are shuffled, however
+skewed or tied the values are.
 
 Columns are given as named expressions. To search within a group, make the expression null outside it.
 """

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from auscult.functions.arrays import to_matrix
 from auscult.functions.columns import all_of, column, finite, is_finite, ratio, rows_of, varies
 from auscult.operators.execution import partition_count
-from auscult.operators.summaries import collect_summary, local_frame
+from auscult.operators.summaries import local_frame
 
 # A feature is a combination of the others if no more than this share of its sum of squares is left.
 COLLINEAR = 1e-12
 
-# How many triangular factors one task merges.
+# The most triangular factors that are merged in one place.
 FACTORS_PER_TASK = 256
 
 
@@ -98,5 +98,5 @@ def _triangular_factor(frame: DataFrame, columns: Sequence[str]) -> tuple[int, n
         n_tasks = math.ceil(n_tasks / FACTORS_PER_TASK)
         gathered = factors.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task").drop("task")
         factors = gathered.mapInArrow(decompose, rows.schema)
-    stacked = np.array(collect_summary(factors) or [[0.0] * len(names)])
+    stacked = np.array(factors.collect() or [[0.0] * len(names)])
     return int(stacked[:, 0].sum()), np.linalg.qr(stacked[:, 1:], mode="r")

@@ -30,7 +30,7 @@ def is_incomplete(exams: DataFrame) -> Column:
 
 def is_implausible(measures: Sequence[str] = MEASURES) -> Column:
     """Whether a finite raw reading of one of the measures lies outside its clinical range."""
-    return any_of(~finite(REPAIRS[name].reading()).between(*CLINICAL_RANGES[name]) for name in measures)
+    return any_of(~REPAIRS[name].reading().between(*CLINICAL_RANGES[name]) for name in measures)
 
 
 def is_late() -> Column:

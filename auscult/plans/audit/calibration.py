@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.functions import groups
 from auscult.functions.classification import log_loss, squared_error
 from auscult.operators import calibration
@@ -13,6 +14,7 @@ from auscult.sources.storage import checkpointed, output_folder
 from auscult.sources.tables import read_candidate_scores, read_patient_outcomes
 
 
+@job
 def fit_isotonic_calibrator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a monotone curve per candidate and apply it to each distinct test score.
 
@@ -25,6 +27,7 @@ def fit_isotonic_calibrator(spark: SparkSession, data_dir: str, output_dir: str
     return calibrated.selectExpr("model_name", "score AS base_score", "n AS n_rows", "calibrated")
 
 
+@job
 def fit_beta_calibrator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the three parameters of a beta calibration map per candidate. Writes ``beta_parameters.parquet``."""
     scores = read_candidate_scores(spark, data_dir).where("holdout = 'cal'")
@@ -33,6 +36,7 @@ def fit_beta_calibrator(spark: SparkSession, data_dir: str, output_dir: str | No
     return parameters
 
 
+@job
 def select_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare every candidate raw and under both calibrators by Brier score.
 
@@ -49,12 +53,14 @@ def select_calibration(spark: SparkSession, data_dir: str, output_dir: str | Non
     return comparison
 
 
+@job
 def calibration_curve_quantile(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Set each candidate's mean test score against the observed disease rate, in bins of equal size."""
     scores = read_candidate_scores(spark, data_dir).where("holdout = 'test'")
     return calibration.quantile_reliability_curve(scores, ["model_name"], n_bins)
 
 
+@job
 def calibration_curves_by_group(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Set predicted against observed risk in bins of equal width, overall and by sex, risk level and age."""
     factors = _basic_factors() | {"age_group": groups.LIFE_STAGES.label("age_years")}
@@ -62,6 +68,7 @@ def calibration_curves_by_group(spark: SparkSession, data_dir: str, n_bins: int
     return calibration.reliability_curve(members, ["factor", "group_name"], n_bins)
 
 
+@job
 def probability_loss_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Brier score and log loss overall, by sex and by risk level."""
     return (

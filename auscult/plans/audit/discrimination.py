@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import DECISION_THRESHOLD, MIN_SENSITIVITY, SEED
-from auscult.functions.bins import Grid
-from auscult.functions.classification import rates
 from auscult.operators import bootstrap, curves
 from auscult.sources.tables import read_candidate_scores, read_outcomes
 
-# 100 thresholds in even steps from 0.05 to 0.95.
-SWEEP_GRID = Grid(size=100, divisor=220, start=11, step=2)
-
 
+@job
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidate models on each holdout by exact AUC, with their average precision."""
     scores = curves.score_distribution(read_candidate_scores(spark, data_dir), ["model_name", "holdout"])
@@ -20,37 +17,43 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.ranking_quality(scores).withColumn("auc_rank", F.row_number().over(best_first))
 
 
+@job
 def approx_candidate_auc(spark: SparkSession, data_dir: str, max_width: float = 0.002) -> DataFrame:
     """Bracket each candidate's AUC from a histogram, which avoids sorting a very large score table."""
     return curves.bounded_auc(read_candidate_scores(spark, data_dir), ["model_name"], max_width)
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the ROC curve through every distinct score."""
     return curves.roc_points(curves.score_distribution(read_outcomes(spark, data_dir)))
 
 
+@job
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace precision and recall through every distinct score; the contributions sum to the average precision."""
     return curves.precision_recall_points(curves.score_distribution(read_outcomes(spark, data_dir)))
 
 
+@job
 def choose_threshold(spark: SparkSession, data_dir: str, min_sensitivity: float = MIN_SENSITIVITY) -> DataFrame:
     """Find the threshold that separates the outcomes best while still catching enough of the diseased."""
     return curves.best_threshold(curves.score_distribution(read_outcomes(spark, data_dir)), min_sensitivity)
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trade between sensitivity, specificity and F1 at 100 thresholds."""
-    counts = curves.confusion_on_grid(read_outcomes(spark, data_dir), SWEEP_GRID)
-    return counts.withColumns(rates("sensitivity", "specificity", "f1", undefined=0))
+    return curves.threshold_trade_offs(read_outcomes(spark, data_dir))
 
 
+@job
 def decision_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the net benefit of acting on the score with that of treating everyone, at each whole percent."""
     return curves.net_benefit_curve(read_outcomes(spark, data_dir)).drop("tn", "fn", "n_rows", "prevalence")
 
 
+@job
 def bootstrap_replicates(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +66,7 @@ def bootstrap_replicates(
     return bootstrap.replicate_metrics(scores, threshold, n_replicates, seed=seed).drop("fnr", "f1")
 
 
+@job
 def bootstrap_intervals(
     spark: SparkSession,
     data_dir: str,

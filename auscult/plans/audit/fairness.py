@@ -2,35 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.catalog import job
 from auscult.clinical import DECISION_THRESHOLD, PRESSURES
 from auscult.functions import groups
 from auscult.functions.classification import error_conditions
 from auscult.operators import fairness
+from auscult.operators.curves import performance, score_distribution
 from auscult.operators.execution import cached
 from auscult.operators.outliers import box_statistics
-from auscult.operators.reshaping import by_factor, complete
+from auscult.operators.reshaping import complete
 from auscult.operators.summaries import materialised
 from auscult.sources.tables import read_outcomes, read_patient_outcomes, read_table
 
-PROTECTED_FACTORS = ("sex", "age_group", "bp_category")
-
 
+@job
 def fairness_by_group(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Compare detection, miss and false alarm rates across sex, age group and blood pressure category."""
-    factors = {
-        "sex": groups.standard_label("sex"),
-        "age_group": groups.AGE_GROUPS.label("age_years"),
-        "bp_category": groups.measured_pressure_category(*PRESSURES),
-    }
-    members = by_factor(read_patient_outcomes(spark, data_dir), factors, ["score", "label"])
-    return fairness.error_rates(members, ["factor", "group_name"], threshold)
+    return fairness.error_rates_by_group(read_patient_outcomes(spark, data_dir), threshold)
 
 
+@job
 def fairness_gaps(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Pass or fail each factor by how much more often the disease is missed in its worst group than its best."""
-    return fairness.miss_rate_gaps(fairness_by_group(spark, data_dir, threshold), PROTECTED_FACTORS)
+    return fairness.miss_rate_gaps(fairness_by_group(spark, data_dir, threshold))
+
+
+@job
+def diagnostics_by_group(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Compare discrimination and predictive values across the protected groups.
+
+    Equal AUCs with unequal miss rates point to the shared threshold, not to the model.
+    """
+    members = fairness.protected_groups(read_patient_outcomes(spark, data_dir))
+    figures = performance(score_distribution(members, ["factor", "group_name"]), threshold)
+    return figures.select("factor", "group_name", "n_rows", "auc", "brier", "sensitivity", "specificity", "ppv", "npv")
 
 
+@job
 def subgroup_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Look for weak spots in a grid of AUC and sensitivity by age group and systolic pressure class."""
     axes = {
@@ -43,6 +51,7 @@ def subgroup_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return complete(figures, grid, zero=["n_rows", "n_disease"])
 
 
+@job
 def clinic_validation(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Check discrimination, calibration and detection at every listed clinic."""
     outcomes = read_outcomes(spark, data_dir).where("clinic_id IS NOT NULL")
@@ -51,6 +60,7 @@ def clinic_validation(spark: SparkSession, data_dir: str, threshold: float = DEC
     return clinics.join(figures, "clinic_id", "left").fillna(0, ["n_rows", "n_disease"])
 
 
+@job
 def error_rates_by_risk_level(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Break the calls down into correct ones, false alarms and misses, overall and per risk level."""
     level = groups.RISK_LEVELS.label("score")
@@ -58,6 +68,7 @@ def error_rates_by_risk_level(spark: SparkSession, data_dir: str, threshold: flo
     return fairness.error_breakdown(outcomes, ["risk_level"], threshold)
 
 
+@job
 def error_feature_profile(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Give box plot figures of age and blood pressure for correct calls, false alarms and misses."""
     columns = ("age_years", *PRESSURES)

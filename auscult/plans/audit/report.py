@@ -1,36 +1,44 @@
 """The model audit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.catalog import job
+from auscult.clinical import DECISION_THRESHOLD
+from auscult.operators import curves
 from auscult.operators.execution import cached
 from auscult.plans.audit import calibration, discrimination, fairness, risk_groups
-from auscult.plans.reporting import write_sections
+from auscult.plans.reporting import section_of, write_sections
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_patient_outcomes
 
-SECTIONS = {
-    "fairness": (fairness.subgroup_matrix, fairness.fairness_by_group, fairness.fairness_gaps),
-    "errors": (fairness.error_feature_profile, fairness.error_rates_by_risk_level),
-    "risk_groups": (
-        risk_groups.risk_level_profiles,
-        risk_groups.score_distribution_summary,
-        risk_groups.risk_group_metrics,
-        risk_groups.score_histograms,
-    ),
-    "calibration": (calibration.calibration_curves_by_group, calibration.probability_loss_by_group),
-    "clinical_utility": (
-        discrimination.choose_threshold,
-        discrimination.decision_curve,
-        discrimination.threshold_sweep,
-    ),
-}
-
 
-def responsible_ai_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all audit tables, one folder per section, and return the table of contents.
+@job
+def responsible_ai_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
+    """Audit the scores in use: fairness, errors, risk groups, calibration, discrimination and clinical utility.
 
-    Predictions are joined to their patients once; Spark serves every job from that cached join.
+    Writes one folder per section and returns the table of contents. Predictions are joined to their
+    patients once, and Spark serves every job from that cached join.
     """
+    jobs = partial(section_of, spark, data_dir)
+    at_threshold = partial(jobs, threshold=threshold)
     with cached(read_patient_outcomes(spark, data_dir)) as joined:
-        joined.count()
-        return write_sections(spark, SECTIONS, data_dir, output_folder(spark, output_dir, "audit"))
+        scores = curves.score_distribution(joined).stored()
+        sections = {
+            "fairness": jobs(fairness.subgroup_matrix)
+            | at_threshold(fairness.fairness_by_group, fairness.fairness_gaps, fairness.diagnostics_by_group),
+            "errors": at_threshold(fairness.error_feature_profile, fairness.error_rates_by_risk_level),
+            "risk_groups": jobs(risk_groups.risk_level_profiles, risk_groups.score_distribution_summary)
+            | at_threshold(risk_groups.risk_group_metrics, risk_groups.score_histograms),
+            "calibration": jobs(calibration.calibration_curves_by_group, calibration.probability_loss_by_group),
+            "discrimination": {
+                "roc_curve": lambda: curves.roc_points(scores),
+                "precision_recall_curve": lambda: curves.precision_recall_points(scores),
+                "choose_threshold": lambda: curves.best_threshold(scores),
+            },
+            "clinical_utility": jobs(discrimination.decision_curve, discrimination.threshold_sweep),
+        }
+        return write_sections(spark, sections, output_folder(spark, output_dir, "audit"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import DECISION_THRESHOLD, FEATURES
 from auscult.functions.bins import Grid
 from auscult.functions.classification import confusion_counts
@@ -19,6 +20,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_outcomes, read_patient_outcomes
 
 
+@job
 def fit_risk_strata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StrataSettings = StrataSettings()
 ) -> DataFrame:
@@ -31,6 +33,7 @@ def fit_risk_strata(
     return strata.drop("group_rows", "group_prevalence", "group_mean_score")
 
 
+@job
 def risk_group_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
@@ -48,12 +51,15 @@ def write_level_metrics(metrics: DataFrame, folder: str) -> DataFrame:
     return metrics
 
 
+@job
 def risk_level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every feature is distributed among the healthy and the diseased of each risk level."""
     outcomes = read_patient_outcomes(spark, data_dir).withColumn("risk_level", RISK_LEVELS.label("score"))
-    return histograms.value_profiles(outcomes, FEATURES, "risk_level")
+    with cached(outcomes.select("risk_level", "label", *FEATURES)) as patients:
+        return materialised(histograms.value_profiles(patients, FEATURES, "risk_level"))
 
 
+@job
 def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the risk score overall and by outcome, risk level and sex."""
     score, level = F.col("score"), RISK_LEVELS.label("score")
@@ -70,6 +76,7 @@ def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where("n_values > 0").select("factor", "group_name", F.col("n_values").alias("n_rows"), *figures)
 
 
+@job
 def score_histograms(
     spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD, n_bins: int = 49
 ) -> DataFrame:

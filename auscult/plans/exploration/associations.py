@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import FEATURES, MAIN_MEASURES, RISK_FACTORS, SCORES, STANDARD_LABELS
 from auscult.functions import groups
 from auscult.functions.columns import encode
@@ -16,6 +17,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_features, read_labelled_features
 
 
+@job
 def pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line to every ordered pair of main measures, for all patients and per outcome."""
     outcome = groups.standard_label("target")
@@ -29,6 +31,7 @@ def pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete(fits, levels, zero=["n_rows"]).where("x_feature != y_feature")
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlation of every pair of main measures, over the patients who have both."""
     moments = redundancy.pair_moments(read_features(spark, data_dir), MAIN_MEASURES, with_diagonal=True)
@@ -36,11 +39,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.selectExpr("x_feature AS feature_a", "y_feature AS feature_b", "n_rows", "pearson_r")
 
 
+@job
 def rank_sum_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test by ranks whether each main measure differs between the healthy and the diseased, and by how much."""
     return association.rank_sum_tests(read_labelled_features(spark, data_dir), MAIN_MEASURES, "target")
 
 
+@job
 def chi_square_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each categorical risk factor for independence from the outcome, and grade the association."""
     labels = {name: groups.if_standard(name) for name in RISK_FACTORS}
@@ -48,23 +53,27 @@ def chi_square_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.chi_square_tests(read_cohort(spark, data_dir), labels, outcome)
 
 
+@job
 def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each engineered score alone tells the outcomes apart."""
     separation = association.class_separation(read_labelled_features(spark, data_dir), SCORES, "target")
     return complete(separation.drop("pooled_d", "point_biserial_r"), {"feature": SCORES}, zero=["n_rows"])
 
 
+@job
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find model inputs that the others already explain: the higher the factor, the more redundant."""
     return redundancy.variance_inflation(read_features(spark, data_dir), FEATURES)
 
 
+@job
 def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each model input says about the outcome, linear or not, from up to 20 quantile bins."""
     estimates = information.binned_information(read_labelled_features(spark, data_dir), FEATURES, "target")
     return complete(estimates, {"feature": FEATURES}, zero=["n_rows", "n_bins"])
 
 
+@job
 def mutual_information_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each engineered score says about the outcome from nearest neighbours, without bins."""
     patients = read_labelled_features(spark, data_dir).withColumnRenamed("target", "label")
@@ -72,6 +81,7 @@ def mutual_information_neighbors(spark: SparkSession, data_dir: str) -> DataFram
     return complete(information.neighbour_information(values, "patient_id"), {"feature": SCORES}, zero=["n_rows"])
 
 
+@job
 def feature_screening_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the engineered scores by AUC, with their effect size, correlation and redundancy.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import MAIN_MEASURES, PRESSURES, RISK_FACTORS, SCORES, STANDARD_LABELS
 from auscult.functions import groups
 from auscult.functions.columns import by_name, encode, is_finite, recode
@@ -14,11 +15,13 @@ from auscult.sources.tables import read_cohort, read_features, read_labelled_fea
 BANDWIDTH_FACTORS = {"systolic_age_risk": 0.6, "diastolic_age_risk": 0.6}
 
 
+@job
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of the label columns, which shows gaps, stray spellings and labels never used."""
     return profiling.value_counts(read_cohort(spark, data_dir), STANDARD_LABELS)
 
 
+@job
 def outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate each standard label of each risk factor with the outcome."""
     cohort = read_cohort(spark, data_dir).withColumn("target", encode("target", STANDARD_LABELS["target"]))
@@ -28,6 +31,7 @@ def outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs.withColumnsRenamed({"factor": "column_name", "group_name": "category"})
 
 
+@job
 def clinical_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the healthy and the diseased by age band, weight class and blood pressure category."""
     factors = {
@@ -39,12 +43,14 @@ def clinical_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.outcome_counts(members, ["factor", "group_name"]).drop("pct_no_disease")
 
 
+@job
 def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a histogram of each main measure per outcome: 20 bins for age and 30 for the others."""
     n_bins = recode("feature", {"age_years": 20}, otherwise=30)
     return histograms.histograms(_values_by_outcome(spark, data_dir, MAIN_MEASURES), ["feature", "target"], n_bins)
 
 
+@job
 def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of a box plot for each main measure, for all patients and per outcome."""
     members = {groups.OVERALL: F.lit(True)} | groups.label_conditions("target")
@@ -52,18 +58,21 @@ def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.where("n_values > 0").drop("n_rows")
 
 
+@job
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth density curve of each engineered score per outcome, at 200 points."""
     smoothing = recode("feature", BANDWIDTH_FACTORS, otherwise=1.0)
     return histograms.density_curves(_values_by_outcome(spark, data_dir, SCORES), ["feature", "target"], smoothing)
 
 
+@job
 def score_quintile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the disease rate in each fifth of each engineered score; a useful score makes it climb."""
     bins = histograms.quantile_bins(read_labelled_features(spark, data_dir), SCORES, 5, "target")
     return bins.selectExpr("feature", "bin_no", "lower_edge", "upper_edge", "n AS n_rows", "pos / n AS disease_rate")
 
 
+@job
 def score_means_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean additive score and the disease rate by cholesterol and glucose level; both should rise."""
     score = "low_risk_paradox_score"

@@ -1,29 +1,40 @@
 """The exploratory report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.catalog import job
 from auscult.plans.exploration import associations, distributions
-from auscult.plans.reporting import write_sections
+from auscult.plans.reporting import section_of, write_sections
 from auscult.sources.storage import output_folder
 
-SECTIONS = {
-    "distributions": (
-        distributions.box_stats_by_outcome,
-        distributions.density_curves,
-        distributions.histograms_by_outcome,
-        distributions.category_counts,
-    ),
-    "effects": (associations.rank_sum_effects, associations.score_separation, associations.chi_square_associations),
-    "outcomes": (
-        distributions.score_quintile_rates,
-        distributions.outcome_crosstabs,
-        distributions.clinical_group_outcomes,
-        distributions.score_means_by_level,
-    ),
-    "correlations": (associations.correlation_matrix, associations.pair_regressions, associations.variance_inflation),
-}
-
 
+@job
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all exploratory tables, one folder per section, and return the table of contents."""
-    return write_sections(spark, SECTIONS, data_dir, output_folder(spark, output_dir, "exploration"))
+    """Describe the patients before modelling: distributions, outcome crosstabs, effect sizes and correlations.
+
+    Writes one folder per section and returns the table of contents.
+    """
+    jobs = partial(section_of, spark, data_dir)
+    sections = {
+        "distributions": jobs(
+            distributions.box_stats_by_outcome,
+            distributions.density_curves,
+            distributions.histograms_by_outcome,
+            distributions.category_counts,
+        ),
+        "effects": jobs(
+            associations.rank_sum_effects, associations.score_separation, associations.chi_square_associations
+        ),
+        "outcomes": jobs(
+            distributions.score_quintile_rates,
+            distributions.outcome_crosstabs,
+            distributions.clinical_group_outcomes,
+            distributions.score_means_by_level,
+        ),
+        "correlations": jobs(
+            associations.correlation_matrix, associations.pair_regressions, associations.variance_inflation
+        ),
+    }
+    return write_sections(spark, sections, output_folder(spark, output_dir, "exploration"))

@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.catalog import job
 from auscult.clinical import LABEL_COLUMNS, MEASURES
 from auscult.operators.cleaning import clean_exams
 from auscult.operators.execution import concurrently
@@ -16,6 +17,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_exams
 
 
+@job
 def clean_exam_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop duplicate exams, repair mistyped measures, null the implausible ones and decode the codes.
 
@@ -35,6 +37,7 @@ def store_cleaned(exams: DataFrame, folder: str) -> tuple[DataFrame, dict]:
     return cleaned, figures.result() | {"validation": validation.require_passed()}
 
 
+@job
 def clip_to_clinical_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move every measure into its clinical range. Writes the changes per column to ``clipping.json``."""
     measures = read_cohort(spark, data_dir).select("patient_id", *MEASURES)
@@ -44,6 +47,7 @@ def clip_to_clinical_ranges(spark: SparkSession, data_dir: str, output_dir: str
     return clip_to_ranges(measures)
 
 
+@job
 def impute_median_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill measures with their median and labels with the most frequent one. Writes ``fill_values.json``."""
     cohort = read_cohort(spark, data_dir)
@@ -55,6 +59,7 @@ def impute_median_mode(spark: SparkSession, data_dir: str, output_dir: str | Non
     return fill_gaps(cohort, fills)
 
 
+@job
 def impute_chained(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing or implausible measures and unusable labels from regressions on all other columns.
 

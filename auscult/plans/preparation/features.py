@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import LABEL_COLUMNS, MEASURES, PRESSURES, STANDARD_LABELS
 from auscult.functions import groups, risk_scores
 from auscult.functions.columns import aliased, all_of, is_finite
@@ -11,6 +12,7 @@ from auscult.operators.scaling import fit_scaler
 from auscult.sources.tables import read_cohort, read_features
 
 
+@job
 def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn labels into model codes and laboratory units, and height and weight into body mass index."""
     laboratory = risk_scores.laboratory_values()
@@ -18,6 +20,7 @@ def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_model_codes(records).select("patient_id", *LABEL_COLUMNS, *laboratory, "bmi")
 
 
+@job
 def pressure_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each blood pressure's risk by that of the patient's age, and scale the two products robustly."""
     products = risk_scores.pressure_age_risks()
@@ -29,6 +32,7 @@ def pressure_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_scaler(raw, dict.fromkeys(products, "robust")).transform(raw)
 
 
+@job
 def metabolic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the signs of metabolic syndrome into one smooth score, scaled by the rule that suits its skewness."""
     name = "metabolic_syndrome_score"
@@ -43,6 +47,7 @@ def metabolic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.transform(unscaled).select("patient_id", "raw_score", F.lit(rule).alias("scaling"), name)
 
 
+@job
 def paradox_score(spark: SparkSession, data_dir: str, with_habits: bool = True) -> DataFrame:
     """Add up clinical and lifestyle points, which exposes patients with many mild risks, and scale the logarithm."""
     unscaled = (
@@ -53,6 +58,7 @@ def paradox_score(spark: SparkSession, data_dir: str, with_habits: bool = True)
     return fit_scaler(unscaled, {"low_risk_paradox_score": "robust"}).transform(unscaled)
 
 
+@job
 def assign_clinical_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every patient an age band, a weight class and a blood pressure category."""
     return read_features(spark, data_dir).select(

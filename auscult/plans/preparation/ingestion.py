@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import FEATURES
 from auscult.operators.execution import concurrently, spread
 from auscult.sources.exam_files import Ingested, audit_lines, delivered_lines, ingest_files, ingest_lines
@@ -14,11 +15,13 @@ from auscult.sources.storage import checkpointed, output_folder
 from auscult.sources.tables import drop_id, read_file, read_table
 
 
+@job
 def audit_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every delivered file whether it can be loaded, how it is laid out and how many lines are broken."""
     return audit_lines(_read_delivered_lines(spark, data_dir))
 
 
+@job
 def ingest_exam_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files kept in the ``exam_files`` table into one typed raw table, without their id column.
 
@@ -27,6 +30,7 @@ def ingest_exam_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return _store(ingest_lines(_read_delivered_lines(spark, data_dir)), output_folder(spark, output_dir, "ingest"))
 
 
+@job
 def ingest_exam_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, expected: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,12 +43,14 @@ def ingest_exam_folder(
     return _store(ingested, output_folder(spark, output_dir, "ingest"))
 
 
+@job
 def convert_raw_file(spark: SparkSession, data_dir: str, file_name: str, output_dir: str | None = None) -> DataFrame:
     """Store one CSV or Parquet file of any layout as ``raw.parquet``, without its id column."""
     table = drop_id(read_file(spark, f"{data_dir}/{file_name}"))
     return write_parquet(table, f"{output_folder(spark, output_dir, 'ingest')}/raw.parquet")
 
 
+@job
 def normalize_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each scoring request into a complete row of numbers, with defaults for what it does not say.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import EXAM_COLUMNS, PRESSURES
 from auscult.functions.columns import recode
 from auscult.functions.groups import OVERALL
@@ -16,6 +17,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_exams, read_table
 
 
+@job
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each raw column's type, missing values and distinct values. Writes ``data_quality.json``."""
     quality = materialised(profiling.column_quality(read_exams(spark, data_dir), EXAM_COLUMNS))
@@ -24,17 +26,20 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
     return quality
 
 
+@job
 def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the uncleaned columns, which shows their impossible values."""
     columns = {(name,): F.col(name) for name in EXAM_COLUMNS}
     return profiling.describe(read_exams(spark, data_dir), columns, ["column_name"])
 
 
+@job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw columns in a single scan, with sketches for quartiles and distinct counts."""
     return profiling.sketch_columns(read_exams(spark, data_dir), EXAM_COLUMNS)
 
 
+@job
 def pressure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw blood pressures that are absent, mistyped, rescaled, swapped, rejected and kept."""
     return cleaning.repair_counts(read_exams(spark, data_dir), PRESSURES).selectExpr(
@@ -52,6 +57,7 @@ def pressure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def body_measure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw heights, weights and ages that are repaired or rejected, and summarise those kept."""
     exams, measures = read_exams(spark, data_dir), ("height", "weight", "age_years")
@@ -70,11 +76,13 @@ def body_measure_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def range_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each measure of the cohort against its clinical range; all must pass before modelling."""
     return validate_ranges(read_cohort(spark, data_dir))
 
 
+@job
 def clinic_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incomplete, implausible, duplicate and late exams by clinic, by area and overall.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.catalog import job
 from auscult.clinical import FEATURES, LABEL_COLUMNS, MEASURES, SCORES
 from auscult.operators import outliers, scaling
 from auscult.operators.encoding import LabelEncoder, fit_label_table
@@ -10,6 +11,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_cohort, read_features
 
 
+@job
 def cap_outliers_iqr(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = outliers.DEFAULT_REACH
 ) -> DataFrame:
@@ -23,21 +25,25 @@ def cap_outliers_iqr(
     return outliers.capping_effect(patients, caps)
 
 
+@job
 def scale_robust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Express measures in interquartile ranges from their median, gaps as 0. Writes ``scaler.json``."""
     return _scale(read_cohort(spark, data_dir), MEASURES, "robust", output_dir, fill=True)
 
 
+@job
 def scale_standard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Express measures in population standard deviations from their mean. Writes ``scaler.json``."""
     return _scale(read_cohort(spark, data_dir), MEASURES, "standard", output_dir)
 
 
+@job
 def scale_quantile_normal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the four skewed scores a standard normal shape while keeping their order. Writes ``scaler.json``."""
     return _scale(read_features(spark, data_dir), SCORES, "quantile", output_dir)
 
 
+@job
 def scale_by_skew(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale each measure by the rule that suits its skewness. ``scaler.json`` tells both for each column."""
     return _scale(read_cohort(spark, data_dir), MEASURES, "by_skew", output_dir)
@@ -48,6 +54,7 @@ def load_scaler(spark: SparkSession, folder: str) -> scaling.Scaler:
     return scaling.Scaler.from_dict(read_report(spark, f"{folder}/scaler.json"))
 
 
+@job
 def label_encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace every text by its alphabetical position in its column. Writes the lists to ``labels.parquet``."""
     labels = read_cohort(spark, data_dir).select("patient_id", *LABEL_COLUMNS)

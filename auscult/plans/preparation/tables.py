@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType
 
+from auscult.catalog import job
 from auscult.clinical import LABEL_COLUMNS, SCORES
 from auscult.functions.columns import by_name
 from auscult.operators import cleaning, features, outliers
@@ -25,6 +26,7 @@ from auscult.sources.tables import read_exams, read_features, read_zone, require
 logger = logging.getLogger(__name__)
 
 
+@job
 def build_processed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take raw exams all the way to model inputs: deduplicate, repair, impute, derive and encode.
 
@@ -46,6 +48,7 @@ def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] =
     return write_parquet(scaler.transform(unscaled), f"{folder}/processed.parquet")
 
 
+@job
 def prepare_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gaps of the feature table, cap its outliers and scale all but the four scores.
 
@@ -55,6 +58,7 @@ def prepare_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     return prepare_table(table, output_folder(spark, output_dir, "prepared"))
 
 
+@job
 def prepare_zone_file(
     spark: SparkSession, data_dir: str, zone: str, file_name: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Running a set of jobs as one report."""
+"""Writing a set of tables as one report."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,22 @@ from auscult.operators.execution import concurrently
 from auscult.operators.summaries import local_frame
 from auscult.sources.sinks import write_parquet
 
-Job = Callable[[SparkSession, str], DataFrame]
+# The tables of one section by name, each as the function that computes it.
+Section = Mapping[str, Callable[[], DataFrame]]
 
 
-def write_sections(spark: SparkSession, sections: Mapping[str, Sequence[Job]], data_dir: str, folder: str) -> DataFrame:
-    """Run jobs side by side, store each result as ``<section>/<job>.parquet`` and return the table of contents."""
+def section_of(spark: SparkSession, data_dir: str, *jobs: Callable[..., DataFrame], **options) -> dict:
+    """A section with the results of some jobs, each under the job's name."""
+    return {job.__name__: partial(job, spark, data_dir, **options) for job in jobs}
 
-    def store(section: str, job: Job) -> tuple[str, str, int, str]:
-        location = f"{section}/{job.__name__}.parquet"
-        return section, job.__name__, write_parquet(job(spark, data_dir), f"{folder}/{location}").count(), location
 
-    contents = concurrently(spark, [partial(store, section, job) for section, jobs in sections.items() for job in jobs])
+def write_sections(spark: SparkSession, sections: Mapping[str, Section], folder: str) -> DataFrame:
+    """Compute tables side by side, store each as ``<section>/<name>.parquet`` and return the table of contents."""
+
+    def store(section: str, name: str) -> tuple[str, str, int, str]:
+        location = f"{section}/{name}.parquet"
+        return section, name, write_parquet(sections[section][name](), f"{folder}/{location}").count(), location
+
+    writes = [partial(store, section, name) for section, tables in sections.items() for name in tables]
+    contents = concurrently(spark, writes)
     return local_frame(spark, contents, "section string, table_name string, n_rows bigint, location string")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import SEED
 from auscult.operators import bootstrap, curves, scoring
 from auscult.operators.execution import spread
@@ -14,6 +15,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_labelled_features, read_table
 
 
+@job
 def evaluate_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -41,12 +43,14 @@ def evaluate_saved_model(
     return local_frame(spark, [row.values()], schema)
 
 
+@job
 def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show each saved model's quality, and for how many patients it decides otherwise than the newest."""
     packages = load_packages(spark, model_dir or data_dir)
     return compare_packages(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
 
 
+@job
 def boosting_loss_curve(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, patience: int = 40
 ) -> DataFrame:
@@ -58,6 +62,7 @@ def boosting_loss_curve(
     return with_early_stop(trees.join(losses, ["model_id", "n_trees"], "left"), patience).drop("n_trees")
 
 
+@job
 def decision_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import DISPLAY_NAMES, FEATURES, SEED, STANDARD_LABELS
 from auscult.errors import InvalidInputError
 from auscult.functions.columns import recode
@@ -17,6 +18,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import read_features
 
 
+@job
 def explain_patients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every patient's margin under the newest model into a base value and one contribution per feature."""
     package = load_newest_package(spark, model_dir or data_dir)
@@ -24,6 +26,7 @@ def explain_patients(spark: SparkSession, data_dir: str, model_dir: str | None =
     return explained.select("patient_id", "base_value", "margin", *[f"phi_{feature}" for feature in FEATURES])
 
 
+@job
 def explain_feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -40,6 +43,7 @@ def explain_feature_importance(
     return ranking
 
 
+@job
 def explain_by_feature_value(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, max_bins: int = 10
 ) -> DataFrame:
@@ -51,6 +55,7 @@ def explain_by_feature_value(
     return contributions_by_value(read_features(spark, data_dir), package, max_bins)
 
 
+@job
 def explain_patient(spark: SparkSession, data_dir: str, patient_id: int, model_dir: str | None = None) -> dict:
     """Explain one patient's score in readable terms, the weightiest features first."""
     package = load_newest_package(spark, model_dir or data_dir)
@@ -80,6 +85,7 @@ def explain_patient(spark: SparkSession, data_dir: str, patient_id: int, model_d
     }
 
 
+@job
 def sample_for_explanation(spark: SparkSession, data_dir: str, size: int = 6000, seed: int = SEED) -> DataFrame:
     """Draw a repeatable uniform sample of patients that is small enough to plot."""
     patients = read_features(spark, data_dir).select("patient_id", *FEATURES, "target")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import FEATURES, PRESSURES
 from auscult.functions import groups
 from auscult.functions.columns import decode
@@ -18,6 +19,7 @@ from auscult.sources.storage import output_folder
 from auscult.sources.tables import judgeable, read_features, read_labelled_features, read_table
 
 
+@job
 def build_risk_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def build_risk_profiles(
     return stored.drop(*FEATURES)
 
 
+@job
 def export_decoded_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe scored patients by labels and clinical groups instead of codes and raw measures.
 

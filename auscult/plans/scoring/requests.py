@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.catalog import job
 from auscult.operators.scoring import answer_requests, nested_responses
 from auscult.operators.summaries import local_frame
 from auscult.sources.packages import load_packages
@@ -13,6 +14,7 @@ from auscult.sources.sinks import write_json, write_parquet
 from auscult.sources.storage import output_folder
 
 
+@job
 def score_request_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def score_request_batch(
     return stored
 
 
+@job
 def score_record(spark: SparkSession, model_dir: str, record: Mapping, model_id: int | None = None) -> dict:
     """The nested response for one patient. It takes the same path as a batch, so the two always agree."""
     strict = json.loads(json.dumps(dict(record), default=str), parse_constant=lambda _: None)

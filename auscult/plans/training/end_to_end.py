@@ -1,12 +1,14 @@
 """From raw exams to an evaluated model in four stages, each reading what the one before it stored."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.catalog import job
 from auscult.clinical import RISK_FACTORS
-from auscult.errors import MissingInputError
+from auscult.errors import InvalidInputError, MissingInputError
 from auscult.models.binning import binned_rows
 from auscult.models.boosting import BoostingSettings, BoostingTask, train_boosted
 from auscult.models.package import Calibrator, new_package
@@ -25,8 +27,8 @@ from auscult.plans.training.production import (
 )
 from auscult.plans.training.splits import require_both_classes
 from auscult.sources.packages import load_newest_package, save_package
-from auscult.sources.sinks import write_parquet, write_report
-from auscult.sources.storage import checkpointed, is_complete, output_folder
+from auscult.sources.sinks import read_report, write_parquet, write_report
+from auscult.sources.storage import checkpointed, exists, is_complete, output_folder
 from auscult.sources.tables import read_exams
 
 logger = logging.getLogger(__name__)
@@ -34,15 +36,17 @@ logger = logging.getLogger(__name__)
 DEFAULT_SETTINGS = BoostingSettings(n_trees=40, max_depth=5, learning_rate=0.12, l2=5.0, patience=40)
 
 
+@job
 def raw_exams_to_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Prepare, split, train and evaluate in one run, and return the scored held-out exams.
 
-    Started again with the same ``output_dir``, it keeps the stages that finished and goes on from the
-    first that did not.
+    Started again with the same ``output_dir`` and settings, it keeps the stages that finished and goes on
+    from the first that did not.
     """
     folder = output_folder(spark, output_dir, "exams-to-model")
+    _record_settings(spark, folder, settings)
     stages = {
         "processed.parquet": lambda: prepare_stage(read_exams(spark, data_dir), folder),
         "splits.parquet": lambda: split_stage(spark, folder, settings.seed),
@@ -103,6 +107,15 @@ def evaluation_stage(spark: SparkSession, folder: str, seed: int, n_replicates:
     write_parquet(predictions, f"{folder}/predictions.parquet")
 
 
+def _record_settings(spark: SparkSession, folder: str, settings: BoostingSettings) -> None:
+    """From the split on, stages depend on the settings, and can only be kept if those stay the same."""
+    path = f"{folder}/settings.json"
+    if not (exists(spark, path) and is_complete(spark, f"{folder}/splits.parquet")):
+        write_report(spark, path, {"settings": asdict(settings)})
+    elif read_report(spark, path)["settings"] != asdict(settings):
+        raise InvalidInputError(f"This run was started with the settings in {path}; use those or a new folder")
+
+
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not is_complete(spark, f"{folder}/{name}"):
         raise MissingInputError(f"{folder}/{name} is absent or unfinished; run the stage that writes it first")

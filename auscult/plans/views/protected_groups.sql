@@ -1,7 +1,7 @@
 -- Each outcome once per protected factor under which it has a group.
-SELECT factor, group_name, diseased, flagged
+SELECT factor, group_name, score, diseased, flagged
 FROM (
-    SELECT diseased, flagged, sex_label AS sex,
+    SELECT score, diseased, flagged, sex_label AS sex,
         CASE WHEN isnan(age_years) OR age_years < 0 THEN NULL
              WHEN age_years < 45 THEN '<45' WHEN age_years < 60 THEN '45-60'
              WHEN age_years < 120 THEN '>60' END AS age_group,

@@ -4,15 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The JVM only interprets methods over 8,000 bytes, which makes a fused stage with wide rows some twenty
-# times slower. With this limit Spark compiles such a stage operator by operator instead.
-METHOD_SIZE_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets methods over 8,000 bytes, so a larger fused stage is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,10 +24,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def keep_generated_code_fast(spark: SparkSession) -> None:
-    """Apply ``METHOD_SIZE_LIMIT`` to a session whose owner has not chosen a limit. Results do not change."""
-    setting, limit = METHOD_SIZE_LIMIT
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, limit)

@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import EXAM_COLUMNS
 from auscult.errors import MissingInputError
-from auscult.functions.columns import evaluated_once, number
-from auscult.functions.parsing import split_fields, unquote
+from auscult.functions.columns import evaluated_once, finite, number
+from auscult.functions.parsing import decimal_field, split_fields, unquote
 from auscult.operators.cleaning import coerce_numeric
+from auscult.operators.execution import spread
 from auscult.operators.summaries import local_frame
 from auscult.sources.storage import checkpointed, exists
 
 DELIVERY_SCHEMA = "file_id bigint, clinic_id bigint, file_name string, received_at timestamp, body string"
 
+# The lines of a stored file beyond this size are dealt out to other tasks for parsing.
+LARGE_FILE_BYTES = 1_000_000
+LINES_PER_RUN = 2000
+
 # The layouts of up to this many files are broadcast to their lines. Beyond that they meet in a shuffle
 # join, in which Spark splits the lines of a huge file.
 MAX_BROADCAST_FILES = 200_000
@@ -39,18 +44,13 @@ class Ingested(NamedTuple):
 def delivered_lines(deliveries: DataFrame) -> DataFrame:
     """One row per data ``line`` of files held in a ``body`` column, with the layout of its file.
 
-    A file without usable lines keeps one row with a null line, and its ``status`` says why.
+    A file without usable lines keeps one row with a null line, and its ``status`` says why. Ordinary
+    files stay in the task that reads them; only the lines of large ones are shuffled, in short runs.
     """
-    body = F.col("body")
-    text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    files = _with_layout(
-        deliveries.select("file_id", "file_name", lines.alias("lines")),
-        header_line=F.get("lines", 0),
-        has_data=F.get("lines", 1).isNotNull(),
-    )
-    data_lines = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
-    return files.withColumn("line", F.explode_outer(data_lines)).drop("lines")
+    is_large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
+    run_no = F.floor(F.col("line_no") / LINES_PER_RUN)
+    large = _split_bodies(deliveries.where(is_large)).repartition("file_id", run_no)
+    return _split_bodies(spread(deliveries.where(~is_large), "file_id")).unionByName(large).drop("line_no")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -68,14 +68,13 @@ def ingest_lines(lines: DataFrame) -> Ingested:
     """Type the clinical fields of every line. Short lines are padded with nulls; overlong ones are rejected."""
     reason = F.when(F.size("fields") > F.col("n_columns"), "too_many_fields").otherwise(F.col("status"))
     judged = lines.withColumn("fields", evaluated_once(_fields(F.col("line")))).withColumn("reason", reason)
-    cells = [F.get("fields", F.get("positions", index)).alias(name) for index, name in enumerate(EXAM_COLUMNS)]
-    texts = (
+    numbers = (
         judged.where("reason = 'ok'")
-        .select("file_id", *cells)
-        .withColumns({name: unquote(F.col(name)) for name in EXAM_COLUMNS})
+        .withColumn("numbers", F.transform("positions", lambda position: decimal_field(F.get("fields", position))))
+        .select("file_id", *[finite(F.get("numbers", index)).alias(name) for index, name in enumerate(EXAM_COLUMNS)])
     )
     set_aside = judged.where("reason != 'ok'").select("file_id", "file_name", "reason", "line")
-    return Ingested(coerce_numeric(texts, EXAM_COLUMNS), set_aside)
+    return Ingested(numbers, set_aside)
 
 
 def ingest_files(spark: SparkSession, paths: Sequence[str]) -> Ingested:
@@ -98,6 +97,19 @@ def ingest_files(spark: SparkSession, paths: Sequence[str]) -> Ingested:
     return Ingested(rows, set_aside.unionByName(_set_aside(absent, "absent")))
 
 
+def _split_bodies(deliveries: DataFrame) -> DataFrame:
+    body = F.col("body")
+    text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    files = _with_layout(
+        deliveries.select("file_id", "file_name", lines.alias("lines")),
+        header_line=F.get("lines", 0),
+        has_data=F.get("lines", 1).isNotNull(),
+    )
+    data_lines = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
+    return files.select("*", F.posexplode_outer(data_lines).alias("line_no", "line")).drop("lines")
+
+
 def _with_layout(files: DataFrame, header_line: Column, has_data: Column) -> DataFrame:
     """Add what a file's header tells: separator, status and where the clinical columns are (-1 if absent)."""
     wanted = F.lit(list(EXAM_COLUMNS))

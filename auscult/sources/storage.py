@@ -15,12 +15,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session, whose tasks share one disk, falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        if not (current and current.startswith(f"{_qualified(spark, configured)}/")):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise AuscultError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="auscult-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="auscult-"))
     return context.getCheckpointDir()
 
 
@@ -80,6 +83,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from auscult.clinical import EXAM_COLUMNS, FEATURES, LABEL_COLUMNS, MEASURES
 from auscult.errors import InvalidInputError, MissingInputError
 from auscult.functions.columns import all_of, is_finite
-from auscult.session import keep_generated_code_fast
 from auscult.sources.storage import exists
 
 ZONES = ("raw", "processed")
@@ -29,7 +28,6 @@ def read_file(spark: SparkSession, path: str, required: Iterable[str] = ()) -> D
     """
     if not exists(spark, path):
         raise MissingInputError(f"No table at {path}")
-    keep_generated_code_fast(spark)
     suffix = posixpath.splitext(path.rstrip("/"))[1].lower()
     if suffix == ".parquet":
         frame = spark.read.parquet(path)

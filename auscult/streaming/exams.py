@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from auscult.catalog import job
 from auscult.clinical import EXAM_COLUMNS
 from auscult.functions.columns import aliased
 from auscult.operators.cleaning import nan_as_null
@@ -18,6 +19,7 @@ from auscult.streaming.tables import MergedTable, append_batch, read_appended
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+@job
 def start_file_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Load each CSV or Parquet file that lands, once, into ``raw_exams``; the unusable goes to ``set_aside``.
 
@@ -31,6 +33,7 @@ def start_file_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -> St
     return feed.start(feed.read(spark, _LISTING_SCHEMA, "binaryFile").select("path"), store, output_dir)
 
 
+@job
 def start_delivery_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Like :func:`start_file_ingestion`, for CSV files that arrive bundled as rows of Parquet files."""
 
@@ -40,6 +43,7 @@ def start_delivery_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -
     return feed.start(feed.read(spark, DELIVERY_SCHEMA), store, output_dir)
 
 
+@job
 def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored files through :func:`start_delivery_ingestion` and summarise what each one brought."""
     folder = output_folder(spark, output_dir, "file-stream")
@@ -48,6 +52,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_appended(spark, f"{folder}/raw_exams").groupBy("file_id").agg(*aliased(figures))
 
 
+@job
 def start_exam_deduplication(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep one row per distinct exam record, with its smallest id and number of copies so far."""
     exams = nan_as_null(feed.read(spark, EXAM_SCHEMA), EXAM_COLUMNS).selectExpr("id", *EXAM_COLUMNS, "1L AS n_copies")
@@ -59,6 +64,7 @@ def read_distinct_exams(spark: SparkSession, output_dir: str) -> DataFrame:
     return _distinct_exams_table(output_dir).read(spark).select("id", "n_copies", *EXAM_COLUMNS)
 
 
+@job
 def stream_dedup_exams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored exams through :func:`start_exam_deduplication` and return the distinct records."""
     folder = output_folder(spark, output_dir, "exam-stream")

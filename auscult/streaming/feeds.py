@@ -7,9 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from auscult.operators.execution import partition_count
 from auscult.sources.storage import is_complete
 from auscult.sources.tables import read_table
 
+# By default Spark skips a file dated a week before the newest, but a late delivery may keep its old date.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,7 +28,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
         """The rows of the arriving files."""
-        return spark.readStream.load(self.folder, file_format, schema, maxFilesPerTrigger=self.files_per_batch)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": MAX_FILE_AGE}
+        return spark.readStream.format(file_format).schema(schema).options(**options).load(self.folder)
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str) -> StreamingQuery:
         """Hand every batch and its number to ``store``. After a stop the last batch may be handed over again."""
@@ -42,7 +47,7 @@ def replay(spark: SparkSession, name: str, data_dir: str, output_dir: str, n_bat
     if len(table.inputFiles()) < n_batches:
         folder = f"{output_dir}/landing"
         if not is_complete(spark, folder):
-            rows_per_file = math.ceil(table.count() / n_batches)
+            rows_per_file = math.ceil(table.count() / n_batches / max(partition_count(table), 1))
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return Feed(folder, max(round(n_files / n_batches), 1))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from auscult.catalog import job
 from auscult.clinical import DECISION_THRESHOLD, PRESSURES
 from auscult.functions.classification import CONFUSION_CELLS, confusion_counts, rates, squared_error
 from auscult.functions.columns import aliased
@@ -17,6 +18,7 @@ from auscult.streaming.tables import MergedTable
 QUALITY_COUNTS = ("n_exams", "n_incomplete", "n_bad_pressure", "n_bad_body", "n_late")
 
 
+@job
 def start_quality_monitor(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Count gaps, impossible values and late arrivals by day of examination. Late rows correct past days."""
     exams = feed.read(spark, EXAM_SCHEMA)
@@ -39,6 +41,7 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     return _daily_table(output_dir).read(spark)
 
 
+@job
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored exams through :func:`start_quality_monitor` and return the daily counts."""
     folder = output_folder(spark, output_dir, "quality-stream")
@@ -46,6 +49,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
     return read_daily_quality(spark, folder)
 
 
+@job
 def start_fairness_monitor(
     spark: SparkSession, feed: Feed, data_dir: str, output_dir: str, threshold: float = DECISION_THRESHOLD
 ) -> StreamingQuery:
@@ -72,6 +76,7 @@ def read_weekly_fairness(spark: SparkSession, output_dir: str) -> DataFrame:
     return _weekly_table(output_dir).read(spark).withColumns(figures).drop("squared_error")
 
 
+@job
 def stream_fairness_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored predictions through :func:`start_fairness_monitor` and return the weekly figures."""
     folder = output_folder(spark, output_dir, "fairness-stream")

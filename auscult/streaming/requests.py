@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from auscult.catalog import job
 from auscult.operators.execution import cached
 from auscult.operators.scoring import answer_requests
 from auscult.sources.packages import load_packages
@@ -16,6 +17,7 @@ ANSWER_COLUMNS = ("request_id", "model_id", "probability", "prediction", "risk_g
 REFUSAL_COLUMNS = ("request_id", "model_id", "status AS reason", "payload")
 
 
+@job
 def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> StreamingQuery:
     """Answer each request once into ``answers``; those that cannot be answered go to ``set_aside``.
 
@@ -34,6 +36,7 @@ def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, outpu
     return feed.start(arriving.dropDuplicates(["request_id"]), store, output_dir)
 
 
+@job
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def stream_score_requests(
     return read_appended(spark, f"{folder}/answers")
 
 
+@job
 def start_latest_risk(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> StreamingQuery:
     """Keep each patient's risk from their latest answerable request. A late, older request changes nothing."""
     requests = parse_payloads(feed.read(spark, REQUEST_SCHEMA).where("patient_id IS NOT NULL")).drop("payload")
@@ -57,6 +61,7 @@ def read_latest_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     return _latest_risk_table(output_dir).read(spark).select("patient_id", "latest.*").drop("requested_at")
 
 
+@job
 def stream_latest_risk_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -41,6 +41,12 @@ def test_one_record_is_answered_as_json(small_dir, capsys):
     assert 0 < json.loads(capsys.readouterr().out)["result"]["probability"] < 1
 
 
+def test_an_existing_folder_is_never_replaced_by_the_result(small_dir, tmp_path):
+    (tmp_path / "precious.txt").touch()
+    assert cli.main(["roc_curve", "--data-dir", small_dir, "--result", str(tmp_path)]) == 1
+    assert (tmp_path / "precious.txt").exists()
+
+
 def test_a_missing_table_is_reported_without_a_traceback(tmp_path, capsys):
     assert cli.main(["clean_exam_records", "--data-dir", str(tmp_path)]) == 1
     assert capsys.readouterr().err == f"error: No table at {tmp_path}/exams.parquet\n"

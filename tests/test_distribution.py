@@ -9,6 +9,7 @@ from auscult.operators.curves import best_threshold, bounded_auc, ranking_qualit
 from auscult.operators.distribution import Distribution
 from auscult.operators.strata import StrataSettings, fit_strata
 from auscult.operators.summaries import local_frame
+from auscult.plans.audit.discrimination import approx_candidate_auc
 from tests import brute_force
 from tests.comparing import to_pandas
 
@@ -68,6 +69,15 @@ def test_auc_limits_stay_narrow_when_scores_crowd(spark, scores):
     assert np.isnan(limits.auc["single"])
 
 
+def test_candidate_auc_limits_enclose_the_exact_auc(spark, data_dir, table):
+    limits = to_pandas(approx_candidate_auc(spark, data_dir), "model_name")
+    judgeable = table("candidate_scores").query("0 <= base_score <= 1 and target in (0, 1)")
+    for name, rows in judgeable.groupby("model_name"):
+        found = limits.loc[name]
+        assert (found.n_disease, found.n_healthy) == (rows.target.sum(), (1 - rows.target).sum())
+        assert found.auc_low <= brute_force.auc(rows.base_score, rows.target) <= found.auc_high <= found.auc_low + 0.002
+
+
 def test_equally_good_thresholds_resolve_to_the_highest(spark):
     rows = [(0.9, 1)] * 4 + [(0.5, 0), (0.4, 1)] + [(0.1, 0)] * 4
     scored = local_frame(spark, rows, "score double, label int")

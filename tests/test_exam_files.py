@@ -5,12 +5,14 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from auscult.errors import MissingInputError
 from auscult.operators.summaries import local_frame
 from auscult.plans.preparation.ingestion import audit_exam_files, ingest_exam_files, ingest_exam_folder
 from auscult.sources.exam_files import audit_lines, delivered_lines, ingest_lines
 from tests.brute_force import exam_file_rows
+from tests.comparing import to_pandas
 
 # Deliberately awkward and broken files, made up for the tests, with the status that each deserves.
 FILES = {
@@ -45,6 +47,15 @@ def test_awkward_bodies(spark):
     assert Counter(row[1:] for row in ingest_lines(lines).rows.collect()) == EXPECTED_ROWS
 
 
+def test_a_large_stored_file_is_parsed_by_several_tasks(spark, many_ranges):
+    body = "id;ap_hi;note\n" + "".join(f"{number};{number};{'x' * 40}\n" for number in range(30_000))
+    deliveries = local_frame(spark, [(1, "large.csv", body)], "file_id bigint, file_name string, body string")
+    rows = ingest_lines(delivered_lines(deliveries)).rows.select("ap_hi", F.spark_partition_id().alias("task"))
+    found = to_pandas(rows, "ap_hi")
+    assert list(found.index) == list(range(30_000))
+    assert found.task.value_counts(normalize=True).max() < 0.5
+
+
 def test_folder_with_csv_parquet_and_absent_files(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -9,7 +9,7 @@ import pytest
 from auscult.functions import distributions, groups
 from auscult.functions.bins import Grid
 from auscult.functions.columns import column, rows_of
-from auscult.functions.parsing import decimal_number
+from auscult.functions.parsing import decimal_field, decimal_number
 from auscult.operators.summaries import local_frame
 
 
@@ -65,6 +65,11 @@ def test_only_decimal_numbers_are_numbers(spark):
     assert found == [*numbers.values(), *[None] * len(others)]
 
 
+def test_a_field_may_be_quoted_once(spark):
+    fields = ["12", '" 12"', '"12', '12"', '""12""', ' "12"', '""']
+    assert evaluate(spark, decimal_field(column("x")), fields, "string") == [12, 12, *[None] * 5]
+
+
 def test_normal_quantile_matches_the_standard_library():
     levels = np.r_[np.geomspace(1e-10, 0.5, 200), 1 - np.geomspace(1e-10, 0.5, 200)]
     expected = [NormalDist().inv_cdf(level) for level in levels]

@@ -1,5 +1,6 @@
 """The jobs that write several tables or a JSON report in one run."""
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,9 @@ from auscult.plans.audit.report import responsible_ai_report
 from auscult.plans.exploration.report import exploration_report
 from auscult.plans.preparation.quality import data_quality_report
 from auscult.plans.preparation.scaling import cap_outliers_iqr
+from auscult.plans.scoring.profiles import build_risk_profiles
+from auscult.plans.scoring.report import saved_model_report
+from tests import brute_force
 from tests.comparing import assert_same_rows, read_json, to_pandas
 
 
@@ -22,6 +26,21 @@ def test_report_holds_the_results_of_its_jobs(spark, data_dir, duck, tmp_path, r
             assert_same_rows(stored, duck.sql(sql).to_arrow_table())
 
 
+def test_saved_model_report_agrees_with_the_scored_patients(spark, data_dir, duck, table, tmp_path):
+    contents = saved_model_report(spark, data_dir, str(tmp_path)).collect()
+    tables = {entry.table_name: pd.read_parquet(tmp_path / entry.location) for entry in contents}
+    scored = duck.sql(equivalent_sql(build_risk_profiles)).df().join(table("patient_features").sex, on="patient_id")
+    auc = brute_force.auc(scored.risk_score, scored.actual_disease)
+    roc = tables["roc_curve"].sort_values("threshold", ascending=False)
+    assert [tables["performance"].auc[0], np.trapezoid([0, *roc.tpr], [0, *roc.fpr])] == pytest.approx([auc, auc])
+    assert tables["calibration_curve"].n_rows.sum() == len(scored)
+
+    accuracy = tables["metrics"].set_index("risk_level").accuracy
+    assert accuracy.to_dict() == pytest.approx(scored.groupby("risk_level").correct.mean().to_dict())
+    detected = tables["by_group"].set_index("group_name").sensitivity_pct["Female"]
+    assert detected == pytest.approx(100 * scored.query("sex == 0 and actual_disease == 1").correct.mean())
+
+
 def test_quality_report_gives_shape_and_gaps(spark, data_dir, table, tmp_path):
     quality = to_pandas(data_quality_report(spark, data_dir, str(tmp_path)))
     report = read_json(tmp_path / "data_quality.json")

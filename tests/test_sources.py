@@ -45,6 +45,15 @@ def test_outputs_default_to_new_folders_in_the_shared_one(spark):
     assert first != second and spark.conf.get(CHECKPOINT_SETTING) in first
 
 
+def test_the_shared_folder_follows_the_setting(spark, tmp_path):
+    elsewhere = SimpleNamespace(
+        conf={CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc
+    )
+    assert shared_folder(elsewhere) == shared_folder(elsewhere)
+    assert str(tmp_path) in shared_folder(elsewhere)
+    assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(AuscultError, match=CHECKPOINT_SETTING):

@@ -1,20 +1,25 @@
 """Streams give the same tables whatever the batches, the arrival order and the crashes in between."""
 
+import os
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import count
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from auscult.clinical import EXAM_COLUMNS
 from auscult.operators.summaries import local_frame
 from auscult.sources.requests import REQUEST_SCHEMA
 from auscult.sources.tables import EXAM_SCHEMA, PREDICTION_SCHEMA
 from auscult.streaming import exams, monitors, requests
 from auscult.streaming.feeds import Feed
 from auscult.streaming.tables import MergedTable, read_appended
+from tests.brute_force import exam_file_rows
+from tests.comparing import to_pandas
 
 
 @dataclass(frozen=True)
@@ -106,11 +111,12 @@ def test_an_older_or_unanswerable_request_never_replaces_a_risk(spark, data_dir,
     assert dict(requests.read_latest_risk(spark, output).select("patient_id", "request_id").collect()) == {1: 10, 2: 21}
 
 
-def test_files_are_loaded_once_as_they_land(spark, landing, output):
+def test_files_are_loaded_once_whatever_their_date(spark, landing, output):
     (landing / "première visite.csv").write_text("id;ap_hi\n1;120\n2;130;9\n")
     with pytest.raises(StreamingQueryException, match="crash made up"):
         exams.start_file_ingestion(spark, CrashingFeed(str(landing)), output).awaitTermination()
     (landing / "second.CSV").write_text("ap_lo,ap_hi\n90,140\n")
+    os.utime(landing / "second.CSV", (march(1).timestamp(),) * 2)
     (landing / "notes.txt").write_text("ap_hi\n150\n")
     exams.start_file_ingestion(spark, Feed(str(landing)), output).awaitTermination()
     assert sorted(row.ap_hi for row in read_appended(spark, f"{output}/raw_exams").collect()) == [120, 140]
@@ -118,6 +124,17 @@ def test_files_are_loaded_once_as_they_land(spark, landing, output):
     assert sorted(reasons) == ["too_many_fields", "unsupported"]
 
 
+def test_replayed_files_load_like_the_csv_module_reads_them(spark, data_dir, table):
+    loaded = [
+        (file.Index, *row)
+        for file in table("exam_files").itertuples()
+        for row in exam_file_rows(file.file_name, file.body)[0]
+    ]
+    pressures = pd.DataFrame(loaded, columns=["file_id", *EXAM_COLUMNS]).groupby("file_id").ap_hi
+    expected = pressures.agg(n_rows="size", n_with_pressure="count", mean_ap_hi="mean")
+    pd.testing.assert_frame_equal(to_pandas(exams.stream_ingest_files(spark, data_dir), "file_id"), expected)
+
+
 def test_merged_table_ignores_repeated_and_redoes_unfinished_batches(spark, tmp_path):
     table = MergedTable(str(tmp_path), ["key"], {"n": F.sum})
     for batch_id in (0, 1, 1, 2, 0, 3):

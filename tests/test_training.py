@@ -9,6 +9,7 @@ import pytest
 
 from auscult.clinical import FEATURES
 from auscult.errors import InvalidInputError, MissingInputError
+from auscult.models.boosting import BoostingSettings
 from auscult.plans.training import end_to_end
 from auscult.plans.training.boosting import train_with_early_stopping, tune_boosted_trees
 from auscult.plans.training.production import Budget, train_and_select_model, train_production_model
@@ -105,6 +106,8 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, data_dir, table, tmp_pa
         broken.setattr(end_to_end, "save_package", lambda *_: 1 / 0)
         end_to_end.raw_exams_to_model(spark, data_dir, str(tmp_path))
     finished = pq.ParquetDataset(tmp_path / "splits.parquet").files
+    with pytest.raises(InvalidInputError, match="started with the settings"):
+        end_to_end.raw_exams_to_model(spark, data_dir, str(tmp_path), BoostingSettings(seed=7))
     resumed = to_pandas(end_to_end.raw_exams_to_model(spark, "no longer needed", str(tmp_path)), "id")
     assert pq.ParquetDataset(tmp_path / "splits.parquet").files == finished
     pd.testing.assert_frame_equal(resumed, unbroken, rtol=1e-9)
