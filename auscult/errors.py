@@ -15,7 +15,7 @@ class MissingInputError(AuscultError, FileNotFoundError):
 
 
 class InvalidInputError(AuscultError, ValueError):
-    """An input exists but cannot be used: wrong format, absent columns, no usable rows."""
+    """An input cannot be used: wrong format, absent columns, no usable rows, or a setting out of range."""
 
 
 class SizeLimitError(AuscultError):

@@ -18,6 +18,7 @@ from auscult.functions.classification import (
 )
 from auscult.functions.columns import aliased, number, positive_part, ratio, varies
 from auscult.operators.distribution import Distribution
+from auscult.operators.summaries import broadcast_if_small
 from auscult.sources.storage import checkpointed
 
 PERCENT_GRID = Grid(size=101, divisor=100)
@@ -180,11 +181,12 @@ def bounded_auc(scored: DataFrame, keys: Sequence[str], max_width: float = 0.002
     cells = checkpointed(_score_cells(placed, keys, max_width))
 
     crowded = cells.where("crowded").select(*cell_keys)
-    if crowded.isEmpty():
-        cells = cells.withColumn("concordant", number(None))
-    else:
-        ranked = score_distribution(placed.join(crowded, cell_keys, "left_semi"), cell_keys).concordance()
+    if n_crowded := crowded.count():
+        in_crowds = placed.join(broadcast_if_small(crowded, n_crowded), cell_keys, "left_semi")
+        ranked = score_distribution(in_crowds, cell_keys).concordance()
         cells = cells.join(ranked.select(*cell_keys, "concordant"), cell_keys, "left")
+    else:
+        cells = cells.withColumn("concordant", number(None))
 
     pos, neg = F.col("pos").cast("double"), F.col("neg")
     pairs = F.sum(pos) * F.sum(neg)

@@ -18,12 +18,6 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Before costly row work, deal out a scan that would leave most cores idle. Others are left alone."""
-    cores = core_count(frame)
-    return frame.repartition(cores, key) if 2 * partition_count(frame) < cores else frame
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while it is read repeatedly. Lost parts are rebuilt from its lineage."""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.columns import by_name, clip, column, finite, first_match, number, rows_of
+from auscult.functions.columns import any_of, by_name, clip, column, finite, number, rows_of
 from auscult.operators.quantiles import QUARTILES, exact_quantiles
 from auscult.operators.reshaping import aggregate_per
 
@@ -63,27 +63,27 @@ def apply_caps(frame: DataFrame, caps: Mapping[str, Fences]) -> DataFrame:
     return frame.withColumns(capped)
 
 
-def capping_figures(caps: Mapping[str, Fences]) -> dict[str, dict[str, Column]]:
-    """Per column, aggregates for how many values capping raises and lowers, and for the mean before and after."""
-    figures = {}
+def capped_counts(caps: Mapping[str, Fences]) -> dict[str, Column]:
+    """Per column, an aggregate for the number of values that capping moves."""
+    return {name: F.count_if(any_of(limits.outlier_tests(finite(name)))) for name, limits in caps.items()}
+
+
+def capping_effect(frame: DataFrame, caps: Mapping[str, Fences]) -> DataFrame:
+    """One row per ``feature``: its caps, how many values they move, and the mean before and after."""
+    effects = {}
     for name, limits in caps.items():
-        value = finite(name)
+        value, (q1, _, q3, lower, upper) = finite(name), map(number, limits)
         too_low, too_high = limits.outlier_tests(value)
-        figures[name] = {
+        effects[name] = {
+            "q1": q1,
+            "q3": q3,
+            "lower_cap": lower,
+            "upper_cap": upper,
             "n_raised": F.count_if(too_low),
             "n_lowered": F.count_if(too_high),
             "mean_before": F.avg(value),
-            "mean_after": F.avg(first_match([(too_low, limits.lower), (too_high, limits.upper)], value)),
+            "mean_after": F.avg(F.when(too_low, lower).when(too_high, upper).otherwise(value)),
         }
-    return figures
-
-
-def capping_effect(frame: DataFrame, caps: Mapping[str, Fences]) -> DataFrame:
-    """One row per ``feature``: its quartiles, its caps and its :func:`capping_figures`."""
-    effects = {}
-    for name, figures in capping_figures(caps).items():
-        q1, _, q3, lower, upper = map(number, caps[name])
-        effects[name] = {"q1": q1, "q3": q3, "lower_cap": lower, "upper_cap": upper, **figures}
     return aggregate_per(frame, "feature", effects)
 
 
@@ -98,8 +98,7 @@ def box_statistics(frame: DataFrame, columns: Sequence[str], groups: Mapping[str
     boxes = []
     for (name, group), fences in fit_fences(frame, members).items():
         value = members[name, group]
-        too_low, too_high = fences.outlier_tests(value)
-        inlier = F.when(~(too_low | too_high), value)
+        inlier = F.when(~any_of(fences.outlier_tests(value)), value)
         boxes.append(
             {
                 "feature": name,

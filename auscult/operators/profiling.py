@@ -18,20 +18,17 @@ QUANTILE_SKETCH_SIZE = 8192
 DISTINCT_SKETCH_BITS = 14
 
 
-def gap_counts(frame: DataFrame) -> dict[str, dict]:
-    """Per column of any table, its type and aggregates for its numbers of rows and of missing values."""
-    return {
-        name: {"data_type": kind, "n_rows": F.count("*"), "n_missing": F.count_if(is_missing_cell(frame, name))}
-        for name, kind in frame.dtypes
-    }
+def gap_counts(frame: DataFrame) -> dict:
+    """Aggregates for the number of rows of any table, and for the ``missing`` values of each of its columns."""
+    missing = {name: F.count_if(is_missing_cell(frame, name)) for name in frame.columns}
+    return {"n_rows": F.count("*"), "missing": missing}
 
 
-def shape_report(columns: Mapping[str, Mapping]) -> dict:
-    """Shape, types and missing values of a table, from the figures of :func:`gap_counts` or :func:`column_quality`."""
-    missing = {name: figures["n_missing"] for name, figures in columns.items()}
+def shape_report(frame: DataFrame, n_rows: int, missing: Mapping[str, int]) -> dict:
+    """The sections of a quality report on a table's shape, types and missing values."""
     return {
-        "shape": {"rows": max(figures["n_rows"] for figures in columns.values()), "columns": len(columns)},
-        "types": {name: figures["data_type"] for name, figures in columns.items()},
+        "shape": {"rows": n_rows, "columns": len(frame.columns)},
+        "types": dict(frame.dtypes),
         "missing_values": {"total": sum(missing.values()), "by_column": missing},
     }
 

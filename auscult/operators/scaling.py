@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from auscult.errors import InvalidInputError
 from auscult.functions.columns import by_name, finite, number, ratio, varies
 from auscult.functions.distributions import normal_quantile
 from auscult.operators.quantiles import MEDIAN, QUARTILES, OrderStatistics, even_levels, order_statistics, ranks_around
@@ -86,7 +87,7 @@ def fit_scaler(frame: DataFrame, rules: Mapping[str, str], fill: bool = False, p
     these for a nearly symmetric column, the second for a skewed one and the third for a very skewed one.
     """
     if unknown := set(rules.values()) - set(RULES):
-        raise ValueError(f"Unknown scaling rules {sorted(unknown)}: expected {', '.join(RULES)}")
+        raise InvalidInputError(f"Unknown scaling rules {sorted(unknown)}: expected {', '.join(RULES)}")
     moments = _moments(frame, [name for name, rule in rules.items() if rule in ("standard", "by_skew")])
     skewness = {name: figures.skewness for name, figures in moments.items()}
     rules = {name: _rule_for(skewness.get(name)) if rule == "by_skew" else rule for name, rule in rules.items()}

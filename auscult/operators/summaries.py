@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,11 @@ def materialised(frame: DataFrame) -> DataFrame:
     return local_frame(frame.sparkSession, collect_summary(frame), frame.schema)
 
 
+def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow frame of known length for broadcasting, or else leave it to a shuffle join."""
+    return F.broadcast(frame) if n_rows <= MAX_SUMMARY_ROWS else frame
+
+
 class Figures:
     """Aggregates for a report that are gathered while a frame is written.
 

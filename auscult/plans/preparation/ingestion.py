@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auscult.catalog import job
 from auscult.clinical import FEATURES
-from auscult.operators.execution import concurrently, spread
+from auscult.operators.execution import concurrently
 from auscult.sources.exam_files import Ingested, audit_lines, delivered_lines, ingest_files, ingest_lines
 from auscult.sources.requests import parse_payloads, read_distinct_requests, with_defaults
 from auscult.sources.sinks import write_parquet
@@ -64,8 +64,7 @@ def normalize_requests(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = ("file_id", "file_name", "body")
-    return delivered_lines(spread(read_table(spark, data_dir, "exam_files", columns).select(*columns), "file_id"))
+    return delivered_lines(read_table(spark, data_dir, "exam_files", ("file_id", "file_name", "body")))
 
 
 def _store(ingested: Ingested, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from auscult.functions.groups import OVERALL
 from auscult.operators import cleaning, profiling
 from auscult.operators.imputation import fit_medians
 from auscult.operators.reshaping import stack
-from auscult.operators.summaries import materialised, summary_by
+from auscult.operators.summaries import materialised
 from auscult.operators.validation import is_implausible, is_incomplete, is_late, validate_ranges
 from auscult.sources.sinks import write_report
 from auscult.sources.storage import output_folder
@@ -20,9 +20,11 @@ from auscult.sources.tables import read_cohort, read_exams, read_table
 @job
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each raw column's type, missing values and distinct values. Writes ``data_quality.json``."""
-    quality = materialised(profiling.column_quality(read_exams(spark, data_dir), EXAM_COLUMNS))
-    folder = output_folder(spark, output_dir, "quality")
-    write_report(spark, f"{folder}/data_quality.json", profiling.shape_report(summary_by(quality, "column_name")))
+    clinical = read_exams(spark, data_dir).select(*EXAM_COLUMNS)
+    quality = materialised(profiling.column_quality(clinical, EXAM_COLUMNS))
+    columns = quality.collect()
+    report = profiling.shape_report(clinical, columns[0].n_rows, {row.column_name: row.n_missing for row in columns})
+    write_report(spark, f"{output_folder(spark, output_dir, 'quality')}/data_quality.json", report)
     return quality
 
 

@@ -90,15 +90,14 @@ def prepare_table(
 
     caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled)
     moved, gaps = Figures(), Figures()
-    scaled = scaler.transform(outliers.apply_caps(moved.watch(filled, outliers.capping_figures(caps)), caps))
+    scaled = scaler.transform(outliers.apply_caps(moved.watch(filled, outliers.capped_counts(caps)), caps))
     prepared = write_parquet(gaps.watch(scaled, gap_counts(scaled)), f"{folder}/prepared.parquet")
 
     limits = {column: (fences.lower, fences.upper) for column, fences in caps.items() if fences.lower is not None}
     parameters = {"imputer": asdict(imputer), "modes": modes, "caps": limits, "scaler": scaler.to_dict()}
     write_report(spark, f"{folder}/parameters.json", parameters)
-    capped = {column: counts["n_raised"] + counts["n_lowered"] for column, counts in moved.result().items()}
-    quality = shape_report(gaps.result()) | {"capped_values": {"total": sum(capped.values()), "by_column": capped}}
-    write_report(spark, f"{folder}/quality.json", quality)
+    capped = {"total": sum(moved.result().values()), "by_column": moved.result()}
+    write_report(spark, f"{folder}/quality.json", shape_report(prepared, **gaps.result()) | {"capped_values": capped})
     return prepared
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from auscult.catalog import job
 from auscult.clinical import SEED
 from auscult.operators import bootstrap, curves, scoring
-from auscult.operators.execution import spread
 from auscult.operators.model_comparison import compare_packages, staged_losses, with_early_stop
 from auscult.operators.summaries import local_frame, materialised
 from auscult.sources.packages import load_newest_package, load_packages
@@ -47,7 +46,7 @@ def evaluate_saved_model(
 def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show each saved model's quality, and for how many patients it decides otherwise than the newest."""
     packages = load_packages(spark, model_dir or data_dir)
-    return compare_packages(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
+    return compare_packages(read_labelled_features(spark, data_dir), packages)
 
 
 @job
@@ -56,7 +55,7 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """Trace each saved model's loss tree by tree, and mark where early stopping would have cut it."""
     packages = load_packages(spark, model_dir or data_dir)
-    losses = staged_losses(spread(read_labelled_features(spark, data_dir), "patient_id"), packages)
+    losses = staged_losses(read_labelled_features(spark, data_dir), packages)
     n_trees = F.row_number().over(Window.partitionBy("model_id").orderBy("tree_no", "tree_id")).alias("n_trees")
     trees = read_table(spark, model_dir or data_dir, "model_trees").select("model_id", "tree_no", n_trees)
     return with_early_stop(trees.join(losses, ["model_id", "n_trees"], "left"), patience).drop("n_trees")

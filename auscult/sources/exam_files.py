@@ -19,8 +19,7 @@ from auscult.errors import MissingInputError
 from auscult.functions.columns import evaluated_once, finite, number
 from auscult.functions.parsing import decimal_field, split_fields, unquote
 from auscult.operators.cleaning import coerce_numeric
-from auscult.operators.execution import spread
-from auscult.operators.summaries import local_frame
+from auscult.operators.summaries import broadcast_if_small, local_frame
 from auscult.sources.storage import checkpointed, exists
 
 DELIVERY_SCHEMA = "file_id bigint, clinic_id bigint, file_name string, received_at timestamp, body string"
@@ -29,10 +28,6 @@ DELIVERY_SCHEMA = "file_id bigint, clinic_id bigint, file_name string, received_
 LARGE_FILE_BYTES = 1_000_000
 LINES_PER_RUN = 2000
 
-# The layouts of up to this many files are broadcast to their lines. Beyond that they meet in a shuffle
-# join, in which Spark splits the lines of a huge file.
-MAX_BROADCAST_FILES = 200_000
-
 
 class Ingested(NamedTuple):
     """The typed rows with their ``file_id``, and the files and lines that were set aside with a ``reason``."""
@@ -50,7 +45,7 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
     is_large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
     run_no = F.floor(F.col("line_no") / LINES_PER_RUN)
     large = _split_bodies(deliveries.where(is_large)).repartition("file_id", run_no)
-    return _split_bodies(spread(deliveries.where(~is_large), "file_id")).unionByName(large).drop("line_no")
+    return _split_bodies(deliveries.where(~is_large)).unionByName(large).drop("line_no")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -159,8 +154,7 @@ def _lines_of_files(spark: SparkSession, names: list[str]) -> DataFrame:
     files = checkpointed(files.drop("first_line", "size"))
 
     usable, unusable = files.where("status = 'ok'"), files.where("status != 'ok'")
-    layouts = F.broadcast(usable) if len(names) <= MAX_BROADCAST_FILES else usable
-    data = lines.join(layouts, "file_id").where("position != start")
+    data = lines.join(broadcast_if_small(usable, len(names)), "file_id").where("position != start")
     return data.unionByName(unusable, allowMissingColumns=True).drop("position", "start")
 
 

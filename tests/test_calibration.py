@@ -39,7 +39,9 @@ def beta_design(scores):
     return np.column_stack([np.log(clipped), -np.log(1 - clipped), np.ones(len(scores))])
 
 
-def test_isotonic_curves_match_sequential_pooling(spark, many_ranges, candidates, candidates_dir):
+@pytest.mark.parametrize("limit", [calibration.MAX_BROADCAST_CORNERS, 0])
+def test_isotonic_curves_match_sequential_pooling(spark, many_ranges, candidates, candidates_dir, monkeypatch, limit):
+    monkeypatch.setattr(calibration, "MAX_BROADCAST_CORNERS", limit)
     for model, found in to_pandas(fit_isotonic_calibrator(spark, candidates_dir)).groupby("model_name"):
         rows, expected = holdout(candidates, model, "cal"), found.base_score
         if len(rows):
