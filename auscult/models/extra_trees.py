@@ -40,13 +40,13 @@ def fit_extra_trees(
     for _ in range(max_depth):
         drawn = [tree.draw_cuts(chance) for tree in trees]
         questions = [(tree.trains_on, tree.levels, cuts) for tree, cuts in zip(trees, drawn)]
-        (by_tree,) = binned.blocks.sums(partial(_count, questions))
-        for tree, cuts, counts in zip(trees, drawn, by_tree):
+        for tree, cuts, counts in zip(trees, drawn, binned.blocks.sums(partial(_count, questions))):
             tree.keep_best(cuts, counts)
     return [ExtraTrees(tuple(binned.borders), [tree.finished() for tree in forest]) for forest in forests]
 
 
 def _goes_right(columns: np.ndarray, level: Level, nodes: np.ndarray) -> np.ndarray:
+    """Whether each row passes the test of the node that it is in."""
     features, borders = level
     return columns.ravel().take((features * len(nodes)).take(nodes) + np.arange(len(nodes))) > borders.take(nodes)
 
@@ -59,7 +59,7 @@ def _descend(columns: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
 
 
 def _count(questions: Sequence[tuple[np.ndarray, list[Level], Level]], *fields: np.ndarray) -> list[np.ndarray]:
-    """Rows by tree, drawn cut, node, side and class."""
+    """For each tree, its training rows by drawn cut, node, side and class."""
     block, counts = Block(*fields), []
     for trains_on, levels, cuts in questions:
         rows = np.flatnonzero(trains_on.take(block.parts))
@@ -67,7 +67,7 @@ def _count(questions: Sequence[tuple[np.ndarray, list[Level], Level]], *fields:
         nodes = _descend(bins, levels)
         cells, size = 4 * nodes + block.labels.take(rows), 4 << len(levels)
         counts.append([np.bincount(cells + 2 * _goes_right(bins, cut, nodes), minlength=size) for cut in zip(*cuts)])
-    return [np.reshape(counts, (*np.shape(counts)[:2], -1, 2, 2))]
+    return [np.reshape(by_cut, (len(by_cut), -1, 2, 2)) for by_cut in counts]
 
 
 class _GrowingTree:

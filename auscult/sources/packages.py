@@ -48,7 +48,9 @@ def save_package(spark: SparkSession, package: ModelPackage, model_dir: str) ->
 
     The trees are written first, so a save that breaks off leaves no package without its trees.
     """
-    last_model, last_tree = _highest_ids(spark, model_dir)
+    tree_path, package_path = f"{model_dir}/model_trees.parquet", f"{model_dir}/model_packages.parquet"
+    last_model = max(_highest_id(spark, path, "model_id") for path in (tree_path, package_path))
+    last_tree = _highest_id(spark, tree_path, "tree_id")
     package, names = package._replace(model_id=last_model + 1), package.feature_names
     trees = [
         (last_tree + number, package.model_id, number, [names[f] for f in features], borders, values, weights)
@@ -56,18 +58,16 @@ def save_package(spark: SparkSession, package: ModelPackage, model_dir: str) ->
     ]
     header = (package.model_id, datetime.now(UTC), names, package.defaults, package.ensemble.bias)
     row = (*header, *package.calibrator, package.threshold, package.bands)
-    for name, rows, schema in (("model_trees", trees, TREE_SCHEMA), ("model_packages", [row], PACKAGE_SCHEMA)):
-        local_frame(spark, rows, schema).coalesce(1).write.parquet(f"{model_dir}/{name}.parquet", mode="append")
+    local_frame(spark, trees, TREE_SCHEMA).coalesce(1).write.parquet(tree_path, mode="append")
+    local_frame(spark, [row], PACKAGE_SCHEMA).write.parquet(package_path, mode="append")
     logger.info("Saved model %d with %d trees in %s", package.model_id, len(trees), model_dir)
     return package
 
 
-def _highest_ids(spark: SparkSession, model_dir: str) -> tuple[int, int]:
-    path = f"{model_dir}/model_trees.parquet"
+def _highest_id(spark: SparkSession, path: str, name: str) -> int:
     if not exists(spark, path):
-        return 0, 0
-    trees = spark.read.schema(TREE_SCHEMA).parquet(path)
-    return tuple(trees.agg(F.max("model_id"), F.max("tree_id")).fillna(0).first())
+        return 0
+    return spark.read.schema(f"{name} bigint").parquet(path).agg(F.max(name)).first()[0] or 0
 
 
 def _package_rows(spark: SparkSession, model_dir: str) -> list[Row]:

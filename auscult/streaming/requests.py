@@ -1,4 +1,4 @@
-"""Scoring requests as they arrive."""
+"""Scoring requests as they arrive. A stream loads the registry when it starts; restart it to use a new model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

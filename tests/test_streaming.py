@@ -135,6 +135,15 @@ def test_replayed_files_load_like_the_csv_module_reads_them(spark, data_dir, tab
     pd.testing.assert_frame_equal(to_pandas(exams.stream_ingest_files(spark, data_dir), "file_id"), expected)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_dir, tmp_path, output):
+    stored = spark.read.parquet(f"{small_dir}/exams.parquet")
+    stored.repartition(7).write.parquet(f"{tmp_path}/exams.parquet")
+    for _ in range(2):
+        days = monitors.stream_daily_quality(spark, str(tmp_path), output).collect()
+        assert sum(day.n_exams for day in days) == stored.count()
+    assert sorted(os.listdir(output)) == ["checkpoint", "daily_quality"]
+
+
 def test_merged_table_ignores_repeated_and_redoes_unfinished_batches(spark, tmp_path):
     table = MergedTable(str(tmp_path), ["key"], {"n": F.sum})
     for batch_id in (0, 1, 1, 2, 0, 3):
