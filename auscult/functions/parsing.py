@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _DECIMAL_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
@@ -38,17 +38,26 @@ def unquote(field: Column) -> Column:
 
 
 def json_envelope(text: Column, keys: Sequence[str]) -> Column:
-    """Parse JSON text into a struct whose ``body`` holds the raw text of the wanted top-level keys.
+    """Parse JSON text for the wanted top-level keys; see :func:`json_body` and :func:`is_json_object`.
 
-    Spark stops reading after the first JSON value. The text is therefore wrapped in an object that
-    ends with the text's own hash, which is only reached if nothing trails the value.
+    Spark stops reading after the first JSON value. The text is therefore put in a list before a seal with
+    its own hash, which only comes second in that list if the text was exactly one value.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), F.hash(text).cast("string"), F.lit("}"))
-    body = StructType([StructField(key, StringType()) for key in keys])
-    schema = StructType().add("body", body).add("seal", "integer").add("damage", "string")
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":'), _seal(text), F.lit("}]}"))
+    item = StructType([StructField(key, StringType()) for key in (*keys, "seal")])
+    return F.from_json(wrapped, StructType().add("items", ArrayType(item)).add("damage", "string"), _STRICT_JSON)
+
+
+def json_body(envelope: Column) -> Column:
+    """A struct with the raw text of each wanted key."""
+    return F.get(envelope["items"], 0)
 
 
 def is_json_object(envelope: Column, text: Column) -> Column:
     """Whether the text behind a :func:`json_envelope` was exactly one valid JSON object."""
-    return envelope["body"].isNotNull() & envelope["damage"].isNull() & envelope["seal"].eqNullSafe(F.hash(text))
+    is_sealed = F.get(envelope["items"], 1)["seal"].eqNullSafe(_seal(text))
+    return is_sealed & json_body(envelope).isNotNull() & envelope["damage"].isNull()
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

@@ -14,13 +14,14 @@ from auscult.functions.classification import class_counts
 from auscult.functions.columns import positive_part, sum_of
 from auscult.operators.execution import core_count
 from auscult.operators.histograms import rank_bins
-from auscult.operators.reshaping import numbered_values
+from auscult.operators.reshaping import numbered_values, with_feature_names
+from auscult.operators.summaries import broadcast_if_small
 from auscult.sources.storage import checkpointed
 
 # The neighbour search holds about this many points in one task, or fewer if cores would stay idle.
 POINTS_PER_RANGE = 2_000_000
 
-_SCAN_SCHEMA = "feature string, range_no int, label int, value double, noise double, closer bigint, n bigint"
+_SCAN_FIELDS = "range_no int, label int, value double, noise double, closer bigint, n bigint"
 
 
 def binned_information(frame: DataFrame, columns: Sequence[str], label: str, max_bins: int = 20) -> DataFrame:
@@ -42,13 +43,17 @@ def binned_information(frame: DataFrame, columns: Sequence[str], label: str, max
     )
 
 
-def neighbour_information(values: DataFrame, key: str, k: int = 3, seed: int = SEED) -> DataFrame:
-    """The estimate of Ross (2014) for each ``feature``, from its ``value``, 0/1 ``label`` and row key.
+def neighbour_information(
+    frame: DataFrame, columns: Sequence[str], label: str, key: str, k: int = 3, seed: int = SEED
+) -> DataFrame:
+    """The estimate of Ross (2014) for each ``feature``. Ties are broken by a hash of the row key.
 
     It is null for a feature with no more than ``k`` rows in one of the classes.
     """
     noise = F.shiftright(F.xxhash64(F.lit(seed), key, "feature"), 16).cast("double")
-    points = values.select("feature", "value", F.col("label").cast("int"), noise.alias("noise"))
+    points = numbered_values(frame, columns, [key, label]).select(
+        "feature", "value", F.col(label).cast("int").alias("label"), noise.alias("noise")
+    )
     classes = (
         neighbour_counts(points, k)
         .groupBy("feature", "label")
@@ -57,9 +62,10 @@ def neighbour_information(values: DataFrame, key: str, k: int = 3, seed: int = S
     size, n_rows = F.col("size"), F.sum("size")
     estimate = _digamma(n_rows) + _digamma(F.lit(k)) - F.sum(size * _digamma(size) + F.col("crowding")) / n_rows
     defined = (F.count("*") == 2) & (F.min(size) > k)
-    return classes.groupBy("feature").agg(
+    estimates = classes.groupBy("feature").agg(
         n_rows.alias("n_rows"), F.when(defined, positive_part(estimate)).alias("mutual_info")
     )
+    return with_feature_names(estimates, columns)
 
 
 def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_PER_RANGE) -> DataFrame:
@@ -71,8 +77,7 @@ def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_P
     few are settled by a join with the ranges they reach.
     """
     n_ranges = max(math.ceil(points.count() / points_per_range), core_count(points))
-    order = ("feature", "value", "noise")
-    ranged = points.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    ranged = points.repartitionByRange(n_ranges, "feature", "value", "noise").sortWithinPartitions("value", "noise")
     ordered = checkpointed(ranged.withColumn("range_no", F.spark_partition_id()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +86,8 @@ def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_P
             for feature in table["feature"].unique():
                 yield from _scan_range(table.filter(pc.equal(table["feature"], feature)), k)
 
-    scanned = checkpointed(ordered.mapInArrow(scan, _SCAN_SCHEMA))
+    feature_type = dict(points.dtypes)["feature"]
+    scanned = checkpointed(ordered.mapInArrow(scan, f"feature {feature_type}, {_SCAN_FIELDS}"))
     inner = scanned.where("closer IS NOT NULL").select("feature", "label", "closer", "n")
     return inner.unionByName(_settle_outer_points(scanned.where("closer IS NULL"), ordered, k, n_ranges))
 
@@ -138,7 +144,7 @@ def _settle_outer_points(outer: DataFrame, points: DataFrame, k: int, n_ranges:
         return F.array(along_value, sign * (F.lead(noise, offset).over(in_class) - noise))
 
     spans = [F.greatest(distance_to(-left), distance_to(k - left)) for left in range(k + 1)]
-    balls = (
+    balls = checkpointed(
         outer.select(
             "feature",
             "label",
@@ -156,7 +162,7 @@ def _settle_outer_points(outer: DataFrame, points: DataFrame, k: int, n_ranges:
     fine_distance = F.when(offset == 0, F.abs(fine_offset)).otherwise(F.signum(offset) * fine_offset)
     return (
         points.drop("label")
-        .join(balls, ["feature", "range_no"])
+        .join(broadcast_if_small(balls, balls.count()), ["feature", "range_no"])
         .where((F.abs(offset) < radius[0]) | ((F.abs(offset) == radius[0]) & (fine_distance < radius[1])))
         .groupBy("feature", "label", "centre", "centre_noise", "n")
         .agg(F.count("*").alias("closer"))

@@ -23,6 +23,7 @@ def responsible_ai_report(
     Writes one folder per section and returns the table of contents. Predictions are joined to their
     patients once, and Spark serves every job from that cached join.
     """
+    folder = output_folder(spark, output_dir, "audit")
     jobs = partial(section_of, spark, data_dir)
     at_threshold = partial(jobs, threshold=threshold)
     with cached(read_patient_outcomes(spark, data_dir)) as joined:
@@ -32,7 +33,8 @@ def responsible_ai_report(
             | at_threshold(fairness.fairness_by_group, fairness.fairness_gaps, fairness.diagnostics_by_group),
             "errors": at_threshold(fairness.error_feature_profile, fairness.error_rates_by_risk_level),
             "risk_groups": jobs(risk_groups.risk_level_profiles, risk_groups.score_distribution_summary)
-            | at_threshold(risk_groups.risk_group_metrics, risk_groups.score_histograms),
+            | at_threshold(risk_groups.score_histograms)
+            | at_threshold(risk_groups.risk_group_metrics, output_dir=f"{folder}/risk_groups"),
             "calibration": jobs(calibration.calibration_curves_by_group, calibration.probability_loss_by_group),
             "discrimination": {
                 "roc_curve": lambda: curves.roc_points(scores),
@@ -41,4 +43,4 @@ def responsible_ai_report(
             },
             "clinical_utility": jobs(discrimination.decision_curve, discrimination.threshold_sweep),
         }
-        return write_sections(spark, sections, output_folder(spark, output_dir, "audit"))
+        return write_sections(spark, sections, folder)

@@ -10,7 +10,7 @@ from auscult.functions.columns import encode
 from auscult.operators import association, information, redundancy
 from auscult.operators.execution import concurrently
 from auscult.operators.imputation import fill_gaps, fit_medians
-from auscult.operators.reshaping import complete, finite_values
+from auscult.operators.reshaping import complete
 from auscult.operators.summaries import materialised
 from auscult.sources.sinks import write_csv
 from auscult.sources.storage import output_folder
@@ -76,9 +76,9 @@ def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mutual_information_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each engineered score says about the outcome from nearest neighbours, without bins."""
-    patients = read_labelled_features(spark, data_dir).withColumnRenamed("target", "label")
-    values = finite_values(patients, SCORES, ["patient_id", "label"])
-    return complete(information.neighbour_information(values, "patient_id"), {"feature": SCORES}, zero=["n_rows"])
+    patients = read_labelled_features(spark, data_dir)
+    estimates = information.neighbour_information(patients, SCORES, "target", "patient_id")
+    return complete(estimates, {"feature": SCORES}, zero=["n_rows"])
 
 
 @job

@@ -159,16 +159,18 @@ def _lines_of_files(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def _ingest_parquet(spark: SparkSession, names: list[str]) -> list[Ingested]:
-    """Read Parquet deliveries together, halving the list for as long as their column types conflict."""
+    """Read Parquet deliveries together, halving the list for as long as one is damaged or their types conflict."""
     if not names:
         return []
     try:
         table = spark.read.parquet(*_as_patterns(names), mergeSchema=True)
-    except (PySparkException, Py4JJavaError):
-        if len(names) == 1:
+    except (PySparkException, Py4JJavaError) as error:
+        if middle := len(names) // 2:
+            return _ingest_parquet(spark, names[:middle]) + _ingest_parquet(spark, names[middle:])
+        if "is not a Parquet file" not in str(error):
             raise
-        middle = len(names) // 2
-        return _ingest_parquet(spark, names[:middle]) + _ingest_parquet(spark, names[middle:])
+        no_rows = local_frame(spark, [], ", ".join(["file_id bigint", *[f"{name} double" for name in EXAM_COLUMNS]]))
+        return [Ingested(no_rows, _set_aside(_listed(spark, names), "damaged"))]
     cells = [name if name in table.columns else number(None).alias(name) for name in EXAM_COLUMNS]
     rows = coerce_numeric(table.select(_file_id(), *cells), EXAM_COLUMNS)
     empty = _listed(spark, names).join(rows.select("file_id").distinct(), "file_id", "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import FEATURES, REQUEST_DEFAULTS
 from auscult.functions.columns import evaluated_once, how_many, is_missing
-from auscult.functions.parsing import decimal_number, is_json_object, json_envelope
+from auscult.functions.parsing import decimal_number, is_json_object, json_body, json_envelope
 from auscult.operators.imputation import fill_gaps
 from auscult.sources.tables import read_table
 
@@ -24,11 +24,12 @@ def read_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_payloads(requests: DataFrame) -> DataFrame:
     """Add ``readable``, which says whether the payload is a JSON object, and the numbers it gives."""
-    payload = F.col("payload")
+    payload, envelope = F.col("payload"), F.col("envelope")
+    body = json_body(envelope)
     return (
         requests.withColumn("envelope", evaluated_once(json_envelope(payload, FEATURES)))
-        .withColumn("readable", is_json_object(F.col("envelope"), payload))
-        .withColumns({feature: decimal_number(F.col(f"envelope.body.{feature}")) for feature in FEATURES})
+        .withColumn("readable", is_json_object(envelope, payload))
+        .withColumns({feature: decimal_number(body[feature]) for feature in FEATURES})
         .drop("envelope")
     )
 

@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current and current.startswith(f"{_qualified(spark, configured)}/")):
             context.setCheckpointDir(configured)
     elif not current:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise AuscultError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="auscult-"))
     return context.getCheckpointDir()

@@ -99,7 +99,10 @@ def exam_file_rows(file_name: str, body: str | None) -> tuple[list[tuple], int]:
     lines = [line for line in re.split(r"\r?\n", (body or "").removeprefix("\N{BYTE ORDER MARK}")) if line]
     if not file_name.lower().endswith(".csv") or len(lines) < 2:
         return [], 0
-    header, *records = csv.reader(lines, delimiter=";" if ";" in lines[0] else ",")
+    separator = ";" if ";" in lines[0] else ","
+    # A separator never counts between quotes; the reader alone honours only quotes that open a field.
+    masked = [re.sub('"[^"]*"', lambda quoted: quoted[0].replace(separator, "?"), line) for line in lines]
+    header, *records = csv.reader(masked, delimiter=separator)
     if not set(header) & set(EXAM_COLUMNS):
         return [], 0
     kept = [dict(zip(header, record)) for record in records if len(record) <= len(header)]

@@ -87,6 +87,15 @@ def test_a_file_larger_than_a_split_keeps_its_header(spark, tmp_path):
     assert sorted(row.age for row in raw.collect()) == list(range(5000))
 
 
+def test_a_damaged_parquet_file_does_not_stop_the_others(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    pq.write_table(pa.table({"ap_hi": [120]}), tmp_path / "in" / "whole.parquet")
+    # A transfer that broke off, made up for the test.
+    (tmp_path / "in" / "cut.parquet").write_bytes((tmp_path / "in" / "whole.parquet").read_bytes()[:-20])
+    assert [row.ap_hi for row in ingest_exam_folder(spark, f"{tmp_path}/in", str(tmp_path)).collect()] == [120]
+    assert pq.read_table(tmp_path / "set_aside.parquet")["reason"].to_pylist() == ["damaged"]
+
+
 def test_absent_folder_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         ingest_exam_folder(spark, str(tmp_path / "nowhere"))
