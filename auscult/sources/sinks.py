@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from auscult.sources.storage import read_text, write_text
+from auscult.errors import MissingInputError
+from auscult.sources.storage import exists, read_text, write_text
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,8 @@ def write_report(spark: SparkSession, path: str, report: Mapping) -> None:
 
 def read_report(spark: SparkSession, path: str) -> dict:
     """Read a report written by :func:`write_report`."""
+    if not exists(spark, path):
+        raise MissingInputError(f"No report at {path}")
     return json.loads(read_text(spark, path))
 
 

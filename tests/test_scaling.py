@@ -10,7 +10,8 @@ from auscult.operators.encoding import LabelEncoder, fit_label_table
 from auscult.operators.scaling import fit_scaler
 from auscult.operators.summaries import local_frame
 from auscult.plans.preparation.features import metabolic_score
-from auscult.plans.preparation.scaling import load_scaler, scale_by_skew, scale_quantile_normal
+from auscult.plans.preparation.scaling import scale_by_skew, scale_quantile_normal
+from auscult.sources.fitted import load_scaler
 from auscult.sources.storage import checkpointed
 from tests import brute_force
 from tests.comparing import to_pandas
