@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,18 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again when the ``with`` block ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
