@@ -40,13 +40,15 @@ def with_computed(frame: DataFrame, source: str, prepare: Callable[[], ColumnFun
     ``prepare`` is called once per task and returns the function to apply to each batch.
     """
     added = StructType.fromDDL(schema)
-    kept = [field for field in frame.schema if field.name.lower() not in added.names]
-    names = [field.name for field in kept]
+    names = [name.lower() for name in frame.columns]
+    kept = [place for place, name in enumerate(names) if name not in added.names]
+    numbered = frame.toDF(*(f"_{place}" for place in range(len(names))))  # mapInArrow cannot take names with dots
+    result, given = StructType([*(numbered.schema[place] for place in kept), *added]), f"_{names.index(source)}"
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
-        for batch in bounded(batches, source, BATCH_SIZE):
+        for batch in bounded(batches, given, BATCH_SIZE):
             compute = compute or prepare()
-            yield pa.record_batch([*batch.select(names).columns, *compute(batch[source])], names + added.names)
+            yield pa.record_batch([*batch.select(kept).columns, *compute(batch[given])], result.names)
 
-    return frame.mapInArrow(append, StructType([*kept, *added]))
+    return numbered.mapInArrow(append, result).toDF(*(frame.columns[place] for place in kept), *added.names)

@@ -1,15 +1,55 @@
 """Each operator applied, with its production settings, to a whole table in a folder of tables."""
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auscult.llm.bpe import encode_and_decode
+from auscult.llm.grid_join import near_duplicate_vectors
 from auscult.llm.jaccard import jaccard_join
 from auscult.llm.language_model import backoff_scores
+from auscult.llm.languages import fit_language_dictionaries, identify_languages
+from auscult.llm.licenses import license_report
+from auscult.llm.mixing import mixing_plan
+from auscult.llm.neighbours import nearest_neighbours
+from auscult.llm.pii import pseudonymise
+from auscult.llm.urls import fit_url_model, judge_urls
 from auscult.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+KEY_SETTING = "spark.auscult.pseudonym.secret"
+TRIAL_KEY = "a public key for trial runs"
+
+MIX = {"weights": (3, 1, 2), "total_epochs": 1.5, "max_epochs": 2}
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def read_documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     """The corpus."""
-    return read_table(spark, data_dir, "documents", ("doc_id", "text"))
+    return read_table(spark, data_dir, "documents", ("doc_id", "text", *more_columns))
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms, or else a public one, with a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        logger.warning("%s is not set, so anybody can undo these pseudonyms", KEY_SETTING)
+    return key or TRIAL_KEY
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +57,59 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the licences that each document names or quotes."""
+    return license_report(read_documents(spark, data_dir))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document by pseudonyms."""
+    return pseudonymise(read_documents(spark, data_dir), pseudonym_key(spark)).select("doc_id", "text", "n_pii", "pii")
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode and decode every document, and return its number of tokens and the SHA-256 of both results."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_and_decode(documents, tokenizer_path or default_tokenizer()).select(
+        "doc_id",
+        (F.length("token_bytes") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest rows of every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings", ("vec_id", "embedding"))
+    return nearest_neighbours(embeddings, is_query=F.col("vec_id") % 50 == 0, k=5)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix of 150% of all words, with the sources weighing 3, 1, 2 in turn and taken at most twice."""
+    return mixing_plan(read_documents(spark, data_dir, "source"), **MIX)
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that have a cosine of at least 0.98, and keep the first of each group."""
+    embeddings = read_table(spark, data_dir, "embeddings", ("vec_id", "embedding", "label"))
+    return near_duplicate_vectors(embeddings, threshold=0.98, within="label")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    documents = read_documents(spark, data_dir, "lang").withColumn("held_out", held_out)
+    dictionaries = fit_language_dictionaries(documents.where("NOT held_out"))
+    return identify_languages(documents.select("doc_id", "held_out", "text"), dictionaries).drop("text")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by a model of the labelled URLs (``url``, ``blocked``)."""
+    pages = read_table(spark, data_dir, "pages", ("page_id", "url"))
+    judged = judge_urls(pages, fit_url_model(labelled_urls), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a trigram model of all other documents."""
     return backoff_scores(read_documents(spark, data_dir), order=3)
