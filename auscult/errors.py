@@ -22,6 +22,10 @@ class SizeLimitError(AuscultError):
     """Something that has to fit into one process, such as a model, is larger than its stated bound."""
 
 
+class ConvergenceError(AuscultError):
+    """An iterative fit did not reach its optimum, which usually points to extreme values among its inputs."""
+
+
 def attempt[Result](description: str, action: Callable[[], Result]) -> Result | None:
     """Run one of several competing alternatives. If it fails, log why and let the others go on."""
     try:

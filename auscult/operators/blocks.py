@@ -5,12 +5,13 @@ cached as a DataFrame with one row per block of some thousand table rows. Each p
 ``mapInArrow`` whose tasks return nothing but their sums.
 """
 
-import io
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ MAX_FETCHED_TASKS = 8
 FAN_IN = 32
 
 Arrays = Sequence[np.ndarray]
+Finish = Callable[[int, np.ndarray], Any]
 
-_BLOCK_SCHEMA = "arrays array<binary>"
+_BLOCK_SCHEMA = "arrays binary"
 _SUM_SCHEMA = "key int, total binary"
 
 
@@ -67,42 +69,39 @@ class Blocks:
 
         return Blocks(self.frame.mapInArrow(apply, _BLOCK_SCHEMA))
 
-    def copies(self, tags: Arrays, tasks_per_copy: int) -> "Blocks":
-        """One copy of the table per tag, each in tasks of its own. The tag becomes the last array of its blocks."""
-        tagged = self.frame.select(
-            "arrays", F.posexplode(F.array(*[F.lit(_to_bytes(tag)) for tag in tags])).alias("copy", "tag")
-        )
-        if len(tags) > 1:
-            task = F.col("copy") * tasks_per_copy + F.spark_partition_id() % tasks_per_copy
-            tagged = tagged.withColumn("task", task).repartitionById(len(tags) * tasks_per_copy, "task")
-        return Blocks(tagged.select(F.array_append("arrays", F.col("tag")).alias("arrays")))
-
     def sums(self, summarise: Callable[..., Arrays]) -> list[np.ndarray]:
         """Add up the arrays that ``summarise`` gives for each block, position by position. No rows give none."""
         totals = self.sums_by_key(lambda *arrays: dict(enumerate(summarise(*arrays))))
         return [totals[position] for position in range(len(totals))]
 
-    def sums_by_key(self, summarise: Callable[..., Mapping[int, np.ndarray]]) -> dict[int, np.ndarray]:
-        """Add up the arrays that ``summarise`` gives for each block, key by key."""
+    def sums_by_key(
+        self, summarise: Callable[..., Mapping[int, np.ndarray]], finish: Finish = lambda _, total: total
+    ) -> dict[int, Any]:
+        """Add up the arrays that ``summarise`` gives for each block, key by key.
+
+        ``finish`` turns a key and its total into the result, wherever the last addition takes place.
+        """
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _sum_rows(_add_up(item for arrays in _blocks(batches) for item in summarise(*arrays).items()))
+            items = (item for arrays in _blocks(batches) for item in summarise(*arrays).items())
+            yield _sum_rows(_add_up(items, finish if is_alone else None))
 
-        sums, n_tasks = self.frame.mapInArrow(sum_task, _SUM_SCHEMA), self.n_tasks
+        n_tasks, is_alone = self.n_tasks, self.n_tasks == 1
+        sums = self.frame.mapInArrow(sum_task, _SUM_SCHEMA)
         if n_tasks > MAX_FETCHED_TASKS:
             sums = sums.withColumn("task", F.spark_partition_id())
             while n_tasks > 1:
-                neighbours = sums.withColumn("task", (F.col("task") / FAN_IN).cast("int")).groupBy("key", "task")
-                sums = neighbours.applyInArrow(_sum_group, f"{_SUM_SCHEMA}, task int")
                 n_tasks = math.ceil(n_tasks / FAN_IN)
-        return _add_up(_read_sums(sums.toArrow()))
+                sums = _sum_neighbours(sums, finish if n_tasks == 1 else None)
+        return _add_up(_read_sums(sums.toArrow()), finish if n_tasks > 1 else None)
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Matrices of fewer than twice ``BLOCK_ROWS`` rows."""
     pending, size = [], 0
-    for batch in batches:
-        pending.append(to_matrix(batch.columns))
-        size += batch.num_rows
+    for part in (batch[start : start + BLOCK_ROWS] for batch in batches for start in range(0, len(batch), BLOCK_ROWS)):
+        pending.append(to_matrix(part.columns))
+        size += part.num_rows
         if size >= BLOCK_ROWS:
             yield np.hstack(pending)
             pending, size = [], 0
@@ -111,41 +110,32 @@ def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _block_row(arrays: Arrays) -> pa.RecordBatch:
-    return pa.record_batch({"arrays": [list(map(_to_bytes, arrays))]})
+    return pa.record_batch({"arrays": [pickle.dumps(list(arrays))]})
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-    return (list(map(_from_bytes, block.as_py())) for batch in batches for block in batch["arrays"])
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["arrays"])
 
 
-def _add_up(items: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _add_up(items: Iterable[tuple[int, np.ndarray]], finish: Finish | None) -> dict[int, Any]:
     totals = {}
     for key, array in items:
-        if key in totals:
-            totals[key] += array
-        else:
-            totals[key] = np.array(array)
-    return totals
+        totals[key] = totals[key] + array if key in totals else array
+    return {key: finish(key, total) for key, total in totals.items()} if finish else totals
 
 
-def _sum_rows(totals: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    keys, arrays = pa.array(totals.keys(), pa.int32()), pa.array(map(_to_bytes, totals.values()), pa.binary())
+def _sum_rows(totals: Mapping[int, Any]) -> pa.RecordBatch:
+    keys, arrays = pa.array(totals.keys(), pa.int32()), pa.array(map(pickle.dumps, totals.values()), pa.binary())
     return pa.record_batch({"key": keys, "total": arrays})
 
 
-def _read_sums(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    return ((key.as_py(), _from_bytes(total.as_py())) for key, total in zip(table["key"], table["total"]))
-
-
-def _sum_group(group: pa.Table) -> pa.Table:
-    return pa.table(_sum_rows(_add_up(_read_sums(group)))).append_column("task", group["task"][:1])
-
+def _read_sums(table: pa.Table) -> Iterator[tuple[int, Any]]:
+    return ((key.as_py(), pickle.loads(total.as_buffer())) for key, total in zip(table["key"], table["total"]))
 
-def _to_bytes(array: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, array, allow_pickle=False)
-    return buffer.getvalue()
 
+def _sum_neighbours(sums: DataFrame, finish: Finish | None) -> DataFrame:
+    def add(group: pa.Table) -> pa.Table:
+        return pa.table(_sum_rows(_add_up(_read_sums(group), finish))).append_column("task", group["task"][:1])
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(data))
+    neighbours = sums.withColumn("task", (F.col("task") / FAN_IN).cast("int")).groupBy("key", "task")
+    return neighbours.applyInArrow(add, f"{_SUM_SCHEMA}, task int")

@@ -28,12 +28,12 @@ from auscult.plans.training.production import (
 from auscult.plans.training.splits import require_both_classes
 from auscult.sources.packages import load_newest_package, save_package
 from auscult.sources.sinks import read_report, write_parquet, write_report
-from auscult.sources.storage import checkpointed, exists, is_complete, output_folder
+from auscult.sources.storage import checkpointed, exists, files_fingerprint, is_complete, output_folder
 from auscult.sources.tables import read_exams
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_SETTINGS = BoostingSettings(n_trees=40, max_depth=5, learning_rate=0.12, l2=5.0, patience=40)
+DEFAULT_SETTINGS = BoostingSettings(n_trees=400, max_depth=5, learning_rate=0.12, l2=5.0, patience=40)
 
 
 @job
@@ -42,13 +42,15 @@ def raw_exams_to_model(
 ) -> DataFrame:
     """Prepare, split, train and evaluate in one run, and return the scored held-out exams.
 
-    Started again with the same ``output_dir`` and settings, it keeps the stages that finished and goes on
-    from the first that did not.
+    Started again with the same ``output_dir``, it keeps the stages that finished and goes on from the first that
+    did not. It refuses to do so if the exam files or the settings are no longer those that these stages saw.
     """
     folder = output_folder(spark, output_dir, "exams-to-model")
-    _record_settings(spark, folder, settings)
+    exams = read_exams(spark, data_dir)
+    _record(spark, folder, "input", files_fingerprint(spark, f"{data_dir}/exams.parquet"), "processed.parquet")
+    _record(spark, folder, "settings", asdict(settings), "splits.parquet")
     stages = {
-        "processed.parquet": lambda: prepare_stage(read_exams(spark, data_dir), folder),
+        "processed.parquet": lambda: prepare_stage(exams, folder),
         "splits.parquet": lambda: split_stage(spark, folder, settings.seed),
         "candidate/model_packages.parquet": lambda: training_stage(spark, folder, settings),
         "predictions.parquet": lambda: evaluation_stage(spark, folder, settings.seed),
@@ -107,13 +109,13 @@ def evaluation_stage(spark: SparkSession, folder: str, seed: int, n_replicates:
     write_parquet(predictions, f"{folder}/predictions.parquet")
 
 
-def _record_settings(spark: SparkSession, folder: str, settings: BoostingSettings) -> None:
-    """From the split on, stages depend on the settings, and can only be kept if those stay the same."""
-    path = f"{folder}/settings.json"
-    if not (exists(spark, path) and is_complete(spark, f"{folder}/splits.parquet")):
-        write_report(spark, path, {"settings": asdict(settings)})
-    elif read_report(spark, path)["settings"] != asdict(settings):
-        raise InvalidInputError(f"This run was started with the settings in {path}; use those or a new folder")
+def _record(spark: SparkSession, folder: str, name: str, values: dict, first_dependent: str) -> None:
+    """Note what the stages depend on. Once the first output that does is complete, it must stay the same."""
+    path = f"{folder}/{name}.json"
+    if not (exists(spark, path) and is_complete(spark, f"{folder}/{first_dependent}")):
+        write_report(spark, path, {name: values})
+    elif read_report(spark, path)[name] != values:
+        raise InvalidInputError(f"This run was started with the {name} in {path}; keep to that or use a new folder")
 
 
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:

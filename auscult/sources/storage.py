@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.errors import AuscultError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.auscult.results.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if not (current and current.startswith(f"{_qualified(spark, configured)}/")):
+        if not (current and current.startswith(f"{qualified(spark, configured)}/")):
             context.setCheckpointDir(configured)
     elif not current:
         if not context.master.startswith("local"):
@@ -30,8 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
-    """The folder that the caller asked for, or else a new one in the shared folder."""
-    return requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    """The folder that the caller asked for, or else a new one under the root for results.
+
+    That root is ``spark.auscult.results.dir``. Unless it is set, a cluster uses its warehouse, which outlives the
+    checkpoints, and a local session its shared folder.
+    """
+    if requested:
+        return requested
+    root = spark.conf.get(RESULTS_SETTING, None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/auscult"
+    return f"{root or shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -77,6 +87,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> dict:
+    """The number and size of a table's files, and a hash of their names, sizes and dates. No content is read."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    figures = files.selectExpr("count(*) AS n_files", "sum(length) AS n_bytes", digest).first()
+    return {"path": qualified(spark, path), **figures.asDict()}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, creating its folder."""
     file_system, location = _locate(spark, path)
@@ -97,7 +115,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 

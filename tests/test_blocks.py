@@ -20,10 +20,10 @@ def test_no_rows_give_no_sums(spark):
     assert Blocks.of(spark.range(0)).sums(lambda matrix: [matrix.sum()]) == []
 
 
-def test_every_copy_holds_all_rows(spark):
-    with Blocks.of(spark.range(0, 100, 1, 5)).copies([np.array(7), np.array(9)], 2).cached() as copies:
-        assert copies.n_tasks == 4
-        assert copies.sums_by_key(lambda matrix, tag: {int(tag): matrix.sum()}) == {7: 4950, 9: 4950}
+@pytest.mark.parametrize("n_tasks", [1, 3, 21])
+def test_a_total_is_finished_exactly_once(spark, n_tasks):
+    table = Blocks.of(spark.range(0, 100, 1, n_tasks))
+    assert table.sums_by_key(lambda matrix: {7: matrix.sum()}, lambda key, total: [key, total]) == {7: [7, 4950]}
 
 
 def test_triangular_factors_are_merged_in_steps(spark, monkeypatch):

@@ -86,9 +86,12 @@ def test_beta_fit_ends_on_separable_and_on_constant_scores(spark):
     assert losses["constant"] == pytest.approx(-(0.25 * np.log(0.25) + 0.75 * np.log(0.75)))
 
 
-def test_a_failing_calibrator_leaves_the_other_standing(spark, monkeypatch):
+def test_a_failing_calibrator_is_an_error_or_left_out_but_never_mislabelled(spark, monkeypatch):
     rows = [("m", 0.2, 2, 4), ("m", 0.8, 3, 4)]
     counts = local_frame(spark, rows, "model_name string, score double, pos long, n long")
     monkeypatch.setattr(calibration, "fit_beta", lambda *_: 1 / 0)
-    calibrated = to_pandas(calibration.FittedCalibrators.fit(counts).apply(counts), "calibration_method", "pos").score
-    assert (list(calibrated["beta"]), list(calibrated["isotonic"])) == ([0.2, 0.8], [0.5, 0.75])
+    with pytest.raises(ZeroDivisionError):
+        calibration.FittedCalibrators.fit(counts)
+    fitted = calibration.FittedCalibrators.fit(counts, tolerate_failure=True)
+    calibrated = to_pandas(fitted.apply(counts), "calibration_method", "pos").score.groupby(level=0).agg(list)
+    assert calibrated.to_dict() == {"none": [0.2, 0.8], "isotonic": [0.5, 0.75]}

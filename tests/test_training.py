@@ -1,6 +1,8 @@
 """The jobs that tune, train and package boosted models, judged on held-out rows."""
 
 import math
+import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,14 +12,16 @@ import pytest
 from auscult.clinical import FEATURES
 from auscult.errors import InvalidInputError, MissingInputError
 from auscult.models.boosting import BoostingSettings
+from auscult.operators import calibration
 from auscult.plans.training import end_to_end
-from auscult.plans.training.boosting import train_with_early_stopping, tune_boosted_trees
+from auscult.plans.training.boosting import grow_constrained_trees, train_with_early_stopping, tune_boosted_trees
 from auscult.plans.training.production import Budget, train_and_select_model, train_production_model
 from auscult.sources.packages import load_newest_package
 from tests import brute_force
 from tests.comparing import read_csv, read_json, to_pandas
 
 TINY_BUDGET = Budget(n_trials=1, trial_trees=2, final_trees=5, n_replicates=20)
+SMALL_BUDGET = Budget(n_trials=3, trial_trees=8, final_trees=30)
 
 
 def best_threshold(scores: pd.Series, labels: pd.Series) -> float:
@@ -27,7 +31,7 @@ def best_threshold(scores: pd.Series, labels: pd.Series) -> float:
 
 
 def test_tuning_reports_every_trial_and_keeps_the_best(spark, data_dir, usable, tmp_path):
-    trials = to_pandas(tune_boosted_trees(spark, data_dir, str(tmp_path)), "trial_no")
+    trials = to_pandas(tune_boosted_trees(spark, data_dir, str(tmp_path), n_trees=8), "trial_no")
     assert list(trials.index) == list(range(1, 51)) and trials.learning_rate.is_unique
     assert set(trials.n_validation) == {math.ceil(len(usable) / 5)}
     assert trials.max_depth.between(3, 9).all() and trials.learning_rate.between(0.01, 0.2).all()
@@ -38,7 +42,8 @@ def test_tuning_reports_every_trial_and_keeps_the_best(spark, data_dir, usable,
 
 
 def test_learning_curve_is_logged_and_the_model_cut_back(spark, data_dir, tmp_path):
-    curve = to_pandas(train_with_early_stopping(spark, data_dir, str(tmp_path)), "round_no")
+    settings = BoostingSettings(n_trees=60, patience=40)
+    curve = to_pandas(train_with_early_stopping(spark, data_dir, str(tmp_path), settings), "round_no")
     assert curve.train_loss.is_monotonic_decreasing and curve.val_loss.min() < 0.65
     assert list(curve.index[curve.is_best]) == [curve.val_loss.idxmin()]
     assert len(load_newest_package(spark, f"{tmp_path}/model").ensemble.trees) == curve.val_loss.idxmin()
@@ -46,7 +51,7 @@ def test_learning_curve_is_logged_and_the_model_cut_back(spark, data_dir, tmp_pa
 
 
 def test_production_package_reproduces_its_own_evidence(spark, data_dir, usable, tmp_path):
-    scored = to_pandas(train_production_model(spark, data_dir, str(tmp_path)), "patient_id")
+    scored = to_pandas(train_production_model(spark, data_dir, str(tmp_path), SMALL_BUDGET), "patient_id")
     cal, test = scored.query("split_name == 'cal'"), scored.query("split_name == 'test'")
     assert (len(scored), len(test)) == (math.ceil(3 * len(usable) / 10), math.ceil(len(scored) / 2))
     assert set(scored.threshold) == {best_threshold(cal.probability, cal.target)}
@@ -77,7 +82,8 @@ def test_test_rows_influence_neither_probabilities_nor_threshold(spark, small_di
 
 
 def test_selection_compares_nine_combinations_and_saves_the_best(spark, data_dir, usable, tmp_path):
-    found = to_pandas(train_and_select_model(spark, data_dir, str(tmp_path)), "calibration_method", "model_type")
+    comparison = train_and_select_model(spark, data_dir, str(tmp_path), SMALL_BUDGET)
+    found = to_pandas(comparison, "calibration_method", "model_type")
     sets = {name: pd.read_parquet(tmp_path / f"{name}_labels.parquet").patient_id for name in ("train", "cal", "test")}
     assert sorted(pd.concat(sets)) == list(usable.index)
     test = usable.loc[sets["test"]]
@@ -91,6 +97,49 @@ def test_selection_compares_nine_combinations_and_saves_the_best(spark, data_dir
     assert found.brier.min() < test.target.var(ddof=0)
 
 
+def test_the_production_refit_stops_before_its_budget(spark, small_dir, tmp_path):
+    train_production_model(spark, small_dir, str(tmp_path), replace(SMALL_BUDGET, final_trees=1500, n_replicates=20))
+    assert 5 < len(load_newest_package(spark, str(tmp_path)).ensemble.trees) < 300
+
+
+def test_a_failed_calibrator_has_no_figures_and_is_not_selected(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(calibration, "fit_isotonic", lambda *_: 1 / 0)
+    found = to_pandas(train_and_select_model(spark, small_dir, budget=TINY_BUDGET), "calibration_method")
+    assert len(found) == 9 and set(found.index[found.brier.isna()]) == {"isotonic"}
+    assert list(found.brier[found.selected]) == [found.brier.min()]
+
+
+def test_constrained_trees_keep_their_limits_at_every_node(spark, data_dir, usable):
+    nodes = to_pandas(grow_constrained_trees(spark, data_dir, n_trees=5), "model_name", "tree_no", "node_no")
+    labels, balance = usable.target.to_numpy(), 1 / usable.groupby("target").target.transform("size").to_numpy()
+
+    def leaf_values(name, tree, number, rows, margins):
+        node, predicted = tree.pop(number), 1 / (1 + np.exp(-margins))
+        gradient, curvature = predicted - labels, predicted * (1 - predicted)
+        assert node["n_rows"] == rows.sum() > 0
+        if pd.isna(node["feature"]):
+            step = -0.05 * gradient[rows].sum() / (curvature[rows].sum() + 3)
+            share = np.average(labels[rows], weights=balance[rows])
+            assert node["leaf_value"] == pytest.approx(step if name == "boosted_trees" else share, abs=1e-9)
+            return rows * node["leaf_value"]
+        above = usable[node["feature"]].to_numpy() > node["border"]
+        sides = rows & ~above, rows & above
+        depth, min_rows = {"boosted_trees": (4, 80), "random_forest": (6, 20), "extra_trees": (8, 15)}[name]
+        assert number < 2**depth and rows.sum() >= min_rows and pd.isna(node["leaf_value"])
+        if name == "boosted_trees":
+            left, right, whole = (gradient[part].sum() ** 2 / (curvature[part].sum() + 3) for part in (*sides, rows))
+            assert left + right - whole >= 1 and min(side.sum() for side in sides) >= 40
+        return sum(leaf_values(name, tree, 2 * number + turn, side, margins) for turn, side in enumerate(sides))
+
+    for name in ("boosted_trees", "random_forest", "extra_trees"):
+        total = np.zeros(len(labels))
+        for tree_no in range(1, 6):
+            tree = nodes.loc[name, tree_no].to_dict("index")
+            total = total + leaf_values(name, tree, 1, np.ones(len(labels), bool), total)
+            assert not tree
+        assert brute_force.auc(total, labels) > brute_force.auc(usable.systolic_bp, labels)
+
+
 def test_training_needs_both_outcomes(spark, usable, tmp_path):
     usable.query("target == 0").astype({"target": "int8"}).to_parquet(tmp_path / "patient_features.parquet")
     with pytest.raises(InvalidInputError, match="both outcomes"):
@@ -98,21 +147,30 @@ def test_training_needs_both_outcomes(spark, usable, tmp_path):
 
 
 def test_a_stopped_run_resumes_to_the_same_result(spark, data_dir, table, tmp_path, monkeypatch):
-    unbroken = to_pandas(end_to_end.raw_exams_to_model(spark, data_dir), "id")
+    settings = replace(end_to_end.DEFAULT_SETTINGS, n_trees=40)
+    unbroken = to_pandas(end_to_end.raw_exams_to_model(spark, data_dir, settings=settings), "id")
     test = unbroken.query("split_name == 'test'").join(table("exams").ap_hi).dropna()
     assert brute_force.auc(test.probability, test.target) > brute_force.auc(test.ap_hi, test.target)
 
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(end_to_end, "save_package", lambda *_: 1 / 0)
-        end_to_end.raw_exams_to_model(spark, data_dir, str(tmp_path))
+        end_to_end.raw_exams_to_model(spark, data_dir, str(tmp_path), settings)
     finished = pq.ParquetDataset(tmp_path / "splits.parquet").files
     with pytest.raises(InvalidInputError, match="started with the settings"):
         end_to_end.raw_exams_to_model(spark, data_dir, str(tmp_path), BoostingSettings(seed=7))
-    resumed = to_pandas(end_to_end.raw_exams_to_model(spark, "no longer needed", str(tmp_path)), "id")
+    resumed = to_pandas(end_to_end.raw_exams_to_model(spark, data_dir, str(tmp_path), settings), "id")
     assert pq.ParquetDataset(tmp_path / "splits.parquet").files == finished
     pd.testing.assert_frame_equal(resumed, unbroken, rtol=1e-9)
 
 
+def test_a_run_is_not_resumed_on_other_exams(spark, small_dir, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(end_to_end, "split_stage", lambda *_: 1 / 0)
+    for source, error, message in ((small_dir, ZeroDivisionError, "zero"), (data_dir, InvalidInputError, "the input")):
+        shutil.copyfile(f"{source}/exams.parquet", tmp_path / "exams.parquet")
+        with pytest.raises(error, match=message):
+            end_to_end.raw_exams_to_model(spark, str(tmp_path), f"{tmp_path}/run")
+
+
 def test_a_stage_fails_clearly_without_the_one_before(spark, tmp_path):
     with pytest.raises(MissingInputError, match="processed.parquet"):
         end_to_end.split_stage(spark, str(tmp_path), seed=1)
