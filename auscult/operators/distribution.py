@@ -5,19 +5,25 @@ into one task, so the count is built in three steps:
 
 1. Rows collapse to one per distinct value before the shuffle, which defuses heavy ties.
 2. The distinct values are range-partitioned. Ranges cut through large groups and hold many small ones.
-3. A running sum inside each range is added to the total of the ranges before it.
+3. A running sum inside each range is added to the total of the ranges before it. It is taken over Arrow batches,
+   where the sorted rows lie, because a window would shuffle them once more.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from auscult.functions.classification import class_counts
 from auscult.functions.columns import aliased, ratio
 from auscult.operators.execution import partition_count
 from auscult.operators.reshaping import numbered_values, with_feature_names
+from auscult.operators.summaries import broadcast_if_small
 from auscult.sources.storage import checkpointed
 
 
@@ -47,8 +53,7 @@ class Distribution:
 
     @classmethod
     def _in_ranges(cls, counts: DataFrame, keys: Sequence[str]) -> "Distribution":
-        """Sorting by the value alone is a cheap radix sort, and leaves little to do for the windows that follow."""
-        ranges = counts.repartitionByRange(*keys, "value").sortWithinPartitions("value")
+        ranges = counts.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
         return cls(ranges.withColumn("range_no", F.spark_partition_id()), tuple(keys))
 
     def stored(self) -> "Distribution":
@@ -72,35 +77,59 @@ class Distribution:
         value, ties counting half. Each range counts its own pairs, and its totals give the others.
         """
         piece, tallies = [*self.keys, "range_no"], ["pos", "neg", *further]
-        pos, neg, neg_below = F.col("pos").cast("double"), F.col("neg"), F.col("neg_below")
+        pos, neg = F.col("pos").cast("double"), F.col("neg")
         pieces = (
-            self.counts.withColumn("neg_below", _sum_below("neg", piece, "value"))
+            _with_sums_in_range(self.counts, self.keys, ["neg"])
             .withColumns(further)
             .groupBy(*piece)
-            .agg(*_sums(tallies), F.sum(pos * (neg_below + neg / 2)).alias("concordant"))
+            .agg(*_sums(tallies), F.sum(pos * (F.col("neg_in_range") + neg / 2)).alias("concordant"))
         )
         return (
             pieces.withColumn("neg_below", _sum_below("neg", self.keys, "range_no"))
             .groupBy(*self.keys)
-            .agg(*_sums(tallies), F.sum(F.col("concordant") + pos * neg_below).alias("concordant"))
+            .agg(*_sums(tallies), F.sum(F.col("concordant") + pos * F.col("neg_below")).alias("concordant"))
             .fillna(0, tallies)
             .withColumn("auc", ratio("concordant", pos * neg))
         )
 
     def cumulative(self, *names: str, **further: Column) -> DataFrame:
-        """The counts, and for some tallies their sums over smaller values and over the whole group.
+        """The counts, and for some whole-number tallies their sums over smaller values and over the group.
 
         These sums are named ``<tally>_below`` and ``<tally>_total``.
         """
         stored, piece, tallies = self.stored(), [*self.keys, "range_no"], [*names, *further]
         counts = stored.counts.withColumns(further)
-        if stored.n_ranges <= 1:
-            return counts.withColumns(_below_and_total(tallies, piece, "value"))
-
         pieces = counts.groupBy(*piece).agg(*_sums(tallies))
         offsets = pieces.withColumns(_below_and_total(tallies, self.keys, "range_no")).drop(*tallies)
-        below = {f"{name}_below": F.col(f"{name}_below") + _sum_below(name, piece, "value") for name in tallies}
-        return counts.join(offsets.hint("shuffle_hash"), piece).withColumns(below)
+        n_offsets = stored.n_ranges
+        if self.keys:
+            offsets = checkpointed(offsets)
+            n_offsets = offsets.count()
+        placed = _with_sums_in_range(counts, self.keys, tallies).join(broadcast_if_small(offsets, n_offsets), piece)
+        below = {f"{name}_below": F.col(f"{name}_below") + F.col(f"{name}_in_range") for name in tallies}
+        return placed.withColumns(below).drop(*(f"{name}_in_range" for name in tallies))
+
+
+def _with_sums_in_range(counts: DataFrame, keys: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+    """Add ``<tally>_in_range``: the sum over the earlier rows of the same group in the same sorted partition."""
+    schema = StructType([*counts.schema, *(StructField(f"{name}_in_range", LongType()) for name in tallies)])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group, carried = None, 0
+        for batch in batches:
+            starts = np.zeros(len(batch), bool)
+            for key in keys:
+                starts[1:] |= np.array(pc.not_equal(batch[key][1:], batch[key][:-1]))
+            first_rows = np.maximum.accumulate(starts * np.arange(len(batch)))
+            values = np.array([batch[name].to_numpy() for name in tallies], np.int64)
+            sums = values.cumsum(axis=1) - values
+            sums -= sums[:, first_rows]
+            if [batch[key][0] for key in keys] == open_group:
+                sums += carried * (first_rows == 0)
+            open_group, carried = [batch[key][-1] for key in keys], sums[:, -1:] + values[:, -1:]
+            yield pa.record_batch([*batch.columns, *sums], schema.names)
+
+    return counts.mapInArrow(add, schema)
 
 
 def _sums(tallies: Iterable[str]) -> list[Column]:

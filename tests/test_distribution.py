@@ -92,3 +92,13 @@ def test_strata_are_named_by_prevalence_and_one_class_is_never_cut(spark):
     assert list(strata.risk_group) == ["High", "Low", "Moderate"]
     np.testing.assert_allclose(strata.upper_cut, [0.3, 0.7, np.nan])
     assert fit_strata(score_distribution(scored.where("label = 1")), settings).count() == 1
+
+
+def test_running_sums_carry_over_batches_and_start_anew_in_each_group(spark, many_ranges):
+    rows = spark.range(600).selectExpr("id % 5 AS cohort", "id DIV 10 AS score")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        sums = Distribution.of(rows, "score", ["cohort"]).cumulative("n").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(sums) == 300 and all((row.n_below, row.n_total) == (2 * row.value, 120) for row in sums)
