@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.catalog import job
 from auscult.operators.scoring import answer_requests, nested_responses
 from auscult.operators.summaries import local_frame
-from auscult.sources.packages import load_packages
+from auscult.sources.packages import Registry
 from auscult.sources.requests import parse_payloads, read_distinct_requests
 from auscult.sources.sinks import write_json, write_parquet
 from auscult.sources.storage import output_folder
@@ -22,8 +22,9 @@ def score_request_batch(
 
     Writes the flat ``answers.parquet`` and the nested ``responses.json``.
     """
-    packages, folder = load_packages(spark, model_dir or data_dir), output_folder(spark, output_dir, "answers")
-    answers = answer_requests(parse_payloads(read_distinct_requests(spark, data_dir)).drop("payload"), packages)
+    requests, folder = read_distinct_requests(spark, data_dir), output_folder(spark, output_dir, "answers")
+    packages = Registry(spark, model_dir or data_dir).packages_for(requests)
+    answers = answer_requests(parse_payloads(requests).drop("payload"), packages)
     stored = write_parquet(answers, f"{folder}/answers.parquet")
     write_json(nested_responses(stored, packages), f"{folder}/responses.json")
     return stored
@@ -34,6 +35,6 @@ def score_record(spark: SparkSession, model_dir: str, record: Mapping, model_id:
     """The nested response for one patient. It takes the same path as a batch, so the two always agree."""
     strict = json.loads(json.dumps(dict(record), default=str), parse_constant=lambda _: None)
     request = local_frame(spark, [(0, model_id, json.dumps(strict))], "request_id long, model_id long, payload string")
-    packages = load_packages(spark, model_dir)
+    packages = Registry(spark, model_dir).packages_for(request)
     response = nested_responses(answer_requests(parse_payloads(request), packages), packages)
     return response.drop("request_id").first().asDict(recursive=True)

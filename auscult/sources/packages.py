@@ -4,7 +4,7 @@ import logging
 from datetime import UTC, datetime
 
 import numpy as np
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.errors import MissingInputError
@@ -16,7 +16,7 @@ from auscult.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# Loaded models travel to every executor, so their size is checked against these bounds.
+# The models that are loaded together travel to every executor, so their size is checked against these bounds.
 MAX_PACKAGES = 1000
 MAX_TREES = 50_000
 
@@ -33,14 +33,34 @@ TREE_SCHEMA = """
 """
 
 
+class Registry:
+    """The packages that requests ask for. Only these are loaded, however many the folder holds."""
+
+    def __init__(self, spark: SparkSession, model_dir: str):
+        self._model_dir, self._table = model_dir, _package_table(spark, model_dir)
+        self._newest, self._loaded = load_newest_package(spark, model_dir), []
+
+    def packages_for(self, requests: DataFrame) -> list[ModelPackage]:
+        """Those that a ``model_id`` of the requests names, and last the newest. They are kept for the next call."""
+        others = self._table.where(F.col("model_id") != self._newest.model_id)
+        named = others.join(requests.select("model_id").distinct(), "model_id", "semi")
+        rows = {row.model_id: row for row in collect_summary(named, MAX_PACKAGES)}
+        kept = {package.model_id: package for package in self._loaded if package.model_id in rows}
+        new = [row for model_id, row in rows.items() if model_id not in kept]
+        self._loaded = [*kept.values(), *(_with_trees(requests.sparkSession, self._model_dir, new) if new else [])]
+        return [*self._loaded, self._newest]
+
+
 def load_packages(spark: SparkSession, model_dir: str) -> list[ModelPackage]:
     """All saved packages, the newest last."""
-    return _with_trees(spark, model_dir, _package_rows(spark, model_dir))
+    rows = collect_summary(_package_table(spark, model_dir).orderBy("created_at", "model_id"), MAX_PACKAGES)
+    return _with_trees(spark, model_dir, rows)
 
 
 def load_newest_package(spark: SparkSession, model_dir: str) -> ModelPackage:
     """The package created last; on a tie, the one with the highest id."""
-    return _with_trees(spark, model_dir, _package_rows(spark, model_dir)[-1:])[0]
+    newest_first = _package_table(spark, model_dir).orderBy(F.desc("created_at"), F.desc("model_id"))
+    return _with_trees(spark, model_dir, newest_first.take(1))[0]
 
 
 def save_package(spark: SparkSession, package: ModelPackage, model_dir: str) -> ModelPackage:
@@ -70,15 +90,13 @@ def _highest_id(spark: SparkSession, path: str, name: str) -> int:
     return spark.read.schema(f"{name} bigint").parquet(path).agg(F.max(name)).first()[0] or 0
 
 
-def _package_rows(spark: SparkSession, model_dir: str) -> list[Row]:
-    packages = read_table(spark, model_dir, "model_packages").withColumn("age_order", F.unix_micros("created_at"))
-    rows = collect_summary(packages, MAX_PACKAGES)
-    if not rows:
-        raise MissingInputError(f"There is no saved model package in {model_dir}")
-    return sorted(rows, key=lambda row: (row.age_order, row.model_id))
+def _package_table(spark: SparkSession, model_dir: str) -> DataFrame:
+    return read_table(spark, model_dir, "model_packages")
 
 
 def _with_trees(spark: SparkSession, model_dir: str, rows: list[Row]) -> list[ModelPackage]:
+    if not rows:
+        raise MissingInputError(f"There is no saved model package in {model_dir}")
     wanted = F.col("model_id").isin([row.model_id for row in rows])
     trees = collect_summary(read_table(spark, model_dir, "model_trees").where(wanted), MAX_TREES)
     trees.sort(key=lambda tree: (tree.tree_no, tree.tree_id))

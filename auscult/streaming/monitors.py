@@ -9,6 +9,7 @@ from auscult.clinical import DECISION_THRESHOLD, PRESSURES
 from auscult.functions.classification import CONFUSION_CELLS, confusion_counts, rates, squared_error
 from auscult.functions.columns import aliased
 from auscult.functions.groups import standard_label
+from auscult.operators.execution import cached
 from auscult.operators.validation import is_implausible, is_incomplete, is_late
 from auscult.sources.storage import output_folder
 from auscult.sources.tables import EXAM_SCHEMA, PREDICTION_SCHEMA, judgeable, read_features
@@ -55,15 +56,15 @@ def start_fairness_monitor(
 ) -> StreamingQuery:
     """Tally arriving outcomes by week of scoring and by sex, which comes from the stored feature table.
 
-    That table is first narrowed to the batch's patients, so a small batch does not shuffle all of it.
+    The sexes are read once, when the stream starts, and stay on the executors, so a batch shuffles only itself.
     """
+    patients = _sexes(spark, data_dir).cache()
     week_start = F.trunc(_utc_date(F.col("scored_at")), "week").alias("week_start")
     sex = F.coalesce(standard_label("sex"), F.lit("Unknown")).alias("sex")
     tallies = aliased(confusion_counts(threshold) | {"squared_error": F.sum(squared_error())})
 
     def store(outcomes: DataFrame, batch_id: int) -> None:
-        patients = read_features(outcomes.sparkSession, data_dir).select("patient_id", "sex")
-        members = outcomes.join(patients.join(outcomes, "patient_id", "left_semi"), "patient_id", "left")
+        members = outcomes.join(patients, "patient_id", "left")
         _weekly_table(output_dir).merge_batch(members.groupBy(week_start, sex).agg(*tallies), batch_id)
 
     arriving = feed.read(spark, PREDICTION_SCHEMA).where("scored_at IS NOT NULL")
@@ -80,10 +81,18 @@ def read_weekly_fairness(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_fairness_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the stored predictions through :func:`start_fairness_monitor` and return the weekly figures."""
     folder = output_folder(spark, output_dir, "fairness-stream")
-    start_fairness_monitor(spark, replay(spark, "predictions", data_dir, folder), data_dir, folder).awaitTermination()
+    feed = replay(spark, "predictions", data_dir, folder)
+    with cached(_sexes(spark, data_dir)):
+        start_fairness_monitor(spark, feed, data_dir, folder).awaitTermination()
     return read_weekly_fairness(spark, folder)
 
 
+def _sexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitioned and sorted as a join by patient needs it."""
+    sexes = read_features(spark, data_dir).select("patient_id", "sex")
+    return sexes.repartition("patient_id").sortWithinPartitions("patient_id")
+
+
 def _utc_date(timestamp: Column) -> Column:
     """The date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))

@@ -1,4 +1,4 @@
-"""Scoring requests as they arrive. A stream loads the registry when it starts; restart it to use a new model."""
+"""Scoring requests as they arrive. A stream opens the registry when it starts; restart it to use a new model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auscult.catalog import job
 from auscult.operators.execution import cached
 from auscult.operators.scoring import answer_requests
-from auscult.sources.packages import load_packages
+from auscult.sources.packages import Registry
 from auscult.sources.requests import REQUEST_SCHEMA, parse_payloads
 from auscult.sources.storage import output_folder
 from auscult.streaming.feeds import Feed, replay
@@ -24,10 +24,10 @@ def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, outpu
     The state holds the id of every request seen, since a redelivery may come at any time. The session
     should therefore use the RocksDB state store, as :func:`~auscult.session.build_session` arranges.
     """
-    packages = load_packages(spark, model_dir)
+    registry = Registry(spark, model_dir)
 
     def store(requests: DataFrame, batch_id: int) -> None:
-        with cached(answer_requests(parse_payloads(requests), packages)) as answers:
+        with cached(requests), cached(_answers(requests, registry)) as answers:
             append_batch(answers.where("status = 'ok'").select(*ANSWER_COLUMNS), f"{output_dir}/answers", batch_id)
             refused = answers.where("status != 'ok'").selectExpr(*REFUSAL_COLUMNS)
             append_batch(refused, f"{output_dir}/set_aside", batch_id)
@@ -50,10 +50,13 @@ def stream_score_requests(
 @job
 def start_latest_risk(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> StreamingQuery:
     """Keep each patient's risk from their latest answerable request. A late, older request changes nothing."""
-    requests = parse_payloads(feed.read(spark, REQUEST_SCHEMA).where("patient_id IS NOT NULL")).drop("payload")
-    answers = answer_requests(requests, load_packages(spark, model_dir)).where("status = 'ok'")
-    updates = answers.select("patient_id", F.struct("requested_at", *ANSWER_COLUMNS).alias("latest"))
-    return feed.start(updates, _latest_risk_table(output_dir).merge_batch, output_dir)
+    registry, latest = Registry(spark, model_dir), F.struct("requested_at", *ANSWER_COLUMNS).alias("latest")
+
+    def store(requests: DataFrame, batch_id: int) -> None:
+        updates = _answers(requests, registry).where("status = 'ok'").select("patient_id", latest)
+        _latest_risk_table(output_dir).merge_batch(updates, batch_id)
+
+    return feed.start(feed.read(spark, REQUEST_SCHEMA).where("patient_id IS NOT NULL"), store, output_dir)
 
 
 def read_latest_risk(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -72,5 +75,9 @@ def stream_latest_risk_upsert(
     return read_latest_risk(spark, folder)
 
 
+def _answers(requests: DataFrame, registry: Registry) -> DataFrame:
+    return answer_requests(parse_payloads(requests), registry.packages_for(requests))
+
+
 def _latest_risk_table(output_dir: str) -> MergedTable:
     return MergedTable(f"{output_dir}/latest_risk", ["patient_id"], {"latest": F.max})

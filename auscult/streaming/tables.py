@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.errors import MissingInputError
+from auscult.operators.summaries import MAX_SUMMARY_ROWS
 from auscult.sources.storage import child_names, is_complete, size_in_bytes
 
-# Changes are folded into a new snapshot once they reach this share of its size, or this number.
-MAX_CHANGE_SHARE = 0.5
-MAX_CHANGE_SETS = 32
+# A run is rewritten only once all later runs together reach this share of its size.
+MERGE_SHARE = 0.5
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -19,18 +21,28 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of an append-only table."""
-    return spark.read.parquet(table).drop("batch_id")
+    """The rows of all batches of an append-only table whose writing has finished."""
+    folders = [f"{table}/{name}" for name in child_names(spark, table) if is_complete(spark, f"{table}/{name}")]
+    if not folders:
+        raise MissingInputError(f"No batch has been stored in {table} yet")
+    return spark.read.parquet(*folders)
+
+
+class _Run(NamedTuple):
+    """A folder that holds consecutive batches, merged."""
+
+    first_batch: int
+    last_batch: int
+    folder: str
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, into which batches are merged by aggregates such as sum or max.
 
-    The aggregates give the same result in any order and grouping, so a batch can be stored as a small
-    set of changes and folded in when the table is read. A batch then costs in proportion to its own
-    size instead of the table's. Folders before the latest snapshot are never read again and may be
-    expired by a retention rule.
+    The aggregates give the same result in any order and grouping, so the table can be kept as a few runs of falling
+    size. Small batches only ever merge with each other, and a row is rewritten a logarithmic number of times. A folder
+    is named for its last and first batch; one that a later folder covers is never read again and may be expired.
     """
 
     path: str
@@ -39,40 +51,41 @@ class MergedTable:
 
     def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and update known ones. A batch that is already stored is ignored."""
-        spark, number = rows.sparkSession, f"{self.path}/{batch_id:012d}"
-        current = self._current_folders(spark)
-        if current and current[-1] >= number:
-            return
-        if current and not self._needs_snapshot(spark, current):
-            self._fold(rows).write.parquet(f"{number}-changes", mode="overwrite")
+        spark, runs = rows.sparkSession, self._runs(rows.sparkSession)
+        if runs and runs[-1].last_batch >= batch_id:
             return
+        sizes = [size_in_bytes(spark, run.folder) for run in runs]
+        due = next((runs[n:] for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= MERGE_SHARE * size), [])
         merged = rows.select(*self.keys, *self.merge)
-        if current:
-            merged = merged.unionByName(spark.read.schema(self._fold(rows).schema).parquet(*current))
-        self._fold(merged).write.parquet(f"{number}-snapshot", mode="overwrite")
+        if due:
+            merged = merged.unionByName(spark.read.parquet(*(run.folder for run in due)))
+        first_batch = due[0].first_batch if due else batch_id
+        self._fold(merged).write.parquet(f"{self.path}/{batch_id:012d}-from-{first_batch:012d}", mode="overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last complete batch."""
-        current = self._current_folders(spark)
-        if not current:
+        """The table as of the last complete batch. While the later runs are small, the first is not shuffled."""
+        folders = [run.folder for run in self._runs(spark)]
+        if not folders:
             raise MissingInputError(f"No batch has been stored in {self.path} yet")
-        stored = spark.read.parquet(*current)
-        return self._fold(stored) if len(current) > 1 else stored
+        base = spark.read.parquet(folders[0])
+        if len(folders) == 1:
+            return base
+        changes = spark.read.schema(base.schema).parquet(*folders[1:])
+        if changes.count() > MAX_SUMMARY_ROWS:
+            return self._fold(base.union(changes))
+        key = F.struct(*self.keys)
+        changed = F.broadcast(changes.select(key.alias("changed_key")))
+        untouched, touched = (base.join(changed, key == F.col("changed_key"), how) for how in ("anti", "semi"))
+        return untouched.union(self._fold(touched.union(changes)))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[combine(name).alias(name) for name, combine in self.merge.items()])
 
-    def _current_folders(self, spark: SparkSession) -> list[str]:
-        """The latest complete snapshot and the complete change sets after it."""
-        folders = []
+    def _runs(self, spark: SparkSession) -> list[_Run]:
+        """The complete folders that together hold every batch once, the oldest first."""
+        runs = []
         for name in reversed(child_names(spark, self.path)):
-            if is_complete(spark, f"{self.path}/{name}"):
-                folders.insert(0, f"{self.path}/{name}")
-                if name.endswith("-snapshot"):
-                    break
-        return folders
-
-    @staticmethod
-    def _needs_snapshot(spark: SparkSession, current: Sequence[str]) -> bool:
-        snapshot, *changes = (size_in_bytes(spark, folder) for folder in current)
-        return sum(changes) >= MAX_CHANGE_SHARE * snapshot or len(changes) >= MAX_CHANGE_SETS
+            last_batch, first_batch = map(int, name.split("-from-"))
+            if (not runs or last_batch < runs[0].first_batch) and is_complete(spark, f"{self.path}/{name}"):
+                runs.insert(0, _Run(first_batch, last_batch, f"{self.path}/{name}"))
+        return runs

@@ -17,7 +17,7 @@ from auscult.sources.requests import REQUEST_SCHEMA
 from auscult.sources.tables import EXAM_SCHEMA, PREDICTION_SCHEMA
 from auscult.streaming import exams, monitors, requests
 from auscult.streaming.feeds import Feed
-from auscult.streaming.tables import MergedTable, read_appended
+from auscult.streaming.tables import MergedTable, append_batch, read_appended
 from tests.brute_force import exam_file_rows
 from tests.comparing import to_pandas
 
@@ -154,3 +154,21 @@ def test_merged_table_ignores_repeated_and_redoes_unfinished_batches(spark, tmp_
     assert dict(table.read(spark).collect())["all"] == 3
     table.merge_batch(local_frame(spark, [("all", 1)], "key string, n long"), 3)
     assert dict(table.read(spark).collect())["all"] == 4
+
+
+def test_tiny_batches_never_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(str(tmp_path), ["key"], {"n": F.sum})
+    table.merge_batch(spark.range(100_000).selectExpr("nullif(id, 0) AS key", "1L AS n"), 0)
+    for batch_id in range(1, 41):
+        table.merge_batch(local_frame(spark, [(None, 1), (-batch_id, 1)], "key long, n long"), batch_id)
+    assert [name for name in os.listdir(tmp_path) if int(name[-12:]) == 0] == [min(os.listdir(tmp_path))]
+    merged = table.read(spark)
+    assert merged.count() == 100_040 and merged.where("n > 1").collect() == [(None, 41)]
+    assert len({os.path.dirname(path) for path in merged.inputFiles()}) <= 4
+
+
+def test_an_unfinished_batch_is_not_read(spark, tmp_path):
+    for batch_id in (0, 1):
+        append_batch(spark.range(batch_id, batch_id + 1), str(tmp_path), batch_id)
+    (tmp_path / "batch_id=1" / "_SUCCESS").unlink()
+    assert read_appended(spark, str(tmp_path)).collect() == [(0,)]
