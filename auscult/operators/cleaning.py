@@ -43,6 +43,15 @@ def clean_exams(exams: DataFrame, figures: Figures | None = None) -> DataFrame:
     if figures:
         rows = {"kept": F.count("*"), "dropped_as_duplicates": F.zeroifnull(F.sum(F.col("n_copies") - 1))}
         repaired = figures.watch(repaired, {"rows": rows, "repairs": {name: _rule_counts(name) for name in MEASURES}})
+    return _decoded(repaired)
+
+
+def decode_exams(exams: DataFrame) -> DataFrame:
+    """Like :func:`clean_exams`, but each exam on its own, so duplicates stay."""
+    return _decoded(_with_repairs(exams, MEASURES))
+
+
+def _decoded(repaired: DataFrame) -> DataFrame:
     labels = {name: recode(raw, dict(zip(codes, STANDARD_LABELS[name]))) for name, (raw, codes) in EXAM_CODES.items()}
     return repaired.select("id", *[F.col(f"{name}_valid").alias(name) for name in MEASURES], *aliased(labels))
 

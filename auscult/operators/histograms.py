@@ -41,6 +41,7 @@ def histograms(values: DataFrame, keys: list[str], n_bins: Column) -> DataFrame:
             *keys,
             "bin_no",
             "low + bin_no * (high - low) / n_bins AS lower_edge",
+            "if(bin_no = n_bins - 1, high, low + (bin_no + 1) * (high - low) / n_bins) AS upper_edge",
             "n_rows",
             "try_divide(n_rows / n_values, (high - low) / n_bins) AS density",
         )

@@ -33,6 +33,7 @@ def responsible_ai_report(
             | at_threshold(fairness.fairness_by_group, fairness.fairness_gaps, fairness.diagnostics_by_group),
             "errors": at_threshold(fairness.error_feature_profile, fairness.error_rates_by_risk_level),
             "risk_groups": jobs(risk_groups.risk_level_profiles, risk_groups.score_distribution_summary)
+            | jobs(risk_groups.score_box_stats)
             | at_threshold(risk_groups.score_histograms)
             | at_threshold(risk_groups.risk_group_metrics, output_dir=f"{folder}/risk_groups"),
             "calibration": jobs(calibration.calibration_curves_by_group, calibration.probability_loss_by_group),

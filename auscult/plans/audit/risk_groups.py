@@ -9,7 +9,7 @@ from auscult.functions.bins import Grid
 from auscult.functions.classification import confusion_counts
 from auscult.functions.columns import aliased
 from auscult.functions.groups import OVERALL, RISK_LEVELS, label_conditions
-from auscult.operators import fairness, histograms, profiling
+from auscult.operators import fairness, histograms, outliers, profiling
 from auscult.operators.curves import score_distribution
 from auscult.operators.execution import cached
 from auscult.operators.reshaping import complete
@@ -76,6 +76,16 @@ def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where("n_values > 0").select("factor", "group_name", F.col("n_values").alias("n_rows"), *figures)
 
 
+@job
+def score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the figures of a box plot of the risk score for each risk level and each sex."""
+    levels = {name: RISK_LEVELS.label("score") == name for name in RISK_LEVELS.labels}
+    with cached(read_patient_outcomes(spark, data_dir).select("score", "sex")) as outcomes:
+        boxes = materialised(outliers.box_statistics(outcomes, ["score"], levels | label_conditions("sex")))
+    factor = F.when(F.col("group_name").isin(*levels), "risk_level").otherwise("sex")
+    return boxes.where("n_rows > 0").select(factor.alias("factor"), "*").drop("feature", "n_values")
+
+
 @job
 def score_histograms(
     spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD, n_bins: int = 49

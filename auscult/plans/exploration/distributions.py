@@ -1,6 +1,6 @@
 """How measures, labels and scores are distributed, overall and by outcome."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.catalog import job
@@ -46,8 +46,15 @@ def clinical_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a histogram of each main measure per outcome: 20 bins for age and 30 for the others."""
-    n_bins = recode("feature", {"age_years": 20}, otherwise=30)
-    return histograms.histograms(_values_by_outcome(spark, data_dir, MAIN_MEASURES), ["feature", "target"], n_bins)
+    values = _values_by_outcome(spark, data_dir, MAIN_MEASURES)
+    return histograms.histograms(values, ["feature", "target"], _n_bins()).drop("upper_edge")
+
+
+@job
+def population_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a histogram of each main measure over all patients, whether their outcome is known or not."""
+    values = finite_values(read_features(spark, data_dir), MAIN_MEASURES)
+    return histograms.histograms(values, ["feature"], _n_bins()).drop("density")
 
 
 @job
@@ -84,6 +91,10 @@ def score_means_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _n_bins() -> Column:
+    return recode("feature", {"age_years": 20}, otherwise=30)
+
+
 def _values_by_outcome(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
     patients = read_labelled_features(spark, data_dir).withColumn("target", F.col("target").cast("int"))
     return finite_values(patients, columns, ["target"])

@@ -22,6 +22,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
             distributions.box_stats_by_outcome,
             distributions.density_curves,
             distributions.histograms_by_outcome,
+            distributions.population_histograms,
             distributions.category_counts,
         ),
         "effects": jobs(

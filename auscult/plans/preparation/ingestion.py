@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from auscult.catalog import job
 from auscult.clinical import FEATURES
-from auscult.operators.execution import concurrently
+from auscult.errors import MissingInputError
 from auscult.sources.exam_files import Ingested, audit_lines, delivered_lines, ingest_files, ingest_lines
 from auscult.sources.requests import parse_payloads, read_distinct_requests, with_defaults
 from auscult.sources.sinks import write_parquet
-from auscult.sources.storage import checkpointed, output_folder
+from auscult.sources.storage import checkpointed, exists, output_folder
 from auscult.sources.tables import drop_id, read_file, read_table
 
 
@@ -25,22 +25,24 @@ def audit_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_exam_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files kept in the ``exam_files`` table into one typed raw table, without their id column.
 
-    Writes ``raw_exams.parquet``, and ``set_aside.parquet`` with each unusable file and rejected line.
+    Writes ``deliveries.parquet``. Its partition ``reason=ok`` is the raw table; the others hold the unusable files and
+    the rejected lines.
     """
-    return _store(ingest_lines(_read_delivered_lines(spark, data_dir)), output_folder(spark, output_dir, "ingest"))
+    return _store(ingest_lines(_read_delivered_lines(spark, data_dir)).parsed, output_dir).rows
 
 
 @job
 def ingest_exam_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, expected: Sequence[str] = ()
 ) -> DataFrame:
-    """Load the CSV and Parquet files that lie in a folder into one typed raw table.
+    """Load the CSV and Parquet files that lie in a folder into one typed raw table, and account for every file.
 
-    Writes what :func:`ingest_exam_files` writes. File names in ``expected`` that did not arrive are
-    set aside as 'absent'.
+    Writes what :func:`ingest_exam_files` writes, with each file known by its name. Returns per file its status and what
+    the stored table holds of it. File names in ``expected`` that did not arrive are reported as 'absent'.
     """
-    ingested = ingest_files(spark, [data_dir, *[f"{data_dir}/{name}" for name in expected]])
-    return _store(ingested, output_folder(spark, output_dir, "ingest"))
+    if not exists(spark, data_dir):
+        raise MissingInputError(f"No deliveries at {data_dir}")
+    return _store(ingest_files(spark, [data_dir], expected).parsed.drop("file_id"), output_dir).by_file()
 
 
 @job
@@ -67,9 +69,6 @@ def _read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_lines(read_table(spark, data_dir, "exam_files", ("file_id", "file_name", "body")))
 
 
-def _store(ingested: Ingested, folder: str) -> DataFrame:
-    writes = [
-        lambda: write_parquet(ingested.rows, f"{folder}/raw_exams.parquet"),
-        lambda: write_parquet(ingested.set_aside, f"{folder}/set_aside.parquet"),
-    ]
-    return concurrently(ingested.rows.sparkSession, writes)[0]
+def _store(parsed: DataFrame, output_dir: str | None) -> Ingested:
+    folder = output_folder(parsed.sparkSession, output_dir, "ingest")
+    return Ingested(write_parquet(parsed, f"{folder}/deliveries.parquet", partition_by="reason"))

@@ -1,8 +1,9 @@
 """The two jobs that prepare a whole table for training."""
 
 import logging
+import posixpath
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from auscult.catalog import job
 from auscult.clinical import LABEL_COLUMNS, SCORES
+from auscult.errors import InvalidInputError
 from auscult.functions.columns import by_name
 from auscult.operators import cleaning, features, outliers
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_modes
@@ -48,34 +50,66 @@ def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] =
     return write_parquet(scaler.transform(unscaled), f"{folder}/processed.parquet")
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """How numbers are filled ('chained', 'median'), how text is ('mode', 'none'), and where outliers are capped."""
+
+    number_fill: str = "chained"
+    text_fill: str = "mode"
+    iqr_factor: float = outliers.DEFAULT_REACH
+
+    def __post_init__(self):
+        if self.number_fill not in ("chained", "median") or self.text_fill not in ("mode", "none"):
+            raise InvalidInputError("Numbers are filled by 'chained' or 'median', and text by 'mode' or 'none'")
+        if not self.iqr_factor >= 0:
+            raise InvalidInputError("The IQR factor must not be negative")
+
+
 @job
-def prepare_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the gaps of the feature table, cap its outliers and scale all but the four scores.
+def prepare_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: Preparation = Preparation(),
+    unscaled: Sequence[str] = SCORES,
+) -> DataFrame:
+    """Fill the gaps of the feature table, cap its outliers and scale all but the ``unscaled`` columns.
 
     Writes ``prepared.parquet``, ``parameters.json`` and ``quality.json``.
     """
     table = require_rows(read_features(spark, data_dir), "patient_features")
-    return prepare_table(table, output_folder(spark, output_dir, "prepared"))
+    return prepare_table(table, output_folder(spark, output_dir, "prepared"), options, unscaled)
 
 
 @job
 def prepare_zone_file(
-    spark: SparkSession, data_dir: str, zone: str, file_name: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    zone: str,
+    file_name: str,
+    output_dir: str | None = None,
+    options: Preparation = Preparation(),
+    unscaled: Sequence[str] = SCORES,
 ) -> DataFrame:
-    """Prepare any Parquet or CSV table from the raw or processed zone like :func:`prepare_feature_table`."""
-    return prepare_table(read_zone(spark, data_dir, zone, file_name), output_folder(spark, output_dir, "prepared"))
+    """Prepare any Parquet or CSV table from the raw or processed zone like :func:`prepare_feature_table`.
+
+    By default, the outputs for ``name.csv`` go to the folder ``name_prepared`` of the processed zone.
+    """
+    folder = output_dir or f"{data_dir}/processed/{posixpath.splitext(file_name)[0]}_prepared"
+    return prepare_table(read_zone(spark, data_dir, zone, file_name), folder, options, unscaled)
 
 
 def prepare_table(
     table: DataFrame,
     folder: str,
+    options: Preparation = Preparation(),
+    unscaled: Sequence[str] = SCORES,
     keys: Sequence[str] = ("id", "patient_id"),
     label: str = "target",
-    unscaled: Sequence[str] = SCORES,
 ) -> DataFrame:
-    """Fill, cap and scale the numeric columns of a table, and fill its text columns with their mode.
+    """Fill, cap and scale the numeric columns of a table, and fill its text columns.
 
-    Keys are left alone. The label helps to predict gaps but is returned as it came.
+    Keys are left alone. A numeric label helps to predict gaps but is returned as it came.
     """
     spark = table.sparkSession
     numeric, text = (
@@ -83,12 +117,12 @@ def prepare_table(
         for kind in (NumericType, StringType)
     )
     columns = [column for column in numeric if column != label]
-    imputer = _fit_imputer(table, numeric)
-    modes = fit_modes(table, [column for column in text if column != label])
+    imputer = _fit_imputer(table, numeric, options.number_fill)
+    modes = fit_modes(table, text if options.text_fill == "mode" else [])
     filled = fill_gaps(imputer.transform(table, outputs=columns), modes)
     filled = write_parquet(cleaning.coerce_numeric(filled, columns), f"{folder}/filled.parquet")
 
-    caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled)
+    caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled, options.iqr_factor)
     moved, gaps = Figures(), Figures()
     scaled = scaler.transform(outliers.apply_caps(moved.watch(filled, outliers.capped_counts(caps)), caps))
     prepared = write_parquet(gaps.watch(scaled, gap_counts(scaled)), f"{folder}/prepared.parquet")
@@ -102,13 +136,13 @@ def prepare_table(
 
 
 def _fit_caps_and_scaler(
-    filled: DataFrame, columns: Sequence[str], unscaled: Sequence[str]
+    filled: DataFrame, columns: Sequence[str], unscaled: Sequence[str], iqr_factor: float
 ) -> tuple[dict[str, outliers.Fences], Scaler]:
     """Capping keeps the order of a column, so the same ranks give its quartiles before and after."""
     caps, scales = {}, {}
     ranked = order_statistics(filled, by_name(columns), lambda _, size: ranks_around(QUARTILES.values(), size))
     for column, values in ranked.items():
-        limits = caps[column] = outliers.Fences.around(values.quartiles()).as_caps()
+        limits = caps[column] = outliers.Fences.around(values.quartiles(), iqr_factor).as_caps()
         if limits.lower is not None:
             values = values.clipped(limits.lower, limits.upper)
         if column not in unscaled:
@@ -116,9 +150,10 @@ def _fit_caps_and_scaler(
     return caps, Scaler(scales)
 
 
-def _fit_imputer(table: DataFrame, columns: Sequence[str]) -> ChainedImputer:
-    try:
-        return fit_chained_imputer(table, columns)
-    except np.linalg.LinAlgError as error:
-        logger.warning("Chained regressions failed (%s); filling with medians instead", error)
-        return fit_chained_imputer(table, columns, max_sweeps=0)
+def _fit_imputer(table: DataFrame, columns: Sequence[str], strategy: str) -> ChainedImputer:
+    if strategy == "chained":
+        try:
+            return fit_chained_imputer(table, columns)
+        except np.linalg.LinAlgError as error:
+            logger.warning("Chained regressions failed (%s); filling with medians instead", error)
+    return fit_chained_imputer(table, columns, max_sweeps=0)

@@ -4,48 +4,75 @@ Spark's CSV reader takes one separator and one column order for all files. Here
 layout of its own file's header, so thousands of differently shaped files are parsed in one scan.
 """
 
-import re
-import urllib.parse
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.clinical import EXAM_COLUMNS
-from auscult.errors import MissingInputError
-from auscult.functions.columns import evaluated_once, finite, number
+from auscult.functions.columns import evaluated_once, finite, how_many, sum_of
 from auscult.functions.parsing import decimal_field, split_fields, unquote
-from auscult.operators.cleaning import coerce_numeric
-from auscult.operators.summaries import broadcast_if_small, local_frame
-from auscult.sources.storage import checkpointed, exists
+from auscult.operators.summaries import local_frame
+from auscult.sources import folders
+from auscult.sources.storage import checkpointed
 
 DELIVERY_SCHEMA = "file_id bigint, clinic_id bigint, file_name string, received_at timestamp, body string"
 
-# The lines of a stored file beyond this size are dealt out to other tasks for parsing.
-LARGE_FILE_BYTES = 1_000_000
+# The lines of a stored file are dealt out for parsing in runs of this length.
 LINES_PER_RUN = 2000
 
+_OPENING_SCHEMA = "first_line string, data_start long, verdict string, n_row_groups int"
 
-class Ingested(NamedTuple):
-    """The typed rows with their ``file_id``, and the files and lines that were set aside with a ``reason``."""
 
-    rows: DataFrame
-    set_aside: DataFrame
+class Ingested(NamedTuple):
+    """One row per record, rejected ``line`` or unusable file, told apart by their ``reason``: 'ok' for a record."""
+
+    parsed: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed records with their ``file_id``."""
+        return self.parsed.where("reason = 'ok'").select("file_id", *EXAM_COLUMNS)
+
+    @property
+    def set_aside(self) -> DataFrame:
+        """The files and lines that could not be used."""
+        return self.parsed.where("reason != 'ok'").select("file_id", "file_name", "reason", "line")
+
+    def by_file(self) -> DataFrame:
+        """Per ``file_name``: its status, its rejected lines, its records, and the number and sum of their values."""
+        reason = F.col("reason")
+        status = F.when(reason == "too_many_fields", "ok").otherwise(reason)
+        return self.parsed.groupBy("file_name", status.alias("status")).agg(
+            F.count_if(reason == "too_many_fields").alias("n_rejected"),
+            F.count_if(reason == "ok").alias("n_rows"),
+            F.sum(how_many(map(F.isnotnull, EXAM_COLUMNS))).alias("n_values"),
+            F.sum(sum_of(map(F.zeroifnull, EXAM_COLUMNS))).alias("value_sum"),
+        )
 
 
 def delivered_lines(deliveries: DataFrame) -> DataFrame:
     """One row per data ``line`` of files held in a ``body`` column, with the layout of its file.
 
-    A file without usable lines keeps one row with a null line, and its ``status`` says why. Ordinary
-    files stay in the task that reads them; only the lines of large ones are shuffled, in short runs.
+    A file without usable lines keeps one row with a null line, and its ``status`` says why. The bodies are scanned
+    once, and their lines dealt out in short runs, so that a huge file is parsed by many tasks.
     """
-    is_large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
-    run_no = F.floor(F.col("line_no") / LINES_PER_RUN)
-    large = _split_bodies(deliveries.where(is_large)).repartition("file_id", run_no)
-    return _split_bodies(deliveries.where(~is_large)).unionByName(large).drop("line_no")
+    body = F.col("body")
+    text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    files = _with_layout(
+        deliveries.select("file_id", "file_name", lines.alias("lines")),
+        header_line=F.get("lines", 0),
+        has_data=F.get("lines", 1).isNotNull(),
+    )
+    starts = F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_RUN))
+    runs = F.when(F.col("status") == "ok", F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_RUN)))
+    dealt = files.select("*", F.posexplode_outer(runs).alias("run_no", "run")).drop("lines")
+    return dealt.repartition("file_id", "run_no").withColumn("line", F.explode_outer("run")).drop("run_no", "run")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -63,46 +90,35 @@ def ingest_lines(lines: DataFrame) -> Ingested:
     """Type the clinical fields of every line. Short lines are padded with nulls; overlong ones are rejected."""
     reason = F.when(F.size("fields") > F.col("n_columns"), "too_many_fields").otherwise(F.col("status"))
     judged = lines.withColumn("fields", evaluated_once(_fields(F.col("line")))).withColumn("reason", reason)
-    numbers = (
-        judged.where("reason = 'ok'")
-        .withColumn("numbers", F.transform("positions", lambda position: decimal_field(F.get("fields", position))))
-        .select("file_id", *[finite(F.get("numbers", index)).alias(name) for index, name in enumerate(EXAM_COLUMNS)])
-    )
-    set_aside = judged.where("reason != 'ok'").select("file_id", "file_name", "reason", "line")
-    return Ingested(numbers, set_aside)
+    is_record = F.col("reason") == "ok"
+    numbers = F.when(is_record, F.transform("positions", lambda position: decimal_field(F.get("fields", position))))
+    cells = [finite(F.get("numbers", index)).alias(name) for index, name in enumerate(EXAM_COLUMNS)]
+    rejected = F.when(~is_record, F.col("line")).alias("line")
+    return Ingested(judged.withColumn("numbers", numbers).select("file_id", "file_name", "reason", rejected, *cells))
 
 
-def ingest_files(spark: SparkSession, paths: Sequence[str]) -> Ingested:
-    """Ingest the CSV and Parquet files at some paths, which may be folders, and report all other files.
+def ingest_files(spark: SparkSession, paths: Sequence[str], expected: Sequence[str] = ()) -> Ingested:
+    """Ingest the CSV and Parquet files at some paths, which may be folders, and set all other files aside.
 
-    A file's name is its full path and its id the hash of that. Absent paths are reported too, unless
-    all are absent, which is an error.
+    A file's id is the hash of its path. Paths and ``expected`` file names that are not there are reported as 'absent'.
     """
-    present = [path for path in paths if exists(spark, path)]
-    if not present:
-        raise MissingInputError(f"No deliveries at {', '.join(paths)}")
-    listing = spark.read.text(_as_patterns(present), recursiveFileLookup=True).inputFiles()
-    names = sorted({urllib.parse.unquote(uri).replace(":///", ":/", 1) for uri in listing})
-    parquet = [name for name in names if name.lower().endswith(".parquet")]
-
-    rows, set_aside = ingest_lines(_lines_of_files(spark, sorted(set(names) - set(parquet))))
-    for part in _ingest_parquet(spark, parquet):
-        rows, set_aside = rows.unionByName(part.rows), set_aside.unionByName(part.set_aside)
-    absent = _listed(spark, sorted(set(paths) - set(present)))
-    return Ingested(rows, set_aside.unionByName(_set_aside(absent, "absent")))
-
-
-def _split_bodies(deliveries: DataFrame) -> DataFrame:
-    body = F.col("body")
-    text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     files = _with_layout(
-        deliveries.select("file_id", "file_name", lines.alias("lines")),
-        header_line=F.get("lines", 0),
-        has_data=F.get("lines", 1).isNotNull(),
-    )
-    data_lines = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
-    return files.select("*", F.posexplode_outer(data_lines).alias("line_no", "line")).drop("lines")
+        folders.expand_rows(folders.list_files(spark, paths), _opening, _OPENING_SCHEMA),
+        header_line=F.col("first_line"),
+        has_data=F.isnotnull("data_start"),
+    ).withColumns({"file_id": F.xxhash64("path"), "status": F.coalesce("verdict", "status")})
+    files = checkpointed(files.drop("first_line", "verdict"))
+
+    usable, unusable = files.where("status = 'ok'"), files.where("status != 'ok'")
+    promised = local_frame(spark, zip(set(expected)), "file_name string")
+    parsed = ingest_lines(folders.read_lines(usable.where("n_row_groups IS NULL"))).parsed
+    for part in (
+        _parquet_records(usable.where("n_row_groups IS NOT NULL")),
+        unusable.selectExpr("file_id", "file_name", "status AS reason"),
+        promised.join(files, "file_name", "anti").withColumn("reason", F.lit("absent")),
+    ):
+        parsed = parsed.unionByName(part, allowMissingColumns=True)
+    return Ingested(parsed)
 
 
 def _with_layout(files: DataFrame, header_line: Column, has_data: Column) -> DataFrame:
@@ -134,64 +150,52 @@ def _fields(line: Column) -> Column:
     return F.when(F.col("field_separator") == ";", split_fields(line, ";")).otherwise(split_fields(line, ","))
 
 
-def _lines_of_files(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Like :func:`delivered_lines` for files on disk. They are read by line, so a huge one is split over tasks."""
-    text = spark.read.text(_as_patterns([name for name in names if name.lower().endswith(".csv")]), lineSep="\n")
-    value = F.col("value")
-    lines = text.select(
-        _file_id(),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-    ).where("line != ''")
-    openings = lines.groupBy("file_id").agg(
-        F.min("position").alias("start"), F.min_by("line", "position").alias("first_line"), F.count("*").alias("size")
-    )
-    files = _with_layout(
-        _listed(spark, names).join(openings, "file_id", "left"),
-        header_line=F.col("first_line"),
-        has_data=F.zeroifnull("size") > 1,
-    )
-    files = checkpointed(files.drop("first_line", "size"))
-
-    usable, unusable = files.where("status = 'ok'"), files.where("status != 'ok'")
-    data = lines.join(broadcast_if_small(usable, len(names)), "file_id").where("position != start")
-    return data.unionByName(unusable, allowMissingColumns=True).drop("position", "start")
-
-
-def _ingest_parquet(spark: SparkSession, names: list[str]) -> list[Ingested]:
-    """Read Parquet deliveries together, halving the list for as long as one is damaged or their types conflict."""
-    if not names:
-        return []
-    try:
-        table = spark.read.parquet(*_as_patterns(names), mergeSchema=True)
-    except (PySparkException, Py4JJavaError) as error:
-        if middle := len(names) // 2:
-            return _ingest_parquet(spark, names[:middle]) + _ingest_parquet(spark, names[middle:])
-        if "is not a Parquet file" not in str(error):
-            raise
-        no_rows = local_frame(spark, [], ", ".join(["file_id bigint", *[f"{name} double" for name in EXAM_COLUMNS]]))
-        return [Ingested(no_rows, _set_aside(_listed(spark, names), "damaged"))]
-    cells = [name if name in table.columns else number(None).alias(name) for name in EXAM_COLUMNS]
-    rows = coerce_numeric(table.select(_file_id(), *cells), EXAM_COLUMNS)
-    empty = _listed(spark, names).join(rows.select("file_id").distinct(), "file_id", "left_anti")
-    return [Ingested(rows, _set_aside(empty, "empty"))]
-
-
-def _file_id() -> Column:
-    """The id of the file that a row is read from. Spark gives its path as a URI, in which a plus is no space."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.xxhash64(path).alias("file_id")
-
-
-def _listed(spark: SparkSession, names: list[str]) -> DataFrame:
-    listing = local_frame(spark, [(name,) for name in names], "file_name string")
-    return listing.select(F.xxhash64("file_name").alias("file_id"), "file_name")
-
-
-def _set_aside(files: DataFrame, reason: str) -> DataFrame:
-    return files.withColumns({"reason": F.lit(reason), "line": F.lit(None).cast("string")})
-
-
-def _as_patterns(paths: Sequence[str]) -> list[str]:
-    """Spark takes paths as glob patterns, so brackets and the like in real names need escaping."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+def _opening(file: dict) -> Iterator[pa.Table]:
+    """What the start of a CSV file, or the footer of a Parquet file, tells about it."""
+    found = dict.fromkeys(["first_line", "data_start", "verdict", "n_row_groups"])
+    if file["size"] is None:
+        found["verdict"] = "absent"
+    elif file["file_name"].lower().endswith(".csv"):
+        found["first_line"], found["data_start"] = folders.opening(file["path"])
+    elif file["file_name"].lower().endswith(".parquet"):
+        found["verdict"], found["n_row_groups"] = _parquet_status(file["path"]) if file["size"] else ("empty", None)
+    yield pa.Table.from_pylist([found])
+
+
+def _parquet_status(path: str) -> tuple[str, int | None]:
+    with folders.open_file(path) as source:
+        try:
+            table = pq.ParquetFile(source)
+        except pa.ArrowInvalid:
+            return "damaged", None
+    if not table.metadata.num_rows:
+        return "empty", None
+    return "unknown_columns" if set(EXAM_COLUMNS).isdisjoint(table.schema_arrow.names) else "ok", table.num_row_groups
+
+
+def _parquet_records(files: DataFrame) -> DataFrame:
+    """Row groups are read one by one, so the files need not agree on their columns or types."""
+
+    def records(group: dict) -> Iterator[pa.Table]:
+        with folders.open_file(group["path"]) as source:
+            table = pq.ParquetFile(source)
+            present = [name for name in EXAM_COLUMNS if name in table.schema_arrow.names]
+            for batch in table.iter_batches(row_groups=[group["start"]], columns=present):
+                absent = dict.fromkeys(EXAM_COLUMNS, pa.nulls(len(batch)))
+                yield pa.table(absent | {name: _as_numbers(batch[name]) for name in present})
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_row_groups") - 1)).alias("start")
+    groups = folders.spread(files.select("file_id", "file_name", "path", starts), files)
+    cells = folders.expand_rows(groups, records, ", ".join(f"{name} double" for name in EXAM_COLUMNS))
+    return cells.drop("path", "start").withColumns({"reason": F.lit("ok")} | {n: finite(n) for n in EXAM_COLUMNS})
+
+
+def _as_numbers(values: pa.Array) -> pa.Array:
+    """Numbers, truth values and decimal numbers in text as doubles, and anything else as null."""
+    if pa.types.is_floating(values.type) or pa.types.is_integer(values.type) or pa.types.is_boolean(values.type):
+        return values.cast(pa.float64(), safe=False)
+    if pa.types.is_nested(values.type):
+        return pa.nulls(len(values))
+    texts = pc.ascii_trim(values.cast(pa.string(), safe=False), " ")
+    is_number = pc.match_substring_regex(texts, r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    return pc.if_else(is_number, texts, None).cast(pa.float64())

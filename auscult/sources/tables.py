@@ -3,16 +3,23 @@
 import posixpath
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.clinical import EXAM_COLUMNS, FEATURES, LABEL_COLUMNS, MEASURES
 from auscult.errors import InvalidInputError, MissingInputError
 from auscult.functions.columns import all_of, is_finite
+from auscult.functions.parsing import decimal_number
 from auscult.sources.storage import exists
 
 ZONES = ("raw", "processed")
 
+# How spreadsheets, databases and statistics tools write a gap.
+MISSING_TOKENS = (
+    *("", "NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 EXAM_SCHEMA = """
     id bigint, age int, gender int, height double, weight double, ap_hi int, ap_lo int, cholesterol int,
     gluc int, smoke int, alco int, active int, cardio int, clinic_id bigint, examined_at timestamp,
@@ -24,7 +31,8 @@ PREDICTION_SCHEMA = "patient_id bigint, risk_score double, actual_disease int, c
 def read_file(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a Parquet or CSV file, or a folder of them, by its suffix.
 
-    A CSV file is separated by semicolons if its header holds one, and by commas otherwise.
+    A CSV file is separated by semicolons if its header holds one, and by commas otherwise. Its
+    ``MISSING_TOKENS`` are null, and a column is numeric if all its other fields are numbers.
     """
     if not exists(spark, path):
         raise MissingInputError(f"No table at {path}")
@@ -32,9 +40,7 @@ def read_file(spark: SparkSession, path: str, required: Iterable[str] = ()) -> D
     if suffix == ".parquet":
         frame = spark.read.parquet(path)
     elif suffix == ".csv":
-        header = spark.read.text(path).where("value != ''").first()
-        separator = ";" if header and ";" in header.value else ","
-        frame = spark.read.csv(path, sep=separator, header=True, inferSchema=True, escape='"')
+        frame = _typed(_csv_fields(spark, path))
     else:
         raise InvalidInputError(f"Unsupported format '{suffix}' of {path}: expected .parquet or .csv")
     require_columns(frame, required, path)
@@ -121,3 +127,29 @@ def judgeable(frame: DataFrame, score: str, label: str) -> DataFrame:
     """The rows with a probability and a known outcome, these two renamed ``score`` and ``label``."""
     usable = frame.where(F.col(score).between(0.0, 1.0) & F.col(label).isin(0, 1))
     return usable.withColumnsRenamed({score: "score", label: "label"})
+
+
+def _csv_fields(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text. A file can be split over tasks unless a quoted field goes on in the next line."""
+    lines = spark.read.text(path).where("value != ''")
+    header = lines.first()
+    separator = ";" if header and ";" in header.value else ","
+    spans_lines = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return spark.read.csv(path, sep=separator, header=True, escape='"', multiLine=spans_lines)
+
+
+def _typed(fields: DataFrame) -> DataFrame:
+    """Null the missing-value tokens, and give each column the narrowest type that all its other fields fit."""
+    if not fields.columns:
+        return fields
+    types = ("bigint", "double", "string")
+    numbered = fields.toDF(*(f"_{place}" for place in range(len(fields.columns))))
+    cells = [F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name)) for name in numbered.columns]
+
+    def narrowest(cell: Column) -> Column:
+        is_whole = cell.rlike(r"^ *[+-]?\d+ *$") & cell.try_cast("bigint").isNotNull()
+        is_number = decimal_number(cell).isNotNull() | cell.rlike("(?i)^[+-]?inf(inity)?$")
+        return F.when(is_whole, 0).when(is_number, 1).when(cell.isNotNull(), 2)
+
+    needed = numbered.agg(*(F.coalesce(F.max(narrowest(cell)), F.lit(1)) for cell in cells)).first()
+    return numbered.select(*(cell.cast(types[kind]) for cell, kind in zip(cells, needed))).toDF(*fields.columns)

@@ -8,7 +8,7 @@ from auscult.catalog import job
 from auscult.clinical import EXAM_COLUMNS
 from auscult.functions.columns import aliased
 from auscult.operators.cleaning import nan_as_null
-from auscult.operators.execution import concurrently
+from auscult.operators.execution import cached
 from auscult.operators.summaries import collect_summary
 from auscult.sources.exam_files import DELIVERY_SCHEMA, Ingested, delivered_lines, ingest_files, ingest_lines
 from auscult.sources.storage import output_folder
@@ -23,7 +23,8 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 def start_file_ingestion(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Load each CSV or Parquet file that lands, once, into ``raw_exams``; the unusable goes to ``set_aside``.
 
-    The stream only notices new files. They are read by line, so a huge one is split over tasks.
+    The stream only notices new files, and a huge one is split over tasks. Spark takes a name that starts with ``_`` or
+    ``.`` for an upload in progress, and notices the file once it has been renamed.
     """
 
     def store(arrivals: DataFrame, batch_id: int) -> None:
@@ -73,11 +74,9 @@ def stream_dedup_exams(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _append(ingested: Ingested, output_dir: str, batch_id: int) -> None:
-    writes = [
-        lambda: append_batch(ingested.rows, f"{output_dir}/raw_exams", batch_id),
-        lambda: append_batch(ingested.set_aside, f"{output_dir}/set_aside", batch_id),
-    ]
-    concurrently(ingested.rows.sparkSession, writes)
+    with cached(ingested.parsed):
+        append_batch(ingested.rows, f"{output_dir}/raw_exams", batch_id)
+        append_batch(ingested.set_aside, f"{output_dir}/set_aside", batch_id)
 
 
 def _distinct_exams_table(output_dir: str) -> MergedTable:

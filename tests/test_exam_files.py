@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from auscult.clinical import EXAM_COLUMNS
 from auscult.errors import MissingInputError
 from auscult.operators.summaries import local_frame
 from auscult.plans.preparation.ingestion import audit_exam_files, ingest_exam_files, ingest_exam_folder
+from auscult.sources import folders
 from auscult.sources.exam_files import audit_lines, delivered_lines, ingest_lines
 from tests.brute_force import exam_file_rows
 from tests.comparing import to_pandas
@@ -22,11 +24,18 @@ FILES = {
     "capitals.csv": ("AGE;AP_HI\n1;2\n", "unknown_columns"),
     "header only.csv": ("age;ap_hi\n", "empty"),
     "nothing.csv": ("", "empty"),
+    "_a.csv": ("age\n41\n", "ok"),
+    ".b.csv": ("\N{BYTE ORDER MARK}\r\nage\r\n42", "ok"),
     "backup.csv.bak": ("age\n1\n", "unsupported"),
 }
 EXPECTED_ROWS = Counter(row for name, (body, _) in FILES.items() for row in exam_file_rows(name, body)[0])
 
 
+def stored_records(folder):
+    table = pq.read_table(folder / "deliveries.parquet" / "reason=ok", columns=list(EXAM_COLUMNS))
+    return Counter(tuple(row.values()) for row in table.to_pylist())
+
+
 def test_stored_deliveries_load_like_the_csv_module_reads_them(spark, data_dir, table, tmp_path):
     parsed = {file.Index: exam_file_rows(file.file_name, file.body) for file in table("exam_files").itertuples()}
     loaded = ingest_exam_files(spark, data_dir, str(tmp_path)).collect()
@@ -34,7 +43,7 @@ def test_stored_deliveries_load_like_the_csv_module_reads_them(spark, data_dir,
 
     audit = {row.file_id: (row.n_rows or 0, row.n_rejected or 0) for row in audit_exam_files(spark, data_dir).collect()}
     assert audit == {key: (len(rows), n_rejected) for key, (rows, n_rejected) in parsed.items()}
-    reasons = Counter(pq.read_table(tmp_path / "set_aside.parquet")["reason"].to_pylist())
+    reasons = Counter(pq.read_table(tmp_path / "deliveries.parquet")["reason"].to_pylist())
     assert reasons["too_many_fields"] == sum(n_rejected for _, n_rejected in parsed.values())
 
 
@@ -64,27 +73,30 @@ def test_folder_with_csv_parquet_and_absent_files(spark, tmp_path):
     pq.write_table(pa.table({"id": [1], "age": [7]}), landing / "whole numbers.parquet")
     pq.write_table(pa.table({"age": [" 8 "]}), landing / "text.parquet")
     pq.write_table(pa.table({"age": pa.array([], pa.float64())}), landing / "no rows.parquet")
-
-    raw = ingest_exam_folder(spark, str(landing), str(tmp_path / "raw"), expected=["tabs.csv", "promised.csv"])
-    from_parquet = Counter((age, *[None] * 11) for age in (7.0, 8.0))
-    assert Counter(row[1:] for row in raw.collect()) == EXPECTED_ROWS + from_parquet
-    set_aside = pq.read_table(tmp_path / "raw" / "set_aside.parquet").to_pylist()
-    assert {row["file_name"].rpartition("/")[2]: row["reason"] for row in set_aside} == {
-        **{name: status for name, (_, status) in FILES.items() if status != "ok"},
-        "reordered.csv": "too_many_fields",
+    pq.write_table(pa.table({"clinic": ["north"], "AGE": [9]}), landing / "foreign.parquet")
+    (landing / "_late").mkdir()
+    pq.write_table(pa.table({"age": [9.0, float("nan")]}), landing / "_late" / "_c.PARQUET", row_group_size=1)
+
+    report = ingest_exam_folder(spark, str(landing), str(tmp_path), expected=["tabs.csv", "promised.csv"]).collect()
+    from_parquet = Counter((age, *[None] * 11) for age in (7.0, 8.0, 9.0, None))
+    assert stored_records(tmp_path) == EXPECTED_ROWS + from_parquet
+    assert {row.file_name: row.status for row in report} == {
+        **{name: status for name, (_, status) in FILES.items()},
+        **dict.fromkeys(["whole numbers.parquet", "text.parquet", "_late/_c.PARQUET"], "ok"),
+        "foreign.parquet": "unknown_columns",
         "no rows.parquet": "empty",
         "promised.csv": "absent",
     }
+    assert ("reordered.csv", "ok", 1, 4, 2, 100.5) in report and ("tabs.csv", "unknown_columns", 0, 0, 0, 0) in report
+    assert pq.read_table(tmp_path / "deliveries.parquet" / "reason=too_many_fields")["line"].to_pylist() == ["1,2,3"]
 
 
-def test_a_file_larger_than_a_split_keeps_its_header(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("ap_hi;age\n" + "".join(f"120;{age}\n" for age in range(5000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8kb")
-    try:
-        raw = ingest_exam_folder(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted(row.age for row in raw.collect()) == list(range(5000))
+@pytest.mark.parametrize("range_bytes", [5, 8_000])
+def test_a_file_is_read_in_ranges_without_losing_a_line(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(folders, "RANGE_BYTES", range_bytes)
+    (tmp_path / "large.csv").write_text("ap_hi;age\n" + "".join(f"120;{age}\r\n" for age in range(2000)))
+    ingest_exam_folder(spark, f"{tmp_path}/large.csv", str(tmp_path))
+    assert sorted(record[0] for record in stored_records(tmp_path).elements()) == list(range(2000))
 
 
 def test_a_damaged_parquet_file_does_not_stop_the_others(spark, tmp_path):
@@ -92,8 +104,12 @@ def test_a_damaged_parquet_file_does_not_stop_the_others(spark, tmp_path):
     pq.write_table(pa.table({"ap_hi": [120]}), tmp_path / "in" / "whole.parquet")
     # A transfer that broke off, made up for the test.
     (tmp_path / "in" / "cut.parquet").write_bytes((tmp_path / "in" / "whole.parquet").read_bytes()[:-20])
-    assert [row.ap_hi for row in ingest_exam_folder(spark, f"{tmp_path}/in", str(tmp_path)).collect()] == [120]
-    assert pq.read_table(tmp_path / "set_aside.parquet")["reason"].to_pylist() == ["damaged"]
+    report = ingest_exam_folder(spark, f"{tmp_path}/in").collect()
+    assert sorted(report) == [("cut.parquet", "damaged", 0, 0, 0, 0), ("whole.parquet", "ok", 0, 1, 1, 120)]
+
+
+def test_an_empty_folder_has_nothing_to_report(spark, tmp_path):
+    assert ingest_exam_folder(spark, str(tmp_path)).collect() == []
 
 
 def test_absent_folder_is_an_error(spark, tmp_path):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from auscult.catalog import jobs
+from auscult.sources.exam_files import delivered_lines, ingest_lines
 
 
 @pytest.fixture
@@ -16,7 +17,9 @@ def plan(spark, small_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["assign_clinical_groups", "scale_robust", "stratified_folds", "explain_patients"])
+@pytest.mark.parametrize(
+    "name", ["assign_clinical_groups", "scale_robust", "stratified_folds", "explain_patients", "score_raw_exams"]
+)
 def test_applying_what_was_fitted_needs_no_shuffle(plan, name):
     assert "Exchange" not in plan(name)
 
@@ -31,6 +34,12 @@ def test_filters_and_column_choices_reach_the_scans(plan):
     assert "LessThanOrEqual(risk_score,1.0)" in text
 
 
-def test_a_curve_is_never_sorted_in_one_task(plan, many_ranges):
-    windows_over_scores = re.findall(r"windowspecdefinition\((.*?)value#", plan("roc_curve"))
-    assert windows_over_scores and all(partition.startswith("range_no") for partition in windows_over_scores)
+def test_a_curve_is_neither_sorted_in_one_task_nor_shuffled_again(plan, many_ranges):
+    steps = plan("roc_curve").split("\n\n")
+    moving = [step for step in steps if re.match(r"\(\d+\) (\w*Exchange|Window|Sort)", step)]
+    assert moving and not any("value#" in step for step in moving)
+
+
+def test_delivered_bodies_are_scanned_once(spark, small_dir, capsys):
+    ingest_lines(delivered_lines(spark.read.parquet(f"{small_dir}/exam_files.parquet"))).parsed.explain("formatted")
+    assert len(re.findall("ReadSchema: .*body", capsys.readouterr().out)) == 1

@@ -1,17 +1,22 @@
 """Loosely typed requests, the model registry, and the files that scoring jobs deliver."""
 
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from auscult.clinical import FEATURES, SCORES
 from auscult.errors import MissingInputError
 from auscult.operators.summaries import local_frame
+from auscult.plans.preparation import features
+from auscult.plans.preparation.cleaning import clean_exam_records
 from auscult.plans.preparation.ingestion import normalize_requests
+from auscult.plans.scoring.exams import score_raw_exams
 from auscult.plans.scoring.profiles import build_risk_profiles, export_decoded_profiles
 from auscult.plans.scoring.requests import score_record, score_request_batch
-from auscult.sources.packages import load_newest_package, load_packages, save_package
+from auscult.sources.packages import MAX_PACKAGES, load_newest_package, load_packages, save_package
 from tests.comparing import read_csv, read_json, to_pandas
 
 # Made up for the test: payloads, and the body mass index read from each. The default is 25.
@@ -89,3 +94,34 @@ def test_exports_per_level_make_up_the_whole(spark, data_dir, tmp_path):
     assert len(whole) == n_profiles and "High (≥240)" in set(whole.cholesterol_category)
     assert [set(rows.risk_level) for rows in levels] == [{"Low"}, {"Moderate"}, {"High"}]
     pd.testing.assert_frame_equal(*(rows.set_index("patient_id").sort_index() for rows in (whole, pd.concat(levels))))
+
+
+def test_a_large_registry_loads_only_what_is_asked_for(spark, small_dir, tmp_path):
+    saved = spark.read.parquet(f"{small_dir}/model_packages.parquet")
+    old = saved.orderBy("created_at").limit(1).drop("model_id")
+    older = old.selectExpr("*", f"explode(sequence(-1000L - {2 * MAX_PACKAGES}, -1000L)) AS model_id")
+    saved.unionByName(older).write.parquet(f"{tmp_path}/model_packages.parquet")
+    shutil.copyfile(f"{small_dir}/model_trees.parquet", tmp_path / "model_trees.parquet")
+    answers = [score_request_batch(spark, small_dir, model_dir=folder) for folder in (small_dir, str(tmp_path))]
+    pd.testing.assert_frame_equal(*(to_pandas(frame, "request_id") for frame in answers))
+
+
+def test_raw_exams_get_the_features_of_the_training_population(spark, data_dir, table, tmp_path):
+    records = clean_exam_records(spark, data_dir).withColumnRenamed("id", "patient_id")
+    records.write.parquet(f"{tmp_path}/cohort.parquet")
+    shutil.copyfile(f"{data_dir}/exams.parquet", tmp_path / "exams.parquet")
+    scored = to_pandas(score_raw_exams(spark, str(tmp_path), str(tmp_path), model_dir=data_dir), "id")
+    assert scored.index.equals(table("exams").index)
+
+    steps = (features.encode_model_inputs, features.pressure_age_risk, features.metabolic_score, features.paradox_score)
+    measures = to_pandas(records, "patient_id").select_dtypes("number")
+    inputs = pd.concat([measures, *(to_pandas(step(spark, str(tmp_path)), "patient_id") for step in steps)], axis=1)
+    inputs = inputs[list(FEATURES)].assign(bmi=measures.weight / (measures.height / 100) ** 2).astype(float)
+    own = scored.loc[inputs.index]
+    np.testing.assert_allclose(own[list(SCORES)], inputs[list(SCORES)].fillna(0), atol=1e-9)
+    assert own.n_defaulted.max() > 0 and (own.n_defaulted == inputs.isna().sum(axis=1)).all()
+    np.testing.assert_allclose(own.probability, load_newest_package(spark, data_dir).probabilities(inputs.to_numpy().T))
+
+    spark.read.parquet(f"{data_dir}/exams.parquet").limit(3).write.parquet(f"{tmp_path}/few/exams.parquet")
+    few = to_pandas(score_raw_exams(spark, f"{tmp_path}/few", scaling_dir=str(tmp_path), model_dir=data_dir), "id")
+    pd.testing.assert_frame_equal(few, scored.loc[few.index])

@@ -7,7 +7,8 @@ import pytest
 from auscult.errors import AuscultError, InvalidInputError, MissingInputError, SizeLimitError
 from auscult.operators.summaries import collect_summary
 from auscult.plans.preparation.ingestion import convert_raw_file
-from auscult.sources.storage import CHECKPOINT_SETTING, output_folder, shared_folder
+from auscult.plans.preparation.tables import Preparation, prepare_zone_file
+from auscult.sources.storage import CHECKPOINT_SETTING, RESULTS_SETTING, output_folder, shared_folder
 from auscult.sources.tables import read_file, read_zone
 
 
@@ -18,6 +19,28 @@ def test_raw_file_is_typed_and_loses_its_id(spark, tmp_path, separator):
     assert [row.asDict() for row in converted.collect()] == [{"age": 18000, "weight": 70.5}]
 
 
+def test_missing_tokens_are_null_before_types_are_decided(spark, tmp_path):
+    lines = ["n,bmi,a.note,blank", 'NA,22.5," é ",', '2,"N/A",null,NaN', '-3,-inf,"two', 'lines",""', "4,#N/A,na,None"]
+    (tmp_path / "gaps.csv").write_text("\n".join(lines), encoding="utf-8")
+    table = read_file(spark, f"{tmp_path}/gaps.csv")
+    assert table.dtypes == [("n", "bigint"), ("bmi", "double"), ("a.note", "string"), ("blank", "double")]
+    assert list(zip(*table.collect())) == [
+        (None, 2, -3, 4),
+        (22.5, None, float("-inf"), None),
+        (" é ", None, "two\nlines", "na"),
+        (None,) * 4,
+    ]
+
+
+def test_the_options_of_a_preparation_take_effect(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "few.csv").write_text("id,bmi,target\n1,10,b\n2,20,a\n3,NA,NA\n4,30,b\n5,90,a\n")
+    options = Preparation(number_fill="median", iqr_factor=0.5)
+    prepared = prepare_zone_file(spark, str(tmp_path), "raw", "few.csv", options=options, unscaled=["bmi"])
+    assert sorted(prepared.collect()) == [(1, 15, "b"), (2, 20, "a"), (3, 25, "a"), (4, 30, "b"), (5, 35, "a")]
+    assert (tmp_path / "processed" / "few_prepared" / "prepared.parquet" / "_SUCCESS").exists()
+
+
 @pytest.mark.parametrize(
     "zone, file_name, error, message",
     [
@@ -45,6 +68,14 @@ def test_outputs_default_to_new_folders_in_the_shared_one(spark):
     assert first != second and spark.conf.get(CHECKPOINT_SETTING) in first
 
 
+def test_a_cluster_keeps_results_apart_from_checkpoints():
+    settings = {"spark.sql.warehouse.dir": "/warehouse", CHECKPOINT_SETTING: "/scratch"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))
+    assert output_folder(cluster, None, "job").startswith("/warehouse/")
+    settings[RESULTS_SETTING] = "/results"
+    assert output_folder(cluster, None, "job").startswith("/results/job-")
+
+
 def test_the_shared_folder_follows_the_setting(spark, tmp_path):
     elsewhere = SimpleNamespace(
         conf={CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc
