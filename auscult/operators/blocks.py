@@ -1,8 +1,8 @@
 """Sums over all rows that need matrix arithmetic, for fits that pass over the same rows many times.
 
-Converting rows for Python costs more than most of these sums. The rows are therefore converted once and
-cached as a DataFrame with one row per block of some thousand table rows. Each pass is then a single
-``mapInArrow`` whose tasks return nothing but their sums.
+Converting rows for Python costs more than most of these sums. The rows are therefore converted once, through Arrow,
+and cached as blocks of some thousand table rows. As in Spark ML's own learners, the passes run on the RDD of these
+blocks: there are thousands of them with nothing to optimise, and planning each as a query would double its fixed cost.
 """
 
 import math
@@ -10,16 +10,16 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from operator import add
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 
 from auscult.functions.arrays import to_matrix
-from auscult.operators.execution import cached, partition_count
+from auscult.sources.storage import shared_folder
 
 BLOCK_ROWS = 50_000
 
@@ -31,43 +31,46 @@ FAN_IN = 32
 Arrays = Sequence[np.ndarray]
 Finish = Callable[[int, np.ndarray], Any]
 
-_BLOCK_SCHEMA = "arrays binary"
-_SUM_SCHEMA = "key int, total binary"
-
 
 @dataclass(frozen=True)
 class Blocks:
     """A table in blocks of numpy arrays. Functions over a block take its arrays as their arguments."""
 
-    frame: DataFrame
+    spark: SparkSession
+    rdd: RDD[Arrays]
 
     @classmethod
     def of(cls, frame: DataFrame, prepare: Callable[[np.ndarray], Arrays] = lambda matrix: [matrix]) -> "Blocks":
         """Pack numeric columns. ``prepare`` makes a block from a matrix with one row per column, nulls as NaN."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_block_row(prepare(matrix)) for matrix in _matrices(batches))
+            return (pa.record_batch({"arrays": [pickle.dumps(list(prepare(matrix)))]}) for matrix in _matrices(batches))
 
-        return cls(frame.mapInArrow(pack, _BLOCK_SCHEMA))
+        return cls(frame.sparkSession, frame.mapInArrow(pack, "arrays binary").rdd.flatMap(tuple).map(pickle.loads))
 
-    @cached_property
+    @property
     def n_tasks(self) -> int:
         """The number of tasks in a pass."""
-        return partition_count(self.frame)
+        return self.rdd.getNumPartitions()
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
-        """Keep the blocks on the executors for the duration of a fit. Lost ones are rebuilt from the table."""
-        with cached(self.frame):
+        """Keep the blocks on the executors for the duration of a fit. Lost ones are rebuilt."""
+        self.rdd.cache()
+        try:
             yield self
+        finally:
+            self.rdd.unpersist()
+
+    def checkpoint(self) -> None:
+        """Compute cached blocks now and store them in the shared folder, from where lost ones are then rebuilt."""
+        shared_folder(self.spark)
+        self.rdd.checkpoint()
+        self.rdd.count()
 
     def map(self, transform: Callable[..., Arrays]) -> "Blocks":
         """A new block for each block."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_block_row(transform(*arrays)) for arrays in _blocks(batches))
-
-        return Blocks(self.frame.mapInArrow(apply, _BLOCK_SCHEMA))
+        return Blocks(self.spark, self.rdd.map(lambda arrays: list(transform(*arrays))))
 
     def sums(self, summarise: Callable[..., Arrays]) -> list[np.ndarray]:
         """Add up the arrays that ``summarise`` gives for each block, position by position. No rows give none."""
@@ -82,18 +85,19 @@ class Blocks:
         ``finish`` turns a key and its total into the result, wherever the last addition takes place.
         """
 
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = (item for arrays in _blocks(batches) for item in summarise(*arrays).items())
-            yield _sum_rows(_add_up(items, finish if is_alone else None))
+        def sum_task(blocks: Iterable[Arrays]) -> Iterable[tuple[int, np.ndarray]]:
+            return _add_up(item for arrays in blocks for item in summarise(*arrays).items())
 
-        n_tasks, is_alone = self.n_tasks, self.n_tasks == 1
-        sums = self.frame.mapInArrow(sum_task, _SUM_SCHEMA)
-        if n_tasks > MAX_FETCHED_TASKS:
-            sums = sums.withColumn("task", F.spark_partition_id())
-            while n_tasks > 1:
-                n_tasks = math.ceil(n_tasks / FAN_IN)
-                sums = _sum_neighbours(sums, finish if n_tasks == 1 else None)
-        return _add_up(_read_sums(sums.toArrow()), finish if n_tasks > 1 else None)
+        def finish_all(sums: Iterable[tuple[int, np.ndarray]]) -> list[tuple[int, Any]]:
+            return [(key, finish(key, total)) for key, total in _add_up(sums)]
+
+        sums, n_tasks = self.rdd.mapPartitions(sum_task), self.n_tasks
+        if 1 < n_tasks <= MAX_FETCHED_TASKS:
+            return dict(finish_all(sums.collect()))
+        while n_tasks > 1:
+            n_tasks = math.ceil(n_tasks / FAN_IN)
+            sums = _sums_in_groups(sums, n_tasks)
+        return dict(sums.mapPartitions(finish_all).collect())
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -109,33 +113,15 @@ def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.hstack(pending)
 
 
-def _block_row(arrays: Arrays) -> pa.RecordBatch:
-    return pa.record_batch({"arrays": [pickle.dumps(list(arrays))]})
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["arrays"])
-
-
-def _add_up(items: Iterable[tuple[int, np.ndarray]], finish: Finish | None) -> dict[int, Any]:
+def _add_up(items: Iterable[tuple[int, np.ndarray]]) -> Iterable[tuple[int, np.ndarray]]:
     totals = {}
     for key, array in items:
-        totals[key] = totals[key] + array if key in totals else array
-    return {key: finish(key, total) for key, total in totals.items()} if finish else totals
-
-
-def _sum_rows(totals: Mapping[int, Any]) -> pa.RecordBatch:
-    keys, arrays = pa.array(totals.keys(), pa.int32()), pa.array(map(pickle.dumps, totals.values()), pa.binary())
-    return pa.record_batch({"key": keys, "total": arrays})
-
-
-def _read_sums(table: pa.Table) -> Iterator[tuple[int, Any]]:
-    return ((key.as_py(), pickle.loads(total.as_buffer())) for key, total in zip(table["key"], table["total"]))
-
+        totals[key] = totals[key] + array if key in totals else np.asarray(array)
+    return totals.items()
 
-def _sum_neighbours(sums: DataFrame, finish: Finish | None) -> DataFrame:
-    def add(group: pa.Table) -> pa.Table:
-        return pa.table(_sum_rows(_add_up(_read_sums(group), finish))).append_column("task", group["task"][:1])
 
-    neighbours = sums.withColumn("task", (F.col("task") / FAN_IN).cast("int")).groupBy("key", "task")
-    return neighbours.applyInArrow(add, f"{_SUM_SCHEMA}, task int")
+def _sums_in_groups(sums: RDD, n_groups: int) -> RDD:
+    """One sum per key and group of tasks. A last group is dealt out by key, so that its keys finish side by side."""
+    grouped = sums.mapPartitionsWithIndex(lambda task, items: (((key, task % n_groups), own) for key, own in items))
+    n_partitions, place = (n_groups, 1) if n_groups > 1 else (MAX_FETCHED_TASKS, 0)
+    return grouped.reduceByKey(add, n_partitions, lambda pair: pair[place]).map(lambda item: (item[0][0], item[1]))
