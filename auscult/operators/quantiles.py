@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auscult.operators.reshaping import numbered_values
-from auscult.operators.summaries import local_frame
+from auscult.operators.summaries import collect_summary, local_frame
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median_value": MEDIAN, "q3": Fraction(3, 4)}
@@ -30,6 +30,7 @@ QUARTILES = {"q1": Fraction(1, 4), "median_value": MEDIAN, "q3": Fraction(3, 4)}
 # The first scan rounds values to this many binary digits. That makes 128 cells per doubling, so their
 # number depends on the span of a column and not on its length: a thousand or so, and never over 600,000.
 CELL_BITS = 8
+MAX_CELLS = 2_000_000
 
 # Each later scan cuts the open cells into about this many finer ones in all, and each into no fewer than so many.
 FINER_CELLS = 2**18
@@ -131,7 +132,7 @@ def count_cells(frame: DataFrame, expressions: Sequence[Column]) -> dict[int, li
     """The first scan alone: the cells in ascending order, by the position of each expression with finite values."""
     counts = _rounded_values(frame, expressions).groupBy("feature", "rounded").agg(*_cell_figures(), value_mask())
     cells, sizes = defaultdict(list), defaultdict(int)
-    for column, rounded, low, high, n, mask in sorted(counts.collect()):
+    for column, rounded, low, high, n, mask in sorted(collect_summary(counts, MAX_CELLS)):
         cells[column].append(Cell(column, rounded, low, high, sizes[column], n, mask))
         sizes[column] += n
     return dict(cells)

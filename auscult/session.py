@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,10 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM only interprets methods over 8,000 bytes, so a larger fused stage is better run operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The request stream remembers every id it has seen, which is more than executors can keep in memory.
+}
+
+# The request stream remembers every id it has seen, which is more than executors can keep in memory.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -34,3 +38,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks until the block ends. A stream that starts meanwhile keeps them."""
+    lacking = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in lacking:
+        spark.conf.set(setting, settings[setting])
+    try:
+        yield
+    finally:
+        for setting in lacking:
+            spark.conf.unset(setting)

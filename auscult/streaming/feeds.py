@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from auscult.operators.execution import partition_count
+from auscult.session import STATE_DEFAULTS, defaults
 from auscult.sources.storage import is_complete
 from auscult.sources.tables import read_table
 
@@ -35,7 +36,8 @@ class Feed:
         """Hand every batch and its number to ``store``. After a stop the last batch may be handed over again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{output_dir}/checkpoint")
+        with defaults(stream.sparkSession, STATE_DEFAULTS):
+            return writer.start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def replay(spark: SparkSession, name: str, data_dir: str, output_dir: str, n_batches: int = 3) -> Feed:

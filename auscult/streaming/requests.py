@@ -21,8 +21,8 @@ REFUSAL_COLUMNS = ("request_id", "model_id", "status AS reason", "payload")
 def start_request_scoring(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> StreamingQuery:
     """Answer each request once into ``answers``; those that cannot be answered go to ``set_aside``.
 
-    The state holds the id of every request seen, since a redelivery may come at any time. The session
-    should therefore use the RocksDB state store, as :func:`~auscult.session.build_session` arranges.
+    The state holds the id of every request seen, since a redelivery may come at any time. It is kept in RocksDB
+    unless the session names another state store.
     """
     registry = Registry(spark, model_dir)
 

@@ -42,6 +42,7 @@ def beta_design(scores):
 @pytest.mark.parametrize("limit", [calibration.MAX_BROADCAST_CORNERS, 0])
 def test_isotonic_curves_match_sequential_pooling(spark, many_ranges, candidates, candidates_dir, monkeypatch, limit):
     monkeypatch.setattr(calibration, "MAX_BROADCAST_CORNERS", limit)
+    monkeypatch.setattr(calibration, "LOOKUP_CELLS", 10)
     for model, found in to_pandas(fit_isotonic_calibrator(spark, candidates_dir)).groupby("model_name"):
         rows, expected = holdout(candidates, model, "cal"), found.base_score
         if len(rows):
