@@ -19,7 +19,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.functions.arrays import to_matrix
-from auscult.sources.storage import shared_folder
+from auscult.sources.storage import temporary_checkpoint
 
 BLOCK_ROWS = 50_000
 
@@ -62,11 +62,11 @@ class Blocks:
         finally:
             self.rdd.unpersist()
 
-    def checkpoint(self) -> None:
-        """Compute cached blocks now and store them in the shared folder, from where lost ones are then rebuilt."""
-        shared_folder(self.spark)
-        self.rdd.checkpoint()
-        self.rdd.count()
+    @contextmanager
+    def checkpointed(self) -> Iterator["Blocks"]:
+        """Like :meth:`cached`, but lost blocks are read from a copy in the shared folder, and need no lineage."""
+        with self.cached(), temporary_checkpoint(self.spark, self.rdd):
+            yield self
 
     def map(self, transform: Callable[..., Arrays]) -> "Blocks":
         """A new block for each block."""

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.errors import AuscultError
@@ -62,6 +63,19 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def temporary_checkpoint(spark: SparkSession, rdd: RDD) -> Iterator[None]:
+    """Write a checkpoint of a cached RDD, and remove that checkpoint again when the ``with`` block ends."""
+    shared_folder(spark)
+    rdd.checkpoint()
+    rdd.count()
+    file_system, written = _locate(spark, rdd.getCheckpointFile())
+    try:
+        yield
+    finally:
+        file_system.delete(written, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
