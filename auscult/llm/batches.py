@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 BATCH_SIZE = 1 << 20
 
+# Spark's default of 64 MB is held several times over on its way from the JVM to Python, by every task.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+type BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 type ColumnFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
 
@@ -34,6 +38,23 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def map_batches(frame: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the session has its own ``TRANSFER_SETTING``, it is given a small one."""
+    if frame.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        frame.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return frame.mapInArrow(apply, schema)
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back to the system; a reused worker would otherwise keep them while it is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_computed(frame: DataFrame, source: str, prepare: Callable[[], ColumnFunction], schema: str) -> DataFrame:
     """Append the columns of ``schema``, computed from the column ``source``; they replace any of the same names.
 
@@ -51,4 +72,4 @@ def with_computed(frame: DataFrame, source: str, prepare: Callable[[], ColumnFun
             compute = compute or prepare()
             yield pa.record_batch([*batch.select(kept).columns, *compute(batch[given])], result.names)
 
-    return numbered.mapInArrow(append, result).toDF(*(frame.columns[place] for place in kept), *added.names)
+    return map_batches(numbered, append, result).toDF(*(frame.columns[place] for place in kept), *added.names)

@@ -10,7 +10,7 @@ Documents are independent: there is no shuffle, and a task holds one batch and a
 import heapq
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from auscult.llm.batches import offsets_of, with_computed
 from auscult.llm.vocabulary import SPACE, Vocabulary, read_vocabulary
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 MAX_CACHED_BYTES = 64
 
 # What forms a word of its own with an apostrophe before it.
@@ -178,7 +178,7 @@ class Codec:
     def _encodings(self, words: np.ndarray) -> list[bytes]:
         """The ids of each distinct word as 32-bit integers: remembered, or proposed, verified and mended."""
         if len(self.cache) > CACHED_WORDS:
-            self.cache = dict(self.reserved)
+            self.cache = dict(islice(self.cache.items(), CACHED_WORDS // 2)) | self.reserved  # early words are common
         encodings = list(map(self.cache.get, words))
         new = [place for place, encoding in enumerate(encodings) if encoding is None]
         proposals = [self.propose(words[place]) for place in new]

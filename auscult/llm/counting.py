@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.llm.batches import bounded, runs
+from auscult.llm.batches import bounded, map_batches, release_memory, runs
 
 CHUNK_BYTES = 4 << 20
 NGRAMS_PER_PARTITION = 2_000_000
@@ -70,7 +70,7 @@ def chunked(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({"chunk": [chunk], "n_bytes": [n_bytes], "rows": [sink.getvalue().to_pybytes()]})
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(pack, "chunk long, n_bytes long, rows binary")
+    return map_batches(texts, pack, "chunk long, n_bytes long, rows binary")
 
 
 def explode_ngrams(chunks: DataFrame, layout: Layout, ngrams_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -88,7 +88,8 @@ def explode_ngrams(chunks: DataFrame, layout: Layout, ngrams_of: Callable[[pa.Ar
                 if parts:
                     yield pa.RecordBatch.from_pylist(parts)
 
-    return chunks.mapInArrow(explode, "chunk long, partition long, keys binary, counts binary").repartition("partition")
+    exploded = map_batches(chunks, explode, "chunk long, partition long, keys binary, counts binary")
+    return exploded.repartition("partition")
 
 
 def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
@@ -140,7 +141,9 @@ def per_document(
         def count_of(hashes: np.ndarray) -> np.ndarray:
             return totals[np.unique(layout.keys(hashes), return_inverse=True)[1]]
 
-        return summarise(_opened(chunk["rows"][0]), count_of)
+        summary = summarise(_opened(chunk["rows"][0]), count_of)
+        release_memory()
+        return summary
 
     return chunks.groupBy("chunk").cogroup(joined.groupBy("chunk")).applyInArrow(finish, schema)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.errors import InvalidInputError
-from auscult.llm.batches import offsets_of
+from auscult.llm.batches import map_batches, offsets_of
 from auscult.llm.components import TILE_SUMMARY, node_of, summarise_tile, with_links
 from auscult.llm.counting import CountOf, Layout, chunked, count_table, explode_ngrams, join_counts, per_document
 from auscult.llm.ngrams import ngram_hashes, split_words
@@ -53,7 +53,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float
     with scratch_tables(documents.sparkSession) as store:
         rows = _matrix_rows(documents, shingle_words, bound, store)
         blocks = store(_blocks(store(_weighted_rows(rows))))
-        summaries = store(_tiles(blocks, bound).mapInArrow(partial(_multiply_tiles, bound=bound), TILE_SUMMARY))
+        summaries = store(map_batches(_tiles(blocks, bound), partial(_multiply_tiles, bound=bound), TILE_SUMMARY))
         linked = with_links(rows.select("doc_id", "n_shingles", "fingerprint"), "doc_id", summaries, store)
         return stored(linked.select("doc_id", "n_shingles", "component_id", "n_links"))
 

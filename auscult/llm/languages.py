@@ -87,8 +87,9 @@ def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes],
 
 def drop_unidentified(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, with exactly their own columns."""
-    judged = identify_languages(documents.select("text", F.struct("*").alias("row")), dictionaries, min_margin)
-    return judged.where("NOT rejected").select("row.*")
+    neutral = [name if name == "text" else f"own_{place}" for place, name in enumerate(documents.columns)]
+    judged = identify_languages(documents.toDF(*neutral), dictionaries, min_margin)
+    return judged.where("NOT rejected").select(neutral).toDF(*documents.columns)
 
 
 def _normalised(texts: pa.Array) -> list[bytes]:

@@ -39,7 +39,8 @@ def test_held_out_labels_and_the_layout_play_no_part(spark, plain_dir, predictio
 
 def test_odd_rows(documents_of, dictionaries, sample_documents):
     german, french = (" ".join(row["text"] for row in sample_documents if row["lang"] == lang) for lang in ("de", "fr"))
-    texts = [None, "", "12 + 34 = 46 🙂", "这不是任何一种学过的语言。" * 9, french[:900].upper(), french[:9_000] + german]
+    texts = [None, "", "12 + 34 = 46 🙂", "这不是任何一种学过的语言。" * 9]
+    texts += [french[:900].upper(), french[:9_000] + german]
     documents = with_clashing_columns(documents_of([*enumerate(texts)] * 2), "score", "rejected", "row")
     rows = sorted(identify_languages(documents, dictionaries).collect(), key=lambda row: row.doc_id)
     assert rows[::2] == rows[1::2]
