@@ -12,7 +12,6 @@ by brute force, and the smallest number of probes that finds enough of their tru
 import logging
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -166,9 +165,9 @@ class Search:
 
         asking = dealt(queries, query_cuts, row_cuts, F.xxhash64("bucket", "own", "other"))
         answering = dealt(rows, row_cuts, query_cuts, F.xxhash64("bucket", "other", "own"))
-        rank_tiles = partial(_rank_tiles, k=self.k, n_dimensions=self.n_dimensions)
+        k, n_dimensions = self.k, self.n_dimensions
         scored = asking.cogroup(answering).applyInArrow(
-            lambda left, right: rank_tiles(left, right), "query_id long, vec_id long, score double"
+            lambda left, right: _rank_tiles(left, right, k, n_dimensions), "query_id long, vec_id long, score double"
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         distinct = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
