@@ -13,7 +13,7 @@ from auscult.llm.languages import drop_unidentified, fit_language_dictionaries
 from auscult.llm.mixing import mix_sources
 from auscult.llm.pii import pseudonymise
 from auscult.llm.queries import MIX, default_tokenizer, pseudonym_key, read_documents
-from auscult.llm.tables import stored
+from auscult.llm.tables import scratch_tables, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result goes through Parquet in the shared folder; only the last stays."""
     docs = read_documents(spark, sf_dir, "lang", "source")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
