@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from auscult.errors import InvalidInputError
 from auscult.llm.expressions import let
-from auscult.llm.pii_formats import FORMATS, Format, interleave
+from auscult.llm.pii_formats import DEFAULT_KINDS, FORMATS, Format, interleave
 
 FEISTEL_STEPS = 10
 
@@ -24,13 +24,14 @@ FEISTEL_STEPS = 10
 TELLTALE = "[0-9@:=]"
 
 
-def pseudonymise(documents: DataFrame, key: str, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
+def pseudonymise(documents: DataFrame, key: str, kinds: Collection[str] = DEFAULT_KINDS) -> DataFrame:
     """Replace the personal data of the given kinds (see ``pii_formats``) in ``text`` by keyed pseudonyms.
 
     Returns all rows and columns, with the new ``text``, which keeps its length; ``pii``, the kind and pseudonym of
     each replaced value in order; and ``n_pii``, their number. These replace any columns of the same names. Values
-    that fail their check, such as 30 February, stay. So do null and empty texts, with no values. Each row is treated
-    on its own, so repeated rows get equal results, and no rows give no rows.
+    that fail their check stay: 30 February, or a card with a wrong check digit unless the kind ``account`` is asked
+    for. So do null and empty texts, with no values. Each row is treated on its own, so repeated rows get equal results,
+    and no rows give no rows.
     """
     if not key or not kinds or not set(kinds) <= set(FORMATS):
         raise InvalidInputError(f"Pseudonyms need a key and some of the kinds {', '.join(FORMATS)}")

@@ -187,8 +187,7 @@ def _secret() -> Format:
     return _characterwise(r"[\w/+-]{16,512}", HEX_PRESERVING)._replace(context=assigned, only_if_announced=True)
 
 
-# A value is of the first kind whose pattern and check it passes. Sixteen digits that fail the Luhn check are an
-# account number or a mistyped card, and no less private.
+# A value is of the first kind whose pattern and check it passes.
 FORMATS = {
     "email": _email(),
     "iban": _iban(),
@@ -202,3 +201,6 @@ FORMATS = {
     "phone": _phone(),
     "secret": _secret(),
 }
+
+# Sixteen digits that fail the Luhn check may be an account or a mistyped card, but just as well an order number.
+DEFAULT_KINDS = tuple(kind for kind in FORMATS if kind != "account")

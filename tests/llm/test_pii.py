@@ -38,7 +38,7 @@ HARMLESS = [
     "Version 2.0, page 12 of 345, at 10:30 in 1999",
     "2023-02-30 31.04.2020 1850-01-01",
     "256.1.1.1 1.2.3.4.5 v1.2.3.4",
-    "666-12-3456 GB83WEST12345698765432 9780306406158",
+    "666-12-3456 GB83WEST12345698765432 9780306406158 4111111111111112",
     "3.1415926535897932 12345678901234567890123",
     "@home, a@b and the key: short",
 ]
@@ -63,7 +63,7 @@ def rewrite(documents_of):
 
 @pytest.fixture(scope="module")
 def pseudonyms(rewrite):
-    rows = rewrite([f"See {value}, or ({value})." for value in VALUES])
+    rows = rewrite([f"See {value}, or ({value})." for value in VALUES], kinds=set(VALUES.values()))
     for row, kind in zip(rows, VALUES.values()):
         assert [entry.kind for entry in row.pii] == [kind, kind], row
         assert row.text == "See {0}, or ({0}).".format(row.pii[0].pseudonym)
@@ -139,7 +139,9 @@ def test_sample_corpus(spark, plain_dir, sample_documents):
     rewritten = {row.doc_id: row for row in pseudonymised_documents(spark, plain_dir).collect()}
     assert sum(row.n_pii for row in rewritten.values()) > 50
     for document in sample_documents:
-        values, row = private.findall(document["text"]), rewritten[document["doc_id"]]
+        found, row = private.findall(document["text"]), rewritten[document["doc_id"]]
+        values = [value for value in found if not value.isdigit() or luhn_valid(value)]
+        assert all(value in row.text for value in found if value not in values)
         assert row.n_pii == len(values) and not any(value in row.text for value in values)
         assert private.sub("", row.text) == private.sub("", document["text"])
 
