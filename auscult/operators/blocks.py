@@ -19,6 +19,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.functions.arrays import to_matrix
+from auscult.operators.execution import freeze_imports
 from auscult.sources.storage import temporary_checkpoint
 
 BLOCK_ROWS = 50_000
@@ -86,6 +87,7 @@ class Blocks:
         """
 
         def sum_task(blocks: Iterable[Arrays]) -> Iterable[tuple[int, np.ndarray]]:
+            freeze_imports()
             return _add_up(item for arrays in blocks for item in summarise(*arrays).items())
 
         def finish_all(sums: Iterable[tuple[int, np.ndarray]]) -> list[tuple[int, Any]]:

@@ -1,5 +1,6 @@
 """How work is laid out on the cluster: tasks, caches and jobs side by side."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,15 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def freeze_imports() -> None:
+    """Called in a task, hide what its Python worker has loaded so far from the garbage collector, once per worker.
+
+    A worker collects garbage after every task, and walking numpy, pandas and Arrow takes longer than a short task.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while it is read repeatedly. Lost parts are rebuilt from its lineage."""
