@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from auscult.operators.execution import freeze_imports
+
 BATCH_SIZE = 1 << 20
 
 # Spark's default of 64 MB is held several times over on its way from the JVM to Python, by every task.
@@ -46,6 +48,7 @@ def map_batches(frame: DataFrame, function: BatchFunction, schema: StructType |
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
         release_memory()
+        freeze_imports()
 
     return frame.mapInArrow(apply, schema)
 
