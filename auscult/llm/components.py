@@ -73,15 +73,16 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
         placed = edges.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")
         to_parent = F.col("lower") == F.col("parent")
         start = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-        edges = store(_downward(placed, start, F.coalesce("above", "lower"), ~to_parent | F.isnotnull("above")))
+        shifted = _downward(placed, start, F.coalesce("above", "lower"), ~to_parent | F.isnotnull("above"))
+        edges = store(shifted.groupBy("node", "lower").agg(F.max("moved").alias("moved")))
         if edges.where("moved").isEmpty():
             return edges.select("node", F.col("lower").alias("component"))
 
 
 def _downward(frame: DataFrame, first: Column, second: Column, moved: Column) -> DataFrame:
-    """The distinct edges between two columns of nodes, each from the larger node to the smaller."""
+    """The edges between two columns of nodes, each from the larger node to the smaller."""
     ends = F.greatest(first, second).alias("node"), F.least(first, second).alias("lower")
-    return frame.where(first != second).groupBy(*ends).agg(F.max(moved).alias("moved"))
+    return frame.where(first != second).select(*ends, moved.alias("moved"))
 
 
 def _smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
