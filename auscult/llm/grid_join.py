@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auscult.errors import InvalidInputError
-from auscult.llm.batches import BATCH_SIZE, bounded, runs, with_computed
+from auscult.llm.batches import BATCH_SIZE, bounded, map_batches, runs, with_computed
 from auscult.llm.components import TILE_SUMMARY, node_of, summarise_tile, with_links
 from auscult.llm.tables import scratch_tables, stored
-from auscult.llm.vectors import as_lists, as_matrix, cosines, directions, has_direction, shape_of
+from auscult.llm.vectors import as_lists, as_matrix, directions, has_direction, reach_cosine, shape_of
 
 GRID_DIMENSIONS = 16
 BLOCK_ROWS = 1_024
@@ -70,20 +70,18 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, withi
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "group", "embedding")), 16, "0") for half in range(2)]
     with scratch_tables(embeddings.sparkSession) as store:
         rows = rows.withColumn("fingerprint", F.when(comparable, F.unhex(F.concat(*halves))))
-        alike = [F.any_value(name).alias(name) for name in ("group", "embedding")]
-        nodes = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(*node_of("vec_id"), *alike)
-        nodes = store(nodes.drop("fingerprint"))
-        grid = Grid(_principal_axes(nodes), threshold)
-        blocks = store(_blocks_in_grid_order(nodes, grid))
-        summaries = store(_tiles(blocks, grid).mapInArrow(partial(_compare_tiles, grid=grid), TILE_SUMMARY))
+        vectors = rows.where(comparable)
+        grid = Grid(_principal_axes(vectors), threshold)
+        blocks = store(_blocks_in_grid_order(_located_nodes(vectors, grid), grid))
+        summaries = store(map_batches(_tiles(blocks, grid), partial(_compare_tiles, grid=grid), TILE_SUMMARY))
         linked = with_links(rows.select("vec_id", "fingerprint"), "vec_id", summaries, store)
         kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
         return stored(linked.select("vec_id", "n_links", "component_id", kept.alias("kept")))
 
 
-def _principal_axes(nodes: DataFrame) -> np.ndarray:
+def _principal_axes(vectors: DataFrame) -> np.ndarray:
     """From the moments of all vectors. Each task sends one matrix of sums, and Spark adds them up cell by cell."""
-    side = shape_of(nodes)[1] + 1
+    side = shape_of(vectors)[1] + 1
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((side, side))
@@ -93,19 +91,27 @@ def _principal_axes(nodes: DataFrame) -> np.ndarray:
             sums += extended.T @ extended
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = nodes.select("embedding").mapInArrow(moments, "cell long, part double")
+    parts = map_batches(vectors.select("embedding"), moments, "cell long, part double")
     totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     sums = np.bincount(totals["cell"].to_numpy(), totals["total"].to_numpy(), side**2).reshape(side, side)
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :GRID_DIMENSIONS].copy()
 
 
+def _located_nodes(vectors: DataFrame, grid: Grid) -> DataFrame:
+    """One weighted node per distinct vector of a group, with its grid ``cell``. Copies merge before the shuffle."""
+
+    def cells(embeddings: pa.ListArray) -> list[pa.Array]:
+        return [as_lists(np.floor(grid.points(embeddings) / grid.epsilon).astype(np.int32))]
+
+    located = with_computed(vectors, "embedding", lambda: cells, "cell array<int>")
+    alike = [F.any_value(name).alias(name) for name in ("group", "embedding", "cell")]
+    return located.groupBy("fingerprint").agg(*node_of("vec_id"), *alike).drop("fingerprint")
+
+
 def _blocks_in_grid_order(nodes: DataFrame, grid: Grid) -> DataFrame:
     """Blocks of one group each, with their bounding box and their place in the sequence as (range, number)."""
 
-    def cells(vectors: pa.ListArray) -> list[pa.Array]:
-        return [as_lists(np.floor(grid.points(vectors) / grid.epsilon).astype(np.int32))]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count()
         for batch in batches:
@@ -125,11 +131,10 @@ def _blocks_in_grid_order(nodes: DataFrame, grid: Grid) -> DataFrame:
                     )
 
     order = ("group", "cell", "node")
-    located = with_computed(nodes, "embedding", lambda: cells, "cell array<int>")
-    sequence = located.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
+    sequence = nodes.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
     box = "low array<double>, high array<double>"
     members = f"members array<{sequence.schema.simpleString()}>"
-    return sequence.mapInArrow(cut, f"range long, number long, group string, {box}, {members}")
+    return map_batches(sequence, cut, f"range long, number long, group string, {box}, {members}")
 
 
 def _tiles(blocks: DataFrame, grid: Grid) -> DataFrame:
@@ -138,29 +143,39 @@ def _tiles(blocks: DataFrame, grid: Grid) -> DataFrame:
     blocks = blocks.withColumn("position", F.col("range") * per_range + F.col("number"))
     dimensions = range(grid.axes.shape[1])
 
-    def gap(axis: int) -> Column:
-        first_low, first_high, second_low, second_high = (
-            F.col(f"{side}_{edge}")[axis] for side in ("first", "second") for edge in ("low", "high")
+    def squared_gap(low: str, high: str) -> Column:
+        """How far one box lies above another, over all axes on which it does."""
+        gaps = F.zip_with(low, high, lambda above, below: F.greatest(above - below, F.lit(0.0)))
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    def intervals(span: int) -> DataFrame:
+        """The parts of ``span`` blocks, with their boxes."""
+        if span == 1:
+            return blocks.select("group", F.col("position").alias("part"), "low", "high")
+        return blocks.groupBy("group", F.floor(F.col("position") / span).alias("part")).agg(
+            F.array(*(F.min(F.col("low")[axis]) for axis in dimensions)).alias("low"),
+            F.array(*(F.max(F.col("high")[axis]) for axis in dimensions)).alias("high"),
         )
-        return F.greatest(first_low - second_high, second_low - first_high, F.lit(0.0))
 
-    def split(pairs: DataFrame, side: str, span: int) -> DataFrame:
-        """Replace one interval of each pair by its parts of ``span`` blocks, with their boxes."""
-        parts = blocks.groupBy("group", F.floor(F.col("position") / span).alias("part")).agg(
-            F.array(*(F.min(F.col("low")[axis]) for axis in dimensions)).alias(f"{side}_low"),
-            F.array(*(F.max(F.col("high")[axis]) for axis in dimensions)).alias(f"{side}_high"),
-        )
+    def split(pairs: DataFrame, side: str, parts: DataFrame) -> DataFrame:
+        """Replace one interval of each pair by its parts."""
+        parts = parts.toDF("group", "part", f"{side}_low", f"{side}_high")
         parts = parts.withColumn(side, F.floor(F.col("part") / INTERVAL_PARTS))
         return pairs.join(parts, ["group", side]).drop(side).withColumnRenamed("part", side)
 
-    span = INTERVAL_PARTS
-    while span < n_ranges * per_range:
+    def near(pairs: DataFrame) -> DataFrame:
+        distance = squared_gap("first_low", "second_high") + squared_gap("second_low", "first_high")
+        return pairs.where("first <= second").where(distance <= grid.epsilon**2).select("group", "first", "second")
+
+    span = 1
+    while span * INTERVAL_PARTS < n_ranges * per_range:
         span *= INTERVAL_PARTS
-    near = sum(gap(axis) ** 2 for axis in dimensions) <= grid.epsilon**2
-    pairs = blocks.select("group", F.lit(0).alias("first"), F.lit(0).alias("second")).distinct()
+    top = intervals(span)  # at most INTERVAL_PARTS in a group
+    first, second = (top.toDF("group", side, f"{side}_low", f"{side}_high") for side in ("first", "second"))
+    pairs = near(first.join(second, "group"))
     while span := span // INTERVAL_PARTS:
-        parts = split(split(pairs, "first", span), "second", span)
-        pairs = parts.where((F.col("first") <= F.col("second")) & near).select("group", "first", "second")
+        parts = intervals(span)
+        pairs = near(split(split(pairs, "first", parts), "second", parts))
 
     members = blocks.select("position", "members")
     apart = pairs.where("first < second").join(members.toDF("first", "left"), "first")
@@ -188,7 +203,7 @@ def _links(left: pa.ListArray, right: pa.ListArray, grid: Grid) -> np.ndarray:
         if np.linalg.norm(np.maximum(gaps, 0)) > grid.epsilon:
             return
         if max(len(first), len(second)) <= LEAF_ROWS:
-            linked[np.ix_(first, second)] = cosines(left_vectors[first], right_vectors[second]) >= grid.threshold
+            linked[np.ix_(first, second)] = reach_cosine(left_vectors[first], right_vectors[second], grid.threshold)
         elif len(first) >= len(second):
             for half in np.array_split(first, 2):
                 join(half, second)

@@ -9,6 +9,9 @@ from auscult.errors import SizeLimitError
 
 MAX_DIMENSIONS = 4_096
 
+# Far more than two ways of computing one cosine can differ by.
+ROUNDING = 1e-10
+
 
 def has_direction(vector: str) -> Column:
     """Whether a vector is neither null nor zero and has only finite components."""
@@ -49,5 +52,12 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vecdot(left[:, None, :], right[None, :, :]) / np.outer(_norms(left), _norms(right))
 
 
+def reach_cosine(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Which :func:`cosines` are at least the threshold. A matrix product tells faster, unless a pair is on the edge."""
+    rough = directions(left) @ directions(right).T
+    linked = rough >= threshold - ROUNDING
+    return linked if (rough[linked] > threshold + ROUNDING).all() else cosines(left, right) >= threshold
+
+
 def _norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(np.vecdot(matrix, matrix))

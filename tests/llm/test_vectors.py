@@ -9,6 +9,7 @@ from auscult.llm import grid_join, neighbours
 from auscult.llm.grid_join import near_duplicate_vectors
 from auscult.llm.neighbours import exact_neighbours, nearest_neighbours, pseudo_rotate, recall
 from auscult.llm.queries import duplicate_embeddings, nearest_embeddings
+from auscult.llm.vectors import cosines, reach_cosine
 from tests.llm.brute_force import bag, links_and_components, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -107,6 +108,13 @@ def test_pseudo_rotations_keep_angles():
     assert not np.allclose(np.abs(turned), np.abs(vectors))
 
 
+def test_a_pair_on_the_threshold_links_and_one_just_below_does_not():
+    left, right = np.random.default_rng(4).normal(size=(2, 12, 64))
+    exact = cosines(left, right)
+    for threshold in (0.1, 1.0, *exact.ravel(), *np.nextafter(exact.ravel(), 2)):
+        assert (reach_cosine(left, right, threshold) == (exact >= threshold)).all()
+
+
 def test_duplicates_in_the_sample_table(spark, plain_dir, sample_rows):
     assert bag(duplicate_embeddings(spark, plain_dir)) == bag(true_groups(sample_rows))
 
