@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auscult.llm.tables import Store
+from auscult.llm.tables import Store, salted_left_join
 
 # A node is named by the smallest id of its rows, and by their fingerprint in case that id is repeated.
 NODE = "struct<first_id: long, fingerprint: binary>"
@@ -53,7 +53,7 @@ def with_links(rows: DataFrame, row_id: str, summaries: DataFrame, store: Store)
     nodes = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node", "left")
     smallest = F.coalesce("component", "node")["first_id"]
     links = nodes.select("node.fingerprint", "n_links", smallest.alias("component_id"))
-    compared = rows.where("fingerprint IS NOT NULL").join(links, "fingerprint", "left")
+    compared = salted_left_join(rows.where("fingerprint IS NOT NULL"), links, "fingerprint", row_id)
     both = compared.unionByName(rows.where("fingerprint IS NULL"), allowMissingColumns=True)
     filled = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", row_id)}
     return both.withColumns(filled).drop("fingerprint")
@@ -64,13 +64,13 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
 
     In each pass a node takes its smallest neighbour as parent, the edge to the parent is moved on to the grandparent,
     and every other edge is moved to the parents of its ends (Liu and Tarjan, 2019). The number of passes grows with
-    the logarithm of a component's size. Only minima and joins are used, so no node's neighbours meet in one task.
+    the logarithm of a component's size. All edges of a component come to end at one node, so that end is salted.
     """
     first, second = map(F.col, edges.columns)
     edges = _downward(edges, first, second, F.lit(True))
     while True:
         parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
-        placed = edges.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")
+        placed = salted_left_join(edges, parents.toDF("lower", "above"), "lower", "node").join(parents, "node")
         to_parent = F.col("lower") == F.col("parent")
         start = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         shifted = _downward(placed, start, F.coalesce("above", "lower"), ~to_parent | F.isnotnull("above"))

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, where they survive the loss of executors."""
+"""Intermediate tables in the shared folder, where they survive the loss of executors, and safe joins with them."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from auscult.sources.storage import scratch_folder, shared_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
+N_SALTS = 1_024
 
 # Some tables hold megabytes per row, so row groups are kept small and their size is looked at after every row.
 PARQUET_OPTIONS = {
@@ -39,3 +40,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has few of them; a larger one is joined by shuffle."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def salted_left_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join with a table that has one row per key, where one key may hold a large share of ``rows``.
+
+    The rows of a key are dealt over ``N_SALTS`` tasks by their column ``spread_by``. A row of the table is copied only
+    for the salts that ask for it, so rare keys are not multiplied. ``rows`` is read twice and has no column ``salt``.
+    """
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), N_SALTS).cast("short"))
+    asked = rows.groupBy(key).agg(F.collect_set("salt").alias("salt"))
+    answers = asked.join(table, key).withColumn("salt", F.explode("salt"))
+    return rows.join(answers, [key, "salt"], "left").drop("salt")
