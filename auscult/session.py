@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,10 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Over TCP, a short Python task waits some 35 ms for its input. A cluster's temporary folder may have too long a name
+# for a socket file, so there the choice is left to its operator.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +37,8 @@ STATE_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("auscult").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("auscult").config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for setting, value in SQL_DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
