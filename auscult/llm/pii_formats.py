@@ -1,11 +1,14 @@
 """The kinds of personal data: how each is recognised, validated, taken apart into numbers and put together again."""
 
-from collections.abc import Callable, Sequence
+from calendar import isleap, monthrange
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from auscult.llm.expressions import constant, let
+
 # A value is no part of a longer word, nor of a longer number with points in it.
 START, END = r"(?<![A-Za-z0-9_])(?<!\d\.)", r"(?![A-Za-z0-9_])(?!\.\d)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -16,8 +19,9 @@ DIGITS = ("09",)
 ALPHANUMERIC = ("09", "AZ", "az")
 HEX_PRESERVING = ("09", "AF", "GZ", "af", "gz")
 
-# Dates are permuted among the 73,049 = 17 * 4,297 days from 1900 to 2099.
-FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
+# The years in which dates are recognised, and the days of a leap year in ISO order.
+YEARS = range(1900, 2100)
+DAYS = [f"{month:02}-{day + 1:02}" for month in range(1, 13) for day in range(monthrange(2000, month)[1])]
 
 # How dates are written: a pattern, its rewriting to ISO order, and the rewriting back. The first that fits applies.
 ISO_DATE = r"(\d{4})-(\d\d)-(\d\d)"
@@ -142,29 +146,47 @@ def _social_security_number() -> Format:
     return Format(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}" + END, symbols, render)
 
 
+def _date_choices(iso: Column) -> Column:
+    """The years, and the days of the year, that may stand for those of an ISO date.
+
+    Leap years are exchanged among themselves. So are the days up to the 12th, which with slashes may as well be months:
+    their pseudonyms are then valid in both readings, and no other pseudonym can be mistaken for one of theirs.
+    """
+
+    def listed(values: Iterable) -> Column:
+        return constant(list(map(str, values)), "array<string>")
+
+    leap_years, late_days = listed(filter(isleap, YEARS)), listed(day for day in DAYS if day[3:] > "12")
+    is_leap = F.array_contains(leap_years, F.substring(iso, 1, 4))
+    years = F.when(is_leap, leap_years).otherwise(listed(year for year in YEARS if not isleap(year)))
+    days = F.when(F.substring(iso, 9, 2) <= "12", listed(day for day in DAYS if day[3:] <= "12"))
+    return F.array(years, days.when(is_leap, late_days).otherwise(F.array_remove(late_days, "02-29")))
+
+
 def _date() -> Format:
     """A day of the calendar becomes another, written in the same way."""
-    n_periods, period = DAY_FACTORS
 
-    def day_number(value: Column) -> Column:
+    def as_iso(value: Column) -> Column:
         forms = [F.when(value.rlike(form), F.regexp_replace(value, form, to_iso)) for form, to_iso, _ in DATE_FORMS]
-        return F.datediff(F.coalesce(*forms).try_cast("date"), F.lit(FIRST_DAY))
+        return F.coalesce(*forms)
+
+    def symbol(choices: Column, part: Column) -> Column:
+        return _symbol(F.array_position(choices, part), 1, F.size(choices))
 
     def symbols(value: Column) -> Column:
-        day = day_number(value)
-        return F.array(_symbol(F.floor(day / period), 0, n_periods), _symbol(day % period, 0, period))
+        return let(as_iso(value), lambda iso: F.zip_with(_date_choices(iso), F.split(iso, "-", 2), symbol))
 
     def render(value: Column, numbers: Column) -> Column:
-        iso = F.date_add(F.lit(FIRST_DAY), numbers[0] * period + numbers[1]).cast("string")
-        forms = [F.when(value.rlike(form), F.regexp_replace(iso, ISO_DATE, back)) for form, _, back in DATE_FORMS]
-        return F.coalesce(*forms)
+        parts = F.zip_with(let(as_iso(value), _date_choices), numbers, lambda choices, number: choices[number - 1])
+        back = F.coalesce(*(F.when(value.rlike(form), back) for form, _, back in DATE_FORMS))
+        return F.regexp_replace(F.array_join(parts, "-"), F.lit(ISO_DATE), back)
 
     pattern = "|".join(form for form, _, _ in DATE_FORMS)
     return Format(
         rf"(?:{pattern})(?:{END}|(?=T\d))",
         symbols,
         render,
-        lambda value: day_number(value).between(0, n_periods * period - 1),
+        lambda value: F.year(as_iso(value).try_cast("date")).between(YEARS[0], YEARS[-1]),
     )
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import ipaddress
 import re
+from calendar import isleap
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -108,6 +109,17 @@ def test_different_values_never_collide(rewrite):
     assert len(set(second)) == len(days) and all(1900 <= date.fromisoformat(day).year <= 2099 for day in second)
 
 
+@pytest.mark.parametrize("form", ["%d/%m/%Y", "%m/%d/%Y"])
+def test_dates_with_slashes_stay_valid_and_apart_in_either_order(rewrite, form):
+    years = (1900, 1996, 1999, 2000, 2023, 2024, 2099)
+    days = [date(year, 1, 1) + timedelta(number) for year in years for number in range(365 + isleap(year))]
+    (row,) = rewrite([" ".join(day.strftime(form) for day in days)])
+    replaced = [datetime.strptime(day, form).date() for day in row.text.split()]
+    assert len(set(replaced)) == row.n_pii == len(days)
+    assert sum(old == new for old, new in zip(days, replaced)) < 5
+    assert {day.year for day in replaced} == set(range(1900, 2100))
+
+
 def test_secrets_are_found_by_their_name(rewrite):
     secret = "0123abcd" * 5
     named, bare = rewrite([f'API_TOKEN = "{secret}" and password: {secret}', f"commit {secret}"])
