@@ -22,7 +22,7 @@ from auscult.operators.summaries import Figures
 from auscult.operators.validation import Validation
 from auscult.plans.preparation.cleaning import store_cleaned
 from auscult.sources.sinks import write_parquet, write_report
-from auscult.sources.storage import output_folder
+from auscult.sources.storage import output_folder, scratch_folder
 from auscult.sources.tables import read_exams, read_features, read_zone, require_rows
 
 logger = logging.getLogger(__name__)
@@ -39,15 +39,16 @@ def build_processed_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The work of :func:`build_processed_table`, on any frame of raw exams. The table is written last."""
-    records, report = store_cleaned(exams, folder)
-    filled, imputer = features.impute_records(records, imputed_labels)
-    validation = Validation(filled, without_gaps=imputer.columns)
-    unscaled = write_parquet(features.unscaled_inputs(validation.rows), f"{folder}/unscaled.parquet")
-    report |= {"validation": validation.require_passed(), "imputer": asdict(imputer)}
+    with scratch_folder(exams.sparkSession) as scratch:
+        records, report = store_cleaned(exams, scratch)
+        filled, imputer = features.impute_records(records, imputed_labels)
+        validation = Validation(filled, without_gaps=imputer.columns)
+        unscaled = write_parquet(features.unscaled_inputs(validation.rows), f"{scratch}/unscaled.parquet")
+        report |= {"validation": validation.require_passed(), "imputer": asdict(imputer)}
 
-    scaler = features.fit_score_scaler(unscaled)
-    write_report(exams.sparkSession, f"{folder}/processing.json", report | {"scaler": scaler.to_dict()})
-    return write_parquet(scaler.transform(unscaled), f"{folder}/processed.parquet")
+        scaler = features.fit_score_scaler(unscaled)
+        write_report(exams.sparkSession, f"{folder}/processing.json", report | {"scaler": scaler.to_dict()})
+        return write_parquet(scaler.transform(unscaled), f"{folder}/processed.parquet")
 
 
 @dataclass(frozen=True)
@@ -120,12 +121,13 @@ def prepare_table(
     imputer = _fit_imputer(table, numeric, options.number_fill)
     modes = fit_modes(table, text if options.text_fill == "mode" else [])
     filled = fill_gaps(imputer.transform(table, outputs=columns), modes)
-    filled = write_parquet(cleaning.coerce_numeric(filled, columns), f"{folder}/filled.parquet")
 
-    caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled, options.iqr_factor)
     moved, gaps = Figures(), Figures()
-    scaled = scaler.transform(outliers.apply_caps(moved.watch(filled, outliers.capped_counts(caps)), caps))
-    prepared = write_parquet(gaps.watch(scaled, gap_counts(scaled)), f"{folder}/prepared.parquet")
+    with scratch_folder(spark) as scratch:
+        filled = write_parquet(cleaning.coerce_numeric(filled, columns), f"{scratch}/filled.parquet")
+        caps, scaler = _fit_caps_and_scaler(filled, columns, unscaled, options.iqr_factor)
+        scaled = scaler.transform(outliers.apply_caps(moved.watch(filled, outliers.capped_counts(caps)), caps))
+        prepared = write_parquet(gaps.watch(scaled, gap_counts(scaled)), f"{folder}/prepared.parquet")
 
     limits = {column: (fences.lower, fences.upper) for column, fences in caps.items() if fences.lower is not None}
     parameters = {"imputer": asdict(imputer), "modes": modes, "caps": limits, "scaler": scaler.to_dict()}
