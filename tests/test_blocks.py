@@ -33,3 +33,12 @@ def test_triangular_factors_are_merged_in_steps(spark, monkeypatch):
 
     monkeypatch.setattr(redundancy, "FACTORS_PER_TASK", 3)
     np.testing.assert_allclose(factors(20), factors(1), rtol=1e-10)
+
+
+@pytest.mark.parametrize("n_sums, n_shuffles", [(1, 0), (blocks.MAX_FETCHED_NUMBERS, 1)])
+def test_only_large_sums_of_many_tasks_are_shuffled(spark, monkeypatch, n_sums, n_shuffles):
+    shuffles, in_groups = [], blocks._sums_in_groups
+    monkeypatch.setattr(blocks, "_sums_in_groups", lambda *arguments: shuffles.append(1) or in_groups(*arguments))
+    table = Blocks.of(spark.range(0, 100, 1, 12))
+    assert table.sums_by_key(lambda matrix: {7: matrix.sum()}, lambda _, total: total, n_sums) == {7: 4950}
+    assert len(shuffles) == n_shuffles
