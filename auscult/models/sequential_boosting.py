@@ -1,7 +1,8 @@
 """Textbook gradient boosting, for models whose every split must stand up to an audit.
 
 Each node has its own test, and each tree is grown from the exact gradients of all trees before it. That takes a pass
-per level and tree, where the overlapping symmetric trees of ``boosting`` take one per tree.
+per level and tree, where the overlapping symmetric trees of ``boosting`` take one per tree. Below the root, a pass
+sums up only the smaller child of each split; the other child has what is left of their parent's sums.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,16 @@ import numpy as np
 from auscult.functions.arrays import expit
 from auscult.models.binary_trees import BinaryTree, SplitLimits
 from auscult.models.binning import BinnedRows, Block
+from auscult.models.bundles import bundled, histograms, of_rows
+from auscult.models.gradient_sums import COUNT_BITS
 from auscult.models.passes import grow_in_passes
 
 # Gradients are rounded to multiples of one over this, so that sums of millions of them do not depend on their order.
 FINE_GRID = 2.0**32
 
+# Features share one histogram while the product of their numbers of bins and the nodes stays within this.
+MAX_SHARED_CELLS = 4096
+
 
 def boost_sequentially(
     binned: BinnedRows,
@@ -29,19 +35,32 @@ def boost_sequentially(
 ) -> list[BinaryTree]:
     """Trees whose values add up to log odds, starting from 0. A split's gain is the rise in summed G² / (H + l2)."""
     model = _SequentialModel(limits, n_trees, max_depth, learning_rate, l2)
-    grow_in_passes(binned, [model], partial(_level_sums, binned.mask(parts), max(binned.widths)), lambda _, sums: sums)
+    summarise = partial(_level_sums, binned.mask(parts), binned.widths)
+    n_sums = 3 * len(binned.widths) * max(binned.widths) << max(max_depth - 2, 0)
+    grow_in_passes(binned, [model], summarise, lambda _, sums: sums, n_sums, passes_per_tree=max_depth)
     return [tree.unbinned(list(binned.borders.values())) for tree in model.trees]
 
 
-def _level_sums(trains_on: np.ndarray, width: int, request: tuple, block: Block, margins: np.ndarray) -> np.ndarray:
-    """Gradient, curvature and rows, each by node of the level, feature and bin."""
-    tree, level = request
-    predicted, used = expit(margins), trains_on.take(block.parts).astype(float)
-    slopes = predicted - block.labels, predicted * (1 - predicted)
-    weights = [*(used * np.rint(slope * FINE_GRID) / FINE_GRID for slope in slopes), used]
-    cells = (tree.nodes(block.bins, level) - (1 << level)) * width + block.bins
-    sums = np.array([[np.bincount(own, weight, width << level) for own in cells] for weight in weights])
-    return sums.reshape(3, len(cells), -1, width).swapaxes(1, 2)
+def _level_sums(
+    trains_on: np.ndarray, widths: Sequence[int], request: tuple, block: Block, margins: np.ndarray
+) -> np.ndarray:
+    """Gradient, curvature and rows, each by requested node, feature and bin."""
+    tree, level, nodes = request
+    sums = np.zeros((3, len(nodes), len(widths), max(widths)))
+    cell_of_node = np.full(2 << level, len(nodes), np.min_scalar_type(len(nodes)))
+    cell_of_node[nodes] = np.arange(len(nodes))
+    cells = cell_of_node.take(tree.nodes(block.bins, level))
+    rows = np.flatnonzero((cells < len(nodes)) & trains_on.take(block.parts))
+
+    predicted = expit(of_rows(margins, rows))
+    slopes = np.rint((predicted - of_rows(block.labels, rows)) * FINE_GRID).astype(np.int64)
+    packed = (np.rint(predicted * (1 - predicted) * FINE_GRID).astype(np.uint64) << COUNT_BITS) + 1
+    bundles = bundled(block.bins, rows, dict(enumerate(widths)), MAX_SHARED_CELLS // len(nodes))
+    summed = partial(histograms, bundles, of_rows(cells, rows), len(nodes))
+    for (feature, gradients), both in zip(summed(slopes).items(), summed(packed).values()):
+        layers = gradients / FINE_GRID, (both >> COUNT_BITS) / FINE_GRID, both & (2**COUNT_BITS - 1)
+        sums[:, :, feature, : widths[feature]] = np.swapaxes(layers, 1, 2)
+    return sums
 
 
 class _SequentialModel:
@@ -51,18 +70,25 @@ class _SequentialModel:
         self.limits, self.n_trees, self.max_depth = limits, n_trees, max_depth
         self.learning_rate, self.l2 = learning_rate, l2
         self.trees, self.tree, self.level = [], BinaryTree.unsplit(max_depth), 0
+        self.parent_sums = None
 
     @property
     def done(self) -> bool:
         """Whether all trees are there."""
         return len(self.trees) >= self.n_trees
 
-    def request(self) -> tuple[BinaryTree, int]:
-        """The unfinished tree and the level to split."""
-        return self.tree, self.level
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Give every node of the level its best allowed split."""
+    def request(self) -> tuple[BinaryTree, int, np.ndarray]:
+        """The unfinished tree, the level to split, and the nodes of that level to sum up."""
+        return self.tree, self.level, self._summed_nodes()
+
+    def advance(self, answer: np.ndarray) -> None:
+        """Give every node of the level its best allowed split. A level without any is the tree's last."""
+        summed = self._summed_nodes() - (1 << self.level)
+        sums = np.zeros((3, 1 << self.level, *answer.shape[2:]))
+        sums[:, summed] = answer
+        if self.level:
+            sums[:, summed ^ 1] = self.parent_sums[:, summed // 2] - answer
+        self.parent_sums = sums
         left = sums.cumsum(axis=-1)
         whole = left[..., -1:]
         right = whole - left
@@ -73,10 +99,21 @@ class _SequentialModel:
         places, *tests = best = self.limits.best(gains, left[2], right[2])
         self.tree.grow(self.level, places, tests, [self._rows_and_value(side[:, *best]) for side in (left, right)])
         self.level += 1
+        while self.level < self.max_depth and not len(places):
+            self.tree.grow(self.level, places, tests, [])  # hands the leaf values down to the last level
+            self.level += 1
         if self.level == self.max_depth:
             self.trees.append(self.tree)
             self.tree, self.level = BinaryTree.unsplit(self.max_depth), 0
 
+    def _summed_nodes(self) -> np.ndarray:
+        """The root, or the smaller child of each split of the level above."""
+        if self.level == 0:
+            return np.array([1])
+        lefts = np.arange(1 << self.level, 2 << self.level, 2)
+        lefts = lefts[self.tree.exists(lefts)]
+        return lefts + (self.tree.n_rows[lefts + 1] < self.tree.n_rows[lefts])
+
     def _merit(self, sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + self.l2)
 
