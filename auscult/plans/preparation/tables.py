@@ -21,6 +21,7 @@ from auscult.operators.scaling import ColumnScale, Scaler
 from auscult.operators.summaries import Figures
 from auscult.operators.validation import Validation
 from auscult.plans.preparation.cleaning import store_cleaned
+from auscult.session import CODEGEN_DEFAULTS, defaults
 from auscult.sources.sinks import write_parquet, write_report
 from auscult.sources.storage import output_folder, scratch_folder
 from auscult.sources.tables import read_exams, read_features, read_zone, require_rows
@@ -43,7 +44,8 @@ def process_exams(exams: DataFrame, folder: str, imputed_labels: Sequence[str] =
         records, report = store_cleaned(exams, scratch)
         filled, imputer = features.impute_records(records, imputed_labels)
         validation = Validation(filled, without_gaps=imputer.columns)
-        unscaled = write_parquet(features.unscaled_inputs(validation.rows), f"{scratch}/unscaled.parquet")
+        with defaults(exams.sparkSession, CODEGEN_DEFAULTS):
+            unscaled = write_parquet(features.unscaled_inputs(validation.rows), f"{scratch}/unscaled.parquet")
         report |= {"validation": validation.require_passed(), "imputer": asdict(imputer)}
 
         scaler = features.fit_score_scaler(unscaled)
