@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,11 @@ from auscult.operators.reshaping import numbered_values, with_feature_names
 from auscult.operators.summaries import broadcast_if_small
 from auscult.sources.storage import checkpointed
 
-# The neighbour search holds about this many points in one task, or fewer if cores would stay idle.
-POINTS_PER_RANGE = 2_000_000
+# A task of the neighbour search sorts about this many points, or fewer if cores would stay idle.
+POINTS_PER_TASK = 2_000_000
+
+# It reads them as ranges of at most this many, and holds one range at a time.
+POINTS_PER_RANGE = 200_000
 
 _SCAN_FIELDS = "range_no int, label int, value double, noise double, closer bigint, n bigint"
 
@@ -76,13 +81,10 @@ def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_P
     its inner points alone. Only the ``k`` outermost of each class can reach into other ranges; these
     few are settled by a join with the ranges they reach.
     """
-    n_ranges = max(math.ceil(points.count() / points_per_range), core_count(points))
-    ranged = points.repartitionByRange(n_ranges, "feature", "value", "noise").sortWithinPartitions("value", "noise")
-    ordered = checkpointed(ranged.withColumn("range_no", F.spark_partition_id()))
+    ordered, n_ranges = _in_ranges(points, points_per_range)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            table = pa.Table.from_batches(batches)
+        for table in _range_tables(batches):
             for feature in table["feature"].unique():
                 yield from _scan_range(table.filter(pc.equal(table["feature"], feature)), k)
 
@@ -92,6 +94,28 @@ def neighbour_counts(points: DataFrame, k: int, points_per_range: int = POINTS_P
     return inner.unionByName(_settle_outer_points(scanned.where("closer IS NULL"), ordered, k, n_ranges))
 
 
+def _in_ranges(points: DataFrame, points_per_range: int) -> tuple[DataFrame, int]:
+    """The points, sorted and stored, with a ``range_no`` that rises with their position; and a bound on that number."""
+    n_tasks = max(math.ceil(points.count() / POINTS_PER_TASK), core_count(points))
+    ranged = points.repartitionByRange(n_tasks, "feature", "value", "noise").sortWithinPartitions("value", "noise")
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    numbers = {"task": F.spark_partition_id(), "piece": (place_in_task / points_per_range).cast("int")}
+    stored = checkpointed(ranged.withColumns(numbers))
+    n_pieces = (stored.agg(F.max("piece")).first()[0] or 0) + 1
+    return stored.withColumn("range_no", F.col("task") * n_pieces + F.col("piece")).drop(*numbers), n_tasks * n_pieces
+
+
+def _range_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's batches, regrouped into one table per range as they arrive."""
+    pieces = (
+        (range_no, batch.slice(start, size))
+        for batch in batches
+        for range_no, start, size in zip(*np.unique(batch["range_no"], return_index=True, return_counts=True))
+    )
+    for _, own in groupby(pieces, itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in own])
+
+
 def _scan_range(table: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """Tally the inner points of one sorted range, and pass on the ``2k`` outermost of each class and side.
 

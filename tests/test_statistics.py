@@ -10,7 +10,7 @@ import pytest
 from auscult.clinical import EXAM_COLUMNS, FEATURES, MAIN_MEASURES, RISK_FACTORS, SCORES, STANDARD_LABELS
 from auscult.functions.columns import by_name
 from auscult.operators import association, redundancy
-from auscult.operators.information import neighbour_counts
+from auscult.operators.information import _in_ranges, _range_tables, neighbour_counts
 from auscult.operators.summaries import local_frame
 from auscult.plans.exploration import associations
 from auscult.plans.exploration.distributions import density_curves
@@ -118,6 +118,19 @@ def test_neighbour_counts_are_exact_across_ranges(spark):
     assert found == expected
 
 
+def test_a_task_of_the_neighbour_search_holds_one_range_at_a_time(spark):
+    points = spark.range(5000).selectExpr("0 AS feature", "double(id % 2) AS value", "sin(id) AS noise")
+    ordered, n_ranges = _in_ranges(points, points_per_range=40)
+    batches = iter(ordered.toArrow().to_batches(max_chunksize=33))
+    tables = _range_tables(batches)
+    assert len(next(tables)) <= 40 and sum(map(len, batches)) > 4900
+
+    ranges = list(_range_tables(ordered.toArrow().to_batches(max_chunksize=33)))
+    numbers = [number for own in ranges for number in own["range_no"].unique().to_pylist()]
+    assert max(map(len, ranges)) == 40 and sum(map(len, ranges)) == 5000
+    assert numbers == sorted(set(numbers)) and len(numbers) == len(ranges) and numbers[-1] < n_ranges
+
+
 def test_neighbour_information_agrees_with_the_binned_estimate(spark, data_dir):
     by_neighbours = to_pandas(associations.mutual_information_neighbors(spark, data_dir), "feature")
     binned = to_pandas(associations.mutual_information_binned(spark, data_dir), "feature").loc[by_neighbours.index]
