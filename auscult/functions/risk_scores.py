Keep the feature code of score_raw_exams compiled

Symptom: score_raw_exams took 1,659 CPU seconds a GB, 1,566 of them in the JVM, for plain arithmetic on each row.
Evidence: Spark fused repairs, features, scaling and defaults into one method of 17,212 bytes, and the scan that fits the scaler into one of 8,490; the JVM only interprets methods over 8,000.
Fix: Compute the terms that the scores repeat once per row, and start a new generated method before and after the features. Results and session settings stay the same.
Effect: at 1 GB of input CPU 1498 -> 487 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 80 -> 20 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 7151 -> 1656 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 156 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 1482 -> 553 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 82 -> 22 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -1,5 +1,7 @@
 """The engineered risk scores, before scaling, over the columns of a decoded patient record."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,27 +63,32 @@ def age_risk() -> Column:
     return step_risk(age, AGE_STEPS) + exponential + quadratic
 
 
-def pressure_age_risks() -> dict[str, Column]:
-    """The risk of each blood pressure, multiplied by that of the patient's age."""
-    by_age = age_risk()
+def pressure_age_risks(by_age: Column | None = None) -> dict[str, Column]:
+    """The risk of each blood pressure, multiplied by the :func:`age_risk`, which ``by_age`` may already hold."""
+    by_age = age_risk() if by_age is None else by_age
     return {
         "systolic_age_risk": step_risk(F.col("systolic_bp"), SYSTOLIC_STEPS) * by_age,
         "diastolic_age_risk": step_risk(F.col("diastolic_bp"), DIASTOLIC_STEPS) * by_age,
     }
 
 
-def metabolic_burden() -> Column:
-    """A smooth sum of how far weight, pressures, blood values and age exceed their healthy levels."""
+def metabolic_excesses() -> dict[str, Column]:
+    """The weighted amounts by which weight, pressures, blood values and age exceed their healthy levels."""
     blood = laboratory_values()
-    excesses = (
-        0.04 * (F.col("bmi") - 25),
-        0.019 * (F.col("systolic_bp") - 120),
-        0.038 * F.abs(F.col("diastolic_bp") - 75),
-        0.005 * (blood["cholesterol_mg_dl"] - 180),
-        0.007 * (blood["glucose_mg_dl"] - 100),
-        0.02 * (F.col("age_years") - 50),
-    )
-    return sum_of(_softplus(positive_part(excess)) for excess in excesses)
+    excesses = {
+        "bmi_excess": 0.04 * (F.col("bmi") - 25),
+        "systolic_excess": 0.019 * (F.col("systolic_bp") - 120),
+        "diastolic_excess": 0.038 * F.abs(F.col("diastolic_bp") - 75),
+        "cholesterol_excess": 0.005 * (blood["cholesterol_mg_dl"] - 180),
+        "glucose_excess": 0.007 * (blood["glucose_mg_dl"] - 100),
+        "age_excess": 0.02 * (F.col("age_years") - 50),
+    }
+    return {name: positive_part(excess) for name, excess in excesses.items()}
+
+
+def metabolic_burden(excesses: Mapping[str, Column] | None = None) -> Column:
+    """A smooth sum of the :func:`metabolic_excesses`, which ``excesses`` may already hold."""
+    return sum_of(map(_softplus, (excesses or metabolic_excesses()).values()))
 
 
 def additive_risk(with_habits: bool = True) -> Column:

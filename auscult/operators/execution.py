@@ -6,8 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from auscult.functions.columns import evaluated_once
+
 
 def partition_count(frame: DataFrame) -> int:
     """The number of tasks that read a scan, or a cached or checkpointed frame."""
@@ -19,6 +22,15 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def compiled_apart(frame: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after this point generated as separate methods.
+
+    Spark fuses a chain of projections into one method, which the JVM only interprets if it is over 8,000 bytes.
+    A generator starts a new method, whatever the settings of the session that finally runs the frame.
+    """
+    return frame.withColumn("_apart", evaluated_once(F.lit(0))).drop("_apart")
+
+
 def freeze_imports() -> None:
     """Called in a task, hide what its Python worker has loaded so far from the garbage collector, once per worker.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import CLINICAL_RANGES, FEATURES, LABEL_COLUMNS, MEASURES, PRESSURES, SCORES, STANDARD_LABELS
 from auscult.functions import risk_scores
-from auscult.functions.columns import all_of, decode, encode, how_many, is_finite
+from auscult.functions.columns import all_of, by_name, decode, encode, how_many, is_finite
 from auscult.operators.imputation import ChainedImputer, fill_gaps, fit_chained_imputer, fit_medians
 from auscult.operators.scaling import Scaler, fit_scaler
 from auscult.operators.validation import null_outside_ranges
@@ -49,14 +49,18 @@ def with_bmi(records: DataFrame, fill: bool = False) -> DataFrame:
 
 def unscaled_inputs(records: DataFrame, key: str = "id") -> DataFrame:
     """The key, the 14 features and the target of decoded records. The scores are still raw, and null without inputs."""
+    # Spark does not share terms between conditional branches, so those that the scores repeat are columns.
+    excesses = risk_scores.metabolic_excesses()
+    terms = with_bmi(records).withColumns(excesses | {"age_risk": risk_scores.age_risk()})
     has_pressures = all_of(map(is_finite, ("age_years", *PRESSURES)))
     is_measured = has_pressures & F.isnotnull("bmi")
     has_levels = all_of(value.isNotNull() for value in risk_scores.laboratory_values().values())
-    scores = {name: F.when(has_pressures, risk) for name, risk in risk_scores.pressure_age_risks().items()} | {
-        "metabolic_syndrome_score": F.when(is_measured & has_levels, risk_scores.metabolic_burden()),
+    pressure_risks = risk_scores.pressure_age_risks(F.col("age_risk"))
+    scores = {name: F.when(has_pressures, risk) for name, risk in pressure_risks.items()} | {
+        "metabolic_syndrome_score": F.when(is_measured & has_levels, risk_scores.metabolic_burden(by_name(excesses))),
         "low_risk_paradox_score": F.when(is_measured, F.log1p(risk_scores.additive_risk())),
     }
-    return with_model_codes(with_bmi(records).withColumns(scores)).select(key, *FEATURES, "target")
+    return with_model_codes(terms.withColumns(scores)).select(key, *FEATURES, "target")
 
 
 def fit_score_scaler(unscaled: DataFrame) -> Scaler:

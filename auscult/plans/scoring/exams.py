@@ -7,6 +7,7 @@ from auscult.catalog import job
 from auscult.clinical import SCORES
 from auscult.operators import features
 from auscult.operators.cleaning import decode_exams
+from auscult.operators.execution import compiled_apart
 from auscult.operators.scoring import score_rows
 from auscult.sources.fitted import load_scaler
 from auscult.sources.packages import load_newest_package
@@ -35,7 +36,8 @@ def score_raw_exams(
         scaling_dir = output_folder(spark, output_dir, "exam-scoring")
         fitted = features.fit_score_scaler(features.unscaled_inputs(read_cohort(spark, data_dir), "patient_id"))
         write_report(spark, f"{scaling_dir}/scaler.json", fitted.to_dict())
-    unscaled = features.unscaled_inputs(decode_exams(read_exams(spark, data_dir)))
-    scaled = load_scaler(spark, scaling_dir).transform(unscaled)
+    records = decode_exams(read_exams(spark, data_dir))
+    unscaled = features.unscaled_inputs(compiled_apart(records))
+    scaled = load_scaler(spark, scaling_dir).transform(compiled_apart(unscaled))
     scored = score_rows(with_defaults(scaled, dict(zip(package.feature_names, package.defaults))), package)
     return scored.select("id", *SCORES, "n_defaulted", F.col("score").alias("probability"), "prediction", "risk_group")

@@ -17,6 +17,7 @@ from auscult.plans.scoring.exams import score_raw_exams
 from auscult.plans.scoring.profiles import build_risk_profiles, export_decoded_profiles
 from auscult.plans.scoring.requests import score_record, score_request_batch
 from auscult.sources.packages import MAX_PACKAGES, load_newest_package, load_packages, save_package
+from auscult.sources.tables import EXAM_SCHEMA
 from tests.comparing import read_csv, read_json, to_pandas
 
 # Made up for the test: payloads, and the body mass index read from each. The default is 25.
@@ -125,3 +126,18 @@ def test_raw_exams_get_the_features_of_the_training_population(spark, data_dir,
     spark.read.parquet(f"{data_dir}/exams.parquet").limit(3).write.parquet(f"{tmp_path}/few/exams.parquet")
     few = to_pandas(score_raw_exams(spark, f"{tmp_path}/few", scaling_dir=str(tmp_path), model_dir=data_dir), "id")
     pd.testing.assert_frame_equal(few, scored.loc[few.index])
+
+
+def test_blank_repeated_and_absent_raw_exams(spark, small_dir, tmp_path):
+    # The exams are made up for the test.
+    whole = (1, 20_000, 1, 170.0, 80.0, 140, 90, 2, 1, 0, 0, 1, None, None, None, None)
+    unknown_level, unweighed = (2, *whole[1:7], 9, *whole[8:]), (3, *whole[1:4], np.nan, *whole[5:])
+    exams = spark.createDataFrame([whole, whole, unknown_level, unweighed, (None,) * len(whole)], EXAM_SCHEMA)
+    exams.write.parquet(f"{tmp_path}/exams.parquet")
+    shutil.copyfile(f"{small_dir}/cohort.parquet", tmp_path / "cohort.parquet")
+    scored = score_raw_exams(spark, str(tmp_path), str(tmp_path), model_dir=small_dir).orderBy("id").collect()
+    assert [(row.id, row.n_defaulted) for row in scored] == [(None, 14), (1, 0), (1, 0), (2, 2), (3, 3)]
+    assert scored[1] == scored[2] and all(0 <= row.probability <= 1 for row in scored)
+
+    exams.limit(0).write.parquet(f"{tmp_path}/none/exams.parquet")
+    assert score_raw_exams(spark, f"{tmp_path}/none", scaling_dir=str(tmp_path), model_dir=small_dir).collect() == []

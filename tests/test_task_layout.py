@@ -1,10 +1,34 @@
 """Work is spread evenly and stays compiled, however the rows are stored and the session was started."""
 
+import re
+
+import pytest
+
+from auscult.clinical import SCORES
 from auscult.models import binning
+from auscult.operators import quantiles
+from auscult.operators.scaling import ColumnScale, Scaler
 from auscult.operators.splitting import Split
 from auscult.plans.preparation import tables
+from auscult.plans.scoring.exams import score_raw_exams
+from auscult.sources.sinks import write_report
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+MAX_COMPILED_BYTES = 8000
+
+
+@pytest.fixture
+def largest_method(spark, capsys):
+    """Measures the bytes of the largest method generated for a frame, in a session that does not limit them."""
+
+    def measure(frame):
+        frame.explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    own_limit = spark.conf.get(METHOD_LIMIT)
+    spark.conf.unset(METHOD_LIMIT)
+    yield measure
+    spark.conf.set(METHOD_LIMIT, own_limit)
 
 
 def test_unevenly_stored_rows_give_even_training_tasks(spark, monkeypatch):
@@ -30,3 +54,24 @@ def test_features_are_derived_in_compilable_methods_in_any_session(spark, small_
         assert limits["unscaled.parquet"] == "8000" and spark.conf.get(METHOD_LIMIT, None) is None
     finally:
         spark.conf.set(METHOD_LIMIT, own_limit)
+
+
+@pytest.mark.parametrize("scale", [ColumnScale("robust", 4.5, 0.5), ColumnScale("quantile", landmarks=(4.0, 5.0, 9.0))])
+def test_raw_exams_are_scored_in_compilable_methods_in_any_session(spark, small_dir, tmp_path, largest_method, scale):
+    scales = dict.fromkeys(SCORES, ColumnScale("robust", 1.0, 2.0)) | {"metabolic_syndrome_score": scale}
+    write_report(spark, f"{tmp_path}/scaler.json", Scaler(scales).to_dict())
+    assert largest_method(score_raw_exams(spark, small_dir, scaling_dir=str(tmp_path))) < MAX_COMPILED_BYTES
+    assert spark.conf.get(METHOD_LIMIT, None) is None
+
+
+def test_the_score_scaler_is_fitted_in_compilable_methods(spark, small_dir, tmp_path, largest_method, monkeypatch):
+    sizes = []
+
+    def note_size(frame, _limit):
+        rows = frame.collect()
+        sizes.append(largest_method(frame))
+        return rows
+
+    monkeypatch.setattr(quantiles, "collect_summary", note_size)
+    score_raw_exams(spark, small_dir, str(tmp_path))
+    assert sizes and max(sizes) < MAX_COMPILED_BYTES
