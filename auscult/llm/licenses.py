Split texts into words more cheaply in the licence scan

Symptom: The licence scan (document_licenses) took 978 CPU seconds a GB, spread evenly over three stages that each split every text into words.
Evidence: On 51,282 documents, reading and translate() took 33 CPU seconds, reading and lower() 3 to 6. Extracting words took 187 to 192 with character ranges in the pattern and 10 to 21 with the characters listed.
Fix: Use lower() when the templates and phrases are ASCII, where it finds the same words, and list the separators singly. Other templates keep translate(). Results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1118 -> 326 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.63 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9644 -> 1227 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.27 GB, longest task 77 -> 34 s, peak JVM execution memory of a task 76 -> 69 MB; with hot keys, at 0.6 GB of input CPU 424 -> 260 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,7 @@ and have enough of them left after the first shared one (positional filter; Xiao
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,9 @@ from auscult.llm.expressions import ascii_lower, constant, let
 from auscult.llm.license_templates import LICENSE_PHRASES, LICENSE_TEMPLATES
 
 # A word is a run of anything but ASCII control characters, spaces, punctuation and capitals.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# They are listed singly, because Java looks single characters up in a table but tests ranges one after the other.
+SEPARATORS = [rf"\x{code:02X}" for code in range(128) if not (chr(code).islower() or chr(code).isdigit())]
+WORD = f"[^{''.join(SEPARATORS)}]+"
 
 MIN_STRIDE = 8
 MAX_TEMPLATE_WORDS = 20_000
@@ -47,8 +49,9 @@ def license_blocks(
         raise InvalidInputError("The threshold must be in (0, 1], and there must be templates, each with a word")
     if sum(map(len, passages)) > MAX_TEMPLATE_WORDS:
         raise SizeLimitError(f"Templates are broadcast and may hold at most {MAX_TEMPLATE_WORDS} words in all")
-    texts = documents.select("doc_id", _words(F.col("text")).alias("words"))
-    vocabulary = _rarest_first(texts, {word for passage in passages for word in passage})
+    sought = {word for passage in passages for word in passage}
+    texts = documents.select("doc_id", _words(F.col("text"), sought).alias("words"))
+    vocabulary = _rarest_first(texts, sought)
     prefixes = _template_prefixes([label for label, _ in templates], passages, vocabulary, threshold)
     index = documents.sparkSession.range(1, numPartitions=1).select(F.inline(constant(prefixes, PREFIX_SCHEMA)))
 
@@ -84,7 +87,8 @@ def license_report(
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
     matched = license_blocks(keyed, templates, threshold).groupBy("doc_id")
     matched = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
-    named = keyed.select("doc_id", F.inline(F.array(let(_words(F.col("text")), lambda words: _named(words, phrases)))))
+    found = let(_words(F.col("text"), phrases), lambda words: _named(words, phrases))
+    named = keyed.select("doc_id", F.inline(F.array(found)))
     labels = F.coalesce(F.array_union("named", "matched"), "named")
     return named.join(matched, "doc_id", "left").select(
         "doc_id.doc_id",
@@ -95,8 +99,19 @@ def license_report(
     )
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+def _words(text: Column, sought: Iterable[str]) -> Column:
+    """The words of a text, which equal a ``sought`` word if they differ from it only in the case of A-Z."""
+    lower = _unicode_lower if all(map(str.isascii, sought)) else ascii_lower
+    return F.regexp_extract_all(lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+
+
+def _unicode_lower(text: Column) -> Column:
+    """Far cheaper than ``ascii_lower``, and it gives the same ASCII words whatever the JVM's locale.
+
+    Of all other letters only the Kelvin sign would turn into plain ASCII, so it is replaced first.
+    """
+    masked = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.collate(F.lower(F.collate(masked, "UNICODE")), "UTF8_BINARY")
 
 
 def _plain_words(text: str) -> list[str]:

@@ -85,6 +85,34 @@ def test_the_filters_lose_no_block(documents_of, percent):
     assert bag(license_blocks(documents_of(rows), templates, percent / 100)) == bag(expected)
 
 
+def test_only_ascii_letters_match_in_either_case(documents_of):
+    # The look-alike spellings are made up for the test.
+    rows = list(enumerate(["WORK, É", "WOR\N{KELVIN SIGN}", "MIT é", "MİT", "Réservé", "RÉSERVÉ", None, ""]))
+    for words in (["work", "mit"], ["work", "mit", "réservé", "RÉSERVÉ"]):
+        templates = [(word, word) for word in words]
+        expected = [block for row in rows for block in matching_blocks(*row, templates, 100)]
+        assert len(expected) == len(words)
+        assert bag(license_blocks(documents_of(rows), templates, 1)) == bag(expected)
+
+
+def test_every_ascii_character_joins_or_separates_words(documents_of):
+    rows = [(code, f"MIT{chr(code)}License") for code in range(129)]
+    assert bag(license_report(documents_of(rows))) == bag(report_row(*row) for row in rows)
+
+
+def test_broken_bytes_count_as_letters(spark):
+    # The corrupted texts are made up for the test.
+    rows = list(enumerate([b"\xe2 MIT License \xf0\x9f", b"\xc3MIT License", b"ALL\xe2\x84 all RIGHTS reserved \xff"]))
+    documents = spark.createDataFrame(rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    expected = [report_row(doc_id, raw.decode(errors="replace")) for doc_id, raw in rows]
+    assert bag(license_report(documents)) == bag(expected)
+
+
+def test_ascii_templates_need_no_translation_by_character(documents_of, capsys):
+    license_blocks(documents_of(ODD_ROWS[:5])).explain()
+    assert "translate(" not in capsys.readouterr().out
+
+
 def test_no_rows(documents_of):
     assert license_report(documents_of([])).collect() == []
 
