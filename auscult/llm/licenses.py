Read the corpus once in the licence scan

Symptom: The licence scan (document_licenses) read and split every text three times: to count words, to find licence names and to match notices.
Evidence: Three stages each read all 256,410 documents and took 43 to 47 JVM CPU seconds, although only 10,421 documents matched a notice.
Fix: One scan finds the names and each document's template words and stores them in the shared folder. Only documents with enough words of some template keep their text and go on to the similarity join. Results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1118 -> 326 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.63 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9644 -> 1227 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.27 GB, longest task 77 -> 34 s, peak JVM execution memory of a task 76 -> 69 MB; with hot keys, at 0.6 GB of input CPU 424 -> 260 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from auscult.errors import InvalidInputError, SizeLimitError
 from auscult.llm.expressions import ascii_lower, constant, let
 from auscult.llm.license_templates import LICENSE_PHRASES, LICENSE_TEMPLATES
+from auscult.llm.tables import stored
 
 # A word is a run of anything but ASCII control characters, spaces, punctuation and capitals.
 # They are listed singly, because Java looks single characters up in a table but tests ranges one after the other.
@@ -34,30 +35,33 @@ type Templates = Sequence[tuple[str, str]]
 
 
 def license_blocks(
-    documents: DataFrame, templates: Templates = LICENSE_TEMPLATES, threshold: float = 0.9
+    documents: DataFrame,
+    templates: Templates = LICENSE_TEMPLATES,
+    threshold: float = 0.9,
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """Every block of a ``text`` that holds at least ``threshold`` of the distinct words of a (label, text) template.
 
     Blocks ignore line breaks and overlap by half. Their stride is the template's length, rounded up to a power of two
     of at least ``MIN_STRIDE`` words, so a notice of that length lies wholly in a block wherever it stands.
 
+    ``corpus`` spares a scan if the template ``words`` of every document are known already. It is only used to order
+    the words by frequency, which never changes the result.
+
     Returns ``doc_id``, ``template`` (its number), ``label``, the block's ``first_word`` and ``last_word`` (from 0) and
     ``containment``. Null and empty texts have no blocks, repeated rows match once each, and other columns are ignored.
     """
-    passages = [_plain_words(text) for _, text in templates]
-    if not 0 < threshold <= 1 or not passages or not all(passages):
-        raise InvalidInputError("The threshold must be in (0, 1], and there must be templates, each with a word")
-    if sum(map(len, passages)) > MAX_TEMPLATE_WORDS:
-        raise SizeLimitError(f"Templates are broadcast and may hold at most {MAX_TEMPLATE_WORDS} words in all")
+    passages = _passages(templates, threshold)
     sought = {word for passage in passages for word in passage}
     texts = documents.select("doc_id", _words(F.col("text"), sought).alias("words"))
-    vocabulary = _rarest_first(texts, sought)
+    vocabulary = _rarest_first(texts if corpus is None else corpus, sought)
     prefixes = _template_prefixes([label for label, _ in templates], passages, vocabulary, threshold)
     index = documents.sparkSession.range(1, numPartitions=1).select(F.inline(constant(prefixes, PREFIX_SCHEMA)))
 
     rare_words = sorted({vocabulary[entry["token"] - 1] for entry in prefixes})
-    suspects = texts.where(F.exists("words", lambda word: word.isin(rare_words)))
-    blocks = suspects.select("doc_id", F.inline(_blocks(F.col("words"), vocabulary, prefixes)))
+    # As a filter, this condition would split each text a second time.
+    has_rare_word = F.exists("words", lambda word: word.isin(rare_words))
+    blocks = texts.select("doc_id", F.inline(F.when(has_rare_word, _blocks(F.col("words"), vocabulary, prefixes))))
     probes = blocks.select("*", F.posexplode(F.slice("tokens", 1, F.col("n_rare"))).alias("position", "token"))
     common = F.array_intersect("tokens", "wanted")
     return (
@@ -82,15 +86,15 @@ def license_report(
     smallest and largest start from 0, else null) and ``base_labels``; ``labels``, which adds those of
     :func:`license_blocks`; and ``score``, the best containment of a matching block, else 0. Labels are distinct,
     sorted and joined by commas. A null text counts as empty, ids may be null or repeated, other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. The documents are read once, into a table in the session's shared folder.
     """
-    keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
-    matched = license_blocks(keyed, templates, threshold).groupBy("doc_id")
+    screened = stored(_screened(documents, phrases, _passages(templates, threshold), threshold))
+    suspects, others = screened.where("suspect"), screened.where("NOT suspect")
+    matched = license_blocks(suspects, templates, threshold, corpus=screened).groupBy("doc_id")
     matched = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
-    found = let(_words(F.col("text"), phrases), lambda words: _named(words, phrases))
-    named = keyed.select("doc_id", F.inline(F.array(found)))
+    rows = suspects.join(matched, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     labels = F.coalesce(F.array_union("named", "matched"), "named")
-    return named.join(matched, "doc_id", "left").select(
+    return rows.select(
         "doc_id.doc_id",
         *(F.col(count).cast("long") for count in ("n_words", "n_base", "first_word", "last_word")),
         F.array_join(F.sort_array("named"), ",").alias("base_labels"),
@@ -99,6 +103,43 @@ def license_report(
     )
 
 
+def _passages(templates: Templates, threshold: float) -> list[list[str]]:
+    """The words of each template, once the templates and the threshold are known to be usable."""
+    passages = [_plain_words(text) for _, text in templates]
+    if not 0 < threshold <= 1 or not passages or not all(passages):
+        raise InvalidInputError("The threshold must be in (0, 1], and there must be templates, each with a word")
+    if sum(map(len, passages)) > MAX_TEMPLATE_WORDS:
+        raise SizeLimitError(f"Templates are broadcast and may hold at most {MAX_TEMPLATE_WORDS} words in all")
+    return passages
+
+
+def _needed(passage: list[str], share: float) -> int:
+    """How many of a template's distinct words a match holds at least."""
+    return math.ceil(Fraction(share).limit_denominator(1_000_000) * len(set(passage)))
+
+
+def _screened(documents: DataFrame, phrases: Mapping[str, str], passages: list[list[str]], share: float) -> DataFrame:
+    """Per document, the phrases that it names and the distinct ``words`` that it shares with templates or phrases.
+
+    A block can only match if its document as a whole holds enough of a template. Only such a ``suspect`` keeps its
+    ``text``. The hash of that text is added to ``doc_id``, to tell apart documents with the same id.
+    """
+    sought = sorted({word for passage in (*passages, *map(_plain_words, phrases)) for word in passage})
+    demands = constant(
+        [{"wanted": sorted(set(passage)), "needed": _needed(passage, share)} for passage in passages],
+        "array<struct<wanted: array<string>, needed: int>>",
+    )
+    suspect = F.exists(demands, lambda demand: F.size(F.array_intersect(demand["wanted"], "held")) >= demand["needed"])
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return (
+        documents.select("doc_id", "text", _words(F.col("text"), sought).alias("words"))
+        .withColumn("held", F.array_intersect("words", constant(sought, "array<string>")))
+        .withColumns({"found": _named(F.col("words"), F.col("held"), phrases), "suspect": suspect})
+        .withColumn("text", F.when(F.col("suspect"), F.col("text")))
+        .select(key.alias("doc_id"), "found.*", F.col("held").alias("words"), "suspect", "text")
+    )
+
+
 def _words(text: Column, sought: Iterable[str]) -> Column:
     """The words of a text, which equal a ``sought`` word if they differ from it only in the case of A-Z."""
     lower = _unicode_lower if all(map(str.isascii, sought)) else ascii_lower
@@ -131,7 +172,7 @@ def _template_prefixes(labels: list[str], passages: list[list[str]], vocabulary:
     entries = []
     for number, (label, passage) in enumerate(zip(labels, passages)):
         wanted = sorted({tokens[word] for word in passage})
-        needed = math.ceil(Fraction(share).limit_denominator(1_000_000) * len(wanted))
+        needed = _needed(passage, share)
         stride = max(MIN_STRIDE, 1 << (len(passage) - 1).bit_length())
         template = {"template": number, "label": label, "stride": stride, "needed": needed, "wanted": wanted}
         for position, token in enumerate(wanted[: len(wanted) - needed + 1]):
@@ -168,8 +209,11 @@ def _blocks(words: Column, vocabulary: list[str], prefixes: list[dict]) -> Colum
     return let(F.transform(words, token_of), lambda tokens: F.concat(*(at_stride(tokens, step) for step in strides)))
 
 
-def _named(words: Column, phrases: Mapping[str, str]) -> Column:
-    """A struct that sums up the places where the words of a phrase stand consecutively."""
+def _named(words: Column, held: Column, phrases: Mapping[str, str]) -> Column:
+    """A struct that sums up the places where the words of a phrase stand consecutively.
+
+    ``held`` has every phrase word that is among ``words``, which spares most texts the search.
+    """
     known = [{"words": _plain_words(phrase), "label": label} for phrase, label in phrases.items()]
     if not all(phrase["words"] for phrase in known):
         raise InvalidInputError("Every phrase needs a word")
@@ -180,7 +224,8 @@ def _named(words: Column, phrases: Mapping[str, str]) -> Column:
         fitting = F.filter(table, lambda phrase: F.slice(words, start + 1, F.size(phrase["words"])) == phrase["words"])
         return F.transform(fitting, lambda phrase: F.struct(start.alias("start"), phrase["label"].alias("label")))
 
-    starts = F.array_compact(F.transform(words, lambda word, position: F.when(word.isin(openers), position)))
+    searched = F.when(F.arrays_overlap(held, constant(openers, "array<string>")), words).otherwise(F.array())
+    starts = F.array_compact(F.transform(searched, lambda word, position: F.when(word.isin(openers), position)))
     return let(
         F.flatten(F.transform(starts, places_at)),
         lambda places: F.struct(

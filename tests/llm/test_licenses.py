@@ -85,6 +85,37 @@ def test_the_filters_lose_no_block(documents_of, percent):
     assert bag(license_blocks(documents_of(rows), templates, percent / 100)) == bag(expected)
 
 
+@pytest.mark.parametrize("percent", [50, 100])
+def test_screening_loses_no_document(documents_of, percent):
+    templates = [("four", "one two three four"), ("pair", "five six five")]
+    far_apart = (" and" * 20 + " ").join(["one", "two", "three", "four"])
+    texts = [None, "", "one", "two one", "four three two one", "six", "six five", far_apart]
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    expected = []
+    for doc_id, text in rows:
+        blocks = list(matching_blocks(doc_id, text, templates, percent))
+        labels, score = sorted({block[2] for block in blocks}), max((block[5] for block in blocks), default=0.0)
+        expected.append((doc_id, len(words_of(text)), 0, None, None, "", ",".join(labels), score))
+    assert bag(license_report(documents_of(rows), {}, templates, percent / 100)) == bag(expected)
+
+
+def test_a_phrase_needs_no_word_of_a_template(documents_of):
+    report = license_report(documents_of([(1, "Sous Licence Libérale"), (2, "LIBÉRALE")]), {"libérale": "free"})
+    assert bag(report) == bag([(1, 3, 1, 2, 2, "free", "free", 0.0), (2, 1, 0, None, None, "", "", 0.0)])
+
+
+def test_a_report_reads_each_document_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize(ODD_ROWS, 2).map(counted)
+    assert len(license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == len(ODD_ROWS)
+    assert reads.value == len(ODD_ROWS)
+
+
 def test_only_ascii_letters_match_in_either_case(documents_of):
     # The look-alike spellings are made up for the test.
     rows = list(enumerate(["WORK, É", "WOR\N{KELVIN SIGN}", "MIT é", "MİT", "Réservé", "RÉSERVÉ", None, ""]))
